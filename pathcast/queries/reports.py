@@ -14,7 +14,8 @@ from pathcast.terms import SET_PATH
 
 def report_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each path's current forecast in Mbps and its age in hours, from the chronological set."""
-    report = reports.set_report(open_snapshot(spark, data_dir), MAIN_ARCHIVE, "byTime", NOW)
+    warehouse = open_snapshot(spark, data_dir)
+    report = reports.set_report(warehouse, MAIN_ARCHIVE, "byTime", NOW, per_path=True)
     return report.drop("set_id", "block")
 
 
