@@ -32,8 +32,9 @@ GRIDS = {
 
 PERFECT_ERROR = 1e-9
 REFINE_STEPS = 8
+CONVERGED_GAIN = 1e-5
 REFINE_WITHIN_AICC = 8.0
-WINDOWS_AT_ONCE = 2048
+WINDOWS_AT_ONCE = 4096
 
 
 def fit_windows(windows: pa.Array) -> pa.Array:
@@ -73,17 +74,18 @@ def _select(values: np.ndarray, grids: dict) -> np.ndarray:
     constant = (0, 0, MIN_WEIGHT, 0, 1, values[0], 0, values[0], 0, 0, np.nan)
     chosen = np.where(varied, np.nan, np.broadcast_arrays(*constant))
     lowest = np.full(count, np.inf)
-    for trend, (weights, to_state, to_means) in grids.items():
+    for trend, (weights, to_state, to_errors) in grids.items():
         k = len(FREE[trend]) + 1
         penalty = 2 * k + 2 * k * (k + 1) / max(length - k - 1, 1) + 2 * length * np.log(scale)
-        grid_means = to_means @ y
+        # Single precision is enough to pick a starting point, and twice as fast.
+        grid_errors = (to_errors @ y).astype(np.float32)
         for error in ERROR_TYPES:
-            loss = _squares(_residuals(y[:, None], grid_means, error))
+            loss = _loss(y[:, None].astype(np.float32), grid_errors, error)
             promising = length * np.log(loss.min(axis=0)) + penalty < lowest + REFINE_WITHIN_AICC
             rows = np.flatnonzero(allowed[error] & promising)
             if not rows.size:
                 continue
-            part, best = y[:, rows], loss[:, rows].argmin(axis=0)
+            part, best = y.take(rows, axis=1), loss[:, rows].argmin(axis=0)
             start = np.vstack([weights[:, best], sum(to_state[:, :, best] * part[:, None])])
             numbers, fit = _describe(part, _refine(part, start, error, trend), error, trend)
             numbers[3 : 8 if error == "A" else 7] *= scale[rows]
@@ -104,24 +106,23 @@ def _beta(params, trend: str):
 
 
 def _filter(y: np.ndarray, params, trend: str):
-    """Run the smoothing recursion; return the one-step means and the final level and trend."""
+    """Run the smoothing recursion; return the one-step errors and the final level and trend."""
     alpha, _, phi, level, slope = params
     beta = _beta(params, trend)
-    means = []
-    for value in y:
+    errors = np.empty((len(y), *np.broadcast_shapes(alpha.shape, y[0].shape)))
+    for value, error in zip(y, errors, strict=True):
         mean = level if trend == "N" else level + phi * slope
-        error = value - mean
+        np.subtract(value, mean, out=error)
         level = mean + alpha * error
         if trend != "N":
             slope = phi * slope + beta * error
-        means.append(mean)
-    return np.array(np.broadcast_arrays(*means, level)[:-1]), level, slope
+    return errors, level, slope
 
 
 def _grid(length: int, trend: str):
-    """Grid weights, with the linear maps from a window to its best initial state and its means.
+    """Grid weights, with the linear maps from a window to its best initial state and its errors.
 
-    For fixed weights the means are linear in the values and the initial state, so filtering
+    For fixed weights the errors are linear in the values and the initial state, so filtering
     unit vectors gives a least-squares problem that is solved once for all windows.
     """
     points = {
@@ -131,57 +132,70 @@ def _grid(length: int, trend: str):
     weights = np.array(sorted(points)).T
     units = np.eye(length + 2)
     response = _filter(units[:length], [*weights[:, :, None], *units[length:]], trend)[0]
-    of_values, of_state = np.split(response.transpose(1, 0, 2), [length], axis=2)
-    to_state = np.linalg.pinv(of_state) @ (np.eye(length) - of_values)
+    of_values, of_state = np.split(response.swapaxes(0, 1), [length], axis=2)
+    to_state = -np.linalg.pinv(of_state) @ of_values
     if trend == "N":
         to_state[:, 1] = 0.0
-    return weights, to_state.transpose(2, 1, 0), (of_values + of_state @ to_state).swapaxes(0, 1)
+    to_errors = (of_values + of_state @ to_state).swapaxes(0, 1)
+    return weights, to_state.T, np.ascontiguousarray(to_errors)
 
 
-def _residuals(y: np.ndarray, means: np.ndarray, error: str) -> np.ndarray:
+def _residuals(y: np.ndarray, errors: np.ndarray, error: str) -> np.ndarray:
     """Errors scaled so that ``n * log(sum of squares)`` is the criterion of either error type."""
     if error == "A":
-        return y - means
-    return (y / means - 1) * np.exp(sum(np.log(means)) / len(means))
+        return errors
+    means = y - errors
+    return errors / means * np.exp(sum(np.log(means)) / len(means))
 
 
-def _squares(residuals: np.ndarray) -> np.ndarray:
-    """Sums of squares; infinite for a multiplicative model whose mean is ever negative."""
-    total = sum(residuals * residuals)
+def _loss(y: np.ndarray, errors: np.ndarray, error: str) -> np.ndarray:
+    """Squared residuals; infinite for a multiplicative model whose mean is ever negative."""
+    total = sum(residual * residual for residual in _residuals(y, errors, error))
     return np.where(np.isnan(total), np.inf, total)
 
 
 def _refine(y: np.ndarray, params: np.ndarray, error: str, trend: str) -> np.ndarray:
-    """Levenberg-Marquardt steps inside the bounds. A step is kept only where it helps."""
-    free, nudge = FREE[trend], 1e-7
-    lower, upper = LOWER[free, None], UPPER[free, None]
-    nudges = nudge * np.eye(len(params))[:, free, None]
-    diagonal = np.arange(len(free))
+    """Take Levenberg-Marquardt steps where they help, until each window stops improving."""
     damping = np.full(y.shape[1], 1e-3)
-    residuals = _residuals(y, _filter(y, params, trend)[0], error)
+    loss = _loss(y, _filter(y, params, trend)[0], error)
+    going = np.arange(y.shape[1])
     for _ in range(REFINE_STEPS):
-        nudged = _residuals(y[:, None], _filter(y, params[:, None] + nudges, trend)[0], error)
-        slopes = (nudged - residuals[:, None]) / nudge
-        descent = -sum(slopes * residuals[:, None])
-        movable = np.where(descent > 0, params[free] < upper, params[free] > lower)
-        curvature = sum(slope[:, None] * slope for slope in slopes * movable)
-        curvature[diagonal, diagonal] += damping * curvature[diagonal, diagonal] + 1e-30
-        step = np.linalg.solve(curvature.T, (descent * movable).T[:, :, None])[:, :, 0].T
-        trial = params.copy()
-        trial[free] = np.clip(params[free] + step, lower, upper)
-        tried = _residuals(y, _filter(y, trial, trend)[0], error)
-        helps = _squares(tried) < _squares(residuals)
-        params, residuals = np.where(helps, trial, params), np.where(helps, tried, residuals)
-        damping = np.where(helps, damping / 5, np.maximum(damping * 5, 0.2))
+        part = y.take(going, axis=1)
+        trial = _step(part, params.take(going, axis=1), damping[going], error, trend)
+        trial_loss = _loss(part, _filter(part, trial, trend)[0], error)
+        gain = 1 - trial_loss / loss[going]
+        helps = gain > 0
+        params[:, going[helps]], loss[going[helps]] = trial[:, helps], trial_loss[helps]
+        damping[going] = np.where(helps, damping[going] / 5, np.maximum(damping[going] * 5, 0.2))
+        going = going[np.abs(gain) > CONVERGED_GAIN]
+        if not going.size:
+            break
     return params
 
 
+def _step(y: np.ndarray, params: np.ndarray, damping: np.ndarray, error: str, trend: str):
+    """One damped Gauss-Newton step, in the parameters that their bounds leave room to move."""
+    free, nudge = FREE[trend], 1e-7
+    lower, upper = LOWER[free, None], UPPER[free, None]
+    nudges = np.insert(nudge * np.eye(len(params))[:, free, None], 0, 0.0, axis=1)
+    residuals = _residuals(y[:, None], _filter(y, params[:, None] + nudges, trend)[0], error)
+    slopes = (residuals[:, 1:] - residuals[:, :1]) / nudge
+    descent = -sum(slopes * residuals[:, :1])
+    movable = np.where(descent > 0, params[free] < upper, params[free] > lower)
+    curvature = sum(slope[:, None] * slope for slope in slopes * movable)
+    diagonal = np.diag_indices(len(free))
+    curvature[diagonal] += damping * curvature[diagonal] + 1e-30
+    step = np.linalg.solve(curvature.T, (descent * movable).T[:, :, None])[:, :, 0].T
+    trial = params.copy()
+    trial[free] = np.clip(params[free] + step, lower, upper)
+    return trial
+
+
 def _describe(y: np.ndarray, params: np.ndarray, error: str, trend: str):
     """All ``NUMBERS`` but the AICc, and the criterion, which is minus infinity if perfect."""
-    means, level, slope = _filter(y, params, trend)
-    errors = y - means
-    sigma = np.sqrt(_squares(errors if error == "A" else errors / means) / len(y))
+    errors, level, slope = _filter(y, params, trend)
+    sigma = np.sqrt(sum((errors if error == "A" else errors / (y - errors)) ** 2) / len(y))
     perfect = np.abs(errors).max(axis=0) <= PERFECT_ERROR * np.abs(y).max(axis=0)
-    criterion = np.where(perfect, -np.inf, len(y) * np.log(_squares(_residuals(y, means, error))))
+    criterion = np.where(perfect, -np.inf, len(y) * np.log(_loss(y, errors, error)))
     numbers = (params[0], _beta(params, trend), *params[2:], level, slope, sigma)
     return np.array(np.broadcast_arrays(*numbers)), criterion

@@ -32,8 +32,10 @@ def on_dates_of(stored: DataFrame, tests: DataFrame) -> DataFrame:
 
 def unarchived_tests(tests: DataFrame, measurements: DataFrame, nodes: DataFrame) -> DataFrame:
     """The tests that the archive lacks, even under a second node for one of their addresses."""
-    stored = with_addresses(on_dates_of(measurements, tests), nodes)
-    return unseen_tests(with_normal_addresses(tests), stored)
+    # Only the few stored rows that agree with a test in everything else need their addresses.
+    rest = ["unix_time", "archive_id", "mkey"]
+    similar = on_dates_of(measurements, tests).join(tests.select(*rest).distinct(), rest, "semi")
+    return unseen_tests(with_normal_addresses(tests), with_addresses(similar, nodes))
 
 
 def unarchived_encoded_tests(tests: DataFrame, measurements: DataFrame) -> DataFrame:

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from pathcast.functions.calendar import HOUR
 from pathcast.operators.nodes import with_end_names
-from pathcast.operators.ordered import OrderedSeries
 from pathcast.operators.report import current_forecasts, with_dated_time
 from pathcast.operators.sets import SetSeries
 from pathcast.session import materialize
-from pathcast.terms import BASE, SERIES, TIME_ORDER
+from pathcast.terms import BASE, SHARED_SERIES, TIME_ORDER
 
 _FAULTS = {
     "missing_forecast": "set_id IS NULL",
@@ -70,14 +69,14 @@ def fold_links(data: SetSeries) -> DataFrame:
         .agg(F.max(F.struct(*TIME_ORDER))["measurement_id"].alias("measurement_id"))
     )
     folded = materialize(data.forecasts.join(last_linked, "forecast_id", "left"))
-    series = OrderedSeries(data.rows(), SERIES, TIME_ORDER)
-    placed = materialize(series.numbered(series.rows).select(*SERIES, *TIME_ORDER, "pos"))
+    series = data.ordered()
+    placed = materialize(series.numbered(series.rows).select(*SHARED_SERIES, *TIME_ORDER, "pos"))
     origins = (
-        folded.where("last_time IS NULL")
-        .select("forecast_id", "measurement_id", "set_id", "seq")
-        .join(placed, ["measurement_id", "set_id"])
-        .selectExpr("forecast_id", *SERIES, "pos - seq AS pos")
-        .join(placed, [*SERIES, "pos"])
+        data.with_lead(folded.where("last_time IS NULL"))
+        .select("forecast_id", "measurement_id", "lead_id", "seq")
+        .join(placed, ["measurement_id", "lead_id"])
+        .selectExpr("forecast_id", *SHARED_SERIES, "pos - seq AS pos")
+        .join(placed, [*SHARED_SERIES, "pos"])
         .select("forecast_id", "unix_time")
     )
     return (

@@ -45,7 +45,7 @@ def backfill_series(
 ) -> DataFrame:
     """Forecast and match any keyed series of non-negative values.
 
-    Rows without a key or time are dropped, unusable values count as 0, and rows equal in time,
+    Rows without a key, time or id are dropped, unusable values count as 0, and rows equal in time,
     id and value count once. The result has the ``key`` columns, ``origin_pos``, ``seq``,
     ``fcast``, and the matched row's ``row_id`` column and ``actual`` value.
     """
@@ -56,7 +56,7 @@ def backfill_series(
         F.col(row_id).alias("measurement_id"),
         F.coalesce(as_rate(F.col(value).cast("double")), F.lit(0.0)).alias("measure"),
     )
-    points = materialize(points.dropna(subset=[*inner_key, "unix_time"]).distinct())
+    points = materialize(points.dropna().distinct())
     frames = backfill_frames(points, list(inner_key), base, cycles, (*TIME_ORDER, "measure"))
     return with_forecast(cycle_windows(frames, base, cycles), model).select(
         *(F.col(inner).alias(name) for inner, name in inner_key.items()),

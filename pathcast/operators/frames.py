@@ -1,7 +1,7 @@
 """Frames: an origin row with the history that ends at it and the rows that follow it.
 
 A frame has the series' key, ``origin_id``, ``origin_time``, the ``history`` of up to ``base``
-values and up to ``cycles`` ``targets``. It gives one forecast per cycle. Cycle ``seq`` forecasts
+values and up to ``cycles`` targets. It gives one forecast per cycle. Cycle ``seq`` forecasts
 one step ahead from the last ``base + 1 - seq`` values, and is matched to the ``seq``-th target.
 So ``seq`` shortens the window; it is not a horizon.
 
@@ -10,6 +10,7 @@ hourly service would need thousands of runs for is framed in one pass.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,7 +19,12 @@ from pathcast.functions.calendar import HOUR
 from pathcast.operators.ordered import OrderedSeries
 from pathcast.operators.sets import SetSeries
 from pathcast.operators.state import with_state
-from pathcast.terms import BASE, CYCLES, PATH, SERIES, TIME_ORDER, Mode
+from pathcast.terms import BASE, CYCLES, PATH, TIME_ORDER, Mode
+
+# The arrays of a frame, and the column that each collects. Being separate columns, those that a
+# job doesn't use are never computed.
+HISTORY = {"history": "measure", "history_times": "unix_time", "history_ids": "measurement_id"}
+TARGETS = {"targets": "measure", "target_times": "unix_time", "target_ids": "measurement_id"}
 
 
 def values_before(window: WindowSpec, count: int) -> Column:
@@ -39,11 +45,11 @@ def cycle_windows(frames: DataFrame, base: int = BASE, cycles: int = CYCLES) ->
     if "targets" in frames.columns:
         rows = rows.selectExpr(
             "*",
-            "get(targets, seq - 1).measurement_id AS measurement_id",
-            "get(targets, seq - 1).unix_time AS matched_time",
-            "get(targets, seq - 1).measure AS actual",
+            "get(target_ids, seq - 1) AS measurement_id",
+            "get(target_times, seq - 1) AS matched_time",
+            "get(targets, seq - 1) AS actual",
         )
-    return rows.drop("history", "history_times", "history_ids", "targets")
+    return rows.drop(*HISTORY, *TARGETS)
 
 
 def latest_points(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
@@ -111,18 +117,22 @@ def due_frames(
     targets, never inputs. With ``drain``, it goes on until no backlog is left, and ``run_no``
     numbers its frames.
     """
-    series = OrderedSeries(data.rows(), SERIES, TIME_ORDER, before=base - 1, after=cycles)
+    if drain:
+        # Each set counts its origins from its own frontier, so it needs a window of its own.
+        data = replace(data, shared=False)
+    series = data.ordered(before=base - 1, after=cycles)
     long_enough = series.numbered(series.rows, n_new="is_new").where(f"n_rows >= {base}")
-    rows = series.attach(long_enough, data.frontiers())
+    rows = data.with_frontiers(series, long_enough)
+    if not drain:
+        # Frames are costly, so first drop the rows that are near no set's possible origin.
+        possible = f"pos = {base} OR array_contains(map_values(frontier_id_by_set), measurement_id)"
+        within_reach = series.window.rowsBetween(Window.unboundedPreceding, base - 1)
+        nearest = F.max(F.expr(f"IF({possible}, pos, NULL)")).over(within_reach)
+        rows = rows.withColumn("nearest", nearest).where(f"pos <= nearest + {cycles}")
+    rows = data.for_each_set(_with_frames(rows, series.window, base, cycles))
     from_scratch = f"frontier_id IS NULL OR n_rows = {base}"
     start = F.expr(f"IF(IF({from_scratch}, pos = {base}, measurement_id = frontier_id), pos, NULL)")
-    if drain:
-        framed = _with_frames(series.running_max(rows, "start", start), series.window, base, cycles)
-    else:
-        nearby = rows.withColumn("start", F.max(start).over(series.whole_slice)).where(
-            f"pos > start - {base} AND pos <= start + {cycles}"
-        )
-        framed = _with_frames(nearby, series.window, base, cycles).where("pos = start")
+    framed = series.running_max(rows, "start", start) if drain else rows.withColumn("start", start)
     frames = _origins(framed, cycles).selectExpr(
         "*", "n_rows - start AS backlog", f"(origin_pos - start) DIV {cycles} + 1 AS run_no"
     )
@@ -163,14 +173,13 @@ def scheduled_windows(
 
 
 def _with_frames(rows: DataFrame, window: WindowSpec, base: int, cycles: int) -> DataFrame:
-    """Add the frame that each row would have as an origin. Spark skips the unused parts."""
-    past, future = window.rowsBetween(1 - base, 0), window.rowsBetween(1, cycles)
+    """Add the frame that each row would have as an origin."""
+    reaches = ((HISTORY, window.rowsBetween(1 - base, 0)), (TARGETS, window.rowsBetween(1, cycles)))
     return rows.withColumns(
         {
-            "history": F.collect_list("measure").over(past),
-            "history_times": F.collect_list("unix_time").over(past),
-            "history_ids": F.collect_list("measurement_id").over(past),
-            "targets": F.collect_list(F.struct(*TIME_ORDER, "measure")).over(future),
+            name: F.collect_list(column).over(reach)
+            for arrays, reach in reaches
+            for name, column in arrays.items()
         }
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pathcast.operators.ordered import OrderedSeries
 from pathcast.operators.sets import SetSeries
 from pathcast.session import materialize
-from pathcast.terms import SERIES
+from pathcast.terms import SERIES, SHARED_SERIES
 
 
 def forecast_actuals(
@@ -31,13 +31,14 @@ def match_pending(data: SetSeries) -> DataFrame:
     waits for, and an equi-join fetches that position. ``origin_time`` keeps the ``last_time``.
     """
     pending = data.forecasts.where("is_new")
+    key = list(SHARED_SERIES)
     rows = data.rows().selectExpr(
-        *SERIES, "unix_time", "0 AS seq", "measurement_id AS id", "measure AS actual"
+        *key, "unix_time", "0 AS seq", "measurement_id AS id", "measure AS actual"
     )
-    origins = pending.where("last_time IS NOT NULL AND seq > 0").selectExpr(
-        *SERIES, "last_time", "seq", "forecast_id", "NULL"
+    origins = data.with_lead(pending.where("last_time IS NOT NULL AND seq > 0")).selectExpr(
+        *key, "last_time", "seq", "forecast_id", "NULL"
     )
-    series = OrderedSeries(rows.union(origins), SERIES, ("unix_time", "seq", "id"))
+    series = OrderedSeries(rows.union(origins), key, ("unix_time", "seq", "id"))
     so_far = series.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = materialize(
         series.running_count(series.rows, "rows_seen", "seq = 0")
@@ -45,11 +46,11 @@ def match_pending(data: SetSeries) -> DataFrame:
         # In an uncut series, rows that no forecast waits for can be dropped on the spot.
         .withColumn("awaited", F.max(F.expr("IF(seq > 0, pos, NULL)")).over(so_far))
         .where("slice > 0 OR pos <= awaited")
-        .select(*SERIES, "pos", "seq", "id", "actual")
+        .select(*key, "pos", "seq", "id", "actual")
     )
-    waiting = placed.where("seq > 0").selectExpr(*SERIES, "pos", "id AS forecast_id")
-    arrived = placed.where("seq = 0").selectExpr(*SERIES, "pos", "id AS measurement_id", "actual")
-    matches = waiting.join(arrived, [*SERIES, "pos"]).drop(*SERIES, "pos")
+    waiting = placed.where("seq > 0").selectExpr(*key, "pos", "id AS forecast_id")
+    arrived = placed.where("seq = 0").selectExpr(*key, "pos", "id AS measurement_id", "actual")
+    matches = waiting.join(arrived, [*key, "pos"]).drop(*key, "pos")
     return settle(
         pending.withColumnRenamed("last_time", "origin_time").join(matches, "forecast_id", "left")
     )

@@ -21,7 +21,7 @@ from pathcast.session import materialize, parallelism
 SLICE_ROWS_SETTING = "spark.pathcast.sliceRows"
 MIN_SLICE_ROWS = 32_768
 MAX_SLICES = 65_536
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 16
 MIN_SAMPLES_PER_SLICE = 32
 
 
@@ -156,12 +156,12 @@ class OrderedSeries:
         if self.size <= slice_rows:
             return None, 0
 
-        samples = max(MIN_SAMPLES_PER_SLICE, 4 * (before + after))
+        samples = max(MIN_SAMPLES_PER_SLICE, 8 * (before + after))
         stride = -(-slice_rows // samples)
         in_order = Window.partitionBy(*self._key).orderBy(*self._order)
         point = F.struct(*self._order)
         marks = (
-            rows.where(F.xxhash64(*self._key, *self._order) % stride == 0)
+            rows.where(F.xxhash64(*self._order) % stride == 0)
             .select(
                 *self._key,
                 point.alias("point"),
@@ -174,10 +174,12 @@ class OrderedSeries:
             .agg(F.sort_array(F.collect_list("point")).alias("_marks"))
         )
         collected = marks.toArrow()
-        if collected.num_rows == 0:
+        counts = [len(series_marks) for series_marks in collected["_marks"]]
+        if not counts:
             return None, 0
-        most_marks = max(len(series_marks) for series_marks in collected["_marks"])
-        return spark.createDataFrame(collected, marks.schema), most_marks
+        if sum(counts) // 3 > 2 * MAX_SLICES:
+            raise ValueError(f"too many cuts: {self._order} cannot be unique within a series")
+        return spark.createDataFrame(collected, marks.schema), max(counts)
 
     def _assign_slices(self, rows: DataFrame, most_marks: int) -> DataFrame:
         if self._cuts is None:
@@ -193,7 +195,7 @@ class OrderedSeries:
             step = f"IF(get(_marks, _passed + {2**bit - 1}) <= {point}, {2**bit}, 0)"
             located = located.withColumn("_passed", F.expr(f"_passed + {step}"))
 
-        home = "IF(_marks IS NULL, 0, CAST((_passed + 1) DIV 3 + 1 AS INT))"
+        home = "coalesce(IF(_marks IS NULL, NULL, CAST((_passed + 1) DIV 3 + 1 AS INT)), 0)"
         slices = """CASE _passed % 3 WHEN 0 THEN array(_home)
                                      WHEN 1 THEN array(_home, _home + 1)
                                      ELSE array(_home - 1, _home) END"""

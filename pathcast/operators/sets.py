@@ -1,11 +1,12 @@
 """Forecast sets, and the series into which they divide an archive.
 
-All sets are handled in one plan: a measurement is scanned once and then stands once in each set
-of its archive. A row for which a clause gives null has no block, and so is in no series.
+All sets are handled in one plan. A row for which a clause gives null has no block, and so is in
+no series of that set.
 """
 
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +14,14 @@ from pyspark.sql import functions as F
 
 from pathcast.operators.archive import readings
 from pathcast.operators.groups import block_of, collect_registry, failing_clauses
+from pathcast.operators.ordered import OrderedSeries
 from pathcast.session import in_utc
-from pathcast.terms import SERIES, TIME_ORDER
+from pathcast.terms import SERIES, SHARED_SERIES, TIME_ORDER
 
 log = logging.getLogger(__name__)
 
+_FRONTIER_COLUMNS = ("frontier_time", "frontier_id", "n_matched")
+
 
 @dataclass(frozen=True)
 class ForecastSet:
@@ -57,18 +61,12 @@ def usable_sets(rows: DataFrame, sets: Sequence[ForecastSet]) -> list[ForecastSe
 
 def per_set(rows: DataFrame, sets: Sequence[ForecastSet]) -> DataFrame:
     """Each row once per set of its archive, with ``set_id`` and ``block``."""
-    ids = ", ".join(f"{one.set_id}L" for one in sets)
-    candidates = rows.selectExpr("*", f"explode(CAST(array({ids}) AS ARRAY<BIGINT>)) AS set_id")
-    return with_set_block(candidates, sets)
+    set_id = _each("archive_id", ((one.archive_id, one.set_id) for one in sets))
+    return with_set_block(rows.withColumn("set_id", set_id), sets)
 
 
 def with_set_block(rows: DataFrame, sets: Sequence[ForecastSet]) -> DataFrame:
     """Add the ``block`` of each row under its ``set_id``; drop rows that are not of that set."""
-    with in_utc(rows.sparkSession):
-        return rows.withColumn("block", _set_block(sets)).where("block IS NOT NULL")
-
-
-def _set_block(sets: Sequence[ForecastSet]) -> Column:
     block = F.lit(None).cast("int")
     for clause in sorted({one.clause for one in sets}):
         members = (
@@ -77,21 +75,47 @@ def _set_block(sets: Sequence[ForecastSet]) -> Column:
             if one.clause == clause
         )
         block = F.when(F.expr(" OR ".join(members)), block_of(clause)).otherwise(block)
-    return block
+    with in_utc(rows.sparkSession):
+        return rows.withColumn("block", block).where("block IS NOT NULL")
 
 
 @dataclass(frozen=True)
 class SetSeries:
-    """The series of some usable sets, and how far stored forecasts have covered them."""
+    """The series of some usable sets, and how far stored forecasts have covered them.
+
+    Sets with the same archive and clause share their series, unless ``shared`` is off. These are
+    shuffled and sorted once, under the key ``SHARED_SERIES``, and only then copied for each set.
+    So one more model on an existing grouping costs no further shuffle of the archive.
+    """
 
     measurements: DataFrame
     forecasts: DataFrame
     forecast_map: DataFrame
     sets: Sequence[ForecastSet]
+    shared: bool = True
 
     def rows(self) -> DataFrame:
-        """Every measurement in every series that it belongs to."""
-        return per_set(readings(self.measurements, "is_new"), self.sets)
+        """Every measurement in every shared series that it belongs to."""
+        leads = list(dict.fromkeys(self._leads().values()))
+        rows = per_set(readings(self.measurements, "is_new"), leads)
+        return rows.withColumnRenamed("set_id", "lead_id")
+
+    def ordered(self, before: int = 0, after: int = 0) -> OrderedSeries:
+        """The ``rows`` in time order, ready for windows of that reach."""
+        return OrderedSeries(self.rows(), SHARED_SERIES, TIME_ORDER, before, after)
+
+    def with_lead(self, rows: DataFrame) -> DataFrame:
+        """Add the ``lead_id`` of each row's ``set_id``; drop the rows of other sets."""
+        pairs = ((set_id, lead.set_id) for set_id, lead in self._leads().items())
+        return rows.withColumn("lead_id", _each("set_id", pairs))
+
+    def for_each_set(self, rows: DataFrame) -> DataFrame:
+        """Each row once per ``set_id`` that shares it, with that set's frontier if attached."""
+        pairs = ((lead.set_id, set_id) for set_id, lead in self._leads().items())
+        attached = (name for name in _FRONTIER_COLUMNS if f"{name}_by_set" in rows.columns)
+        return rows.withColumn("set_id", _each("lead_id", pairs)).selectExpr(
+            "*", *(f"{name}_by_set[set_id] AS {name}" for name in attached)
+        )
 
     def links(self) -> DataFrame:
         """``set_id`` and ``measurement_id`` of each link to a forecast of these sets."""
@@ -110,3 +134,28 @@ class SetSeries:
                 F.count_distinct("measurement_id").alias("n_matched"),
             )
         )
+
+    def with_frontiers(self, series: OrderedSeries, rows: DataFrame) -> DataFrame:
+        """Attach to the rows of ``series`` a map ``<column>_by_set`` for each frontier column."""
+        maps = (
+            F.expr(f"map_from_entries(collect_list((set_id, {name}))) AS {name}_by_set")
+            for name in _FRONTIER_COLUMNS
+        )
+        frontiers = self.with_lead(self.frontiers()).groupBy(*SHARED_SERIES).agg(*maps)
+        return series.attach(rows, frontiers)
+
+    def _leads(self) -> dict[int, ForecastSet]:
+        first: dict[tuple[int, str], ForecastSet] = {}
+        return {
+            one.set_id: first.setdefault((one.archive_id, one.clause), one) if self.shared else one
+            for one in self.sets
+        }
+
+
+def _each(column: str, pairs: Iterable[tuple[int, int]]) -> Column:
+    """Generate a row for each id that ``pairs`` lists for the row's value in ``column``."""
+    ids = defaultdict(list)
+    for value, paired_id in pairs:
+        ids[value].append(f"{paired_id}L")
+    entries = ", ".join(f"{value}L, array({', '.join(found)})" for value, found in ids.items())
+    return F.expr(f"explode(CAST(map({entries}) AS MAP<BIGINT, ARRAY<BIGINT>>)[{column}])")

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.operators.nodes import with_node_ids
-from pathcast.operators.ordered import OrderedSeries
 from pathcast.operators.sets import ForecastSet, SetSeries, per_set
-from pathcast.terms import BASE, SERIES, TIME_ORDER, Mode
+from pathcast.terms import BASE, SERIES, Mode
 
 # The states in which a series is due a forecast, and the phase of a run that handles each.
 PHASE = """CASE series_state WHEN 'ready' THEN 'first' WHEN 'missed' THEN 'missed'
@@ -40,9 +39,9 @@ def with_state(series: DataFrame, base: int) -> DataFrame:
 
 def series_states(data: SetSeries, base: int = BASE) -> DataFrame:
     """One row per series: its size, new and unmatched rows, frontier, backlog and state."""
-    series = OrderedSeries(data.rows(), SERIES, TIME_ORDER)
+    series = data.ordered()
     counts = (
-        series.attach(series.rows, data.frontiers())
+        data.for_each_set(data.with_frontiers(series, series.rows))
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("n_rows"),
@@ -88,11 +87,11 @@ def unmatched_rows(data: SetSeries, base: int = BASE) -> DataFrame:
     The first ``base`` rows are a ``warm_up``, and those that the frontier has ``passed`` are
     lost. Only ``waiting`` rows can still be matched.
     """
-    series = OrderedSeries(data.rows(), SERIES, TIME_ORDER)
+    series = data.ordered()
     reason = f"""CASE WHEN pos <= {base} THEN 'warm_up'
                       WHEN NOT ({_AFTER_FRONTIER}) THEN 'passed' ELSE 'waiting' END"""
     return (
-        series.attach(series.numbered(series.rows), data.frontiers())
+        data.for_each_set(data.with_frontiers(series, series.numbered(series.rows)))
         .withColumn("reason", F.expr(reason))
         .join(data.links().distinct(), ["measurement_id", "set_id"], "left_anti")
     )
@@ -100,19 +99,19 @@ def unmatched_rows(data: SetSeries, base: int = BASE) -> DataFrame:
 
 def late_rows(data: SetSeries, base: int = BASE) -> DataFrame:
     """New rows older than their frontier, and whether the next fit still uses them."""
-    series = OrderedSeries(data.rows(), SERIES, TIME_ORDER, after=base - 1)
-    frontier_pos = F.max(F.expr("IF(measurement_id = frontier_id, place, NULL)"))
+    series = data.ordered(after=base - 1)
+    # A row is in the histories that end at it or at one of the next ``base - 1`` rows.
+    reach = {
+        "reach_time": F.lead("unix_time", base - 1).over(series.window),
+        "reach_id": F.lead("measurement_id", base - 1).over(series.window),
+    }
+    reaches_frontier = "reach_id IS NULL OR (reach_time, reach_id) >= (frontier_time, frontier_id)"
+    new_rows = series.rows.withColumns(reach).where("own AND is_new")
     return (
-        series.attach(series.rows, data.frontiers())
-        .where("unix_time <= frontier_time")
-        .withColumn("place", F.row_number().over(series.window))
-        .withColumn("rows_behind", frontier_pos.over(series.whole_slice) - F.col("place"))
-        .where("own AND is_new AND unix_time < frontier_time")
-        .selectExpr(
-            "*",
-            "frontier_time - unix_time AS seconds_late",
-            f"coalesce(rows_behind < {base}, false) AS in_next_history",
-        )
+        data.for_each_set(data.with_frontiers(series, new_rows))
+        .where("unix_time < frontier_time")
+        .withColumn("seconds_late", F.expr("frontier_time - unix_time"))
+        .withColumn("in_next_history", F.expr(reaches_frontier))
     )
 
 

@@ -39,6 +39,13 @@ RUN_FORECASTS = Table(
     partition_by=("run_id",),
 )
 
+_FRAME_ORDER = ("set_id", "src_id", "dst_id", "block", "run_no")
+_FRAME_COLUMNS = (
+    *_FRAME_ORDER,
+    *("archive_id", "phase", "origin_id", "origin_time", "history"),
+    *frames.TARGETS,
+)
+
 
 def set_series(warehouse: Warehouse, sets: Sequence[ForecastSet] | None = None) -> SetSeries:
     """The stored series of ``sets``, or of all sets, less those whose clause fails."""
@@ -93,10 +100,8 @@ def roll(
         finished = {line.set_id for line in _logged(warehouse, run_id)}
         data = set_series(warehouse, [one for one in wanted if one.set_id not in finished])
         if data.sets:
-            due = frames.due_frames(data, mode, base, cycles, drain).selectExpr(
-                *SERIES, "archive_id", "phase", "run_no", "origin_id", "origin_time", "history", "targets"
-            )
-            due, n_frames = number_rows(due, ("set_id", "src_id", "dst_id", "block", "run_no"))
+            due = frames.due_frames(data, mode, base, cycles, drain).selectExpr(*_FRAME_COLUMNS)
+            due, n_frames = number_rows(materialize(due), _FRAME_ORDER)
             made = with_set_forecasts(frames.cycle_windows(due, base, cycles), data.sets, model)
             made = made.withColumns({"run_id": F.lit(run_id), "base": F.lit(base)})
             refitted = due.where("run_no = 1")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.operators import archive, deliveries, nodes
-from pathcast.plans.ids import with_new_ids
+from pathcast.plans.ids import reserve_ids, with_new_ids
 from pathcast.session import materialize
 from pathcast.sources.drop_files import DropFolder
 from pathcast.sources.tables import MEASUREMENTS, NODES, RESOLVER_ANSWERS, STAGED_ROWS, Table
@@ -69,7 +69,7 @@ def load_files(
         waiting = [row.file_path for row in files.collect()]
         log.info("%d of %d drop files are waiting", len(waiting), len(present))
         if not waiting:
-            return warehouse.read(STAGED_ROWS).limit(0)
+            return _clean_staging(warehouse).limit(0)
         if len(waiting) < len(present):
             lines = drop.read(spark, waiting)
         warehouse.append(LOADED_FILES, files)
@@ -79,9 +79,7 @@ def load_files(
 def stage_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Stage the first delivery of each test that staging lacks, and return these rows."""
     with warehouse.transaction():
-        staged = warehouse.read(STAGED_ROWS)
-        if not staged.where(deliveries.has_empty_address()).isEmpty():
-            warehouse.replace(STAGED_ROWS, staged.where(~deliveries.has_empty_address()))
+        staged = _clean_staging(warehouse)
         tests = deliveries.first_deliveries(screen_lines(warehouse, lines))
         unseen = deliveries.unseen_tests(tests, staged)
         rows = with_new_ids(warehouse, unseen, "measurement_id", deliveries.ARRIVAL_ORDER)
@@ -165,3 +163,13 @@ def archive_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         name_nodes(warehouse)
         encoded = nodes.with_node_ids(unseen, warehouse.read(NODES)).fillna(0.0, ["measure"])
         return warehouse.append(MEASUREMENTS, encoded.withColumn("is_new", F.lit(True)))
+
+
+def _clean_staging(warehouse: Warehouse) -> DataFrame:
+    """Remove stored staging rows with an empty address, and return the rest."""
+    staged = warehouse.read(STAGED_ROWS)
+    if staged.where(deliveries.has_empty_address()).isEmpty():
+        return staged
+    # Note the highest id first, so that the id of a removed row is not given out again.
+    reserve_ids(warehouse, "measurement_id", 0)
+    return warehouse.replace(STAGED_ROWS, staged.where(~deliveries.has_empty_address()))

@@ -8,7 +8,7 @@ from pathcast.plans import forecasting
 from pathcast.plans.registry import registered_sets
 from pathcast.queries.snapshot import RUN_ID, open_snapshot, pick, waiting_files
 from pathcast.sources.tables import FORECASTS, NODES
-from pathcast.terms import SERIES, Mode
+from pathcast.terms import SHARED_SERIES, Mode
 
 _STEP_COLUMNS = "set_id src_id dst_id block seq origin_id fcast measurement_id is_new last_time"
 
@@ -76,7 +76,7 @@ def apply_named_models(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = open_snapshot(spark, data_dir)
     plugged_in = [one for one in registered_sets(warehouse) if one.model_name != "ets"]
     data = forecasting.set_series(warehouse, plugged_in)
-    windows = cycle_windows(latest_frames(data.rows(), SERIES))
+    windows = cycle_windows(data.for_each_set(latest_frames(data.rows(), SHARED_SERIES)))
     forecasts = forecasting.with_set_forecasts(windows, data.sets)
     return pick(
         forecasts.selectExpr("*", "origin_time AS last_time", "fcast IS NULL AS failed"),

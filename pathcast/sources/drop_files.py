@@ -1,6 +1,8 @@
 """The folder in which collectors leave their CSV files."""
 
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +30,10 @@ class DropFolder:
     numbered: bool = False
 
     def read(self, spark: SparkSession, files: list[str] | None = None) -> DataFrame:
-        """The lines of the given files, or of all that are there now."""
+        """The lines of all files that are there now, or of some of their ``inputFiles()``."""
         Folder(spark, self.path).create()
-        scanned = spark.read.text(self.path if files is None else files, **_READ_OPTIONS)
-        return self.with_line_ids(self._lines(scanned))
+        paths = self.path if files is None else [_literal_path(uri) for uri in files]
+        return self.with_line_ids(self._lines(spark.read.text(paths, **_READ_OPTIONS)))
 
     def read_stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         """The lines of arriving files. Pass each batch through ``with_line_ids`` for its order."""
@@ -90,6 +92,11 @@ class DropFolder:
             )
 
 
+def _literal_path(uri: str) -> str:
+    """A file's URI as a path that Spark won't take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def _folder_value(name: str) -> str:
     """SQL for a value in the file's path. Partition discovery fails on a folder still empty."""
     return f"substring_index(substring_index(_metadata.file_path, '/{name}=', -1), '/', 1)"

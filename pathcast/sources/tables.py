@@ -16,12 +16,15 @@ class Table:
     """A table's name, columns and layout on disk.
 
     ``derived`` gives the SQL of partition columns that are computed from the other columns.
+    ``rebalance`` groups rows by partition before a write. A table with many partitions needs it,
+    or every task would open a file in each of them.
     """
 
     name: str
     ddl: str
     partition_by: tuple[str, ...] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
+    rebalance: bool = False
     format: str = "parquet"
 
     @cached_property
@@ -59,6 +62,7 @@ MEASUREMENTS = Table(
     " dst_id bigint, measure double, mkey string, is_new boolean, test_date date",
     partition_by=("is_new", "archive_id", "test_date"),
     derived={"test_date": UTC_DATE},
+    rebalance=True,
 )
 FORECASTS = Table(
     "forecasts",

@@ -173,8 +173,7 @@ class Warehouse:
         """Write to a new folder; return it, or its first-level partitions if it has any."""
         write = f"write={self._commit + 1:08d}-{uuid.uuid4().hex[:12]}"
         rows = table.conform(rows)
-        if table.derived:
-            # Without this, every task would open a file for every date.
+        if table.rebalance:
             rows = rows.hint("rebalance", *table.partition_by)
         writer = rows.write.format(table.format).partitionBy(*table.partition_by)
         writer.save(f"{self.root}/{table.name}/{write}")

@@ -31,11 +31,17 @@ ROLLED_FORECASTS = Table(
     f"measurement_id bigint, {_PATH}, origin_id bigint, fcast double, actual double",
 )
 # A live batch touches one or two hours of the day, and only their partitions are rewritten.
-HOURLY_TAILS = Table("hourly_tails", f"{_PATH}, block int, {_POINTS}, n_rows bigint", ("block",))
+HOURLY_TAILS = Table(
+    "hourly_tails",
+    f"{_PATH}, block int, {_POINTS}, n_rows bigint",
+    partition_by=("block",),
+    rebalance=True,
+)
 SERVED_FORECASTS = Table(
     "served_forecasts",
     f"{_PATH}, block int, seq int, fcast double, origin_id bigint, last_time bigint, n_rows bigint",
     partition_by=("block",),
+    rebalance=True,
 )
 LABELLED_ARRIVALS = Table(
     "labelled_arrivals",

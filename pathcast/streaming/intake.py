@@ -27,6 +27,7 @@ FIRST_DELIVERIES = Table(
     f"{_TEST}, line_id bigint, measure double, test_date date",
     partition_by=("test_date",),
     derived={"test_date": UTC_DATE},
+    rebalance=True,
 )
 DELIVERY_COUNTS = Table(
     "delivery_counts", f"{_TEST}, line_id bigint, measure double, n_deliveries bigint"

@@ -6,6 +6,8 @@ from enum import StrEnum
 PATH = ("src_id", "dst_id", "archive_id")
 SET_PATH = ("src_id", "dst_id", "set_id")
 SERIES = (*SET_PATH, "block")
+# Sets that differ only in their model have the same series. The first of them is their lead.
+SHARED_SERIES = ("src_id", "dst_id", "lead_id", "block")
 
 ADDRESSES = ("mon_ip", "src_ip", "dst_ip")
 NODE_IDS = ("mon_id", "src_id", "dst_id")

@@ -5,13 +5,18 @@ from collections import defaultdict
 from contextlib import contextmanager
 from functools import reduce
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pathcast.sources.warehouse import Warehouse
+
 
 @contextmanager
 def setting(spark, name, value):
@@ -27,6 +32,32 @@ def setting(spark, name, value):
             spark.conf.set(name, previous)
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopped_at(table):
+    """Expect the job in the block to be killed just after it has written files for ``table``."""
+    append = Warehouse.append
+
+    def append_then_stop(warehouse, target, rows):
+        written = append(warehouse, target, rows)
+        if target is table:
+            raise Stopped
+        return written
+
+    with patch.object(Warehouse, "append", append_then_stop):
+        with pytest.raises((Stopped, StreamingQueryException)) as caught:
+            yield
+    assert caught.type is Stopped or "Stopped" in str(caught.value)
+
+
+def reopened(warehouse):
+    """The warehouse as a new process would find it."""
+    return Warehouse(warehouse.spark, warehouse.root)
+
+
 def frame(spark, ddl, rows):
     """A DataFrame from tuples, or from dicts in which missing columns are null."""
     schema = StructType.fromDDL(ddl)
