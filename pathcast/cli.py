@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from pathcast.operators.sets import ForecastSet
 from pathcast.plans import backfill, forecasting, ingest, maintenance, registry, reports
 from pathcast.session import build_session
 from pathcast.sources.drop_files import DropFolder
@@ -19,7 +20,12 @@ from pathcast.terms import BASE, CYCLES, Mode
 
 Command = Callable[[Warehouse, Namespace], None]
 
-_TABLES = {table.name: table for table in SERVICE_TABLES}
+_LOGS = (ingest.LOADED_FILES, ingest.QUARANTINE, forecasting.RUN_LOG)
+_TABLES = {table.name: table for table in (*SERVICE_TABLES, *_LOGS)}
+_FORMATS = {
+    "csv": (reports.publish_csv, reports.CSV_REPORTS),
+    "json": (reports.publish_json, reports.JSON_REPORTS),
+}
 
 _OPTIONS = {
     "model_name": {"metavar": "MODEL"},
@@ -28,7 +34,7 @@ _OPTIONS = {
     "drop": {"metavar": "DROP_FOLDER"},
     "answers": {"metavar": "PARQUET", "help": "rows of node_ip, asked_at and answer"},
     "table": {"choices": list(_TABLES)},
-    "format": {"choices": ["csv", "json"]},
+    "format": {"choices": list(_FORMATS)},
     "--snapshot": {"help": "folder of <table>.parquet files to start from"},
     "--clause": {"required": True, "help": "SQL over unix_time that gives the block"},
     "--time-block": {"type": int, "required": True, "help": "calendar field the clause stands for"},
@@ -116,9 +122,7 @@ def load(warehouse: Warehouse, args: Namespace) -> None:
 @_command(*_SET, *_STEP, "--drain")
 def roll(warehouse: Warehouse, args: Namespace) -> None:
     """Forecast and match for one set, enabled or not."""
-    chosen = registry.find_set(warehouse, args.model_name, args.archive_name, args.group_name)
-    if chosen is None:
-        raise SystemExit("there is no such set")
+    chosen = _named_set(warehouse, args)
     forecasting.roll(warehouse, args.run_id, [chosen], drain=args.drain, **_step(args))
 
 
@@ -158,22 +162,19 @@ def rebuild(warehouse: Warehouse, args: Namespace) -> None:
     print(*warehouse.folders(backfill.BACKFILL), sep="\n")
 
 
-@_command(*_SET, "--now", "--per-path")
+@_command("format", *_SET, "--now", "--per-path")
 def report(warehouse: Warehouse, args: Namespace) -> None:
-    """Store one set's report as a table, and show its first lines."""
-    lines = reports.set_report(
-        warehouse, args.archive_name, args.group_name, _now(args), args.model_name, args.per_path
-    )
-    lines.orderBy("line_no").select("source", "destination", "idx", "wrt", "grp").show(20, False)
+    """Write one set's report; print its folder."""
+    write, table = _FORMATS[args.format]
+    chosen = _named_set(warehouse, args)
+    write(warehouse, _now(args), chosen, args.per_path)
+    print(*warehouse.folders(table, [chosen.set_id]), sep="\n")
 
 
 @_command("format", "--now")
 def publish(warehouse: Warehouse, args: Namespace) -> None:
-    """Write every set's report as text; print the folders written."""
-    write, table = {
-        "csv": (reports.publish_csv, reports.CSV_REPORTS),
-        "json": (reports.publish_json, reports.JSON_REPORTS),
-    }[args.format]
+    """Write every set's report; print their folders."""
+    write, table = _FORMATS[args.format]
     write(warehouse, _now(args))
     print(*warehouse.folders(table), sep="\n")
 
@@ -227,8 +228,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _request(warehouse: Warehouse, verb: str, args: Namespace) -> DataFrame:
     """The arguments as one registry request, numbered by the clock."""
     given = {**vars(args), "verb": verb, "request_id": time.time_ns()}
-    row = [given.get(name) for name in REGISTRY_REQUESTS.schema.names]
-    return warehouse.spark.createDataFrame([row], REGISTRY_REQUESTS.schema)
+    return REGISTRY_REQUESTS.frame(warehouse.spark, [given])
+
+
+def _named_set(warehouse: Warehouse, args: Namespace) -> ForecastSet:
+    chosen = registry.find_set(warehouse, args.model_name, args.archive_name, args.group_name)
+    if chosen is None:
+        raise SystemExit("there is no such set")
+    return chosen
 
 
 def _step(args: Namespace) -> dict:

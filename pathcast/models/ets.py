@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.models import ets_search
-from pathcast.session import parallelism
 
 # The search travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(ets_search)
@@ -21,6 +20,13 @@ FIT_DDL = ", ".join(
 
 # Standard normal quantiles for two-sided intervals, by coverage in percent.
 NORMAL_QUANTILES = {80: 1.281552, 95: 1.959964}
+BOUNDS = {
+    f"{side}{coverage}": f"fcast {sign} {quantile}D * sd"
+    for coverage, quantile in NORMAL_QUANTILES.items()
+    for side, sign in (("lo", "-"), ("hi", "+"))
+}
+
+_POINT = "level + damped[h - 1] * trend"
 
 
 def fit(window: Column) -> Column:
@@ -38,16 +44,10 @@ def ets(window: Column) -> Column:
     return model["level"] + model["phi"] * model["trend"]
 
 
-def spread(windows: DataFrame) -> DataFrame:
-    """Deal windows out evenly. They are small but costly, and Spark sizes tasks by bytes."""
-    return windows.repartition(parallelism(windows.sparkSession))
-
-
 def with_fits(windows: DataFrame) -> DataFrame:
     """Replace the column ``window`` by the fields of its fit and the one-step ``fcast``."""
     return (
-        spread(windows)
-        .withColumn("fit", fit(F.col("window")))
+        windows.withColumn("fit", fit(F.col("window")))
         .select("*", "fit.*")
         .drop("window", "fit")
         .withColumn("fcast", F.expr("level + phi * trend"))
@@ -61,27 +61,24 @@ def with_horizons(fits: DataFrame, horizon: int) -> DataFrame:
     earlier is carried along with the weight ``alpha + beta * damped[j]``. Additive errors all
     have the same size; multiplicative ones grow with the mean square of their step's forecast.
     """
-    damped = f"""transform(sequence(1, {horizon}),
-                           h -> aggregate(sequence(1, h), 0D, (total, j) -> phi * (1 + total)))"""
-    carried = """aggregate(
-        transform(slice({sizes}, 1, h - 1),
-                  (size, i) -> size * pow(alpha + beta * damped[h - 2 - i], 2)),
-        0D, (total, part) -> total + part)"""
-    sizes = f"""IF(error_type = 'A', array_repeat(1D, {horizon}), aggregate(
-        sequence(1, {horizon}), CAST(array() AS ARRAY<DOUBLE>),
-        (earlier, h) -> array_append(earlier, pow(level + damped[h - 1] * trend, 2)
-                                              + sigma * sigma * {carried.format(sizes="earlier")})))"""
-    bounds = {
-        f"{side}{coverage}": F.expr(f"fcast {sign} {quantile}D * sd")
-        for coverage, quantile in NORMAL_QUANTILES.items()
-        for side, sign in (("lo", "-"), ("hi", "+"))
-    }
+    steps = f"sequence(1, {horizon})"
+    damped = f"transform({steps}, h -> aggregate(sequence(1, h), 0D, (sum, j) -> phi * (1 + sum)))"
+    mean_square = f"pow({_POINT}, 2) + sigma * sigma * {_carried('earlier')}"
+    sizes = f"""IF(error_type = 'A', array_repeat(1D, {horizon}),
+                   aggregate({steps}, CAST(array() AS ARRAY<DOUBLE>),
+                             (earlier, h) -> array_append(earlier, {mean_square})))"""
     return (
         fits.withColumn("damped", F.expr(damped))
         .withColumn("sizes", F.expr(sizes))
-        .withColumn("h", F.expr(f"explode(sequence(1, {horizon}))"))
-        .withColumn("fcast", F.expr("level + damped[h - 1] * trend"))
-        .withColumn("sd", F.expr(f"sigma * sqrt(sizes[h - 1] + {carried.format(sizes='sizes')})"))
-        .withColumns(bounds)
+        .withColumn("h", F.expr(f"explode({steps})"))
+        .withColumn("fcast", F.expr(_POINT))
+        .withColumn("sd", F.expr(f"sigma * sqrt(sizes[h - 1] + {_carried('sizes')})"))
+        .withColumns({name: F.expr(bound) for name, bound in BOUNDS.items()})
         .drop("damped", "sizes")
     )
+
+
+def _carried(sizes: str) -> str:
+    """SQL for the variance that errors before step ``h``, of these ``sizes``, add to that step."""
+    part = "(size, i) -> size * pow(alpha + beta * damped[h - 2 - i], 2)"
+    return f"aggregate(transform(slice({sizes}, 1, h - 1), {part}), 0D, (sum, x) -> sum + x)"

@@ -81,8 +81,6 @@ def with_named_forecasts(windows: DataFrame, names: Collection[str]) -> DataFram
     own = sorted(USER_MODELS.keys() & set(names))
     for name in sorted(set(names) - BUILT_IN.keys() - USER_MODELS.keys()):
         log.warning("there is no model named %r; its forecasts are null", name)
-    if "ets" in names or own:
-        windows = ets.spread(windows)
     if own:
         windows = materialize(windows)
 

@@ -34,7 +34,8 @@ def accuracy_by_cycle(pairs: DataFrame) -> DataFrame:
             F.expr("sqrt(avg(miss * miss)) AS rmse"),
             F.expr("avg(coalesce(try_divide(2 * abs(miss), fcast + actual), 0)) AS smape"),
         )
-        .selectExpr("set_id", "coalesce(string(seq), 'all') AS cycle_label", "* EXCEPT (set_id, seq)")
+        .withColumn("seq", F.expr("coalesce(string(seq), 'all')"))
+        .withColumnRenamed("seq", "cycle_label")
     )
 
 

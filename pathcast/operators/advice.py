@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pathcast.functions.units import throughput_index
 from pathcast.operators.report import current_forecasts
-from pathcast.operators.sets import ForecastSet, per_set, usable_sets
+from pathcast.operators.sets import ForecastSet, per_set, set_attribute, usable_sets
 from pathcast.session import materialize
 from pathcast.terms import PATH, SERIES, SET_PATH
 
@@ -18,9 +18,7 @@ def ranked_offers(forecasts: DataFrame, sets: Sequence[ForecastSet], now: int) -
     moments = forecasts.sparkSession.range(1, numPartitions=1).select(
         F.explode(archive_ids).alias("archive_id"), F.lit(now).cast("bigint").alias("unix_time")
     )
-    ranking = F.lit(None).cast("int")
-    for one in sets:
-        ranking = F.when(F.expr(f"set_id = {one.set_id}"), one.ranking).otherwise(ranking)
+    ranking = set_attribute(sets, "ranking").cast("bigint")
     # One row per set, and the size of the registry is checked.
     blocks = per_set(moments, usable_sets(moments, sets)).withColumn("ranking", ranking)
     applicable = forecasts.join(F.broadcast(blocks), ["set_id", "block"])
@@ -29,7 +27,7 @@ def ranked_offers(forecasts: DataFrame, sets: Sequence[ForecastSet], now: int) -
         .where("fcast IS NOT NULL")
         .groupBy(*PATH)
         .agg(
-            F.expr("min(struct(-bigint(ranking) AS rank, set_id, forecast_id, fcast)) AS winner"),
+            F.expr("min(struct(-ranking AS rank, set_id, forecast_id, fcast)) AS winner"),
             F.count("*").alias("n_offers"),
         )
         .select(*PATH, "winner.*", "n_offers")

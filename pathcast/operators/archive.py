@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pathcast.functions.calendar import DAY, UTC_DATE
 from pathcast.operators.deliveries import unseen_tests, with_normal_addresses
+from pathcast.operators.lookup import having_key_in
 from pathcast.operators.nodes import with_addresses
 from pathcast.terms import ENCODED_TEST_KEY, PATH, TIME_ORDER
 
@@ -33,8 +34,8 @@ def on_dates_of(stored: DataFrame, tests: DataFrame) -> DataFrame:
 def unarchived_tests(tests: DataFrame, measurements: DataFrame, nodes: DataFrame) -> DataFrame:
     """The tests that the archive lacks, even under a second node for one of their addresses."""
     # Only the few stored rows that agree with a test in everything else need their addresses.
-    rest = ["unix_time", "archive_id", "mkey"]
-    similar = on_dates_of(measurements, tests).join(tests.select(*rest).distinct(), rest, "semi")
+    rest = tests.select("unix_time", "archive_id", "mkey")
+    similar = having_key_in(on_dates_of(measurements, tests), rest, vary="measurement_id")
     return unseen_tests(with_normal_addresses(tests), with_addresses(similar, nodes))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.functions.calendar import HOUR
+from pathcast.operators.lookup import look_up
 from pathcast.operators.nodes import with_end_names
 from pathcast.operators.report import current_forecasts, with_dated_time
 from pathcast.operators.sets import SetSeries
@@ -40,7 +41,7 @@ def store_faults(
         .where("shared")
     )
     linked = (
-        links.join(shared, ["measurement_id", "set_id"], "left")
+        look_up(links, (shared, ["measurement_id", "set_id"]), vary="forecast_id")
         .groupBy("forecast_id")
         .agg(
             F.count("*").alias("n_links"),
@@ -50,7 +51,7 @@ def store_faults(
     )
     found = ", ".join(f"IF({test}, '{fault}', NULL)" for fault, test in _FAULTS.items())
     return (
-        with_end_names(forecasts, nodes)
+        with_end_names(forecasts, nodes, vary="forecast_id")
         .join(linked, "forecast_id", "full")
         .selectExpr("forecast_id", f"explode(array({found})) AS fault", "set_id")
         .where("fault IS NOT NULL")

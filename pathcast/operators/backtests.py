@@ -108,6 +108,7 @@ def ets_holdout(rows: DataFrame, base: int = BASE, horizon: int = 10) -> DataFra
             "held_out[h - 1].measure AS actual",
             "naive",
             *ets.PARAMETERS,
+            *ets.BOUNDS,
             "IF(fcast < 0, 0D, fcast) AS fcast",
         )
         .selectExpr("*", "abs(fcast - actual) < abs(naive - actual) AS beats_naive")
@@ -125,3 +126,13 @@ def holdout_errors(holdout: DataFrame) -> DataFrame:
             F.expr("avg(abs(naive - actual)) AS mae_naive"),
         )
     )
+
+
+def interval_coverage(holdout: DataFrame) -> DataFrame:
+    """Per archive and horizon, the share of ``ets_holdout``'s rows inside each interval."""
+    shares = (
+        F.expr(f"avg(double(actual BETWEEN lo{level} AND hi{level})) AS within{level}")
+        for level in ets.NORMAL_QUANTILES
+    )
+    fitted = holdout.where("fcast IS NOT NULL")
+    return fitted.groupBy("archive_id", "h").agg(F.count("*").alias("n_paths"), *shares)

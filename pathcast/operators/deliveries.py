@@ -41,9 +41,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         lines.select("*", F.inline(F.array(fields)))
         .fillna("", [*ADDRESSES, "mkey"])
         .transform(with_normal_addresses)
-        .withColumns(
-            {"unix_time": parse_time(F.col("unix_time")), "measure": parse_measure(F.col("measure"))}
-        )
+        .withColumn("unix_time", parse_time(F.col("unix_time")))
+        .withColumn("measure", parse_measure(F.col("measure")))
         .withColumns(
             {
                 "reason": F.expr(_FAULT),

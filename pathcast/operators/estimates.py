@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathcast.session import materialize
+from pathcast.operators.lookup import broadcast_if_few
 from pathcast.terms import NODE_IDS, PATH
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
@@ -48,21 +48,21 @@ def busiest_paths(measurements: DataFrame, share: float = 0.005) -> DataFrame:
     """The paths with at least ``share`` of their archive's rows, with ``est_rows``.
 
     Counting every path would shuffle them all. Instead a sample, in which such a path expects
-    500 rows, nominates those with 250; the chance of missing one is below 1e-27. Only these few
-    are then counted.
+    500 rows, nominates those with 250; the chance of missing one is below 1e-27. That leaves
+    about ``2 / share`` paths per archive at most, and only these are counted.
     """
     expected = 500
-    sizes = materialize(measurements.groupBy("archive_id").agg(F.count("*").alias("archive_rows")))
+    counts = measurements.groupBy("archive_id").agg(F.count("*").alias("archive_rows"))
     stride = f"greatest(floor(archive_rows * {share / expected}D), 1)"
     nominees = (
-        measurements.join(sizes, "archive_id")
+        measurements.join(broadcast_if_few(counts), "archive_id")
         .where(f"xxhash64(measurement_id) % {stride} = 0")
         .groupBy(*PATH, "archive_rows")
         .agg(F.count("*").alias("sampled"))
         .where(f"2 * sampled * {stride} >= archive_rows * {share}D")
     )
     return (
-        measurements.join(materialize(nominees), list(PATH))
+        measurements.join(broadcast_if_few(nominees), list(PATH))
         .groupBy(*PATH, "archive_rows")
         .agg(F.count("*").alias("est_rows"))
         .where(f"est_rows >= archive_rows * {share}BD")

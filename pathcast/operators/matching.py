@@ -12,7 +12,7 @@ from pathcast.terms import SERIES, SHARED_SERIES
 def forecast_actuals(
     forecasts: DataFrame, forecast_map: DataFrame, measurements: DataFrame
 ) -> DataFrame:
-    """One row per link whose two ends exist: the forecast, the ``actual`` value and the ``miss``."""
+    """Per link whose two ends exist: the forecast, the ``actual`` value and the ``miss``."""
     actuals = measurements.selectExpr(
         "measurement_id", "unix_time", "test_date", "coalesce(measure, 0D) AS actual"
     )
@@ -57,7 +57,7 @@ def match_pending(data: SetSeries) -> DataFrame:
 
 
 def settle(forecasts: DataFrame) -> DataFrame:
-    """Set the stored flags: only a forecast without a measurement is new and has a ``last_time``."""
+    """Set the stored flags: only an unmatched forecast is new and has a ``last_time``."""
     return forecasts.withColumns(
         {
             "is_new": F.isnull("measurement_id"),

@@ -1,7 +1,7 @@
 """Addresses and nodes: discovery, naming, and translation in both directions.
 
-The node table grows with the network, so no join here forces a broadcast. Spark broadcasts it
-while its measured size allows, and beyond that splits the partitions of a busy node.
+The node table grows with the network and one node can take part in most tests, so translation
+goes through ``look_up``: a broadcast while the table is small, and a salted join beyond that.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.functions.text import hostname_from_answer, normal_form
+from pathcast.operators.lookup import look_up
+from pathcast.terms import TEST_KEY
 
-ROLES = ("mon", "src", "dst")
+ENDS = ("src", "dst")
+ROLES = ("mon", *ENDS)
 
 # The name that older loaders stored when a lookup timed out.
 TIMED_OUT_NAME = "reache"
@@ -79,40 +82,40 @@ def resolve_names(nodes: DataFrame, answers: DataFrame) -> DataFrame:
 def with_node_ids(tests: DataFrame, nodes: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame:
     """Add ``<role>_id`` for each ``<role>_ip``; null where the address is empty or unknown."""
     book = address_book(nodes).where("node_ip <> ''")
-    for role in roles:
-        tests = (
-            tests.withColumn("node_ip", normal_form(f"{role}_ip"))
-            .join(book.withColumnRenamed("node_id", f"{role}_id"), ["node_ip", "archive_id"], "left")
-            .drop("node_ip")
-        )
-    return tests
+    normal = {f"{role}_address": normal_form(f"{role}_ip") for role in roles}
+    books = (
+        (book.toDF("archive_id", address, f"{role}_id"), [address, "archive_id"])
+        for role, address in zip(roles, normal, strict=True)
+    )
+    return look_up(tests.withColumns(normal), *books, vary=", ".join(TEST_KEY)).drop(*normal)
 
 
-def with_addresses(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+def with_addresses(measurements: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add the stored ``<role>_ip`` and ``<role>_name`` for each id; null where it has no node."""
-    for role in ROLES:
-        node = nodes.selectExpr(
-            f"node_id AS {role}_id", f"node_ip AS {role}_ip", f"node_name AS {role}_name"
-        )
-        rows = rows.join(node, f"{role}_id", "left")
-    return rows
+    return _with_nodes(measurements, nodes, ROLES, vary="measurement_id")
 
 
-def with_path_addresses(paths: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add ``src_ip`` and ``dst_ip``, keeping the paths with both ends in their own archive."""
-    for role in ("src", "dst"):
-        node = nodes.selectExpr(f"node_id AS {role}_id", "archive_id", f"node_ip AS {role}_ip")
-        paths = paths.join(node, [f"{role}_id", "archive_id"])
-    return paths
+def with_path_addresses(forecasts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add ``src_ip`` and ``dst_ip``, keeping the forecasts with both ends in their own archive."""
+    ends = _with_nodes(forecasts, nodes, ENDS, vary="forecast_id")
+    return ends.where("src_archive_id = archive_id AND dst_archive_id = archive_id")
 
 
-def with_end_names(paths: DataFrame, nodes: DataFrame) -> DataFrame:
+def with_end_names(rows: DataFrame, nodes: DataFrame, vary: str = "src_id, dst_id") -> DataFrame:
     """Add the names ``source`` and ``destination``, and ``ends_known`` if both nodes exist."""
-    sources = nodes.selectExpr("node_id AS src_id", "node_name AS source", "true AS _src")
-    destinations = nodes.selectExpr("node_id AS dst_id", "node_name AS destination", "true AS _dst")
-    return (
-        paths.join(sources, "src_id", "left")
-        .join(destinations, "dst_id", "left")
-        .withColumn("ends_known", F.expr("_src IS NOT NULL AND _dst IS NOT NULL"))
-        .drop("_src", "_dst")
+    return _with_nodes(rows, nodes, ENDS, vary).selectExpr(
+        *rows.columns,
+        "src_name AS source",
+        "dst_name AS destination",
+        "src_archive_id IS NOT NULL AND dst_archive_id IS NOT NULL AS ends_known",
+    )
+
+
+def _with_nodes(rows: DataFrame, nodes: DataFrame, roles: Sequence[str], vary: str) -> DataFrame:
+    """Add the columns of each role's node, with the role in their names."""
+    suffixes = {"node_id": "id", "archive_id": "archive_id", "node_ip": "ip", "node_name": "name"}
+    tables = (
+        (nodes.select(*suffixes).toDF(*(f"{role}_{s}" for s in suffixes.values())), [f"{role}_id"])
+        for role in roles
     )
+    return look_up(rows, *tables, vary=vary)

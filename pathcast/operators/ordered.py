@@ -24,6 +24,8 @@ MAX_SLICES = 65_536
 SLICES_PER_TASK = 16
 MIN_SAMPLES_PER_SLICE = 32
 
+_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
+
 
 class OrderedSeries:
     """Rows grouped by ``key`` and sorted by ``order``, ready for windows.
@@ -36,7 +38,6 @@ class OrderedSeries:
         rows: The input with two more columns. ``slice`` is 0 for an uncut series and counts
             from 1 otherwise. ``own`` is false on context copies: filter on it after the windows.
         window: The specification to use on ``rows``.
-        whole_slice: The same, with all rows of the slice as its frame.
         size: The number of input rows.
     """
 
@@ -52,9 +53,8 @@ class OrderedSeries:
         self._order = list(order)
         self._slice_key = [*key, "slice"]
         self.window = Window.partitionBy(*self._slice_key).orderBy(*order)
-        self.whole_slice = self.window.rowsBetween(
-            Window.unboundedPreceding, Window.unboundedFollowing
-        )
+        self._whole_series = Window.partitionBy(*key)
+        self._earlier_slices = self._whole_series.orderBy("slice").rowsBetween(_FIRST, -1)
         self.size = rows.count()
         self._cuts, most_marks = self._choose_cuts(rows, before, after)
         self.rows = self._assign_slices(rows, most_marks)
@@ -65,11 +65,12 @@ class OrderedSeries:
         Each keyword adds a count of the series' rows that meet its SQL condition.
         """
         counts = {"n_rows": "true", **conditions}
+        whole_slice = self.window.rowsBetween(_FIRST, _LAST)
         local = rows.select(
             "*",
             F.row_number().over(self.window).cast("bigint").alias("pos"),
             *(
-                F.count(F.expr(f"IF({condition}, 1, NULL)")).over(self.whole_slice).alias(name)
+                F.count(F.expr(f"IF({condition}, 1, NULL)")).over(whole_slice).alias(name)
                 for name, condition in counts.items()
             ),
         )
@@ -81,11 +82,11 @@ class OrderedSeries:
             F.expr("count_if(_home < slice) AS _context"),
             *(F.expr(f"count_if(own AND ({test})) AS {name}") for name, test in counts.items()),
         )
-        earlier_rows = F.coalesce(F.sum("n_rows").over(self._earlier_slices()), F.lit(0))
+        earlier_rows = F.coalesce(F.sum("n_rows").over(self._earlier_slices), F.lit(0))
         corrections = sizes.select(
             *self._slice_key,
             (earlier_rows - F.col("_context")).alias("_shift"),
-            *(F.sum(name).over(Window.partitionBy(*self._key)).alias(f"_{name}") for name in counts),
+            *(F.sum(name).over(self._whole_series).alias(f"_{name}") for name in counts),
         )
         corrected = {name: F.coalesce(f"_{name}", name) for name in counts}
         return (
@@ -104,13 +105,17 @@ class OrderedSeries:
         return self._running(rows, name, value, F.max, f"greatest({name}, _carried)")
 
     def attach(self, rows: DataFrame, per_series: DataFrame) -> DataFrame:
-        """Left-join a table of one row per series, slice by slice, on the windows' shuffle."""
+        """Left-join a table of one row per series, slice by slice, on the windows' shuffle.
+
+        A hash join keeps the rows sorted for further windows, which a merge join would not.
+        """
         if self._cuts is None:
-            return rows.join(per_series, self._key, "left")
+            return rows.join(per_series.hint("shuffle_hash"), self._key, "left")
         extents = self._cuts.selectExpr(*self._key, "size(_marks) DIV 3 + 1 AS _slices")
         slices = F.explode(F.expr("coalesce(sequence(1, CAST(_slices AS INT)), array(0))"))
         copies = per_series.join(F.broadcast(extents), self._key, "left")
-        return rows.join(copies.withColumn("slice", slices).drop("_slices"), self._slice_key, "left")
+        copies = copies.withColumn("slice", slices).drop("_slices")
+        return rows.join(copies.hint("shuffle_hash"), self._slice_key, "left")
 
     def _running(
         self,
@@ -122,15 +127,14 @@ class OrderedSeries:
     ) -> DataFrame:
         """Aggregate within the slice, then combine with ``_carried`` from the earlier ones."""
         partial = aggregate(F.when(F.col("own"), value))
-        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = rows.withColumn(name, partial.over(so_far))
+        local = rows.withColumn(name, partial.over(self.window.rowsBetween(_FIRST, 0)))
         if self._cuts is None:
             return local
         carried = (
             rows.where("slice > 0")
             .groupBy(*self._slice_key)
             .agg(partial.alias("_carried"))
-            .withColumn("_carried", aggregate("_carried").over(self._earlier_slices()))
+            .withColumn("_carried", aggregate("_carried").over(self._earlier_slices))
         )
         return (
             local.join(F.broadcast(carried), self._slice_key, "left")
@@ -138,11 +142,9 @@ class OrderedSeries:
             .drop("_carried")
         )
 
-    def _earlier_slices(self):
-        by_slice = Window.partitionBy(*self._key).orderBy("slice")
-        return by_slice.rowsBetween(Window.unboundedPreceding, -1)
-
-    def _choose_cuts(self, rows: DataFrame, before: int, after: int) -> tuple[DataFrame | None, int]:
+    def _choose_cuts(
+        self, rows: DataFrame, before: int, after: int
+    ) -> tuple[DataFrame | None, int]:
         """The sorted ``_marks`` of each long series, and the greatest number of them.
 
         A cut has three marks: where its leading context starts, the cut itself, and where its
@@ -158,7 +160,7 @@ class OrderedSeries:
 
         samples = max(MIN_SAMPLES_PER_SLICE, 8 * (before + after))
         stride = -(-slice_rows // samples)
-        in_order = Window.partitionBy(*self._key).orderBy(*self._order)
+        in_order = self._whole_series.orderBy(*self._order)
         point = F.struct(*self._order)
         marks = (
             rows.where(F.xxhash64(*self._order) % stride == 0)
@@ -166,7 +168,7 @@ class OrderedSeries:
                 *self._key,
                 point.alias("point"),
                 F.row_number().over(in_order).alias("place"),
-                F.count("*").over(Window.partitionBy(*self._key)).alias("sampled"),
+                F.count("*").over(self._whole_series).alias("sampled"),
             )
             .selectExpr("*", f"explode(array(place + {before}, place, place - {after})) AS cut")
             .where(f"cut % {samples} = 0 AND cut BETWEEN 1 AND sampled - {samples // 2}")

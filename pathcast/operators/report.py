@@ -10,11 +10,11 @@ from pathcast.models.named import with_forecast
 from pathcast.operators.frames import latest_points
 from pathcast.operators.nodes import with_end_names
 from pathcast.operators.ordered import OrderedSeries
+from pathcast.operators.sets import ForecastSet
 from pathcast.session import materialize
 from pathcast.terms import BASE, CYCLES, PATH
 
 JSON_ROW_SCHEMA = "src string, dst string, idx bigint, wrt string, grp int"
-_KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 def current_forecasts(forecasts: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -25,6 +25,7 @@ def current_forecasts(forecasts: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     settled_id = "IF(is_new, NULL, forecast_id)"
     pending_id = "IF(is_new, forecast_id, NULL)"
+    shows_settled = "pending_id IS NULL OR settled_id > pending_id"
     return (
         forecasts.groupBy(*key)
         .agg(
@@ -36,13 +37,15 @@ def current_forecasts(forecasts: DataFrame, key: Sequence[str]) -> DataFrame:
         .selectExpr(
             *key,
             "greatest(settled_id, pending_id) AS forecast_id",
-            "IF(pending_id IS NULL OR settled_id > pending_id, settled_fcast, pending_fcast) AS fcast",
+            f"IF({shows_settled}, settled_fcast, pending_fcast) AS fcast",
             "least(settled_id, pending_id) AS dating_id",
         )
     )
 
 
-def with_dated_time(current: DataFrame, forecast_map: DataFrame, measurements: DataFrame) -> DataFrame:
+def with_dated_time(
+    current: DataFrame, forecast_map: DataFrame, measurements: DataFrame
+) -> DataFrame:
     """Add ``dated_time``, of the latest measurement linked to ``dating_id``; null without one."""
     links = forecast_map.selectExpr("forecast_id AS dating_id", "measurement_id")
     times = (
@@ -123,13 +126,13 @@ def csv_line() -> Column:
 
 def json_row() -> Column:
     """An entry as JSON text with the members of ``JSON_ROW_SCHEMA``, nulls included."""
-    return F.to_json(F.expr("struct(source AS src, destination AS dst, idx, wrt, grp)"), _KEEP_NULLS)
+    entry = F.expr("struct(source AS src, destination AS dst, idx, wrt, grp)")
+    return F.to_json(entry, {"ignoreNullFields": "false"})
 
 
-def report_titles(catalog: DataFrame) -> DataFrame:
-    """The ``title`` of each set's JSON document."""
-    title = "concat('Forecast indexes - Archive: ', archive_name, ' - Grouping: ', group_name)"
-    return catalog.selectExpr("set_id", f"{title} AS title")
+def report_title(one: ForecastSet) -> str:
+    """The name of a set's JSON document."""
+    return f"Forecast indexes - Archive: {one.archive_name} - Grouping: {one.group_name}"
 
 
 def json_document_lines(lines: DataFrame, titles: DataFrame) -> DataFrame:

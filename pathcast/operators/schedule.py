@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pathcast.operators.lookup import look_up
 from pathcast.operators.ordered import OrderedSeries
 from pathcast.session import materialize
 from pathcast.terms import PATH, TIME_ORDER
@@ -53,19 +54,19 @@ def schedule_gaps(rows: DataFrame, factor: int = 3) -> DataFrame:
         .selectExpr(*PATH, "gap_start", "unix_time - gap_start AS gap_seconds")
     )
     whole_path = Window.partitionBy(*PATH)
-    past_middle = 2 * F.sum("n").over(whole_path.orderBy("gap_seconds")) >= F.sum("n").over(whole_path)
+    so_far = F.sum("n").over(whole_path.orderBy("gap_seconds"))
     usual = (
         steps.groupBy(*PATH, "gap_seconds")
         .agg(F.count("*").alias("n"))
-        .withColumn("past_middle", past_middle)
+        .withColumn("past_middle", 2 * so_far >= F.sum("n").over(whole_path))
         .where("past_middle")
         .groupBy(*PATH)
         .agg(F.min("gap_seconds").alias("usual_seconds"))
     )
+    # The usual step is at least a second; this spares the join most steps of a busy path.
+    long_steps = steps.where(f"gap_seconds > {factor}")
     return (
-        # The usual step is at least a second; this spares the join most steps of a busy path.
-        steps.where(f"gap_seconds > {factor}")
-        .join(usual, list(PATH))
+        look_up(long_steps, (usual, PATH), vary="gap_start")
         .where(f"gap_seconds > {factor} * usual_seconds")
         .withColumn("gap_end", F.expr("gap_start + gap_seconds"))
     )

@@ -59,6 +59,17 @@ def usable_sets(rows: DataFrame, sets: Sequence[ForecastSet]) -> list[ForecastSe
     return usable
 
 
+def of_sets(rows: DataFrame, sets: Iterable[ForecastSet]) -> DataFrame:
+    """The rows whose ``set_id`` is that of one of ``sets``."""
+    return rows.where(F.col("set_id").isin([one.set_id for one in sets]))
+
+
+def set_attribute(sets: Sequence[ForecastSet], name: str) -> Column:
+    """An attribute of the set in each row's ``set_id``; null for other sets."""
+    entries = (F.lit(item) for one in sets for item in (one.set_id, getattr(one, name)))
+    return F.create_map(*entries)[F.col("set_id")] if sets else F.lit(None)
+
+
 def per_set(rows: DataFrame, sets: Sequence[ForecastSet]) -> DataFrame:
     """Each row once per set of its archive, with ``set_id`` and ``block``."""
     set_id = _each("archive_id", ((one.archive_id, one.set_id) for one in sets))
@@ -119,7 +130,7 @@ class SetSeries:
 
     def links(self) -> DataFrame:
         """``set_id`` and ``measurement_id`` of each link to a forecast of these sets."""
-        own = self.forecasts.where(F.col("set_id").isin([one.set_id for one in self.sets]))
+        own = of_sets(self.forecasts, self.sets)
         return self.forecast_map.join(own, "forecast_id").select("set_id", "measurement_id")
 
     def frontiers(self) -> DataFrame:

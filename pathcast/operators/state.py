@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pathcast.operators.nodes import with_node_ids
+from pathcast.operators.lookup import look_up
+from pathcast.operators.nodes import ENDS, with_node_ids
 from pathcast.operators.sets import ForecastSet, SetSeries, per_set
 from pathcast.terms import BASE, SERIES, Mode
 
@@ -27,7 +28,7 @@ _AFTER_FRONTIER = (
 
 
 def with_state(series: DataFrame, base: int) -> DataFrame:
-    """Add ``series_state`` and ``phase`` from ``n_rows``, ``n_new``, the frontier and ``backlog``."""
+    """Add ``series_state`` and ``phase``, from the counts, the frontier and the ``backlog``."""
     state = f"""CASE WHEN n_rows < {base} THEN 'short'
                      WHEN n_rows = {base} THEN IF(n_new > 0, 'ready', 'parked')
                      WHEN frontier_id IS NULL THEN 'missed'
@@ -65,7 +66,7 @@ def phase_counts(series: DataFrame) -> DataFrame:
 
 
 def run_preview(states: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per registered set and ``run_mode``, the series that each phase would handle."""
+    """Per set of ``registry`` and ``run_mode``, the series that each phase would handle."""
     per_mode = (
         F.struct(
             F.lit(mode.value).alias("run_mode"),
@@ -119,8 +120,6 @@ def label_arrivals(
     tests: DataFrame, nodes: DataFrame, sets: Sequence[ForecastSet], frontiers: DataFrame
 ) -> DataFrame:
     """Each staged test once per set, with ``is_late`` if it lies behind its series' frontier."""
-    return (
-        per_set(with_node_ids(tests, nodes, roles=("src", "dst")), sets)
-        .join(frontiers, list(SERIES), "left")
-        .withColumn("is_late", F.expr("coalesce(unix_time < frontier_time, false)"))
-    )
+    arrivals = per_set(with_node_ids(tests, nodes, ENDS), sets)
+    located = look_up(arrivals, (frontiers, SERIES), vary="staging_id")
+    return located.withColumn("is_late", F.expr("coalesce(unix_time < frontier_time, false)"))

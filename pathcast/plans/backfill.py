@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from pathcast.operators import backfill
 from pathcast.operators.archive import readings
+from pathcast.operators.lookup import having_key_in
 from pathcast.operators.matching import settle
 from pathcast.session import materialize
 from pathcast.sources.tables import MEASUREMENTS, Table
@@ -63,9 +64,9 @@ def merge_new_rows(
     with warehouse.transaction():
         rows = readings(warehouse.read(MEASUREMENTS), "is_new")
         stored = warehouse.read(PATH_HISTORY)
-        touched = rows.where("is_new").select(*PATH).distinct()
+        touched = rows.where("is_new").select(*PATH)
         fresh = backfill.path_history(rows, model, base, cycles, having="is_new")
-        outdated = stored.join(touched, list(PATH), "left_semi")
+        outdated = having_key_in(stored, touched, vary="origin_id")
         changes = materialize(backfill.history_changes(outdated, fresh))
         warehouse.replace(PATH_HISTORY, backfill.apply_changes(stored, changes))
     return changes

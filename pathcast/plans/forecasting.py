@@ -8,21 +8,20 @@ not run again under that id. So a stopped run is simply started again.
 import logging
 from collections.abc import Collection, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.models.named import with_named_forecasts
 from pathcast.operators import frames, matching, state
 from pathcast.operators.ordered import number_rows
-from pathcast.operators.sets import ForecastSet, SetSeries, usable_sets
+from pathcast.operators.sets import ForecastSet, SetSeries, set_attribute, usable_sets
 from pathcast.plans import ingest, registry
 from pathcast.plans.ids import reserve_ids, with_new_ids
 from pathcast.session import materialize
 from pathcast.sources.drop_files import DropFolder
-from pathcast.sources.tables import FORECAST_MAP, FORECASTS, MEASUREMENTS, Table
+from pathcast.sources.tables import FORECAST_MAP, FORECASTS, MEASUREMENTS, NEW_ROWS, Table
 from pathcast.sources.warehouse import Warehouse
-from pathcast.terms import BASE, CYCLES, SERIES, Mode
+from pathcast.terms import BASE, CYCLES, Mode
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +34,8 @@ RUN_LOG = Table(
 RUN_FORECASTS = Table(
     "run_forecasts",
     f"{FORECASTS.ddl}, archive_id bigint, model_name string, run_no bigint, origin_id bigint,"
-    " origin_time bigint, measurement_id bigint, matched_time bigint, actual double, run_id string",
+    " origin_time bigint, measurement_id bigint, matched_time bigint, actual double,"
+    " run_id string",
     partition_by=("run_id",),
 )
 
@@ -63,10 +63,7 @@ def with_set_forecasts(
     windows: DataFrame, sets: Sequence[ForecastSet], model: str | None = None
 ) -> DataFrame:
     """Add ``model_name`` and ``fcast`` by each set's own model, or by ``model`` for all."""
-    name = F.lit(model).cast("string")
-    if model is None:
-        for one in sets:
-            name = F.when(F.expr(f"set_id = {one.set_id}"), one.model_name).otherwise(name)
+    name = F.lit(model) if model else set_attribute(sets, "model_name").cast("string")
     names = {model or one.model_name for one in sets}
     return with_named_forecasts(windows.withColumn("model_name", name), names)
 
@@ -107,7 +104,7 @@ def roll(
             refitted = due.where("run_no = 1")
             _store(warehouse, made, refitted, n_frames, cycles)
             _log_run(warehouse, run_id, mode, data.sets, refitted)
-    return warehouse.read(RUN_FORECASTS).where(F.col("run_id") == run_id)
+    return warehouse.read(RUN_FORECASTS, partitions=[run_id])
 
 
 def generate(
@@ -173,9 +170,9 @@ def mark_processed(warehouse: Warehouse, archive_ids: Collection[int]) -> None:
     if not archive_ids:
         return
     with warehouse.transaction():
-        flagged = warehouse.read(MEASUREMENTS).where("is_new")
+        flagged = warehouse.read(MEASUREMENTS, NEW_ROWS)
         still_new = ~F.col("archive_id").isin(list(archive_ids))
-        warehouse.replace(MEASUREMENTS, flagged.withColumn("is_new", still_new), partitions=[True])
+        warehouse.replace(MEASUREMENTS, flagged.withColumn("is_new", still_new), NEW_ROWS)
 
 
 def settle_pending(warehouse: Warehouse) -> DataFrame:
@@ -186,7 +183,7 @@ def settle_pending(warehouse: Warehouse) -> DataFrame:
         pair = ["forecast_id", "measurement_id"]
         links = outcome.where("NOT is_new").select(*pair).join(data.forecast_map, pair, "left_anti")
         warehouse.append(FORECAST_MAP, with_new_ids(warehouse, links, "map_id", pair))
-        warehouse.replace(FORECASTS, outcome, partitions=[True])
+        warehouse.replace(FORECASTS, outcome, NEW_ROWS)
     return outcome
 
 
@@ -200,8 +197,8 @@ def _store(
     made = matching.settle(made).withColumn("forecast_id", forecast_id)
     made = warehouse.append(RUN_FORECASTS, made)
 
-    kept = matching.pending_outside(warehouse.read(FORECASTS), refitted)
-    warehouse.replace(FORECASTS, kept.unionByName(FORECASTS.conform(made)), partitions=[True])
+    kept = matching.pending_outside(warehouse.read(FORECASTS, NEW_ROWS), refitted)
+    warehouse.replace(FORECASTS, kept.unionByName(FORECASTS.conform(made)), NEW_ROWS)
     map_id = F.col("forecast_id") + (last_link - last_forecast)
     warehouse.append(FORECAST_MAP, made.where("NOT is_new").withColumn("map_id", map_id))
 
@@ -217,7 +214,7 @@ def _log_run(
         counts = {name: counted.get(one.set_id, {}).get(name, 0) for name in state.PHASE_COUNTS}
         log.info("run %s, set %d: %s", run_id, one.set_id, counts)
         lines.append({**run, "set_id": one.set_id, **counts})
-    warehouse.append(RUN_LOG, warehouse.spark.createDataFrame(pa.Table.from_pylist(lines)))
+    warehouse.append(RUN_LOG, RUN_LOG.frame(warehouse.spark, lines))
 
 
 def _logged(warehouse: Warehouse, run_id: str) -> list:

@@ -42,13 +42,16 @@ def reserve_ids(warehouse: Warehouse, kind: str, count: int) -> int:
     """
     last = warehouse.mark(f"last {kind}")
     if last is None:
-        columns = (warehouse.read(t).selectExpr(f"{c} AS id") for t, c in _OCCURRENCES[kind].items())
+        places = _OCCURRENCES[kind].items()
+        columns = (warehouse.read(table).selectExpr(f"{sql} AS id") for table, sql in places)
         last = reduce(DataFrame.union, columns).selectExpr("greatest(max(id), 0)").first()[0]
     warehouse.set_mark(f"last {kind}", last + count)
     return last
 
 
-def with_new_ids(warehouse: Warehouse, rows: DataFrame, kind: str, order: Sequence[str]) -> DataFrame:
+def with_new_ids(
+    warehouse: Warehouse, rows: DataFrame, kind: str, order: Sequence[str]
+) -> DataFrame:
     """Materialize ``rows`` with a column ``kind`` of fresh ids that rise in ``order``."""
     numbered, count = number_rows(rows, order)
     last = reserve_ids(warehouse, kind, count)

@@ -7,15 +7,21 @@ can be started again after a stop at any point.
 import logging
 from collections.abc import Collection
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.operators import archive, deliveries, nodes
 from pathcast.plans.ids import reserve_ids, with_new_ids
 from pathcast.session import materialize
-from pathcast.sources.drop_files import DropFolder
-from pathcast.sources.tables import MEASUREMENTS, NODES, RESOLVER_ANSWERS, STAGED_ROWS, Table
+from pathcast.sources.drop_files import DropFolder, archive_of
+from pathcast.sources.tables import (
+    MEASUREMENTS,
+    NEW_ROWS,
+    NODES,
+    RESOLVER_ANSWERS,
+    STAGED_ROWS,
+    Table,
+)
 from pathcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,7 +54,7 @@ def archive_staged_rows(
     warehouse: Warehouse, archive_ids: Collection[int] | None = None
 ) -> DataFrame:
     """Give the new staging rows named nodes and move them; return the measurements added."""
-    add_nodes(warehouse, warehouse.read(STAGED_ROWS).where("is_new"))
+    add_nodes(warehouse, warehouse.read(STAGED_ROWS, NEW_ROWS))
     name_nodes(warehouse)
     return update_archive(warehouse, archive_ids, compare_addresses=True)
 
@@ -60,12 +66,10 @@ def load_files(
     spark = warehouse.spark
     lines = drop.read(spark)
     present = lines.inputFiles()
+    wanted = [file for file in present if archive_ids is None or archive_of(file) in archive_ids]
     with warehouse.transaction():
-        files = spark.createDataFrame(pa.table({"file_path": pa.array(present, pa.string())}))
+        files = LOADED_FILES.frame(spark, [{"file_path": file} for file in wanted])
         files = files.join(warehouse.read(LOADED_FILES), "file_path", "left_anti")
-        if archive_ids is not None:
-            meant_for = F.regexp_extract("file_path", r"/archive_id=(-?\d+)/dropped_at=", 1)
-            files = files.where(meant_for.try_cast("bigint").isin(list(archive_ids)))
         waiting = [row.file_path for row in files.collect()]
         log.info("%d of %d drop files are waiting", len(waiting), len(present))
         if not waiting:
@@ -110,7 +114,7 @@ def add_nodes(warehouse: Warehouse, tests: DataFrame) -> DataFrame:
     with warehouse.transaction():
         unknown = nodes.unknown_addresses(tests, warehouse.read(NODES))
         added = with_new_ids(warehouse, unknown, "node_id", ("archive_id", "node_ip"))
-        return warehouse.append(NODES, added)
+        return warehouse.append(NODES, added.withColumn("node_name", F.lit(None)))
 
 
 def name_nodes(warehouse: Warehouse) -> DataFrame:
@@ -136,7 +140,7 @@ def update_archive(
         known, stored = warehouse.read(NODES), warehouse.read(MEASUREMENTS)
         chosen = F.lit(True) if archive_ids is None else F.col("archive_id").isin(list(archive_ids))
         held_back = F.expr("mon_id IS NULL OR src_id IS NULL OR dst_id IS NULL")
-        waiting = nodes.with_node_ids(warehouse.read(STAGED_ROWS).where("is_new"), known)
+        waiting = nodes.with_node_ids(warehouse.read(STAGED_ROWS, NEW_ROWS), known)
         waiting = materialize(waiting.withColumn("is_new", held_back | ~chosen))
         lowest_id, n_held = waiting.agg(F.min("staging_id"), F.count_if(held_back)).first()
         if n_held:
@@ -149,7 +153,7 @@ def update_archive(
             unseen = archive.unarchived_encoded_tests(ready, stored)
         recent = stored.where(F.col("measurement_id") >= lowest_id)
         added = warehouse.append(MEASUREMENTS, archive.as_measurements(unseen, recent))
-        warehouse.replace(STAGED_ROWS, waiting, partitions=[True])
+        warehouse.replace(STAGED_ROWS, waiting, NEW_ROWS)
     return added
 
 
@@ -157,7 +161,8 @@ def archive_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Add the unseen tests of ``lines`` to the archive without staging them; return these."""
     with warehouse.transaction():
         tests = materialize(deliveries.first_deliveries(screen_lines(warehouse, lines)))
-        unseen = archive.unarchived_tests(tests, warehouse.read(MEASUREMENTS), warehouse.read(NODES))
+        known, stored = warehouse.read(NODES), warehouse.read(MEASUREMENTS)
+        unseen = archive.unarchived_tests(tests, stored, known)
         unseen = with_new_ids(warehouse, unseen, "measurement_id", deliveries.ARRIVAL_ORDER)
         add_nodes(warehouse, unseen)
         name_nodes(warehouse)

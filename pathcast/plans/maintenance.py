@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pathcast.operators.audit import fold_links
 from pathcast.plans.forecasting import set_series
-from pathcast.sources.tables import FORECAST_MAP, FORECASTS, STAGED_ROWS, Table
+from pathcast.sources.tables import FORECAST_MAP, FORECASTS, OLD_ROWS, STAGED_ROWS, Table
 from pathcast.sources.warehouse import Warehouse
 
 FOLDED_FORECASTS = Table(
@@ -30,8 +30,8 @@ def compact(warehouse: Warehouse, table: Table) -> DataFrame:
 def prune_staging(warehouse: Warehouse, before: int) -> None:
     """Forget moved staging rows of tests before a time. The archive still refuses their repeats."""
     with warehouse.transaction():
-        kept = warehouse.read(STAGED_ROWS).where(f"NOT is_new AND unix_time >= {before}")
-        warehouse.replace(STAGED_ROWS, kept, partitions=[False])
+        kept = warehouse.read(STAGED_ROWS, OLD_ROWS).where(F.col("unix_time") >= before)
+        warehouse.replace(STAGED_ROWS, kept, OLD_ROWS)
 
 
 def fold_forecast_store(warehouse: Warehouse) -> DataFrame:
@@ -44,7 +44,8 @@ def fold_forecast_store(warehouse: Warehouse) -> DataFrame:
         sound = fold_links(data).where("is_new OR measurement_id IS NOT NULL")
         sound = sound.withColumn("is_new", F.isnull("measurement_id"))
         folded = warehouse.replace(FOLDED_FORECASTS, sound)
-        pair = ["forecast_id", "measurement_id"]
-        warehouse.replace(DROPPED_FORECASTS, data.forecasts.join(folded, "forecast_id", "left_anti"))
-        warehouse.replace(UNUSED_LINKS, data.forecast_map.join(folded, pair, "left_anti"))
+        dropped = data.forecasts.join(folded, "forecast_id", "left_anti")
+        unused = data.forecast_map.join(folded, ["forecast_id", "measurement_id"], "left_anti")
+        warehouse.replace(DROPPED_FORECASTS, dropped)
+        warehouse.replace(UNUSED_LINKS, unused)
     return folded

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pathcast.operators import report
 from pathcast.operators.archive import readings
 from pathcast.operators.groups import block_of
+from pathcast.operators.sets import ForecastSet, of_sets
 from pathcast.plans import registry
 from pathcast.session import in_utc, materialize
 from pathcast.sources.tables import FORECAST_MAP, FORECASTS, MEASUREMENTS, NODES, Table
@@ -28,6 +29,7 @@ SET_REPORTS = Table(
     " wrt string, grp int, line_no bigint, set_id bigint",
     partition_by=("set_id",),
 )
+_TITLES = Table("titles", "set_id bigint, title string")
 
 
 def set_report(
@@ -45,33 +47,38 @@ def set_report(
     """
     chosen = registry.find_set(warehouse, model, archive, grouping)
     if chosen is None:
-        return warehouse.read(SET_REPORTS).limit(0)
-    forecasts = warehouse.read(FORECASTS).where(F.col("set_id") == chosen.set_id)
-    if per_path:
-        forecasts = forecasts.withColumn("block", F.lit(None).cast("int"))
-    with in_utc(warehouse.spark):
-        entries = _entries(warehouse, forecasts, now).withColumn("grp", block_of(chosen.clause))
-    lines = _in_line_order(report.number_lines(entries))
-    return warehouse.replace(SET_REPORTS, lines, partitions=[chosen.set_id])
+        return warehouse.read(SET_REPORTS, partitions=[])
+    lines = _lines(warehouse, now, chosen, per_path)
+    return warehouse.replace(SET_REPORTS, _in_line_order(lines), partitions=[chosen.set_id])
 
 
-def publish_csv(warehouse: Warehouse, now: int) -> DataFrame:
-    """Write every set's report as headerless CSV text, and return the numbered lines."""
-    lines = _all_lines(warehouse, now).withColumn("line_text", report.csv_line())
+def publish_csv(
+    warehouse: Warehouse, now: int, only: ForecastSet | None = None, per_path: bool = False
+) -> DataFrame:
+    """Write every set's report as headerless CSV text, and return the numbered lines.
+
+    With ``only``, write just that set's, with the lines that ``set_report`` gives it.
+    """
+    lines = _lines(warehouse, now, only, per_path).withColumn("line_text", report.csv_line())
     lines = materialize(lines.select("set_id", "line_no", "line_text"))
-    _publish(warehouse, CSV_REPORTS, lines)
+    _publish(warehouse, CSV_REPORTS, lines, only)
     return lines
 
 
-def publish_json(warehouse: Warehouse, now: int) -> DataFrame:
-    """Write one JSON document per registered set, and return the elements of their ``rows``.
+def publish_json(
+    warehouse: Warehouse, now: int, only: ForecastSet | None = None, per_path: bool = False
+) -> DataFrame:
+    """As ``publish_csv``, with a JSON document per registered set; return their elements.
 
     A document longer than ``LINES_PER_FILE`` may continue over several files, in name order.
     """
-    titles = report.report_titles(registry.catalog(warehouse))
-    lines = _all_lines(warehouse, now).withColumn("row_json", report.json_row())
-    lines = materialize(lines.select("set_id", "line_no", "n_lines", "row_json").join(titles, "set_id"))
-    _publish(warehouse, JSON_REPORTS, report.json_document_lines(lines, titles))
+    sets = [only] if only else registry.registered_sets(warehouse)
+    titles = [{"set_id": one.set_id, "title": report.report_title(one)} for one in sets]
+    titles = _TITLES.frame(warehouse.spark, titles)
+    lines = _lines(warehouse, now, only, per_path).withColumn("row_json", report.json_row())
+    lines = lines.select("set_id", "line_no", "n_lines", "row_json")
+    lines = materialize(lines.join(titles, "set_id"))
+    _publish(warehouse, JSON_REPORTS, report.json_document_lines(lines, titles), only)
     return lines
 
 
@@ -90,18 +97,25 @@ def dated_forecasts(warehouse: Warehouse, forecasts: DataFrame, key: Sequence[st
     return report.dated_forecasts(forecasts, links, measurements, key)
 
 
-def _entries(warehouse: Warehouse, forecasts: DataFrame, now: int) -> DataFrame:
+def _lines(warehouse: Warehouse, now: int, only: ForecastSet | None, per_path: bool) -> DataFrame:
+    """The numbered lines of one set, or of all sets with the stored block as ``grp``."""
+    forecasts, grp = warehouse.read(FORECASTS), F.col("block")
+    if only:
+        forecasts, grp = of_sets(forecasts, [only]), block_of(only.clause)
+    if per_path:
+        forecasts = forecasts.withColumn("block", F.lit(None).cast("int"))
     dated = dated_forecasts(warehouse, forecasts, SERIES)
-    return report.report_entries(dated, warehouse.read(NODES), now)
-
-
-def _all_lines(warehouse: Warehouse, now: int) -> DataFrame:
-    entries = _entries(warehouse, warehouse.read(FORECASTS), now)
-    return report.number_lines(entries.withColumn("grp", F.col("block")))
+    entries = report.report_entries(dated, warehouse.read(NODES), now)
+    with in_utc(warehouse.spark):
+        entries = entries.withColumn("grp", grp)
+    return report.number_lines(entries)
 
 
-def _publish(warehouse: Warehouse, table: Table, lines: DataFrame) -> None:
-    warehouse.replace(table, _in_line_order(lines).withColumnRenamed("line_text", "value"))
+def _publish(
+    warehouse: Warehouse, table: Table, lines: DataFrame, only: ForecastSet | None
+) -> None:
+    text = _in_line_order(lines).withColumnRenamed("line_text", "value")
+    warehouse.replace(table, text, partitions=[only.set_id] if only else None)
 
 
 def _in_line_order(lines: DataFrame) -> DataFrame:

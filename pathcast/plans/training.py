@@ -44,7 +44,7 @@ ETS_BACKFILL_MAP = Table(
 ETS_HOLDOUT = Table(
     "ets_holdout",
     f"{_PATH}, h int, measurement_id bigint, actual double, naive double, {_PARAMETERS},"
-    " fcast double, beats_naive boolean",
+    " fcast double, beats_naive boolean, lo80 double, hi80 double, lo95 double, hi95 double",
 )
 ETS_HOLDOUT_ERRORS = Table(
     "ets_holdout_errors",

@@ -5,3 +5,34 @@ a query that writes does so in a warehouse of its own under the session's shared
 
 Each ``*_sql`` module states the results of its neighbour in plain DuckDB SQL, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "ingest",
+    "registry",
+    "series",
+    "forecasting",
+    "backfill",
+    "reports",
+    "accuracy",
+    "audit",
+    "models",
+    "estimates",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the topic modules."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -31,7 +31,9 @@ def best_set_per_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def shortfall_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a path kept delivering less than half of its forecast."""
     streaks = accuracy.shortfall_streaks(snapshot_pairs(spark, data_dir))
-    return pick(streaks, "set_id src_id dst_id first_id start_time end_time n_pairs delivered_share")
+    return pick(
+        streaks, "set_id src_id dst_id first_id start_time end_time n_pairs delivered_share"
+    )
 
 
 def forecast_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:

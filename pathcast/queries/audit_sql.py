@@ -41,7 +41,7 @@ WHERE f.is_new OR match_id IS NOT NULL"""
 UNREPORTED_PATHS = f"""WITH {SETS}, {current_by("set_id, src_id, dst_id")},
 measured AS (SELECT set_id, src_id, dst_id, count(*) AS n_rows, max(unix_time) AS newest_time
              FROM measurements JOIN {main_set("byTime")} USING (archive_id) GROUP BY ALL),
-judged AS (
+classed AS (
     SELECT src_id, dst_id,
            CASE WHEN src_id NOT IN (SELECT node_id FROM nodes)
                   OR dst_id NOT IN (SELECT node_id FROM nodes) THEN 'unknown_node'
@@ -51,7 +51,7 @@ judged AS (
                 WHEN {NOW} - unix_time > 72 * 3600 THEN 'stale' END AS reason,
            n_rows, newest_time, unix_time AS dated_time
     FROM measured LEFT JOIN shown USING (set_id, src_id, dst_id))
-SELECT * FROM judged WHERE reason IS NOT NULL"""
+SELECT * FROM classed WHERE reason IS NOT NULL"""
 
 MONITOR_SPREADS = f"""WITH ties AS (
     SELECT {_PATH}, unix_time, count(*) AS n, list(DISTINCT mon_id) AS monitors,

@@ -68,7 +68,9 @@ def hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_pending_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle pending forecasts against the measurements that have come, without refitting."""
     outcome = forecasting.settle_pending(open_snapshot(spark, data_dir))
-    return pick(outcome, "forecast_id set_id seq origin_time measurement_id actual is_new last_time")
+    return pick(
+        outcome, "forecast_id set_id seq origin_time measurement_id actual is_new last_time"
+    )
 
 
 def apply_named_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pathcast.functions.calendar import DAY
 from pathcast.operators import archive, deliveries
 from pathcast.operators.nodes import with_addresses
 from pathcast.plans import ingest
 from pathcast.plans.maintenance import compact
 from pathcast.plans.registry import archive_ids
-from pathcast.queries.snapshot import MAIN_ARCHIVE, NOW, as_tests, open_snapshot, pick, waiting_files
-from pathcast.functions.calendar import DAY
+from pathcast.queries.snapshot import (
+    MAIN_ARCHIVE,
+    NOW,
+    as_tests,
+    open_snapshot,
+    pick,
+    waiting_files,
+)
 from pathcast.sources.tables import DROP_LINES, MEASUREMENTS, NODES, STAGED_ROWS
 
 

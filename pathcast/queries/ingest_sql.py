@@ -9,7 +9,7 @@ LINES = rf"""fields AS (
     FROM drop_lines),
 typed AS (
     SELECT line_id, archive_id, dropped_at, line_text,
-           IF(regexp_full_match(f[1], '[0-9]{{1,10}}'), try_cast(f[1] AS BIGINT), NULL) AS unix_time,
+           try_cast(regexp_extract(f[1], '^[0-9]{{1,10}}$') AS BIGINT) AS unix_time,
            lower(trim(f[2], ' ')) AS mon_ip, lower(trim(f[3], ' ')) AS src_ip,
            lower(trim(f[4], ' ')) AS dst_ip, f[6] AS mkey,
            IF(regexp_full_match(f[5], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
@@ -119,7 +119,7 @@ SELECT line_id, archive_id,
 FROM lines WHERE NOT accepted OR number IS NULL OR number < 0"""
 
 LOAD_LOG = f"""WITH {LINES}, {STAGED},
-judged AS (
+classed AS (
     SELECT *, CASE WHEN NOT accepted THEN 'refused' WHEN known THEN 'known'
                    WHEN delivery > 1 THEN 'repeated' ELSE 'loaded' END AS fate
     FROM lines LEFT JOIN (SELECT DISTINCT {KEY}, true AS known FROM staged) USING ({KEY}))
@@ -129,7 +129,7 @@ SELECT archive_id, dropped_at, count(*) AS n_lines,
        count(*) FILTER (fate = 'loaded') AS n_loaded,
        min(unix_time) FILTER (fate = 'loaded') AS first_time,
        max(unix_time) FILTER (fate = 'loaded') AS last_time
-FROM judged GROUP BY ALL"""
+FROM classed GROUP BY ALL"""
 
 CONFLICTING_DELIVERIES = f"""WITH {LINES}
 SELECT {KEY}, count(*) AS n_lines, count(DISTINCT coalesce(measure, 0)) AS n_values,

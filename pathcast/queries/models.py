@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pathcast.models import ets
 from pathcast.models.smoothing_weight import fit_smoothing_weights
+from pathcast.operators import backtests
 from pathcast.plans import training
 from pathcast.queries.snapshot import open_snapshot, pick, snapshot_readings
 
@@ -34,7 +35,12 @@ def ets_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ets_holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Automatic smoothing against held-out rows, and against repeating the last value."""
-    return training.score_holdout(open_snapshot(spark, data_dir))
+    return training.score_holdout(open_snapshot(spark, data_dir)).drop(*ets.BOUNDS)
+
+
+def ets_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often held-out rows really fall inside the 80% and 95% bounds, per horizon."""
+    return backtests.interval_coverage(backtests.ets_holdout(snapshot_readings(spark, data_dir)))
 
 
 def smoothing_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pathcast.operators import advice
 from pathcast.operators.report import JSON_ROW_SCHEMA
+from pathcast.operators.sets import of_sets
 from pathcast.plans import reports
 from pathcast.plans.registry import registered_sets
 from pathcast.queries.snapshot import MAIN_ARCHIVE, NOW, chronological_set, open_snapshot, pick
@@ -69,6 +70,6 @@ def best_sources_per_destination(spark: SparkSession, data_dir: str) -> DataFram
 def best_hour_per_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours at which each path is forecast to be fastest and slowest."""
     warehouse = open_snapshot(spark, data_dir)
-    hourly = [one.set_id for one in registered_sets(warehouse) if one.group_name == "byHour"]
-    hours = advice.best_hours(warehouse.read(FORECASTS).where(F.col("set_id").isin(hourly)))
+    hourly = [one for one in registered_sets(warehouse) if one.group_name == "byHour"]
+    hours = advice.best_hours(of_sets(warehouse.read(FORECASTS), hourly))
     return pick(hours, "set_id src_id dst_id n_hours best_hour best_fcast worst_hour worst_fcast")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcast.functions.calendar import CalendarField, calendar_fields
-from pathcast.operators import groups, state
+from pathcast.operators import backlog, groups, state
 from pathcast.operators.frames import due_frames
+from pathcast.operators.sets import of_sets
 from pathcast.plans.forecasting import set_series
 from pathcast.queries.snapshot import open_snapshot, pick
 from pathcast.sources.tables import GROUPS_REGISTRY, MEASUREMENTS, MODELS_REGISTRY
@@ -26,8 +27,14 @@ def series_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def roll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a run: the series that each phase would handle, per set and mode."""
     warehouse = open_snapshot(spark, data_dir)
-    states = state.series_states(set_series(warehouse))
-    return state.run_preview(states, warehouse.read(MODELS_REGISTRY))
+    data = set_series(warehouse)
+    usable = of_sets(warehouse.read(MODELS_REGISTRY), data.sets)
+    return state.run_preview(state.series_states(data), usable)
+
+
+def backlog_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each set wait for a match, and how many catch-up runs they need."""
+    return backlog.backlog_outlook(state.series_states(set_series(open_snapshot(spark, data_dir))))
 
 
 def due_histories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Plain DuckDB statements of what the series queries return."""
 
+from pathcast.queries.forecasting_sql import DRAINED_BACKLOG
 from pathcast.queries.snapshot_sql import BLOCK, MOMENT, series_of
 
 _SERIES = "set_id, src_id, dst_id, block"
@@ -15,13 +16,21 @@ FROM states"""
 
 RUN_PREVIEW = f"""WITH {series_of()},
 modes(run_mode, fresh, idle) AS (
-    VALUES ('default', true, false), ('catchup', true, true), ('catchuponly', false, true))
+    VALUES ('default', true, false), ('catchup', true, true), ('catchuponly', false, true)),
+usable AS (SELECT set_id FROM sets, (SELECT 0::BIGINT AS unix_time) WHERE {BLOCK} IS NOT NULL)
 SELECT set_id, run_mode, count(n_rows) AS n_series,
        count(*) FILTER (fresh AND phase = 'latest') AS n_continued,
        count(*) FILTER (fresh AND phase IN ('first', 'missed')) AS n_started,
        count(*) FILTER (fresh AND phase = 'missed') AS n_first_matched,
        count(*) FILTER (idle AND phase = 'catchup') AS n_caught_up
-FROM models_registry CROSS JOIN modes LEFT JOIN phased USING (set_id) GROUP BY ALL"""
+FROM usable CROSS JOIN modes LEFT JOIN phased USING (set_id) GROUP BY ALL"""
+
+BACKLOG_OUTLOOK = f"""WITH {series_of()},
+matches AS (FROM ({DRAINED_BACKLOG}) WHERE measurement_id IS NOT NULL)
+SELECT set_id, count(*) FILTER (run_no = 1 AND seq = 1) AS n_series_behind,
+       count(measurement_id) AS n_waiting, count(*) FILTER (run_no = 1) AS n_in_next_run,
+       coalesce(max(run_no), 0) AS runs_needed
+FROM (SELECT DISTINCT set_id FROM states) LEFT JOIN matches USING (set_id) GROUP BY ALL"""
 
 DUE_HISTORIES = f"""WITH {series_of()}
 SELECT {_SERIES}, phase, measurement_id AS origin_id, unix_time AS last_time,

@@ -1,6 +1,13 @@
 """Plain DuckDB statements of what the streams have stored once all input has arrived."""
 
-from pathcast.queries.ingest_sql import ADDRESS_BOOK, ARCHIVED, KEY, LAST_MEASUREMENT_ID, LINES, STAGED
+from pathcast.queries.ingest_sql import (
+    ADDRESS_BOOK,
+    ARCHIVED,
+    KEY,
+    LAST_MEASUREMENT_ID,
+    LINES,
+    STAGED,
+)
 from pathcast.queries.snapshot_sql import BLOCK, CYCLES, MOMENT, PAIRS, series_of, smoothed
 
 _PATH = "archive_id, src_id, dst_id"

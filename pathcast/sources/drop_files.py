@@ -7,7 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathcast.session import in_utc, parallelism
+from pathcast.session import in_utc
 from pathcast.sources.files import Folder
 
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
@@ -15,7 +15,7 @@ _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 @dataclass(frozen=True)
 class DropFolder:
-    """Headerless CSV files under ``archive_id=<id>/dropped_at=<epoch seconds>/``.
+    """Headerless CSV files under ``dropped_at=<epoch seconds>/archive_id=<id>/``.
 
     Files whose name starts with ``.`` or ``_`` are ignored, so a sender uploads under such a name
     and renames the file when it is complete. Lines are read whole, because a refused line must
@@ -63,10 +63,11 @@ class DropFolder:
                 "line_id",
                 "concat(line_id, ',', line_text) AS value" if self.numbered else "line_text",
             )
-        order = ("archive_id", "dropped_at", "line_id")
-        ordered = records.repartitionByRange(parallelism(spark), *order).sortWithinPartitions(*order)
+        order = ("dropped_at", "archive_id", "line_id")
+        tasks = max(lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+        ordered = records.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         writer = ordered.drop("line_id").write.mode("append")
-        writer.partitionBy("archive_id", "dropped_at").text(self.path)
+        writer.partitionBy("dropped_at", "archive_id").text(self.path)
 
     def _lines(self, scanned: DataFrame) -> DataFrame:
         if self.numbered:
@@ -92,6 +93,11 @@ class DropFolder:
             )
 
 
+def archive_of(file: str) -> int:
+    """The id of the archive that a drop file is meant for."""
+    return int(file.rpartition("/archive_id=")[2].partition("/")[0])
+
+
 def _literal_path(uri: str) -> str:
     """A file's URI as a path that Spark won't take for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

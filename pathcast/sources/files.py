@@ -12,6 +12,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri = self._system.makeQualified(self._at("")).toString()
 
     def create(self) -> None:
         """Make the folder unless it exists."""

@@ -1,11 +1,13 @@
 """The service's own tables. Tables that hold a single job's output are declared by that job."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pathcast.functions.calendar import UTC_DATE
@@ -36,8 +38,15 @@ class Table:
         """``rows`` with exactly the declared columns, in order."""
         for name, sql in self.derived.items():
             rows = rows.withColumn(name, F.expr(sql))
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"rows for {self.name} lack the columns {sorted(missing)}")
         return rows.to(self.schema)
 
+    def frame(self, spark: SparkSession, records: Sequence[dict]) -> DataFrame:
+        """A few rows of this table, from dicts in which missing columns are null."""
+        rows = pa.Table.from_pylist(records, to_arrow_schema(self.schema))
+        return spark.createDataFrame(rows, self.schema).coalesce(1)
+
     def snapshot(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a folder that holds it as ``<name>.parquet``."""
         rows = spark.read.schema(self.ddl).parquet(f"{data_dir}/{self.name}.parquet")
@@ -50,6 +59,7 @@ DROP_LINES = Table(
 
 # The three tables with an ``is_new`` flag are partitioned by it first. Their old rows are only
 # ever added to, so clearing a flag rewrites the new rows and nothing else.
+NEW_ROWS, OLD_ROWS = (True,), (False,)
 STAGED_ROWS = Table(
     "staged_rows",
     "staging_id bigint, archive_id bigint, unix_time bigint, mon_ip string, src_ip string,"

@@ -9,11 +9,13 @@ policy what it may remove. One job writes to a warehouse at a time.
 import copy
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pathcast.sources.files import Folder
 from pathcast.sources.tables import SERVICE_TABLES, Table
@@ -27,7 +29,7 @@ class _Content:
 
     folders: list[str] = field(default_factory=list)
     snapshot: str | None = None
-    superseded: list[str] = field(default_factory=list)
+    superseded: list = field(default_factory=list)
     version: int = 0
 
 
@@ -64,47 +66,50 @@ class Warehouse:
 
     def adopt(self, data_dir: str) -> None:
         """Start a new warehouse from a snapshot folder, which is neither copied nor changed."""
-        present = Folder(self.spark, data_dir).names()
+        snapshot = Folder(self.spark, data_dir)
+        present = snapshot.names()
         tables = [table for table in SERVICE_TABLES if f"{table.name}.parquet" in present]
         if not tables:
             raise FileNotFoundError(f"no service tables in {data_dir}")
         with self.transaction():
             if self._tables:
                 raise ValueError(f"{self.root} already holds tables")
-            self._tables = {table.name: _Content(snapshot=data_dir) for table in tables}
+            self._tables = {table.name: _Content(snapshot=snapshot.uri) for table in tables}
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now; later changes don't affect the DataFrame."""
-        content = self._content(table)
+    def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
+        """The table as it is now; later changes don't affect the DataFrame.
+
+        ``partitions`` are values of the first partition column. With them, the folders of other
+        values are not even listed.
+        """
+        content, folders = self._content(table), self.folders(table, partitions)
         if content.snapshot is None:
-            return self._scan(table, content.folders)
+            return self._scan(table, folders)
         rows = table.snapshot(self.spark, content.snapshot)
-        for partition in content.superseded:
-            rows = rows.where(f"NOT ({partition})")
-        return rows.union(self._scan(table, content.folders)) if content.folders else rows
+        if content.superseded:
+            rows = rows.where(~F.col(table.partition_by[0]).isin(content.superseded))
+        if partitions is not None:
+            rows = rows.where(F.col(table.partition_by[0]).isin(list(partitions)))
+        return rows.union(self._scan(table, folders)) if folders else rows
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows``, and return them as read from the written files."""
         with self.transaction():
             written = self._write(table, rows)
             self._edit(table).folders += written
-        return self._scan(table, written)
+        return self._scan(table, self._paths(table, written))
 
     def replace(
-        self, table: Table, rows: DataFrame, partitions: Iterable[int | bool] | None = None
+        self, table: Table, rows: DataFrame, partitions: Collection | None = None
     ) -> DataFrame:
-        """Drop the table's rows and add ``rows``, which are returned as by ``append``.
-
-        With ``partitions``, drop only the rows whose first partition column has such a value.
-        """
+        """Drop the table's rows, or those of some ``partitions``, and ``append`` new ones."""
         with self.transaction():
             content = self._edit(table)
             if partitions is None:
                 content.folders, content.snapshot, content.superseded = [], None, []
             else:
-                names = {f"{table.partition_by[0]}={json.dumps(value)}" for value in partitions}
-                content.folders = [f for f in content.folders if f.split("/")[-1] not in names]
-                content.superseded = sorted(names.union(content.superseded))
+                content.folders = [f for f in content.folders if not _holds(f, partitions)]
+                content.superseded = sorted({*content.superseded, *partitions})
             return self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -117,12 +122,10 @@ class Warehouse:
             if not self.exists(table):
                 self.append(table, rows)
                 return
-            stored, touched = self.read(table), None
+            touched = None
             if table.partition_by:
-                column = table.partition_by[0]
-                touched = [row[0] for row in rows.select(column).distinct().collect()]
-                stored = stored.where(stored[column].isin(touched))
-            kept = stored.join(rows, list(key), "left_anti")
+                touched = rows.agg(F.collect_set(table.partition_by[0])).first()[0]
+            kept = self.read(table, touched).join(rows, list(key), "left_anti")
             self.replace(table, kept.unionByName(table.conform(rows)), touched)
 
     def mark(self, name: str) -> int | None:
@@ -144,9 +147,10 @@ class Warehouse:
         """The number of the commit that last changed the table."""
         return self._content(table).version
 
-    def folders(self, table: Table) -> list[str]:
-        """The written folders that hold the table now."""
-        return self._paths(table, self._content(table).folders)
+    def folders(self, table: Table, partitions: Collection | None = None) -> list[str]:
+        """The written folders that hold the table now, or some of its ``partitions``."""
+        listed = self._content(table).folders
+        return self._paths(table, [folder for folder in listed if _holds(folder, partitions)])
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. Ask only while no job is running."""
@@ -189,7 +193,7 @@ class Warehouse:
         if not folders:
             return self.spark.range(0).limit(0).select().to(table.schema)
         reader = self.spark.read.format(table.format).schema(table.ddl)
-        rows = reader.load(self._paths(table, folders), basePath=f"{self.root}/{table.name}")
+        rows = reader.load(folders, basePath=f"{self.root}/{table.name}")
         return rows.selectExpr(*table.schema.names)
 
     def _refresh(self) -> None:
@@ -207,5 +211,13 @@ class Warehouse:
         self._commit += 1
 
 
+def _holds(folder: str, partitions: Collection | None) -> bool:
+    """Whether a folder belongs to one of ``partitions``; ``None`` stands for all of them."""
+    if partitions is None:
+        return True
+    names = (value if isinstance(value, str) else str(value).lower() for value in partitions)
+    return unquote(folder.rpartition("=")[2]) in names
+
+
 def _commit_file(number: int) -> str:
     return f"{COMMITS}/{number:08d}.json"

@@ -1,4 +1,4 @@
-"""Streams that make forecasts, or judge arrivals and errors against the stored ones.
+"""Streams that make forecasts, or compare arrivals and errors with the stored ones.
 
 What a series needs between batches is its last few rows. They are kept in a table and not in
 keyed stream state, which would send all of a busy path's rows through one task.
@@ -65,7 +65,8 @@ def roll_job(
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         arrived = readings(batch)
-        tails = warehouse.read(PATH_TAILS).join(arrived.select(*PATH).distinct(), list(PATH), "semi")
+        touched = arrived.select(*PATH).distinct()
+        tails = warehouse.read(PATH_TAILS).join(touched, list(PATH), "left_semi")
         # A tail has at most ``base`` rows, so none of them has a full window and is matched again.
         rows = materialize(arrived.unionByName(tails.select(*PATH, F.inline("points"))))
         warehouse.append(ROLLED_FORECASTS, with_forecast(arrival_windows(rows, base), model))
@@ -90,7 +91,7 @@ def serving_job(
         touched = materialize(
             arrived.groupBy(*key)
             .agg(F.count("*").alias("n_arrived"))
-            .join(warehouse.read(HOURLY_TAILS).where(F.col("block").isin(hours)), key, "left")
+            .join(warehouse.read(HOURLY_TAILS, hours), key, "left")
             .selectExpr(*key, "points", "n_arrived + coalesce(n_rows, 0) AS n_rows")
         )
         rows = arrived.unionByName(touched.select(*key, F.inline("points")))

@@ -20,7 +20,9 @@ from pathcast.sources.warehouse import Warehouse
 from pathcast.streaming.batches import StreamJob
 from pathcast.terms import BASE, CYCLES, TEST_KEY
 
-_TEST = "archive_id bigint, unix_time bigint, mon_ip string, src_ip string, dst_ip string, mkey string"
+_TEST = (
+    "archive_id bigint, unix_time bigint, mon_ip string, src_ip string, dst_ip string, mkey string"
+)
 
 FIRST_DELIVERIES = Table(
     "first_deliveries",
@@ -94,8 +96,9 @@ def bounded_dedup_job(warehouse: Warehouse, drop: DropFolder, delay: int = 6 * H
     tests = (
         deliveries.parse_lines(drop.read_stream(warehouse.spark))
         .where("NOT refused")
-        # The first watermark is 0, and would take a test of time 0 for late but for the second.
-        .selectExpr(*TEST_KEY, "timestamp_seconds(unix_time + 1) AS ended_at", "now() AS batch_time")
+        # A test counts from the end of its second, or the first watermark, 0, would drop time 0.
+        .withColumn("ended_at", F.expr("timestamp_seconds(unix_time + 1)"))
+        .withColumn("batch_time", F.current_timestamp())
         .withWatermark("ended_at", f"{delay} seconds")
         .groupBy("ended_at", *TEST_KEY)
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_first"))

@@ -68,9 +68,10 @@ _REGISTRIES = {
     ],
 }
 
-_NAMES = [None, "reache", "Ärzte.example", "a\\b.example", 'q"uote.example', "B.example", "b.example"]
+_NAMES = [None, "reache", "Ärzte.test", "a\\b.test", 'q"uote.test', "B.test", "b.test"]
+_NODE_IDS = [*range(1, 9), *range(11, 16)]
 _NODES = [
-    *((n, 1 + n // 10, f"2001:db8::a{n % 10}", _NAMES[n % 7]) for n in [*range(1, 9), *range(11, 16)]),
+    *((n, 1 + n // 10, f"2001:db8::a{n % 10}", _NAMES[n % 7]) for n in _NODE_IDS),
     (20, 1, "2001:DB8::A2", "2001:DB8::A2"),
     (21, 1, "", None),
 ]
@@ -160,10 +161,12 @@ def _forecasts_and_links(chance, measurements):
             block = {2: hour, 3: hour // 8, 5: hour}.get(set_id, 0) + (chance.random() < 0.02)
             pending = chance.random() < 0.1
             fcast = chance.choice([None, 0.0, 1.5e6, 2.5e6, 2.1 * (measure or 1), 7e8])
-            last_time = chance.choice([None, time, time, time - 1, time + 10**6]) if pending else None
+            origins = [None, time, time, time - 1, time + 10**6]
+            last_time = chance.choice(origins) if pending else None
             seq = chance.choice([1, 2, 3, 4] * 9 + [300])
             forecast_id = BIG + 2 * len(forecasts)
-            forecasts.append((forecast_id, set_id, fcast, src, dst, last_time, block, pending, 10, seq))
+            forecast = (set_id, fcast, src, dst, last_time, block, pending, 10, seq)
+            forecasts.append((forecast_id, *forecast))
             if chance.random() < 0.9:
                 links.add((chance.choice([0] + [row_id] * 20), forecast_id))
             if chance.random() < 0.02:
@@ -193,28 +196,33 @@ def _staged_rows(chance, measurements):
 
 def _drop_lines(chance, staged, measurements):
     """Line ids interleave between the files of one hour, and don't rise from hour to hour."""
-    measures = ["9e8", "900000000", "+.5E+3", "7.", "-4", "-0", "", "NaN", "1e999", " 5", "5d", "0x1"]
+    measures = ["9e8", "900000000", "+.5E+3", "7.", "-4", "-0"]
+    measures += ["", "NaN", "1e999", " 5", "5d", "0x1"]
     junk = ["", "   ", "time,a,b,c,rate,key", "17110000001,a,b,c,1,k", "-5,a,b,c,1,k", "# note"]
     junk += [" 5,a,b,c,1,k", "٥,a,b,c,1,k", "5,a,b", "5,a,b,c", "failed: " + "x," * 30_000]
     junk += ['5,a,b,c,1,"long,key"' + ",more" * 30_000]
     tests = [row[1:7] for row in staged[:40]] + [_test(chance, measurements) for _ in range(400)]
     lines = [(chance.choice([1, 2]), text) for text in junk]
     for archive, time, *addresses, mkey in chance.choices(tests, k=700) + [tests[-1]] * 300:
-        fields = [str(time), *addresses, chance.choice(measures), mkey, "extra"][: chance.choice([6, 7])]
+        fields = [str(time), *addresses, chance.choice(measures), mkey]
+        fields += chance.choice([[], ["extra"]])
         quote_all = chance.random() < 0.3
         quoted = ('"' + f.replace('"', '""') + '"' if quote_all or "," in f else f for f in fields)
         lines.append((archive, ",".join(quoted)))
     drops = [datetime(2024, 3, 31, 1, 40) + timedelta(hours=n, microseconds=n) for n in range(4)]
     chance.shuffle(lines)
-    return [(BIG + n, archive, chance.choice(drops), text) for n, (archive, text) in enumerate(lines)]
+    return [
+        (BIG + n, archive, chance.choice(drops), text) for n, (archive, text) in enumerate(lines)
+    ]
 
 
 def _events(chance):
     odd_values = [None, -1.0, float("nan"), float("inf"), -0.0]
+    minutes = [datetime(2024, 1, 1) + timedelta(minutes=n) for n in range(40)]
     events = [
         (
             chance.randrange(300),
-            chance.choice([None] + [datetime(2024, 1, 1) + timedelta(minutes=n) for n in range(40)]),
+            chance.choice([None, *minutes]),
             chance.choice([None, 1, 1, 1, 1, 2, 3]),
             chance.choice([None, "view", "view", "view", "View"]),
             chance.choice(odd_values + [chance.uniform(0, 9)] * 20),

@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             # On tiny tables, optimising generated code takes longer than running it.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
@@ -48,14 +48,17 @@ def awkward_snapshot(tmp_path_factory):
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Cut every series of more than a few dozen rows, as only huge ones are cut in production."""
-    with setting(spark, SLICE_ROWS_SETTING, "20"):
+    """Treat a few dozen rows as huge: series get cut, keys salted, and no table is broadcast."""
+    with (
+        setting(spark, SLICE_ROWS_SETTING, "20"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
         yield
 
 
 @pytest.fixture(params=["given", "awkward"])
 def snapshot(request):
-    """The given snapshot with whole series, then the awkward one with sliced series."""
+    """The given snapshot as it is, then the awkward one with the plans of huge tables."""
     if request.param == "awkward":
         request.getfixturevalue("tiny_slices")
     return request.getfixturevalue(f"{request.param}_snapshot")

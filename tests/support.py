@@ -1,8 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 from collections import defaultdict
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from functools import reduce
 from pathlib import Path
 from unittest.mock import patch
@@ -108,6 +109,13 @@ def assert_same(actual, expected):
         assert _close(got, wanted), f"{names}: {got} is not {wanted}"
 
 
+def plan_of(rows, mode="simple"):
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def ordered_series(data_dir, key="archive_id, src_id, dst_id"):
     """A snapshot's measurements as ``{key: [(unix_time, id, value), ...]}``, oldest first."""
     sql = f"""SELECT [{key}] AS key, unix_time, measurement_id, coalesce(measure, 0) AS y

@@ -1,5 +1,6 @@
 """The command line, from an empty folder to a published report."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -22,7 +23,7 @@ def run(warehouse, capsys):
 
 
 def test_from_nothing_to_a_report(spark, run, tmp_path):
-    delivery = tmp_path / "drop/archive_id=1/dropped_at=50000"
+    delivery = tmp_path / "drop/dropped_at=50000/archive_id=1"
     delivery.mkdir(parents=True)
     lines = (f"{3600 * n},192.0.2.1,192.0.2.1,192.0.2.2,{900 + n}e6,k\n" for n in range(1, 13))
     (delivery / "tests.csv").write_text("".join(lines))
@@ -40,7 +41,8 @@ def test_from_nothing_to_a_report(spark, run, tmp_path):
 
     (report,) = Path(run("publish csv --now 48600")).glob("part-*")
     assert report.read_text() == "a.example,192.0.2.2,911,1.5,0\n"
-    assert "|a.example|192.0.2.2  |911|1.5|0  |" in run("report ets throughput byTime --now 48600")
+    (document,) = Path(run("report json ets throughput byTime --per-path")).glob("part-*")
+    assert json.loads(json.loads(document.read_text())["rows"][0])["idx"] == 911
     assert "ets_throughput_byTime" in run("check-set ETS throughput byTime")
     assert run("settle") == "forecasts settled: 0"
     assert run("drop-set ets throughput byTime") == "dropped sets: [1]"

@@ -32,7 +32,8 @@ def test_path_quantiles(spark, snapshot):
 def test_error_quantiles(spark, snapshot):
     sql = f"""SELECT set_id, block, list(abs(miss)) AS errors
               FROM ({FORECASTS_WITH_ACTUALS}) WHERE fcast IS NOT NULL GROUP BY ALL"""
-    pools = {(row["set_id"], row["block"]): row["errors"] for row in records(run_sql(snapshot, sql))}
+    exact = records(run_sql(snapshot, sql))
+    pools = {(row["set_id"], row["block"]): row["errors"] for row in exact}
     for row in records(queries.approx_error_quantiles(spark, snapshot)):
         errors = pools.pop((row["set_id"], row["block"]))
         assert row["n_pairs"] == len(errors)

@@ -1,6 +1,7 @@
 """Automatic exponential smoothing, against its definition worked out in plain Python."""
 
 import math
+from collections import defaultdict
 from functools import cache
 
 import numpy as np
@@ -203,10 +204,27 @@ def test_holdout(spark, snapshot):
         window, (_, target_id, actual) = measures(rows[-20:-10]), rows[row["h"] - 11]
         check_model(window, row)
         assert row["fcast"] == near(max(ahead(window, row, row["h"]), 0))
-        assert (row["measurement_id"], row["actual"], row["naive"]) == (target_id, actual, window[-1])
+        assert (row["measurement_id"], row["actual"]) == (target_id, actual)
+        assert row["naive"] == window[-1]
         assert row["beats_naive"] == (abs(row["fcast"] - actual) < abs(window[-1] - actual))
 
 
+def test_interval_coverage(spark, snapshot):
+    inside = defaultdict(list)
+    for (archive_id, _, _), rows in ordered_series(snapshot).items():
+        if len(rows) >= 20:
+            window = measures(rows[-20:-10])
+            (model,) = fit(window)
+            fcast = ahead(window, model)
+            sd = model["sigma"] * (1 if model["error_type"] == "A" else abs(fcast))
+            miss = abs(rows[-10][2] - fcast)
+            inside[archive_id].append([miss <= 1.281552 * sd, miss <= 1.959964 * sd])
+    coverage = queries.ets_interval_coverage(spark, snapshot)
+    first_step = values(coverage.where("h = 1"), "archive_id", "n_paths", "within80", "within95")
+    assert first_step == [(a, len(inside[a]), *np.mean(inside[a], axis=0)) for a in sorted(inside)]
+    assert coverage.where("within80 <= within95").count() == 10 * len(inside)
+
+
 def test_smoothing_beats_the_last_value_on_noisy_paths(warehouse):
     noise = np.random.default_rng(6).normal(9e8, 5e7, 4000)
     store(warehouse, MEASUREMENTS, [(n, 1, n, 1, n % 200, 2, y) for n, y in enumerate(noise)])

@@ -144,7 +144,7 @@ def test_rows_loaded_after_a_set_has_run_stay_new(service):
 
 def test_a_catchup_only_run_neither_ingests_nor_clears_flags(service, tmp_path):
     measure(service, range(1, 12))
-    folder = tmp_path / "drop/archive_id=1/dropped_at=1"
+    folder = tmp_path / "drop/dropped_at=1/archive_id=1"
     folder.mkdir(parents=True)
     (folder / "tests.csv").write_text("1,a,a,b,1,k\n")
     drop = DropFolder(str(tmp_path / "drop"))
@@ -187,7 +187,8 @@ def test_settling_adds_each_link_once(warehouse, given_snapshot):
     result = forecasting.settle_pending(warehouse)
 
     links = warehouse.read(FORECAST_MAP)
-    assert values(links, *pair) == sorted({*links_before, *values(result.where("NOT is_new"), *pair)})
+    matches = values(result.where("NOT is_new"), *pair)
+    assert values(links, *pair) == sorted({*links_before, *matches})
     assert links.select("map_id").distinct().count() == links.count()
     forecasts = warehouse.read(FORECASTS)
     assert values(forecasts, "forecast_id") == ids_before

@@ -29,7 +29,7 @@ def test_times_are_one_to_ten_ascii_digits(spark):
 
 
 def test_measures_are_finite_decimal_numbers(spark):
-    refused = ["", ".", "NULL", "\\N", "NaN", "Infinity", "1e999", "1,250", "0x10", "5d", " 5", "1e"]
+    refused = ["", " 5", *r". NULL \N NaN Infinity 1e999 1,250 0x10 5d 1e".split()]
     cases = {"9.2e8": 9.2e8, "+.5": 0.5, "7.": 7.0, "-5": -5.0, **dict.fromkeys(refused)}
     assert_maps(spark, "string", parse_measure, cases)
 

@@ -44,7 +44,7 @@ def drop(tmp_path):
 
 
 def leave(drop, text, archive_id=1, dropped_at=1_704_200_000, name="tests.csv"):
-    folder = Path(drop.path, f"archive_id={archive_id}", f"dropped_at={dropped_at}")
+    folder = Path(drop.path, f"dropped_at={dropped_at}", f"archive_id={archive_id}")
     folder.mkdir(parents=True, exist_ok=True)
     (folder / name).write_bytes(text.encode())
 

@@ -95,7 +95,8 @@ def test_the_autoregression_equals_ridge_regression_on_all_examples(spark, snaps
         weights = np.linalg.lstsq(*penalised)[0]
         rmse = float(np.sqrt(np.mean((targets - features @ weights) ** 2)))
         shared = {"archive_id": archive_id, "n_examples": len(found), "rmse": rmse}
-        expected += [{**shared, "lag_no": n, "weight": w} for n, w in enumerate(weights.tolist(), 1)]
+        for lag_no, weight in enumerate(weights.tolist(), 1):
+            expected.append({**shared, "lag_no": lag_no, "weight": weight})
     assert_same(queries.pooled_autoregression(spark, snapshot), expected)
 
 

@@ -54,7 +54,8 @@ def test_windows_equal_a_plain_loop(spark, points, slice_rows):
 
 
 def test_a_series_with_a_third_of_the_rows_is_spread_out(spark):
-    rows = spark.range(900_000).selectExpr("IF(id % 3 = 0, -1, id % 5000) AS key", "0 AS time", "id")
+    key = "IF(id % 3 = 0, -1, id % 5000) AS key"
+    rows = spark.range(900_000).selectExpr(key, "0 AS time", "id")
     series = OrderedSeries(rows, ["key"], ["time", "id"], before=9, after=4)
     sizes = series.rows.groupBy("key", "slice").count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()

@@ -51,6 +51,7 @@ STATEMENTS = {
     forecasting.catchup_until_drained: forecasting_sql.DRAINED_BACKLOG,
     series.series_states: series_sql.SERIES_STATES,
     series.roll_summary: series_sql.RUN_PREVIEW,
+    series.backlog_outlook: series_sql.BACKLOG_OUTLOOK,
     series.due_histories: series_sql.DUE_HISTORIES,
     series.unmatched_measurements: series_sql.UNMATCHED_ROWS,
     series.calendar_blocks: series_sql.LOCAL_CALENDAR_FIELDS,

@@ -52,7 +52,8 @@ def test_only_a_repeatable_function_of_the_time_is_a_clause(spark):
     rows = frame(spark, "unix_time bigint, measure double", [(0, 1.0), (1_711_000_001, 2.0)])
     good = ["0", "unix_time % 7", "date_format(from_unixtime(unix_time), 'H')", "NULL"]
     bad = ["", "measure", "max(unix_time)", "rand()", "explode(array(1))", "'x'", "unix_time * 9"]
-    assert groups.failing_clauses(rows, {clause: clause for clause in good + bad}).keys() == set(bad)
+    failing = groups.failing_clauses(rows, {clause: clause for clause in good + bad})
+    assert failing.keys() == set(bad)
 
 
 def test_a_clause_fails_only_for_the_archive_it_fails_on(spark):
@@ -65,6 +66,7 @@ def test_a_new_clause_needs_no_code_and_runs_in_utc(spark):
     rows = frame(spark, tables.MEASUREMENTS.ddl, [(n, 1, 3600 * n, 1, 1, 2) for n in range(15)])
     afternoon = "IF(date_format(from_unixtime(unix_time), 'a') = 'PM', 1, NULL)"
     registered = frame(spark, tables.GROUPS_REGISTRY.ddl, [(1, "afternoon", afternoon, 3)])
-    assert values(groups.series_by_group(rows, registered), "block", "n_rows") == [(None, 12), (1, 3)]
+    series = groups.series_by_group(rows, registered)
+    assert values(series, "block", "n_rows") == [(None, 12), (1, 3)]
     agreement = groups.clause_agreement(rows, registered)
     assert values(agreement, "usable", "n_blocks", "n_disagree") == [(True, 1, 12)]

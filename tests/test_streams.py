@@ -10,7 +10,14 @@ from pathcast.queries import streams as queries
 from pathcast.queries import streams_sql
 from pathcast.queries.snapshot import open_snapshot
 from pathcast.sources.drop_files import DropFolder
-from pathcast.sources.tables import DROP_LINES, FORECAST_MAP, FORECASTS, MEASUREMENTS, NODES, STAGED_ROWS
+from pathcast.sources.tables import (
+    DROP_LINES,
+    FORECAST_MAP,
+    FORECASTS,
+    MEASUREMENTS,
+    NODES,
+    STAGED_ROWS,
+)
 from pathcast.streaming import forecasts, intake
 from pathcast.streaming.replay import replay_lines, replay_rows
 from pathcast.terms import TEST_KEY
