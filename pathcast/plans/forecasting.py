@@ -7,8 +7,9 @@ not run again under that id. So a stopped run is simply started again.
 
 import logging
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pathcast.models.named import with_named_forecasts
@@ -42,11 +43,24 @@ RUN_FORECASTS = Table(
 _FRAME_ORDER = ("set_id", "src_id", "dst_id", "block", "run_no")
 _FRAME_COLUMNS = (
     *_FRAME_ORDER,
-    *("archive_id", "phase", "origin_id", "origin_time", "history"),
+    "archive_id",
+    "phase",
+    "origin_id",
+    "origin_time",
+    "history",
     *frames.TARGETS,
 )
 
 
+class _Run(NamedTuple):
+    id: str
+    model: str | None
+    base: int
+    cycles: int
+    mode: Mode
+    drain: bool
+
+
 def set_series(warehouse: Warehouse, sets: Sequence[ForecastSet] | None = None) -> SetSeries:
     """The stored series of ``sets``, or of all sets, less those whose clause fails."""
     measurements = warehouse.read(MEASUREMENTS)
@@ -97,13 +111,7 @@ def roll(
         finished = {line.set_id for line in _logged(warehouse, run_id)}
         data = set_series(warehouse, [one for one in wanted if one.set_id not in finished])
         if data.sets:
-            due = frames.due_frames(data, mode, base, cycles, drain).selectExpr(*_FRAME_COLUMNS)
-            due, n_frames = number_rows(materialize(due), _FRAME_ORDER)
-            made = with_set_forecasts(frames.cycle_windows(due, base, cycles), data.sets, model)
-            made = made.withColumns({"run_id": F.lit(run_id), "base": F.lit(base)})
-            refitted = due.where("run_no = 1")
-            _store(warehouse, made, refitted, n_frames, cycles)
-            _log_run(warehouse, run_id, mode, data.sets, refitted)
+            _step(warehouse, data, _Run(run_id, model, base, cycles, mode, drain))
     return warehouse.read(RUN_FORECASTS, partitions=[run_id])
 
 
@@ -187,37 +195,49 @@ def settle_pending(warehouse: Warehouse) -> DataFrame:
     return outcome
 
 
-def _store(
-    warehouse: Warehouse, made: DataFrame, refitted: DataFrame, n_frames: int, cycles: int
-) -> None:
-    """Write the forecasts of numbered frames. Their ids rise with origin and ``seq``."""
-    last_forecast = reserve_ids(warehouse, "forecast_id", n_frames * cycles)
-    last_link = reserve_ids(warehouse, "map_id", n_frames * cycles)
-    forecast_id = F.expr(f"{last_forecast} + (row_no - 1) * {cycles} + seq")
-    made = matching.settle(made).withColumn("forecast_id", forecast_id)
+def _step(warehouse: Warehouse, data: SetSeries, run: _Run) -> None:
+    """Forecast the due frames, under ids that rise with origin and ``seq``, and store it all."""
+    due = frames.due_frames(data, run.mode, run.base, run.cycles, run.drain)
+    due, n_frames = number_rows(materialize(due.selectExpr(*_FRAME_COLUMNS)), _FRAME_ORDER)
+    last_forecast = reserve_ids(warehouse, "forecast_id", n_frames * run.cycles)
+    last_link = reserve_ids(warehouse, "map_id", n_frames * run.cycles)
+
+    windows = frames.cycle_windows(due, run.base, run.cycles)
+    made = matching.settle(with_set_forecasts(windows, data.sets, run.model)).withColumns(
+        {
+            "forecast_id": F.expr(f"{last_forecast} + (row_no - 1) * {run.cycles} + seq"),
+            "run_id": F.lit(run.id),
+            "base": F.lit(run.base),
+        }
+    )
     made = warehouse.append(RUN_FORECASTS, made)
+    if failed := made.where("fcast IS NULL").count():
+        log.warning("run %s: %d forecasts are null because their model failed", run.id, failed)
 
+    refitted = due.where("run_no = 1")
     kept = matching.pending_outside(warehouse.read(FORECASTS, NEW_ROWS), refitted)
     warehouse.replace(FORECASTS, kept.unionByName(FORECASTS.conform(made)), NEW_ROWS)
     map_id = F.col("forecast_id") + (last_link - last_forecast)
     warehouse.append(FORECAST_MAP, made.where("NOT is_new").withColumn("map_id", map_id))
+    _log_run(warehouse, run, data.sets, refitted)
 
 
 def _log_run(
-    warehouse: Warehouse, run_id: str, mode: Mode, sets: Sequence[ForecastSet], refitted: DataFrame
+    warehouse: Warehouse, run: _Run, sets: Sequence[ForecastSet], refitted: DataFrame
 ) -> None:
     """Report the series per phase, and record each set as finished."""
     counted = {row.set_id: row.asDict() for row in state.phase_counts(refitted).collect()}
-    run = {"run_id": run_id, "mode": mode.value, "archive_version": warehouse.version(MEASUREMENTS)}
+    version = warehouse.version(MEASUREMENTS)
+    common = {"run_id": run.id, "mode": run.mode.value, "archive_version": version}
     lines = []
     for one in sets:
         counts = {name: counted.get(one.set_id, {}).get(name, 0) for name in state.PHASE_COUNTS}
-        log.info("run %s, set %d: %s", run_id, one.set_id, counts)
-        lines.append({**run, "set_id": one.set_id, **counts})
+        log.info("run %s, set %d: %s", run.id, one.set_id, counts)
+        lines.append({**common, "set_id": one.set_id, **counts})
     warehouse.append(RUN_LOG, RUN_LOG.frame(warehouse.spark, lines))
 
 
-def _logged(warehouse: Warehouse, run_id: str) -> list:
+def _logged(warehouse: Warehouse, run_id: str) -> list[Row]:
     """The run's log lines: at most one per registered set."""
     if not warehouse.exists(RUN_LOG):
         return []

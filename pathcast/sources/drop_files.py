@@ -36,7 +36,10 @@ class DropFolder:
         return self.with_line_ids(self._lines(spark.read.text(paths, **_READ_OPTIONS)))
 
     def read_stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
-        """The lines of arriving files. Pass each batch through ``with_line_ids`` for its order."""
+        """The lines of arriving files. Pass each batch through ``with_line_ids`` for its order.
+
+        With ``max_files``, a batch takes at most that many, the least recently modified first.
+        """
         Folder(spark, self.path).create()
         reader = spark.readStream
         if max_files is not None:

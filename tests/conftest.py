@@ -1,8 +1,11 @@
 """The Spark session and the data that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from pathcast.operators.ordered import SLICE_ROWS_SETTING
 from pathcast.session import build_session
@@ -10,6 +13,10 @@ from pathcast.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_snapshot
 from tests.support import setting
 
+# These treat a few dozen rows as huge: series get cut, keys salted, and no table is broadcast.
+HUGE_TABLE_SETTINGS = {SLICE_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+SETTINGS_BY_SNAPSHOT = {"given": {}, "awkward": HUGE_TABLE_SETTINGS}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,13 +24,14 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
+            "spark.master": "local[6]",
+            "spark.driver.memory": "6g",
             # On tiny tables, optimising generated code takes longer than running it.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         }
@@ -46,22 +54,51 @@ def awkward_snapshot(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=list(SETTINGS_BY_SNAPSHOT))
+def snapshot(request):
+    """Each of the two snapshots in turn."""
+    return request.getfixturevalue(f"{request.param}_snapshot")
+
+
+@pytest.fixture(scope="session")
+def query_runs(request, spark):
+    """The runs that the selected tests need for ``result``.
+
+    A query on tiny tables mostly waits for Spark's scheduler, so they run side by side, each in
+    a session of its own.
+    """
+
+    def run(query, data_dir, settings):
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        return query(session, data_dir).toArrow()
+
+    # Streams set this up on first use, which is not safe from several threads.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    runs = {}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        for item in reversed(request.session.items):
+            if "result" in item.fixturenames:
+                query, name = item.callspec.params["query"], item.callspec.params["snapshot"]
+                folder = request.getfixturevalue(f"{name}_snapshot")
+                runs[query, folder] = pool.submit(run, query, folder, SETTINGS_BY_SNAPSHOT[name])
+    return runs
+
+
 @pytest.fixture
-def tiny_slices(spark):
-    """Treat a few dozen rows as huge: series get cut, keys salted, and no table is broadcast."""
-    with (
-        setting(spark, SLICE_ROWS_SETTING, "20"),
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-    ):
-        yield
+def result(query_runs, query, snapshot):
+    """As an Arrow table, what the query named by ``support.checks`` returns on the snapshot."""
+    return query_runs[query, snapshot].result()
 
 
-@pytest.fixture(params=["given", "awkward"])
-def snapshot(request):
-    """The given snapshot as it is, then the awkward one with the plans of huge tables."""
-    if request.param == "awkward":
-        request.getfixturevalue("tiny_slices")
-    return request.getfixturevalue(f"{request.param}_snapshot")
+@pytest.fixture
+def tiny_slices(spark):
+    """Apply ``HUGE_TABLE_SETTINGS`` to the shared session."""
+    with ExitStack() as stack:
+        for name, value in HUGE_TABLE_SETTINGS.items():
+            stack.enter_context(setting(spark, name, value))
+        yield
 
 
 @pytest.fixture

@@ -33,6 +33,11 @@ def setting(spark, name, value):
             spark.conf.set(name, previous)
 
 
+def checks(*queries):
+    """Give a test the ``result`` of each of these queries on each snapshot."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 
@@ -87,14 +92,18 @@ def records(result):
 
 
 def values(rows, *columns):
-    """The sorted tuples of some columns of a DataFrame."""
+    """The sorted tuples of some columns of a DataFrame or Arrow table."""
+    if isinstance(rows, pa.Table):
+        return sorted(zip(*(rows[name].to_pylist() for name in columns)), key=_sort_key)
     return sorted((tuple(row) for row in rows.select(*columns).collect()), key=_sort_key)
 
 
 def assert_same(actual, expected):
     """Both results have the same columns and rows, in any order, up to floating-point error."""
-    if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+    if isinstance(actual, DataFrame):
+        actual = actual.toArrow()
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
+        assert actual.column_names == expected.column_names
     actual, expected = records(actual), records(expected)
     assert len(actual) == len(expected)
     if not actual:

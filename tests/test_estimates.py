@@ -8,7 +8,7 @@ from pathcast.operators import estimates
 from pathcast.queries import estimates as queries
 from pathcast.queries.accuracy_sql import FORECASTS_WITH_ACTUALS
 from pathcast.queries.estimates_sql import EXACT_DAILY_COVERAGE
-from tests.support import ordered_series, records, run_sql, values
+from tests.support import checks, ordered_series, records, run_sql, values
 
 
 def assert_quantile(estimate, numbers, share, rank_error):
@@ -19,9 +19,10 @@ def assert_quantile(estimate, numbers, share, rank_error):
     assert first - slack <= share * len(numbers) <= last + slack
 
 
-def test_path_quantiles(spark, snapshot):
+@checks(queries.approx_path_quantiles)
+def test_path_quantiles(result, snapshot):
     paths = ordered_series(snapshot)
-    for row in records(queries.approx_path_quantiles(spark, snapshot)):
+    for row in records(result):
         measures = [y for _, _, y in paths.pop((row["archive_id"], row["src_id"], row["dst_id"]))]
         assert row["n_rows"] == len(measures)
         for name, share in {"p05": 0.05, "p50": 0.5, "p95": 0.95}.items():
@@ -29,12 +30,13 @@ def test_path_quantiles(spark, snapshot):
     assert not paths
 
 
-def test_error_quantiles(spark, snapshot):
+@checks(queries.approx_error_quantiles)
+def test_error_quantiles(result, snapshot):
     sql = f"""SELECT set_id, block, list(abs(miss)) AS errors
               FROM ({FORECASTS_WITH_ACTUALS}) WHERE fcast IS NOT NULL GROUP BY ALL"""
     exact = records(run_sql(snapshot, sql))
     pools = {(row["set_id"], row["block"]): row["errors"] for row in exact}
-    for row in records(queries.approx_error_quantiles(spark, snapshot)):
+    for row in records(result):
         errors = pools.pop((row["set_id"], row["block"]))
         assert row["n_pairs"] == len(errors)
         for name, share in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
@@ -42,9 +44,10 @@ def test_error_quantiles(spark, snapshot):
     assert not pools
 
 
-def test_daily_coverage(spark, snapshot):
+@checks(queries.approx_daily_coverage)
+def test_daily_coverage(result, snapshot):
     exact = records(run_sql(snapshot, f"{EXACT_DAILY_COVERAGE} ORDER BY archive_id, test_date"))
-    estimated = queries.approx_daily_coverage(spark, snapshot).orderBy("archive_id", "test_date")
+    estimated = result.sort_by([("archive_id", "ascending"), ("test_date", "ascending")])
     for row, truth in zip(records(estimated), exact, strict=True):
         counts = ("n_paths", "n_nodes", "n_paths_7d")
         assert row == truth | {name: pytest.approx(truth[name], rel=0.05, abs=2) for name in counts}

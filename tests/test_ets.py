@@ -15,7 +15,7 @@ from pathcast.models.ets_search import fit_windows
 from pathcast.plans import training
 from pathcast.queries import models as queries
 from pathcast.sources.tables import MEASUREMENTS
-from tests.support import frame, ordered_series, records, store, values
+from tests.support import checks, frame, ordered_series, records, store, values
 
 PARAMETER_COUNTS = {"N": 3, "A": 5, "Ad": 6}
 
@@ -128,9 +128,10 @@ def test_any_window_gets_a_good_model(window):
     assert model["aicc"] == pytest.approx(check_model(window, model))
 
 
-def test_path_fits(spark, snapshot):
+@checks(queries.ets_fit)
+def test_path_fits(result, snapshot):
     paths = {key: rows for key, rows in ordered_series(snapshot).items() if len(rows) >= 10}
-    fits = records(queries.ets_fit(spark, snapshot))
+    fits = records(result)
     assert sorted(map(path_of, fits)) == sorted(paths)
     for row in fits:
         window = measures(paths[path_of(row)][-10:])
@@ -138,9 +139,10 @@ def test_path_fits(spark, snapshot):
         assert row["fcast"] == near(ahead(window, row))
 
 
-def test_horizons(spark, snapshot):
+@checks(queries.ets_horizons)
+def test_horizons(result, snapshot):
     paths = {key: rows for key, rows in ordered_series(snapshot).items() if len(rows) >= 10}
-    steps = records(queries.ets_horizons(spark, snapshot))
+    steps = records(result)
     expected_keys = [(path, h) for path in sorted(paths) for h in range(1, 11)]
     assert sorted((path_of(row), row["h"]) for row in steps) == expected_keys
     for row in steps:
@@ -168,9 +170,10 @@ def test_multiplicative_intervals_match_simulated_futures(spark):
         level, trend = mean + model["alpha"] * error, model["phi"] * trend + model["beta"] * error
 
 
-def test_next_predictions(spark, snapshot):
+@checks(queries.ets_next_predictions)
+def test_next_predictions(result, snapshot):
     series = ordered_series(snapshot, "archive_id, src_id, dst_id, unix_time // 3600 % 24")
-    made = records(queries.ets_next_predictions(spark, snapshot))
+    made = records(result)
     assert len(made) == 4 * sum(len(rows) >= 10 for rows in series.values())
     for row in made:
         rows = series[(*path_of(row), row["block"])][row["seq"] - 11 :]
@@ -179,8 +182,9 @@ def test_next_predictions(spark, snapshot):
         assert row["last_time"] == rows[-1][0]
 
 
-def test_backfill(spark, snapshot):
-    made = records(queries.ets_backfill(spark, snapshot))
+@checks(queries.ets_backfill)
+def test_backfill(result, snapshot):
+    made = records(result)
     unchecked = {(row["origin_id"], row["seq"]): row for row in made}
     assert len(unchecked) == len(made)
     for rows in ordered_series(snapshot).values():
@@ -195,9 +199,10 @@ def test_backfill(spark, snapshot):
     assert not unchecked
 
 
-def test_holdout(spark, snapshot):
+@checks(queries.ets_holdout_backtest)
+def test_holdout(result, snapshot):
     paths = {key: rows for key, rows in ordered_series(snapshot).items() if len(rows) >= 20}
-    steps = records(queries.ets_holdout_backtest(spark, snapshot))
+    steps = records(result)
     assert len(steps) == 10 * len(paths)
     for row in steps:
         rows = paths[path_of(row)]
@@ -209,7 +214,8 @@ def test_holdout(spark, snapshot):
         assert row["beats_naive"] == (abs(row["fcast"] - actual) < abs(window[-1] - actual))
 
 
-def test_interval_coverage(spark, snapshot):
+@checks(queries.ets_interval_coverage)
+def test_interval_coverage(result, snapshot):
     inside = defaultdict(list)
     for (archive_id, _, _), rows in ordered_series(snapshot).items():
         if len(rows) >= 20:
@@ -219,10 +225,10 @@ def test_interval_coverage(spark, snapshot):
             sd = model["sigma"] * (1 if model["error_type"] == "A" else abs(fcast))
             miss = abs(rows[-10][2] - fcast)
             inside[archive_id].append([miss <= 1.281552 * sd, miss <= 1.959964 * sd])
-    coverage = queries.ets_interval_coverage(spark, snapshot)
-    first_step = values(coverage.where("h = 1"), "archive_id", "n_paths", "within80", "within95")
+    coverage = values(result, "h", "archive_id", "n_paths", "within80", "within95")
+    first_step = [row[1:] for row in coverage if row[0] == 1]
     assert first_step == [(a, len(inside[a]), *np.mean(inside[a], axis=0)) for a in sorted(inside)]
-    assert coverage.where("within80 <= within95").count() == 10 * len(inside)
+    assert [narrow <= wide for *_, narrow, wide in coverage] == [True] * 10 * len(inside)
 
 
 def test_smoothing_beats_the_last_value_on_noisy_paths(warehouse):

@@ -14,6 +14,7 @@ from pathcast.sources.drop_files import DropFolder
 from pathcast.sources.tables import FORECAST_MAP, FORECASTS, MEASUREMENTS
 from tests.support import (
     assert_same,
+    checks,
     ordered_series,
     records,
     reopened,
@@ -154,22 +155,20 @@ def test_a_catchup_only_run_neither_ingests_nor_clears_flags(service, tmp_path):
         forecasting.hourly_run(service, drop, "run", archives=["latency"])
 
 
-@pytest.mark.parametrize(
-    ("query", "sql", "key"),
-    [
-        (queries.generate_forecasts, forecasting_sql.ENABLED_SET_FORECASTS, ("src_id", "dst_id")),
-        (queries.hourly_run, forecasting_sql.FORECASTS_AFTER_INGEST, ("src_ip", "dst_ip")),
-    ],
-    ids=["generate_forecasts", "hourly_run"],
-)
-def test_runs_equal_their_sql_but_for_fitted_values(spark, warehouse, snapshot, query, sql, key):
-    def by_key(result):
+@checks(queries.generate_forecasts, queries.hourly_run)
+def test_runs_equal_their_sql_but_for_fitted_values(result, warehouse, snapshot, query):
+    sql, key = {
+        queries.generate_forecasts: (forecasting_sql.ENABLED_SET_FORECASTS, ("src_id", "dst_id")),
+        queries.hourly_run: (forecasting_sql.FORECASTS_AFTER_INGEST, ("src_ip", "dst_ip")),
+    }[query]
+
+    def by_key(table):
         names = ("set_id", *key, "block", "seq")
-        return sorted(records(result), key=lambda row: [row[name] for name in names])
+        return sorted(records(table), key=lambda row: [row[name] for name in names])
 
     warehouse.adopt(snapshot)
     fitted = {one.set_id for one in registered_sets(warehouse) if one.model_name == "ets"}
-    made, expected = by_key(query(spark, snapshot)), by_key(run_sql(snapshot, sql))
+    made, expected = by_key(result), by_key(run_sql(snapshot, sql))
     for row, wanted in zip(made, expected, strict=True):
         if row["set_id"] in fitted and wanted["fcast"] is None:
             assert row["fcast"] >= 0
@@ -218,9 +217,10 @@ def test_folding_the_store_loses_nothing(warehouse, awkward_snapshot):
     assert used.count() + unused.count() == warehouse.read(FORECAST_MAP).count()
 
 
-def test_the_hourly_cadence_equals_playing_through_every_run(spark, awkward_snapshot):
+@checks(backfill_queries.rebuild_at_hourly_cadence)
+def test_the_hourly_cadence_equals_playing_through_every_run(result, snapshot):
     expected = []
-    for rows in ordered_series(awkward_snapshot).values():
+    for rows in ordered_series(snapshot).values():
         matched, run_time = 10, 2700
         while matched < len(rows):
             run_time += 3600 * max(0, -((run_time - rows[matched][0]) // 3600))
@@ -231,6 +231,5 @@ def test_the_hourly_cadence_equals_playing_through_every_run(spark, awkward_snap
                 for seq, row in enumerate(seen, 1)
             ]
             matched, run_time = matched + len(seen), run_time + 3600
-    rebuilt = backfill_queries.rebuild_at_hourly_cadence(spark, awkward_snapshot)
     columns = ("measurement_id", "run_time", "origin_id", "seq", "fcast")
-    assert values(rebuilt, *columns) == sorted(expected)
+    assert values(result, *columns) == sorted(expected)

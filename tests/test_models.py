@@ -14,7 +14,16 @@ from pathcast.queries import models as queries
 from pathcast.queries.models_sql import BEST_SMOOTHING_WEIGHTS
 from pathcast.queries.snapshot import snapshot_readings
 from pathcast.sources.tables import MEASUREMENTS
-from tests.support import assert_same, frame, ordered_series, records, run_sql, store, values
+from tests.support import (
+    assert_same,
+    checks,
+    frame,
+    ordered_series,
+    records,
+    run_sql,
+    store,
+    values,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -77,7 +86,8 @@ def test_merged_stretches_equal_one_pass_over_the_history(spark, awkward_snapsho
     assert_same(fits, records(run_sql(awkward_snapshot, BEST_SMOOTHING_WEIGHTS)))
 
 
-def test_the_autoregression_equals_ridge_regression_on_all_examples(spark, snapshot):
+@checks(queries.pooled_autoregression)
+def test_the_autoregression_equals_ridge_regression_on_all_examples(result, snapshot):
     examples = defaultdict(list)
     for (archive_id, _, _), rows in ordered_series(snapshot).items():
         y = np.array([value for _, _, value in rows])
@@ -97,7 +107,7 @@ def test_the_autoregression_equals_ridge_regression_on_all_examples(spark, snaps
         shared = {"archive_id": archive_id, "n_examples": len(found), "rmse": rmse}
         for lag_no, weight in enumerate(weights.tolist(), 1):
             expected.append({**shared, "lag_no": lag_no, "weight": weight})
-    assert_same(queries.pooled_autoregression(spark, snapshot), expected)
+    assert_same(result, expected)
 
 
 def test_a_trained_autoregression_serves_as_a_model(spark, warehouse):

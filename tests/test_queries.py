@@ -1,7 +1,5 @@
 """Every query against its plain SQL, on a given snapshot and on one built to be awkward."""
 
-import pytest
-
 from pathcast.queries import (
     accuracy,
     accuracy_sql,
@@ -26,7 +24,7 @@ from pathcast.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, checks, run_sql
 
 STATEMENTS = {
     ingest.load_staging_files: ingest_sql.NEW_STAGING_ROWS,
@@ -93,6 +91,6 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, snapshot, query):
-    assert_same(query(spark, snapshot), run_sql(snapshot, STATEMENTS[query]))
+@checks(*STATEMENTS)
+def test_query_equals_its_sql(result, snapshot, query):
+    assert_same(result, run_sql(snapshot, STATEMENTS[query]))

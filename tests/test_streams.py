@@ -1,10 +1,11 @@
 """Streams end in the same tables whatever their batches, stops and repeats."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import partial
 
 import pytest
 
+from pathcast.models.named import BUILT_IN
 from pathcast.plans import forecasting
 from pathcast.queries import streams as queries
 from pathcast.queries import streams_sql
@@ -23,6 +24,7 @@ from pathcast.streaming.replay import replay_lines, replay_rows
 from pathcast.terms import TEST_KEY
 from tests.support import (
     assert_same,
+    checks,
     frame,
     ordered_series,
     records,
@@ -47,8 +49,9 @@ def rolled_one_by_one(data_dir):
     return expected
 
 
-def test_rolling_equals_handling_the_rows_one_by_one(spark, snapshot):
-    assert_same(queries.stream_roll(spark, snapshot), rolled_one_by_one(snapshot))
+@checks(queries.stream_roll)
+def test_rolling_equals_handling_the_rows_one_by_one(result, snapshot):
+    assert_same(result, rolled_one_by_one(snapshot))
 
 
 def test_rolling_does_not_depend_on_the_batches(warehouse, awkward_snapshot):
@@ -80,11 +83,12 @@ def test_a_batch_counts_once_after_a_stop_or_a_repeat(spark, warehouse, awkward_
     assert_same(intake.delivered_tests(warehouse).select(*expected.column_names), expected)
 
 
-def test_bounded_dedup_passes_every_punctual_test_once(spark, snapshot):
+@checks(queries.stream_dedup_with_delay)
+def test_bounded_dedup_passes_every_punctual_test_once(result, snapshot):
     tests = defaultdict(set)
     for row in records(run_sql(snapshot, streams_sql.TEST_PUNCTUALITY)):
         tests[row["punctual"]].add(tuple(row[name] for name in TEST_KEY))
-    passed = values(queries.stream_dedup_with_delay(spark, snapshot), *TEST_KEY)
+    passed = values(result, *TEST_KEY)
     assert len(passed) == len(set(passed))
     assert tests[True] <= set(passed) <= tests[True] | tests[False]
 
@@ -103,8 +107,9 @@ def test_bounded_dedup_forgets_old_tests(spark, warehouse):
     assert state.count() <= 6
 
 
-def test_discovered_nodes(spark, snapshot):
-    found = records(queries.stream_node_discovery(spark, snapshot))
+@checks(queries.stream_node_discovery)
+def test_discovered_nodes(spark, result, snapshot):
+    found = records(result)
     stored_ids = {node_id for (node_id,) in values(NODES.snapshot(spark, snapshot), "node_id")}
     assert len({row["node_id"] for row in found} - {None}) == len(found)
     assert all((row["node_id"] in stored_ids) == row["known"] for row in found)
@@ -136,8 +141,10 @@ def test_the_streamed_service_equals_hourly_runs(spark, awkward_snapshot, two_de
         assert_same(streamed.read(table), scheduled.read(table))
 
 
-def test_the_service_query_gives_whole_steps_per_batch(spark, given_snapshot):
-    made = queries.stream_hourly_run(spark, given_snapshot)
-    steps = made.groupBy("run_id", "set_id", "src_ip", "dst_ip", "block").count()
-    assert set(values(steps, "run_id", "count")) == {("batch-0", 4), ("batch-1", 4)}
-    assert made.where("fcast IS NULL OR fcast < 0 OR matched_time < origin_time").isEmpty()
+@checks(queries.stream_hourly_run)
+def test_the_service_query_gives_whole_steps_per_batch(result):
+    steps = Counter(values(result, "run_id", "set_id", "src_ip", "dst_ip", "block"))
+    assert {(step[0], n) for step, n in steps.items()} == {("batch-0", 4), ("batch-1", 4)}
+    for row in records(result):
+        assert row["fcast"] >= 0 if row["model_name"] in BUILT_IN else row["fcast"] is None
+        assert row["matched_time"] is None or row["matched_time"] >= row["origin_time"]
