@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from pathcast.operators.sets import ForecastSet
-from pathcast.plans import backfill, forecasting, ingest, maintenance, registry, reports
+from pathcast.plans import backfill, forecasting, ingest, maintenance, registry, reports, series
 from pathcast.session import build_session
 from pathcast.sources.drop_files import DropFolder
 from pathcast.sources.tables import REGISTRY_REQUESTS, RESOLVER_ANSWERS, SERVICE_TABLES
@@ -73,6 +73,7 @@ def init(warehouse: Warehouse, args: Namespace) -> None:
     if args.snapshot:
         warehouse.adopt(args.snapshot)
     registry.set_up(warehouse)
+    series.index_frontiers(warehouse)
 
 
 @_command("archive_name")

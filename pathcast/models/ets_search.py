@@ -3,7 +3,8 @@
 The six non-seasonal models and their likelihood follow Hyndman, Koehler, Snyder and Grose (2002);
 the choice by AICc follows Hyndman and Khandakar (2008). Each model starts from the best point of
 a grid of weights, with least-squares initial states, and is then refined by damped Gauss-Newton
-steps. In all arrays time runs along the first axis and the windows along the last.
+steps. In all arrays time runs along the first axis and the windows along the last. Sums over
+time use the built-in ``sum``, whose order of addition doesn't depend on the size of the batch.
 """
 
 import itertools
@@ -70,6 +71,7 @@ def _select(values: np.ndarray, grids: dict) -> np.ndarray:
     y = values / scale
     varied = (y != y[0]).any(axis=0)
     allowed = {"A": varied, "M": varied & (y > 0).all(axis=0)}
+    may_fit_perfectly = _has_geometric_steps(y)
 
     constant = (0, 0, MIN_WEIGHT, 0, 1, values[0], 0, values[0], 0, 0, np.nan)
     chosen = np.where(varied, np.nan, np.broadcast_arrays(*constant))
@@ -82,14 +84,14 @@ def _select(values: np.ndarray, grids: dict) -> np.ndarray:
         for error in ERROR_TYPES:
             loss = _loss(y[:, None].astype(np.float32), grid_errors, error)
             promising = length * np.log(loss.min(axis=0)) + penalty < lowest + REFINE_WITHIN_AICC
-            rows = np.flatnonzero(allowed[error] & promising)
+            rows = np.flatnonzero(allowed[error] & (promising | may_fit_perfectly))
             if not rows.size:
                 continue
             part, best = y.take(rows, axis=1), loss[:, rows].argmin(axis=0)
             start = np.vstack([weights[:, best], sum(to_state[:, :, best] * part[:, None])])
-            numbers, fit = _describe(part, _refine(part, start, error, trend), error, trend)
-            numbers[3 : 8 if error == "A" else 7] *= scale[rows]
-            aicc = fit + penalty[rows]
+            params = _refine(part, start, error, trend)
+            numbers, criterion = _describe(part, scale[rows], params, error, trend)
+            aicc = criterion + penalty[rows]
             wins = aicc < lowest[rows]
             lowest[rows[wins]] = aicc[wins]
             chosen[:2, rows[wins]] = [[ERROR_TYPES.index(error)], [TREND_TYPES.index(trend)]]
@@ -98,6 +100,13 @@ def _select(values: np.ndarray, grids: dict) -> np.ndarray:
     return chosen
 
 
+def _has_geometric_steps(y: np.ndarray) -> np.ndarray:
+    """Whether each step is the same multiple of the one before, as on a noiseless damped trend."""
+    steps = np.diff(y, axis=0)
+    mismatch = np.abs(steps[1:-1] ** 2 - steps[:-2] * steps[2:])
+    return (mismatch <= 10 * PERFECT_ERROR * np.abs(steps[1:-1])).all(axis=0)
+
+
 def _beta(params, trend: str):
     alpha, share = params[0], params[1]
     if trend == "N":
@@ -191,11 +200,14 @@ def _step(y: np.ndarray, params: np.ndarray, damping: np.ndarray, error: str, tr
     return trial
 
 
-def _describe(y: np.ndarray, params: np.ndarray, error: str, trend: str):
-    """All ``NUMBERS`` but the AICc, and the criterion, which is minus infinity if perfect."""
+def _describe(y: np.ndarray, scale: np.ndarray, params: np.ndarray, error: str, trend: str):
+    """The unscaled ``NUMBERS`` but the AICc, and the criterion: minus infinity if perfect."""
     errors, level, slope = _filter(y, params, trend)
-    sigma = np.sqrt(sum((errors if error == "A" else errors / (y - errors)) ** 2) / len(y))
+    noise, unit = (errors, scale) if error == "A" else (errors / (y - errors), 1.0)
+    sigma = unit * np.sqrt(sum(noise * noise) / len(y))
     perfect = np.abs(errors).max(axis=0) <= PERFECT_ERROR * np.abs(y).max(axis=0)
     criterion = np.where(perfect, -np.inf, len(y) * np.log(_loss(y, errors, error)))
-    numbers = (params[0], _beta(params, trend), *params[2:], level, slope, sigma)
-    return np.array(np.broadcast_arrays(*numbers)), criterion
+    alpha, _, phi, level0, trend0 = params
+    states = (scale * state for state in (level0, trend0, level, slope))
+    numbers = np.broadcast_arrays(alpha, _beta(params, trend), phi, *states, sigma)
+    return np.array(numbers), criterion

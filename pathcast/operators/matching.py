@@ -69,3 +69,19 @@ def settle(forecasts: DataFrame) -> DataFrame:
 def pending_outside(forecasts: DataFrame, refitted: DataFrame) -> DataFrame:
     """The pending forecasts that stay, because their series is not among ``refitted``."""
     return forecasts.where("is_new").join(refitted, list(SERIES), "left_anti")
+
+
+def advance_frontiers(frontiers: DataFrame, made: DataFrame) -> DataFrame:
+    """The frontiers after a step, whose matches all lie beyond the old ones."""
+    matches = made.where("NOT is_new").selectExpr(
+        *SERIES, "matched_time AS frontier_time", "measurement_id AS frontier_id", "1L AS n_matched"
+    )
+    return (
+        frontiers.unionByName(matches)
+        .groupBy(*SERIES)
+        .agg(
+            F.max(F.struct("frontier_time", "frontier_id")).alias("last"),
+            F.sum("n_matched").alias("n_matched"),
+        )
+        .select(*SERIES, "last.*", "n_matched")
+    )

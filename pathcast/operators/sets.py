@@ -97,12 +97,15 @@ class SetSeries:
     Sets with the same archive and clause share their series, unless ``shared`` is off. These are
     shuffled and sorted once, under the key ``SHARED_SERIES``, and only then copied for each set.
     So one more model on an existing grouping costs no further shuffle of the archive.
+
+    An up-to-date ``frontier_index`` spares ``frontiers`` its join of all links ever made.
     """
 
     measurements: DataFrame
     forecasts: DataFrame
     forecast_map: DataFrame
     sets: Sequence[ForecastSet]
+    frontier_index: DataFrame | None = None
     shared: bool = True
 
     def rows(self) -> DataFrame:
@@ -135,6 +138,8 @@ class SetSeries:
 
     def frontiers(self) -> DataFrame:
         """Per series with a linked row: the last such row, and ``n_matched``, their number."""
+        if self.frontier_index is not None:
+            return of_sets(self.frontier_index, self.sets)
         linked = self.measurements.join(self.links(), "measurement_id")
         return (
             with_set_block(linked, self.sets)

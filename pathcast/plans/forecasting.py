@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pathcast.models.named import with_named_forecasts
 from pathcast.operators import frames, matching, state
 from pathcast.operators.ordered import number_rows
-from pathcast.operators.sets import ForecastSet, SetSeries, set_attribute, usable_sets
+from pathcast.operators.sets import ForecastSet, SetSeries, set_attribute
 from pathcast.plans import ingest, registry
 from pathcast.plans.ids import reserve_ids, with_new_ids
+from pathcast.plans.series import advance_index, index_frontiers, set_series
 from pathcast.session import materialize
 from pathcast.sources.drop_files import DropFolder
 from pathcast.sources.tables import FORECAST_MAP, FORECASTS, MEASUREMENTS, NEW_ROWS, Table
@@ -61,18 +62,6 @@ class _Run(NamedTuple):
     drain: bool
 
 
-def set_series(warehouse: Warehouse, sets: Sequence[ForecastSet] | None = None) -> SetSeries:
-    """The stored series of ``sets``, or of all sets, less those whose clause fails."""
-    measurements = warehouse.read(MEASUREMENTS)
-    wanted = registry.registered_sets(warehouse) if sets is None else sets
-    return SetSeries(
-        measurements,
-        warehouse.read(FORECASTS),
-        warehouse.read(FORECAST_MAP),
-        usable_sets(measurements, wanted),
-    )
-
-
 def with_set_forecasts(
     windows: DataFrame, sets: Sequence[ForecastSet], model: str | None = None
 ) -> DataFrame:
@@ -192,6 +181,9 @@ def settle_pending(warehouse: Warehouse) -> DataFrame:
         links = outcome.where("NOT is_new").select(*pair).join(data.forecast_map, pair, "left_anti")
         warehouse.append(FORECAST_MAP, with_new_ids(warehouse, links, "map_id", pair))
         warehouse.replace(FORECASTS, outcome, NEW_ROWS)
+        if data.frontier_index is not None:
+            # These matches may repeat old ones, so they cannot just be added to the counts.
+            index_frontiers(warehouse)
     return outcome
 
 
@@ -219,6 +211,7 @@ def _step(warehouse: Warehouse, data: SetSeries, run: _Run) -> None:
     warehouse.replace(FORECASTS, kept.unionByName(FORECASTS.conform(made)), NEW_ROWS)
     map_id = F.col("forecast_id") + (last_link - last_forecast)
     warehouse.append(FORECAST_MAP, made.where("NOT is_new").withColumn("map_id", map_id))
+    advance_index(warehouse, refitted, made)
     _log_run(warehouse, run, data.sets, refitted)
 
 

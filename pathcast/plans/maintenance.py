@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.operators.audit import fold_links
-from pathcast.plans.forecasting import set_series
+from pathcast.plans.series import set_series
 from pathcast.sources.tables import FORECAST_MAP, FORECASTS, OLD_ROWS, STAGED_ROWS, Table
 from pathcast.sources.warehouse import Warehouse
 

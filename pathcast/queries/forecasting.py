@@ -6,6 +6,7 @@ from pathcast.operators.frames import cycle_windows, latest_frames
 from pathcast.operators.nodes import with_path_addresses
 from pathcast.plans import forecasting
 from pathcast.plans.registry import registered_sets
+from pathcast.plans.series import set_series
 from pathcast.queries.snapshot import RUN_ID, open_snapshot, pick, waiting_files
 from pathcast.sources.tables import FORECASTS, NODES
 from pathcast.terms import SHARED_SERIES, Mode
@@ -77,7 +78,7 @@ def apply_named_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each set's plug-in model, which is any but ``ets``, on its series' newest history."""
     warehouse = open_snapshot(spark, data_dir)
     plugged_in = [one for one in registered_sets(warehouse) if one.model_name != "ets"]
-    data = forecasting.set_series(warehouse, plugged_in)
+    data = set_series(warehouse, plugged_in)
     windows = cycle_windows(data.for_each_set(latest_frames(data.rows(), SHARED_SERIES)))
     forecasts = forecasting.with_set_forecasts(windows, data.sets)
     return pick(

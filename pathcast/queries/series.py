@@ -1,4 +1,4 @@
-"""Looking at series and groups before a run. Nothing here changes a table."""
+"""Looking at series and groups before a run. Nothing here makes a forecast."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from pathcast.functions.calendar import CalendarField, calendar_fields
 from pathcast.operators import backlog, groups, state
 from pathcast.operators.frames import due_frames
 from pathcast.operators.sets import of_sets
-from pathcast.plans.forecasting import set_series
+from pathcast.plans.series import index_frontiers, set_series
 from pathcast.queries.snapshot import open_snapshot, pick
 from pathcast.sources.tables import GROUPS_REGISTRY, MEASUREMENTS, MODELS_REGISTRY
 from pathcast.terms import CYCLES
@@ -24,6 +24,11 @@ def series_states(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def series_frontiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the last matched row of every series, from which later runs can continue."""
+    return index_frontiers(open_snapshot(spark, data_dir))
+
+
 def roll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a run: the series that each phase would handle, per set and mode."""
     warehouse = open_snapshot(spark, data_dir)

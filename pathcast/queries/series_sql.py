@@ -14,6 +14,10 @@ SELECT {_SERIES}, n_rows, n_new, n_unmatched, frontier_id, frontier_time,
             ELSE 'current' END AS series_state
 FROM states"""
 
+SERIES_FRONTIERS = f"""WITH {series_of()}
+SELECT {_SERIES}, frontier_id, frontier_time, n_rows - n_unmatched AS n_matched
+FROM states WHERE frontier IS NOT NULL"""
+
 RUN_PREVIEW = f"""WITH {series_of()},
 modes(run_mode, fresh, idle) AS (
     VALUES ('default', true, false), ('catchup', true, true), ('catchuponly', false, true)),

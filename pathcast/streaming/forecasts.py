@@ -15,7 +15,7 @@ from pathcast.operators.arrivals import arrival_windows
 from pathcast.operators.matching import forecast_actuals
 from pathcast.operators.sets import usable_sets
 from pathcast.operators.state import label_arrivals
-from pathcast.plans.forecasting import set_series
+from pathcast.plans.series import set_series
 from pathcast.session import materialize
 from pathcast.sources.tables import FORECASTS, MEASUREMENTS, NODES, Table
 from pathcast.sources.warehouse import Warehouse

@@ -98,11 +98,12 @@ def test_equal_values_give_that_value(window):
 
 
 @pytest.mark.parametrize("phi", [1, 0.8, 0.87, 0.95])
-def test_a_clean_trend_is_a_perfect_fit(phi):
+@pytest.mark.parametrize("n", [8, 9, 10])
+def test_a_clean_trend_is_a_perfect_fit(phi, n):
     line = [9e8 - 5e7 * sum(phi**j for j in range(t)) for t in range(11)]
-    (model,) = fit(line[:10])
+    (model,) = fit(line[:n])
     assert (model["trend_type"], model["aicc"]) == ("A" if phi == 1 else "Ad", None)
-    assert ahead(line[:10], model) == pytest.approx(line[10], rel=1e-8)
+    assert ahead(line[:n], model) == pytest.approx(line[n], rel=1e-8)
 
 
 def test_unusable_windows_fail_alone():

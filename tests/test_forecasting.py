@@ -1,11 +1,14 @@
 """Forecasting runs: hand-worked series, equivalences between jobs, and restarts."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from pathcast.operators import state
 from pathcast.plans import backfill, forecasting, maintenance, reports
 from pathcast.plans.registry import registered_sets
+from pathcast.plans.series import FRONTIERS, LINKED_PENDING, index_frontiers, set_series
 from pathcast.queries import backfill as backfill_queries
 from pathcast.queries import forecasting as queries
 from pathcast.queries import forecasting_sql
@@ -102,7 +105,7 @@ def test_draining_equals_the_backfill_for_any_base_and_cycles(service):
     drained = forecasting.roll(service, "drain", model="drift", base=5, cycles=3, drain=True)
     assert outcome(drained) == outcome(backfill.rebuild(service, "drift", base=5, cycles=3))
     assert outcome(drained)[:2] == [(5, 1, 912.5, 6), (5, 2, pytest.approx(910 - 10 / 3), 7)]
-    assert values(state.series_states(forecasting.set_series(service)), "backlog") == [(0,)]
+    assert values(state.series_states(set_series(service)), "backlog") == [(0,)]
     with pytest.raises(ValueError, match="cycles"):
         backfill.rebuild(service, "drift", base=3, cycles=4)
 
@@ -176,6 +179,19 @@ def test_runs_equal_their_sql_but_for_fitted_values(result, warehouse, snapshot,
     assert_same(made, expected)
 
 
+def test_the_frontier_index_stays_true_and_replaces_the_links(warehouse, awkward_snapshot):
+    warehouse.adopt(awkward_snapshot)
+    index_frontiers(warehouse)
+    forecasting.settle_pending(warehouse)
+    for run_id, drain in (("step", False), ("drain", True)):
+        forecasting.roll(warehouse, run_id, model="mean", mode="catchup", drain=drain)
+        indexed = set_series(warehouse)
+        from_links = replace(indexed, frontier_index=None)
+        assert_same(indexed.frontiers(), records(from_links.frontiers()))
+    assert warehouse.version(FRONTIERS) > warehouse.version(LINKED_PENDING), "rebuilt every time"
+    assert not any("/forecast" in file for file in state.series_states(indexed).inputFiles())
+
+
 def test_settling_adds_each_link_once(warehouse, given_snapshot):
     warehouse.adopt(given_snapshot)
     pair = ("forecast_id", "measurement_id")

@@ -48,6 +48,7 @@ STATEMENTS = {
     forecasting.apply_named_models: forecasting_sql.PLUG_IN_FORECASTS,
     forecasting.catchup_until_drained: forecasting_sql.DRAINED_BACKLOG,
     series.series_states: series_sql.SERIES_STATES,
+    series.series_frontiers: series_sql.SERIES_FRONTIERS,
     series.roll_summary: series_sql.RUN_PREVIEW,
     series.backlog_outlook: series_sql.BACKLOG_OUTLOOK,
     series.due_histories: series_sql.DUE_HISTORIES,
