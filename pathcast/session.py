@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # Lookups of a busy address or path rely on Spark splitting oversized join partitions.
+    # Joins on ids leave a much-linked id to Spark's splitting of oversized partitions.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One run generates some hundred classes, which a stream should not compile for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Long-running streams would otherwise keep every checkpoint they ever made.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -67,7 +67,7 @@ class DropFolder:
                 "concat(line_id, ',', line_text) AS value" if self.numbered else "line_text",
             )
         order = ("dropped_at", "archive_id", "line_id")
-        tasks = max(lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+        tasks = max(len(lines.inputFiles()), spark.sparkContext.defaultParallelism)
         ordered = records.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         writer = ordered.drop("line_id").write.mode("append")
         writer.partitionBy("dropped_at", "archive_id").text(self.path)

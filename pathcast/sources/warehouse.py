@@ -25,7 +25,10 @@ COMMITS = "_commits"
 
 @dataclass
 class _Content:
-    """Where a table's rows are: in written folders, and in what is left of a snapshot."""
+    """Where a table's rows are: in written folders, and in a snapshot.
+
+    ``superseded`` lists the partitions whose rows in the snapshot no longer count.
+    """
 
     folders: list[str] = field(default_factory=list)
     snapshot: str | None = None

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.session import scratch_folder
@@ -45,6 +45,6 @@ def _waves(rows: DataFrame, order: str, waves: int) -> Iterator[DataFrame]:
         yield wave if high is None else wave.where(F.col(order) <= _like(rows, order, high))
 
 
-def _like(rows: DataFrame, column: str, value: object):
+def _like(rows: DataFrame, column: str, value: object) -> Column:
     """``value`` in the type of a column. Going through text keeps time zones out of it."""
     return F.lit(str(value)).cast(rows.schema[column].dataType)

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from pathcast.cli import build_parser
-from pathcast.sources.tables import RESOLVER_ANSWERS
-from tests.support import frame
+from pathcast.plans.forecasting import RUN_FORECASTS
+from pathcast.sources.tables import RESOLVER_ANSWERS, STAGED_ROWS
+from tests.support import frame, values
 
 
 @pytest.fixture
@@ -49,3 +50,13 @@ def test_from_nothing_to_a_report(spark, run, tmp_path):
     assert "/forecasts/" in run("unused-folders")
     with pytest.raises(SystemExit, match="no such set"):
         run("roll ets throughput byTime --run-id second")
+
+
+def test_working_on_top_of_a_snapshot(run, warehouse, given_snapshot, tmp_path):
+    run(f"init --snapshot {given_snapshot}")
+    run(f"watch {tmp_path}/drop")
+    run("roll drift udprate byTime --run-id outage --drain --base 5 --cycles 2")
+    assert set(values(warehouse.read(RUN_FORECASTS), "base", "seq")) == {(5, 1), (5, 2)}
+    assert all(Path(folder).is_dir() for folder in run("rebuild median").splitlines())
+    run("prune-staging --before 9999999999")
+    assert warehouse.read(STAGED_ROWS).where("NOT is_new").isEmpty()
