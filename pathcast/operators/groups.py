@@ -52,9 +52,7 @@ def failing_clauses[K: Hashable](rows: DataFrame, clauses: Mapping[K, str]) -> d
     if not clauses:
         return {}
     try:
-        with in_utc(rows.sparkSession):
-            blocks = (F.max(block_of(clause)) for clause in sorted(set(clauses.values())))
-            rows.select("unix_time").agg(*blocks).collect()
+        _evaluate(rows, sorted(set(clauses.values())))
     except EXPRESSION_ERRORS as error:
         if len(clauses) == 1:
             return dict.fromkeys(clauses, first_line(error))
@@ -107,6 +105,19 @@ def clause_agreement(measurements: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def _evaluate(rows: DataFrame, clauses: Sequence[str]) -> None:
+    """Evaluate the clauses on every row, and report those that leave rows without a block."""
+    tallies = (
+        F.struct(F.max(block), (F.count("*") - F.count(block)).alias("blockless"))
+        for block in map(block_of, clauses)
+    )
+    with in_utc(rows.sparkSession):
+        (tallied,) = rows.select("unix_time").agg(*tallies).collect()
+    for clause, tally in zip(clauses, tallied, strict=True):
+        if tally.blockless:
+            log.warning("the clause %r gives no block for %d rows", clause, tally.blockless)
+
+
 def _usable_groups(measurements: DataFrame, groups: DataFrame) -> list[Row]:
     listed = collect_registry(groups.select("group_id", "clause", "time_block"))
     failing = failing_clauses(measurements, {group.group_id: group.clause for group in listed})

@@ -78,14 +78,16 @@ def per_set(rows: DataFrame, sets: Sequence[ForecastSet]) -> DataFrame:
 
 def with_set_block(rows: DataFrame, sets: Sequence[ForecastSet]) -> DataFrame:
     """Add the ``block`` of each row under its ``set_id``; drop rows that are not of that set."""
+    set_ids = defaultdict(lambda: defaultdict(list))
+    for one in sets:
+        set_ids[one.clause][one.archive_id].append(str(one.set_id))
     block = F.lit(None).cast("int")
-    for clause in sorted({one.clause for one in sets}):
-        members = (
-            f"set_id = {one.set_id} AND archive_id = {one.archive_id}"
-            for one in sets
-            if one.clause == clause
+    for clause, by_archive in set_ids.items():
+        applies = " OR ".join(
+            f"archive_id = {archive_id} AND set_id IN ({', '.join(ids)})"
+            for archive_id, ids in by_archive.items()
         )
-        block = F.when(F.expr(" OR ".join(members)), block_of(clause)).otherwise(block)
+        block = F.when(F.expr(applies), block_of(clause)).otherwise(block)
     with in_utc(rows.sparkSession):
         return rows.withColumn("block", block).where("block IS NOT NULL")
 

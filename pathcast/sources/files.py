@@ -9,7 +9,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system. Methods take paths relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._system.makeQualified(self._at("")).toString()

@@ -4,13 +4,13 @@ import re
 
 import pytest
 
-from pathcast.operators import archive, deliveries, frames
+from pathcast.operators import archive, deliveries, frames, matching
 from pathcast.plans.forecasting import set_series
 from pathcast.plans.maintenance import compact
 from pathcast.queries.snapshot import open_snapshot, snapshot_readings
 from pathcast.sources.tables import DROP_LINES, MEASUREMENTS
 from pathcast.terms import PATH
-from tests.support import plan_of
+from tests.support import plan_of, setting
 
 
 @pytest.fixture
@@ -46,3 +46,19 @@ def test_reading_since_a_time_skips_other_partitions(spark, awkward_snapshot):
     plan = plan_of(archive.since(stored, 1, 1_711_324_800), "formatted")
     assert re.search(r"PartitionFilters: .*archive_id#\w+ = 1.*test_date#\w+ >= 2024-03-25", plan)
     assert "GreaterThanOrEqual(unix_time,1711324800)" in plan
+
+
+def test_spark_can_split_the_links_to_one_measurement(spark, tiny_slices):
+    ids = spark.range(200_000, numPartitions=8)
+    links = ids.selectExpr("id AS forecast_id", "IF(id % 10 = 0, id, 0) AS measurement_id")
+    forecasts = ids.selectExpr("id AS forecast_id", "1D AS fcast")
+    measurements = ids.selectExpr("id AS measurement_id", "id AS unix_time", "1D AS measure")
+    with (
+        setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "false"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"),
+    ):
+        dated = measurements.selectExpr("*", "current_date() AS test_date")
+        pairs = matching.forecast_actuals(forecasts, links, dated)
+        assert pairs.toArrow().num_rows == 200_000
+    assert "skew=true" in plan_of(pairs)

@@ -62,11 +62,12 @@ def test_a_clause_fails_only_for_the_archive_it_fails_on(spark):
     assert usable_sets(rows, sets) == sets[1:]
 
 
-def test_a_new_clause_needs_no_code_and_runs_in_utc(spark):
+def test_a_new_clause_needs_no_code_and_runs_in_utc(spark, caplog):
     rows = frame(spark, tables.MEASUREMENTS.ddl, [(n, 1, 3600 * n, 1, 1, 2) for n in range(15)])
     afternoon = "IF(date_format(from_unixtime(unix_time), 'a') = 'PM', 1, NULL)"
     registered = frame(spark, tables.GROUPS_REGISTRY.ddl, [(1, "afternoon", afternoon, 3)])
     series = groups.series_by_group(rows, registered)
     assert values(series, "block", "n_rows") == [(None, 12), (1, 3)]
+    assert "gives no block for 12 rows" in caplog.text
     agreement = groups.clause_agreement(rows, registered)
     assert values(agreement, "usable", "n_blocks", "n_disagree") == [(True, 1, 12)]

@@ -74,12 +74,15 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+def test_only_a_cluster_must_name_a_shared_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session)
+    session.sparkContext.master = "local[2]"
+    assert Path(shared_folder(session)).parent == tmp_path
 
 
 def test_utc_sticks_to_the_frame_and_not_to_the_session(spark):
