@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,15 +64,19 @@ def parallelism(spark: SparkSession) -> int:
 
 
 @contextmanager
-def in_utc(spark: SparkSession) -> Iterator[None]:
+def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of Spark's settings for the length of a block."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
+def in_utc(spark: SparkSession) -> AbstractContextManager[None]:
     """Bind DataFrames built inside the block to UTC, and leave the session as it was.
 
     Spark fixes an expression's time zone when the DataFrame is created, not when it runs.
     """
-    setting = "spark.sql.session.timeZone"
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, "UTC")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, previous)
+    return with_setting(spark, "spark.sql.session.timeZone", "UTC")
