@@ -105,13 +105,13 @@ def report_entries(dated: DataFrame, nodes: DataFrame, now: int) -> DataFrame:
     )
 
 
-def number_lines(entries: DataFrame) -> DataFrame:
+def number_lines(entries: DataFrame, tie_break: Sequence[str]) -> DataFrame:
     """Add each entry's ``line_no`` in its set's report, and the report's length ``n_lines``.
 
-    Lines sort by name, ignoring case, then by ``grp`` and time; the series settles ties.
+    Lines sort by name, ignoring case, then by the ``tie_break`` columns, and last by series.
     """
     names = {"source_key": F.lower("source"), "destination_key": F.lower("destination")}
-    order = (*names, "grp", "unix_time", "src_id", "dst_id", "block")
+    order = (*names, *tie_break, "src_id", "dst_id", "block")
     report = OrderedSeries(materialize(entries.withColumns(names)), ["set_id"], order)
     return report.numbered(report.rows).selectExpr(
         *entries.columns, "pos AS line_no", "n_rows AS n_lines"

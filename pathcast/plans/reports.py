@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from pathcast.operators import report
 from pathcast.operators.archive import readings
+from pathcast.operators.backfill import STANDARD_GROUPS
 from pathcast.operators.groups import block_of
 from pathcast.operators.sets import ForecastSet, of_sets
 from pathcast.plans import registry
-from pathcast.session import in_utc, materialize
+from pathcast.session import in_utc, materialize, with_setting
 from pathcast.sources.tables import FORECAST_MAP, FORECASTS, MEASUREMENTS, NODES, Table
 from pathcast.sources.warehouse import Warehouse
 from pathcast.terms import BASE, CYCLES, SERIES
@@ -43,7 +44,8 @@ def set_report(
     """Store and return one set's report; it is empty if no set has these names.
 
     There is a line per series or, with ``per_path``, one per path, picked across its blocks.
-    ``grp`` is the block of the measurement that dates the line.
+    ``grp`` is the block of the measurement that dates the line. Paths with equal names follow
+    their node ids in a chronological report, and ``grp`` and that measurement's time in others.
     """
     chosen = registry.find_set(warehouse, model, archive, grouping)
     if chosen is None:
@@ -61,7 +63,7 @@ def publish_csv(
     """
     lines = _lines(warehouse, now, only, per_path).withColumn("line_text", report.csv_line())
     lines = materialize(lines.select("set_id", "line_no", "line_text"))
-    _publish(warehouse, CSV_REPORTS, lines, only)
+    _publish(warehouse, CSV_REPORTS, _in_line_order(lines), only)
     return lines
 
 
@@ -70,7 +72,8 @@ def publish_json(
 ) -> DataFrame:
     """As ``publish_csv``, with a JSON document per registered set; return their elements.
 
-    A document longer than ``LINES_PER_FILE`` may continue over several files, in name order.
+    A document is one file however long it is. Its lines are numbered and encoded in parallel;
+    one task then streams them into the file from Spark's spilling sort.
     """
     sets = [only] if only else registry.registered_sets(warehouse)
     titles = [{"set_id": one.set_id, "title": report.report_title(one)} for one in sets]
@@ -78,7 +81,9 @@ def publish_json(
     lines = _lines(warehouse, now, only, per_path).withColumn("row_json", report.json_row())
     lines = lines.select("set_id", "line_no", "n_lines", "row_json")
     lines = materialize(lines.join(titles, "set_id"))
-    _publish(warehouse, JSON_REPORTS, report.json_document_lines(lines, titles), only)
+    documents = report.json_document_lines(lines, titles).repartition("set_id")
+    with with_setting(warehouse.spark, "spark.sql.files.maxRecordsPerFile", "0"):
+        _publish(warehouse, JSON_REPORTS, documents.sortWithinPartitions("set_id", "line_no"), only)
     return lines
 
 
@@ -108,13 +113,14 @@ def _lines(warehouse: Warehouse, now: int, only: ForecastSet | None, per_path: b
     entries = report.report_entries(dated, warehouse.read(NODES), now)
     with in_utc(warehouse.spark):
         entries = entries.withColumn("grp", grp)
-    return report.number_lines(entries)
+    chronological = only is not None and only.clause.strip() == STANDARD_GROUPS["byTime"]
+    return report.number_lines(entries, tie_break=() if chronological else ("grp", "unix_time"))
 
 
 def _publish(
     warehouse: Warehouse, table: Table, lines: DataFrame, only: ForecastSet | None
 ) -> None:
-    text = _in_line_order(lines).withColumnRenamed("line_text", "value")
+    text = lines.withColumnRenamed("line_text", "value")
     warehouse.replace(table, text, partitions=[only.set_id] if only else None)
 
 

@@ -17,7 +17,7 @@ _PATH = "set_id, src_id, dst_id"
 _SERIES = f"{_PATH}, block"
 
 
-def _report(key: str, grp: str) -> str:
+def _report(key: str, grp: str, tie_break: str = "grp, unix_time") -> str:
     """``report``: the numbered lines of every set, with one per ``key``."""
     return f"""{SETS}, {current_by(key)},
     entries AS (
@@ -28,13 +28,13 @@ def _report(key: str, grp: str) -> str:
     report AS (
         SELECT *, row_number() OVER (
             PARTITION BY set_id ORDER BY lower(source) NULLS FIRST, lower(destination) NULLS FIRST,
-                                         grp, unix_time, {key}) AS line_no
+                                         {tie_break}, {key}) AS line_no
         FROM entries)"""
 
 
 _LINE = "src_id, dst_id, source, destination, idx, wrt, grp, line_no"
 
-CHRONOLOGICAL_REPORT = f"""WITH {_report(_PATH, "0")}
+CHRONOLOGICAL_REPORT = f"""WITH {_report(_PATH, "0", tie_break="src_id, dst_id")}
 SELECT {_LINE} FROM report SEMI JOIN {main_set("byTime")} USING (set_id)"""
 
 HOURLY_REPORT = f"""WITH {_report(_SERIES, f"hour({MOMENT})")}

@@ -50,7 +50,8 @@ def test_every_set_gets_one_valid_json_document(service, awkward_snapshot):
     sets = registered_sets(service)
     assert written.keys() == {one.set_id for one in sets} > {row["set_id"] for row in elements}
     for one in sets:
-        assert json.loads(text_of(written[one.set_id])) == {
+        (document,) = written[one.set_id]
+        assert json.loads(document.read_bytes()) == {
             "name": f"Forecast indexes - Archive: {one.archive_name} - Grouping: {one.group_name}",
             "rows": [row["row_json"] for row in elements if row["set_id"] == one.set_id],
         }
