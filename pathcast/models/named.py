@@ -3,13 +3,13 @@
 A model is a function from an ``array<double>`` column to the forecast of the next value::
 
     register_model("last", lambda window: F.element_at(window, -1))
-    register_model("upper", python_model(lambda values: numpy.percentile(values, 75)))
+    register_model("upper", batch_model(lambda windows: numpy.percentile(windows, 75, axis=1)))
 
 A forecast set whose ``model_name`` is such a name then uses it in every job.
 """
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 import numpy as np
 import pandas as pd
@@ -34,6 +34,9 @@ BUILT_IN: dict[str, Model] = {
 }
 USER_MODELS: dict[str, Model] = {}
 
+# What a model gives instead of a bare number if it can say why it failed.
+_OUTCOME = "struct<fcast:double,error:string>"
+
 
 def register_model(name: str, model: Model) -> None:
     """Make ``model`` available under ``name``."""
@@ -51,32 +54,47 @@ def model_named(name: str) -> Model:
 
 
 def python_model(forecast: Callable[[np.ndarray], float]) -> Model:
-    """Turn a function of one NumPy window into a model. Where it raises, the forecast is null."""
+    """Turn a function of one NumPy window into a model. ``batch_model`` is much faster."""
+    return batch_model(lambda windows: [forecast(window) for window in windows])
+
+
+def batch_model(forecast: Callable[[np.ndarray], Sequence[float]]) -> Model:
+    """Turn a function of a matrix, whose rows are equally long windows, into a model.
+
+    If it raises, it is tried on each window alone. A window on which it still raises gets a null
+    forecast and the error's text as its ``model_error``.
+    """
 
-    def attempt(values: np.ndarray) -> float | None:
+    def attempt(matrix: np.ndarray) -> list[tuple[float | None, str | None]]:
         try:
-            return float(forecast(values))
-        except Exception:
-            return None
+            return [(float(value), None) for value, _ in zip(forecast(matrix), matrix, strict=True)]
+        except Exception as error:
+            if len(matrix) == 1:
+                return [(None, f"{type(error).__name__}: {error}")]
+            return [attempt(window[None])[0] for window in matrix]
 
-    def forecast_batch(windows: pd.Series) -> pd.Series:
-        return windows.map(attempt).astype("float64")
+    def forecast_batch(windows: pd.Series) -> pd.DataFrame:
+        outcomes = (
+            pd.DataFrame(attempt(np.stack(alike)), alike.index, ["fcast", "error"], object)
+            for _, alike in windows.groupby(windows.map(len))
+        )
+        return pd.concat(outcomes).sort_index().astype({"fcast": "float64"})
 
-    return lambda window: F.pandas_udf(forecast_batch, "double")(window)
+    return lambda window: F.pandas_udf(forecast_batch, _OUTCOME)(window)
 
 
 def with_forecast(windows: DataFrame, name: str) -> DataFrame:
     """Add ``fcast`` from the column ``window``, by one model, which must exist."""
     model_named(name)
     named = windows.withColumn("model_name", F.lit(name))
-    return with_named_forecasts(named, [name]).drop("model_name")
+    return with_named_forecasts(named, [name]).drop("model_name", "model_error")
 
 
 def with_named_forecasts(windows: DataFrame, names: Collection[str]) -> DataFrame:
     """Add ``fcast`` from the column ``window``, by the model in each row's ``model_name``.
 
     ``names`` are the names that occur. Forecasts are floored at 0. A model that is unknown or
-    fails is reported and gives nulls; the others are not affected.
+    fails is reported and gives nulls, with the cause in ``model_error``; the others go on.
     """
     own = sorted(USER_MODELS.keys() & set(names))
     for name in sorted(set(names) - BUILT_IN.keys() - USER_MODELS.keys()):
@@ -90,7 +108,9 @@ def with_named_forecasts(windows: DataFrame, names: Collection[str]) -> DataFram
         # Spark calls a Python function even for rows of other branches, so blank their input.
         chosen = F.when(model_name == name, window) if name == "ets" else window
         fcast = F.when(model_name == name, BUILT_IN[name](chosen)).otherwise(fcast)
-    forecasts = windows.where(~model_name.isin(own)).withColumn("fcast", fcast)
+    error = F.when(~model_name.isin(*BUILT_IN), "there is no such model")
+    forecasts = windows.where(~model_name.isin(own))
+    forecasts = forecasts.withColumns({"fcast": fcast, "model_error": error})
     for name in own:
         forecasts = forecasts.union(_run_apart(windows.where(model_name == name), name))
     floored = F.expr("IF(fcast < 0, 0D, fcast)")
@@ -100,7 +120,10 @@ def with_named_forecasts(windows: DataFrame, names: Collection[str]) -> DataFram
 def _run_apart(windows: DataFrame, name: str) -> DataFrame:
     """Run a user's model as a Spark job of its own, so that its failure is its own too."""
     try:
-        forecasts = windows.withColumn("fcast", USER_MODELS[name](F.col("window")).cast("double"))
+        fcast, cause = USER_MODELS[name](F.col("window")), F.lit(None).cast("string")
+        if windows.select(fcast).dtypes[0][1] == _OUTCOME:
+            fcast, cause = fcast["fcast"], fcast["error"]
+        forecasts = windows.withColumns({"fcast": fcast.cast("double"), "model_error": cause})
     except Exception as error:
         return _failed(windows, name, error)
     try:
@@ -111,4 +134,5 @@ def _run_apart(windows: DataFrame, name: str) -> DataFrame:
 
 def _failed(windows: DataFrame, name: str, error: Exception) -> DataFrame:
     log.warning("model %r failed; its forecasts are null: %s", name, first_line(error))
-    return windows.withColumn("fcast", F.lit(None).cast("double"))
+    nothing = F.lit(None).cast("double")
+    return windows.withColumns({"fcast": nothing, "model_error": F.lit(first_line(error))})

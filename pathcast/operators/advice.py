@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pathcast.functions.units import throughput_index
 from pathcast.operators.report import current_forecasts
-from pathcast.operators.sets import ForecastSet, per_set, set_attribute, usable_sets
+from pathcast.operators.sets import ForecastSet, by_series_key, per_set, set_attribute, usable_sets
 from pathcast.session import materialize
 from pathcast.terms import PATH, SERIES, SET_PATH
 
@@ -21,7 +21,9 @@ def ranked_offers(forecasts: DataFrame, sets: Sequence[ForecastSet], now: int) -
     ranking = set_attribute(sets, "ranking").cast("bigint")
     # One row per set, and the size of the registry is checked.
     blocks = per_set(moments, usable_sets(moments, sets)).withColumn("ranking", ranking)
-    applicable = forecasts.join(F.broadcast(blocks), ["set_id", "block"])
+    applicable = by_series_key(forecasts).join(
+        F.broadcast(by_series_key(blocks)), ["set_id", "block_key"]
+    )
     return (
         current_forecasts(applicable, (*PATH, "set_id", "ranking"))
         .where("fcast IS NOT NULL")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.functions.calendar import HOUR
-from pathcast.operators.lookup import look_up
+from pathcast.operators.lookup import look_up, with_measurement
 from pathcast.operators.nodes import with_end_names
 from pathcast.operators.report import current_forecasts, with_dated_time
 from pathcast.operators.sets import SetSeries
@@ -28,7 +28,7 @@ def store_faults(
     """One row per ``forecast_id`` and ``fault``. A link is sound if both its ends exist."""
     existing = measurements.selectExpr("measurement_id", "true AS measured")
     links = materialize(
-        forecast_map.join(existing, "measurement_id", "left")
+        with_measurement(forecast_map, existing)
         .join(forecasts, "forecast_id", "left")
         .selectExpr(
             "forecast_id", "measurement_id", "set_id", "measured AND set_id IS NOT NULL AS sound"
@@ -65,7 +65,8 @@ def fold_links(data: SetSeries) -> DataFrame:
     row ``seq`` places before that measurement in the measurement's own series.
     """
     last_linked = (
-        data.forecast_map.join(data.measurements, "measurement_id")
+        with_measurement(data.forecast_map, data.measurements.select(*TIME_ORDER))
+        .where("unix_time IS NOT NULL")
         .groupBy("forecast_id")
         .agg(F.max(F.struct(*TIME_ORDER))["measurement_id"].alias("measurement_id"))
     )

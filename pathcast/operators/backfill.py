@@ -10,8 +10,8 @@ from pathcast.functions.text import as_rate
 from pathcast.models.named import with_forecast
 from pathcast.operators.frames import backfill_frames, cycle_windows
 from pathcast.operators.groups import block_of
-from pathcast.session import in_utc, materialize
-from pathcast.terms import BASE, CYCLES, PATH, TIME_ORDER
+from pathcast.session import in_zone, materialize
+from pathcast.terms import BASE, BLOCK_KEY, CYCLES, PATH, TIME_ORDER
 
 STANDARD_GROUPS = {"byTime": "0", "byHour": UTC_HOUR}
 FORECAST_KEY = ("origin_id", "seq")
@@ -23,12 +23,13 @@ def backfill_groups(
     groups: Mapping[str, str] = STANDARD_GROUPS,
     base: int = BASE,
     cycles: int = CYCLES,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Every forecast and match of every series, under each named clause in ``groups``."""
     blocks = F.posexplode(F.array(*map(block_of, groups.values()))).alias("group_no", "block")
-    with in_utc(rows.sparkSession):
-        grouped = rows.select("*", blocks).where("block IS NOT NULL")
-    frames = backfill_frames(grouped, (*PATH, "group_no", "block"), base, cycles)
+    with in_zone(rows.sparkSession, zone):
+        grouped = rows.select("*", blocks).selectExpr("*", BLOCK_KEY)
+    frames = backfill_frames(grouped, (*PATH, "group_no", "block_key"), base, cycles)
     frames = frames.withColumn("group_name", F.get(F.lit(list(groups)), "group_no"))
     return with_forecast(cycle_windows(frames, base, cycles), model)
 

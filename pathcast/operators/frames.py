@@ -10,16 +10,16 @@ hourly service would need thousands of runs for is framed in one pass.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pathcast.functions.calendar import HOUR
-from pathcast.operators.ordered import OrderedSeries
+from pathcast.operators.ordered import OrderedSeries, number_rows
 from pathcast.operators.sets import SetSeries
-from pathcast.operators.state import with_state
-from pathcast.terms import BASE, CYCLES, PATH, TIME_ORDER, Mode
+from pathcast.operators.state import AFTER_FRONTIER, rows_of, series_phases
+from pathcast.session import materialize
+from pathcast.terms import BASE, BLOCK_OF_KEY, CYCLES, PATH, SERIES_KEY, TIME_ORDER, Mode
 
 # The arrays of a frame, and the column that each collects. Being separate columns, those that a
 # job doesn't use are never computed.
@@ -104,39 +104,70 @@ def backfill_frames(
     return _origins(framed, cycles)
 
 
+def due_series(data: SetSeries, mode: Mode, base: int = BASE) -> tuple[DataFrame, int]:
+    """The series that a step in ``mode`` takes on, with ``phase`` and ``row_no``, and how many."""
+    due = series_phases(data, base).where(F.col("phase").isin(*mode.phases))
+    due = due.select(*SERIES_KEY, "block", "phase", "frontier_time", "frontier_id")
+    return number_rows(due, ("set_id", "src_id", "dst_id", "block"))
+
+
 def due_frames(
-    data: SetSeries,
-    mode: Mode = Mode.CATCHUP,
-    base: int = BASE,
-    cycles: int = CYCLES,
-    drain: bool = False,
+    data: SetSeries, due: DataFrame, count: int, base: int = BASE, cycles: int = CYCLES
 ) -> DataFrame:
-    """The frame of each series that a step in ``mode`` takes on, with its ``phase``.
+    """The next frame of each of the ``count`` ``due_series``.
 
     A series starts at row ``base`` and later continues from its frontier: rows beyond that are
-    targets, never inputs. With ``drain``, it goes on until no backlog is left, and ``run_no``
-    numbers its frames.
+    targets, never inputs. Of each input partition, Spark shuffles only the few rows on either side
+    of a due series' frontier, however long the series is.
+    """
+    near = ("row_no", *SERIES_KEY, "archive_id", "phase")
+    # The complement reverses the order of integers and, unlike negation, cannot overflow.
+    outwards = (F.expr(f"IF(covered, ~{name}, {name})") for name in TIME_ORDER)
+    distance = F.row_number().over(Window.partitionBy("row_no", "covered").orderBy(*outwards))
+    series = (
+        rows_of(data, due.drop("block"), count)
+        .selectExpr("*", f"phase IN ('latest', 'catchup') AND NOT ({AFTER_FRONTIER}) AS covered")
+        .withColumn("distance", distance)
+        .where(f"distance <= {base + cycles}")
+        .groupBy(*near)
+        .agg(
+            F.sort_array(F.collect_list(F.struct(*TIME_ORDER, "measure"))).alias("points"),
+            F.expr(f"int(coalesce(nullif(count_if(covered), 0), {base})) AS origin"),
+        )
+    )
+    history = f"greatest(origin - {base}, 0) + 1, least(origin, {base})"
+    return series.selectExpr(
+        *near,
+        BLOCK_OF_KEY,
+        "1L AS run_no",
+        "element_at(points, origin).measurement_id AS origin_id",
+        "element_at(points, origin).unix_time AS origin_time",
+        *(f"slice(points.{column}, {history}) AS {name}" for name, column in HISTORY.items()),
+        *(f"slice(points.{col}, origin + 1, {cycles}) AS {name}" for name, col in TARGETS.items()),
+    )
+
+
+def drained_frames(
+    data: SetSeries, due: DataFrame, count: int, base: int = BASE, cycles: int = CYCLES
+) -> DataFrame:
+    """``due_frames`` and all that follow until no backlog is left, numbered by ``run_no``.
+
+    Only the rows from the first frame's history on are sorted.
     """
-    if drain:
-        # Each set counts its origins from its own frontier, so it needs a window of its own.
-        data = replace(data, shared=False)
-    series = data.ordered(before=base - 1, after=cycles)
-    long_enough = series.numbered(series.rows, n_new="is_new").where(f"n_rows >= {base}")
-    rows = data.with_frontiers(series, long_enough)
-    if not drain:
-        # Frames are costly, so first drop the rows that are near no set's possible origin.
-        possible = f"pos = {base} OR array_contains(map_values(frontier_id_by_set), measurement_id)"
-        within_reach = series.window.rowsBetween(Window.unboundedPreceding, base - 1)
-        nearest = F.max(F.expr(f"IF({possible}, pos, NULL)")).over(within_reach)
-        rows = rows.withColumn("nearest", nearest).where(f"pos <= nearest + {cycles}")
-    rows = data.for_each_set(_with_frames(rows, series.window, base, cycles))
-    from_scratch = f"frontier_id IS NULL OR n_rows = {base}"
-    start = F.expr(f"IF(IF({from_scratch}, pos = {base}, measurement_id = frontier_id), pos, NULL)")
-    framed = series.running_max(rows, "start", start) if drain else rows.withColumn("start", start)
-    frames = _origins(framed, cycles).selectExpr(
-        "*", "n_rows - start AS backlog", f"(origin_pos - start) DIV {cycles} + 1 AS run_no"
+    starts = due_frames(data, due, count, base, cycles).selectExpr(
+        *SERIES_KEY,
+        "phase",
+        "history_times[0] AS from_time",
+        "history_ids[0] AS from_id",
+        "size(history) AS start",
     )
-    return with_state(frames, base).where(F.col("phase").isin(*mode.phases))
+    rows = rows_of(data, materialize(starts), count)
+    rows = rows.where("(unix_time, measurement_id) >= (from_time, from_id)")
+    rows = materialize(rows.drop("from_time", "from_id"))
+    series = OrderedSeries(rows, SERIES_KEY, TIME_ORDER, before=base - 1, after=cycles)
+    framed = _with_frames(series.numbered(series.rows), series.window, base, cycles)
+    run_no = f"(origin_pos - start) DIV {cycles} + 1 AS run_no"
+    return _origins(framed, cycles).selectExpr("*", BLOCK_OF_KEY, run_no)
 
 
 def scheduled_windows(

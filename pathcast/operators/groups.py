@@ -1,8 +1,11 @@
-"""Groups: user-written SQL clauses that put each ``unix_time`` into a block, in UTC."""
+"""Groups: user-written SQL clauses that put each ``unix_time`` into a block.
+
+Clauses are evaluated in UTC unless a run names another zone. Null is a block like any other.
+"""
 
 import logging
 import re
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,11 +14,12 @@ from pathcast.errors import EXPRESSION_ERRORS, first_line
 from pathcast.functions.calendar import calendar_fields
 from pathcast.functions.text import series_label
 from pathcast.operators.archive import readings
-from pathcast.session import in_utc
+from pathcast.session import in_utc, in_zone
 from pathcast.terms import BASE, PATH
 
 log = logging.getLogger(__name__)
 
+REGISTRY_ROWS_SETTING = "spark.pathcast.maxRegistryRows"
 MAX_REGISTRY_ROWS = 10_000
 
 _FIELD_OF_FORMATTED_TIME = re.compile(
@@ -27,14 +31,15 @@ _FIELD_OF_FORMATTED_TIME = re.compile(
 
 def collect_registry(registry: DataFrame) -> list[Row]:
     """The rows of a registry. Its clauses become part of a query plan, so it has to be small."""
-    rows = registry.limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"a registry can have at most {MAX_REGISTRY_ROWS} rows")
+    most = int(registry.sparkSession.conf.get(REGISTRY_ROWS_SETTING, str(MAX_REGISTRY_ROWS)))
+    rows = registry.limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"a registry has over {most} rows; raise {REGISTRY_ROWS_SETTING}")
     return sorted(rows, key=lambda row: row[0])
 
 
 def block_of(clause: str) -> Column:
-    """A clause as a column. Use it inside ``in_utc``.
+    """A clause as a column. Use it inside ``in_zone`` or ``in_utc``.
 
     ``HOUR(FROM_UNIXTIME(unix_time))`` and its like would print every time and parse it again, so
     they take their field from the timestamp directly.
@@ -43,7 +48,19 @@ def block_of(clause: str) -> Column:
     return F.expr(direct).cast("int")
 
 
-def failing_clauses[K: Hashable](rows: DataFrame, clauses: Mapping[K, str]) -> dict[K, str]:
+def clause_trial(rows: DataFrame, clauses: Iterable[str], zone: str = "UTC") -> DataFrame:
+    """One row that needs every clause on every time. A malformed clause fails here already."""
+    tallies = (
+        F.struct(F.lit(clause), F.count_if(block_of(clause).isNull()), F.max(block_of(clause)))
+        for clause in sorted(set(clauses))
+    )
+    with in_zone(rows.sparkSession, zone):
+        return rows.select("unix_time").agg(F.array(*tallies).alias("tallies"))
+
+
+def failing_clauses[K: Hashable](
+    rows: DataFrame, clauses: Mapping[K, str], zone: str = "UTC"
+) -> dict[K, str]:
     """The error of each clause that cannot be evaluated on the times in ``rows``.
 
     A clause can be well-formed and still divide by zero on one row, so it is tried on the data.
@@ -52,12 +69,15 @@ def failing_clauses[K: Hashable](rows: DataFrame, clauses: Mapping[K, str]) -> d
     if not clauses:
         return {}
     try:
-        _evaluate(rows, sorted(set(clauses.values())))
+        (trial,) = clause_trial(rows, clauses.values(), zone).collect()
     except EXPRESSION_ERRORS as error:
         if len(clauses) == 1:
             return dict.fromkeys(clauses, first_line(error))
-        singly = (failing_clauses(rows, {key: clause}) for key, clause in clauses.items())
+        singly = (failing_clauses(rows, {key: clause}, zone) for key, clause in clauses.items())
         return {key: message for failure in singly for key, message in failure.items()}
+    for clause, blockless, _ in trial.tallies:
+        if blockless:
+            log.warning("%r gives no block for %d rows, which share a null one", clause, blockless)
     return {}
 
 
@@ -105,19 +125,6 @@ def clause_agreement(measurements: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _evaluate(rows: DataFrame, clauses: Sequence[str]) -> None:
-    """Evaluate the clauses on every row, and report those that leave rows without a block."""
-    tallies = (
-        F.struct(F.max(block), (F.count("*") - F.count(block)).alias("blockless"))
-        for block in map(block_of, clauses)
-    )
-    with in_utc(rows.sparkSession):
-        (tallied,) = rows.select("unix_time").agg(*tallies).collect()
-    for clause, tally in zip(clauses, tallied, strict=True):
-        if tally.blockless:
-            log.warning("the clause %r gives no block for %d rows", clause, tally.blockless)
-
-
 def _usable_groups(measurements: DataFrame, groups: DataFrame) -> list[Row]:
     listed = collect_registry(groups.select("group_id", "clause", "time_block"))
     failing = failing_clauses(measurements, {group.group_id: group.clause for group in listed})

@@ -15,15 +15,21 @@ from pathcast.session import parallelism
 SAMPLES_PER_SALT = 16
 
 
-def look_up(rows: DataFrame, *tables: tuple[DataFrame, Sequence[str]], vary: str) -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    *tables: tuple[DataFrame, Sequence[str]],
+    vary: str,
+    like: DataFrame | None = None,
+) -> DataFrame:
     """Left-join each table, which must have one row per key, on its key columns.
 
     Tables within Spark's broadcast limit are joined as they are. Beyond it, one sample of
-    ``rows`` finds the busy keys. Their rows are dealt out by a hash of the SQL expressions
-    ``vary``, which must differ within such a key, and only their table rows are copied.
+    ``rows``, or of a cheaper table ``like`` them, finds the busy keys. Their rows are dealt out by
+    a hash of the SQL expressions ``vary``, which must differ within such a key, and only their
+    table rows are copied.
     """
-    large = [key for table, key in tables if not _fits_broadcast(table)]
-    busy = _busy_keys(rows, large) if large else None
+    large = [key for table, key in tables if not fits_broadcast(table)]
+    busy = _busy_keys(rows if like is None else like, large) if large else None
     for table, key in tables:
         if busy is None or key not in large:
             rows = rows.join(table, list(key), "left")
@@ -34,6 +40,30 @@ def look_up(rows: DataFrame, *tables: tuple[DataFrame, Sequence[str]], vary: str
     return rows
 
 
+def matched_with(
+    rows: DataFrame, table: DataFrame, count: int, key: Sequence[str], vary: str
+) -> DataFrame:
+    """Inner-join a table of ``count`` rows of numbers, one per ``key``.
+
+    If that many fit Spark's broadcast limit, ``rows`` are not shuffled at all.
+    """
+    if 8 * len(table.columns) * count <= _broadcast_limit(table):
+        return rows.join(F.broadcast(table), list(key))
+    marked = table.withColumn("_found", F.lit(True))
+    return look_up(rows, (marked, key), vary=vary).where("_found").drop("_found")
+
+
+def with_measurement(
+    links: DataFrame, measurements: DataFrame, forecast_map: DataFrame | None = None
+) -> DataFrame:
+    """Add the columns of each link's measurement; they are null if it doesn't exist.
+
+    Faulty runs have linked many forecasts to one placeholder id, so this is a ``look_up``. Give the
+    whole ``forecast_map`` if ``links`` are a costly selection from it.
+    """
+    return look_up(links, (measurements, ["measurement_id"]), vary="forecast_id", like=forecast_map)
+
+
 def having_key_in(rows: DataFrame, keys: DataFrame, vary: str) -> DataFrame:
     """The ``rows`` that agree with some row of ``keys`` in all its columns, by ``look_up``."""
     marked = keys.distinct().withColumn("_found", F.lit(True))
@@ -48,10 +78,14 @@ def broadcast_if_few(table: DataFrame, most: int = 100_000) -> DataFrame:
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= _broadcast_limit(table)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _busy_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame | None:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pathcast.operators.lookup import with_measurement
 from pathcast.operators.ordered import OrderedSeries
-from pathcast.operators.sets import SetSeries
+from pathcast.operators.sets import SetSeries, in_series
 from pathcast.session import materialize
 from pathcast.terms import SERIES, SHARED_SERIES
 
@@ -17,7 +18,8 @@ def forecast_actuals(
         "measurement_id", "unix_time", "test_date", "coalesce(measure, 0D) AS actual"
     )
     return (
-        forecast_map.join(actuals, "measurement_id")
+        with_measurement(forecast_map, actuals)
+        .where("unix_time IS NOT NULL")
         .join(forecasts, "forecast_id")
         .withColumn("miss", F.expr("fcast - actual"))
     )
@@ -68,20 +70,19 @@ def settle(forecasts: DataFrame) -> DataFrame:
 
 def pending_outside(forecasts: DataFrame, refitted: DataFrame) -> DataFrame:
     """The pending forecasts that stay, because their series is not among ``refitted``."""
-    return forecasts.where("is_new").join(refitted, list(SERIES), "left_anti")
+    return in_series(forecasts.where("is_new"), refitted, "left_anti")
 
 
-def advance_frontiers(frontiers: DataFrame, made: DataFrame) -> DataFrame:
-    """The frontiers after a step, whose matches all lie beyond the old ones."""
+def frontier_moves(made: DataFrame) -> DataFrame:
+    """The frontiers of a step's own matches, which all lie beyond the earlier ones."""
     matches = made.where("NOT is_new").selectExpr(
         *SERIES, "matched_time AS frontier_time", "measurement_id AS frontier_id", "1L AS n_matched"
     )
-    return (
-        frontiers.unionByName(matches)
-        .groupBy(*SERIES)
-        .agg(
-            F.max(F.struct("frontier_time", "frontier_id")).alias("last"),
-            F.sum("n_matched").alias("n_matched"),
-        )
-        .select(*SERIES, "last.*", "n_matched")
-    )
+    return merge_frontiers(matches)
+
+
+def merge_frontiers(moves: DataFrame) -> DataFrame:
+    """One frontier per series, from any number of frontiers over different matches."""
+    last = F.max(F.struct("frontier_time", "frontier_id")).alias("last")
+    merged = moves.groupBy(*SERIES).agg(last, F.sum("n_matched").alias("n_matched"))
+    return merged.select(*SERIES, "last.frontier_id", "last.frontier_time", "n_matched")

@@ -97,25 +97,25 @@ class OrderedSeries:
 
     def running_count(self, rows: DataFrame, name: str, condition: str) -> DataFrame:
         """Add the number of the series' rows so far that meet the SQL ``condition``."""
-        step = F.expr(f"IF({condition}, 1L, 0L)")
-        return self._running(rows, name, step, F.sum, f"{name} + coalesce(_carried, 0)")
+        return self.running_sum(rows, name, F.expr(f"IF({condition}, 1L, 0L)"))
+
+    def running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the sum of ``value`` over the series' rows so far."""
+        return self._running(rows, name, value, F.sum, f"{name} + coalesce(_carried, 0)")
 
     def running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the greatest ``value`` among the series' rows so far."""
         return self._running(rows, name, value, F.max, f"greatest({name}, _carried)")
 
     def attach(self, rows: DataFrame, per_series: DataFrame) -> DataFrame:
-        """Left-join a table of one row per series, slice by slice, on the windows' shuffle.
-
-        A hash join keeps the rows sorted for further windows, which a merge join would not.
-        """
+        """Left-join a table of one row per series, slice by slice, on the windows' shuffle."""
         if self._cuts is None:
-            return rows.join(per_series.hint("shuffle_hash"), self._key, "left")
+            return rows.join(per_series, self._key, "left")
         extents = self._cuts.selectExpr(*self._key, "size(_marks) DIV 3 + 1 AS _slices")
         slices = F.explode(F.expr("coalesce(sequence(1, CAST(_slices AS INT)), array(0))"))
         copies = per_series.join(F.broadcast(extents), self._key, "left")
         copies = copies.withColumn("slice", slices).drop("_slices")
-        return rows.join(copies.hint("shuffle_hash"), self._slice_key, "left")
+        return rows.join(copies, self._slice_key, "left")
 
     def _running(
         self,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pathcast.functions.units import throughput_index, worth_hours
 from pathcast.models.named import with_forecast
 from pathcast.operators.frames import latest_points
+from pathcast.operators.lookup import with_measurement
 from pathcast.operators.nodes import with_end_names
 from pathcast.operators.ordered import OrderedSeries
 from pathcast.operators.sets import ForecastSet
@@ -47,13 +48,8 @@ def with_dated_time(
     current: DataFrame, forecast_map: DataFrame, measurements: DataFrame
 ) -> DataFrame:
     """Add ``dated_time``, of the latest measurement linked to ``dating_id``; null without one."""
-    links = forecast_map.selectExpr("forecast_id AS dating_id", "measurement_id")
-    times = (
-        links.join(current, "dating_id", "left_semi")
-        .join(measurements, "measurement_id")
-        .groupBy("dating_id")
-        .agg(F.max("unix_time").alias("dated_time"))
-    )
+    linked = _dating_times(current.select("dating_id"), forecast_map, measurements)
+    times = linked.groupBy("dating_id").agg(F.max("unix_time").alias("dated_time"))
     return current.join(times, "dating_id", "left")
 
 
@@ -61,11 +57,9 @@ def dated_forecasts(
     forecasts: DataFrame, forecast_map: DataFrame, measurements: DataFrame, key: Sequence[str]
 ) -> DataFrame:
     """Per ``key`` whose current forecast can be dated: its ``fcast`` and that ``unix_time``."""
-    links = forecast_map.selectExpr("forecast_id AS dating_id", "measurement_id")
+    current = current_forecasts(forecasts, key).drop("forecast_id")
     return (
-        current_forecasts(forecasts, key)
-        .join(links, "dating_id")
-        .join(measurements.select("measurement_id", "unix_time"), "measurement_id")
+        _dating_times(current, forecast_map, measurements)
         .groupBy(*key)
         .agg(F.max("fcast").alias("fcast"), F.max("unix_time").alias("unix_time"))
     )
@@ -152,3 +146,10 @@ def json_document_lines(lines: DataFrame, titles: DataFrame) -> DataFrame:
     return lines.unionByName(empty, allowMissingColumns=True).selectExpr(
         "set_id", "coalesce(line_no, 1) AS line_no", f"{text} AS line_text"
     )
+
+
+def _dating_times(current: DataFrame, forecast_map: DataFrame, measurements: DataFrame) -> DataFrame:
+    """Each row once for every measurement linked to its ``dating_id``, with that ``unix_time``."""
+    links = current.join(forecast_map, F.col("dating_id") == F.col("forecast_id"))
+    times = measurements.select("measurement_id", "unix_time")
+    return with_measurement(links, times, forecast_map).where("unix_time IS NOT NULL")

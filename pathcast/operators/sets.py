@@ -1,7 +1,6 @@
 """Forecast sets, and the series into which they divide an archive.
 
-All sets are handled in one plan. A row for which a clause gives null has no block, and so is in
-no series of that set.
+All sets are handled in one plan. The rows of a path for which a clause gives null are a series too.
 """
 
 import logging
@@ -14,13 +13,27 @@ from pyspark.sql import functions as F
 
 from pathcast.operators.archive import readings
 from pathcast.operators.groups import block_of, collect_registry, failing_clauses
+from pathcast.operators.lookup import with_measurement
 from pathcast.operators.ordered import OrderedSeries
-from pathcast.session import in_utc
-from pathcast.terms import SERIES, SHARED_SERIES, TIME_ORDER
+from pathcast.session import in_zone
+from pathcast.terms import (
+    BLOCK_KEY,
+    BLOCK_OF_KEY,
+    PATH,
+    SERIES,
+    SERIES_KEY,
+    SHARED_SERIES,
+    TIME_ORDER,
+)
 
 log = logging.getLogger(__name__)
 
-_FRONTIER_COLUMNS = ("frontier_time", "frontier_id", "n_matched")
+_FRONTIER_COLUMNS = ("frontier_time", "frontier_id")
+
+
+def place_in_order(unix_time: str, measurement_id: str) -> str:
+    """SQL for one number that sorts as the pair does. Unlike a struct's, its maximum needs no sort."""
+    return f"{unix_time} * {2**64}BD + {measurement_id}"
 
 
 @dataclass(frozen=True)
@@ -43,15 +56,17 @@ def collect_sets(catalog: DataFrame) -> list[ForecastSet]:
     return [ForecastSet(*row) for row in collect_registry(catalog.selectExpr(*columns))]
 
 
-def usable_sets(rows: DataFrame, sets: Sequence[ForecastSet]) -> list[ForecastSet]:
+def usable_sets(
+    rows: DataFrame, sets: Sequence[ForecastSet], zone: str = "UTC"
+) -> list[ForecastSet]:
     """The sets whose clause can be evaluated on their archive's rows; the rest are reported."""
-    suspect = failing_clauses(rows, {one.clause: one.clause for one in sets})
+    suspect = failing_clauses(rows, {one.clause: one.clause for one in sets}, zone)
     usable = []
     for one in sets:
         failure = None
         if one.clause in suspect:
             own_rows = rows.where(F.col("archive_id") == one.archive_id)
-            failure = failing_clauses(own_rows, {one: one.clause}).get(one)
+            failure = failing_clauses(own_rows, {one: one.clause}, zone).get(one)
         if failure is None:
             usable.append(one)
         else:
@@ -64,43 +79,39 @@ def of_sets(rows: DataFrame, sets: Iterable[ForecastSet]) -> DataFrame:
     return rows.where(F.col("set_id").isin([one.set_id for one in sets]))
 
 
+def by_series_key(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``block_key`` in place of ``block``, ready for a join on ``SERIES_KEY``."""
+    return rows.selectExpr("* EXCEPT (block)", BLOCK_KEY)
+
+
+def in_series(rows: DataFrame, series: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` that belong to one of ``series`` or, with ``left_anti``, to none."""
+    keyed = rows.selectExpr("*", BLOCK_KEY).join(by_series_key(series), list(SERIES_KEY), how)
+    return keyed.select(rows.columns)
+
+
 def set_attribute(sets: Sequence[ForecastSet], name: str) -> Column:
     """An attribute of the set in each row's ``set_id``; null for other sets."""
     entries = (F.lit(item) for one in sets for item in (one.set_id, getattr(one, name)))
     return F.create_map(*entries)[F.col("set_id")] if sets else F.lit(None)
 
 
-def per_set(rows: DataFrame, sets: Sequence[ForecastSet]) -> DataFrame:
+def per_set(rows: DataFrame, sets: Sequence[ForecastSet], zone: str = "UTC") -> DataFrame:
     """Each row once per set of its archive, with ``set_id`` and ``block``."""
     set_id = _each("archive_id", ((one.archive_id, one.set_id) for one in sets))
-    return with_set_block(rows.withColumn("set_id", set_id), sets)
-
-
-def with_set_block(rows: DataFrame, sets: Sequence[ForecastSet]) -> DataFrame:
-    """Add the ``block`` of each row under its ``set_id``; drop rows that are not of that set."""
-    set_ids = defaultdict(lambda: defaultdict(list))
-    for one in sets:
-        set_ids[one.clause][one.archive_id].append(str(one.set_id))
-    block = F.lit(None).cast("int")
-    for clause, by_archive in set_ids.items():
-        applies = " OR ".join(
-            f"archive_id = {archive_id} AND set_id IN ({', '.join(ids)})"
-            for archive_id, ids in by_archive.items()
-        )
-        block = F.when(F.expr(applies), block_of(clause)).otherwise(block)
-    with in_utc(rows.sparkSession):
-        return rows.withColumn("block", block).where("block IS NOT NULL")
+    return _with_set_block(rows.withColumn("set_id", set_id), sets, zone)
 
 
 @dataclass(frozen=True)
 class SetSeries:
     """The series of some usable sets, and how far stored forecasts have covered them.
 
-    Sets with the same archive and clause share their series, unless ``shared`` is off. These are
-    shuffled and sorted once, under the key ``SHARED_SERIES``, and only then copied for each set.
-    So one more model on an existing grouping costs no further shuffle of the archive.
+    Sets with the same archive and clause share their series. These are counted or sorted once,
+    under the key ``SHARED_SERIES``, and only then copied for each set. So one more model on an
+    existing grouping costs no further shuffle of the archive.
 
-    An up-to-date ``frontier_index`` spares ``frontiers`` its join of all links ever made.
+    An up-to-date ``frontier_index`` spares ``frontiers`` its join of all links ever made, and
+    ``counted`` spares ``sizes`` its scan. Clauses are evaluated in the time zone ``zone``.
     """
 
     measurements: DataFrame
@@ -108,43 +119,56 @@ class SetSeries:
     forecast_map: DataFrame
     sets: Sequence[ForecastSet]
     frontier_index: DataFrame | None = None
-    shared: bool = True
+    zone: str = "UTC"
+    counted: DataFrame | None = None
 
     def rows(self) -> DataFrame:
         """Every measurement in every shared series that it belongs to."""
         leads = list(dict.fromkeys(self._leads().values()))
-        rows = per_set(readings(self.measurements, "is_new"), leads)
-        return rows.withColumnRenamed("set_id", "lead_id")
+        rows = per_set(readings(self.measurements, "is_new"), leads, self.zone)
+        return rows.selectExpr("* EXCEPT (set_id, block)", "set_id AS lead_id", BLOCK_KEY)
+
+    def sizes(self) -> DataFrame:
+        """Per shared series: ``n_rows``, ``n_new`` and the ``place_in_order`` of its ``newest``."""
+        if self.counted is not None:
+            return self.counted
+        return self.rows().groupBy(*SHARED_SERIES).agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("is_new").alias("n_new"),
+            F.expr(f"max({place_in_order(*TIME_ORDER)}) AS newest"),
+        )
 
     def ordered(self, before: int = 0, after: int = 0) -> OrderedSeries:
         """The ``rows`` in time order, ready for windows of that reach."""
         return OrderedSeries(self.rows(), SHARED_SERIES, TIME_ORDER, before, after)
 
     def with_lead(self, rows: DataFrame) -> DataFrame:
-        """Add the ``lead_id`` of each row's ``set_id``; drop the rows of other sets."""
+        """Add the shared series' key to rows with ``set_id`` and ``block``; drop other sets."""
         pairs = ((set_id, lead.set_id) for set_id, lead in self._leads().items())
-        return rows.withColumn("lead_id", _each("set_id", pairs))
+        return rows.withColumn("lead_id", _each("set_id", pairs)).selectExpr("*", BLOCK_KEY)
 
     def for_each_set(self, rows: DataFrame) -> DataFrame:
-        """Each row once per ``set_id`` that shares it, with that set's frontier if attached."""
+        """Each row once per ``set_id`` that shares it, with ``block`` and any attached frontier."""
         pairs = ((lead.set_id, set_id) for set_id, lead in self._leads().items())
         attached = (name for name in _FRONTIER_COLUMNS if f"{name}_by_set" in rows.columns)
         return rows.withColumn("set_id", _each("lead_id", pairs)).selectExpr(
-            "*", *(f"{name}_by_set[set_id] AS {name}" for name in attached)
+            "*", BLOCK_OF_KEY, *(f"{name}_by_set[set_id] AS {name}" for name in attached)
         )
 
     def links(self) -> DataFrame:
-        """``set_id`` and ``measurement_id`` of each link to a forecast of these sets."""
-        own = of_sets(self.forecasts, self.sets)
-        return self.forecast_map.join(own, "forecast_id").select("set_id", "measurement_id")
+        """``set_id``, ``forecast_id`` and ``measurement_id`` of each link of these sets."""
+        own = of_sets(self.forecasts, self.sets).select("set_id", "forecast_id")
+        return self.forecast_map.select("forecast_id", "measurement_id").join(own, "forecast_id")
 
     def frontiers(self) -> DataFrame:
         """Per series with a linked row: the last such row, and ``n_matched``, their number."""
         if self.frontier_index is not None:
             return of_sets(self.frontier_index, self.sets)
-        linked = self.measurements.join(self.links(), "measurement_id")
+        placed = self.measurements.select(*PATH, *TIME_ORDER)
+        linked = with_measurement(self.links(), placed, self.forecast_map)
+        in_own_archive = F.col("archive_id") == set_attribute(self.sets, "archive_id")
         return (
-            with_set_block(linked, self.sets)
+            _with_set_block(linked.where(in_own_archive), self.sets, self.zone)
             .groupBy(*SERIES)
             .agg(
                 F.max("unix_time").alias("frontier_time"),
@@ -164,10 +188,19 @@ class SetSeries:
 
     def _leads(self) -> dict[int, ForecastSet]:
         first: dict[tuple[int, str], ForecastSet] = {}
-        return {
-            one.set_id: first.setdefault((one.archive_id, one.clause), one) if self.shared else one
-            for one in self.sets
-        }
+        return {one.set_id: first.setdefault((one.archive_id, one.clause), one) for one in self.sets}
+
+
+def _with_set_block(rows: DataFrame, sets: Sequence[ForecastSet], zone: str) -> DataFrame:
+    """Add the ``block`` of each row under the clause of its ``set_id``."""
+    set_ids = defaultdict(list)
+    for one in sets:
+        set_ids[one.clause].append(one.set_id)
+    block = F.lit(None).cast("int")
+    for clause, ids in set_ids.items():
+        block = F.when(F.col("set_id").isin(ids), block_of(clause)).otherwise(block)
+    with in_zone(rows.sparkSession, zone):
+        return rows.withColumn("block", block)
 
 
 def _each(column: str, pairs: Iterable[tuple[int, int]]) -> Column:

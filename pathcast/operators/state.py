@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pathcast.operators.lookup import look_up
+from pathcast.operators.archive import readings
+from pathcast.operators.lookup import look_up, matched_with
 from pathcast.operators.nodes import ENDS, with_node_ids
-from pathcast.operators.sets import ForecastSet, SetSeries, per_set
-from pathcast.terms import BASE, SERIES, Mode
+from pathcast.operators.sets import ForecastSet, SetSeries, by_series_key, per_set, place_in_order
+from pathcast.session import materialize
+from pathcast.terms import BASE, BLOCK_KEY, SERIES_KEY, Mode
 
 # The states in which a series is due a forecast, and the phase of a run that handles each.
 PHASE = """CASE series_state WHEN 'ready' THEN 'first' WHEN 'missed' THEN 'missed'
@@ -22,38 +24,54 @@ PHASE_COUNTS = {
     "n_caught_up": ("catchup",),
 }
 
-_AFTER_FRONTIER = (
+AFTER_FRONTIER = (
     "unix_time > frontier_time OR (unix_time = frontier_time AND measurement_id > frontier_id)"
 )
 
 
-def with_state(series: DataFrame, base: int) -> DataFrame:
-    """Add ``series_state`` and ``phase``, from the counts, the frontier and the ``backlog``."""
+def series_phases(data: SetSeries, base: int = BASE) -> DataFrame:
+    """One row per series: its size, new and unmatched rows, frontier, state and ``phase``.
+
+    The measurements are aggregated before they are shuffled; frontiers join one row per series.
+    """
     state = f"""CASE WHEN n_rows < {base} THEN 'short'
                      WHEN n_rows = {base} THEN IF(n_new > 0, 'ready', 'parked')
                      WHEN frontier_id IS NULL THEN 'missed'
                      WHEN n_new > 0 THEN 'live'
-                     WHEN backlog > 0 THEN 'behind'
+                     WHEN has_backlog THEN 'behind'
                      ELSE 'current' END"""
-    return series.selectExpr("*", f"{state} AS series_state").selectExpr("*", f"{PHASE} AS phase")
+    return (
+        data.for_each_set(data.sizes())
+        .join(by_series_key(data.frontiers()), list(SERIES_KEY), "left")
+        .selectExpr(
+            "* EXCEPT (newest, n_matched)",
+            "n_rows - coalesce(n_matched, 0) AS n_unmatched",
+            f"newest > {place_in_order('frontier_time', 'frontier_id')} AS has_backlog",
+            f"{state} AS series_state",
+            f"{PHASE} AS phase",
+        )
+    )
 
 
 def series_states(data: SetSeries, base: int = BASE) -> DataFrame:
-    """One row per series: its size, new and unmatched rows, frontier, backlog and state."""
-    series = data.ordered()
-    counts = (
-        data.for_each_set(data.with_frontiers(series, series.rows))
-        .groupBy(*SERIES)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if("is_new").alias("n_new"),
-            F.expr("count(*) - coalesce(max(n_matched), 0) AS n_unmatched"),
-            F.max("frontier_id").alias("frontier_id"),
-            F.max("frontier_time").alias("frontier_time"),
-            F.expr(f"sum(CAST({_AFTER_FRONTIER} AS INT)) AS backlog"),
-        )
+    """``series_phases`` with the ``backlog``, the number of rows beyond the frontier."""
+    phases = materialize(series_phases(data, base))
+    behind = phases.where("has_backlog")
+    backlogs = (
+        rows_of(data, behind.select(*SERIES_KEY, "frontier_time", "frontier_id"), behind.count())
+        .where(AFTER_FRONTIER)
+        .groupBy(*SERIES_KEY)
+        .agg(F.count("*").alias("backlog"))
+    )
+    return phases.join(backlogs, list(SERIES_KEY), "left").withColumn(
+        "backlog", F.expr("IF(NOT has_backlog, 0, backlog)")
     )
-    return with_state(counts, base)
+
+
+def rows_of(data: SetSeries, series: DataFrame, count: int) -> DataFrame:
+    """The measurements of ``count`` ``series``, each with the columns of its series."""
+    rows = by_series_key(per_set(readings(data.measurements), data.sets, data.zone))
+    return matched_with(rows, series, count, SERIES_KEY, vary="measurement_id")
 
 
 def phase_counts(series: DataFrame) -> DataFrame:
@@ -90,11 +108,11 @@ def unmatched_rows(data: SetSeries, base: int = BASE) -> DataFrame:
     """
     series = data.ordered()
     reason = f"""CASE WHEN pos <= {base} THEN 'warm_up'
-                      WHEN NOT ({_AFTER_FRONTIER}) THEN 'passed' ELSE 'waiting' END"""
+                      WHEN NOT ({AFTER_FRONTIER}) THEN 'passed' ELSE 'waiting' END"""
     return (
         data.for_each_set(data.with_frontiers(series, series.numbered(series.rows)))
         .withColumn("reason", F.expr(reason))
-        .join(data.links().distinct(), ["measurement_id", "set_id"], "left_anti")
+        .join(data.links().drop("forecast_id").distinct(), ["measurement_id", "set_id"], "left_anti")
     )
 
 
@@ -121,5 +139,6 @@ def label_arrivals(
 ) -> DataFrame:
     """Each staged test once per set, with ``is_late`` if it lies behind its series' frontier."""
     arrivals = per_set(with_node_ids(tests, nodes, ENDS), sets)
-    located = look_up(arrivals, (frontiers, SERIES), vary="staging_id")
+    arrivals = arrivals.selectExpr("*", BLOCK_KEY)
+    located = look_up(arrivals, (by_series_key(frontiers), SERIES_KEY), vary="staging_id")
     return located.withColumn("is_late", F.expr("coalesce(unix_time < frontier_time, false)"))

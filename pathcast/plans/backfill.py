@@ -37,11 +37,12 @@ def rebuild(
     groups: Mapping[str, str] = backfill.STANDARD_GROUPS,
     base: int = BASE,
     cycles: int = CYCLES,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Replace the backfilled forecasts and their map, per archive and grouping; return them."""
     rows = readings(warehouse.read(MEASUREMENTS))
     with warehouse.transaction():
-        forecasts = settle(backfill.backfill_groups(rows, model, groups, base, cycles))
+        forecasts = settle(backfill.backfill_groups(rows, model, groups, base, cycles, zone))
         written = warehouse.replace(BACKFILL, forecasts)
         warehouse.replace(BACKFILL_MAP, written.where("NOT is_new"))
     return written

@@ -18,12 +18,12 @@ from pathcast.operators.ordered import number_rows
 from pathcast.operators.sets import ForecastSet, SetSeries, set_attribute
 from pathcast.plans import ingest, registry
 from pathcast.plans.ids import reserve_ids, with_new_ids
-from pathcast.plans.series import advance_index, index_frontiers, set_series
+from pathcast.plans.series import advance_index, counted_series, refresh_index, set_series
 from pathcast.session import materialize
 from pathcast.sources.drop_files import DropFolder
 from pathcast.sources.tables import FORECAST_MAP, FORECASTS, MEASUREMENTS, NEW_ROWS, Table
 from pathcast.sources.warehouse import Warehouse
-from pathcast.terms import BASE, CYCLES, Mode
+from pathcast.terms import BASE, CYCLES, SHARED_SERIES, Mode
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ RUN_FORECASTS = Table(
     "run_forecasts",
     f"{FORECASTS.ddl}, archive_id bigint, model_name string, run_no bigint, origin_id bigint,"
     " origin_time bigint, measurement_id bigint, matched_time bigint, actual double,"
-    " run_id string",
+    " map_id bigint, model_error string, run_id string",
     partition_by=("run_id",),
 )
 
@@ -45,7 +45,6 @@ _FRAME_ORDER = ("set_id", "src_id", "dst_id", "block", "run_no")
 _FRAME_COLUMNS = (
     *_FRAME_ORDER,
     "archive_id",
-    "phase",
     "origin_id",
     "origin_time",
     "history",
@@ -81,6 +80,7 @@ def roll(
     cycles: int = CYCLES,
     mode: Mode | str = Mode.DEFAULT,
     drain: bool = False,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Advance every due series by one step, and return all forecasts made under ``run_id``.
 
@@ -91,6 +91,8 @@ def roll(
         sets: The sets to run; all registered ones by default.
         model: A model to use in place of each set's own.
         drain: Go on until no series has a backlog, instead of taking one step.
+        zone: The time zone in which clauses give their blocks. Keep to one zone per set, because
+            stored forecasts keep the blocks that they were made under.
     """
     if not run_id:
         raise ValueError("a run needs an id")
@@ -98,8 +100,8 @@ def roll(
     with warehouse.transaction():
         wanted = registry.registered_sets(warehouse) if sets is None else sets
         finished = {line.set_id for line in _logged(warehouse, run_id)}
-        data = set_series(warehouse, [one for one in wanted if one.set_id not in finished])
-        if data.sets:
+        waiting = [one for one in wanted if one.set_id not in finished]
+        if waiting and (data := counted_series(warehouse, waiting, zone)).sets:
             _step(warehouse, data, _Run(run_id, model, base, cycles, mode, drain))
     return warehouse.read(RUN_FORECASTS, partitions=[run_id])
 
@@ -112,6 +114,7 @@ def generate(
     cycles: int = CYCLES,
     mode: Mode | str = Mode.CATCHUP,
     archive_ids: Collection[int] | None = None,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Step every enabled set with its own model, then mark the measurements as processed.
 
@@ -123,7 +126,7 @@ def generate(
         for one in registry.registered_sets(warehouse)
         if one.enabled and (archive_ids is None or one.archive_id in archive_ids)
     ]
-    made = roll(warehouse, run_id, enabled, base=base, cycles=cycles, mode=mode)
+    made = roll(warehouse, run_id, enabled, base=base, cycles=cycles, mode=mode, zone=zone)
     with warehouse.transaction():
         up_to_date = {
             line.set_id
@@ -145,6 +148,7 @@ def hourly_run(
     base: int = BASE,
     cycles: int = CYCLES,
     mode: Mode | str = Mode.CATCHUP,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Ingest the waiting files, then forecast; return the forecasts made.
 
@@ -159,7 +163,31 @@ def hourly_run(
         chosen = [known[name] for name in archives]
     if Mode(mode) is not Mode.CATCHUP_ONLY:
         ingest.ingest(warehouse, drop, chosen)
-    return generate(warehouse, run_id, base=base, cycles=cycles, mode=mode, archive_ids=chosen)
+    return generate(
+        warehouse, run_id, base=base, cycles=cycles, mode=mode, archive_ids=chosen, zone=zone
+    )
+
+
+def start_over(
+    warehouse: Warehouse,
+    zone: str = "UTC",
+    model: str | None = None,
+    base: int = BASE,
+    cycles: int = CYCLES,
+) -> DataFrame:
+    """Replace all stored forecasts and links by every set's whole history, and return it.
+
+    This is the way to move a warehouse to another time ``zone``. Flags are neither read nor changed.
+    """
+    with warehouse.transaction():
+        data = set_series(warehouse, zone=zone)
+        history = frames.backfill_frames(data.rows(), SHARED_SERIES, base, cycles)
+        history = data.for_each_set(history).withColumnRenamed("origin_pos", "run_no")
+        made = materialize(_forecasts(warehouse, data, *_numbered(history), model, base, cycles))
+        warehouse.replace(FORECASTS, made)
+        warehouse.replace(FORECAST_MAP, made.where("NOT is_new"))
+        refresh_index(warehouse)
+    return made
 
 
 def mark_processed(warehouse: Warehouse, archive_ids: Collection[int]) -> None:
@@ -172,49 +200,61 @@ def mark_processed(warehouse: Warehouse, archive_ids: Collection[int]) -> None:
         warehouse.replace(MEASUREMENTS, flagged.withColumn("is_new", still_new), NEW_ROWS)
 
 
-def settle_pending(warehouse: Warehouse) -> DataFrame:
+def settle_pending(warehouse: Warehouse, zone: str = "UTC") -> DataFrame:
     """Match the pending forecasts without refitting; return each with its outcome."""
     with warehouse.transaction():
-        data = set_series(warehouse)
+        data = set_series(warehouse, zone=zone)
         outcome = materialize(matching.match_pending(data))
         pair = ["forecast_id", "measurement_id"]
         links = outcome.where("NOT is_new").select(*pair).join(data.forecast_map, pair, "left_anti")
         warehouse.append(FORECAST_MAP, with_new_ids(warehouse, links, "map_id", pair))
         warehouse.replace(FORECASTS, outcome, NEW_ROWS)
-        if data.frontier_index is not None:
-            # These matches may repeat old ones, so they cannot just be added to the counts.
-            index_frontiers(warehouse)
+        # These matches may repeat old ones, so they cannot just be added to the counts.
+        refresh_index(warehouse)
     return outcome
 
 
 def _step(warehouse: Warehouse, data: SetSeries, run: _Run) -> None:
-    """Forecast the due frames, under ids that rise with origin and ``seq``, and store it all."""
-    due = frames.due_frames(data, run.mode, run.base, run.cycles, run.drain)
-    due, n_frames = number_rows(materialize(due.selectExpr(*_FRAME_COLUMNS)), _FRAME_ORDER)
-    last_forecast = reserve_ids(warehouse, "forecast_id", n_frames * run.cycles)
-    last_link = reserve_ids(warehouse, "map_id", n_frames * run.cycles)
-
-    windows = frames.cycle_windows(due, run.base, run.cycles)
-    made = matching.settle(with_set_forecasts(windows, data.sets, run.model)).withColumns(
-        {
-            "forecast_id": F.expr(f"{last_forecast} + (row_no - 1) * {run.cycles} + seq"),
-            "run_id": F.lit(run.id),
-            "base": F.lit(run.base),
-        }
-    )
-    made = warehouse.append(RUN_FORECASTS, made)
-    if failed := made.where("fcast IS NULL").count():
-        log.warning("run %s: %d forecasts are null because their model failed", run.id, failed)
+    """Forecast the frames of the due series, and store it all."""
+    refitted, count = frames.due_series(data, run.mode, run.base)
+    if run.drain:
+        due, count = _numbered(frames.drained_frames(data, refitted, count, run.base, run.cycles))
+    else:
+        due = frames.due_frames(data, refitted, count, run.base, run.cycles)
+    made = _forecasts(warehouse, data, due, count, run.model, run.base, run.cycles)
+    made = warehouse.append(RUN_FORECASTS, made.withColumn("run_id", F.lit(run.id)))
+    failed, error = made.where("fcast IS NULL").agg(F.count("*"), F.min("model_error")).first()
+    if failed:
+        log.warning("run %s: %d forecasts are null; one cause: %s", run.id, failed, error)
 
-    refitted = due.where("run_no = 1")
     kept = matching.pending_outside(warehouse.read(FORECASTS, NEW_ROWS), refitted)
     warehouse.replace(FORECASTS, kept.unionByName(FORECASTS.conform(made)), NEW_ROWS)
-    map_id = F.col("forecast_id") + (last_link - last_forecast)
-    warehouse.append(FORECAST_MAP, made.where("NOT is_new").withColumn("map_id", map_id))
-    advance_index(warehouse, refitted, made)
+    warehouse.append(FORECAST_MAP, made.where("NOT is_new"))
+    advance_index(warehouse, refitted, made, data.zone)
     _log_run(warehouse, run, data.sets, refitted)
 
 
+def _numbered(framed: DataFrame) -> tuple[DataFrame, int]:
+    return number_rows(materialize(framed.select(*_FRAME_COLUMNS)), _FRAME_ORDER)
+
+
+def _forecasts(
+    warehouse: Warehouse,
+    data: SetSeries,
+    framed: DataFrame,
+    count: int,
+    model: str | None,
+    base: int,
+    cycles: int,
+) -> DataFrame:
+    """The matched forecasts of ``count`` frames, under ids that rise with ``row_no`` and ``seq``."""
+    place = F.expr(f"(row_no - 1) * {cycles} + seq")
+    kinds = ("forecast_id", "map_id")
+    ids = {kind: place + reserve_ids(warehouse, kind, count * cycles) for kind in kinds}
+    windows = frames.cycle_windows(framed, base, cycles)
+    return matching.settle(with_set_forecasts(windows, data.sets, model)).withColumns(ids)
+
+
 def _log_run(
     warehouse: Warehouse, run: _Run, sets: Sequence[ForecastSet], refitted: DataFrame
 ) -> None:

@@ -9,12 +9,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from pathcast.operators.matching import advance_frontiers
-from pathcast.operators.sets import ForecastSet, SetSeries, usable_sets
+from pathcast.errors import EXPRESSION_ERRORS
+from pathcast.operators.groups import clause_trial
+from pathcast.operators.matching import frontier_moves, merge_frontiers
+from pathcast.operators.sets import ForecastSet, SetSeries, in_series, usable_sets
+from pathcast.plans.journal import Journal
 from pathcast.plans.registry import registered_sets
+from pathcast.session import in_zone, materialize
 from pathcast.sources.tables import FORECAST_MAP, FORECASTS, MEASUREMENTS, Table
 from pathcast.sources.warehouse import Warehouse
-from pathcast.terms import SERIES
 
 _SERIES = "set_id bigint, src_id bigint, dst_id bigint, block int"
 
@@ -25,34 +28,71 @@ FRONTIERS = Table(
 # such a forecast, and its link then no longer counts.
 LINKED_PENDING = Table("linked_pending", _SERIES)
 
+_INDEX = Journal(FRONTIERS, merge_frontiers)
+_INDEX_ZONE = "zone of the frontiers"
 
-def set_series(warehouse: Warehouse, sets: Sequence[ForecastSet] | None = None) -> SetSeries:
+
+def set_series(
+    warehouse: Warehouse, sets: Sequence[ForecastSet] | None = None, zone: str = "UTC"
+) -> SetSeries:
     """The stored series of ``sets``, or of all sets, less those whose clause fails."""
-    measurements = warehouse.read(MEASUREMENTS)
-    wanted = registered_sets(warehouse) if sets is None else sets
-    return SetSeries(
-        measurements,
-        warehouse.read(FORECASTS),
-        warehouse.read(FORECAST_MAP),
-        usable_sets(measurements, wanted),
-        warehouse.read(FRONTIERS) if warehouse.exists(FRONTIERS) else None,
-    )
-
-
-def index_frontiers(warehouse: Warehouse) -> DataFrame:
+    data = _untried(warehouse, sets, zone)
+    return replace(data, sets=usable_sets(data.measurements, data.sets, zone))
+
+
+def counted_series(
+    warehouse: Warehouse, sets: Sequence[ForecastSet] | None = None, zone: str = "UTC"
+) -> SetSeries:
+    """``set_series`` with its ``sizes`` computed. That scan doubles as the trial of the clauses."""
+    data = _untried(warehouse, sets, zone)
+    try:
+        clause_trial(data.measurements, (one.clause for one in data.sets), zone)
+        return replace(data, counted=materialize(data.sizes()))
+    except EXPRESSION_ERRORS:
+        data = set_series(warehouse, data.sets, zone)
+        return replace(data, counted=materialize(data.sizes()))
+
+
+def index_frontiers(warehouse: Warehouse, zone: str = "UTC") -> DataFrame:
     """Store and return every series' frontier. From then on, forecasting jobs keep it current."""
     with warehouse.transaction():
-        data = replace(set_series(warehouse), frontier_index=None)
+        data = replace(set_series(warehouse, zone=zone), frontier_index=None)
         pending = data.forecasts.where("is_new")
         warehouse.replace(LINKED_PENDING, pending.join(data.forecast_map, "forecast_id", "semi"))
+        warehouse.set_mark(_INDEX_ZONE, zone)
         return warehouse.replace(FRONTIERS, data.frontiers())
 
 
-def advance_index(warehouse: Warehouse, refitted: DataFrame, made: DataFrame) -> None:
+def refresh_index(warehouse: Warehouse) -> None:
+    """Rebuild the index, if there is one, after links have been changed by other than a step."""
+    if zone := _index_zone(warehouse):
+        index_frontiers(warehouse, zone)
+
+
+def advance_index(warehouse: Warehouse, refitted: DataFrame, made: DataFrame, zone: str) -> None:
     """Bring the index, if there is one, up to date with a step that has just been stored."""
     if not warehouse.exists(FRONTIERS):
         return
-    if warehouse.read(LINKED_PENDING).join(refitted, list(SERIES), "semi").isEmpty():
-        warehouse.replace(FRONTIERS, advance_frontiers(warehouse.read(FRONTIERS), made))
+    lost_links = in_series(warehouse.read(LINKED_PENDING), refitted)
+    if zone == _index_zone(warehouse) and lost_links.isEmpty():
+        _INDEX.record(warehouse, frontier_moves(made))
     else:
-        index_frontiers(warehouse)
+        index_frontiers(warehouse, zone)
+
+
+def _index_zone(warehouse: Warehouse) -> str | None:
+    """The time zone of the index's blocks, or ``None`` without an index."""
+    return (warehouse.mark(_INDEX_ZONE) or "UTC") if warehouse.exists(FRONTIERS) else None
+
+
+def _untried(warehouse: Warehouse, sets: Sequence[ForecastSet] | None, zone: str) -> SetSeries:
+    # Spark refuses an unknown zone here, before that could be blamed on a clause.
+    with in_zone(warehouse.spark, zone):
+        return SetSeries(
+            warehouse.read(MEASUREMENTS),
+            warehouse.read(FORECASTS),
+            warehouse.read(FORECAST_MAP),
+            registered_sets(warehouse) if sets is None else sets,
+            _INDEX.read(warehouse) if zone == _index_zone(warehouse) else None,
+            zone,
+        )

@@ -1,6 +1,6 @@
 """Plain DuckDB statements of what the backfill queries return."""
 
-from pathcast.queries.snapshot_sql import CYCLES, MOMENT, PATH_ROWS, smoothed
+from pathcast.queries.snapshot_sql import BLOCK, CYCLES, MOMENT, PATH_ROWS, SETS, smoothed
 
 _PATH = "archive_id, src_id, dst_id"
 
@@ -62,3 +62,11 @@ EVENT_BACKFILL = f"""WITH points AS (
     FROM events WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND ts IS NOT NULL)
 SELECT user_id, event_type, origin_pos, seq, fcast, matched_id AS event_id, actual
 FROM {_backfill("points", "user_id, event_type", "ts, id, y")}"""
+
+_LOCAL_BLOCK = BLOCK.replace(MOMENT, "timezone('America/Chicago', to_timestamp(unix_time))")
+
+LOCAL_TIME_BACKFILL = f"""WITH {_POINTS}, {SETS},
+grouped AS (SELECT *, {_LOCAL_BLOCK} AS block FROM points JOIN sets USING (archive_id)
+            WHERE block IS NOT NULL)
+SELECT set_id, src_id, dst_id, block, origin_id, seq, fcast, matched_id AS measurement_id
+FROM {_backfill("grouped", "set_id, src_id, dst_id, block")}"""

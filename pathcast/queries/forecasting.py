@@ -7,7 +7,7 @@ from pathcast.operators.nodes import with_path_addresses
 from pathcast.plans import forecasting
 from pathcast.plans.registry import registered_sets
 from pathcast.plans.series import set_series
-from pathcast.queries.snapshot import RUN_ID, open_snapshot, pick, waiting_files
+from pathcast.queries.snapshot import RUN_ID, SITE_ZONE, open_snapshot, pick, waiting_files
 from pathcast.sources.tables import FORECASTS, NODES
 from pathcast.terms import SHARED_SERIES, Mode
 
@@ -66,6 +66,12 @@ def hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_in_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every set's whole history by the ``smooth`` model, with blocks on the site's own clock."""
+    made = forecasting.start_over(open_snapshot(spark, data_dir), SITE_ZONE, model="smooth")
+    return pick(made, "set_id src_id dst_id block origin_id seq fcast measurement_id")
+
+
 def match_pending_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle pending forecasts against the measurements that have come, without refitting."""
     outcome = forecasting.settle_pending(open_snapshot(spark, data_dir))

@@ -5,20 +5,18 @@ from pyspark.sql import functions as F
 
 from pathcast.functions.calendar import CalendarField, calendar_fields
 from pathcast.operators import backlog, groups, state
-from pathcast.operators.frames import due_frames
+from pathcast.operators.frames import due_frames, due_series
 from pathcast.operators.sets import of_sets
-from pathcast.plans.series import index_frontiers, set_series
-from pathcast.queries.snapshot import open_snapshot, pick
+from pathcast.plans.series import counted_series, index_frontiers, set_series
+from pathcast.queries.snapshot import SITE_ZONE, open_snapshot, pick
 from pathcast.sources.tables import GROUPS_REGISTRY, MEASUREMENTS, MODELS_REGISTRY
-from pathcast.terms import CYCLES
-
-SITE_ZONE = "America/Chicago"
+from pathcast.terms import CYCLES, Mode
 
 
 def series_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every series stands: its size, new and unmatched rows, frontier and backlog."""
     return pick(
-        state.series_states(set_series(open_snapshot(spark, data_dir))),
+        state.series_states(counted_series(open_snapshot(spark, data_dir))),
         """set_id src_id dst_id block n_rows n_new n_unmatched frontier_id frontier_time backlog
            series_state""",
     )
@@ -32,20 +30,22 @@ def series_frontiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def roll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a run: the series that each phase would handle, per set and mode."""
     warehouse = open_snapshot(spark, data_dir)
-    data = set_series(warehouse)
+    data = counted_series(warehouse)
     usable = of_sets(warehouse.read(MODELS_REGISTRY), data.sets)
-    return state.run_preview(state.series_states(data), usable)
+    return state.run_preview(state.series_phases(data), usable)
 
 
 def backlog_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each set wait for a match, and how many catch-up runs they need."""
-    return backlog.backlog_outlook(state.series_states(set_series(open_snapshot(spark, data_dir))))
+    data = counted_series(open_snapshot(spark, data_dir))
+    return backlog.backlog_outlook(state.series_states(data))
 
 
 def due_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of every series due a forecast, and its suffixes, for a model outside Spark."""
     suffixes = f"transform(sequence(1, {CYCLES}), seq -> slice(history, seq, size(history)))"
-    histories = due_frames(set_series(open_snapshot(spark, data_dir))).selectExpr(
+    data = counted_series(open_snapshot(spark, data_dir))
+    histories = due_frames(data, *due_series(data, Mode.CATCHUP)).selectExpr(
         "*", "origin_time AS last_time", "history AS history_values", f"{suffixes} AS cycle_windows"
     )
     return pick(

@@ -57,6 +57,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """``materialize`` as Parquet, which is smaller, can be pruned and tells Spark its size.
+
+    The table outlives any executor, so the shuffle files that led to it are released at once.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    with with_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a wide stage should have."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -74,9 +86,14 @@ def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, previous)
 
 
-def in_utc(spark: SparkSession) -> AbstractContextManager[None]:
-    """Bind DataFrames built inside the block to UTC, and leave the session as it was.
+def in_zone(spark: SparkSession, zone: str) -> AbstractContextManager[None]:
+    """Bind DataFrames built inside the block to a time zone, and leave the session as it was.
 
     Spark fixes an expression's time zone when the DataFrame is created, not when it runs.
     """
-    return with_setting(spark, "spark.sql.session.timeZone", "UTC")
+    return with_setting(spark, "spark.sql.session.timeZone", zone)
+
+
+def in_utc(spark: SparkSession) -> AbstractContextManager[None]:
+    """``in_zone`` for UTC."""
+    return in_zone(spark, "UTC")

@@ -7,11 +7,18 @@ PATH = ("src_id", "dst_id", "archive_id")
 SET_PATH = ("src_id", "dst_id", "set_id")
 SERIES = (*SET_PATH, "block")
 # Sets that differ only in their model have the same series. The first of them is their lead.
-SHARED_SERIES = ("src_id", "dst_id", "lead_id", "block")
+SHARED_SERIES = ("src_id", "dst_id", "lead_id", "block_key")
+# A clause may give null, and that is a block too. So joins use a key that is never null.
+SERIES_KEY = (*SET_PATH, "block_key")
+BLOCK_KEY = f"coalesce(bigint(block), {2**31}L) AS block_key"
+BLOCK_OF_KEY = "try_cast(block_key AS INT) AS block"
 
 ADDRESSES = ("mon_ip", "src_ip", "dst_ip")
 NODE_IDS = ("mon_id", "src_id", "dst_id")
 
+# SQL for a node without a real name. Older loaders stored 'reache' when a lookup timed out.
+NEEDS_NAME = "node_ip <> '' AND (node_name IS NULL OR node_name IN (node_ip, 'reache'))"
+
 # What makes two deliveries the same test, before and after addresses become node ids.
 TEST_KEY = ("unix_time", "archive_id", *ADDRESSES, "mkey")
 ENCODED_TEST_KEY = ("unix_time", "archive_id", *NODE_IDS, "mkey")

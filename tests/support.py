@@ -125,6 +125,25 @@ def plan_of(rows, mode="simple"):
     return text.getvalue()
 
 
+def executed(rows):
+    """Run ``rows``, and return every node of the plan that ran as its description and metrics."""
+
+    def walk(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        else:
+            metrics = as_java(node.metrics())
+            yield node.simpleString(25), {name: metrics[name].value() for name in metrics}
+            for child in as_java(node.children()):
+                yield from walk(child)
+
+    as_java = getattr(rows.sparkSession._jvm, "scala.jdk.javaapi.CollectionConverters").asJava
+    rows.collect()
+    return list(walk(rows._jdf.queryExecution().executedPlan()))
+
+
 def ordered_series(data_dir, key="archive_id, src_id, dst_id"):
     """A snapshot's measurements as ``{key: [(unix_time, id, value), ...]}``, oldest first."""
     sql = f"""SELECT [{key}] AS key, unix_time, measurement_id, coalesce(measure, 0) AS y

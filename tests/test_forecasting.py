@@ -1,6 +1,8 @@
 """Forecasting runs: hand-worked series, equivalences between jobs, and restarts."""
 
 from dataclasses import replace
+from datetime import datetime
+from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.sql import functions as F
@@ -158,6 +160,45 @@ def test_a_catchup_only_run_neither_ingests_nor_clears_flags(service, tmp_path):
         forecasting.hourly_run(service, drop, "run", archives=["latency"])
 
 
+def test_rows_without_a_block_are_a_series_of_their_own(service, tiny_slices):
+    store(service, tables.GROUPS_REGISTRY, [(2, "partial", f"IF(unix_time = {START}, 0, NULL)", 0)])
+    store(service, tables.MODELS_REGISTRY, [(2, "smooth", 1, 2, 1, 4)])
+    partial = registered_sets(service)[1:]
+    index_frontiers(service)
+    for run_id, rows in (("first", range(1, 13)), ("second", [13])):
+        measure(service, rows)
+        made = forecasting.roll(service, run_id, partial)
+    assert values(made.where("seq = 1"), "block", "origin_id", "measurement_id") == [(None, 12, 13)]
+    assert service.read(FORECASTS).where("is_new").count() == 3
+    states = state.series_states(set_series(service, partial))
+    assert values(states, "block", "n_rows", "frontier_id") == [(None, 12, 13), (0, 1, None)]
+
+
+def test_a_local_hour_is_one_series_across_a_daylight_saving_change(service):
+    store(service, tables.GROUPS_REGISTRY, [(2, "byHour", "HOUR(FROM_UNIXTIME(unix_time))", 2)])
+    store(service, tables.MODELS_REGISTRY, [(2, "smooth", 1, 2, 1, 4)])
+    zone = "America/Chicago"
+
+    def measure_at_nine(days):
+        times = {day: datetime(2024, 3, day, 9, tzinfo=ZoneInfo(zone)).timestamp() for day in days}
+        tests = [(day, 1, int(time), 1, 1, 2, 1e6, "k", True) for day, time in times.items()]
+        store(service, MEASUREMENTS, tests)
+
+    def first_matches(made):
+        return values(made.where("set_id = 2 AND seq = 1"), "block", "origin_id", "measurement_id")
+
+    measure_at_nine(range(5, 16))
+    index_frontiers(service)
+    assert first_matches(forecasting.roll(service, "in UTC")) == []
+    for _ in range(2):
+        assert first_matches(forecasting.start_over(service, zone)) == [(9, 14, 15)]
+        assert (service.read(FORECASTS).count(), service.read(FORECAST_MAP).count()) == (8, 2)
+    measure_at_nine([16])
+    assert first_matches(forecasting.generate(service, "local", zone=zone)) == [(9, 15, 16)]
+    with pytest.raises(Exception, match="Nowhere/Land"):
+        forecasting.roll(service, "lost", zone="Nowhere/Land")
+
+
 @checks(queries.generate_forecasts, queries.hourly_run)
 def test_runs_equal_their_sql_but_for_fitted_values(result, warehouse, snapshot, query):
     sql, key = {
@@ -189,7 +230,7 @@ def test_the_frontier_index_stays_true_and_replaces_the_links(warehouse, awkward
         from_links = replace(indexed, frontier_index=None)
         assert_same(indexed.frontiers(), records(from_links.frontiers()))
     assert warehouse.version(FRONTIERS) > warehouse.version(LINKED_PENDING), "rebuilt every time"
-    assert not any("/forecast" in file for file in state.series_states(indexed).inputFiles())
+    assert not any("/forecast" in file for file in state.series_phases(indexed).inputFiles())
 
 
 def test_settling_adds_each_link_once(warehouse, given_snapshot):

@@ -74,6 +74,24 @@ def test_a_failing_model_does_not_stop_the_others(spark, caplog):
     assert all(repr(name) in caplog.text for name in failing)
 
 
+def test_a_batch_model_takes_matrices_and_keeps_the_error_of_a_window(spark):
+    def upper(windows):
+        if (windows == 0).any():
+            raise ValueError("a failed test")
+        return windows.max(axis=1)
+
+    named.register_model("upper", named.batch_model(upper))
+    windows = [[1.0, 5.0], [3.0], [0.0, 1.0], [2.0, 1.0]]
+    rows = [(n, "upper", window) for n, window in enumerate(windows)]
+    rows = frame(spark, "id int, model_name string, window array<double>", rows).coalesce(1)
+    assert values(named.with_named_forecasts(rows, ["upper"]), "id", "fcast", "model_error") == [
+        (0, 5.0, None),
+        (1, 3.0, None),
+        (2, None, "ValueError: a failed test"),
+        (3, 2.0, None),
+    ]
+
+
 def test_names_are_checked(spark):
     with pytest.raises(ValueError, match="built-in"):
         named.register_model("ets", lambda window: window[0])

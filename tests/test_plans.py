@@ -3,14 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from pathcast.operators import archive, deliveries, frames, matching
-from pathcast.plans.forecasting import set_series
+from pathcast.operators import archive, deliveries, frames, state
+from pathcast.operators.lookup import with_measurement
+from pathcast.operators.sets import ForecastSet, SetSeries
 from pathcast.plans.maintenance import compact
+from pathcast.plans.series import FRONTIERS, counted_series, index_frontiers, set_series
 from pathcast.queries.snapshot import open_snapshot, snapshot_readings
-from pathcast.sources.tables import DROP_LINES, MEASUREMENTS
-from pathcast.terms import PATH
-from tests.support import plan_of, setting
+from pathcast.sources.tables import DROP_LINES, MEASUREMENTS, STAGED_ROWS
+from pathcast.terms import PATH, Mode
+from tests.support import executed, frame, plan_of, setting, store
 
 
 @pytest.fixture
@@ -25,9 +28,60 @@ def test_a_backfill_shuffles_and_sorts_once_and_prunes_columns(rows):
 
 
 def test_frontiers_join_on_the_shuffle_of_the_windows(spark, awkward_snapshot, tiny_slices):
-    plan = plan_of(frames.due_frames(set_series(open_snapshot(spark, awkward_snapshot))))
+    plan = plan_of(state.late_rows(set_series(open_snapshot(spark, awkward_snapshot))))
     assert len(re.findall(r"Sort \[.*unix_time", plan)) == 1
-    assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|ShuffledHashJoin", plan)
+
+
+def stepped(spark, n_idle):
+    """A busy series far behind its frontier, and ``n_idle`` finished ones of twenty rows."""
+    ids = spark.range(5000, numPartitions=2).union(spark.range(5000, 5000 + 20 * n_idle))
+    measurements = ids.selectExpr(
+        "id AS measurement_id",
+        "id AS unix_time",
+        "1L AS archive_id",
+        "IF(id < 5000, 0, id DIV 20) AS src_id",
+        "0L AS dst_id",
+        "1D AS measure",
+        "false AS is_new",
+    )
+    ends = [(0, 99), *((src_id, 20 * src_id + 19) for src_id in range(250, 250 + n_idle))]
+    index = frame(spark, FRONTIERS.ddl, [(1, src_id, 0, 0, end, end, 1) for src_id, end in ends])
+    return SetSeries(measurements, None, None, [ForecastSet(1, "mean", 1, "0")], index)
+
+
+def shuffled_rows(rows):
+    return sum(metrics.get("shuffleRecordsWritten", 0) for _, metrics in executed(rows))
+
+
+def test_a_step_shuffles_only_the_rows_around_due_frontiers(spark):
+    moved = [
+        shuffled_rows(frames.due_frames(data, *frames.due_series(data, Mode.CATCHUP)))
+        for data in (stepped(spark, 0), stepped(spark, 200))
+    ]
+    assert 0 < moved[0] == moved[1] < 100
+
+
+def test_series_are_counted_before_the_shuffle(spark, awkward_snapshot):
+    sizes = set_series(open_snapshot(spark, awkward_snapshot)).sizes()
+    assert shuffled_rows(sizes) == sizes.count()
+    assert "Sort" not in plan_of(sizes)
+
+
+def test_an_indexed_step_scans_the_archive_twice(spark, given_snapshot, monkeypatch):
+    warehouse = open_snapshot(spark, given_snapshot)
+    index_frontiers(warehouse)
+    stages, checkpoint = [], type(spark.range(0)).checkpoint
+
+    def recording(rows):
+        stages.append(plan_of(rows, "formatted"))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", recording)
+    data = counted_series(warehouse)
+    last = plan_of(frames.due_frames(data, *frames.due_series(data, Mode.CATCHUP)), "formatted")
+    assert "".join([*stages, last]).count("measurements.parquet") == 2
+    assert "Partial" in last
 
 
 def test_newest_rows_are_picked_before_the_shuffle(rows):
@@ -48,17 +102,21 @@ def test_reading_since_a_time_skips_other_partitions(spark, awkward_snapshot):
     assert "GreaterThanOrEqual(unix_time,1711324800)" in plan
 
 
-def test_spark_can_split_the_links_to_one_measurement(spark, tiny_slices):
-    ids = spark.range(200_000, numPartitions=8)
-    links = ids.selectExpr("id AS forecast_id", "IF(id % 10 = 0, id, 0) AS measurement_id")
-    forecasts = ids.selectExpr("id AS forecast_id", "1D AS fcast")
-    measurements = ids.selectExpr("id AS measurement_id", "id AS unix_time", "1D AS measure")
-    with (
-        setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "false"),
-        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k"),
-        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"),
-    ):
-        dated = measurements.selectExpr("*", "current_date() AS test_date")
-        pairs = matching.forecast_actuals(forecasts, links, dated)
-        assert pairs.toArrow().num_rows == 200_000
-    assert "skew=true" in plan_of(pairs)
+def test_links_to_one_measurement_are_spread_without_adaptive_help(spark, tiny_slices):
+    ids = spark.range(20_000, numPartitions=8)
+    links = ids.selectExpr("id AS forecast_id", "IF(id % 10 = 1, id, 0) AS measurement_id")
+    measurements = ids.where("id > 0").selectExpr("id AS measurement_id", "id AS unix_time")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = with_measurement(links, measurements)
+        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("unix_time"))
+        _, sizes, found = zip(*per_task.collect())
+    assert (sum(sizes), sum(found)) == (20_000, 2000)
+    assert max(sizes) < 10_000
+
+
+def test_a_load_reads_only_the_staging_dates_of_its_tests(spark, warehouse):
+    moved = [(day, 1, day * 86_400, "a", "b", "c", "k", 1.0, False) for day in range(5)]
+    store(warehouse, STAGED_ROWS, moved)
+    tests = frame(spark, "unix_time bigint", [(3 * 86_400 + 7,)])
+    plan = plan_of(archive.on_dates_of(warehouse.read(STAGED_ROWS), tests), "formatted")
+    assert re.search(r"PartitionFilters: .*test_date#\w+ = 1970-01-04", plan)

@@ -4,7 +4,7 @@ from pathcast.operators import groups
 from pathcast.operators.sets import ForecastSet, usable_sets
 from pathcast.plans import registry
 from pathcast.sources import tables
-from tests.support import assert_same, frame, stopped_at, store, values
+from tests.support import assert_same, frame, setting, stopped_at, store, values
 
 
 def test_requests_apply_once_and_refusals_are_reported(spark, warehouse, caplog):
@@ -71,3 +71,10 @@ def test_a_new_clause_needs_no_code_and_runs_in_utc(spark, caplog):
     assert "gives no block for 12 rows" in caplog.text
     agreement = groups.clause_agreement(rows, registered)
     assert values(agreement, "usable", "n_blocks", "n_disagree") == [(True, 1, 12)]
+
+
+def test_a_registry_beyond_its_limit_is_an_error_and_not_cut(spark):
+    with setting(spark, groups.REGISTRY_ROWS_SETTING, "3"):
+        assert len(groups.collect_registry(spark.range(3))) == 3
+        with pytest.raises(ValueError, match=groups.REGISTRY_ROWS_SETTING):
+            groups.collect_registry(spark.range(4))
