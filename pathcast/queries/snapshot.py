@@ -17,14 +17,13 @@ from pathcast.sources.warehouse import Warehouse
 # Reports on a snapshot take 2024-04-01 00:00 UTC as the present.
 NOW = 1_711_929_600
 MAIN_ARCHIVE = "throughput"
+SITE_ZONE = "America/Chicago"
 RUN_ID = "snapshot"
 
 
 def open_snapshot(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse in the shared folder that starts out with the snapshot's tables."""
-    warehouse = Warehouse(spark, scratch_folder(spark))
-    warehouse.adopt(data_dir)
-    return warehouse
+    return Warehouse(spark, scratch_folder(spark), snapshot=data_dir)
 
 
 def waiting_files(spark: SparkSession, data_dir: str) -> DropFolder:

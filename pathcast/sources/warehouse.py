@@ -9,7 +9,7 @@ policy what it may remove. One job writes to a warehouse at a time.
 import copy
 import json
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
@@ -37,14 +37,18 @@ class _Content:
 
 
 class Warehouse:
-    """The tables under one root folder. A table that was never written reads as empty."""
+    """The tables under one root folder. A table that was never written reads as empty.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A new warehouse may start from the tables of a ``snapshot`` folder, which is neither copied nor
+    changed. Nothing is written under the root until a job changes something.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, snapshot: str | None = None):
         self.spark = spark
         self._files = Folder(spark, root)
         self.root = self._files.path
-        self._tables: dict[str, _Content] = {}
-        self._marks: dict[str, int] = {}
+        self._tables = self._tables_of(snapshot) if snapshot else {}
+        self._marks: dict[str, int | str] = {}
         self._commit = 0
         self._in_transaction = False
 
@@ -68,16 +72,12 @@ class Warehouse:
             self._in_transaction = False
 
     def adopt(self, data_dir: str) -> None:
-        """Start a new warehouse from a snapshot folder, which is neither copied nor changed."""
-        snapshot = Folder(self.spark, data_dir)
-        present = snapshot.names()
-        tables = [table for table in SERVICE_TABLES if f"{table.name}.parquet" in present]
-        if not tables:
-            raise FileNotFoundError(f"no service tables in {data_dir}")
+        """Start from a snapshot folder for good, so that later sessions need not name it."""
+        tables = self._tables_of(data_dir)
         with self.transaction():
             if self._tables:
                 raise ValueError(f"{self.root} already holds tables")
-            self._tables = {table.name: _Content(snapshot=snapshot.uri) for table in tables}
+            self._tables = tables
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The table as it is now; later changes don't affect the DataFrame.
@@ -115,29 +115,13 @@ class Warehouse:
                 content.superseded = sorted({*content.superseded, *partitions})
             return self.append(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        """Put ``rows`` in place of the stored rows with their keys.
-
-        Only partitions that ``rows`` touch are rewritten, so a key must not change partition.
-        ``rows`` are read more than once; materialize them if they are costly.
-        """
-        with self.transaction():
-            if not self.exists(table):
-                self.append(table, rows)
-                return
-            touched = None
-            if table.partition_by:
-                touched = rows.agg(F.collect_set(table.partition_by[0])).first()[0]
-            kept = self.read(table, touched).join(rows, list(key), "left_anti")
-            self.replace(table, kept.unionByName(table.conform(rows)), touched)
-
-    def mark(self, name: str) -> int | None:
-        """A number kept with the tables, such as the last id given or batch handled."""
+    def mark(self, name: str) -> int | str | None:
+        """A value kept with the tables, such as the last id given or batch handled."""
         self._refresh()
         return self._marks.get(name)
 
-    def set_mark(self, name: str, value: int) -> None:
-        """Store a number for ``mark``."""
+    def set_mark(self, name: str, value: int | str) -> None:
+        """Store a value for ``mark``."""
         with self.transaction():
             self._marks[name] = value
 
@@ -167,6 +151,14 @@ class Warehouse:
                 unused += [f"{self.root}/{name}/{part}" for part in parts if part not in live]
         return unused
 
+    def _tables_of(self, data_dir: str) -> dict[str, _Content]:
+        snapshot = Folder(self.spark, data_dir)
+        present = snapshot.names()
+        tables = [table for table in SERVICE_TABLES if f"{table.name}.parquet" in present]
+        if not tables:
+            raise FileNotFoundError(f"no service tables in {data_dir}")
+        return {table.name: _Content(snapshot=snapshot.uri) for table in tables}
+
     def _content(self, table: Table) -> _Content:
         self._refresh()
         return self._tables.get(table.name, _Content())
@@ -202,7 +194,13 @@ class Warehouse:
     def _refresh(self) -> None:
         if self._in_transaction or not self._files.exists(_commit_file(self._commit + 1)):
             return
-        self._commit = int(self._files.names(COMMITS)[-1].removesuffix(".json"))
+        # Commits have no gaps, so strides that double and halve find the last without a listing.
+        stride = 1
+        while stride:
+            if self._files.exists(_commit_file(self._commit + stride)):
+                self._commit, stride = self._commit + stride, 2 * stride
+            else:
+                stride //= 2
         state = json.loads(self._files.read_text(_commit_file(self._commit)))
         self._tables = {name: _Content(**content) for name, content in state["tables"].items()}
         self._marks = state["marks"]

@@ -1,13 +1,16 @@
 """Tables change together or not at all, and nothing on disk is ever removed."""
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
+from pathcast.plans import journal
 from pathcast.plans.maintenance import compact
 from pathcast.session import in_utc, scratch_folder, shared_folder
+from pathcast.sources.files import Folder
 from pathcast.sources.tables import FORECASTS, Table
+from pathcast.sources.warehouse import Warehouse
 from tests.support import Stopped, assert_same, frame, reopened, store, values
 
 PLAIN = Table("plain", "id bigint, note string")
@@ -42,10 +45,11 @@ def test_the_second_of_two_writers_fails(warehouse):
     assert warehouse.mark("writer") == 2
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
+def test_replacing_partitions_leaves_the_others_alone(spark, warehouse):
     store(warehouse, SPLIT, [(1, 0, "old"), (2, 0, "old"), (3, 1, "old")])
     replaced, untouched = warehouse.folders(SPLIT)
-    warehouse.upsert(SPLIT, frame(spark, SPLIT.ddl, [(2, 0, "new"), (4, 2, "new")]), ["id"])
+    changed = frame(spark, SPLIT.ddl, [(1, 0, "old"), (2, 0, "new"), (4, 2, "new")])
+    warehouse.replace(SPLIT, changed, partitions=[0, 2])
     rows = warehouse.read(SPLIT)
     assert values(rows, "id", "note") == [(1, "old"), (2, "new"), (3, "old"), (4, "new")]
     assert untouched in warehouse.folders(SPLIT)
@@ -65,6 +69,31 @@ def test_a_snapshot_is_changed_only_in_the_warehouse(spark, warehouse, given_sna
         warehouse.adopt(given_snapshot)
 
 
+def test_reading_a_snapshot_writes_nothing(spark, given_snapshot, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), snapshot=given_snapshot)
+    with warehouse.transaction():
+        assert not warehouse.read(FORECASTS).isEmpty()
+    assert not list(tmp_path.iterdir())
+    warehouse.set_mark("progress", 1)
+    assert reopened(warehouse).read(FORECASTS).count() == warehouse.read(FORECASTS).count()
+
+
+def test_the_last_commit_is_found_without_a_listing(warehouse):
+    for number in range(1, 12):
+        warehouse.set_mark("progress", number)
+        with patch.object(Folder, "names", side_effect=AssertionError):
+            assert reopened(warehouse).mark("progress") == number
+
+
+def test_a_journal_gives_the_newest_rows_and_folds_its_writes(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(journal, "WRITES_PER_COMPACTION", 2)
+    notes = journal.Journal(Table("notes", "id int, batch_id int"), journal.newest_per(["id"]))
+    for batch_id, writes in enumerate([1, 2, 1, 2]):
+        notes.record(warehouse, frame(spark, notes.table.ddl, [(9, batch_id), (batch_id, batch_id)]))
+        assert len(warehouse.folders(notes.table)) == writes
+    assert values(notes.read(warehouse), "id", "batch_id") == [*zip(range(4), range(4)), (9, 3)]
+
+
 def test_a_folder_without_tables_is_no_snapshot(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         warehouse.adopt(str(tmp_path / "nowhere"))
