@@ -23,12 +23,12 @@ def since(measurements: DataFrame, archive_id: int | None, unix_time: int) -> Da
 
 
 def on_dates_of(stored: DataFrame, tests: DataFrame) -> DataFrame:
-    """The date partitions of ``stored`` that can hold one of ``tests``.
+    """The date partitions of ``stored`` that can hold one of ``tests``, and any undated one.
 
     The collected list has one entry per calendar day, so it doesn't grow with the traffic.
     """
     dates = tests.selectExpr(f"collect_set({UTC_DATE})").first()[0]
-    return stored.where(F.col("test_date").isin(dates))
+    return stored.where(F.col("test_date").isin(dates) | F.isnull("test_date"))
 
 
 def unarchived_tests(tests: DataFrame, measurements: DataFrame, nodes: DataFrame) -> DataFrame:

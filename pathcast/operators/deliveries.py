@@ -16,18 +16,20 @@ ARRIVAL_ORDER = ("dropped_at", "piece", "line_id")
 _MAX_FIELDS = 20_480
 _SIX_FIELDS = r'\A(?:(?:"[^"]*+(?:""[^"]*+)*+")?+[^,]*+,?){6}'
 
-_FAULT = """CASE WHEN trim(line_text) = '' THEN 'blank'
-                 WHEN unix_time IS NULL THEN 'bad_time'
-                 WHEN '' IN (mon_ip, src_ip, dst_ip) THEN 'empty_address'
-                 WHEN measure IS NULL THEN 'bad_measure'
-                 WHEN measure < 0 THEN 'negative_measure' END"""
+_STRAY = "archive_id IS NULL OR dropped_at IS NULL"
+_FAULT = f"""CASE WHEN {_STRAY} THEN 'stray_file'
+                  WHEN trim(line_text) = '' THEN 'blank'
+                  WHEN unix_time IS NULL THEN 'bad_time'
+                  WHEN '' IN (mon_ip, src_ip, dst_ip) THEN 'empty_address'
+                  WHEN measure IS NULL THEN 'bad_measure'
+                  WHEN measure < 0 THEN 'negative_measure' END"""
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields of ``line_text``, the ``reason`` if it has a fault, and ``refused``.
 
-    A line without a usable time or with an empty address is refused. A faulty measure costs only
-    the measure: it becomes 0 if negative and null if it is no number.
+    A line is refused if it lacks a usable time or an address, or its file names no archive. A faulty
+    measure costs only the measure: it becomes 0 if negative and null if it is no number.
     """
     text = F.col("line_text")
     record = F.when(F.octet_length(text) < _MAX_FIELDS, text).otherwise(
@@ -46,7 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "reason": F.expr(_FAULT),
-                "refused": F.isnull("unix_time") | has_empty_address(),
+                "refused": F.expr(_STRAY) | F.isnull("unix_time") | has_empty_address(),
                 "measure": as_rate(F.col("measure")),
             }
         )

@@ -16,9 +16,6 @@ from pathcast.terms import TEST_KEY
 ENDS = ("src", "dst")
 ROLES = ("mon", *ENDS)
 
-# The name that older loaders stored when a lookup timed out.
-TIMED_OUT_NAME = "reache"
-
 
 def address_sightings(tests: DataFrame) -> DataFrame:
     """One row per test and non-empty address, with the address's ``role``."""
@@ -60,22 +57,23 @@ def unknown_addresses(tests: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def resolve_names(nodes: DataFrame, answers: DataFrame) -> DataFrame:
-    """Name the nodes that lack a real name from their latest resolver answer.
+    """Name these ``nodes`` from their latest resolver answer; ``renamed`` tells where that is news.
 
     A node whose lookup failed is named after its address, and so is tried again next time.
-    ``looked_up`` tells which nodes were due.
     """
+    due = nodes.withColumn("address", normal_form("node_ip"))
     latest = (
-        answers.groupBy(normal_form("node_ip").alias("address"))
+        answers.withColumn("address", normal_form("node_ip"))
+        .join(due, "address", "left_semi")
+        .groupBy("address")
         .agg(F.max(F.struct("asked_at", "answer")).alias("latest"))
         .select("address", hostname_from_answer(F.col("latest.answer")).alias("hostname"))
     )
-    due = f"node_ip <> '' AND (node_name IS NULL OR node_name IN (node_ip, '{TIMED_OUT_NAME}'))"
+    name = F.coalesce("hostname", "node_ip")
     return (
-        nodes.withColumns({"address": normal_form("node_ip"), "looked_up": F.expr(due)})
-        .join(latest, "address", "left")
-        .withColumn("node_name", F.expr("IF(looked_up, coalesce(hostname, node_ip), node_name)"))
-        .select(*nodes.columns, "looked_up")
+        due.join(latest, "address", "left")
+        .withColumns({"renamed": ~name.eqNullSafe(F.col("node_name")), "node_name": name})
+        .drop("address", "hostname")
     )
 
 

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.operators import archive, deliveries, nodes
+from pathcast.plans import registry
 from pathcast.plans.ids import reserve_ids, with_new_ids
 from pathcast.session import materialize
-from pathcast.sources.drop_files import DropFolder, archive_of
+from pathcast.sources.drop_files import DropFolder, read_file
+from pathcast.sources.files import Folder
 from pathcast.sources.tables import (
     MEASUREMENTS,
     NEW_ROWS,
     NODES,
     RESOLVER_ANSWERS,
     STAGED_ROWS,
+    UNNAMED,
     Table,
 )
 from pathcast.sources.warehouse import Warehouse
@@ -54,38 +57,59 @@ def archive_staged_rows(
     warehouse: Warehouse, archive_ids: Collection[int] | None = None
 ) -> DataFrame:
     """Give the new staging rows named nodes and move them; return the measurements added."""
-    add_nodes(warehouse, warehouse.read(STAGED_ROWS, NEW_ROWS))
-    name_nodes(warehouse)
+    with warehouse.transaction():
+        name_nodes(warehouse, _unknown_nodes(warehouse, warehouse.read(STAGED_ROWS, NEW_ROWS)))
     return update_archive(warehouse, archive_ids, compare_addresses=True)
 
 
 def load_files(
     warehouse: Warehouse, drop: DropFolder, archive_ids: Collection[int] | None = None
 ) -> DataFrame:
-    """Load each drop file that was not loaded before, and return the staging rows added."""
+    """Load each drop file that was not loaded before, and return the staging rows added.
+
+    Only the names of the waiting files are collected. A stray file is reported and left alone.
+    """
     spark = warehouse.spark
-    lines = drop.read(spark)
-    present = lines.inputFiles()
-    wanted = [file for file in present if archive_ids is None or archive_of(file) in archive_ids]
     with warehouse.transaction():
-        files = LOADED_FILES.frame(spark, [{"file_path": file} for file in wanted])
-        files = files.join(warehouse.read(LOADED_FILES), "file_path", "left_anti")
-        waiting = [row.file_path for row in files.collect()]
-        log.info("%d of %d drop files are waiting", len(waiting), len(present))
+        waiting = []
+        unloaded = drop.files(spark).join(warehouse.read(LOADED_FILES), "file_path", "left_anti")
+        for file in unloaded.collect():
+            if file.archive_id is None or file.dropped_at is None:
+                log.warning("%s is in no folder of a time and an archive", file.file_path)
+            elif archive_ids is None or file.archive_id in archive_ids:
+                waiting.append(file.file_path)
+        log.info("%d drop files are waiting", len(waiting))
         if not waiting:
             return _clean_staging(warehouse).limit(0)
-        if len(waiting) < len(present):
-            lines = drop.read(spark, waiting)
-        warehouse.append(LOADED_FILES, files)
-        return stage_lines(warehouse, lines)
+        loaded = LOADED_FILES.frame(spark, [{"file_path": path} for path in waiting])
+        warehouse.append(LOADED_FILES, loaded)
+        return stage_lines(warehouse, drop.read(spark, waiting))
+
+
+def load_file(warehouse: Warehouse, path: str, archive_name: str) -> DataFrame:
+    """Stage one plain CSV file for the archive of exactly that name; return the rows added.
+
+    An unknown archive is an error. A missing file is none, and changes nothing.
+    """
+    archive_id = registry.archive_ids(warehouse).get(archive_name)
+    if archive_id is None:
+        raise ValueError(f"there is no archive named {archive_name!r}")
+    if not Folder(warehouse.spark, path).exists():
+        log.warning("there is no file %s", path)
+        return warehouse.read(STAGED_ROWS, partitions=[])
+    return stage_lines(warehouse, read_file(warehouse.spark, path, archive_id), archive_id)
+
 
+def stage_lines(warehouse: Warehouse, lines: DataFrame, archive_id: int | None = None) -> DataFrame:
+    """Stage the first delivery of each test that staging lacks, and return these rows.
 
-def stage_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Stage the first delivery of each test that staging lacks, and return these rows."""
+    Of the moved staging rows, only the dates of the tests are read. If the lines are all for one
+    ``archive_id``, no row of another archive changes.
+    """
     with warehouse.transaction():
-        staged = _clean_staging(warehouse)
-        tests = deliveries.first_deliveries(screen_lines(warehouse, lines))
-        unseen = deliveries.unseen_tests(tests, staged)
+        parsed = screen_lines(warehouse, lines)
+        staged = archive.on_dates_of(_clean_staging(warehouse, archive_id), parsed)
+        unseen = deliveries.unseen_tests(deliveries.first_deliveries(parsed), staged)
         rows = with_new_ids(warehouse, unseen, "measurement_id", deliveries.ARRIVAL_ORDER)
         return warehouse.append(
             STAGED_ROWS, rows.selectExpr("*", "measurement_id AS staging_id", "true AS is_new")
@@ -112,16 +136,20 @@ def log_load(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def add_nodes(warehouse: Warehouse, tests: DataFrame) -> DataFrame:
     """Add an unnamed node for each unknown address in ``tests``, and return these nodes."""
     with warehouse.transaction():
-        unknown = nodes.unknown_addresses(tests, warehouse.read(NODES))
-        added = with_new_ids(warehouse, unknown, "node_id", ("archive_id", "node_ip"))
-        return warehouse.append(NODES, added.withColumn("node_name", F.lit(None)))
+        return warehouse.append(NODES, _unknown_nodes(warehouse, tests))
+
 
+def name_nodes(warehouse: Warehouse, added: DataFrame | None = None) -> DataFrame:
+    """Name the nodes that lack a name, and any to be ``added``, from the resolver log.
 
-def name_nodes(warehouse: Warehouse) -> DataFrame:
-    """Fill in missing names from the resolver log; return all nodes, with ``looked_up``."""
+    Return these nodes. They are written only if a name changes, and no other node ever is.
+    """
     with warehouse.transaction():
-        named = nodes.resolve_names(warehouse.read(NODES), warehouse.read(RESOLVER_ANSWERS))
-        warehouse.replace(NODES, named)
+        due = warehouse.read(NODES, UNNAMED)
+        due = due if added is None else due.unionByName(added)
+        named = materialize(nodes.resolve_names(due, warehouse.read(RESOLVER_ANSWERS)))
+        if not named.where("renamed").isEmpty():
+            warehouse.replace(NODES, named, UNNAMED)
     return named
 
 
@@ -164,17 +192,34 @@ def archive_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         known, stored = warehouse.read(NODES), warehouse.read(MEASUREMENTS)
         unseen = archive.unarchived_tests(tests, stored, known)
         unseen = with_new_ids(warehouse, unseen, "measurement_id", deliveries.ARRIVAL_ORDER)
-        add_nodes(warehouse, unseen)
-        name_nodes(warehouse)
+        name_nodes(warehouse, _unknown_nodes(warehouse, unseen))
         encoded = nodes.with_node_ids(unseen, warehouse.read(NODES)).fillna(0.0, ["measure"])
         return warehouse.append(MEASUREMENTS, encoded.withColumn("is_new", F.lit(True)))
 
 
-def _clean_staging(warehouse: Warehouse) -> DataFrame:
-    """Remove stored staging rows with an empty address, and return the rest."""
-    staged = warehouse.read(STAGED_ROWS)
-    if staged.where(deliveries.has_empty_address()).isEmpty():
-        return staged
-    # Note the highest id first, so that the id of a removed row is not given out again.
-    reserve_ids(warehouse, "measurement_id", 0)
-    return warehouse.replace(STAGED_ROWS, staged.where(~deliveries.has_empty_address()))
+def _unknown_nodes(warehouse: Warehouse, tests: DataFrame) -> DataFrame:
+    """An unnamed node with a reserved id for each unknown address in ``tests``."""
+    unknown = nodes.unknown_addresses(tests, warehouse.read(NODES))
+    added = with_new_ids(warehouse, unknown, "node_id", ("archive_id", "node_ip"))
+    return NODES.conform(added.withColumn("node_name", F.lit(None).cast("string")))
+
+
+def _clean_staging(warehouse: Warehouse, archive_id: int | None = None) -> DataFrame:
+    """Remove the rows with an empty address, of one archive or all, and return staging.
+
+    Only other loaders have left such rows, so staging is searched for them just once.
+    """
+    everywhere = "staging is clean"
+    mark = everywhere if archive_id is None else f"{everywhere} in archive {archive_id}"
+    if not (warehouse.mark(everywhere) or warehouse.mark(mark)):
+        faulty = deliveries.has_empty_address()
+        if archive_id is not None:
+            faulty &= F.col("archive_id") == archive_id
+        affected = warehouse.read(STAGED_ROWS).where(faulty).agg(F.collect_set("is_new")).first()[0]
+        if affected:
+            # Note the highest id first, so that the id of a removed row is not given out again.
+            reserve_ids(warehouse, "measurement_id", 0)
+            sound = warehouse.read(STAGED_ROWS, affected).where(~faulty)
+            warehouse.replace(STAGED_ROWS, sound, affected)
+        warehouse.set_mark(mark, 1)
+    return warehouse.read(STAGED_ROWS)

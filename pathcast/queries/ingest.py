@@ -7,6 +7,7 @@ from pathcast.functions.calendar import DAY
 from pathcast.operators import archive, deliveries
 from pathcast.operators.nodes import with_addresses
 from pathcast.plans import ingest
+from pathcast.plans.ids import reserve_ids
 from pathcast.plans.maintenance import compact
 from pathcast.plans.registry import archive_ids
 from pathcast.queries.snapshot import (
@@ -17,12 +18,34 @@ from pathcast.queries.snapshot import (
     pick,
     waiting_files,
 )
-from pathcast.sources.tables import DROP_LINES, MEASUREMENTS, NODES, STAGED_ROWS
+from pathcast.session import scratch_folder
+from pathcast.sources.files import Folder
+from pathcast.sources.tables import ARCHIVES_REGISTRY, DROP_LINES, MEASUREMENTS, NODES, STAGED_ROWS
 
 
 def load_staging_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the drop files into staging; return the first delivery of each test it lacked."""
-    return ingest.load_files(open_snapshot(spark, data_dir), waiting_files(spark, data_dir))
+    added = ingest.load_files(open_snapshot(spark, data_dir), waiting_files(spark, data_dir))
+    return added.drop("test_date")
+
+
+def load_archive_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each archive's lines from one plain file, by its name; return staging afterwards."""
+    warehouse = open_snapshot(spark, data_dir)
+    last_stored = reserve_ids(warehouse, "measurement_id", 0)
+    files = Folder(spark, scratch_folder(spark))
+    lines = DROP_LINES.snapshot(spark, data_dir).repartition("archive_id")
+    lines = lines.sortWithinPartitions("archive_id", "dropped_at", "line_id")
+    writer = lines.select("archive_id", "line_text").write.option("maxRecordsPerFile", 0)
+    writer.partitionBy("archive_id").text(files.path)
+    for name, archive_id in archive_ids(warehouse).items():
+        for file in files.names(f"archive_id={archive_id}"):
+            ingest.load_file(warehouse, f"{files.path}/archive_id={archive_id}/{file}", name)
+    staged = warehouse.read(STAGED_ROWS).join(warehouse.read(ARCHIVES_REGISTRY), "archive_id")
+    return pick(
+        staged.withColumn("added", F.col("staging_id") > last_stored),
+        "archive_name staging_id unix_time mon_ip src_ip dst_ip mkey measure is_new added",
+    )
 
 
 def insert_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +53,16 @@ def insert_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = open_snapshot(spark, data_dir)
     stored = warehouse.read(NODES)
     added = ingest.add_nodes(warehouse, warehouse.read(STAGED_ROWS))
-    return stored.withColumn("added", F.lit(False)).union(added.withColumn("added", F.lit(True)))
+    nodes = stored.withColumn("added", F.lit(False)).union(added.withColumn("added", F.lit(True)))
+    return nodes.drop("needs_name")
 
 
 def name_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in missing node names from the resolver log, falling back to the address."""
-    return ingest.name_nodes(open_snapshot(spark, data_dir))
+    warehouse = open_snapshot(spark, data_dir)
+    due = ingest.name_nodes(warehouse).selectExpr("node_id", "true AS looked_up")
+    nodes = warehouse.read(NODES).drop("needs_name")
+    return nodes.join(due, "node_id", "left").fillna(False, ["looked_up"])
 
 
 def update_archive(spark: SparkSession, data_dir: str) -> DataFrame:

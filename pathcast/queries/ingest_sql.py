@@ -136,3 +136,16 @@ SELECT {KEY}, count(*) AS n_lines, count(DISTINCT coalesce(measure, 0)) AS n_val
        first(coalesce(measure, 0) ORDER BY delivery) AS kept_value,
        last(coalesce(measure, 0) ORDER BY delivery) AS latest_value
 FROM lines WHERE accepted GROUP BY ALL HAVING n_values > 1"""
+
+STAGING_AFTER_NAMED_FILES = f"""WITH {LINES}, {STAGED}
+SELECT archive_name, staging_id, unix_time, mon_ip, src_ip, dst_ip, mkey, measure, is_new,
+       false AS added
+FROM staged_rows JOIN archives_registry USING (archive_id)
+WHERE '' NOT IN (trim(mon_ip, ' '), trim(src_ip, ' '), trim(dst_ip, ' '))
+   OR archive_id NOT IN (SELECT archive_id FROM drop_lines)
+UNION ALL
+SELECT archive_name,
+       {LAST_MEASUREMENT_ID} + row_number() OVER (ORDER BY archive_id, dropped_at, line_id),
+       unix_time, mon_ip, src_ip, dst_ip, mkey, measure, true, true
+FROM (FROM lines ANTI JOIN staged USING ({KEY})) JOIN archives_registry USING (archive_id)
+WHERE accepted AND delivery = 1"""

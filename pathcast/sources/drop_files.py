@@ -11,6 +11,17 @@ from pathcast.session import in_utc
 from pathcast.sources.files import Folder
 
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+_NUMBERED_LINE = (
+    "'' AS piece",
+    "try_cast(substring_index(value, ',', 1) AS BIGINT) AS line_id",
+    "substring(value, instr(value, ',') + 1) AS line_text",
+)
+# Spark reads a large file in pieces, and hands out pieces in no particular order.
+_PLAIN_LINE = (
+    "_metadata.file_path || ' ' || lpad(_metadata.file_block_start, 16, '0') AS piece",
+    "CAST(NULL AS BIGINT) AS line_id",
+    r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+)
 
 
 @dataclass(frozen=True)
@@ -23,28 +34,32 @@ class DropFolder:
 
     Lines count as arriving in the order of their folder's time, their file's name and their place
     in it. In a ``numbered`` folder each line starts with one more field, the sender's line id,
-    which then orders all lines of one time.
+    which then orders all lines of one time. A file outside this layout is a stray: its
+    ``archive_id`` or ``dropped_at`` is null.
     """
 
     path: str
     numbered: bool = False
 
+    def files(self, spark: SparkSession) -> DataFrame:
+        """``file_path``, ``archive_id`` and ``dropped_at`` of each non-empty file, none opened."""
+        Folder(spark, self.path).create()
+        return _placed(spark.read.load(self.path, "binaryFile", recursiveFileLookup=True))
+
     def read(self, spark: SparkSession, files: list[str] | None = None) -> DataFrame:
-        """The lines of all files that are there now, or of some of their ``inputFiles()``."""
+        """The lines of all files that are there now, or of those with these ``file_path``s."""
         Folder(spark, self.path).create()
-        paths = self.path if files is None else [_literal_path(uri) for uri in files]
+        paths = self.path if files is None else [_literal(unquote(uri)) for uri in files]
         return self.with_line_ids(self._lines(spark.read.text(paths, **_READ_OPTIONS)))
 
-    def read_stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
+    def read_stream(self, spark: SparkSession) -> DataFrame:
         """The lines of arriving files. Pass each batch through ``with_line_ids`` for its order.
 
-        With ``max_files``, a batch takes at most that many, the least recently modified first.
+        A batch takes all files that have arrived. Spark would pick fewer by their modification
+        time, which could put a later delivery of a test before the first.
         """
         Folder(spark, self.path).create()
-        reader = spark.readStream
-        if max_files is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return self._lines(reader.text(self.path, **_READ_OPTIONS))
+        return self._lines(spark.readStream.text(self.path, **_READ_OPTIONS))
 
     def with_line_ids(self, lines: DataFrame) -> DataFrame:
         """Give freshly scanned lines without a sender's id one that rises within their piece."""
@@ -73,37 +88,36 @@ class DropFolder:
         writer.partitionBy("dropped_at", "archive_id").text(self.path)
 
     def _lines(self, scanned: DataFrame) -> DataFrame:
-        if self.numbered:
-            content = (
-                "'' AS piece",
-                "try_cast(substring_index(value, ',', 1) AS BIGINT) AS line_id",
-                "substring(value, instr(value, ',') + 1) AS line_text",
-            )
-        else:
-            # Spark reads a large file in pieces, and hands out pieces in no particular order.
-            content = (
-                "_metadata.file_path || ' ' || lpad(_metadata.file_block_start, 16, '0') AS piece",
-                "CAST(NULL AS BIGINT) AS line_id",
-                r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-            )
-        dropped_at = f"timestamp_seconds(CAST({_folder_value('dropped_at')} AS DECIMAL(18,6)))"
-        with in_utc(scanned.sparkSession):
-            return scanned.selectExpr(
-                f"CAST({_folder_value('archive_id')} AS BIGINT) AS archive_id",
-                f"CAST({dropped_at} AS TIMESTAMP_NTZ) AS dropped_at",
-                "_metadata.file_path AS file_path",
-                *content,
-            )
-
-
-def archive_of(file: str) -> int:
-    """The id of the archive that a drop file is meant for."""
-    return int(file.rpartition("/archive_id=")[2].partition("/")[0])
-
-
-def _literal_path(uri: str) -> str:
-    """A file's URI as a path that Spark won't take for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+        return _placed(scanned, *(_NUMBERED_LINE if self.numbered else _PLAIN_LINE))
+
+
+def read_file(spark: SparkSession, path: str, archive_id: int) -> DataFrame:
+    """The lines of one plain file, wherever it lies, as if just dropped for an archive."""
+    lines = _placed(spark.read.text(_literal(path), **_READ_OPTIONS), *_PLAIN_LINE)
+    return lines.withColumns(
+        {
+            "archive_id": F.lit(archive_id).cast("bigint"),
+            "dropped_at": F.expr("convert_timezone('UTC', localtimestamp())"),
+            "line_id": F.monotonically_increasing_id(),
+        }
+    )
+
+
+def _placed(scanned: DataFrame, *content: str) -> DataFrame:
+    """The scanned file's path and the two values in it, followed by the SQL ``content``."""
+    seconds = f"try_cast({_folder_value('dropped_at')} AS DECIMAL(18,6))"
+    with in_utc(scanned.sparkSession):
+        return scanned.selectExpr(
+            f"try_cast({_folder_value('archive_id')} AS BIGINT) AS archive_id",
+            f"CAST(timestamp_seconds({seconds}) AS TIMESTAMP_NTZ) AS dropped_at",
+            "_metadata.file_path AS file_path",
+            *content,
+        )
+
+
+def _literal(path: str) -> str:
+    """A path that Spark won't take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def _folder_value(name: str) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pathcast.functions.calendar import UTC_DATE
+from pathcast.terms import NEEDS_NAME
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,11 +61,14 @@ DROP_LINES = Table(
 # The three tables with an ``is_new`` flag are partitioned by it first. Their old rows are only
 # ever added to, so clearing a flag rewrites the new rows and nothing else.
 NEW_ROWS, OLD_ROWS = (True,), (False,)
+# New staging rows are few and soon rewritten, so only the moved ones are laid out by date.
 STAGED_ROWS = Table(
     "staged_rows",
     "staging_id bigint, archive_id bigint, unix_time bigint, mon_ip string, src_ip string,"
-    " dst_ip string, mkey string, measure double, is_new boolean",
-    partition_by=("is_new",),
+    " dst_ip string, mkey string, measure double, is_new boolean, test_date date",
+    partition_by=("is_new", "test_date"),
+    derived={"test_date": f"IF(is_new, NULL, {UTC_DATE})"},
+    rebalance=True,
 )
 MEASUREMENTS = Table(
     "measurements",
@@ -82,7 +86,14 @@ FORECASTS = Table(
 )
 FORECAST_MAP = Table("forecast_map", "map_id bigint, measurement_id bigint, forecast_id bigint")
 
-NODES = Table("nodes", "node_id bigint, archive_id bigint, node_ip string, node_name string")
+# Nodes that lack a real name are kept apart, so naming them leaves all others as they are.
+UNNAMED = (True,)
+NODES = Table(
+    "nodes",
+    "node_id bigint, archive_id bigint, node_ip string, node_name string, needs_name boolean",
+    partition_by=("needs_name",),
+    derived={"needs_name": NEEDS_NAME},
+)
 RESOLVER_ANSWERS = Table(
     "resolver_answers", "node_ip string, asked_at timestamp_ntz, answer string"
 )

@@ -10,7 +10,14 @@ from pathcast.plans import ingest
 from pathcast.plans.maintenance import prune_staging
 from pathcast.queries.snapshot import as_tests
 from pathcast.sources.drop_files import DropFolder
-from pathcast.sources.tables import DROP_LINES, MEASUREMENTS, NODES, RESOLVER_ANSWERS, STAGED_ROWS
+from pathcast.sources.tables import (
+    ARCHIVES_REGISTRY,
+    DROP_LINES,
+    MEASUREMENTS,
+    NODES,
+    RESOLVER_ANSWERS,
+    STAGED_ROWS,
+)
 from tests.support import assert_same, reopened, setting, stopped_at, store, values
 
 # Made up for the test, with its faults put in on purpose.
@@ -138,3 +145,40 @@ def test_rows_with_an_unknown_address_wait_for_their_node(warehouse, drop, caplo
 def test_no_file_is_logged_twice(spark, warehouse, given_snapshot):
     lines = DROP_LINES.snapshot(spark, given_snapshot)
     assert_same(ingest.log_load(warehouse, lines), ingest.log_load(warehouse, lines))
+
+
+def test_a_stray_file_is_reported_and_the_load_goes_on(warehouse, drop, caplog):
+    leave(drop, "1,a,b,c,1,k\n")
+    leave(drop, "2,a,b,c,1,k\n", archive_id="throughput")
+    Path(drop.path, "notes.txt").write_text("3,a,b,c,1,k\n")
+    assert values(ingest.load_files(warehouse, drop), "unix_time") == [(1,)]
+    assert "notes.txt" in caplog.text and "archive_id=throughput" in caplog.text
+    assert ingest.stage_lines(warehouse, drop.read(warehouse.spark)).isEmpty()
+    assert values(warehouse.read(ingest.QUARANTINE), "reason") == [("stray_file",)] * 2
+
+
+def test_nodes_are_written_only_where_a_name_changes(warehouse):
+    store(warehouse, NODES, [(1, 1, "a", "a.example"), (2, 1, "b", "b")])
+    named, unnamed = warehouse.folders(NODES)
+    ingest.name_nodes(warehouse)
+    assert warehouse.folders(NODES) == [named, unnamed]
+    store(warehouse, RESOLVER_ANSWERS, [(ip, None, "pointer new.example.") for ip in "ab"])
+    ingest.name_nodes(warehouse)
+    assert named in warehouse.folders(NODES)
+    assert values(warehouse.read(NODES), "node_name") == [("a.example",), ("new.example",)]
+
+
+def test_a_plain_file_is_loaded_by_its_archives_name(warehouse, tmp_path):
+    store(warehouse, ARCHIVES_REGISTRY, [(7, "throughput", 1), (8, "latency", 1)])
+    store(warehouse, STAGED_ROWS, [(-n, n, 0, "a", " ", "c", "k", None, False) for n in (7, 8)])
+    file = tmp_path / "tests [1] 100%.csv"
+    file.write_bytes(DIRTY_FILE.encode())
+    with pytest.raises(ValueError, match="no archive named"):
+        ingest.load_file(warehouse, str(file), "Throughput")
+    assert ingest.load_file(warehouse, str(tmp_path / "missing.csv"), "throughput").isEmpty()
+    assert warehouse.read(STAGED_ROWS).count() == 2
+
+    added = ingest.load_file(warehouse, str(file), "throughput")
+    assert values(added, "staging_id", "src_ip", "mkey") == [row[:3] for row in ARCHIVED]
+    assert ingest.load_file(warehouse, str(file), "throughput").isEmpty()
+    assert values(warehouse.read(STAGED_ROWS), "archive_id") == [(7,)] * 6 + [(8,)]
