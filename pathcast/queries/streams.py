@@ -61,7 +61,7 @@ def stream_node_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = open_snapshot(spark, data_dir)
     job = partial(intake.node_discovery_job, warehouse)
     replay_rows(warehouse.read(STAGED_ROWS), "staging_id", job)
-    return warehouse.read(intake.ACTIVE_NODES)
+    return intake.ACTIVE_NODES.read(warehouse).drop("batch_id")
 
 
 def stream_roll(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def stream_late_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = open_snapshot(spark, data_dir)
     job = partial(forecasts.lateness_job, warehouse)
     replay_rows(warehouse.read(STAGED_ROWS).where("is_new"), "staging_id", job)
-    return warehouse.read(forecasts.LABELLED_ARRIVALS)
+    return forecasts.labelled_arrivals(warehouse)
 
 
 def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

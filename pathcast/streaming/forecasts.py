@@ -12,9 +12,11 @@ from pathcast.models.named import with_forecast
 from pathcast.operators import accuracy, frames
 from pathcast.operators.archive import readings
 from pathcast.operators.arrivals import arrival_windows
+from pathcast.operators.groups import collect_registry
 from pathcast.operators.matching import forecast_actuals
 from pathcast.operators.sets import usable_sets
 from pathcast.operators.state import label_arrivals
+from pathcast.plans.journal import Journal, newest_per
 from pathcast.plans.series import set_series
 from pathcast.session import materialize
 from pathcast.sources.tables import FORECASTS, MEASUREMENTS, NODES, Table
@@ -25,7 +27,7 @@ from pathcast.terms import BASE, CYCLES, PATH
 _PATH = "archive_id bigint, src_id bigint, dst_id bigint"
 _POINTS = "points array<struct<unix_time: bigint, measurement_id: bigint, measure: double>>"
 
-PATH_TAILS = Table("path_tails", f"{_PATH}, {_POINTS}")
+PATH_TAILS = Journal(Table("path_tails", f"{_PATH}, {_POINTS}, batch_id bigint"), newest_per(PATH))
 ROLLED_FORECASTS = Table(
     "rolled_forecasts",
     f"measurement_id bigint, {_PATH}, origin_id bigint, fcast double, actual double",
@@ -48,6 +50,7 @@ LABELLED_ARRIVALS = Table(
     "staging_id bigint, set_id bigint, block int, unix_time bigint, frontier_time bigint,"
     " is_late boolean",
 )
+UNLABELLED_SETS = Table("unlabelled_sets", "set_id bigint")
 DAILY_ERRORS = Table(
     "daily_errors",
     "set_id bigint, test_date date, n_pairs bigint, total_abs_error double,"
@@ -60,17 +63,20 @@ def roll_job(
 ) -> StreamJob:
     """Forecast and match every punctual measurement from those that arrived before it.
 
-    Batches must come in the order of ``measurement_id``; their size doesn't matter.
+    Batches must come in the order of ``measurement_id``; their size doesn't matter. Each writes
+    only the tails of its own paths.
     """
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = readings(batch)
         touched = arrived.select(*PATH).distinct()
-        tails = warehouse.read(PATH_TAILS).join(touched, list(PATH), "left_semi")
+        written = warehouse.read(PATH_TAILS.table)
+        tails = PATH_TAILS.merge(written.join(touched, list(PATH), "left_semi"))
         # A tail has at most ``base`` rows, so none of them has a full window and is matched again.
         rows = materialize(arrived.unionByName(tails.select(*PATH, F.inline("points"))))
         warehouse.append(ROLLED_FORECASTS, with_forecast(arrival_windows(rows, base), model))
-        warehouse.upsert(PATH_TAILS, materialize(frames.latest_points(rows, PATH, base)), PATH)
+        tails = frames.latest_points(rows, PATH, base).withColumn("batch_id", F.lit(batch_id))
+        PATH_TAILS.record(warehouse, tails)
 
     return StreamJob(warehouse, "roll", measurements, handle)
 
@@ -85,6 +91,10 @@ def serving_job(
     """Keep ``SERVED_FORECASTS`` at the newest forecasts of every path and hour of day."""
     key = [*PATH, "block"]
 
+    def update(table: Table, rows: DataFrame, hours: list[int]) -> None:
+        kept = warehouse.read(table, hours).join(rows, key, "left_anti")
+        warehouse.replace(table, kept.unionByName(table.conform(rows)), hours)
+
     def handle(batch: DataFrame, _batch_id: int) -> None:
         arrived = readings(batch, f"{UTC_HOUR} AS block")
         hours = arrived.agg(F.collect_set("block")).first()[0]
@@ -96,27 +106,41 @@ def serving_job(
         )
         rows = arrived.unionByName(touched.select(*key, F.inline("points")))
         tails = materialize(frames.latest_points(rows, key, base).join(touched.drop("points"), key))
-        warehouse.upsert(HOURLY_TAILS, tails, key)
+        update(HOURLY_TAILS, tails, hours)
         windows = frames.cycle_windows(frames.frames_of_points(tails, base), base, cycles)
         served = with_forecast(windows, model).withColumnRenamed("origin_time", "last_time")
-        warehouse.upsert(SERVED_FORECASTS, served, key)
+        update(SERVED_FORECASTS, served, hours)
 
     return StreamJob(warehouse, "serving", measurements, handle)
 
 
 def lateness_job(warehouse: Warehouse, tests: DataFrame) -> StreamJob:
-    """Label each staged test as late or not in every set, by the frontiers at the job's start."""
+    """Label each staged test as late or not in every set, by the frontiers at the job's start.
+
+    A set whose clause fails on any test is given up for good; see ``labelled_arrivals``.
+    """
     data = set_series(warehouse)
     frontiers = materialize(data.frontiers().drop("frontier_id", "n_matched"))
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        sets = usable_sets(batch, data.sets)
+        given_up = {row.set_id for row in collect_registry(warehouse.read(UNLABELLED_SETS))}
+        sets = usable_sets(batch, [one for one in data.sets if one.set_id not in given_up])
+        if failed := {one.set_id for one in data.sets if one not in sets} - given_up:
+            records = [{"set_id": set_id} for set_id in failed]
+            warehouse.append(UNLABELLED_SETS, UNLABELLED_SETS.frame(warehouse.spark, records))
         labelled = label_arrivals(batch, warehouse.read(NODES), sets, frontiers)
         warehouse.append(LABELLED_ARRIVALS, labelled)
 
     return StreamJob(warehouse, "lateness", tests, handle)
 
 
+def labelled_arrivals(warehouse: Warehouse) -> DataFrame:
+    """What ``lateness_job`` has labelled, without the earlier rows of the sets it has given up."""
+    labelled = warehouse.read(LABELLED_ARRIVALS)
+    usable = labelled.join(warehouse.read(UNLABELLED_SETS), "set_id", "left_anti")
+    return usable.select(labelled.columns)
+
+
 def accuracy_job(warehouse: Warehouse, links: DataFrame) -> StreamJob:
     """Add each arriving link's error to ``DAILY_ERRORS``, however old its measurement is."""
 

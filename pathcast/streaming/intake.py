@@ -13,6 +13,7 @@ from pathcast.operators import deliveries, nodes
 from pathcast.operators.archive import on_dates_of
 from pathcast.plans import forecasting, ingest
 from pathcast.plans.ids import with_new_ids
+from pathcast.plans.journal import Journal, newest_per
 from pathcast.session import materialize
 from pathcast.sources.drop_files import DropFolder
 from pathcast.sources.tables import NODES, Table
@@ -35,20 +36,25 @@ DELIVERY_COUNTS = Table(
     "delivery_counts", f"{_TEST}, line_id bigint, measure double, n_deliveries bigint"
 )
 RECENT_TESTS = Table("recent_tests", _TEST)
-ACTIVE_NODES = Table(
-    "active_nodes",
-    "archive_id bigint, node_ip string, node_id bigint, known boolean, n_as_monitor bigint,"
-    " n_as_source bigint, n_as_destination bigint, first_time bigint, last_time bigint",
+_ADDRESS = ("archive_id", "node_ip")
+ACTIVE_NODES = Journal(
+    Table(
+        "active_nodes",
+        "archive_id bigint, node_ip string, node_id bigint, known boolean, n_as_monitor bigint,"
+        " n_as_source bigint, n_as_destination bigint, first_time bigint, last_time bigint,"
+        " batch_id bigint",
+    ),
+    newest_per(_ADDRESS),
 )
 
 
-def ingest_job(warehouse: Warehouse, drop: DropFolder, max_files: int | None = None) -> StreamJob:
+def ingest_job(warehouse: Warehouse, drop: DropFolder) -> StreamJob:
     """Add each arriving file's unseen tests, and their nodes, straight to the archive."""
 
     def handle(lines: DataFrame, _batch_id: int) -> None:
         ingest.archive_lines(warehouse, drop.with_line_ids(lines))
 
-    return StreamJob(warehouse, "ingest", drop.read_stream(warehouse.spark, max_files), handle)
+    return StreamJob(warehouse, "ingest", drop.read_stream(warehouse.spark), handle)
 
 
 def service_job(
@@ -56,16 +62,16 @@ def service_job(
     drop: DropFolder,
     base: int = BASE,
     cycles: int = CYCLES,
-    max_files: int | None = None,
+    zone: str = "UTC",
 ) -> StreamJob:
     """The whole service: per batch, ingest, then a catch-up step for every enabled set."""
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         ingest.stage_lines(warehouse, drop.with_line_ids(lines))
         ingest.archive_staged_rows(warehouse)
-        forecasting.generate(warehouse, f"batch-{batch_id}", base=base, cycles=cycles)
+        forecasting.generate(warehouse, f"batch-{batch_id}", base=base, cycles=cycles, zone=zone)
 
-    return StreamJob(warehouse, "service", drop.read_stream(warehouse.spark, max_files), handle)
+    return StreamJob(warehouse, "service", drop.read_stream(warehouse.spark), handle)
 
 
 def dedup_job(warehouse: Warehouse, drop: DropFolder) -> StreamJob:
@@ -115,10 +121,10 @@ def node_discovery_job(warehouse: Warehouse, tests: DataFrame) -> StreamJob:
 
     An address without a node gets a reserved id, which it keeps.
     """
-    address = ["archive_id", "node_ip"]
+    address = list(_ADDRESS)
 
-    def handle(activity: DataFrame, _batch_id: int) -> None:
-        given = warehouse.read(ACTIVE_NODES).selectExpr(*address, "node_id AS given_id")
+    def handle(activity: DataFrame, batch_id: int) -> None:
+        given = ACTIVE_NODES.read(warehouse).selectExpr(*address, "node_id AS given_id")
         identified = materialize(
             activity.join(nodes.address_book(warehouse.read(NODES)), address, "left")
             .join(given, address, "left")
@@ -127,6 +133,6 @@ def node_discovery_job(warehouse: Warehouse, tests: DataFrame) -> StreamJob:
         )
         fresh = with_new_ids(warehouse, identified.where("node_id IS NULL"), "node_id", address)
         updates = identified.where("node_id IS NOT NULL").unionByName(fresh)
-        warehouse.upsert(ACTIVE_NODES, updates, address)
+        ACTIVE_NODES.record(warehouse, updates.withColumn("batch_id", F.lit(batch_id)))
 
     return StreamJob(warehouse, "node_discovery", nodes.address_activity(tests), handle, "update")

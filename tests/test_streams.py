@@ -1,5 +1,6 @@
 """Streams end in the same tables whatever their batches, stops and repeats."""
 
+import os
 from collections import Counter, defaultdict
 from functools import partial
 
@@ -10,6 +11,7 @@ from pathcast.plans import forecasting
 from pathcast.queries import streams as queries
 from pathcast.queries import streams_sql
 from pathcast.queries.snapshot import open_snapshot
+from pathcast.sources import tables
 from pathcast.sources.drop_files import DropFolder
 from pathcast.sources.tables import (
     DROP_LINES,
@@ -32,6 +34,7 @@ from tests.support import (
     run_sql,
     smooth,
     stopped_at,
+    store,
     values,
 )
 
@@ -120,7 +123,7 @@ def test_discovered_nodes(spark, result, snapshot):
 def test_a_discovered_node_keeps_its_id(spark, warehouse):
     tests = frame(spark, STAGED_ROWS.ddl, [(1, 1, 10, "z", "z", "z"), (2, 1, 20, "a", "Z ", "")])
     replay_rows(tests, "staging_id", partial(intake.node_discovery_job, warehouse))
-    nodes = values(warehouse.read(intake.ACTIVE_NODES), "node_id", "node_ip", "n_as_source")
+    nodes = values(intake.ACTIVE_NODES.read(warehouse), "node_id", "node_ip", "n_as_source")
     assert nodes == [(1, "z", 2), (2, "a", 0)]
 
 
@@ -135,7 +138,11 @@ def test_the_streamed_service_equals_hourly_runs(spark, awkward_snapshot, two_de
     drop = DropFolder(str(tmp_path))
     for number, lines in enumerate(two_deliveries):
         drop.deliver(lines)
-        intake.service_job(reopened(streamed), drop).drain()
+        if number:
+            with stopped_at(FORECAST_MAP):
+                intake.service_job(streamed, drop).drain()
+            streamed = reopened(streamed)
+        intake.service_job(streamed, drop).drain()
         forecasting.hourly_run(scheduled, drop, f"batch-{number}")
     for table in (STAGED_ROWS, NODES, MEASUREMENTS, FORECASTS, FORECAST_MAP):
         assert_same(streamed.read(table), scheduled.read(table))
@@ -148,3 +155,72 @@ def test_the_service_query_gives_whole_steps_per_batch(result):
     for row in records(result):
         assert row["fcast"] >= 0 if row["model_name"] in BUILT_IN else row["fcast"] is None
         assert row["matched_time"] is None or row["matched_time"] >= row["origin_time"]
+
+
+def test_a_batch_writes_only_the_tails_of_its_own_paths(spark, warehouse):
+    rows = frame(spark, MEASUREMENTS.ddl, [(n, 1, n, 1, 1, n % 5, 1.0) for n in range(51)])
+    job = forecasts.roll_job(warehouse, None)
+    job.handle_once(rows.where("measurement_id < 50"), 0)
+    job.handle_once(rows.where("measurement_id = 50"), 1)
+    written = spark.read.parquet(warehouse.folders(forecasts.PATH_TAILS.table)[-1])
+    assert values(written, "dst_id") == [(0,)]
+    assert values(warehouse.read(forecasts.ROLLED_FORECASTS), "origin_id") == [(45,)]
+
+
+def test_the_first_delivery_wins_whatever_the_files_times(warehouse, tmp_path):
+    for dropped_at in (1, 2):
+        file = tmp_path / f"drop/dropped_at={dropped_at}/archive_id=1/tests.csv"
+        file.parent.mkdir(parents=True)
+        file.write_text(f"5,a,b,c,{dropped_at},k\n")
+        os.utime(file, (0, file.stat().st_mtime - 60 * dropped_at))
+    drop = DropFolder(str(tmp_path / "drop"))
+    with stopped_at(MEASUREMENTS):
+        intake.ingest_job(warehouse, drop).drain()
+    intake.ingest_job(reopened(warehouse), drop).drain()
+    assert values(warehouse.read(MEASUREMENTS), "measurement_id", "measure") == [(1, 1.0)]
+    assert warehouse.read(NODES).count() == 3
+
+
+@pytest.mark.parametrize("batches", [[[0, 1, 2]], [[0], [1, 2]], [[1, 2], [0]]])
+def test_a_clause_that_fails_in_one_batch_gives_no_rows_in_any(spark, warehouse, batches):
+    store(warehouse, tables.STATUSES, [(1, "Enabled")])
+    store(warehouse, tables.ARCHIVES_REGISTRY, [(1, "throughput", 1)])
+    store(warehouse, tables.GROUPS_REGISTRY, [(1, "a", "0", 0), (2, "b", "100 DIV unix_time", 0)])
+    store(warehouse, tables.MODELS_REGISTRY, [(n, "mean", 1, n, 1, 1) for n in (1, 2)])
+    job = forecasts.lateness_job(warehouse, None)
+    for batch_id, times in enumerate(batches):
+        tests = [(time, 1, time, "a", "b", "c", "k") for time in times]
+        job.handle_once(frame(spark, STAGED_ROWS.ddl, tests), batch_id)
+    labelled = forecasts.labelled_arrivals(warehouse)
+    assert values(labelled, "set_id", "staging_id") == [(1, 0), (1, 1), (1, 2)]
+
+
+@pytest.mark.parametrize(
+    ("make_job", "source", "outputs"),
+    [
+        (forecasts.roll_job, MEASUREMENTS, [forecasts.ROLLED_FORECASTS, forecasts.PATH_TAILS.table]),
+        (forecasts.serving_job, MEASUREMENTS, [forecasts.SERVED_FORECASTS]),
+        (forecasts.lateness_job, STAGED_ROWS, [forecasts.LABELLED_ARRIVALS]),
+        (forecasts.accuracy_job, FORECAST_MAP, [forecasts.DAILY_ERRORS]),
+        (intake.node_discovery_job, STAGED_ROWS, [intake.ACTIVE_NODES.table]),
+        (intake.bounded_dedup_job, DROP_LINES, [intake.RECENT_TESTS]),
+    ],
+)
+def test_a_stop_in_mid_batch_changes_nothing(
+    spark, given_snapshot, tmp_path, make_job, source, outputs
+):
+    rows = source.snapshot(spark, given_snapshot)
+    if source is DROP_LINES:
+        arrivals = DropFolder(str(tmp_path), numbered=True)
+        arrivals.deliver(rows.where("hour(dropped_at) = 0"))
+    else:
+        rows.write.mode("append").parquet(str(tmp_path))
+        arrivals = spark.readStream.schema(rows.schema).parquet(str(tmp_path))
+    unbroken, resumed = (open_snapshot(spark, given_snapshot) for _ in range(2))
+    with stopped_at(outputs[-1]):
+        make_job(resumed, arrivals).drain()
+    assert not resumed.exists(outputs[0])
+    for warehouse in (unbroken, resumed):
+        make_job(warehouse, arrivals).drain()
+    assert not unbroken.read(outputs[0]).isEmpty()
+    assert_same(resumed.read(outputs[0]), unbroken.read(outputs[0]))
