@@ -10,7 +10,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from pathcast.operators.sets import ForecastSet
-from pathcast.plans import backfill, forecasting, ingest, maintenance, registry, reports, series
+from pathcast.plans import (
+    backfill,
+    forecasting,
+    ingest,
+    maintenance,
+    registry,
+    reports,
+    series,
+    training,
+)
 from pathcast.session import build_session
 from pathcast.sources.drop_files import DropFolder
 from pathcast.sources.tables import REGISTRY_REQUESTS, RESOLVER_ANSWERS, SERVICE_TABLES
@@ -33,6 +42,9 @@ _OPTIONS = {
     "group_name": {"metavar": "GROUP"},
     "drop": {"metavar": "DROP_FOLDER"},
     "answers": {"metavar": "PARQUET", "help": "rows of node_ip, asked_at and answer"},
+    "file": {"metavar": "CSV", "help": "a plain file of six-field lines"},
+    "pairs": {"metavar": "PARQUET", "help": "rows of archive_id, src_id and dst_id"},
+    "output": {"metavar": "FOLDER", "help": "where to write; it must not exist"},
     "table": {"choices": list(_TABLES)},
     "format": {"choices": list(_FORMATS)},
     "--snapshot": {"help": "folder of <table>.parquet files to start from"},
@@ -44,6 +56,7 @@ _OPTIONS = {
     "--base": {"type": int, "default": BASE, "help": "values in a history"},
     "--cycles": {"type": int, "default": CYCLES, "help": "forecasts per series and step"},
     "--mode": {"type": Mode, "choices": list(Mode), "default": Mode.CATCHUP},
+    "--zone": {"default": "UTC", "help": "time zone of the blocks, such as America/Chicago"},
     "--drain": {"action": "store_true", "help": "go on until no backlog is left"},
     "--archives": {"nargs": "+", "metavar": "ARCHIVE", "help": "leave other archives alone"},
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
@@ -52,7 +65,7 @@ _OPTIONS = {
     "--before": {"type": int, "required": True, "help": "epoch seconds"},
 }
 _SET = ("model_name", "archive_name", "group_name")
-_STEP = ("--run-id", "--base", "--cycles", "--mode")
+_STEP = ("--run-id", "--base", "--cycles", "--mode", "--zone")
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
@@ -67,13 +80,13 @@ def _command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("--snapshot")
+@_command("--snapshot", "--zone")
 def init(warehouse: Warehouse, args: Namespace) -> None:
     """Create the warehouse, empty or on top of existing tables."""
     if args.snapshot:
         warehouse.adopt(args.snapshot)
     registry.set_up(warehouse)
-    series.index_frontiers(warehouse)
+    series.index_frontiers(warehouse, args.zone)
 
 
 @_command("archive_name")
@@ -120,6 +133,12 @@ def load(warehouse: Warehouse, args: Namespace) -> None:
     print("measurements added:", ingest.ingest(warehouse, DropFolder(args.drop)).count())
 
 
+@_command("file", "archive_name")
+def load_file(warehouse: Warehouse, args: Namespace) -> None:
+    """Stage one file for an archive; the next load or hourly run archives its rows."""
+    print("rows staged:", ingest.load_file(warehouse, args.file, args.archive_name).count())
+
+
 @_command(*_SET, *_STEP, "--drain")
 def roll(warehouse: Warehouse, args: Namespace) -> None:
     """Forecast and match for one set, enabled or not."""
@@ -140,29 +159,44 @@ def hourly(warehouse: Warehouse, args: Namespace) -> None:
     forecasting.hourly_run(warehouse, drop, args.run_id, archives=args.archives, **_step(args))
 
 
-@_command("drop", "--base", "--cycles", "--interval")
+@_command("drop", "--base", "--cycles", "--zone", "--interval")
 def watch(warehouse: Warehouse, args: Namespace) -> None:
     """Load and generate as a stream, for each batch of arriving files."""
-    job = service_job(warehouse, DropFolder(args.drop), args.base, args.cycles)
+    job = service_job(warehouse, DropFolder(args.drop), args.base, args.cycles, args.zone)
     if args.interval:
         job.start(args.interval).awaitTermination()
     else:
         job.drain()
 
 
-@_command()
-def settle(warehouse: Warehouse, _args: Namespace) -> None:
+@_command("--zone")
+def settle(warehouse: Warehouse, args: Namespace) -> None:
     """Match the pending forecasts without refitting."""
-    print("forecasts settled:", forecasting.settle_pending(warehouse).where("NOT is_new").count())
+    outcome = forecasting.settle_pending(warehouse, args.zone)
+    print("forecasts settled:", outcome.where("NOT is_new").count())
 
 
-@_command("model_name", "--base", "--cycles")
+@_command("--base", "--cycles", "--zone")
+def start_over(warehouse: Warehouse, args: Namespace) -> None:
+    """Replace all stored forecasts by every set's whole history, as after a change of zone."""
+    forecasting.start_over(warehouse, args.zone, base=args.base, cycles=args.cycles)
+
+
+@_command("model_name", "--base", "--cycles", "--zone")
 def rebuild(warehouse: Warehouse, args: Namespace) -> None:
     """Backfill every series by time and by hour; print the folders written."""
-    backfill.rebuild(warehouse, args.model_name, base=args.base, cycles=args.cycles)
+    backfill.rebuild(warehouse, args.model_name, base=args.base, cycles=args.cycles, zone=args.zone)
     print(*warehouse.folders(backfill.BACKFILL), sep="\n")
 
 
+@_command("pairs", "output")
+def estimate(warehouse: Warehouse, args: Namespace) -> None:
+    """Learn each node's factors, and estimate the rates between any pairs of nodes."""
+    training.train_node_factors(warehouse)
+    pairs = warehouse.spark.read.parquet(args.pairs)
+    training.estimate_pairs(warehouse, pairs).write.parquet(args.output)
+
+
 @_command("format", *_SET, "--now", "--per-path")
 def report(warehouse: Warehouse, args: Namespace) -> None:
     """Write one set's report; print its folder."""
@@ -192,6 +226,19 @@ def prune_staging(warehouse: Warehouse, args: Namespace) -> None:
     maintenance.prune_staging(warehouse, args.before)
 
 
+@_command("--before", "--zone")
+def expire(warehouse: Warehouse, args: Namespace) -> None:
+    """Remove old settled forecasts that no frontier or report needs."""
+    outcomes = maintenance.expire_forecasts(warehouse, args.before, args.zone)
+    outcomes.groupBy("outcome").count().show()
+
+
+@_command()
+def merge_nodes(warehouse: Warehouse, _args: Namespace) -> None:
+    """Merge nodes whose addresses differ only in case or padding."""
+    maintenance.merge_duplicate_nodes(warehouse).groupBy("kind").count().show()
+
+
 @_command()
 def unused_folders(warehouse: Warehouse, _args: Namespace) -> None:
     """List the folders that no table needs any more."""
@@ -240,7 +287,7 @@ def _named_set(warehouse: Warehouse, args: Namespace) -> ForecastSet:
 
 
 def _step(args: Namespace) -> dict:
-    return {"base": args.base, "cycles": args.cycles, "mode": args.mode}
+    return {"base": args.base, "cycles": args.cycles, "mode": args.mode, "zone": args.zone}
 
 
 def _now(args: Namespace) -> int:

@@ -1,6 +1,6 @@
 """Handing out ids that no stored row has or points to."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -40,15 +40,23 @@ def reserve_ids(warehouse: Warehouse, kind: str, count: int) -> int:
 
     The tables are searched only the first time; after that a mark holds the last id given.
     """
+    if warehouse.mark(f"last {kind}") is None:
+        note_ids(warehouse, kind)
     last = warehouse.mark(f"last {kind}")
-    if last is None:
-        places = _OCCURRENCES[kind].items()
-        columns = (warehouse.read(table).selectExpr(f"{sql} AS id") for table, sql in places)
-        last = reduce(DataFrame.union, columns).selectExpr("greatest(max(id), 0)").first()[0]
     warehouse.set_mark(f"last {kind}", last + count)
     return last
 
 
+def note_ids(
+    warehouse: Warehouse, kind: str, instead: Mapping[tables.Table, DataFrame] | None = None
+) -> None:
+    """Count every id in the stored tables, or in the rows given ``instead`` of some, as taken."""
+    rows = {table: warehouse.read(table) for table in _OCCURRENCES[kind]} | dict(instead or {})
+    columns = (rows[table].selectExpr(f"{sql} AS id") for table, sql in _OCCURRENCES[kind].items())
+    highest = reduce(DataFrame.union, columns).selectExpr("greatest(max(id), 0)").first()[0]
+    warehouse.set_mark(f"last {kind}", max(highest, warehouse.mark(f"last {kind}") or 0))
+
+
 def with_new_ids(
     warehouse: Warehouse, rows: DataFrame, kind: str, order: Sequence[str]
 ) -> DataFrame:

@@ -1,13 +1,35 @@
 """Jobs that reorganise stored tables without making forecasts."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pathcast.operators import merging
 from pathcast.operators.audit import fold_links
-from pathcast.plans.series import set_series
-from pathcast.sources.tables import FORECAST_MAP, FORECASTS, OLD_ROWS, STAGED_ROWS, Table
+from pathcast.operators.expiry import expiry_outcomes
+from pathcast.plans.ids import note_ids, reserve_ids
+from pathcast.plans.series import refresh_index, set_series
+from pathcast.session import materialize
+from pathcast.sources.tables import (
+    FORECAST_MAP,
+    FORECASTS,
+    MEASUREMENTS,
+    NODES,
+    OLD_ROWS,
+    STAGED_ROWS,
+    Table,
+)
 from pathcast.sources.warehouse import Warehouse
 
+ROW_IDS = {
+    NODES: "node_id",
+    MEASUREMENTS: "measurement_id",
+    FORECASTS: "forecast_id",
+    FORECAST_MAP: "map_id",
+}
+
 FOLDED_FORECASTS = Table(
     "folded_forecasts",
     "forecast_id bigint, set_id bigint, src_id bigint, dst_id bigint, block int, seq int,"
@@ -49,3 +71,56 @@ def fold_forecast_store(warehouse: Warehouse) -> DataFrame:
         warehouse.replace(DROPPED_FORECASTS, dropped)
         warehouse.replace(UNUSED_LINKS, unused)
     return folded
+
+
+def expire_forecasts(warehouse: Warehouse, cutoff: int, zone: str = "UTC") -> DataFrame:
+    """Remove settled forecasts matched before ``cutoff``, and their links, unless still needed.
+
+    Return every forecast that was stored with its outcome; see ``expiry_outcomes``.
+    """
+    with warehouse.transaction():
+        data = set_series(warehouse, zone=zone)
+        outcomes = materialize(expiry_outcomes(data, cutoff))
+        expired = outcomes.where("outcome = 'expired'")
+        if not expired.isEmpty():
+            # Note the highest ids first, so that that of a removed row is not given out again.
+            for kind in ("forecast_id", "map_id"):
+                reserve_ids(warehouse, kind, 0)
+            warehouse.replace(FORECASTS, outcomes.where("outcome <> 'expired'"))
+            warehouse.replace(FORECAST_MAP, data.forecast_map.join(expired, "forecast_id", "anti"))
+            refresh_index(warehouse)
+    return outcomes
+
+
+def merge_duplicate_nodes(
+    warehouse: Warehouse, strays: Mapping[Table, DataFrame] | None = None
+) -> DataFrame:
+    """Merge nodes that differ only in spelling, move what refers to them, and list the changes.
+
+    ``strays`` are further rows for the tables of ``ROW_IDS``, such as a second loader's. They are
+    taken in as well, except those whose id is stored already.
+    """
+    with warehouse.transaction():
+        rows = {table: warehouse.read(table) for table in ROW_IDS}
+        for table, more in (strays or {}).items():
+            unseen = more.join(rows[table], ROW_IDS[table], "left_anti")
+            rows[table] = rows[table].unionByName(table.conform(unseen))
+        for kind in ROW_IDS.values():
+            note_ids(warehouse, kind, rows)
+
+        nodes = merging.merge_nodes(rows[NODES])
+        measurements = merging.move_measurements(rows[MEASUREMENTS], nodes)
+        forecasts = merging.move_forecasts(rows[FORECASTS], nodes)
+        links = merging.move_links(rows[FORECAST_MAP], measurements)
+        for table, merged in zip(ROW_IDS, (nodes, measurements, forecasts, links), strict=True):
+            warehouse.replace(table, merged.where("merged_into IS NULL"))
+        refresh_index(warehouse)
+
+    ends = {"src_id": "src_id", "dst_id": "dst_id"}
+    listed = (
+        merging.changes(nodes, "node", "node_id"),
+        merging.changes(measurements, "measurement", "measurement_id", mon_id="mon_id", **ends),
+        merging.changes(forecasts, "forecast", "forecast_id", **ends),
+        merging.changes(links, "link", "map_id", linked_id="measurement_id"),
+    )
+    return reduce(DataFrame.union, listed)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pathcast.functions.calendar import UTC_HOUR
 from pathcast.functions.text import as_rate
-from pathcast.models import autoregression, ets
+from pathcast.models import autoregression, ets, node_factors
 from pathcast.models.named import Model
 from pathcast.operators import accuracy, backtests, frames
 from pathcast.operators.archive import readings
@@ -25,6 +25,11 @@ _PARAMETERS = (
 )
 
 ETS_MODELS = Table("ets_models", f"{_PATH}, {ets.FIT_DDL}, fcast double")
+NODE_FACTORS = Table(
+    "node_factors",
+    "archive_id bigint, node_id bigint, n_out bigint, n_in bigint, send_factor double,"
+    " receive_factor double, base_rate double",
+)
 ETS_PENDING = Table(
     "ets_pending",
     f"{_PATH}, block int, seq int, last_time bigint, {_PARAMETERS}, fcast double,"
@@ -108,6 +113,17 @@ def stored_autoregression(warehouse: Warehouse, archive_id: int) -> Model:
     return autoregression.autoregression_model(weights)
 
 
+def train_node_factors(warehouse: Warehouse) -> DataFrame:
+    """Store and return each node's effect on the rates that it sends and receives at."""
+    factors = node_factors.fit_node_factors(warehouse.read(MEASUREMENTS))
+    return warehouse.replace(NODE_FACTORS, factors)
+
+
+def estimate_pairs(warehouse: Warehouse, pairs: DataFrame) -> DataFrame:
+    """Add an ``estimate`` from the stored factors to any ``archive_id, src_id, dst_id``."""
+    return node_factors.estimate_rates(pairs, warehouse.read(NODE_FACTORS))
+
+
 def band_pending_forecasts(warehouse: Warehouse) -> DataFrame:
     """Store each set's error quantiles, and return the pending forecasts with their bounds."""
     forecasts = warehouse.read(FORECASTS)

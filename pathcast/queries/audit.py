@@ -1,10 +1,13 @@
-"""Checks on the health of the stored forecasts and of the test schedule."""
+"""Checks on the health of the stored forecasts and of the measured paths, and their repair."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathcast.operators import audit, schedule
-from pathcast.plans.maintenance import fold_forecast_store
+from pathcast.functions.calendar import DAY
+from pathcast.operators import audit, schedule, shifts
+from pathcast.plans import maintenance
 from pathcast.queries.snapshot import NOW, chronological_set, open_snapshot, pick, snapshot_readings
 from pathcast.sources.tables import FORECAST_MAP, FORECASTS, MEASUREMENTS, NODES
 
@@ -17,7 +20,29 @@ def forecast_store_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migrate_forecast_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the map into the forecast table, repair the flags and recover the erased origins."""
-    return fold_forecast_store(open_snapshot(spark, data_dir))
+    return maintenance.fold_forecast_store(open_snapshot(spark, data_dir))
+
+
+def expire_settled_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the forecasts settled over a week ago that nothing needs; return each one's fate."""
+    outcomes = maintenance.expire_forecasts(open_snapshot(spark, data_dir), NOW - 7 * DAY)
+    return outcomes.selectExpr(
+        "forecast_id",
+        "set_id",
+        "matched_time",
+        "outcome",
+        "IF(outcome = 'expired', n_links, 0) AS links_removed",
+        "n_links - links_removed AS links_left",
+    )
+
+
+def merge_duplicate_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the ``stray_`` tables and rejoin the paths that they split; return the changes."""
+    strays = {
+        table: replace(table, name=f"stray_{table.name}").snapshot(spark, data_dir)
+        for table in maintenance.ROW_IDS
+    }
+    return maintenance.merge_duplicate_nodes(open_snapshot(spark, data_dir), strays)
 
 
 def unreported_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +67,12 @@ def measurement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages in each path's test schedule: steps over three times its usual one."""
     gaps = schedule.schedule_gaps(snapshot_readings(spark, data_dir))
     return pick(gaps, "archive_id src_id dst_id gap_start gap_end gap_seconds usual_seconds")
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each path's throughput most clearly moved to another level, and how far."""
+    return pick(
+        shifts.level_shifts(snapshot_readings(spark, data_dir)),
+        """archive_id src_id dst_id shift_id shift_time n_before n_after mean_before mean_after
+           explained""",
+    )

@@ -1,6 +1,6 @@
 """Plain DuckDB statements of what the audit queries return."""
 
-from pathcast.queries.snapshot_sql import NOW, PAIRS, SETS, current_by, main_set, series_of
+from pathcast.queries.snapshot_sql import BLOCK, NOW, PAIRS, PATH_ROWS, SETS, current_by, main_set, series_of
 
 _PATH = "archive_id, src_id, dst_id"
 
@@ -71,3 +71,78 @@ usual AS (
     SELECT {_PATH}, list(gap_seconds ORDER BY gap_seconds)[(count(*) + 1) // 2] AS usual_seconds
     FROM steps GROUP BY ALL)
 SELECT * FROM steps JOIN usual USING ({_PATH}) WHERE gap_seconds > 3 * usual_seconds"""
+
+EXPIRY_OUTCOMES = f"""WITH {series_of()},
+linked AS (SELECT forecast_id, max(unix_time) AS matched_time, count(*) AS n_links
+           FROM forecast_map LEFT JOIN measurements USING (measurement_id) GROUP BY ALL),
+newest AS (SELECT max(forecast_id) FROM forecasts WHERE NOT is_new
+           GROUP BY set_id, src_id, dst_id, block),
+holding AS (SELECT forecast_id FROM forecast_map JOIN forecasts f USING (forecast_id)
+            JOIN states s ON s.set_id = f.set_id AND frontier_id = measurement_id),
+usable AS (SELECT set_id FROM sets, (SELECT 0::BIGINT AS unix_time) WHERE {BLOCK} IS NOT NULL),
+judged AS (
+    SELECT forecast_id, set_id, matched_time, coalesce(n_links, 0) AS n_links,
+           CASE WHEN is_new THEN 'pending' WHEN matched_time IS NULL THEN 'undated'
+                WHEN matched_time >= {NOW} - 7 * 86400 THEN 'recent'
+                WHEN forecast_id IN (FROM newest) THEN 'newest'
+                WHEN set_id NOT IN (FROM usable) THEN 'unchecked'
+                WHEN forecast_id IN (FROM holding) THEN 'frontier' ELSE 'expired' END AS outcome
+    FROM forecasts LEFT JOIN linked USING (forecast_id))
+SELECT forecast_id, set_id, matched_time, outcome,
+       IF(outcome = 'expired', n_links, 0) AS links_removed, n_links - links_removed AS links_left
+FROM judged"""
+
+
+def _with_strays(table: str, row_id: str) -> str:
+    return f"(FROM {table} UNION ALL BY NAME FROM stray_{table} ANTI JOIN {table} USING ({row_id}))"
+
+
+def _moved(column: str) -> str:
+    return f"coalesce((SELECT survivor FROM merged_nodes WHERE node_id = {column}), {column})"
+
+
+NODE_MERGE_CHANGES = f"""WITH merged_nodes AS (
+    SELECT node_id, min(node_id) OVER (PARTITION BY archive_id, lower(trim(node_ip, ' '))) AS survivor
+    FROM {_with_strays("nodes", "node_id")}),
+tests AS (SELECT *, {_moved("mon_id")} AS mon, {_moved("src_id")} AS src, {_moved("dst_id")} AS dst
+          FROM {_with_strays("measurements", "measurement_id")}),
+merged_tests AS (
+    SELECT *, min(measurement_id) OVER (PARTITION BY archive_id, unix_time, mon, src, dst, mkey)
+              AS survivor
+    FROM tests),
+moved_forecasts AS (SELECT *, {_moved("src_id")} AS src, {_moved("dst_id")} AS dst
+                    FROM {_with_strays("forecasts", "forecast_id")}),
+links AS (SELECT map_id, forecast_id, measurement_id, coalesce(survivor, measurement_id) AS linked
+          FROM {_with_strays("forecast_map", "map_id")} LEFT JOIN merged_tests USING (measurement_id)),
+merged(kind, row_id, survivor, changed, mon, src, dst, linked) AS (
+    SELECT 'node', node_id, survivor, false, NULL, NULL, NULL, NULL FROM merged_nodes
+    UNION ALL
+    SELECT 'measurement', measurement_id, survivor, (mon, src, dst) <> (mon_id, src_id, dst_id),
+           mon, src, dst, NULL FROM merged_tests
+    UNION ALL
+    SELECT 'forecast', forecast_id, forecast_id, (src, dst) <> (src_id, dst_id), NULL, src, dst, NULL
+    FROM moved_forecasts
+    UNION ALL
+    SELECT 'link', map_id, min(map_id) OVER (PARTITION BY linked, forecast_id),
+           linked <> measurement_id, NULL, NULL, NULL, linked FROM links)
+SELECT kind, row_id, nullif(survivor, row_id) AS merged_into,
+       IF(survivor = row_id, mon, NULL) AS mon_id, IF(survivor = row_id, src, NULL) AS src_id,
+       IF(survivor = row_id, dst, NULL) AS dst_id, IF(survivor = row_id, linked, NULL) AS linked_id
+FROM merged WHERE changed OR survivor <> row_id"""
+
+LEVEL_SHIFTS = f"""WITH {PATH_ROWS},
+cuts AS (
+    SELECT archive_id, src_id, dst_id, measurement_id AS shift_id, unix_time AS shift_time,
+           pos - 1 AS n_before, n - pos + 1 AS n_after,
+           avg(y) OVER (path ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS mean_before,
+           avg(y) OVER (path ORDER BY pos DESC) AS mean_after,
+           var_pop(y) OVER path * n AS squares, min(y) OVER path < max(y) OVER path AS varies
+    FROM path_rows WINDOW path AS (PARTITION BY archive_id, src_id, dst_id)),
+gains AS (
+    SELECT * EXCLUDE (squares, varies),
+           (mean_after - mean_before) ** 2 * n_before * n_after / (n_before + n_after) / squares
+               AS explained
+    FROM cuts WHERE varies AND least(n_before, n_after) >= 10
+    QUALIFY explained >= max(explained) OVER (PARTITION BY archive_id, src_id, dst_id) * (1 - 1e-9))
+FROM gains QUALIFY n_before = min(n_before) OVER (PARTITION BY archive_id, src_id, dst_id)"""

@@ -52,3 +52,8 @@ def smoothing_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_autoregression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive, the weights that best turn ten past values of any path into the next."""
     return training.train_autoregression(open_snapshot(spark, data_dir))
+
+
+def node_rate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each node speeds up or slows down transfers, learned from all paths at once."""
+    return training.train_node_factors(open_snapshot(spark, data_dir))

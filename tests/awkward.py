@@ -5,6 +5,7 @@ All of it is made up for the tests, the damaged lines and resolver answers inclu
 
 import itertools
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -110,6 +111,7 @@ def write_awkward_snapshot(folder):
         tables.STAGED_ROWS: staged,
         tables.DROP_LINES: _drop_lines(chance, staged, measurements),
         _EVENTS: _events(chance),
+        **_strays(chance, measurements, forecasts, links),
     }
     for table, rows in content.items():
         columns = [column.split() for column in table.ddl.split(",")]
@@ -174,6 +176,28 @@ def _forecasts_and_links(chance, measurements):
     return forecasts, [(BIG + number, *link) for number, link in enumerate(sorted(links))]
 
 
+def _strays(chance, measurements, forecasts, links):
+    """Rows under further spellings of three nodes. Some repeat a test, and some a stored id."""
+    nodes = [(-1, 1, "2001:DB8::A1", "one"), (30, 1, " 2001:db8::a2", None), (31, 1, " ", None)]
+    nodes += [(32, 1, "192.0.2.99", None), (3, 1, "2001:DB8::A4", None)]
+    spellings = {1: [1, -1], 2: [20, 30]}
+    tests, stray_links = [], []
+    for row_id, archive, time, *ends, measure, mkey, is_new in chance.sample(measurements, 300):
+        stray_id = row_id + chance.choice([-1, 0, 1])
+        ends = [chance.choice(spellings.get(node, [node, 32])) for node in ends]
+        tests.append((stray_id, archive, time, *ends, measure, chance.choice([mkey, "K"]), is_new))
+        linked = [link[2] for link in links if link[1] == row_id] + [chance.choice(forecasts)[0]]
+        stray_links += [(stray_id, forecast_id) for forecast_id in set(linked)]
+    moved = [(row[0] + 1, *row[1:3], row[3], 30, *row[5:]) for row in forecasts[:40]]
+    content = {
+        tables.NODES: nodes,
+        tables.MEASUREMENTS: tests,
+        tables.FORECASTS: moved,
+        tables.FORECAST_MAP: [(BIG + 5 - n, *link) for n, link in enumerate(stray_links)],
+    }
+    return {replace(table, name=f"stray_{table.name}"): rows for table, rows in content.items()}
+
+
 def _test(chance, measurements):
     """The key of a test: new, or of a stored measurement."""
     if chance.random() < 0.15:

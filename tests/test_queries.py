@@ -28,6 +28,7 @@ from tests.support import assert_same, checks, run_sql
 
 STATEMENTS = {
     ingest.load_staging_files: ingest_sql.NEW_STAGING_ROWS,
+    ingest.load_archive_file: ingest_sql.STAGING_AFTER_NAMED_FILES,
     ingest.insert_nodes: ingest_sql.NODES_AFTER_DISCOVERY,
     ingest.name_nodes: ingest_sql.NAMED_NODES,
     ingest.update_archive: ingest_sql.UPDATED_ARCHIVE,
@@ -47,6 +48,7 @@ STATEMENTS = {
     forecasting.match_pending_forecasts: forecasting_sql.PENDING_MATCHES,
     forecasting.apply_named_models: forecasting_sql.PLUG_IN_FORECASTS,
     forecasting.catchup_until_drained: forecasting_sql.DRAINED_BACKLOG,
+    forecasting.forecast_in_local_time: backfill_sql.LOCAL_TIME_BACKFILL,
     series.series_states: series_sql.SERIES_STATES,
     series.series_frontiers: series_sql.SERIES_FRONTIERS,
     series.roll_summary: series_sql.RUN_PREVIEW,
@@ -79,9 +81,12 @@ STATEMENTS = {
     accuracy.forecast_error_bands: accuracy_sql.BANDED_FORECASTS,
     audit.forecast_store_faults: audit_sql.STORE_FAULTS,
     audit.migrate_forecast_store: audit_sql.FOLDED_FORECASTS,
+    audit.expire_settled_forecasts: audit_sql.EXPIRY_OUTCOMES,
+    audit.merge_duplicate_nodes: audit_sql.NODE_MERGE_CHANGES,
     audit.unreported_paths: audit_sql.UNREPORTED_PATHS,
     audit.monitor_disagreement: audit_sql.MONITOR_SPREADS,
     audit.measurement_gaps: audit_sql.SCHEDULE_GAPS,
+    audit.level_shifts: audit_sql.LEVEL_SHIFTS,
     models.smoothing_weight_fit: models_sql.BEST_SMOOTHING_WEIGHTS,
     estimates.approx_busiest_paths: estimates_sql.BUSIEST_PATHS,
     streams.stream_ingest: streams_sql.STREAMED_TESTS,
@@ -94,4 +99,5 @@ STATEMENTS = {
 
 @checks(*STATEMENTS)
 def test_query_equals_its_sql(result, snapshot, query):
+    assert result.num_rows, "two empty results prove nothing"
     assert_same(result, run_sql(snapshot, STATEMENTS[query]))
