@@ -1,22 +1,54 @@
 """Connected components by alternating large and small stars, after Kiveris et al. (2014)."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pathcast.llm.frames import join_evenly, stored
+from pathcast.llm.frames import join_evenly
+from pathcast.session import stored
+
+BATCHES_AT_ONCE = 50
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, root`` for each linked node that is not the smallest, the root, of its component.
 
-    ``links`` has two columns of nodes. No pass has more edges than the one before, and each is
-    stored, so a lost executor costs part of one pass.
+    ``links`` has two columns of long nodes. Each task also contracts the edges that it holds, which
+    saves passes. No pass adds edges, and each is stored, so a lost executor costs part of one.
     """
-    ends = links.toDF("a", "b").where("a != b")
-    edges = stored(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
-    while not _are_stars(edges):
-        edges = stored(_small_stars(stored(_large_stars(edges))))
-    return edges
+    edges = links.toDF("node", "root")
+    while True:
+        edges = stored(edges.distinct().mapInArrow(_contract, "node long, root long"))
+        if _are_stars(edges):
+            return edges
+        edges = _small_stars(stored(_large_stars(edges)))
+
+
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's smallest connected node, after the links from ``a`` to ``b`` are added."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while ((jumped := root[root]) != root).any():
+            root = jumped
+    return root
+
+
+def stars(nodes: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
+    """An edge from each of the ``nodes`` to the one numbered by its ``root``, if that is another."""
+    linked = nodes != nodes[root]
+    return pa.record_batch({"node": nodes[linked], "root": nodes[root][linked]})
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for held in batched(batches, BATCHES_AT_ONCE):
+        ends = np.concatenate(pa.Table.from_batches(held).columns)
+        nodes, numbers = np.unique(ends, return_inverse=True)
+        yield stars(nodes, unite(np.arange(len(nodes)), *np.split(numbers, 2)))
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
@@ -44,4 +76,4 @@ def _small_stars(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of those."""
     centres = edges.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("degree"))
     moved = join_evenly(edges, centres, ["node"], weight="degree", spread=["root"])
-    return moved.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
+    return moved.selectExpr("if(root = least, node, root) AS node", "least AS root")

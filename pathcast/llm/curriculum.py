@@ -9,8 +9,8 @@ is drawn, and the demand of all sources at that moment is its position in traini
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathcast.llm.frames import stored
-from pathcast.session import parallelism
+from pathcast.llm.frames import unpacked
+from pathcast.session import parallelism, stored
 
 OUTPUTS = ("source_size", "target", "taken", "epoch", "position")
 
@@ -64,10 +64,7 @@ def curriculum(
         .withColumn("epoch", F.explode_outer(F.expr("slice(sequence(0, n_epochs), 1, n_epochs)")))
         .withColumn("offset", F.expr("epoch * source_size + middle"))
     )
-    row = F.col("row")
-    for name in OUTPUTS:
-        row = row.withField(name, F.col(name))
-    placed = _with_positions(draws, _total_rates(demands)).select(row.alias("row")).select("row.*")
+    placed = unpacked(_with_positions(draws, _total_rates(demands)), OUTPUTS)
     return placed.orderBy(F.col("position").asc_nulls_last(), "source", "doc_id")
 
 

@@ -1,29 +1,18 @@
-"""DataFrame steps that the corpus operators share: stored stages, even joins and samples."""
+"""DataFrame steps that the corpus operators share: keeping columns apart, even joins, samples."""
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pathcast.session import parallelism, scratch_folder, with_setting
+from pathcast.operators.lookup import fits_broadcast
+from pathcast.session import parallelism
 
-FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_BUSY_KEYS = 100_000
 
 
-def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, which cuts their lineage.
-
-    The table outlives any executor, so the shuffle files that led to it are released at once.
-    """
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
-    with with_setting(spark, FREE_SHUFFLE_FILES, "true"):
-        rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def unused_name() -> str:
     """A column name that no caller's table has."""
     return f"_{uuid.uuid4().hex}"
@@ -34,6 +23,12 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def unpacked(rows: DataFrame, outputs: Sequence[str]) -> DataFrame:
+    """The caller's columns, which have travelled in the struct ``row``, and the ``outputs``."""
+    row = reduce(lambda packed, name: packed.withField(name, F.col(name)), outputs, F.col("row"))
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def with_findings(
     docs: DataFrame, findings: DataFrame, outputs: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
@@ -51,11 +46,13 @@ def join_evenly(
 ) -> DataFrame:
     """Left-join ``table``, which has one row per key, without gathering a busy key in one task.
 
-    The column ``weight`` of ``table`` says how many of ``rows`` have each key. The heaviest keys,
-    at most ``MAX_BUSY_KEYS``, are answered from a broadcast, and their rows pass through the
-    shuffle dealt out by the ``spread`` columns. Any other key fills a fraction of a partition.
+    The column ``weight`` of ``table`` says how many of ``rows`` have each key. Beyond Spark's
+    broadcast limit, only the heaviest keys are broadcast, and their rows pass through the shuffle
+    dealt out by the ``spread`` columns. Any other key fills a fraction of a partition.
     """
     values = [name for name in table.columns if name not in keys]
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), "left").select(*rows.columns, *values)
     most = min(4 * parallelism(rows.sparkSession), MAX_BUSY_KEYS)
     busy = table.orderBy(F.desc(weight)).limit(most).select(*keys, F.struct(*values).alias("_busy"))
     rest = table.select(*keys, F.xxhash64(*keys).alias("_route"), F.struct(*values).alias("_rest"))

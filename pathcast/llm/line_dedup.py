@@ -16,9 +16,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathcast.llm.frames import document_key, join_evenly, stored, with_findings
+from pathcast.llm.frames import document_key, join_evenly, with_findings
 from pathcast.llm.texts import per_document, utf8
-from pathcast.session import parallelism, scratch_folder
+from pathcast.session import parallelism, scratch_folder, stored
 from pathcast.sources.files import Folder
 
 # The two halves of a line key's 128-bit hash.
@@ -49,7 +49,7 @@ class LineRuns:
         folder: str,
         min_docs: int = 5,
         keep_largest: bool = True,
-        fanout: int = 4,
+        fanout: int = 3,
     ):
         if min_docs < 2 or fanout < 2:
             raise ValueError("min_docs and fanout must be at least 2")
@@ -58,6 +58,7 @@ class LineRuns:
         self._min_docs = min_docs
         self._keeper, self._better = (F.max, F.greatest) if keep_largest else (F.min, F.least)
         self._fanout = fanout
+        self._opened: dict[str, DataFrame] = {}
 
     def runs(self) -> list[Run]:
         """The completely written runs that no wider one has replaced, oldest first."""
@@ -132,23 +133,27 @@ class LineRuns:
     def _write(self, entries: DataFrame, first: int, end: int, buckets: int) -> None:
         """Spark buckets only catalog tables, so the run is an external one while it is written."""
         attempt = uuid.uuid4().hex
-        path = f"{self._folder.uri}/batches-{first}-{end}-buckets-{buckets}-{attempt}"
-        table = f"line_run_{attempt}"
-        entries.write.bucketBy(buckets, *HASH).sortBy(*HASH).saveAsTable(table, "parquet", path=path)
-        self._spark.sql(f"DROP TABLE {table}")
+        name, table = f"batches-{first}-{end}-buckets-{buckets}-{attempt}", f"line_run_{attempt}"
+        writer = entries.write.bucketBy(buckets, *HASH).sortBy(*HASH)
+        writer.saveAsTable(table, "parquet", path=f"{self._folder.uri}/{name}")
+        self._keep_open(name, table)
 
     def _read(self, run: Run) -> DataFrame:
-        """Read a run through a short-lived external table, which tells Spark of its buckets."""
-        path, table = f"{self._folder.uri}/{run.name}", f"line_run_{uuid.uuid4().hex}"
-        self._spark.sql(
-            f"""CREATE TABLE {table} ({self._spark.read.parquet(path).schema.toDDL()}) USING parquet
-                CLUSTERED BY (high, low) SORTED BY (high, low) INTO {run.buckets} BUCKETS
-                LOCATION {{path}}""",
-            path=path,
-        )
-        entries = self._spark.table(table)
+        if run.name not in self._opened:
+            path, table = f"{self._folder.uri}/{run.name}", f"line_run_{uuid.uuid4().hex}"
+            columns = self._spark.read.parquet(path).schema.toDDL()
+            self._spark.sql(
+                f"""CREATE TABLE {table} ({columns}) USING parquet LOCATION {{path}}
+                    CLUSTERED BY (high, low) SORTED BY (high, low) INTO {run.buckets} BUCKETS""",
+                path=path,
+            )
+            self._keep_open(run.name, table)
+        return self._opened[run.name]
+
+    def _keep_open(self, name: str, table: str) -> None:
+        """A DataFrame remembers the buckets. Dropping an external table leaves its files alone."""
+        self._opened[name] = self._spark.table(table)
         self._spark.sql(f"DROP TABLE {table}")
-        return entries
 
 
 def hashed_lines(docs: DataFrame, min_length: int = 40) -> DataFrame:
@@ -166,7 +171,7 @@ def hashed_lines(docs: DataFrame, min_length: int = 40) -> DataFrame:
 
 
 def drop_common_lines(
-    docs: DataFrame, min_length: int = 40, min_docs: int = 5, batches: int = 4, fanout: int = 4
+    docs: DataFrame, min_length: int = 40, min_docs: int = 5, batches: int = 3, fanout: int = 3
 ) -> DataFrame:
     """Add ``kept_text`` without the common lines, ``n_lines`` before that, and ``n_dropped``.
 

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcast.llm.centroids import assign, balanced_centroids, neighbour_graph, select_lists
-from pathcast.llm.frames import bounded_sample, stored
+from pathcast.llm.frames import bounded_sample
+from pathcast.session import stored
 
 PAIRS = "query_id long, vec_id long, score double"
 TILE = ["list_id", "shard", "block"]

@@ -17,9 +17,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pathcast.llm.components import connected_components
-from pathcast.llm.frames import document_key, join_evenly, stored, unused_name
+from pathcast.llm.components import connected_components, stars, unite
+from pathcast.llm.frames import document_key, join_evenly, unused_name
 from pathcast.llm.texts import per_document, utf8
+from pathcast.session import stored
 
 SEED = 42
 BLOCKS_IN_KEY = 3
@@ -100,7 +101,8 @@ def close_links(
         .agg(F.collect_set("fingerprint").alias("members"))
         .where("size(members) > 1")
     )
-    return buckets.select("members").mapInArrow(partial(_verify, max_distance), "a long, b long")
+    verify = partial(_verify, max_distance)
+    return buckets.select("members").mapInArrow(verify, "node long, root long")
 
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -156,16 +158,5 @@ def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             left = left[left + gap < bucket_end[left]]
             distance = np.bitwise_count((members[left] ^ members[left + gap]).view(np.uint64))
             close = left[distance <= max_distance]
-            root = _unite(root, node_of[close], node_of[close + gap])
-        linked = nodes != nodes[root]
-        yield pa.record_batch({"a": nodes[linked], "b": nodes[root][linked]})
-
-
-def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Each node's smallest connected node, after the links from ``a`` to ``b`` are added."""
-    while (apart := root[a] != root[b]).any():
-        a, b = root[a[apart]], root[b[apart]]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while ((jumped := root[root]) != root).any():
-            root = jumped
-    return root
+            root = unite(root, node_of[close], node_of[close + gap])
+        yield stars(nodes, root)

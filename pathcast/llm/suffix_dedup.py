@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pathcast.llm.frames import document_key, join_evenly, stored, with_findings
+from pathcast.llm.frames import document_key, join_evenly, with_findings
 from pathcast.llm.suffix_sort import find_repeats
 from pathcast.llm.texts import merge_spans, per_document, utf8
-from pathcast.session import parallelism
+from pathcast.session import parallelism, stored
 
 SPANS = "array<struct<start: int, end: int>>"
 WINDOWS_AT_ONCE = 1 << 18

@@ -15,9 +15,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathcast.llm.frames import bounded_sample, stored
+from pathcast.llm.frames import bounded_sample
 from pathcast.llm.texts import per_document, utf8
 from pathcast.llm.toxicity_grammar import CUE_WORDS, SYMBOL_OF, compile_grammar
+from pathcast.session import stored
 
 # Common English insults, which count even where no label shows them.
 COMMON_INSULTS = """asshole bastard bitch cretin dumbass idiot idiots imbecile jerk loser losers
@@ -26,6 +27,7 @@ COMMON_INSULTS = """asshole bastard bitch cretin dumbass idiot idiots imbecile j
 PRIOR_COEFFICIENTS = (-4.0, 3.0, 4.0)
 # A text's density is its total score per so many words, counted as that much longer than it is.
 DENSITY_WORDS = 200
+NEWTON_STEPS = 30
 
 STEM_LENGTHS = range(3, 9)
 MAX_CANDIDATES = 2000
@@ -226,16 +228,15 @@ def _evidence(in_toxic: np.ndarray, n_toxic: float, in_clean: np.ndarray, n_clea
 
 
 def _logistic_fit(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Non-negative slopes and an intercept, under a unit Gaussian prior at the defaults.
-
-    Each coordinate step minimises a quadratic bound on the loss, so the loss never rises.
-    """
+    """Newton's method under a unit Gaussian prior at the defaults. No slope may be negative."""
     prior = np.array(PRIOR_COEFFICIENTS)
-    weights, floors = prior.copy(), [-np.inf, *[0.0] * (len(prior) - 1)]
-    curvatures = (features**2).sum(axis=0) / 4 + 1
-    for _ in range(500):
-        for k, feature in enumerate(features.T):
-            errors = (1 + np.tanh(features @ weights / 2)) / 2 - labels
-            slope = feature @ errors + weights[k] - prior[k]
-            weights[k] = max(weights[k] - slope / curvatures[k], floors[k])
-    return tuple(weights.tolist())
+    free = np.arange(len(prior))
+    while True:
+        weights, x = np.zeros(len(prior)), features[:, free]
+        for _ in range(NEWTON_STEPS):
+            p = (1 + np.tanh(features @ weights / 2)) / 2
+            gradient = x.T @ (p - labels) + (weights - prior)[free]
+            weights[free] -= np.linalg.solve(x.T * p * (1 - p) @ x + np.eye(len(free)), gradient)
+        if weights[1:].min() >= 0:
+            return tuple(weights.tolist())
+        free = free[free != 1 + weights[1:].argmin()]

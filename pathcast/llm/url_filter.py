@@ -1,10 +1,10 @@
 """Judging URLs by explicit rules and by a learned tree of path templates.
 
 Each host has a tree with one level per path segment. Numbers and ids in a segment become
-placeholders. Under each node, branches that are rare or whose labels don't differ significantly
-from the node's merge into the wildcard ``*``. The others merge with siblings of about the same
-share of bad pages, and are named after the first, as in ``bets|+2``. A template is rejected if its
-smoothed share of bad pages is high. Everything is a DataFrame operation on pre-aggregated counts.
+placeholders, and a segment that few pages share becomes the wildcard ``*``. Sibling branches then
+merge into one node if their labels are alike: all that don't differ significantly from their host,
+and of the others those with about the same share of bad pages. A template is rejected if that
+share, smoothed, is high in its node. Everything is a DataFrame operation on aggregated counts.
 """
 
 import string
@@ -15,11 +15,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pathcast.llm.frames import join_evenly, stored
+from pathcast.llm.frames import join_evenly, unpacked
+from pathcast.session import stored
 
 OUTPUTS = ("host", "path", "rule", "verdict", "template", "purity")
-BRANCH = ["host", "template", "segment"]
-WILDCARD = "*"
+BRANCH = ["host", "node", "segment"]
 # Branches stand out from this many standard errors, and merge within bands of this width.
 MIN_Z_SCORE = 3.0
 BAND_WIDTH = 0.2
@@ -35,10 +35,10 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """Per level the ``node`` of each named branch, and the ``purity`` of templates and hosts."""
+    """Per level the ``band`` of each frequent branch, and the purity of end nodes and hosts."""
 
     levels: Sequence[DataFrame]
-    templates: DataFrame
+    ends: DataFrame
     hosts: DataFrame
     depth: int
 
@@ -54,25 +54,21 @@ class TemplateTree:
         A URL that is null or lacks ``://`` has an empty host and path, and is judged with all such
         URLs. Repeated rows get equal results.
         """
-        walk = pages.select(
-            F.struct("*").alias("row"), F.col("url"), *_start_of_walk(self.depth)
-        ).withColumn("ticket", _ticket(pages))
+        # The whole row decides where a busy branch's page goes, as its URL may be common too.
+        ticket = F.xxhash64(F.struct("*").cast("string")).alias("ticket")
+        walk = pages.select(F.struct("*").alias("row"), ticket, *_start_of_walk(self.depth))
         for level, branches in enumerate(self.levels):
-            walk = _descend(walk, level, branches, ["ticket"])
-        unseen = F.repeat(F.lit(f"/{WILDCARD}"), F.size("segments") - len(self.levels))
-        walk = walk.withColumn("template", F.concat("template", unseen))
-        walk = join_evenly(walk, self.templates, ["host", "template"], "n", ["ticket"]).drop("n")
-        walk = join_evenly(walk, self.hosts, ["host"], "n", ["ticket"])
+            walk = _descend(walk, level, branches, "ticket")
+        deeper = F.repeat(F.lit("/*"), F.size("segments") - len(self.levels))
+        walk = walk.withColumns({name: F.concat(name, deeper) for name in ("node", "template")})
+        walk = join_evenly(walk, self.ends, ["host", "node"], "n", ["ticket"])
+        walk = join_evenly(walk, self.hosts, ["host"], "host_pages", ["ticket"])
 
         rule, purity = _fitting_rule(rules), F.coalesce("purity", "host_purity", F.lit(0.0))
         learned = F.when(purity >= min_purity, "block").otherwise("allow")
-        judged = walk.withColumns(
-            {"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], learned), "purity": purity}
-        )
-        row = F.col("row")
-        for name in OUTPUTS:
-            row = row.withField(name, F.col(name))
-        return judged.select(row.alias("row")).select("row.*")
+        verdict = F.coalesce(rule["verdict"], learned)
+        judged = walk.withColumns({"rule": rule["name"], "verdict": verdict, "purity": purity})
+        return unpacked(judged, OUTPUTS)
 
 
 def fit_template_tree(
@@ -80,41 +76,39 @@ def fit_template_tree(
 ) -> TemplateTree:
     """Learn the tree from the ``url`` of all ``pages``; ``is_bad`` is null where it is unknown.
 
-    Segments beyond ``depth`` are one more level, ``**``. A branch needs ``min_support`` labels to
-    keep its name. A purity counts ``smoothing`` further pages at its host's share of bad pages, and
+    Segments beyond ``depth`` are one more level, ``**``. A segment needs ``min_support`` pages to
+    be kept. A purity counts ``smoothing`` further pages at its host's share of bad pages, and
     a host's share as many at that of all pages. Without labels, every purity is 0.
     """
     counts = F.sum("n").alias("n"), F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")
     labels = {"n": F.lit(1), "labelled": is_bad.isNotNull(), "bad": is_bad.eqNullSafe(True)}
     each = (value.cast("long").alias(name) for name, value in labels.items())
     paths = pages.select(*_start_of_walk(depth), *each)
-    paths = stored(paths.groupBy("host", "template", "segments").agg(*counts))
+    paths = stored(paths.groupBy("host", "node", "template", "segments").agg(*counts))
     n_levels, overall = paths.selectExpr(
         "max(size(segments))", "try_divide(sum(bad), sum(labelled))"
     ).first()
+    host_purity = _smoothed(F.lit(overall or 0.0), smoothing).alias("host_purity")
+    hosts = paths.groupBy("host").agg(*counts)
+    hosts = stored(hosts.select("host", F.col("n").alias("host_pages"), host_purity))
+    paths = join_evenly(paths, hosts, ["host"], "host_pages", ["segments"])
 
+    purity, expected = _smoothed(F.col("host_purity"), smoothing), F.expr("labelled * host_purity")
+    z_score = F.try_divide(F.col("bad") - expected, F.sqrt(expected * (1 - F.col("host_purity"))))
+    band = F.when(F.abs(z_score) >= MIN_Z_SCORE, F.floor(purity / BAND_WIDTH)).alias("band")
     levels = []
     for level in range(n_levels or 0):
         branches = paths.withColumn("segment", F.get("segments", level)).dropna(subset="segment")
-        branches = branches.groupBy(BRANCH).agg(*counts)
-        levels.append(stored(_merge_branches(stored(branches), min_support, smoothing)))
-        paths = stored(_descend(paths, level, levels[-1], ["segments"]))
-
-    hosts = paths.groupBy("host").agg(*counts)
-    host_purity = _smoothed(F.lit(overall or 0.0), smoothing).alias("host_purity")
-    hosts = stored(hosts.select("host", "n", host_purity))
-    templates = paths.groupBy("host", "template").agg(*counts).withColumnRenamed("n", "n_pages")
-    templates = join_evenly(templates, hosts, ["host"], "n", ["template"]).select(
-        "host",
-        "template",
-        F.col("n_pages").alias("n"),
-        _smoothed(F.col("host_purity"), smoothing).alias("purity"),
-    )
-    return TemplateTree(levels, stored(templates), hosts, depth)
+        branches = branches.groupBy(*BRANCH, "host_purity").agg(*counts)
+        levels.append(stored(branches.where(F.col("n") >= min_support).select(*BRANCH, "n", band)))
+        paths = stored(_descend(paths, level, levels[-1], "segments"))
+    ends = paths.groupBy("host", "node", "host_purity").agg(*counts)
+    ends = stored(ends.select("host", "node", "n", purity.alias("purity")))
+    return TemplateTree(levels, ends, hosts, depth)
 
 
 def _start_of_walk(depth: int) -> list[Column]:
-    """The ``host``, ``path`` and generalised ``segments`` of ``url``, and an empty ``template``."""
+    """The ``host``, ``path`` and generalised ``segments`` of ``url``, at the root of its tree."""
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     shape = F.regexp_replace(path, r"(?<![\w-])(?=[a-f-]*+[0-9])[0-9a-f-]{16,}+(?!\w)", "{id}")
@@ -124,44 +118,24 @@ def _start_of_walk(depth: int) -> list[Column]:
         F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"),
         path.alias("path"),
         F.when(F.size(segments) > depth, folded).otherwise(segments).alias("segments"),
+        F.lit("").alias("node"),
         F.lit("").alias("template"),
     ]
 
 
-def _ticket(pages: DataFrame) -> Column:
-    """What spreads the rows of a busy branch: the URL, and the page's id if there is one."""
-    return F.xxhash64("url", *["row.page_id"] * ("page_id" in pages.columns))
-
-
-def _merge_branches(branches: DataFrame, min_support: int, smoothing: float) -> DataFrame:
-    """The ``node`` and ``n`` of each branch with ``min_support`` pages; the rest are wildcards."""
-    parents = branches.groupBy("host", "template").agg(
-        F.expr("(sum(bad) + 0.5D) / (sum(labelled) + 1) AS share"), F.count("*").alias("width")
-    )
-    frequent = branches.where(F.col("n") >= min_support)
-    z_score = F.expr("try_divide(bad - labelled * share, sqrt(labelled * share * (1 - share)))")
-    stands_out = (F.col("labelled") >= min_support) & (F.abs(z_score) >= MIN_Z_SCORE)
-    band = F.when(stands_out, F.floor(_smoothed(F.col("share"), smoothing) / BAND_WIDTH))
-    banded = join_evenly(frequent, parents, ["host", "template"], "width", ["segment"])
-    banded = banded.select(*BRANCH, "n", band.otherwise(-1).alias("band"))
-
-    name = f"if(band < 0, '{WILDCARD}', concat_ws('|+', min(segment), nullif(count(*) - 1, 0)))"
-    nodes = banded.groupBy("host", "template", "band").agg(
-        F.expr(name).alias("node"), F.count("*").alias("width")
-    )
-    named = join_evenly(banded, nodes, ["host", "template", "band"], "width", ["segment"])
-    return named.select(*BRANCH, "node", "n")
-
-
-def _descend(walk: DataFrame, level: int, branches: DataFrame, spread: list[str]) -> DataFrame:
-    """Extend each ``template`` by the node that its segment at ``level``, if any, belongs to."""
-    at_branch = walk.withColumn("segment", F.get("segments", level))
-    # A path that has ended fits no branch. A segment holds no slash, so this keeps it spread out.
-    ended = F.concat(F.lit("/"), F.xxhash64(*spread).cast("string"))
-    at_branch = at_branch.withColumn("segment", F.coalesce("segment", ended))
-    found = join_evenly(at_branch, branches.withColumnRenamed("n", "load"), BRANCH, "load", spread)
-    step = F.when(F.size("segments") > level, F.coalesce("node", F.lit(WILDCARD)))
-    return found.withColumn("template", F.concat_ws("/", "template", step)).select(walk.columns)
+def _descend(walk: DataFrame, level: int, branches: DataFrame, spread: str) -> DataFrame:
+    """Extend ``node`` and ``template`` by the segment at ``level``, where a path has one."""
+    # No segment holds a slash, so this stand-in fits no branch and keeps ended paths spread out.
+    stand_in = F.concat(F.lit("/"), F.xxhash64(spread).cast("string"))
+    at_branch = walk.withColumn("segment", F.coalesce(F.get("segments", level), stand_in))
+    branches = branches.withColumnRenamed("n", "support")
+    steps = {"node": "nvl(string(band), '*')", "template": "nvl2(support, segment, '*')"}
+    extended = {
+        name: F.expr(f"concat_ws('/', {name}, if(size(segments) > {level}, {step}, NULL))")
+        for name, step in steps.items()
+    }
+    found = join_evenly(at_branch, branches, BRANCH, "support", [spread])
+    return found.withColumns(extended).select(walk.columns)
 
 
 def _smoothed(prior: Column, smoothing: float) -> Column:
