@@ -251,7 +251,7 @@ def _forecasts(
     place = F.expr(f"(row_no - 1) * {cycles} + seq")
     kinds = ("forecast_id", "map_id")
     ids = {kind: place + reserve_ids(warehouse, kind, count * cycles) for kind in kinds}
-    windows = frames.cycle_windows(framed, base, cycles)
+    windows = frames.cycle_windows(framed, base, cycles).withColumn("base", F.lit(base))
     return matching.settle(with_set_forecasts(windows, data.sets, model)).withColumns(ids)
 
 
