@@ -81,8 +81,8 @@ class LineRuns:
         if number < expected:
             return
         buckets = runs[0].buckets if runs else parallelism(self._spark)
-        holders = lines.selectExpr(*HASH, "1L AS n_docs", "doc.doc_id AS keeper")
-        news = self._merged(holders).repartition(buckets, *HASH)
+        counts = F.count("*").alias("n_docs"), self._keeper("doc.doc_id").alias("keeper")
+        news = lines.groupBy(*HASH).agg(*counts).repartition(buckets, *HASH)
         for run in runs:
             common = self._read(run).where(F.col("n_docs") >= self._min_docs).hint("merge")
             settled = self._better(common.keeper, news.keeper).eqNullSafe(common.keeper)
@@ -95,7 +95,7 @@ class LineRuns:
 
         The added columns are those of ``drop_common_lines``.
         """
-        common = self._union(self.runs()).where(F.col("n_docs") >= self._min_docs)
+        common = self._merged(self.runs()).where(F.col("n_docs") >= self._min_docs)
         # Runs stop counting a settled line, so the busy ones are found from the lines themselves.
         keepers = stored(lines.groupBy(*HASH).count().join(common, HASH))
         dropped = (
@@ -118,17 +118,21 @@ class LineRuns:
         while len(newest := self.runs()[-self._fanout :]) == self._fanout:
             if len({run.end - run.first for run in newest}) > 1:
                 return
-            merged = self._union(newest).repartition(newest[0].buckets, *HASH)
+            merged = self._merged(newest).repartition(newest[0].buckets, *HASH)
             self._write(merged, newest[0].first, newest[-1].end, newest[0].buckets)
 
-    def _union(self, runs: list[Run]) -> DataFrame:
-        entries = reduce(DataFrame.union, map(self._read, runs))
-        return entries if len(runs) == 1 else self._merged(entries)
+    def _merged(self, runs: list[Run]) -> DataFrame:
+        """One entry per hash, by merge joins. Spark 4.1 misplaces rows in a union of buckets."""
 
-    def _merged(self, entries: DataFrame) -> DataFrame:
-        return entries.groupBy(*HASH).agg(
-            F.sum("n_docs").alias("n_docs"), self._keeper("keeper").alias("keeper")
-        )
+        def merge(older: DataFrame, newer: DataFrame) -> DataFrame:
+            newer = newer.toDF(*HASH, "more_docs", "other_keeper").hint("merge")
+            return older.join(newer, HASH, "full").select(
+                *HASH,
+                F.expr("nvl(n_docs, 0) + nvl(more_docs, 0) AS n_docs"),
+                self._better("keeper", "other_keeper").alias("keeper"),
+            )
+
+        return reduce(merge, map(self._read, runs))
 
     def _write(self, entries: DataFrame, first: int, end: int, buckets: int) -> None:
         """Spark buckets only catalog tables, so the run is an external one while it is written."""
