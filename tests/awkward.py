@@ -113,6 +113,11 @@ def write_awkward_snapshot(folder):
         _EVENTS: _events(chance),
         **_strays(chance, measurements, forecasts, links),
     }
+    write_snapshot(folder, content, chance)
+
+
+def write_snapshot(folder, content, chance):
+    """Write each table's rows, shuffled, as ``<table>.parquet``."""
     for table, rows in content.items():
         columns = [column.split() for column in table.ddl.split(",")]
         schema = pa.schema((n, _ARROW_TYPES[kind]) for n, kind in columns if n not in table.derived)

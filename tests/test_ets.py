@@ -247,3 +247,13 @@ def test_a_failed_fit_is_reported_and_the_others_go_on(warehouse, caplog):
     assert values(fits, "src_id", "error_type", "fcast") == [(0, "A", 5.0), (1, None, None)]
     assert "1 rows of ets_models are null" in caplog.text
     assert values(ets.with_horizons(fits, 2).where("h = 2"), "hi95") == [(None,), (5.0,)]
+
+
+def test_fitted_forecasts_are_stored_as_pending_or_linked(warehouse):
+    store(warehouse, MEASUREMENTS, [(n, 1, n * 86_400, 1, 1, 2, 5.0, "k", True) for n in range(12)])
+    training.backfill_paths(warehouse)
+    linked = values(warehouse.read(training.ETS_BACKFILL_MAP), "origin_id", "seq", "measurement_id")
+    assert linked == [(9, 1, 10), (9, 2, 11)]
+    training.predict_by_hour(warehouse)
+    pending = values(warehouse.read(training.ETS_PENDING), "seq", "is_new", "last_time", "base")
+    assert pending == [(seq, True, 11 * 86_400, 10) for seq in (1, 2, 3, 4)]

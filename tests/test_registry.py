@@ -1,5 +1,7 @@
 """Administering archives, groups and sets, and evaluating users' clauses."""
 
+import pytest
+
 from pathcast.operators import groups
 from pathcast.operators.sets import ForecastSet, usable_sets
 from pathcast.plans import registry
