@@ -25,7 +25,7 @@ _VECTORS = ["effect", "residual", "direction", "image"]
 def fit_node_factors(
     measurements: DataFrame, tolerance: float = 1e-9, max_iterations: int = 200
 ) -> DataFrame:
-    """Per archive and node: ``n_out``, ``n_in``, ``send_factor``, ``receive_factor``, ``base_rate``.
+    """Per archive and node: its paths out and in, its two factors and the ``base_rate``.
 
     Only measures above 0 count, and every path weighs the same. The fit ends once no equation is
     off by more than ``tolerance``, which also bounds the relative error of every factor.
@@ -108,7 +108,7 @@ def _solve(ends: DataFrame, tolerance: float, max_iterations: int) -> DataFrame:
 
 
 def _with_product(state: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add the preconditioned residual, ``guess``, and its ``product`` with the equations' matrix."""
+    """Add the preconditioned residual, ``guess``, and its ``product`` with the matrix."""
     state = state.withColumn("guess", F.expr("residual / (n_paths + 1)"))
     from_peers = (
         state.selectExpr(*_END, "guess", "explode(sequence(0, salts - 1)) AS salt")

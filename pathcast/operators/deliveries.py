@@ -28,8 +28,8 @@ _FAULT = f"""CASE WHEN {_STRAY} THEN 'stray_file'
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields of ``line_text``, the ``reason`` if it has a fault, and ``refused``.
 
-    A line is refused if it lacks a usable time or an address, or its file names no archive. A faulty
-    measure costs only the measure: it becomes 0 if negative and null if it is no number.
+    A line is refused if it lacks a usable time or an address, or its file names no archive. A
+    faulty measure costs only the measure: it becomes 0 if negative and null if it is no number.
     """
     text = F.col("line_text")
     record = F.when(F.octet_length(text) < _MAX_FIELDS, text).otherwise(

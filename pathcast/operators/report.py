@@ -148,7 +148,9 @@ def json_document_lines(lines: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
-def _dating_times(current: DataFrame, forecast_map: DataFrame, measurements: DataFrame) -> DataFrame:
+def _dating_times(
+    current: DataFrame, forecast_map: DataFrame, measurements: DataFrame
+) -> DataFrame:
     """Each row once for every measurement linked to its ``dating_id``, with that ``unix_time``."""
     links = current.join(forecast_map, F.col("dating_id") == F.col("forecast_id"))
     times = measurements.select("measurement_id", "unix_time")

@@ -32,7 +32,7 @@ _FRONTIER_COLUMNS = ("frontier_time", "frontier_id")
 
 
 def place_in_order(unix_time: str, measurement_id: str) -> str:
-    """SQL for one number that sorts as the pair does. Unlike a struct's, its maximum needs no sort."""
+    """SQL for one number that sorts as the pair does. A struct's maximum would need a sort."""
     return f"{unix_time} * {2**64}BD + {measurement_id}"
 
 
@@ -188,7 +188,9 @@ class SetSeries:
 
     def _leads(self) -> dict[int, ForecastSet]:
         first: dict[tuple[int, str], ForecastSet] = {}
-        return {one.set_id: first.setdefault((one.archive_id, one.clause), one) for one in self.sets}
+        return {
+            one.set_id: first.setdefault((one.archive_id, one.clause), one) for one in self.sets
+        }
 
 
 def _with_set_block(rows: DataFrame, sets: Sequence[ForecastSet], zone: str) -> DataFrame:

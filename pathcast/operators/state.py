@@ -107,12 +107,13 @@ def unmatched_rows(data: SetSeries, base: int = BASE) -> DataFrame:
     lost. Only ``waiting`` rows can still be matched.
     """
     series = data.ordered()
+    linked = data.links().select("measurement_id", "set_id").distinct()
     reason = f"""CASE WHEN pos <= {base} THEN 'warm_up'
                       WHEN NOT ({AFTER_FRONTIER}) THEN 'passed' ELSE 'waiting' END"""
     return (
         data.for_each_set(data.with_frontiers(series, series.numbered(series.rows)))
         .withColumn("reason", F.expr(reason))
-        .join(data.links().drop("forecast_id").distinct(), ["measurement_id", "set_id"], "left_anti")
+        .join(linked, linked.columns, "left_anti")
     )
 
 

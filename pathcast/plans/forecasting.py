@@ -177,7 +177,7 @@ def start_over(
 ) -> DataFrame:
     """Replace all stored forecasts and links by every set's whole history, and return it.
 
-    This is the way to move a warehouse to another time ``zone``. Flags are neither read nor changed.
+    This moves a warehouse to another time ``zone``. Flags are neither read nor changed.
     """
     with warehouse.transaction():
         data = set_series(warehouse, zone=zone)
@@ -247,7 +247,7 @@ def _forecasts(
     base: int,
     cycles: int,
 ) -> DataFrame:
-    """The matched forecasts of ``count`` frames, under ids that rise with ``row_no`` and ``seq``."""
+    """The matched forecasts of ``count`` frames. Their ids rise with ``row_no`` and ``seq``."""
     place = F.expr(f"(row_no - 1) * {cycles} + seq")
     kinds = ("forecast_id", "map_id")
     ids = {kind: place + reserve_ids(warehouse, kind, count * cycles) for kind in kinds}

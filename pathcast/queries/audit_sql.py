@@ -1,6 +1,15 @@
 """Plain DuckDB statements of what the audit queries return."""
 
-from pathcast.queries.snapshot_sql import BLOCK, NOW, PAIRS, PATH_ROWS, SETS, current_by, main_set, series_of
+from pathcast.queries.snapshot_sql import (
+    BLOCK,
+    NOW,
+    PAIRS,
+    PATH_ROWS,
+    SETS,
+    current_by,
+    main_set,
+    series_of,
+)
 
 _PATH = "archive_id, src_id, dst_id"
 
@@ -102,7 +111,8 @@ def _moved(column: str) -> str:
 
 
 NODE_MERGE_CHANGES = f"""WITH merged_nodes AS (
-    SELECT node_id, min(node_id) OVER (PARTITION BY archive_id, lower(trim(node_ip, ' '))) AS survivor
+    SELECT node_id,
+           min(node_id) OVER (PARTITION BY archive_id, lower(trim(node_ip, ' '))) AS survivor
     FROM {_with_strays("nodes", "node_id")}),
 tests AS (SELECT *, {_moved("mon_id")} AS mon, {_moved("src_id")} AS src, {_moved("dst_id")} AS dst
           FROM {_with_strays("measurements", "measurement_id")}),
@@ -113,15 +123,16 @@ merged_tests AS (
 moved_forecasts AS (SELECT *, {_moved("src_id")} AS src, {_moved("dst_id")} AS dst
                     FROM {_with_strays("forecasts", "forecast_id")}),
 links AS (SELECT map_id, forecast_id, measurement_id, coalesce(survivor, measurement_id) AS linked
-          FROM {_with_strays("forecast_map", "map_id")} LEFT JOIN merged_tests USING (measurement_id)),
+          FROM {_with_strays("forecast_map", "map_id")}
+          LEFT JOIN merged_tests USING (measurement_id)),
 merged(kind, row_id, survivor, changed, mon, src, dst, linked) AS (
     SELECT 'node', node_id, survivor, false, NULL, NULL, NULL, NULL FROM merged_nodes
     UNION ALL
     SELECT 'measurement', measurement_id, survivor, (mon, src, dst) <> (mon_id, src_id, dst_id),
            mon, src, dst, NULL FROM merged_tests
     UNION ALL
-    SELECT 'forecast', forecast_id, forecast_id, (src, dst) <> (src_id, dst_id), NULL, src, dst, NULL
-    FROM moved_forecasts
+    SELECT 'forecast', forecast_id, forecast_id, (src, dst) <> (src_id, dst_id),
+           NULL, src, dst, NULL FROM moved_forecasts
     UNION ALL
     SELECT 'link', map_id, min(map_id) OVER (PARTITION BY linked, forecast_id),
            linked <> measurement_id, NULL, NULL, NULL, linked FROM links)

@@ -198,7 +198,11 @@ def test_a_clause_that_fails_in_one_batch_gives_no_rows_in_any(spark, warehouse,
 @pytest.mark.parametrize(
     ("make_job", "source", "outputs"),
     [
-        (forecasts.roll_job, MEASUREMENTS, [forecasts.ROLLED_FORECASTS, forecasts.PATH_TAILS.table]),
+        (
+            forecasts.roll_job,
+            MEASUREMENTS,
+            [forecasts.ROLLED_FORECASTS, forecasts.PATH_TAILS.table],
+        ),
         (forecasts.serving_job, MEASUREMENTS, [forecasts.SERVED_FORECASTS]),
         (forecasts.lateness_job, STAGED_ROWS, [forecasts.LABELLED_ARRIVALS]),
         (forecasts.accuracy_job, FORECAST_MAP, [forecasts.DAILY_ERRORS]),

@@ -89,7 +89,8 @@ def test_a_journal_gives_the_newest_rows_and_folds_its_writes(spark, warehouse,
     monkeypatch.setattr(journal, "WRITES_PER_COMPACTION", 2)
     notes = journal.Journal(Table("notes", "id int, batch_id int"), journal.newest_per(["id"]))
     for batch_id, writes in enumerate([1, 2, 1, 2]):
-        notes.record(warehouse, frame(spark, notes.table.ddl, [(9, batch_id), (batch_id, batch_id)]))
+        changes = frame(spark, notes.table.ddl, [(9, batch_id), (batch_id, batch_id)])
+        notes.record(warehouse, changes)
         assert len(warehouse.folders(notes.table)) == writes
     assert values(notes.read(warehouse), "id", "batch_id") == [*zip(range(4), range(4)), (9, 3)]
 

@@ -25,12 +25,17 @@ def forecast(forecast_id, src_id, fcast, block=0, pending=False, seq=1):
 
 
 def links(*pairs):
-    return [(n, measurement_id, forecast_id) for n, (forecast_id, measurement_id) in enumerate(pairs)]
+    """Map rows from pairs of a forecast's id and a measurement's."""
+    return [(map_id, *reversed(pair)) for map_id, pair in enumerate(pairs)]
 
 
 # Nodes 1 and 2 share a name, as do the unnamed 3 and 4. In both pairs the higher id is the staler.
 STAR = {
-    tables.MODELS_REGISTRY: [(1, "ets", 1, 1, 1, 4), (2, "ets", 1, 2, 1, 4), (3, "mean", 1, 1, 2, 9)],
+    tables.MODELS_REGISTRY: [
+        (1, "ets", 1, 1, 1, 4),
+        (2, "ets", 1, 2, 1, 4),
+        (3, "mean", 1, 1, 2, 9),
+    ],
     tables.NODES: [
         (n, 1, f"192.0.2.{n}", name)
         for n, name in {1: "Twin", 2: "twin", 3: None, 4: None, 9: "hub"}.items()
@@ -171,7 +176,10 @@ ON_STEP = {
         [(11, 10, 11, 0.0, 84 / 11, 21 / 22)],
     ),
     audit.measurement_gaps: ("gap_start gap_seconds usual_seconds", [(2200, 301, 100)]),
-    audit.monitor_disagreement: ("n_ties n_tied_rows mean_spread max_spread", [(2, 4, 0.375, 0.75)]),
+    audit.monitor_disagreement: (
+        "n_ties n_tied_rows mean_spread max_spread",
+        [(2, 4, 0.375, 0.75)],
+    ),
     audit.migrate_forecast_store: (
         "measurement_id origin_time",
         [(12, 1100), (13, 1200), (14, 1300), (16, 1500), (17, 1600)],
