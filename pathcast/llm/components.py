@@ -39,7 +39,7 @@ def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def stars(nodes: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
-    """An edge from each of the ``nodes`` to the one numbered by its ``root``, if that is another."""
+    """An edge from each of the ``nodes`` to the one that its ``root`` numbers, if another."""
     linked = nodes != nodes[root]
     return pa.record_batch({"node": nodes[linked], "root": nodes[root][linked]})
 

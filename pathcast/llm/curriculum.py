@@ -95,8 +95,9 @@ def _water_level(sources: DataFrame, budget_share: float) -> float:
     level = 0.0
     while True:
         is_capped = F.col("cap") <= F.col("area") * level
+        spent = F.when(is_capped, F.col("cap")).otherwise(0)
         left, area = sources.agg(
-            F.sum(F.col("source_size") * budget_share - F.when(is_capped, F.col("cap")).otherwise(0)),
+            F.sum("source_size") * budget_share - F.sum(spent),
             F.sum(F.when(~is_capped, F.col("area").cast("decimal(38, 18)"))),
         ).first()
         if not area or left / float(area) <= level * (1 + 1e-12):
@@ -105,7 +106,7 @@ def _water_level(sources: DataFrame, budget_share: float) -> float:
 
 
 def _total_rates(demands: DataFrame) -> Column:
-    """The rate of all sources' demand at each knot. Sums of decimals don't depend on their order."""
+    """The rate of all sources' demand at each knot. Decimals add up alike in any order."""
     rates = demands.select(F.posexplode("rates").alias("knot", "rate"))
     totals = rates.groupBy("knot").agg(F.sum(F.col("rate").cast("decimal(38, 12)"))).collect()
     return F.lit([float(total or 0) for _, total in sorted(totals)] or [0.0, 0.0])

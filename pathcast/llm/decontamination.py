@@ -33,7 +33,7 @@ WORD_BYTES = bytes(byte * (byte > 127 or byte in ASCII_WORD_BYTES) for byte in r
 def mark_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Add ``n_words``, the sorted positions of the ``hit_words``, and the sorted ``item_ids`` found.
+    """Add ``n_words``, the sorted positions of the ``hit_words``, and the ``item_ids`` found.
 
     ``benchmark`` has ``item_id`` and ``text``. A word is hit if it lies in an occurrence of
     ``window`` consecutive words of an item, or of the whole of a shorter item. About

@@ -56,7 +56,7 @@ class LanguageModel:
 def fit_languages(
     labelled: DataFrame, sample_docs: int = 200, sample_bytes: int = 100_000
 ) -> LanguageModel:
-    """Build an automaton for each ``lang``, in a task of its own, from a bounded sample of ``text``.
+    """Build an automaton for each ``lang``, in its own task, from a bounded sample of ``text``.
 
     Per language, about ``sample_docs`` distinct texts are drawn by a hash of ``doc_id``. Shortest
     first, they fill at most ``sample_bytes``. Rows with a null language or without a letter are

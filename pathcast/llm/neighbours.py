@@ -41,10 +41,8 @@ class NeighbourIndex:
     routing: Broadcast
     dimension: int
 
-    def search(
-        self, queries: DataFrame, k: int, ratio: float, tile_rows: int = 2048
-    ) -> DataFrame:
-        """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+    def search(self, queries: DataFrame, k: int, ratio: float, tile_rows: int = 2048) -> DataFrame:
+        """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
         The score is the exact cosine in double precision, and ties go to the smaller id. The row
         with the query's own id is left out. Only an index of fewer rows gives fewer than ``k``.
@@ -106,7 +104,7 @@ class NeighbourIndex:
                 query_id: set(select_lists(direction, *self.routing.value, ratio, k + 1).tolist())
                 for query_id, direction in directions.items()
             }
-            reached = np.mean([not read[query_id].isdisjoint(lists) for query_id, _, lists in truth])
+            reached = np.mean([not read[query].isdisjoint(lists) for query, _, lists in truth])
             if reached >= recall:
                 break
         return ratio, float(reached)

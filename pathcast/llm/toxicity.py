@@ -211,7 +211,7 @@ def _explain(terms: list[str], holds: np.ndarray, in_clean: np.ndarray, n_clean:
             break
         picked.append(best)
         unexplained *= 1 - holds[:, best] / 2
-        is_open &= [not (_covers(terms[best], term) or _covers(term, terms[best])) for term in terms]
+        is_open &= [not (_covers(terms[best], t) or _covers(t, terms[best])) for t in terms]
     return picked
 
 

@@ -45,8 +45,10 @@ def target(state: Hashable, symbol: str) -> Arc:
     addressed, menacing = state or (0, 0)
     if (symbol == "target" and menacing) or (symbol == "menace" and addressed == 4):
         return "attack", 3.0, 0
-    scopes = _scope_after(addressed, symbol, "target", 4), _scope_after(menacing, symbol, "menace", 3)
-    return symbol, 2.0 if symbol == "attack" and addressed else 1.0, scopes if any(scopes) else 0
+    weight = 2.0 if symbol == "attack" and addressed else 1.0
+    addressed = _scope_after(addressed, symbol, "target", 4)
+    menacing = _scope_after(menacing, symbol, "menace", 3)
+    return symbol, weight, (addressed, menacing) if addressed or menacing else 0
 
 
 def negation(scope: int, symbol: str) -> Arc:

@@ -45,7 +45,7 @@ class TemplateTree:
     def judge(
         self, pages: DataFrame, rules: Sequence[Rule] = (), min_purity: float = 0.8
     ) -> DataFrame:
-        """Add the ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` of ``url``.
+        """Add ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` for ``url``.
 
         The longest fitting rule decides, and ``block`` if two are as long. Without one, a URL is
         blocked if its template's purity reaches ``min_purity``. A template that the tree has not
@@ -145,11 +145,9 @@ def _smoothed(prior: Column, smoothing: float) -> Column:
 def _fitting_rule(rules: Sequence[Rule]) -> Column:
     """The ``name`` and ``verdict`` of the rule that decides on ``host`` and ``path``, or null."""
     host, path = F.col("host"), F.col("path")
-    choices = [
-        F.when(
-            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != "block", r))
-    ]
+    choices = []
+    for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != "block", r)):
+        fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
+        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
+        choices.append(F.when(fits, F.struct(name.alias("name"), verdict.alias("verdict"))))
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))

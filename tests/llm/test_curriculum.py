@@ -46,7 +46,7 @@ def test_odd_rows_under_a_budget_beyond_every_cap(spark):
     schedules = frame(spark, SCHEDULES, [(None, [0.0, 0.0, 1.0])])
     mix = curriculum(documents(spark, ODD_ROWS), schedules, word_count(), 9.0, max_epochs=2)
     sizes = [(doc_id, len((text or "").encode().split())) for doc_id, text in ODD_ROWS]
-    expected = [(doc_id, 2 * n, epoch) for doc_id, n in sizes for epoch in ((0, 1) if n else [None])]
+    expected = [(doc, 2 * n, epoch) for doc, n in sizes for epoch in ((0, 1) if n else [None])]
     assert outputs(mix, "taken", "epoch") == Counter(expected)
 
 

@@ -48,7 +48,8 @@ def test_recall_holds_for_queries_that_tuning_has_not_seen(spark):
     embeddings = frame(spark, EMBEDDINGS, vectors.items())
     index = build_index(embeddings, list_size=16, sample_size=1500)
     ratio, _ = index.tune(embeddings.where("vec_id % 10 = 1"), k=5)
-    found = values(index.search(embeddings.where("vec_id % 50 = 0"), 5, ratio), "query_id", "vec_id")
+    unseen = embeddings.where("vec_id % 50 = 0")
+    found = values(index.search(unseen, 5, ratio), "query_id", "vec_id")
     exact = {(row[0], row[2]) for row in exact_neighbours(vectors, range(0, 3000, 50))}
     assert len(found) == len(exact) and len(exact & set(found)) >= 0.9 * len(exact)
 

@@ -114,7 +114,7 @@ def test_held_out_accuracy(run, corpus, query, prediction, truth, fold, folds):
     assert sum(right) >= 0.95 * len(right) > 0
 
 
-def test_spam_hosts_are_blocked_where_no_rule_decides(run):
+def test_no_ordinary_host_is_blocked_where_no_rule_decides(run):
     learned = [row for row in records(run(queries.url_verdicts)) if row["rule"] is None]
     assert learned
     assert all((row["verdict"] == "block") == (row["purity"] >= 0.8) for row in learned)

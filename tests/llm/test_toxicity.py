@@ -47,10 +47,8 @@ def test_labels_teach_new_words_and_stems_but_not_those_of_a_much_copied_text(sp
     assert model.insults.keys() - ToxicityModel().insults.keys() == {"snarg", "zorb*"}
 
     unseen = documents(spark, [*rows[:100], (600, "quill quill"), (601, None)])
-    assert set(outputs(model.drop_toxic(unseen))) == {(n,) for n in range(100) if n % 5} | {
-        (600,),
-        (601,),
-    }
+    kept = {doc_id for (doc_id,) in outputs(model.drop_toxic(unseen))}
+    assert kept == {600, 601, *(n for n in range(100) if n % 5)}
 
 
 def test_without_both_labels_the_defaults_stay(spark):
