@@ -25,7 +25,8 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Every row stays, even one that is left empty. A null text stays null, and repeated rows count
     as separate documents.
     """
-    cleaned = line_dedup.drop_common_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    packed = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    cleaned = line_dedup.drop_common_lines(packed)
     edited = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
