@@ -12,7 +12,7 @@ from dataclasses import dataclass, field, replace
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pathcast.llm.frames import bounded_sample
@@ -34,6 +34,7 @@ MAX_CANDIDATES = 2000
 # What a learned term needs: its rate in toxic text over that in clean text, and a G statistic.
 MIN_RATE_RATIO = 20.0
 MIN_EVIDENCE = 12.0
+USES_PER_TEXT = 3
 
 WORD = re.compile(r"\w+")
 WORD_OR_PAUSE = re.compile(r"\w+|,")
@@ -175,6 +176,8 @@ def _learn_insults(
         .agg(
             F.expr("sum(toxic) AS in_toxic"),
             F.expr("sum(1 - toxic) AS in_clean"),
+            F.expr(f"sum(least(n, {USES_PER_TEXT}) * toxic) AS toxic_uses"),
+            F.expr(f"sum(least(n, {USES_PER_TEXT}) * (1 - toxic)) AS clean_uses"),
             (F.expr("sum(n * toxic) / (sum(n * (1 - toxic)) + 0.5D)") / size_ratio).alias("ratio"),
         )
         .where((F.col("in_toxic") >= 3) & (F.col("ratio") >= MIN_RATE_RATIO))
@@ -182,6 +185,7 @@ def _learn_insults(
         .limit(MAX_CANDIDATES)
         .collect()
     )
+    candidates = [row for row in candidates if _is_significant(row, n_toxic, n_clean)]
     # Of equally good terms the most specific is chosen: a whole word, or else the longest stem.
     candidates.sort(key=lambda row: (row.term.endswith("*"), -len(row.term), row.term))
     terms = [row.term for row in candidates]
@@ -196,6 +200,13 @@ def _learn_insults(
     return {row.term: row.ratio / (row.ratio + MIN_RATE_RATIO / 2) for row in chosen}
 
 
+def _is_significant(term: Row, n_toxic: int, n_clean: int) -> bool:
+    """By its documents, or by its uses, which count half because those of one text are related."""
+    by_documents = _evidence(term.in_toxic, n_toxic, term.in_clean, n_clean)
+    by_uses = _evidence(term.toxic_uses, n_toxic, term.clean_uses, n_clean)
+    return max(by_documents, by_uses / 2) >= MIN_EVIDENCE
+
+
 def _explain(terms: list[str], holds: np.ndarray, in_clean: np.ndarray, n_clean: int) -> list[int]:
     """Greedily pick the terms that best explain the toxic documents, the rows of ``holds``.
 
@@ -203,7 +214,7 @@ def _explain(terms: list[str], holds: np.ndarray, in_clean: np.ndarray, n_clean:
     copied toxic text lose their support once its insults are known.
     """
     unexplained = np.ones(len(holds), np.float32)
-    is_open = _evidence(unexplained @ holds, len(holds), in_clean, n_clean) >= MIN_EVIDENCE
+    is_open = np.ones(len(terms), bool)
     picked = []
     while is_open.any():
         gain = _evidence(unexplained @ holds, unexplained.sum(), in_clean, n_clean) * is_open
