@@ -123,7 +123,8 @@ def due_frames(
     near = ("row_no", *SERIES_KEY, "archive_id", "phase")
     # The complement reverses the order of integers and, unlike negation, cannot overflow.
     outwards = (F.expr(f"IF(covered, ~{name}, {name})") for name in TIME_ORDER)
-    distance = F.row_number().over(Window.partitionBy("row_no", "covered").orderBy(*outwards))
+    side = Window.partitionBy(F.expr("IF(covered, -row_no, row_no)"))
+    distance = F.row_number().over(side.orderBy(*outwards))
     series = (
         rows_of(data, due.drop("block"), count)
         .selectExpr("*", f"phase IN ('latest', 'catchup') AND NOT ({AFTER_FRONTIER}) AS covered")

@@ -86,6 +86,11 @@ def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, previous)
 
 
+def many_small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep all cores busy in a block whose rows are few but costly, such as one per file."""
+    return with_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+
+
 def in_zone(spark: SparkSession, zone: str) -> AbstractContextManager[None]:
     """Bind DataFrames built inside the block to a time zone, and leave the session as it was.
 

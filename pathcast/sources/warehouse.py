@@ -10,13 +10,14 @@ import copy
 import json
 import uuid
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pathcast.session import many_small_tasks
 from pathcast.sources.files import Folder
 from pathcast.sources.tables import SERVICE_TABLES, Table
 
@@ -172,10 +173,10 @@ class Warehouse:
         """Write to a new folder; return it, or its first-level partitions if it has any."""
         write = f"write={self._commit + 1:08d}-{uuid.uuid4().hex[:12]}"
         rows = table.conform(rows)
-        if table.rebalance:
-            rows = rows.hint("rebalance", *table.partition_by)
-        writer = rows.write.format(table.format).partitionBy(*table.partition_by)
-        writer.save(f"{self.root}/{table.name}/{write}")
+        with many_small_tasks(self.spark) if table.rebalance else nullcontext():
+            rows = rows.hint("rebalance", *table.partition_by) if table.rebalance else rows
+            writer = rows.write.format(table.format).partitionBy(*table.partition_by)
+            writer.save(f"{self.root}/{table.name}/{write}")
         return self._partitions(table.name, write) if table.partition_by else [write]
 
     def _partitions(self, name: str, write: str) -> list[str]:
