@@ -30,7 +30,6 @@ DENSITY_WORDS = 200
 NEWTON_STEPS = 30
 
 STEM_LENGTHS = range(3, 9)
-MAX_CANDIDATES = 2000
 # What a learned term needs: its rate in toxic text over that in clean text, and a G statistic.
 MIN_RATE_RATIO = 20.0
 MIN_EVIDENCE = 12.0
@@ -83,12 +82,16 @@ class ToxicityModel:
         return matched["clauses"], [F.lit(1.0), F.log1p(density), F.log1p(worst)]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 12_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, sample_docs: int = 12_000, max_terms: int = 2000
+) -> ToxicityModel:
     """Learn from at most ``sample_docs`` of the ``labels``: ``doc_id`` and ``toxic``, 0 or 1.
 
-    Up to a quarter of the sample is toxic. Copies and most near copies in it count once. Null
-    labels and ids are ignored, and a document with both labels is toxic. Without examples of both
-    kinds the result is the default ``ToxicityModel``.
+    Up to a quarter of the sample is toxic. Copies and most near copies in it count once. New
+    insults are chosen among its ``max_terms`` most toxic words and stems.
+
+    Null labels and ids are ignored, and a document with both labels is toxic. Without examples of
+    both kinds the result is the default ``ToxicityModel``.
     """
     known = labels.where("doc_id IS NOT NULL").selectExpr("doc_id", "int(toxic) AS toxic")
     toxic = bounded_sample(known.where("toxic = 1"), sample_docs // 4, "doc_id")
@@ -105,7 +108,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 12_000)
     if len(totals) < 2:
         return ToxicityModel()
     (_, n_clean, clean_bytes), (_, n_toxic, toxic_bytes) = sorted(totals)
-    learned = _learn_insults(sample, n_toxic, n_clean, toxic_bytes / clean_bytes)
+    learned = _learn_insults(sample, n_toxic, n_clean, toxic_bytes / clean_bytes, max_terms)
     return ToxicityModel({**ToxicityModel().insults, **learned}).calibrated(sample)
 
 
@@ -165,9 +168,9 @@ def _term_counts(data: bytes) -> list[tuple[str, int]]:
 
 
 def _learn_insults(
-    sample: DataFrame, n_toxic: int, n_clean: int, size_ratio: float
+    sample: DataFrame, n_toxic: int, n_clean: int, size_ratio: float, max_terms: int
 ) -> dict[str, float]:
-    """Count all terms in Spark, and choose among the ``MAX_CANDIDATES`` most toxic ones."""
+    """Count all terms in Spark, and choose among the ``max_terms`` most toxic ones."""
     count_terms = per_document(_term_counts, "array<struct<term: string, n: int>>")
     uses = sample.select("family", "toxic", count_terms(utf8()).alias("terms"))
     uses = uses.select("family", "toxic", F.inline_outer("terms"))
@@ -182,7 +185,7 @@ def _learn_insults(
         )
         .where((F.col("in_toxic") >= 3) & (F.col("ratio") >= MIN_RATE_RATIO))
         .orderBy(F.desc("in_toxic"), "term")
-        .limit(MAX_CANDIDATES)
+        .limit(max_terms)
         .collect()
     )
     candidates = [row for row in candidates if _is_significant(row, n_toxic, n_clean)]
