@@ -17,12 +17,11 @@ _MAX_FIELDS = 20_480
 _SIX_FIELDS = r'\A(?:(?:"[^"]*+(?:""[^"]*+)*+")?+[^,]*+,?){6}'
 
 _STRAY = "archive_id IS NULL OR dropped_at IS NULL"
-_FAULT = f"""CASE WHEN {_STRAY} THEN 'stray_file'
-                  WHEN trim(line_text) = '' THEN 'blank'
-                  WHEN unix_time IS NULL THEN 'bad_time'
-                  WHEN '' IN (mon_ip, src_ip, dst_ip) THEN 'empty_address'
-                  WHEN measure IS NULL THEN 'bad_measure'
-                  WHEN measure < 0 THEN 'negative_measure' END"""
+_FAULT = """CASE WHEN trim(line_text) = '' THEN 'blank'
+                 WHEN unix_time IS NULL THEN 'bad_time'
+                 WHEN '' IN (mon_ip, src_ip, dst_ip) THEN 'empty_address'
+                 WHEN measure IS NULL THEN 'bad_measure'
+                 WHEN measure < 0 THEN 'negative_measure' END"""
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -38,6 +37,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields = F.from_csv(record, RECORD_SCHEMA, {"escape": '"', "maxColumns": str(_MAX_FIELDS)})
     if "piece" not in lines.columns:
         lines = lines.withColumn("piece", F.lit(""))
+    stray = F.expr(_STRAY) if "file_path" in lines.columns else F.lit(False)
     return (
         # Behind a generator the line is parsed once, however many filters use its fields.
         lines.select("*", F.inline(F.array(fields)))
@@ -47,8 +47,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("measure", parse_measure(F.col("measure")))
         .withColumns(
             {
-                "reason": F.expr(_FAULT),
-                "refused": F.expr(_STRAY) | F.isnull("unix_time") | has_empty_address(),
+                "reason": F.when(stray, "stray_file").otherwise(F.expr(_FAULT)),
+                "refused": stray | F.isnull("unix_time") | has_empty_address(),
                 "measure": as_rate(F.col("measure")),
             }
         )
