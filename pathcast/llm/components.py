@@ -14,15 +14,17 @@ from pathcast.session import stored
 BATCHES_AT_ONCE = 50
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """``node, root`` for each linked node that is not the smallest, the root, of its component.
 
-    ``links`` has two columns of long nodes. Each task also contracts the edges that it holds, which
-    saves passes. No pass adds edges, and each is stored, so a lost executor costs part of one.
+    ``links`` has two columns of long nodes. Before every pass, tasks of about ``edges_per_task``
+    edges contract what they hold, which saves passes. No pass adds edges, and each is stored, so a
+    lost executor costs part of one.
     """
-    edges = links.toDF("node", "root")
+    edges = stored(links.toDF("node", "root"))
+    tasks = edges.count() // edges_per_task + 1
     while True:
-        edges = stored(edges.distinct().mapInArrow(_contract, "node long, root long"))
+        edges = stored(edges.distinct().coalesce(tasks).mapInArrow(_contract, edges.schema))
         if _are_stars(edges):
             return edges
         edges = _small_stars(stored(_large_stars(edges)))

@@ -60,7 +60,8 @@ def test_crowded_buckets_and_long_chains_lose_no_link(spark, tiny_slices):
     chain = {(1 << 3 * n) - 1 for n in range(18)}
     fingerprints = frame(spark, "fingerprint bigint", [(value,) for value in crowd | chain])
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        roots = connected_components(simhash.close_links(fingerprints, bucket_size=90))
+        links = simhash.close_links(fingerprints, bucket_size=90)
+        roots = connected_components(links, edges_per_task=50)
     expected = {(v, min(members)) for members in classes(crowd | chain) for v in members}
     assert values(roots, "node", "root") == sorted((v, root) for v, root in expected if v != root)
 
