@@ -57,9 +57,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_classes``: one with its smallest id."""
     key = unused_name()
-    leaders = _classes(docs, shingle_words, max_distance).where("doc = leader")
-    kept = docs.withColumn(key, document_key()).join(leaders.select("doc").toDF(key), key, "semi")
-    return kept.dropDuplicates([key]).drop(key)
+    leaders = _classes(docs, shingle_words, max_distance).where("doc = leader").select("doc")
+    # With keys of exactly one type, the join and the removal of repeated rows share their shuffle.
+    keyed = docs.withColumn(key, document_key().cast(leaders.schema["doc"].dataType))
+    return keyed.join(leaders.toDF(key), key, "semi").dropDuplicates([key]).drop(key)
 
 
 def close_links(

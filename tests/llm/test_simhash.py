@@ -7,8 +7,9 @@ import xxhash
 
 from pathcast.llm import simhash
 from pathcast.llm.components import connected_components
+from pathcast.session import stored
 from tests.llm.corpus import ODD_ROWS, documents, outputs, prose
-from tests.support import frame, setting, values
+from tests.support import frame, plan_of, setting, values
 
 
 def plain_fingerprint(text):
@@ -47,8 +48,11 @@ def test_classes_equal_those_of_all_pairs(spark, tiny_slices):
     assert len({value for _, value, least in found if least == 0}) > 1
 
 
-def test_exactly_one_row_of_each_class_stays(spark):
-    kept = outputs(simhash.drop_near_duplicates(documents(spark, near_copies())))
+def test_exactly_one_row_of_each_class_stays(spark, tiny_slices):
+    result = simhash.drop_near_duplicates(stored(documents(spark, near_copies())))
+    above_the_documents = plan_of(result).partition("FileScan")[0]
+    assert above_the_documents.count("Exchange") == 1, above_the_documents
+    kept = outputs(result)
     assert set(kept) == {(least,) for *_, least in labelled(near_copies())}
     assert (kept[907,], kept[908,], kept[None,]) == (1, 2, 1)
 
