@@ -2,7 +2,8 @@
 
 Each task cuts its documents into shards, builds a suffix array over a shard's words, and
 binary-searches every suffix of every benchmark item in it. The benchmark is broadcast in blocks
-of bounded size, one pass over the corpus for each, so the documents are never shuffled.
+of bounded size, one pass over the corpus for each. With a single block nothing is shuffled or
+stored. Each further block stores only its hits, and these are joined to the documents once.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
@@ -16,15 +17,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pathcast.llm.frames import document_key, with_findings
 from pathcast.llm.suffix_search import SEPARATOR, SuffixArray
 from pathcast.llm.texts import ranges, shards, utf8
 from pathcast.session import stored
 
 SHARD_BYTES = 2 << 20
 BLOCK_BYTES = 4 << 20
+HIT_LISTS = ("hit_words", "item_ids")
 ASCII_WORD_BYTES = (string.ascii_letters + string.digits).encode()
 # Maps the bytes of words to their lower case, and all others to 0.
 WORD_BYTES = bytes(byte * (byte > 127 or byte in ASCII_WORD_BYTES) for byte in range(256)).lower()
@@ -45,20 +48,32 @@ def mark_contamination(
     """
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     result_type = f"n_words long, hit_words array<long>, item_ids array<{id_type}>"
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        found = F.arrow_udf(_hit_finder(block, window), result_type)(utf8())
-        lists = {name: found[name] for name in ("hit_words", "item_ids")}
-        if number:
-            docs = stored(docs)
-            lists = {name: F.array_union(name, more) for name, more in lists.items()}
-        lists = {name: F.sort_array(values) for name, values in lists.items()}
-        docs = docs.withColumns({"n_words": found["n_words"], **lists})
-    return docs
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    searches = (
+        F.arrow_udf(_hit_finder(block, window), result_type)(utf8())
+        for block in _blocks(benchmark, block_bytes)
+    )
+    first = next(searches)
+    lists = {name: F.sort_array(first[name]) for name in HIT_LISTS}
+    marked = docs.withColumns({"n_words": first["n_words"], **lists})
+    passes = (docs.select(document_key().alias("doc"), found.alias("found")) for found in searches)
+    further = [stored(searched.where("size(found.hit_words) > 0")) for searched in passes]
+    if not further:
+        return marked
+
+    def merged(hits: Column) -> dict[str, Column]:
+        unions = {name: F.array_union(name, F.flatten(hits[name])) for name in HIT_LISTS}
+        return {name: F.coalesce(F.sort_array(union), name) for name, union in unions.items()}
+
+    by_document = reduce(DataFrame.union, further).groupBy("doc").agg(F.collect_set("found"))
+    return with_findings(marked, stored(by_document.toDF("doc", "hits")), merged)
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``mark_contamination`` hits no word."""
-    marked = mark_contamination(docs.select(F.struct("*").alias("row"), "text"), benchmark, window)
+    packed = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    marked = mark_contamination(packed, benchmark, window, block_bytes)
     return marked.where("size(hit_words) = 0").select("row.*")
 
 

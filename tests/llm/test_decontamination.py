@@ -69,6 +69,15 @@ def test_hits_equal_sliding_every_window(spark, monkeypatch, block_bytes):
     assert outputs(marked, "n_words", "hit_words", "item_ids") == Counter(hits(rows, items))
 
 
+def test_further_blocks_store_their_hits_and_never_the_documents(spark):
+    items = frame(spark, BENCHMARK, [(n, prose(f"item {n}", 12)) for n in range(8)])
+    rows = [(n, f"so {prose(f'item {n}', 12)}") for n in range(100)]
+    kept = decontamination.drop_contaminated(documents(spark, rows), items, block_bytes=300)
+    assert set(outputs(kept)) == {(n,) for n in range(8, 100)}
+    written = spark.read.parquet(*kept.inputFiles())
+    assert written.columns == ["doc", "hits"] and 0 < written.count() < 8
+
+
 def test_matches_are_located_and_never_span_two_documents(spark):
     docs = documents(spark, [(3, "x a b c d"), (1, "e f. y A-B-C-D"), (2, "e f"), (4, None)])
     items = frame(spark, BENCHMARK, [(7, "z a b c d e f"), (8, "q"), (9, "e f")])
