@@ -67,7 +67,11 @@ def assign(
 def select_lists(
     query: np.ndarray, centroids: np.ndarray, graph: np.ndarray, ratio: float, fewest: int
 ) -> np.ndarray:
-    """Walk the graph for all centroids within ``ratio`` of the nearest, but ``fewest`` at least."""
+    """Walk the graph for the ``fewest`` nearest centroids, and all within ``ratio`` of their last.
+
+    The very nearest would be a poor yardstick. A query may happen to lie almost on it, and a ratio
+    wide enough for that query would make all others read nearly every list.
+    """
     distance = np.full(len(centroids), np.inf)
     expanded = np.zeros(len(centroids), bool)
     reached, beam = np.array([0]), np.array([], np.int64)
@@ -75,7 +79,7 @@ def select_lists(
         distance[reached] = _distance(centroids[reached] @ query)
         beam = np.concatenate([beam, reached])
         beam = beam[np.argsort(distance[beam], kind="stable")]
-        wanted = max(np.count_nonzero(distance[beam] <= ratio * distance[beam[0]]), fewest)
+        wanted = np.count_nonzero(distance[beam] <= ratio * distance[beam[:fewest][-1]])
         beam = beam[: wanted + GRAPH_DEGREE]
         reached = np.unique(graph[beam[~expanded[beam]]])
         reached = reached[np.isinf(distance[reached])]

@@ -2,7 +2,7 @@
 
 Every vector is stored in the list of its nearest centroid, and a boundary vector in several. A
 query walks an in-memory graph of the centroids and reads the lists whose centroid is within a ratio
-of the nearest one's distance. The ratio is tuned against brute force. Long lists and their queries
+of the nearest few's distance. The ratio is tuned against brute force. Long lists and their queries
 are cut into tiles, so a task's memory is bounded even if most vectors are equal.
 
 Tables have ``vec_id`` and ``embedding``. Rows take no part if their id is null, or their vector is
@@ -10,6 +10,7 @@ null, zero, holds a null or non-finite component, or lacks the index's number of
 is the most common one. Rows that share an id count once, with the smallest of their vectors.
 """
 
+import bisect
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,8 +29,8 @@ from pathcast.session import stored
 PAIRS = "query_id long, vec_id long, score double"
 TILE = ["list_id", "shard", "block"]
 SAMPLES_PER_LIST = 8
-# The distance ratios that tuning tries in turn. The last one reads every list.
-RATIOS = (*(1 + 0.02 * 1.2**step for step in range(28)), math.inf)
+# The distance ratios among which tuning bisects. The last one reads every list.
+RATIOS = (*(1 + 0.002 * 1.03**step for step in range(255)), math.inf)
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,8 @@ class NeighbourIndex:
         The score is the exact cosine in double precision, and ties go to the smaller id. The row
         with the query's own id is left out. Only an index of fewer rows gives fewer than ``k``.
         """
+        if ratio < 1:
+            raise ValueError("ratio must be at least 1")
         queries = _usable(queries, self.dimension)
         probe = partial(_probes, self.routing, ratio, k)
         probes = stored(queries.mapInArrow(probe, self.postings.schema))
@@ -99,21 +102,22 @@ class NeighbourIndex:
         if not truth:
             return RATIOS[0], 1.0
         directions = dict(zip(sample["vec_id"].to_pylist(), _directions(sample)))
-        for ratio in RATIOS:
+
+        def recall_with(ratio: float) -> float:
             read = {
                 query_id: set(select_lists(direction, *self.routing.value, ratio, k + 1).tolist())
                 for query_id, direction in directions.items()
             }
-            reached = np.mean([not read[query].isdisjoint(lists) for query, _, lists in truth])
-            if reached >= recall:
-                break
-        return ratio, float(reached)
+            return sum(not read[query].isdisjoint(lists) for query, _, lists in truth) / len(truth)
+
+        ratio = RATIOS[bisect.bisect_left(RATIOS, recall, hi=len(RATIOS) - 1, key=recall_with)]
+        return ratio, recall_with(ratio)
 
 
 def build_index(
     embeddings: DataFrame,
     list_size: int = 128,
-    replicas: int = 8,
+    replicas: int = 4,
     boundary_ratio: float = 1.1,
     sample_size: int = 32_768,
 ) -> NeighbourIndex:

@@ -43,6 +43,18 @@ def test_lists_are_balanced_and_the_graph_prunes_most_of_them():
     assert len(centroids.select_lists(vectors[0], fitted, graph, math.inf, 2)) == len(fitted)
 
 
+def test_a_query_on_a_centroid_reads_as_widely_as_any_other():
+    vectors = np.random.default_rng(6).normal(size=(6000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    fitted = centroids.balanced_centroids(vectors, 200)
+    graph = centroids.neighbour_graph(fitted)
+    on_centroids, elsewhere = (
+        np.mean([len(centroids.select_lists(query, fitted, graph, 1.1, 6)) for query in queries])
+        for queries in (fitted, vectors[:200])
+    )
+    assert 12 < on_centroids == pytest.approx(elsewhere, rel=0.5)
+
+
 def test_recall_holds_for_queries_that_tuning_has_not_seen(spark):
     vectors = dict(enumerate(clustered(3000).tolist()))
     embeddings = frame(spark, EMBEDDINGS, vectors.items())
