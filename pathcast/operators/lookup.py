@@ -6,13 +6,16 @@ an aggregation, as lookup tables usually are. So these joins salt their busy key
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.operators.ordered import MAX_SLICES, MIN_SLICE_ROWS, SLICE_ROWS_SETTING
 from pathcast.session import parallelism
 
 SAMPLES_PER_SALT = 16
+# A sieve is broadcast as two longs a word, 32 MB at most. Each key sets three bits of one word.
+MAX_SIEVE_WORDS = 1 << 21
+KEYS_PER_WORD, MAX_KEYS_PER_WORD = 2, 32
 
 
 def look_up(
@@ -34,8 +37,10 @@ def look_up(
         if busy is None or key not in large:
             rows = rows.join(table, list(key), "left")
         else:
+            # Equal values hash alike only if they are of one type.
+            alike = [F.col(name).try_cast(rows.schema[name].dataType) for name in key]
             dealt = _salted(rows, key, busy, f"pmod(xxhash64({vary}), coalesce(_salts, 1))")
-            copies = _salted(table, key, busy, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+            copies = _salted(table, alike, busy, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
             rows = dealt.join(copies, [*key, "_salt"], "left").drop("_salt")
     return rows
 
@@ -43,12 +48,15 @@ def look_up(
 def matched_with(
     rows: DataFrame, table: DataFrame, count: int, key: Sequence[str], vary: str
 ) -> DataFrame:
-    """Inner-join a table of ``count`` rows of numbers, one per ``key``.
+    """Inner-join a table of ``count`` rows of numbers, one per integer ``key``.
 
-    If that many fit Spark's broadcast limit, ``rows`` are not shuffled at all.
+    If that many fit Spark's broadcast limit, ``rows`` are not shuffled at all. Beyond it, and up to
+    67 million keys, a sieve keeps most rows without a partner out of the shuffle.
     """
     if 8 * len(table.columns) * count <= _broadcast_limit(table):
         return rows.join(F.broadcast(table), list(key))
+    if count <= MAX_SIEVE_WORDS * MAX_KEYS_PER_WORD:
+        rows = _sifted(rows, table, key, min(count // KEYS_PER_WORD + 1, MAX_SIEVE_WORDS))
     marked = table.withColumn("_found", F.lit(True))
     return look_up(rows, (marked, key), vary=vary).where("_found").drop("_found")
 
@@ -88,6 +96,16 @@ def _broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _sifted(rows: DataFrame, table: DataFrame, key: Sequence[str], words: int) -> DataFrame:
+    """All ``rows`` whose key is in ``table`` and a few others, by a blocked Bloom filter."""
+    hashed = f"xxhash64({', '.join(f'bigint({name})' for name in key)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 18), {words}) AS _word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12))
+    sieve = table.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    located = rows.select("*", word).join(F.broadcast(sieve), "_word")
+    return located.where(f"(({bits}) & ~_bits) = 0").select(rows.columns)
+
+
 def _busy_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame | None:
     """The ``_hash`` and number of ``_salts`` of the busiest keys, at most ``MAX_SLICES``.
 
@@ -109,7 +127,7 @@ def _busy_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame | No
     return spark.createDataFrame(busy) if busy.num_rows else None
 
 
-def _salted(rows: DataFrame, key: Sequence[str], busy: DataFrame, salt: str) -> DataFrame:
+def _salted(rows: DataFrame, key: Sequence[Column | str], busy: DataFrame, salt: str) -> DataFrame:
     return (
         rows.withColumn("_hash", F.xxhash64(*key))
         .join(F.broadcast(busy), "_hash", "left")

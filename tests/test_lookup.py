@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pathcast.operators.lookup import broadcast_if_few, having_key_in, look_up
+from pathcast.operators.lookup import broadcast_if_few, having_key_in, look_up, matched_with
 from tests.support import plan_of, setting
 
 
@@ -40,6 +40,15 @@ def test_a_large_table_is_joined_evenly(spark, rows, table):
     assert kept == rows.where("key < 900").count()
 
 
+@pytest.mark.parametrize("count", [0, 900])
+def test_the_sieve_loses_no_partner_whatever_the_width_of_the_key(spark, rows, table, count):
+    narrow = table.where(F.col("key") < count).selectExpr("int(key) AS key", "label")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        joined = matched_with(rows, narrow, count, ["key"], vary="id")
+        found = joined.selectExpr("count(*)", "count_if(label = -key)").first()
+    assert set(found) == {rows.where(F.col("key") < count).count()}
+
+
 def test_only_few_rows_are_marked_for_broadcast(table):
     assert broadcast_if_few(table, most=899) is table
     assert broadcast_if_few(table, most=900).count() == 900

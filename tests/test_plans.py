@@ -62,6 +62,15 @@ def test_a_step_shuffles_only_the_rows_around_due_frontiers(spark):
     assert 0 < moved[0] == moved[1] < 100
 
 
+def test_idle_series_stay_out_of_the_shuffle_beyond_the_broadcast_limit(spark):
+    data = stepped(spark, 2000)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        joined = frames.due_frames(data, *frames.due_series(data, Mode.CATCHUP))
+        # The due series has 5,000 rows, and the idle ones 40,000.
+        assert 5000 <= shuffled_rows(joined) < 5500
+        assert joined.collect()[0].history_ids == list(range(90, 100))
+
+
 def test_series_are_counted_before_the_shuffle(spark, awkward_snapshot):
     sizes = set_series(open_snapshot(spark, awkward_snapshot)).sizes()
     assert shuffled_rows(sizes) == sizes.count()
