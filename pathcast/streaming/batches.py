@@ -1,5 +1,6 @@
 """Running a stream into a warehouse, with each micro-batch taking effect exactly once."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pathcast.sources.warehouse import Warehouse
 
+# PySpark sets up its batch callbacks on first use, which is not safe from several threads.
+_FIRST_USE = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -49,9 +53,10 @@ class StreamJob:
             self.warehouse.set_mark(mark, batch_id)
 
     def _start(self, **trigger) -> StreamingQuery:
+        with _FIRST_USE:
+            writer = self.stream.writeStream.foreachBatch(self.handle_once)
         return (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.handle_once)
+            writer.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}")
             .trigger(**trigger)
             .start()

@@ -5,7 +5,6 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 
 import pytest
-from pyspark.java_gateway import ensure_callback_server_started
 
 from pathcast.operators.ordered import SLICE_ROWS_SETTING
 from pathcast.session import build_session
@@ -74,8 +73,6 @@ def query_runs(request, spark):
             session.conf.set(name, value)
         return query(session, data_dir).toArrow()
 
-    # Streams set this up on first use, which is not safe from several threads.
-    ensure_callback_server_started(spark.sparkContext._gateway)
     runs = {}
     with ThreadPoolExecutor(max_workers=6) as pool:
         for item in reversed(request.session.items):
