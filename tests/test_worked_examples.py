@@ -1,11 +1,13 @@
-"""Queries against answers worked out by hand, on two tiny snapshots full of ties and boundaries."""
+"""Queries against answers worked out by hand, on tiny snapshots full of ties and boundaries."""
 
+import math
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
-from pathcast.queries import accuracy, audit, reports, series
+from pathcast.queries import accuracy, audit, ingest, reports, series
 from pathcast.queries.snapshot import NOW
 from pathcast.sources import tables
 from tests.awkward import HOURLY, write_snapshot
@@ -94,6 +96,40 @@ STEP = {
     tables.FORECAST_MAP: links(*((150 - row, row) for row in STEP_FORECASTS)),
 }
 
+# Path 1 stays at 8 within one hour, but for a missing value and a 2 that share their second.
+# Paths 2 and 3 are 0 in the last second of each day's first hour, and high in the next second.
+DIP_TESTS = [*((1, time, 8.0) for time in range(39)), (1, 39, None), (1, 39, 2.0), (1, 40, 8.0)]
+DAILY_TESTS = [
+    (src_id, (24 * day + 1) * HOUR + second, value)
+    for src_id, high in ((2, 512.0), (3, 1.0))
+    for day in range(11)
+    for second, value in ((-1, 0.0), (0, high))
+]
+CYCLES = {
+    tables.MEASUREMENTS: [
+        (n, 1, time, n, src_id, 9, value, "k", False)
+        for n, (src_id, time, value) in enumerate(DIP_TESTS + DAILY_TESTS)
+    ]
+}
+
+# The lines are made up, the damaged ones too. The later file has the lower line ids.
+EARLY, LATE = datetime(2024, 3, 31, 22), datetime(2024, 3, 31, 23)
+REPEATS = {
+    tables.STAGED_ROWS: [(1, 1, 5, " M ", "A", "b", "k", 1.0, False)],
+    tables.DROP_LINES: [
+        (7, 1, EARLY, "10,m,a,b,2e3,k"),
+        (8, 1, EARLY, "10, M,a,b,2000,k"),
+        (9, 1, EARLY, ""),
+        (10, 1, EARLY, "5,m,a,b,NaN,k"),
+        (11, 1, EARLY, "5,m,a,b,1,K"),
+        (1, 1, LATE, "10,m,a,b,-1,k"),
+        (2, 1, LATE, "10,m,a,b,7,k"),
+        (3, 1, LATE, "5,m,a,b,0,k"),
+        (4, 1, LATE, "5,m,,b,9,K"),
+        (5, 2, LATE, "5,m,a,b,3,k"),
+    ],
+}
+
 ON_STAR = {
     reports.report_by_time: (
         "line_no src_id idx wrt",
@@ -207,6 +243,44 @@ ON_STEP = {
         ],
     ),
 }
+ON_CYCLES = {
+    accuracy.history_length_backtest: (
+        "model_name base n_targets mae rmse",
+        [
+            (model, base, 2, sum(errors) / 2, math.hypot(*errors) / math.sqrt(2))
+            for base in (5, 10, 20, 40)
+            for model, errors in (
+                ("mean", (6 - 8 / base, 14 / base)),
+                ("median", (6, 0)),
+                ("drift", (2, 6 + 6 / (base - 1))),
+            )
+        ],
+    ),
+    accuracy.grouping_backtest: (
+        "src_id n_targets mae_by_time mae_by_hour better",
+        [
+            (1, 32, 15 / 32, 15 / 32, "byTime"),
+            (2, 2, 341.0, 0.0, "byHour"),
+            (3, 2, 341 / 512, 0.0, "byTime"),
+        ],
+    ),
+}
+ON_REPEATS = {
+    ingest.drop_file_load_log: (
+        "archive_id dropped_at n_lines n_refused n_known n_repeated n_loaded first_time last_time",
+        [
+            (1, EARLY, 5, 1, 1, 1, 2, 5, 10),
+            (1, LATE, 4, 1, 1, 2, 0, None, None),
+            (2, LATE, 1, 0, 0, 0, 1, 5, 5),
+        ],
+    ),
+    ingest.conflicting_redeliveries: (
+        "archive_id unix_time n_lines n_values kept_value latest_value",
+        [(1, 10, 4, 3, 2000.0, 7.0)],
+    ),
+}
+EXAMPLES = ((STAR, ON_STAR), (STEP, ON_STEP), (CYCLES, ON_CYCLES), (REPEATS, ON_REPEATS))
+ANSWERS = {query: answer for _, answers in EXAMPLES for query, answer in answers.items()}
 
 
 @pytest.fixture(scope="module")
@@ -216,15 +290,15 @@ def runs(spark, tmp_path_factory):
 
     started = {}
     with ThreadPoolExecutor(max_workers=6) as pool:
-        for content, answers in ((STAR, ON_STAR), (STEP, ON_STEP)):
+        for content, answers in EXAMPLES:
             folder = tmp_path_factory.mktemp("worked")
             write_snapshot(folder, REGISTRIES | content, random.Random(0))
             started |= {query: pool.submit(run, query, folder) for query in answers}
     return started
 
 
-@pytest.mark.parametrize("query", ON_STAR | ON_STEP, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", ANSWERS, ids=lambda query: query.__name__)
 def test_query_gives_the_answer_worked_out_by_hand(runs, query):
-    columns, answer = (ON_STAR | ON_STEP)[query]
+    columns, answer = ANSWERS[query]
     names = columns.split()
     assert_same(runs[query].result().select(names), [dict(zip(names, row)) for row in answer])
