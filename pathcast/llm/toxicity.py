@@ -90,20 +90,19 @@ def fit_toxicity(
     Up to a quarter of the sample is toxic. Copies and most near copies in it count once. New
     insults are chosen among its ``max_terms`` most toxic words and stems.
 
-    Null labels and ids are ignored, and a document with both labels is toxic. Without examples of
-    both kinds the result is the default ``ToxicityModel``.
+    Null labels and ids are ignored, and a document with both labels is toxic. An id that several
+    texts share labels the first of them in sorted order. Without examples of both kinds the result
+    is the default ``ToxicityModel``.
     """
     known = labels.where("doc_id IS NOT NULL").selectExpr("doc_id", "int(toxic) AS toxic")
     toxic = bounded_sample(known.where("toxic = 1"), sample_docs // 4, "doc_id")
     clean = bounded_sample(known.where("toxic = 0"), sample_docs - sample_docs // 4, "doc_id")
-    in_family = Window.partitionBy("family").orderBy(F.desc("toxic"), "text")
-    sample = stored(
+    labelled = (
         docs.select("doc_id", "text")
         .join(F.broadcast(toxic.union(clean)), "doc_id")
-        .select(_family().alias("family"), "text", "toxic")
-        .withColumn("place", F.row_number().over(in_family))
-        .where("place = 1")
+        .withColumn("family", _family())
     )
+    sample = stored(_one_per("family", _one_per("doc_id", labelled).drop("doc_id")))
     totals = sample.groupBy("toxic").agg(F.count("*"), F.sum(F.length(utf8()) + 1)).collect()
     if len(totals) < 2:
         return ToxicityModel()
@@ -150,6 +149,12 @@ class _ClauseMatcher:
         return ("insult", weight) if weight else ("other", 1.0)
 
 
+def _one_per(key: str, labelled: DataFrame) -> DataFrame:
+    """One row of each ``key``, toxic if any is. Spark limits a busy key before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("toxic"), "text"))
+    return labelled.withColumn("place", place).where("place = 1").drop("place")
+
+
 def _family() -> Column:
     """The least hash of a text's four-word shingles, which near copies are likely to share."""
     shingles = F.regexp_extract_all("text", F.lit(r"(?<!\S)(?=(\S++\s++\S++\s++\S++\s++\S++))"))

@@ -55,3 +55,11 @@ def test_without_both_labels_the_defaults_stay(spark):
     model = fit_toxicity(documents(spark, []), frame(spark, LABELS, []))
     assert model == ToxicityModel()
     assert model.drop_toxic(documents(spark, [])).collect() == []
+
+
+def test_an_id_that_many_texts_share_is_one_example(spark):
+    rows = [(n, f"{prose(n, 40)} snarg" if n % 5 == 0 else prose(n, 40)) for n in range(200)]
+    rows += [(0, f"{prose(n, 40)} quill") for n in range(200, 400)]
+    labels = frame(spark, LABELS, [(n, int(n % 5 == 0)) for n in range(200)])
+    model = fit_toxicity(documents(spark, rows), labels)
+    assert model.insults.keys() - ToxicityModel().insults.keys() == {"snarg"}
