@@ -58,13 +58,15 @@ def fit_languages(
 ) -> LanguageModel:
     """Build an automaton for each ``lang``, in its own task, from a bounded sample of ``text``.
 
-    Per language, about ``sample_docs`` distinct texts are drawn by a hash of ``doc_id``. Shortest
-    first, they fill at most ``sample_bytes``. Rows with a null language or without a letter are
-    ignored. The model takes about 25 bytes per sampled byte, for at most ``MAX_LANGUAGES``.
+    Per language, up to ``sample_docs`` distinct texts are drawn by their hash, so copies count
+    once and ids play no part. Shortest first, they fill at most ``sample_bytes``. Rows with a null
+    language or without a letter are ignored. The model takes about 25 bytes per sampled byte, for
+    at most ``MAX_LANGUAGES``.
     """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
-    usable = usable.select(F.col("lang").cast("string"), F.xxhash64("doc_id").alias("draw"), "text")
-    counts = usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
+    usable = usable.select(F.col("lang").cast("string"), F.xxhash64("text").alias("draw"), "text")
+    n_texts = F.approx_count_distinct("draw").alias("count")
+    counts = usable.groupBy("lang").agg(n_texts).limit(MAX_LANGUAGES + 1).toArrow()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
 
@@ -75,6 +77,7 @@ def fit_languages(
     automata = (
         usable.join(F.broadcast(labelled.sparkSession.createDataFrame(counts)), "lang")
         .where(F.pmod("draw", "count") < 2 * sample_docs + 16)
+        .distinct()
         .select("lang", F.make_valid_utf8("text").alias("text"), place.alias("place"))
         .where(F.col("place") <= sample_docs)
         .groupBy("lang")

@@ -158,4 +158,5 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_fold(fold: int, folds: int) -> Column:
+    """Null for a null id: such a row is scored, but neither learned from nor held out."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold

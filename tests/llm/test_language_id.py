@@ -57,3 +57,11 @@ def test_empty_tables(spark):
     model = fit_languages(documents(spark, []))
     assert model.predict(documents(spark, [])).collect() == []
     assert set(outputs(model.predict(documents(spark, [(1, "a")])), "lang_pred")) == {(1, "und")}
+
+
+def test_null_ids_and_copies_cost_no_language_its_sample(spark):
+    distinct = [(None, prose(n, 8), "xx") for n in range(300)] + [(7, "zwy zwy wyz", "yy")]
+    copies = distinct[:1] * 3000 + distinct[-1:] * 3000
+    few, many = (fit_languages(documents(spark, rows), 5) for rows in (distinct, distinct + copies))
+    assert many.automata["lang"].to_pylist() == ["xx", "yy"]
+    assert many == few
