@@ -37,17 +37,17 @@ def curriculum(
 
     Documents that are never drawn come last, once each, with a null epoch and position. Among them
     are those of size 0 or null, and those of a source without a schedule or with zero weights. A
-    null source is a source like any other, and repeated rows are drawn separately.
+    null source is a source like any other. Repeated rows are drawn separately, as are rows with a
+    null or reused id.
     """
-    draw = F.xxhash64("doc_id", F.lit(seed))
+    # The size is hashed too, so that the rows of one id, such as null, don't share a cell.
+    draw = F.xxhash64("row.doc_id", "size", F.lit(seed))
     cell_bits = (4 * parallelism(docs.sparkSession)).bit_length()
     rows = docs.select(
         F.struct("*").alias("row"),
         F.struct("source").alias("origin"),
-        F.shiftright(draw, 64 - cell_bits).alias("cell"),
-        draw.alias("draw"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-    )
+    ).withColumns({"draw": draw, "cell": F.shiftright(draw, 64 - cell_bits)})
     # A running sum over a whole source would be one task's work, so it is taken in two levels.
     cells = stored(rows.groupBy("origin", "cell").agg(F.sum("size").alias("cell_size")))
     demands = _demands(cells, schedules, budget_share, max_epochs)
