@@ -3,6 +3,8 @@
 All vectors here have unit length, so Euclidean distance orders them as the cosine does.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 GRAPH_DEGREE = 24
@@ -10,6 +12,40 @@ ROWS_AT_ONCE = 1024
 REFINEMENTS = 4
 
 
+class Cells(NamedTuple):
+    """Coarse ``centres``, and the lists' ``centroids`` in the order of the ``cell_of`` each."""
+
+    centres: np.ndarray
+    centroids: np.ndarray
+    cell_of: np.ndarray
+
+    @classmethod
+    def of(cls, centres: np.ndarray, parts: dict[int, np.ndarray] | None = None) -> "Cells":
+        """Each cell is one list, unless ``parts`` has the centroids that it is split into."""
+        split = [(parts or {}).get(cell, centre[None]) for cell, centre in enumerate(centres)]
+        cell_of = np.repeat(np.arange(len(centres)), list(map(len, split)))
+        return cls(centres, np.vstack(split), cell_of)
+
+    def only(self, lists: np.ndarray) -> "Cells":
+        """The same cells with just these ``lists``, given in ascending order."""
+        return self._replace(centroids=self.centroids[lists], cell_of=self.cell_of[lists])
+
+    def nearest(self, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """``nearest`` among the centroids in each vector's ``k`` nearest cells."""
+        cells = nearest(vectors, self.centres, k)[0]
+        k = min(k, len(self.centroids))
+        numbers, distance = np.zeros((cells.size, k), np.int64), np.full((cells.size, k), np.inf)
+        for slots in _positions_by_value(cells.ravel()):
+            first, end = np.searchsorted(self.cell_of, cells.flat[slots[0]] + np.arange(2))
+            if first < end:
+                asking = vectors[slots // cells.shape[1]]
+                found, apart = nearest(asking, self.centroids[first:end], k)
+                numbers[slots, : end - first], distance[slots, : end - first] = first + found, apart
+        numbers, distance = numbers.reshape(len(vectors), -1), distance.reshape(len(vectors), -1)
+        best = np.argsort(distance, kind="stable")[:, :k]
+        return np.take_along_axis(numbers, best, 1), np.take_along_axis(distance, best, 1)
+
+
 def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
     """At most ``count`` centroids, each of them the nearest one for some of the sample.
 
@@ -18,19 +54,19 @@ def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
     sample = np.unique(sample, axis=0)
     centroids = np.array(_bisect(sample, min(count, len(sample))))
     for _ in range(REFINEMENTS):
-        cell = nearest(sample, centroids, 1)[0][:, 0]
-        by_cell = np.argsort(cell, kind="stable")
-        cells = np.split(sample[by_cell], np.flatnonzero(np.diff(cell[by_cell])) + 1)
-        centroids = np.array([_centre(members) for members in cells])
+        cells = _positions_by_value(nearest(sample, centroids, 1)[0][:, 0])
+        centroids = np.array([_centre(sample[members]) for members in cells])
     return centroids[np.unique(nearest(sample, centroids, 1)[0])]
 
 
-def neighbour_graph(centroids: np.ndarray) -> np.ndarray:
+def neighbour_graph(cells: Cells) -> np.ndarray:
     """Each centroid's nearest ones, and links at doubling strides that make all reachable."""
-    count = len(centroids)
+    count = len(cells.centroids)
     strides = 2 ** np.arange(count.bit_length())
     shortcuts = (np.arange(count)[:, None] + strides) % count
-    return np.hstack([nearest(centroids, centroids, GRAPH_DEGREE + 1)[0], shortcuts])
+    blocks = np.split(cells.centroids, range(ROWS_AT_ONCE, count, ROWS_AT_ONCE))
+    near = np.vstack([cells.nearest(block, GRAPH_DEGREE + 1)[0] for block in blocks])
+    return np.hstack([near, shortcuts]).astype(np.int32)
 
 
 def nearest(vectors: np.ndarray, centroids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +83,7 @@ def nearest(vectors: np.ndarray, centroids: np.ndarray, k: int) -> tuple[np.ndar
 
 
 def assign(
-    vectors: np.ndarray, centroids: np.ndarray, replicas: int, ratio: float
+    vectors: np.ndarray, cells: Cells, replicas: int, ratio: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a vector's row and a list that holds it.
 
@@ -55,7 +91,8 @@ def assign(
     that distance. It skips a centroid that is nearer to an already chosen one than to the vector,
     because a query would read those two lists together anyway.
     """
-    lists, distance = nearest(vectors, centroids, replicas)
+    centroids = cells.centroids
+    lists, distance = cells.nearest(vectors, replicas)
     chosen = distance <= ratio * distance[:, :1]
     for later in range(1, lists.shape[1]):
         for earlier in range(later):
@@ -87,6 +124,12 @@ def select_lists(
     return beam[:wanted]
 
 
+def _positions_by_value(values: np.ndarray) -> list[np.ndarray]:
+    """For each distinct value, in ascending order, the positions that hold it."""
+    order = np.argsort(values, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(values[order])) + 1)
+
+
 def _distance(cosine: np.ndarray) -> np.ndarray:
     """Never quite 0, so that a large enough ratio reaches every centroid."""
     return np.sqrt(np.maximum(2 - 2 * cosine, 1e-6))

@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathcast.llm.centroids import assign, balanced_centroids, neighbour_graph, select_lists
+from pathcast.llm.centroids import Cells, assign, balanced_centroids, neighbour_graph, select_lists
 from pathcast.llm.frames import bounded_sample
 from pathcast.session import stored
 
@@ -33,9 +34,21 @@ SAMPLES_PER_LIST = 8
 RATIOS = (*(1 + 0.002 * 1.03**step for step in range(255)), math.inf)
 
 
+class Routing(NamedTuple):
+    """The lists that are some row's nearest: their ids, their centroids, and the graph of those."""
+
+    list_ids: np.ndarray
+    centroids: np.ndarray
+    graph: np.ndarray
+
+    def lists_for(self, direction: np.ndarray, ratio: float, k: int) -> np.ndarray:
+        """Every list is the nearest of some row, so ``k + 1`` lists hold enough candidates."""
+        return self.list_ids[select_lists(direction, self.centroids, self.graph, ratio, k + 1)]
+
+
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """The indexed ``vectors``, their ``postings`` by ``list_id``, and the centroids with graph."""
+    """The indexed ``vectors``, their ``postings`` by ``list_id``, and the ``Routing`` to those."""
 
     vectors: DataFrame
     postings: DataFrame
@@ -52,7 +65,7 @@ class NeighbourIndex:
             raise ValueError("ratio must be at least 1")
         queries = _usable(queries, self.dimension)
         probe = partial(_probes, self.routing, ratio, k)
-        probes = stored(queries.mapInArrow(probe, self.postings.schema))
+        probes = stored(queries.mapInArrow(probe, f"{queries.schema.toDDL()}, list_id long"))
         # Both counts have one row per centroid at most.
         shards, blocks = (
             rows.groupBy("list_id").agg(F.ceil(F.count("*") / tile_rows).alias(f"{part}s"))
@@ -105,7 +118,7 @@ class NeighbourIndex:
 
         def recall_with(ratio: float) -> float:
             read = {
-                query_id: set(select_lists(direction, *self.routing.value, ratio, k + 1).tolist())
+                query_id: set(self.routing.value.lists_for(direction, ratio, k).tolist())
                 for query_id, direction in directions.items()
             }
             return sum(not read[query].isdisjoint(lists) for query, _, lists in truth) / len(truth)
@@ -120,26 +133,65 @@ def build_index(
     replicas: int = 4,
     boundary_ratio: float = 1.1,
     sample_size: int = 32_768,
+    centroid_bytes: int = 64 << 20,
 ) -> NeighbourIndex:
-    """Index every usable row, with centroids fitted on at most ``sample_size`` of them.
+    """Index every usable row, with centroids fitted on bounded samples of them.
+
+    There is a list for about every ``list_size`` rows, until the centroids fill ``centroid_bytes``;
+    beyond that the lists grow longer. Coarse cells are fitted on at most ``sample_size`` rows.
+    Tasks then split the cells that are too full, each on at most as many of the cell's own rows.
 
-    There is a list for every ``list_size`` rows, as far as the sample allows. A vector is stored in
-    up to ``replicas`` lists whose centroids are within ``boundary_ratio`` of its nearest. An empty
-    table gives an index in which nothing is found.
+    A vector is stored in up to ``replicas`` lists whose centroids are within ``boundary_ratio`` of
+    its nearest. An empty table gives an index in which nothing is found.
     """
+    context = embeddings.sparkSession.sparkContext
     sizes = _usable_rows(embeddings).select(F.mode(F.size("embedding"), deterministic=True))
     dimension = sizes.first()[0] or 0
     vectors = stored(_usable(embeddings, dimension))
     sample = bounded_sample(vectors, sample_size, "vec_id").toArrow()
-    routing = None
-    if len(sample):
-        count = min(vectors.count() / list_size, len(sample) / SAMPLES_PER_LIST)
-        centroids = balanced_centroids(_directions(sample), math.ceil(count))
-        routing = centroids, neighbour_graph(centroids)
-    routing = embeddings.sparkSession.sparkContext.broadcast(routing)
-    post = partial(_postings, routing, replicas, boundary_ratio)
-    postings = vectors.mapInArrow(post, f"{vectors.schema.toDDL()}, list_id long")
-    return NeighbourIndex(vectors, stored(postings), routing, dimension)
+    if not len(sample):
+        postings = vectors.selectExpr("*", "0L AS list_id")
+        return NeighbourIndex(vectors, postings, context.broadcast(None), dimension)
+
+    n_rows = vectors.count()
+    n_lists = min(n_rows / list_size, centroid_bytes / (8 * dimension))
+    n_cells = math.ceil(min(n_lists, len(sample) / SAMPLES_PER_LIST))
+    draw = F.pmod(F.xxhash64(F.lit("split"), "vec_id"), F.lit(n_rows))
+    wider_sample = vectors.where(draw < n_lists * SAMPLES_PER_LIST)
+    cells = _split(balanced_centroids(_directions(sample), n_cells), wider_sample, sample_size)
+    postings = stored(_posted(vectors, cells, replicas, boundary_ratio))
+    in_use = postings.where("is_nearest").select("list_id").distinct().toArrow()
+    list_ids = np.sort(in_use["list_id"].to_numpy())
+    cells = cells.only(list_ids)
+    routing = context.broadcast(Routing(list_ids, cells.centroids, neighbour_graph(cells)))
+    return NeighbourIndex(vectors, postings.drop("is_nearest"), routing, dimension)
+
+
+def _split(centres: np.ndarray, sample: DataFrame, most_per_cell: int) -> Cells:
+    """Give each cell a centroid per ``SAMPLES_PER_LIST`` distinct vectors of ``sample`` in it."""
+
+    def fit(members: pa.Table) -> pa.Table:
+        parts = balanced_centroids(_directions(members), len(members) // SAMPLES_PER_LIST or 1)
+        return pa.table({"cell": members["list_id"][:1], "parts": [parts.tobytes()]})
+
+    drawn = Window.partitionBy("list_id").orderBy(F.xxhash64("embedding"))
+    fitted = (
+        _posted(sample.select("embedding").distinct(), Cells.of(centres))
+        .withColumn("place", F.row_number().over(drawn))
+        .where(F.col("place") <= most_per_cell)
+        .groupBy("list_id")
+        .applyInArrow(fit, "cell long, parts binary")
+        .where(F.length("parts") > centres[0].nbytes)
+        .collect()
+    )
+    parts = {cell: np.frombuffer(data).reshape(-1, centres.shape[1]) for cell, data in fitted}
+    return Cells.of(centres, parts)
+
+
+def _posted(vectors: DataFrame, cells: Cells, replicas: int = 1, ratio: float = 1.0) -> DataFrame:
+    """A copy of each row for every ``list_id`` that it goes to, the first marked ``is_nearest``."""
+    post = partial(_postings, vectors.sparkSession.sparkContext.broadcast(cells), replicas, ratio)
+    return vectors.mapInArrow(post, f"{vectors.schema.toDDL()}, list_id long, is_nearest boolean")
 
 
 def _usable_rows(rows: DataFrame) -> DataFrame:
@@ -177,20 +229,20 @@ def _directions(rows: pa.Table) -> np.ndarray:
 
 
 def _postings(
-    routing: Broadcast, replicas: int, ratio: float, batches: Iterator[pa.RecordBatch]
+    cells: Broadcast, replicas: int, ratio: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, lists = assign(_directions(pa.table(batch)), routing.value[0], replicas, ratio)
-        yield batch.take(rows).append_column("list_id", pa.array(lists))
+        rows, lists = assign(_directions(pa.table(batch)), cells.value, replicas, ratio)
+        posted = batch.take(rows).append_column("list_id", pa.array(lists))
+        yield posted.append_column("is_nearest", pa.array(np.diff(rows, prepend=-1) > 0))
 
 
 def _probes(
     routing: Broadcast, ratio: float, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Every list is the nearest of some row, so ``k + 1`` lists hold enough candidates."""
     for batch in batches:
         for row, direction in enumerate(_directions(pa.table(batch))):
-            lists = select_lists(direction, *routing.value, ratio, k + 1)
+            lists = routing.value.lists_for(direction, ratio, k)
             yield batch.take(np.full(len(lists), row)).append_column("list_id", pa.array(lists))
 
 

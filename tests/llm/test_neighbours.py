@@ -33,10 +33,10 @@ def test_lists_are_balanced_and_the_graph_prunes_most_of_them():
     fitted = centroids.balanced_centroids(vectors, 200)
     own_list = centroids.nearest(vectors, fitted, 1)[0][:, 0]
     assert np.bincount(own_list).max() < 2.5 * 6000 / 200
-    copies = np.bincount(centroids.assign(vectors, fitted, 4, 1.1)[0])
+    copies = np.bincount(centroids.assign(vectors, centroids.Cells.of(fitted), 4, 1.1)[0])
     assert copies.min() == 1 < copies.max() <= 4
 
-    graph = centroids.neighbour_graph(fitted)
+    graph = centroids.neighbour_graph(centroids.Cells.of(fitted))
     selected = [centroids.select_lists(vector, fitted, graph, 1.3, 2) for vector in vectors[:200]]
     assert np.mean([lists[0] for lists in selected] == own_list[:200]) > 0.98
     assert np.mean([len(lists) for lists in selected]) < 20
@@ -47,7 +47,7 @@ def test_a_query_on_a_centroid_reads_as_widely_as_any_other():
     vectors = np.random.default_rng(6).normal(size=(6000, 32))
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
     fitted = centroids.balanced_centroids(vectors, 200)
-    graph = centroids.neighbour_graph(fitted)
+    graph = centroids.neighbour_graph(centroids.Cells.of(fitted))
     on_centroids, elsewhere = (
         np.mean([len(centroids.select_lists(query, fitted, graph, 1.1, 6)) for query in queries])
         for queries in (fitted, vectors[:200])
@@ -55,10 +55,11 @@ def test_a_query_on_a_centroid_reads_as_widely_as_any_other():
     assert 12 < on_centroids == pytest.approx(elsewhere, rel=0.5)
 
 
-def test_recall_holds_for_queries_that_tuning_has_not_seen(spark):
+@pytest.mark.parametrize("sample_size", [1500, 200])
+def test_recall_holds_for_queries_that_tuning_has_not_seen(spark, sample_size):
     vectors = dict(enumerate(clustered(3000).tolist()))
     embeddings = frame(spark, EMBEDDINGS, vectors.items())
-    index = build_index(embeddings, list_size=16, sample_size=1500)
+    index = build_index(embeddings, list_size=16, sample_size=sample_size)
     ratio, _ = index.tune(embeddings.where("vec_id % 10 = 1"), k=5)
     unseen = embeddings.where("vec_id % 50 = 0")
     found = values(index.search(unseen, 5, ratio), "query_id", "vec_id")
@@ -66,6 +67,17 @@ def test_recall_holds_for_queries_that_tuning_has_not_seen(spark):
     assert len(found) == len(exact) and len(exact & set(found)) >= 0.9 * len(exact)
 
 
+def test_lists_outnumber_what_one_sample_could_fit_until_memory_is_full(spark):
+    embeddings = frame(spark, EMBEDDINGS, enumerate(clustered(8000).tolist()))
+    index = build_index(embeddings, list_size=20, replicas=1, sample_size=256)
+    lengths = [count for _, count in index.postings.groupBy("list_id").count().collect()]
+    assert sum(lengths) == 8000
+    assert len(lengths) > 350 and max(lengths) < 4 * 20
+
+    bounded = build_index(embeddings, list_size=20, sample_size=256, centroid_bytes=12_000)
+    assert 6000 < bounded.routing.value.centroids.nbytes <= 12_000
+
+
 def test_ties_a_dominant_vector_and_unusable_rows(spark):
     vectors = dict(enumerate(clustered(60)[:, :3].tolist()))
     vectors |= {n: [1.0, 2.0, 3.0] for n in range(60, 120)} | {-1: [1e300, 0.0, 1e300]}
