@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One run generates some hundred classes, which a stream should not compile for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # ICU's case tables take each JVM seconds to build, even if it only lower-cases ASCII addresses.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Long-running streams would otherwise keep every checkpoint they ever made.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -21,12 +23,16 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("pathcast").config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName("pathcast").config(map=merged).getOrCreate()
+    # Spark would otherwise start a task for every drop file and date folder that it lists.
+    spark.conf.set(LISTING_TASKS, spark.conf.get(LISTING_TASKS, str(parallelism(spark))))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
