@@ -12,11 +12,12 @@ so the cuts and the per-slice corrections can be broadcast. The rows are shuffle
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathcast.session import materialize, parallelism
+from pathcast.session import parallelism, stored_with
 
 SLICE_ROWS_SETTING = "spark.pathcast.sliceRows"
 MIN_SLICE_ROWS = 32_768
@@ -25,6 +26,9 @@ SLICES_PER_TASK = 16
 MIN_SAMPLES_PER_SLICE = 32
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
+# Spark's increasing ids hold the partition above so many bits of the row's place in it.
+_PLACE_BITS = 33
+_MAX_PARTITIONS = 1 << 24
 
 
 class OrderedSeries:
@@ -209,19 +213,18 @@ class OrderedSeries:
 
 
 def number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` with a gapless ``row_no`` from 1 in ``order``; also count them.
+    """Store ``rows`` with a gapless ``row_no`` from 1 in ``order``; also count them.
 
-    A distributed sort numbers each partition, and one count per partition shifts the numbers.
+    A distributed sort numbers each partition, and one count per partition shifts the numbers. The
+    counts are observed during the write, as a histogram with a bin for every partition.
     """
-    placed = materialize(
-        rows.orderBy(*order).selectExpr(
-            "*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _local"
-        )
+    partition = f"int(shiftright(_place, {_PLACE_BITS}))"
+    placed, totals = stored_with(
+        rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()),
+        bins=f"histogram_numeric({partition}, {_MAX_PARTITIONS})",
     )
-    spans = sorted(placed.groupBy("_part").agg(F.min("_local"), F.count("*")).collect())
-    shifts, total = [0] * (spans[-1][0] + 1 if spans else 1), 0
-    for part, first, count in spans:
-        shifts[part] = total + 1 - first
-        total += count
-    row_no = f"_local + array({', '.join(f'{shift}L' for shift in shifts)})[_part]"
-    return placed.withColumn("row_no", F.expr(row_no)).drop("_part", "_local"), total
+    sizes = {int(number): int(size) for number, size in totals["bins"] or ()}
+    before = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
+    shift = f"array({', '.join(f'{count}L' for count in before)})[{partition}]"
+    row_no = F.expr(f"{shift} + _place % {2**_PLACE_BITS} + 1")
+    return placed.withColumn("row_no", row_no).drop("_place"), before[-1]

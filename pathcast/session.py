@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -14,8 +18,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One run generates some hundred classes, which a stream should not compile for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # ICU's case tables take each JVM seconds to build, even if it only lower-cases ASCII addresses.
-    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Long-running streams would otherwise keep every checkpoint they ever made.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -63,16 +65,84 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class _ScratchTable:
+    """Parquet files in a folder that is made here. No other kind of folder is ever removed."""
+
+    def __init__(self, rows: DataFrame, partition_by: tuple[str, ...]):
+        self._spark = spark = rows.sparkSession
+        self.path = scratch_folder(spark)
+        with with_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            rows.write.partitionBy(*partition_by).parquet(self.path, compression="zstd")
+
+    def remove(self) -> None:
+        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, _ScratchTable] = WeakKeyDictionary()
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
+
 def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
     """``materialize`` as Parquet, which is smaller, can be pruned and tells Spark its size.
 
-    The table outlives any executor, so the shuffle files that led to it are released at once.
+    The table outlives any executor, so the shuffle files that led to it are released at once. It
+    lasts until it is given to ``release`` or its ``scratch_scope`` ends.
+    """
+    return _stored_in(_SCOPE.get(), rows, partition_by)
+
+
+def stored_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """The ``stored`` rows, and the values of some SQL aggregates over them, from the same job."""
+    rows, totals = observed(rows, **aggregates)
+    return stored(rows), totals.get
+
+
+def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """Have the write of ``rows`` compute some SQL aggregates on its way, in place of a second job.
+
+    Write the returned rows as they are: only in a job's last stage does a retried task count once.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
-    with with_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    totals = Observation()
+    return rows.observe(totals, *(F.expr(sql).alias(n) for n, sql in aggregates.items())), totals
+
+
+def release(*tables: DataFrame) -> None:
+    """Free ``stored`` tables that nothing will read again. Other DataFrames are left alone."""
+    for rows in tables:
+        if table := _SCRATCH_TABLES.pop(rows, None):
+            table.remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free every table that is ``stored`` in the block when the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
+def stores_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function return its result ``stored``, and free the tables that led to it."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer = _SCOPE.get()
+        with scratch_scope():
+            return _stored_in(outer, job(*args, **kwargs), ())
+
+    return run
+
+
+def _stored_in(
+    scope: ExitStack | None, rows: DataFrame, partition_by: tuple[str, ...]
+) -> DataFrame:
+    table = _ScratchTable(rows, partition_by)
+    if scope is not None:
+        scope.callback(table.remove)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+    _SCRATCH_TABLES[written] = table
+    return written
 
 
 def parallelism(spark: SparkSession) -> int:

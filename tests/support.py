@@ -2,10 +2,12 @@
 
 import io
 import math
+import uuid
 from collections import defaultdict
 from contextlib import contextmanager, redirect_stdout
 from functools import reduce
 from pathlib import Path
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import duckdb
@@ -144,6 +146,25 @@ def executed(rows):
     return list(walk(rows._jdf.queryExecution().executedPlan()))
 
 
+@contextmanager
+def spark_work(spark):
+    """After the block: its number of ``jobs``, and the ``rows_read`` and ``rows_written``."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.setJobGroup(group, "measured")
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    stage_ids = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    stages = [history.lastStageAttempt(stage) for stage in stage_ids]
+    work.jobs = len(jobs)
+    work.rows_read = sum(stage.inputRecords() for stage in stages)
+    work.rows_written = sum(stage.outputRecords() for stage in stages)
+
+
 def ordered_series(data_dir, key="archive_id, src_id, dst_id"):
     """A snapshot's measurements as ``{key: [(unix_time, id, value), ...]}``, oldest first."""
     sql = f"""SELECT [{key}] AS key, unix_time, measurement_id, coalesce(measure, 0) AS y

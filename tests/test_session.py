@@ -1,7 +1,10 @@
-"""What the recommended settings do to listings and to letter case."""
+"""What the recommended settings do to listings and letter case, and how long scratch tables last."""
+
+from pathlib import Path
 
 from pathcast.functions.text import normal_form
-from pathcast.session import parallelism
+from pathcast.session import parallelism, release, scratch_scope, stored, stored_with, stores_result
+from tests.support import spark_work
 
 
 def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
@@ -24,3 +27,43 @@ def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
 def test_letters_beyond_ascii_are_lower_cased(spark):
     names = spark.createDataFrame([(" ÉCOLE.Ωmega.ЖУК ",)], "name string")
     assert names.select(normal_form("name")).first()[0] == "école.ωmega.жук"
+
+
+def is_on_disk(table):
+    return all(Path(file.removeprefix("file:")).exists() for file in table.inputFiles())
+
+
+def test_a_scope_frees_its_own_tables_and_no_others(spark):
+    earlier = stored(spark.range(3))
+    with scratch_scope():
+        inner = stored(earlier)
+        assert is_on_disk(inner)
+    assert is_on_disk(earlier) and not is_on_disk(inner)
+
+
+def test_a_job_keeps_only_its_result(spark):
+    steps = []
+
+    @stores_result
+    def doubled(rows):
+        steps.append(stored(rows))
+        return steps[0].selectExpr("2 * id AS id")
+
+    with scratch_scope():
+        result = doubled(spark.range(2))
+        assert sorted(result.collect()) == [(0,), (2,)] and not is_on_disk(steps[0])
+    assert not is_on_disk(result)
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    own = spark.read.parquet(str(tmp_path / "own"))
+    copy = stored(own)
+    release(own, copy, copy)
+    assert is_on_disk(own) and not is_on_disk(copy)
+
+
+def test_totals_come_from_the_job_that_stores_the_rows(spark):
+    with spark_work(spark) as work:
+        _, totals = stored_with(spark.range(5), n="count(*)", last="max(id)")
+    assert (totals, work.jobs) == ({"n": 5, "last": 4}, 1)
