@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.llm.frames import join_evenly
-from pathcast.session import stored
+from pathcast.session import release, stored, stored_with
 
 BATCHES_AT_ONCE = 50
 
@@ -21,13 +21,15 @@ def connected_components(links: DataFrame, edges_per_task: int = 500_000) -> Dat
     edges contract what they hold, which saves passes. No pass adds edges, and each is stored, so a
     lost executor costs part of one.
     """
-    edges = stored(links.toDF("node", "root"))
-    tasks = edges.count() // edges_per_task + 1
+    edges, totals = stored_with(links.toDF("node", "root"), n_edges="count(*)")
+    tasks, spent = totals["n_edges"] // edges_per_task + 1, [edges]
     while True:
         edges = stored(edges.distinct().coalesce(tasks).mapInArrow(_contract, edges.schema))
+        release(*spent)
         if _are_stars(edges):
             return edges
-        edges = _small_stars(stored(_large_stars(edges)))
+        spent = [edges, stored(_large_stars(edges))]
+        edges = _small_stars(spent[-1])
 
 
 def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -41,6 +41,14 @@ def with_findings(
     return joined.withColumns(dict(outputs(F.col(finding)))).drop(key, finding)
 
 
+def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of ``docs``, unchanged, for each ``document_key`` in the single column of ``keys``."""
+    key = unused_name()
+    # With keys of exactly one type, the join and the removal of repeated rows share their shuffle.
+    keyed = docs.withColumn(key, document_key().cast(keys.schema[0].dataType))
+    return keyed.join(keys.toDF(key), key, "semi").dropDuplicates([key]).drop(key)
+
+
 def join_evenly(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, spread: Sequence[str]
 ) -> DataFrame:

@@ -4,10 +4,11 @@ Every query takes ``(spark, data_dir)``. Long outputs, such as cleaned texts, ar
 and SHA-256 digests, so that two runs can be compared cheaply.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pathcast.llm import decontamination, line_dedup, pii, simhash, suffix_dedup
+from pathcast.llm import decontamination, line_dedup, minhash, phrases, pii, simhash, suffix_dedup
+from pathcast.llm.clustering import cluster_vectors
 from pathcast.llm.curriculum import curriculum
 from pathcast.llm.language_id import fit_languages
 from pathcast.llm.neighbours import build_index
@@ -157,6 +158,42 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", _in_fold(2, 4).alias("held_out"), "lang_pred", "score")
 
 
+def minhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under links between sets of word pairs that overlap by 80%."""
+    docs = read_table(spark, data_dir, "documents")
+    classes = minhash.near_duplicate_classes(docs, shingle_words=2)
+    return classes.withColumn("kept", F.expr("doc_id <=> component_id"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's place among eight clusters after ten rounds, and how tight these are."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    clustering = cluster_vectors(embeddings, n_clusters=8, dimension=64, rounds=10, seed=3)
+    clusters = clustering.clusters().select(
+        "cluster",
+        F.col("inertia").try_cast("long").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).try_cast("long").alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    placed = clustering.assignments.join(F.broadcast(clusters), "cluster")
+    return placed.select(*clustering.assignments.columns, *clusters.columns[1:])
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two to five words that occur 100 times or more."""
+    counts = phrases.phrase_counts(read_table(spark, data_dir, "documents"), 100, max_words=5)
+    return phrases.strongest(phrases.collocations(counts), 2000).selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "n_words AS n",
+        "score",
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Null for a null id: such a row is scored, but neither learned from nor held out."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold

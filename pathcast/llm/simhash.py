@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.llm.components import connected_components, stars, unite
-from pathcast.llm.frames import document_key, join_evenly, unused_name
+from pathcast.llm.frames import document_key, join_evenly, one_row_per_key
 from pathcast.llm.texts import per_document, utf8
 from pathcast.session import stored
 
@@ -56,11 +56,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_classes``: one with its smallest id."""
-    key = unused_name()
     leaders = _classes(docs, shingle_words, max_distance).where("doc = leader").select("doc")
-    # With keys of exactly one type, the join and the removal of repeated rows share their shuffle.
-    keyed = docs.withColumn(key, document_key().cast(leaders.schema["doc"].dataType))
-    return keyed.join(leaders.toDF(key), key, "semi").dropDuplicates([key]).drop(key)
+    return one_row_per_key(docs, leaders)
 
 
 def close_links(

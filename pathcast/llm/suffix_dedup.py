@@ -25,13 +25,11 @@ from pyspark.sql.types import StructType
 
 from pathcast.llm.frames import document_key, join_evenly, with_findings
 from pathcast.llm.suffix_sort import find_repeats
-from pathcast.llm.texts import merge_spans, per_document, utf8
+from pathcast.llm.texts import SCRAMBLE, merge_spans, per_document, utf8
 from pathcast.session import parallelism, stored
 
 SPANS = "array<struct<start: int, end: int>>"
 WINDOWS_AT_ONCE = 1 << 18
-# 2^64 divided by the golden ratio, the multiplier of Fibonacci hashing.
-SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 LOW_HALF = np.uint64(0xFFFFFFFF)
 
 

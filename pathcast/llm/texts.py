@@ -1,15 +1,18 @@
 """Handing whole texts to Python tasks as UTF-8 bytes, a bounded amount at a time."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 ROWS_AS_OBJECTS = 256
+# 2^64 divided by the golden ratio, the multiplier of Fibonacci hashing.
+SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def utf8(text: Column | str = "text") -> Column:
@@ -54,6 +57,16 @@ def shards(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]
         first = last
 
 
+def word_hashes(words: Sequence[bytes]) -> np.ndarray:
+    """An unsigned 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def chained(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """The ``hashes`` of word sequences, each extended by the hash of the word ``following`` it."""
+    return (hashes ^ hashes >> 29) * SCRAMBLE + following
+
+
 def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """The maximal runs, in order, that half-open ``spans`` cover."""
     runs: list[tuple[int, int]] = []

@@ -29,6 +29,9 @@ QUERIES = (
     queries.benchmark_contamination,
     queries.simhash_components,
     queries.language_predictions,
+    queries.minhash_components,
+    queries.embedding_clusters,
+    queries.phrase_collocations,
 )
 
 
@@ -65,6 +68,20 @@ def test_lines_and_contamination_equal_their_sql(run, corpus):
     assert (True,) in values(contamination, "contaminated")
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.minhash_components, queries_sql.MINHASH_COMPONENTS),
+        (queries.embedding_clusters, queries_sql.EMBEDDING_CLUSTERS),
+        (queries.phrase_collocations, queries_sql.PHRASE_COLLOCATIONS),
+    ],
+    ids=["components", "clusters", "collocations"],
+)
+def test_a_query_equals_its_sql(run, corpus, query, sql):
+    assert run(query).num_rows
+    assert_same(run(query), run_sql(corpus, sql))
+
+
 def test_substrings_equal_brute_force(run, corpus):
     texts = dict(table(corpus, "documents", "doc_id", "text"))
     expected = [
