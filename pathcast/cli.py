@@ -9,11 +9,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from pathcast.models.horizons import HORIZONS
+from pathcast.operators.relays import best_relays, current_legs
 from pathcast.operators.sets import ForecastSet
 from pathcast.plans import (
     backfill,
+    forecast_store,
     forecasting,
     ingest,
+    layouts,
     maintenance,
     registry,
     reports,
@@ -22,14 +26,14 @@ from pathcast.plans import (
 )
 from pathcast.session import build_session
 from pathcast.sources.drop_files import DropFolder
-from pathcast.sources.tables import REGISTRY_REQUESTS, RESOLVER_ANSWERS, SERVICE_TABLES
+from pathcast.sources.tables import NODES, REGISTRY_REQUESTS, RESOLVER_ANSWERS, SERVICE_TABLES
 from pathcast.sources.warehouse import Warehouse
 from pathcast.streaming.intake import service_job
 from pathcast.terms import BASE, CYCLES, Mode
 
 Command = Callable[[Warehouse, Namespace], None]
 
-_LOGS = (ingest.LOADED_FILES, ingest.QUARANTINE, forecasting.RUN_LOG)
+_LOGS = (ingest.DELIVERY_LOG, ingest.QUARANTINE, forecasting.RUN_LOG)
 _TABLES = {table.name: table for table in (*SERVICE_TABLES, *_LOGS)}
 _FORMATS = {
     "csv": (reports.publish_csv, reports.CSV_REPORTS),
@@ -62,9 +66,17 @@ _OPTIONS = {
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--now": {"type": int, "help": "epoch seconds; the present by default"},
     "--per-path": {"action": "store_true", "help": "one line per path, across its blocks"},
+    "--retired": {"help": "where loaded files go; DROP_FOLDER-retired by default"},
+    "--limit": {"type": int, "default": 6 * CYCLES, "help": "longest backlog that is worked off"},
+    "--steps": {"type": int, "default": HORIZONS, "help": "how far to look ahead"},
+    "--sources": {"nargs": "+", "default": [], "metavar": "ADDRESS"},
+    "--destinations": {"nargs": "+", "default": [], "metavar": "ADDRESS"},
+    "--since": {"type": int, "help": "epoch seconds"},
+    "--buckets": {"type": int, "help": "as many as shuffle partitions by default"},
     "--before": {"type": int, "required": True, "help": "epoch seconds"},
 }
 _SET = ("model_name", "archive_name", "group_name")
+_DROP = ("drop", "--retired")
 _STEP = ("--run-id", "--base", "--cycles", "--mode", "--zone")
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -127,10 +139,10 @@ def name_nodes(warehouse: Warehouse, args: Namespace) -> None:
         ingest.name_nodes(warehouse)
 
 
-@_command("drop")
+@_command(*_DROP)
 def load(warehouse: Warehouse, args: Namespace) -> None:
     """Take the waiting drop files into the archive."""
-    print("measurements added:", ingest.ingest(warehouse, DropFolder(args.drop)).count())
+    print("measurements added:", ingest.ingest(warehouse, _drop(args)).count())
 
 
 @_command("file", "archive_name")
@@ -146,23 +158,32 @@ def roll(warehouse: Warehouse, args: Namespace) -> None:
     forecasting.roll(warehouse, args.run_id, [chosen], drain=args.drain, **_step(args))
 
 
+@_command(*_SET, "--run-id", "--limit", "--base", "--cycles", "--zone")
+def skip_backlog(warehouse: Warehouse, args: Namespace) -> None:
+    """Restart one set's series that are too far behind at their newest measurements."""
+    settings = {name: getattr(args, name) for name in ("limit", "base", "cycles", "zone")}
+    chosen = [_named_set(warehouse, args)]
+    made = forecasting.skip_backlog(warehouse, args.run_id, chosen, **settings)
+    print("series restarted:", made.where("seq = 1").count())
+
+
 @_command(*_STEP)
 def generate(warehouse: Warehouse, args: Namespace) -> None:
     """Forecast and match for every enabled set."""
     forecasting.generate(warehouse, args.run_id, **_step(args))
 
 
-@_command("drop", *_STEP, "--archives")
+@_command(*_DROP, *_STEP, "--archives")
 def hourly(warehouse: Warehouse, args: Namespace) -> None:
     """Load, then generate: the job to schedule."""
-    drop = DropFolder(args.drop)
+    drop = _drop(args)
     forecasting.hourly_run(warehouse, drop, args.run_id, archives=args.archives, **_step(args))
 
 
-@_command("drop", "--base", "--cycles", "--zone", "--interval")
+@_command(*_DROP, "--base", "--cycles", "--zone", "--interval")
 def watch(warehouse: Warehouse, args: Namespace) -> None:
     """Load and generate as a stream, for each batch of arriving files."""
-    job = service_job(warehouse, DropFolder(args.drop), args.base, args.cycles, args.zone)
+    job = service_job(warehouse, _drop(args), args.base, args.cycles, args.zone)
     if args.interval:
         job.start(args.interval).awaitTermination()
     else:
@@ -189,6 +210,28 @@ def rebuild(warehouse: Warehouse, args: Namespace) -> None:
     print(*warehouse.folders(backfill.BACKFILL), sep="\n")
 
 
+@_command(*_SET, "--steps", "--base", "--cycles", "--zone")
+def horizons(warehouse: Warehouse, args: Namespace) -> None:
+    """Forecast one set's series several steps ahead, with bounds; print the folder written."""
+    chosen = _named_set(warehouse, args)
+    training.forecast_horizons(warehouse, [chosen], args.steps, args.base, args.cycles, args.zone)
+    print(*warehouse.folders(training.SET_HORIZONS, [chosen.set_id]), sep="\n")
+
+
+@_command(*_SET, "output")
+def relays(warehouse: Warehouse, args: Namespace) -> None:
+    """Write the best relay of each of one set's paths."""
+    forecasts = forecast_store.live_forecasts(warehouse, [_named_set(warehouse, args).set_id])
+    best_relays(current_legs(forecasts, warehouse.read(NODES))).write.parquet(args.output)
+
+
+@_command("output", "--sources", "--destinations", "--since")
+def look_up(warehouse: Warehouse, args: Namespace) -> None:
+    """Write the tests that some hosts have sent or received."""
+    found = layouts.host_measurements(warehouse, args.sources, args.destinations, args.since)
+    found.write.parquet(args.output)
+
+
 @_command("pairs", "output")
 def estimate(warehouse: Warehouse, args: Namespace) -> None:
     """Learn each node's factors, and estimate the rates between any pairs of nodes."""
@@ -220,6 +263,13 @@ def compact(warehouse: Warehouse, args: Namespace) -> None:
     maintenance.compact(warehouse, _TABLES[args.table])
 
 
+@_command("--buckets")
+def lay_out(warehouse: Warehouse, args: Namespace) -> None:
+    """Build the copies that serve lookups by host and joins of links, or merge their small files."""
+    layouts.cluster_by_host(warehouse)
+    layouts.bucket_by_measurement(warehouse, args.buckets)
+
+
 @_command("--before")
 def prune_staging(warehouse: Warehouse, args: Namespace) -> None:
     """Forget old staging rows that have been moved to the archive."""
@@ -286,6 +336,10 @@ def _named_set(warehouse: Warehouse, args: Namespace) -> ForecastSet:
     return chosen
 
 
+def _drop(args: Namespace) -> DropFolder:
+    return DropFolder(args.drop, retired=args.retired)
+
+
 def _step(args: Namespace) -> dict:
     return {"base": args.base, "cycles": args.cycles, "mode": args.mode, "zone": args.zone}
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.models import ets_search
+from pathcast.terms import NORMAL_QUANTILES
 
 # The search travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(ets_search)
@@ -18,8 +19,6 @@ FIT_DDL = ", ".join(
     ["error_type string", "trend_type string", *(f"{name} double" for name in ets_search.NUMBERS)]
 )
 
-# Standard normal quantiles for two-sided intervals, by coverage in percent.
-NORMAL_QUANTILES = {80: 1.281552, 95: 1.959964}
 BOUNDS = {
     f"{side}{coverage}": f"fcast {sign} {quantile}D * sd"
     for coverage, quantile in NORMAL_QUANTILES.items()

@@ -6,29 +6,35 @@ role, and are solved by conjugate gradients with the diagonal as preconditioner.
 columns of one table; only three sums per iteration leave the executors.
 """
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.operators.lookup import look_up
 from pathcast.operators.ordered import MIN_SLICE_ROWS, SLICE_ROWS_SETTING
-from pathcast.session import materialize, stored
+from pathcast.session import (
+    materialize,
+    parallelism,
+    release,
+    stored,
+    stored_with,
+    stores_result,
+    with_setting,
+)
 from pathcast.terms import PATH
 
-log = logging.getLogger(__name__)
-
 _END = ["node_id", "archive_id", "sends"]
 _VECTORS = ["effect", "residual", "direction", "image"]
 
 
+@stores_result
 def fit_node_factors(
-    measurements: DataFrame, tolerance: float = 1e-9, max_iterations: int = 200
+    measurements: DataFrame, tolerance: float = 1e-9, max_iterations: int = 10_000
 ) -> DataFrame:
     """Per archive and node: its paths out and in, its two factors and the ``base_rate``.
 
     Only measures above 0 count, and every path weighs the same. The fit ends once no equation is
-    off by more than ``tolerance``, which also bounds the relative error of every factor.
+    off by more than ``tolerance``, which also bounds the relative error of every factor. If that
+    takes more than ``max_iterations``, it is an error.
     """
     positive = measurements.where("measure > 0")
     paths = materialize(positive.groupBy(*PATH).agg(F.avg(F.log("measure")).alias("y")))
@@ -79,14 +85,19 @@ def _solve(ends: DataFrame, tolerance: float, max_iterations: int) -> DataFrame:
         )
     )
     salted = look_up(ends, (state, _END), vary="peer_id")
-    edges = stored(salted.selectExpr(*_END, "pmod(xxhash64(peer_id), salts) AS salt", "peer_id"))
+    edges = salted.selectExpr(*_END, "pmod(xxhash64(peer_id), salts) AS salt", "peer_id")
+    edges = _partitioned(stored(edges), [*_END, "salt"])
 
-    last_norm = last_step = None
+    previous, last_norm, last_step = state, None, None
     for _ in range(max_iterations):
-        state = stored(_with_product(state, edges))
-        worst, norm, curvature = state.selectExpr(
-            "max(abs(residual))", "sum(residual * guess)", "sum(product * guess)"
-        ).first()
+        state, sums = stored_with(
+            _with_product(state, edges),
+            worst="max(abs(residual))",
+            norm="sum(residual * guess)",
+            curvature="sum(product * guess)",
+        )
+        release(previous)
+        previous, (worst, norm, curvature) = state, sums.values()
         if (worst or 0) <= tolerance:
             return state
         carry = norm / last_norm if last_norm else 0.0
@@ -103,8 +114,15 @@ def _solve(ends: DataFrame, tolerance: float, max_iterations: int) -> DataFrame:
             }
         )
         last_norm, last_step = norm, step
-    log.warning("the node factors are still off by %g after %d iterations", worst, max_iterations)
-    return state
+    raise ArithmeticError(f"the node factors have not converged in {max_iterations} iterations")
+
+
+def _partitioned(rows: DataFrame, key: list[str]) -> DataFrame:
+    """``rows`` shuffled and sorted once for all joins on ``key``."""
+    spark = rows.sparkSession
+    # A checkpoint remembers its partitioning only if that was fixed before the plan ran.
+    with with_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        return materialize(rows.repartition(parallelism(spark), *key).sortWithinPartitions(*key))
 
 
 def _with_product(state: DataFrame, edges: DataFrame) -> DataFrame:

@@ -1,14 +1,23 @@
 """Reading parts of the archive, and deciding what may be added to it."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.functions.calendar import DAY, UTC_DATE
+from pathcast.functions.text import normal_form
 from pathcast.operators.deliveries import unseen_tests, with_normal_addresses
-from pathcast.operators.lookup import having_key_in
+from pathcast.operators.lookup import having_key_in, look_up
 from pathcast.operators.nodes import with_addresses
+from pathcast.session import totals_of
 from pathcast.terms import ENCODED_TEST_KEY, PATH, TIME_ORDER
 
+# SQL for the dates of some tests: one entry per calendar day, whatever the traffic.
+TEST_DATES = f"collect_set({UTC_DATE})"
+
 
 def readings(measurements: DataFrame, *extra: str) -> DataFrame:
     """Measurements as models see them: path, order and value, with a missing value as 0."""
@@ -22,26 +31,67 @@ def since(measurements: DataFrame, archive_id: int | None, unix_time: int) -> Da
     )
 
 
+def on_dates(stored: DataFrame, dates: Collection[date]) -> DataFrame:
+    """These date partitions of ``stored``, and any undated one."""
+    return stored.where(F.col("test_date").isin(list(dates)) | F.isnull("test_date"))
+
+
 def on_dates_of(stored: DataFrame, tests: DataFrame) -> DataFrame:
-    """The date partitions of ``stored`` that can hold one of ``tests``, and any undated one.
+    """``on_dates`` for the dates that can hold one of ``tests``."""
+    return on_dates(stored, totals_of(tests.select("unix_time"), dates=TEST_DATES)["dates"])
+
+
+def on_archive_days(measurements: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The partitions of each ``archive_id`` and ``day`` since 1970 that ``wanted`` lists."""
+    days = defaultdict(list)
+    for archive_id, day in totals_of(wanted, pairs="collect_set((archive_id, day))")["pairs"]:
+        days[archive_id].append(f"date_from_unix_date({day})")
+    each = (f"archive_id = {n} AND test_date IN ({', '.join(days[n])})" for n in days)
+    return measurements.where(" OR ".join(each) or "false")
 
-    The collected list has one entry per calendar day, so it doesn't grow with the traffic.
+
+def of_hosts(
+    measurements: DataFrame,
+    nodes: DataFrame,
+    sources: Collection[str],
+    destinations: Collection[str],
+) -> DataFrame:
+    """A row for each test sent by one of ``sources``, and for each received by a ``destination``.
+
+    An address stands for all its nodes, however they spell it. A row has the ``host_role``,
+    ``host_id`` and ``host_ip``, and the ``peer_id`` and ``peer_name`` of the other end. The hosts'
+    ids are looked up first, so that the scan gets them as a filter and can skip row groups.
     """
-    dates = tests.selectExpr(f"collect_set({UTC_DATE})").first()[0]
-    return stored.where(F.col("test_date").isin(dates) | F.isnull("test_date"))
+    asked = [(ip, "source") for ip in sources] + [(ip, "destination") for ip in destinations]
+    roles = F.array(*(F.struct(normal_form(F.lit(ip)), F.lit(role)) for ip, role in asked))
+    roles = F.array_distinct(roles.cast("array<struct<host_ip: string, host_role: string>>"))
+    own = F.filter(roles, lambda role: role["host_ip"] == normal_form("node_ip"))
+    hosts = nodes.select(F.col("node_id").alias("host_id"), F.inline(own)).toArrow()
+
+    def is_asked(end: str, role: str) -> Column:
+        return F.col(end).isin([h["host_id"] for h in hosts.to_pylist() if h["host_role"] == role])
+
+    ends = "stack(2, 'source', src_id, dst_id, 'destination', dst_id, src_id)"
+    found = (
+        measurements.where(is_asked("src_id", "source") | is_asked("dst_id", "destination"))
+        .selectExpr("*", f"{ends} AS (host_role, host_id, peer_id)")
+        .join(nodes.sparkSession.createDataFrame(hosts), ["host_role", "host_id"])
+    )
+    peers = nodes.selectExpr("node_id AS peer_id", "node_name AS peer_name")
+    return look_up(found, (peers, ["peer_id"]), vary="measurement_id").drop("src_id", "dst_id")
 
 
 def unarchived_tests(tests: DataFrame, measurements: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The tests that the archive lacks, even under a second node for one of their addresses."""
+    """The tests that ``measurements`` lack, even under a second node for one of their addresses."""
     # Only the few stored rows that agree with a test in everything else need their addresses.
     rest = tests.select("unix_time", "archive_id", "mkey")
-    similar = having_key_in(on_dates_of(measurements, tests), rest, vary="measurement_id")
+    similar = having_key_in(measurements, rest, vary="measurement_id")
     return unseen_tests(with_normal_addresses(tests), with_addresses(similar, nodes))
 
 
 def unarchived_encoded_tests(tests: DataFrame, measurements: DataFrame) -> DataFrame:
-    """The tests that the archive lacks under their own node ids."""
-    return tests.join(on_dates_of(measurements, tests), list(ENCODED_TEST_KEY), "left_anti")
+    """The tests that ``measurements`` lack under their own node ids."""
+    return tests.join(measurements, list(ENCODED_TEST_KEY), "left_anti")
 
 
 def as_measurements(staged: DataFrame, measurements: DataFrame) -> DataFrame:

@@ -1,9 +1,15 @@
-"""Whether the schedule keeps up. A run matches at most ``cycles`` rows of each series."""
+"""Backlogs: how long catch-up runs would take to clear them, and restarts that skip them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pathcast.terms import BASE, CYCLES
+from pathcast.operators.frames import SERIES_ORDER, TARGETS, latest_points
+from pathcast.operators.ordered import number_rows
+from pathcast.operators.sets import SetSeries, by_series_key
+from pathcast.operators.state import count_backlogs, rows_of, series_phases
+from pathcast.operators.tallies import frame_days
+from pathcast.session import stored_with
+from pathcast.terms import BASE, BLOCK_OF_KEY, CYCLES, SERIES_KEY
 
 
 def backlog_outlook(states: DataFrame, base: int = BASE, cycles: int = CYCLES) -> DataFrame:
@@ -23,3 +29,41 @@ def backlog_outlook(states: DataFrame, base: int = BASE, cycles: int = CYCLES) -
             F.expr(f"(max(waiting) + {cycles - 1}) DIV {cycles} AS runs_needed"),
         )
     )
+
+
+def overlong_backlogs(data: SetSeries, limit: int, base: int = BASE) -> tuple[DataFrame, int]:
+    """The tallied series with more than ``limit`` rows to match, with ``row_no``, and how many.
+
+    A restart would leave ``n_skipped`` of these rows unmatched, and discard ``n_replaced`` pending
+    forecasts. Only the dates from the frontiers of series with enough unmatched rows are read.
+    """
+    key = list(SERIES_KEY)
+    behind = series_phases(data, base).where(f"n_unmatched > {limit} AND has_backlog IS NOT FALSE")
+    behind, totals = stored_with(behind, n_counted="count_if(has_backlog)")
+    counted = behind.where("has_backlog").withColumn("phase", F.lit("catchup"))
+    backlogs = count_backlogs(data.on_days(counted, frame_days(1, None)), counted, totals["n_counted"])
+    pending = by_series_key(data.forecasts.where("is_new")).groupBy(*key).count()
+    overlong = (
+        behind.join(backlogs, key, "left")
+        .selectExpr(*key, "days", f"coalesce(backlog, n_rows - {base}) - 1 AS n_skipped")
+        .where(f"n_skipped >= {limit}")
+        .join(pending, key, "left")
+        .selectExpr("* EXCEPT (count)", "coalesce(count, 0) AS n_replaced")
+    )
+    return number_rows(overlong, SERIES_ORDER)
+
+
+def restart_frames(data: SetSeries, series: DataFrame, count: int, base: int = BASE) -> DataFrame:
+    """For ``count`` tallied ``series``, the frame whose only target is the series' last row."""
+    key = ("row_no", *SERIES_KEY)
+    newest = data.on_days(series, F.slice(F.reverse("days"), 1, base + 1))
+    rows = rows_of(newest, series.select(*key), count)
+    return latest_points(rows, (*key, "archive_id"), base + 1).selectExpr(
+        "* EXCEPT (points)",
+        BLOCK_OF_KEY,
+        "1L AS run_no",
+        "element_at(points, -2).measurement_id AS origin_id",
+        "element_at(points, -2).unix_time AS origin_time",
+        "slice(points.measure, 1, size(points) - 1) AS history",
+        *(f"slice(points.{column}, -1, 1) AS {name}" for name, column in TARGETS.items()),
+    )

@@ -9,22 +9,24 @@ The functions here differ in how they choose origins. None of them iterates: a b
 hourly service would need thousands of runs for is framed in one pass.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pathcast.functions.calendar import HOUR
-from pathcast.operators.ordered import OrderedSeries, number_rows
+from pathcast.operators.ordered import OrderedSeries, number_rows_with
 from pathcast.operators.sets import SetSeries
 from pathcast.operators.state import AFTER_FRONTIER, rows_of, series_phases
-from pathcast.session import materialize
+from pathcast.session import counts_per, materialize
 from pathcast.terms import BASE, BLOCK_OF_KEY, CYCLES, PATH, SERIES_KEY, TIME_ORDER, Mode
 
 # The arrays of a frame, and the column that each collects. Being separate columns, those that a
 # job doesn't use are never computed.
 HISTORY = {"history": "measure", "history_times": "unix_time", "history_ids": "measurement_id"}
 TARGETS = {"targets": "measure", "target_times": "unix_time", "target_ids": "measurement_id"}
+SERIES_ORDER = ("set_id", "src_id", "dst_id", "block_key")
 
 
 def values_before(window: WindowSpec, count: int) -> Column:
@@ -106,9 +108,18 @@ def backfill_frames(
 
 def due_series(data: SetSeries, mode: Mode, base: int = BASE) -> tuple[DataFrame, int]:
     """The series that a step in ``mode`` takes on, with ``phase`` and ``row_no``, and how many."""
+    due, counts = due_by_phase(data, mode, base)
+    return due, counts.total()
+
+
+def due_by_phase(data: SetSeries, mode: Mode, base: int = BASE) -> tuple[DataFrame, Counter]:
+    """``due_series``, counted per set and phase as they are stored."""
     due = series_phases(data, base).where(F.col("phase").isin(*mode.phases))
-    due = due.select(*SERIES_KEY, "block", "phase", "frontier_time", "frontier_id")
-    return number_rows(due, ("set_id", "src_id", "dst_id", "block"))
+    due = due.select(*SERIES_KEY, "phase", "frontier_time", "frontier_id", "days")
+    phases = counts_per("concat(set_id, ' ', phase)", len(data.sets) * len(mode.phases))
+    due, totals = number_rows_with(due, SERIES_ORDER, phases=phases)
+    counts = ((*item.split(), count) for item, count in totals["phases"])
+    return due, Counter({(int(set_id), phase): count for set_id, phase, count in counts})
 
 
 def due_frames(
@@ -126,7 +137,7 @@ def due_frames(
     side = Window.partitionBy(F.expr("IF(covered, -row_no, row_no)"))
     distance = F.row_number().over(side.orderBy(*outwards))
     series = (
-        rows_of(data, due.drop("block"), count)
+        rows_of(data, due.drop("days"), count)
         .selectExpr("*", f"phase IN ('latest', 'catchup') AND NOT ({AFTER_FRONTIER}) AS covered")
         .withColumn("distance", distance)
         .where(f"distance <= {base + cycles}")

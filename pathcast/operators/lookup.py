@@ -13,26 +13,21 @@ from pathcast.operators.ordered import MAX_SLICES, MIN_SLICE_ROWS, SLICE_ROWS_SE
 from pathcast.session import parallelism
 
 SAMPLES_PER_SALT = 16
+MAX_BUSY_IDS = 4096
 # A sieve is broadcast as two longs a word, 32 MB at most. Each key sets three bits of one word.
 MAX_SIEVE_WORDS = 1 << 21
 KEYS_PER_WORD, MAX_KEYS_PER_WORD = 2, 32
 
 
-def look_up(
-    rows: DataFrame,
-    *tables: tuple[DataFrame, Sequence[str]],
-    vary: str,
-    like: DataFrame | None = None,
-) -> DataFrame:
+def look_up(rows: DataFrame, *tables: tuple[DataFrame, Sequence[str]], vary: str) -> DataFrame:
     """Left-join each table, which must have one row per key, on its key columns.
 
     Tables within Spark's broadcast limit are joined as they are. Beyond it, one sample of
-    ``rows``, or of a cheaper table ``like`` them, finds the busy keys. Their rows are dealt out by
-    a hash of the SQL expressions ``vary``, which must differ within such a key, and only their
-    table rows are copied.
+    ``rows`` finds the busy keys. Their rows are dealt out by a hash of the SQL expressions ``vary``,
+    which must differ within such a key, and only their table rows are copied.
     """
     large = [key for table, key in tables if not fits_broadcast(table)]
-    busy = _busy_keys(rows if like is None else like, large) if large else None
+    busy = _busy_keys(rows, large) if large else None
     for table, key in tables:
         if busy is None or key not in large:
             rows = rows.join(table, list(key), "left")
@@ -66,10 +61,41 @@ def with_measurement(
 ) -> DataFrame:
     """Add the columns of each link's measurement; they are null if it doesn't exist.
 
-    Faulty runs have linked many forecasts to one placeholder id, so this is a ``look_up``. Give the
-    whole ``forecast_map`` if ``links`` are a costly selection from it.
+    Faulty runs have linked many forecasts to one placeholder id. Such links are spread by
+    ``with_slots`` and get their few measurements by broadcast. The measurements keep their own key,
+    so if they are bucketed by it they are not shuffled, nor are links bucketed by their ``slot``.
+    Give the whole ``forecast_map`` if ``links`` are a costly selection from it.
     """
-    return look_up(links, (measurements, ["measurement_id"]), vary="forecast_id", like=forecast_map)
+    if fits_broadcast(measurements):
+        return links.drop("slot").join(measurements, "measurement_id", "left")
+    busy_ids = busy_measurements(links if forecast_map is None else forecast_map)
+    slotted = links if "slot" in links.columns else with_slots(links, busy_ids)
+    names = [name for name in measurements.columns if name != "measurement_id"]
+    packed = measurements.select("measurement_id", F.struct(*names).alias("_busy"))
+    few = F.broadcast(packed.where(F.col("measurement_id").isin(busy_ids)))
+    found = F.when(F.col("slot") == F.col("measurement_id"), F.col("_own")).otherwise(F.col("_busy"))
+    return (
+        slotted.join(packed.toDF("slot", "_own"), "slot", "left")
+        .join(few, "measurement_id", "left")
+        .select(*links.drop("slot").columns, *(found[name].alias(name) for name in names))
+    )
+
+
+def busy_measurements(links: DataFrame) -> list[int]:
+    """The at most ``MAX_BUSY_IDS`` ids with many links, or those that ``with_slots`` has spread."""
+    if "slot" in links.columns:
+        busy = links.where("slot <> measurement_id").select("measurement_id").distinct()
+    else:
+        counts = _sampled(links).groupBy("measurement_id").count()
+        busy = counts.where(f"count > {SAMPLES_PER_SALT}").orderBy(F.desc("count")).limit(MAX_BUSY_IDS)
+    return sorted(row.measurement_id for row in busy.collect())
+
+
+def with_slots(links: DataFrame, busy_ids: Sequence[int]) -> DataFrame:
+    """Add the ``slot`` that partitions a link: its measurement's id, or a random one if that is busy."""
+    is_busy = F.col("measurement_id").isin(list(busy_ids))
+    spread = F.when(is_busy, F.xxhash64("forecast_id")).otherwise(F.col("measurement_id"))
+    return links.withColumn("slot", spread)
 
 
 def having_key_in(rows: DataFrame, keys: DataFrame, vary: str) -> DataFrame:
@@ -112,10 +138,9 @@ def _busy_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame | No
     A key that is missing here is joined unsalted, so the list never affects the result.
     """
     spark = rows.sparkSession
-    rows_per_salt = int(spark.conf.get(SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     salts = f"least(ceil(count(*) / {SAMPLES_PER_SALT}), {4 * parallelism(spark)}) AS _salts"
     busy = (
-        rows.sample(min(SAMPLES_PER_SALT / rows_per_salt, 1.0), seed=0)
+        _sampled(rows)
         .select(F.explode(F.array(*(F.xxhash64(*key) for key in keys))).alias("_hash"))
         .groupBy("_hash")
         .agg(F.expr(salts))
@@ -127,6 +152,12 @@ def _busy_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame | No
     return spark.createDataFrame(busy) if busy.num_rows else None
 
 
+def _sampled(rows: DataFrame) -> DataFrame:
+    """``SAMPLES_PER_SALT`` of as many rows as one task should get of a key."""
+    rows_per_salt = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    return rows.sample(min(SAMPLES_PER_SALT / rows_per_salt, 1.0), seed=0)
+
+
 def _salted(rows: DataFrame, key: Sequence[Column | str], busy: DataFrame, salt: str) -> DataFrame:
     return (
         rows.withColumn("_hash", F.xxhash64(*key))

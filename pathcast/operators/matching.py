@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from pathcast.operators.lookup import with_measurement
 from pathcast.operators.ordered import OrderedSeries
-from pathcast.operators.sets import SetSeries, in_series
+from pathcast.operators.sets import SetSeries, by_series_key
 from pathcast.session import materialize
-from pathcast.terms import SERIES, SHARED_SERIES
+from pathcast.terms import BLOCK_KEY, SERIES_KEY, SHARED_SERIES
 
 
 def forecast_actuals(
@@ -68,21 +68,13 @@ def settle(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def pending_outside(forecasts: DataFrame, refitted: DataFrame) -> DataFrame:
-    """The pending forecasts that stay, because their series is not among ``refitted``."""
-    return in_series(forecasts.where("is_new"), refitted, "left_anti")
-
-
-def frontier_moves(made: DataFrame) -> DataFrame:
-    """The frontiers of a step's own matches, which all lie beyond the earlier ones."""
-    matches = made.where("NOT is_new").selectExpr(
-        *SERIES, "matched_time AS frontier_time", "measurement_id AS frontier_id", "1L AS n_matched"
+def without_replaced(forecasts: DataFrame) -> DataFrame:
+    """All settled ``forecasts``, and the pending ones of each series' latest ``run``."""
+    later = by_series_key(forecasts.where("run > 0")).groupBy(*SERIES_KEY)
+    live = (
+        forecasts.where("is_new")
+        .selectExpr("*", BLOCK_KEY)
+        .join(later.agg(F.max("run").alias("latest_run")), list(SERIES_KEY), "left")
+        .where("run >= coalesce(latest_run, 0)")
     )
-    return merge_frontiers(matches)
-
-
-def merge_frontiers(moves: DataFrame) -> DataFrame:
-    """One frontier per series, from any number of frontiers over different matches."""
-    last = F.max(F.struct("frontier_time", "frontier_id")).alias("last")
-    merged = moves.groupBy(*SERIES).agg(last, F.sum("n_matched").alias("n_matched"))
-    return merged.select(*SERIES, "last.frontier_id", "last.frontier_time", "n_matched")
+    return forecasts.where("NOT is_new").union(live.select(forecasts.columns))

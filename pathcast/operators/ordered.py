@@ -213,7 +213,15 @@ class OrderedSeries:
 
 
 def number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """Store ``rows`` with a gapless ``row_no`` from 1 in ``order``; also count them.
+    """Store ``rows`` with a gapless ``row_no`` from 1 in ``order``; also count them."""
+    numbered, totals = number_rows_with(rows, order)
+    return numbered, totals["count"]
+
+
+def number_rows_with(
+    rows: DataFrame, order: Sequence[str], **aggregates: str
+) -> tuple[DataFrame, dict]:
+    """``number_rows``, with the ``count`` and the values of some SQL aggregates over the rows.
 
     A distributed sort numbers each partition, and one count per partition shifts the numbers. The
     counts are observed during the write, as a histogram with a bin for every partition.
@@ -222,9 +230,10 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     placed, totals = stored_with(
         rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()),
         bins=f"histogram_numeric({partition}, {_MAX_PARTITIONS})",
+        **aggregates,
     )
-    sizes = {int(number): int(size) for number, size in totals["bins"] or ()}
+    sizes = {int(number): int(size) for number, size in totals.pop("bins") or ()}
     before = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
     shift = f"array({', '.join(f'{count}L' for count in before)})[{partition}]"
     row_no = F.expr(f"{shift} + _place % {2**_PLACE_BITS} + 1")
-    return placed.withColumn("row_no", row_no).drop("_place"), before[-1]
+    return placed.withColumn("row_no", row_no).drop("_place"), {**totals, "count": before[-1]}

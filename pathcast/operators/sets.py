@@ -6,12 +6,12 @@ All sets are handled in one plan. The rows of a path for which a clause gives nu
 import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pathcast.operators.archive import readings
+from pathcast.operators.archive import on_archive_days, readings
 from pathcast.operators.groups import block_of, collect_registry, failing_clauses
 from pathcast.operators.lookup import with_measurement
 from pathcast.operators.ordered import OrderedSeries
@@ -111,7 +111,8 @@ class SetSeries:
     existing grouping costs no further shuffle of the archive.
 
     An up-to-date ``frontier_index`` spares ``frontiers`` its join of all links ever made, and
-    ``counted`` spares ``sizes`` its scan. Clauses are evaluated in the time zone ``zone``.
+    ``counted`` spares ``sizes`` its scan; ``tallied`` spares ``standings`` both. ``by_id`` is a copy
+    of the measurements that suits a join on their id. Clauses are evaluated in the time ``zone``.
     """
 
     measurements: DataFrame
@@ -121,6 +122,13 @@ class SetSeries:
     frontier_index: DataFrame | None = None
     zone: str = "UTC"
     counted: DataFrame | None = None
+    tallied: DataFrame | None = None
+    by_id: DataFrame | None = None
+
+    @property
+    def set_ids(self) -> list[int]:
+        """The ids of the sets."""
+        return [one.set_id for one in self.sets]
 
     def rows(self) -> DataFrame:
         """Every measurement in every shared series that it belongs to."""
@@ -138,6 +146,19 @@ class SetSeries:
             F.expr(f"max({place_in_order(*TIME_ORDER)}) AS newest"),
         )
 
+    def standings(self) -> DataFrame:
+        """Per set and series, its ``sizes`` and any frontier. Only tallied ones know their days."""
+        if self.tallied is not None:
+            return self.tallied
+        sizes = self.for_each_set(self.sizes()).withColumn("days", F.lit(None).cast("array<int>"))
+        return sizes.join(by_series_key(self.frontiers()), list(SERIES_KEY), "left")
+
+    def on_days(self, series: DataFrame, days: Column) -> "SetSeries":
+        """These series with only the dates on which one of ``series`` has one of its ``days``."""
+        archive_id = set_attribute(self.sets, "archive_id").alias("archive_id")
+        wanted = series.select(archive_id, F.explode(days).alias("day"))
+        return replace(self, measurements=on_archive_days(self.measurements, wanted))
+
     def ordered(self, before: int = 0, after: int = 0) -> OrderedSeries:
         """The ``rows`` in time order, ready for windows of that reach."""
         return OrderedSeries(self.rows(), SHARED_SERIES, TIME_ORDER, before, after)
@@ -156,19 +177,23 @@ class SetSeries:
         )
 
     def links(self) -> DataFrame:
-        """``set_id``, ``forecast_id`` and ``measurement_id`` of each link of these sets."""
-        own = of_sets(self.forecasts, self.sets).select("set_id", "forecast_id")
+        """The two ids of each link of these sets, and its forecast's ``set_id`` and ``is_new``."""
+        own = of_sets(self.forecasts, self.sets).select("set_id", "forecast_id", "is_new")
         return self.forecast_map.select("forecast_id", "measurement_id").join(own, "forecast_id")
 
+    def matched_rows(self) -> DataFrame:
+        """The ``links`` into their set's own archive, with their measurement's series and time."""
+        placed = (self.measurements if self.by_id is None else self.by_id).select(*PATH, *TIME_ORDER)
+        linked = with_measurement(self.links(), placed, self.forecast_map)
+        in_own_archive = F.col("archive_id") == set_attribute(self.sets, "archive_id")
+        return _with_set_block(linked.where(in_own_archive), self.sets, self.zone)
+
     def frontiers(self) -> DataFrame:
         """Per series with a linked row: the last such row, and ``n_matched``, their number."""
         if self.frontier_index is not None:
             return of_sets(self.frontier_index, self.sets)
-        placed = self.measurements.select(*PATH, *TIME_ORDER)
-        linked = with_measurement(self.links(), placed, self.forecast_map)
-        in_own_archive = F.col("archive_id") == set_attribute(self.sets, "archive_id")
         return (
-            _with_set_block(linked.where(in_own_archive), self.sets, self.zone)
+            self.matched_rows()
             .groupBy(*SERIES)
             .agg(
                 F.max("unix_time").alias("frontier_time"),

@@ -40,16 +40,12 @@ def series_phases(data: SetSeries, base: int = BASE) -> DataFrame:
                      WHEN n_new > 0 THEN 'live'
                      WHEN has_backlog THEN 'behind'
                      ELSE 'current' END"""
-    return (
-        data.for_each_set(data.sizes())
-        .join(by_series_key(data.frontiers()), list(SERIES_KEY), "left")
-        .selectExpr(
-            "* EXCEPT (newest, n_matched)",
-            "n_rows - coalesce(n_matched, 0) AS n_unmatched",
-            f"newest > {place_in_order('frontier_time', 'frontier_id')} AS has_backlog",
-            f"{state} AS series_state",
-            f"{PHASE} AS phase",
-        )
+    return data.standings().selectExpr(
+        "* EXCEPT (newest, n_matched)",
+        "n_rows - coalesce(n_matched, 0) AS n_unmatched",
+        f"newest > {place_in_order('frontier_time', 'frontier_id')} AS has_backlog",
+        f"{state} AS series_state",
+        f"{PHASE} AS phase",
     )
 
 
@@ -57,15 +53,20 @@ def series_states(data: SetSeries, base: int = BASE) -> DataFrame:
     """``series_phases`` with the ``backlog``, the number of rows beyond the frontier."""
     phases = materialize(series_phases(data, base))
     behind = phases.where("has_backlog")
-    backlogs = (
-        rows_of(data, behind.select(*SERIES_KEY, "frontier_time", "frontier_id"), behind.count())
+    backlogs = count_backlogs(data, behind, behind.count())
+    return phases.join(backlogs, list(SERIES_KEY), "left").withColumn(
+        "backlog", F.expr("IF(NOT has_backlog, 0, backlog)")
+    )
+
+
+def count_backlogs(data: SetSeries, series: DataFrame, count: int) -> DataFrame:
+    """The ``backlog`` of those of ``count`` ``series`` that have rows beyond their frontier."""
+    return (
+        rows_of(data, series.select(*SERIES_KEY, "frontier_time", "frontier_id"), count)
         .where(AFTER_FRONTIER)
         .groupBy(*SERIES_KEY)
         .agg(F.count("*").alias("backlog"))
     )
-    return phases.join(backlogs, list(SERIES_KEY), "left").withColumn(
-        "backlog", F.expr("IF(NOT has_backlog, 0, backlog)")
-    )
 
 
 def rows_of(data: SetSeries, series: DataFrame, count: int) -> DataFrame:

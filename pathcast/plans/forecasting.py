@@ -3,9 +3,13 @@
 A run is named by a ``run_id`` of the caller's choice, such as the scheduled hour. A set's
 forecasts, links and line in the run log are committed together, and a set that has its line is
 not run again under that id. So a stopped run is simply started again.
+
+A step costs what is new. It takes each series' standing from ``series_index``, reads only the dates
+on which due series have their frames, and adds only its own rows to the ``forecast_store``.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
@@ -13,17 +17,18 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pathcast.models.named import with_named_forecasts
-from pathcast.operators import frames, matching, state
+from pathcast.operators import backlog, frames, matching, state
 from pathcast.operators.ordered import number_rows
-from pathcast.operators.sets import ForecastSet, SetSeries, set_attribute
-from pathcast.plans import ingest, registry
+from pathcast.operators.sets import ForecastSet, SetSeries, in_series, set_attribute
+from pathcast.operators.tallies import frame_days
+from pathcast.plans import forecast_store, ingest, layouts, registry, series_index
 from pathcast.plans.ids import reserve_ids, with_new_ids
-from pathcast.plans.series import advance_index, counted_series, refresh_index, set_series
-from pathcast.session import materialize
+from pathcast.plans.series import indexed_series, set_series
+from pathcast.session import materialize, observed, scratch_scope
 from pathcast.sources.drop_files import DropFolder
-from pathcast.sources.tables import FORECAST_MAP, FORECASTS, MEASUREMENTS, NEW_ROWS, Table
+from pathcast.sources.tables import FORECAST_DDL, MEASUREMENTS, NEW_ROWS, Table
 from pathcast.sources.warehouse import Warehouse
-from pathcast.terms import BASE, CYCLES, SHARED_SERIES, Mode
+from pathcast.terms import BASE, BLOCK_KEY, CYCLES, SERIES, SERIES_KEY, SHARED_SERIES, Mode
 
 log = logging.getLogger(__name__)
 
@@ -31,15 +36,24 @@ RUN_LOG = Table(
     "run_log",
     "run_id string, set_id bigint, mode string, archive_version bigint, n_continued bigint,"
     " n_started bigint, n_first_matched bigint, n_caught_up bigint",
+    partition_by=("run_id",),
 )
 # What each run made, with the origins that the forecast table forgets when it settles a row.
 RUN_FORECASTS = Table(
     "run_forecasts",
-    f"{FORECASTS.ddl}, archive_id bigint, model_name string, run_no bigint, origin_id bigint,"
+    f"{FORECAST_DDL}, archive_id bigint, model_name string, run_no bigint, origin_id bigint,"
     " origin_time bigint, measurement_id bigint, matched_time bigint, actual double,"
     " map_id bigint, model_error string, run_id string",
+    partition_by=("run_id", "set_id"),
+    rebalance=True,
+)
+RESTARTS = Table(
+    "restarts",
+    f"{' bigint, '.join(SERIES_KEY)} bigint, n_skipped bigint, n_replaced bigint, run_id string",
     partition_by=("run_id",),
 )
+# What the run log calls the mode of ``skip_backlog``.
+SKIP = "skip"
 
 _FRAME_ORDER = ("set_id", "src_id", "dst_id", "block", "run_no")
 _FRAME_COLUMNS = (
@@ -57,8 +71,7 @@ class _Run(NamedTuple):
     model: str | None
     base: int
     cycles: int
-    mode: Mode
-    drain: bool
+    mode: str
 
 
 def with_set_forecasts(
@@ -94,18 +107,53 @@ def roll(
         zone: The time zone in which clauses give their blocks. Keep to one zone per set, because
             stored forecasts keep the blocks that they were made under.
     """
-    if not run_id:
-        raise ValueError("a run needs an id")
-    mode = Mode(mode)
-    with warehouse.transaction():
-        wanted = registry.registered_sets(warehouse) if sets is None else sets
-        finished = {line.set_id for line in _logged(warehouse, run_id)}
-        waiting = [one for one in wanted if one.set_id not in finished]
-        if waiting and (data := counted_series(warehouse, waiting, zone)).sets:
-            _step(warehouse, data, _Run(run_id, model, base, cycles, mode, drain))
+    run = _Run(run_id, model, base, cycles, Mode(mode).value)
+    with warehouse.transaction(), scratch_scope():
+        if data := _waiting_series(warehouse, run, sets, zone):
+            due, counts = frames.due_by_phase(data, Mode(mode), base)
+            near = data.on_days(due, frame_days(base, None if drain else cycles))
+            count = counts.total()
+            if drain:
+                framed, count = _numbered(frames.drained_frames(near, due, count, base, cycles))
+            else:
+                framed = frames.due_frames(near, due, count, base, cycles)
+            _store(warehouse, run, data, framed, count)
+            _log_run(warehouse, run, data.sets, counts)
     return warehouse.read(RUN_FORECASTS, partitions=[run_id])
 
 
+def skip_backlog(
+    warehouse: Warehouse,
+    run_id: str,
+    sets: Sequence[ForecastSet] | None = None,
+    *,
+    limit: int = 6 * CYCLES,
+    model: str | None = None,
+    base: int = BASE,
+    cycles: int = CYCLES,
+    zone: str = "UTC",
+) -> DataFrame:
+    """Restart every series with more than ``limit`` rows to match at its newest measurements.
+
+    Such a series is refitted at its last row but one, and the first forecast is matched to the last,
+    from which later runs go on. Return the forecasts made under ``run_id``, each with the
+    ``n_skipped`` rows that its series leaves unmatched and the ``n_replaced`` pending forecasts.
+    The other arguments are those of ``roll``.
+    """
+    if limit < 0:
+        raise ValueError("the limit cannot be negative")
+    run = _Run(run_id, model, base, cycles, SKIP)
+    with warehouse.transaction(), scratch_scope():
+        if data := _waiting_series(warehouse, run, sets, zone):
+            overlong, count = backlog.overlong_backlogs(data, limit, base)
+            _store(warehouse, run, data, backlog.restart_frames(data, overlong, count, base), count)
+            warehouse.append(RESTARTS, overlong.withColumn("run_id", F.lit(run_id)))
+            log.info("run %s restarts %d series", run_id, count)
+            _log_run(warehouse, run, data.sets, Counter())
+    made = warehouse.read(RUN_FORECASTS, [run_id]).selectExpr("*", BLOCK_KEY)
+    return made.join(warehouse.read(RESTARTS, [run_id]), [*SERIES_KEY, "run_id"]).drop("block_key")
+
+
 def generate(
     warehouse: Warehouse,
     run_id: str,
@@ -131,7 +179,7 @@ def generate(
         up_to_date = {
             line.set_id
             for line in _logged(warehouse, run_id)
-            if line.mode != Mode.CATCHUP_ONLY
+            if line.mode in (Mode.DEFAULT, Mode.CATCHUP)
             and line.archive_version == warehouse.version(MEASUREMENTS)
         }
         waiting = {one.archive_id for one in enabled if one.set_id not in up_to_date}
@@ -162,7 +210,7 @@ def hourly_run(
             raise ValueError(f"unknown archives: {sorted(unknown)}")
         chosen = [known[name] for name in archives]
     if Mode(mode) is not Mode.CATCHUP_ONLY:
-        ingest.ingest(warehouse, drop, chosen)
+        ingest.ingest(warehouse, drop, chosen, run_id)
     return generate(
         warehouse, run_id, base=base, cycles=cycles, mode=mode, archive_ids=chosen, zone=zone
     )
@@ -184,9 +232,7 @@ def start_over(
         history = frames.backfill_frames(data.rows(), SHARED_SERIES, base, cycles)
         history = data.for_each_set(history).withColumnRenamed("origin_pos", "run_no")
         made = materialize(_forecasts(warehouse, data, *_numbered(history), model, base, cycles))
-        warehouse.replace(FORECASTS, made)
-        warehouse.replace(FORECAST_MAP, made.where("NOT is_new"))
-        refresh_index(warehouse)
+        forecast_store.rewrite(warehouse, made, made.where("NOT is_new"))
     return made
 
 
@@ -195,9 +241,11 @@ def mark_processed(warehouse: Warehouse, archive_ids: Collection[int]) -> None:
     if not archive_ids:
         return
     with warehouse.transaction():
-        flagged = warehouse.read(MEASUREMENTS, NEW_ROWS)
         still_new = ~F.col("archive_id").isin(list(archive_ids))
-        warehouse.replace(MEASUREMENTS, flagged.withColumn("is_new", still_new), NEW_ROWS)
+        rows = warehouse.read(MEASUREMENTS, NEW_ROWS).withColumn("is_new", still_new)
+        counting = series_index.clearing_flags(warehouse, rows.where("NOT is_new"))
+        with counting, layouts.same_measurements(warehouse):
+            warehouse.replace(MEASUREMENTS, rows, NEW_ROWS)
 
 
 def settle_pending(warehouse: Warehouse, zone: str = "UTC") -> DataFrame:
@@ -205,33 +253,37 @@ def settle_pending(warehouse: Warehouse, zone: str = "UTC") -> DataFrame:
     with warehouse.transaction():
         data = set_series(warehouse, zone=zone)
         outcome = materialize(matching.match_pending(data))
-        pair = ["forecast_id", "measurement_id"]
-        links = outcome.where("NOT is_new").select(*pair).join(data.forecast_map, pair, "left_anti")
-        warehouse.append(FORECAST_MAP, with_new_ids(warehouse, links, "map_id", pair))
-        warehouse.replace(FORECASTS, outcome, NEW_ROWS)
-        # These matches may repeat old ones, so they cannot just be added to the counts.
-        refresh_index(warehouse)
+        settled, pair = outcome.where("NOT is_new"), ["forecast_id", "measurement_id"]
+        links = settled.select("set_id", *pair).join(data.forecast_map, pair, "left_anti")
+        changed = in_series(outcome, settled.select(*SERIES))
+        forecast_store.add_run(warehouse, changed, with_new_ids(warehouse, links, "map_id", pair))
     return outcome
 
 
-def _step(warehouse: Warehouse, data: SetSeries, run: _Run) -> None:
-    """Forecast the frames of the due series, and store it all."""
-    refitted, count = frames.due_series(data, run.mode, run.base)
-    if run.drain:
-        due, count = _numbered(frames.drained_frames(data, refitted, count, run.base, run.cycles))
-    else:
-        due = frames.due_frames(data, refitted, count, run.base, run.cycles)
-    made = _forecasts(warehouse, data, due, count, run.model, run.base, run.cycles)
-    made = warehouse.append(RUN_FORECASTS, made.withColumn("run_id", F.lit(run.id)))
-    failed, error = made.where("fcast IS NULL").agg(F.count("*"), F.min("model_error")).first()
-    if failed:
-        log.warning("run %s: %d forecasts are null; one cause: %s", run.id, failed, error)
+def _waiting_series(
+    warehouse: Warehouse, run: _Run, sets: Sequence[ForecastSet] | None, zone: str
+) -> SetSeries | None:
+    """The series of the usable sets that have not finished under the run's id, if there are any."""
+    if not run.id:
+        raise ValueError("a run needs an id")
+    finished = {line.set_id for line in _logged(warehouse, run.id)}
+    wanted = registry.registered_sets(warehouse) if sets is None else sets
+    waiting = [one for one in wanted if one.set_id not in finished]
+    data = indexed_series(warehouse, waiting, zone, run.base) if waiting else None
+    return data if data and data.sets else None
+
 
-    kept = matching.pending_outside(warehouse.read(FORECASTS, NEW_ROWS), refitted)
-    warehouse.replace(FORECASTS, kept.unionByName(FORECASTS.conform(made)), NEW_ROWS)
-    warehouse.append(FORECAST_MAP, made.where("NOT is_new"))
-    advance_index(warehouse, refitted, made, data.zone)
-    _log_run(warehouse, run, data.sets, refitted)
+def _store(warehouse: Warehouse, run: _Run, data: SetSeries, framed: DataFrame, count: int) -> None:
+    """Forecast and match ``count`` frames, and store what comes of it."""
+    made = _forecasts(warehouse, data, framed, count, run.model, run.base, run.cycles)
+    if not count:
+        return
+    made = warehouse.append(RUN_FORECASTS, made.withColumn("run_id", F.lit(run.id)))
+    watched, faults = observed(made, n_null="count_if(fcast IS NULL)", cause="min(model_error)")
+    with series_index.storing_matches(warehouse, made):
+        forecast_store.add_run(warehouse, watched, made.where("NOT is_new"))
+    if faults.get["n_null"]:
+        log.warning("run %s: %d forecasts are null; one cause: %s", run.id, *faults.get.values())
 
 
 def _numbered(framed: DataFrame) -> tuple[DataFrame, int]:
@@ -255,16 +307,16 @@ def _forecasts(
     return matching.settle(with_set_forecasts(windows, data.sets, model)).withColumns(ids)
 
 
-def _log_run(
-    warehouse: Warehouse, run: _Run, sets: Sequence[ForecastSet], refitted: DataFrame
-) -> None:
-    """Report the series per phase, and record each set as finished."""
-    counted = {row.set_id: row.asDict() for row in state.phase_counts(refitted).collect()}
+def _log_run(warehouse: Warehouse, run: _Run, sets: Sequence[ForecastSet], due: Counter) -> None:
+    """Report the ``due`` series per set and phase, and record each set as finished."""
     version = warehouse.version(MEASUREMENTS)
-    common = {"run_id": run.id, "mode": run.mode.value, "archive_version": version}
+    common = {"run_id": run.id, "mode": run.mode, "archive_version": version}
     lines = []
     for one in sets:
-        counts = {name: counted.get(one.set_id, {}).get(name, 0) for name in state.PHASE_COUNTS}
+        counts = {
+            name: sum(due[one.set_id, phase] for phase in phases)
+            for name, phases in state.PHASE_COUNTS.items()
+        }
         log.info("run %s, set %d: %s", run.id, one.set_id, counts)
         lines.append({**common, "set_id": one.set_id, **counts})
     warehouse.append(RUN_LOG, RUN_LOG.frame(warehouse.spark, lines))
@@ -272,6 +324,4 @@ def _log_run(
 
 def _logged(warehouse: Warehouse, run_id: str) -> list[Row]:
     """The run's log lines: at most one per registered set."""
-    if not warehouse.exists(RUN_LOG):
-        return []
-    return warehouse.read(RUN_LOG).where(F.col("run_id") == run_id).collect()
+    return warehouse.read(RUN_LOG, [run_id]).collect()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.operators.ordered import number_rows
+from pathcast.session import totals_of
 from pathcast.sources import tables
 from pathcast.sources.warehouse import Warehouse
 
@@ -53,7 +54,7 @@ def note_ids(
     """Count every id in the stored tables, or in the rows given ``instead`` of some, as taken."""
     rows = {table: warehouse.read(table) for table in _OCCURRENCES[kind]} | dict(instead or {})
     columns = (rows[table].selectExpr(f"{sql} AS id") for table, sql in _OCCURRENCES[kind].items())
-    highest = reduce(DataFrame.union, columns).selectExpr("greatest(max(id), 0)").first()[0]
+    highest = totals_of(reduce(DataFrame.union, columns), id="greatest(max(id), 0)")["id"]
     warehouse.set_mark(f"last {kind}", max(highest, warehouse.mark(f"last {kind}") or 0))
 
 

@@ -5,17 +5,22 @@ can be started again after a stop at any point.
 """
 
 import logging
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.operators import archive, deliveries, nodes
+from pathcast.operators.ordered import number_rows_with
 from pathcast.plans import registry
 from pathcast.plans.ids import reserve_ids, with_new_ids
-from pathcast.session import materialize
-from pathcast.sources.drop_files import DropFolder, read_file
-from pathcast.sources.files import Folder
+from pathcast.plans.layouts import append_measurements
+from pathcast.session import counts_per, scratch_scope, stored_with, totals_of
+from pathcast.sources.drop_files import DropFolder, delivery_of, read_file, retire
+from pathcast.sources.files import File, Folder
 from pathcast.sources.tables import (
     MEASUREMENTS,
     NEW_ROWS,
@@ -29,7 +34,13 @@ from pathcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-LOADED_FILES = Table("loaded_files", "file_path string")
+# A delivery is the files of one archive and time. They were in ``drop_folder`` and go to ``home``.
+DELIVERY_LOG = Table(
+    "delivery_log",
+    "run_id string, archive_id bigint, dropped_at timestamp_ntz, n_lines bigint, n_added bigint,"
+    " drop_folder string, home string,"
+    " files array<struct<path: string, size: bigint, modified: bigint>>",
+)
 QUARANTINE = Table(
     "quarantine",
     "archive_id bigint, dropped_at timestamp_ntz, file_path string, line_id bigint,"
@@ -41,15 +52,21 @@ LOAD_LOG = Table(
     " n_known bigint, n_repeated bigint, n_loaded bigint, first_time bigint, last_time bigint",
 )
 
+_UNRETIRED = "home of the loaded files that may still wait"
+_DELIVERY = "concat(archive_id, ' ', dropped_at)"
+
 
 def ingest(
-    warehouse: Warehouse, drop: DropFolder, archive_ids: Collection[int] | None = None
+    warehouse: Warehouse,
+    drop: DropFolder,
+    archive_ids: Collection[int] | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Take the waiting files into the archive, and return the measurements added.
 
     With ``archive_ids``, the files and staging rows of other archives keep waiting.
     """
-    load_files(warehouse, drop, archive_ids)
+    load_files(warehouse, drop, archive_ids, run_id)
     return archive_staged_rows(warehouse, archive_ids)
 
 
@@ -57,33 +74,44 @@ def archive_staged_rows(
     warehouse: Warehouse, archive_ids: Collection[int] | None = None
 ) -> DataFrame:
     """Give the new staging rows named nodes and move them; return the measurements added."""
-    with warehouse.transaction():
+    with warehouse.transaction(), scratch_scope():
         name_nodes(warehouse, _unknown_nodes(warehouse, warehouse.read(STAGED_ROWS, NEW_ROWS)))
     return update_archive(warehouse, archive_ids, compare_addresses=True)
 
 
 def load_files(
-    warehouse: Warehouse, drop: DropFolder, archive_ids: Collection[int] | None = None
+    warehouse: Warehouse,
+    drop: DropFolder,
+    archive_ids: Collection[int] | None = None,
+    run_id: str | None = None,
+    files_at_once: int = 10_000,
 ) -> DataFrame:
-    """Load each drop file that was not loaded before, and return the staging rows added.
+    """Load the files that wait, take them out of the drop folder, and return the staging rows added.
 
-    Only the names of the waiting files are collected. A stray file is reported and left alone.
+    The files are committed, about ``files_at_once`` a time, together with their lines in
+    ``DELIVERY_LOG`` under ``run_id``, and only then moved. If a run stops in between, the next one
+    finishes the move from that log before it looks for waiting files.
     """
-    spark = warehouse.spark
+    if home := warehouse.mark(_UNRETIRED):
+        logged = warehouse.read(DELIVERY_LOG).where(F.col("home") == home).collect()
+        files = [File(*file) for delivery in logged for file in delivery.files]
+        _retire(warehouse, logged[0].drop_folder, files, home)
+    added = []
+    for files in drop.waiting(warehouse.spark, archive_ids, files_at_once):
+        log.info("%d drop files are waiting", len(files))
+        home = drop.new_retirement()
+        with warehouse.transaction():
+            staged, entries = _stage_files(warehouse, drop, files)
+            common = {"run_id": run_id, "drop_folder": drop.path, "home": home}
+            entries = [entry | common for entry in entries]
+            warehouse.append(DELIVERY_LOG, DELIVERY_LOG.frame(warehouse.spark, entries))
+            warehouse.set_mark(_UNRETIRED, home)
+        _retire(warehouse, drop.path, files, home)
+        added.append(staged)
+    if added:
+        return reduce(DataFrame.union, added)
     with warehouse.transaction():
-        waiting = []
-        unloaded = drop.files(spark).join(warehouse.read(LOADED_FILES), "file_path", "left_anti")
-        for file in unloaded.collect():
-            if file.archive_id is None or file.dropped_at is None:
-                log.warning("%s is in no folder of a time and an archive", file.file_path)
-            elif archive_ids is None or file.archive_id in archive_ids:
-                waiting.append(file.file_path)
-        log.info("%d drop files are waiting", len(waiting))
-        if not waiting:
-            return _clean_staging(warehouse).limit(0)
-        loaded = LOADED_FILES.frame(spark, [{"file_path": path} for path in waiting])
-        warehouse.append(LOADED_FILES, loaded)
-        return stage_lines(warehouse, drop.read(spark, waiting))
+        return _clean_staging(warehouse).limit(0)
 
 
 def load_file(warehouse: Warehouse, path: str, archive_name: str) -> DataFrame:
@@ -106,22 +134,24 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame, archive_id: int | None =
     Of the moved staging rows, only the dates of the tests are read. If the lines are all for one
     ``archive_id``, no row of another archive changes.
     """
-    with warehouse.transaction():
-        parsed = screen_lines(warehouse, lines)
-        staged = archive.on_dates_of(_clean_staging(warehouse, archive_id), parsed)
-        unseen = deliveries.unseen_tests(deliveries.first_deliveries(parsed), staged)
-        rows = with_new_ids(warehouse, unseen, "measurement_id", deliveries.ARRIVAL_ORDER)
-        return warehouse.append(
-            STAGED_ROWS, rows.selectExpr("*", "measurement_id AS staging_id", "true AS is_new")
-        )
+    return _stage(warehouse, lines, archive_id)[0]
 
 
-def screen_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Parse ``lines`` once and quarantine the refused ones. Only faulty lines keep their text."""
+def screen_lines(warehouse: Warehouse, lines: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Parse ``lines`` once and quarantine the refused ones. Only faulty lines keep their text.
+
+    Return the parsed lines, and the ``dates`` of their tests beside any further SQL aggregates.
+    """
     text_if_faulty = F.expr("IF(reason IS NULL, NULL, line_text)")
-    parsed = materialize(deliveries.parse_lines(lines).withColumn("line_text", text_if_faulty))
-    warehouse.append(QUARANTINE, parsed.where("refused"))
-    return parsed
+    parsed, totals = stored_with(
+        deliveries.parse_lines(lines).withColumn("line_text", text_if_faulty),
+        n_refused="count_if(refused)",
+        dates=archive.TEST_DATES,
+        **aggregates,
+    )
+    if totals["n_refused"]:
+        warehouse.append(QUARANTINE, parsed.where("refused"))
+    return parsed, totals
 
 
 def log_load(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -147,8 +177,10 @@ def name_nodes(warehouse: Warehouse, added: DataFrame | None = None) -> DataFram
     with warehouse.transaction():
         due = warehouse.read(NODES, UNNAMED)
         due = due if added is None else due.unionByName(added)
-        named = materialize(nodes.resolve_names(due, warehouse.read(RESOLVER_ANSWERS)))
-        if not named.where("renamed").isEmpty():
+        named, totals = stored_with(
+            nodes.resolve_names(due, warehouse.read(RESOLVER_ANSWERS)), n_renamed="count_if(renamed)"
+        )
+        if totals["n_renamed"]:
             warehouse.replace(NODES, named, UNNAMED)
     return named
 
@@ -164,37 +196,80 @@ def update_archive(
     if its node ids match a stored row or, with ``compare_addresses``, if its addresses do. The
     two differ only where old data has several nodes for one address.
     """
-    with warehouse.transaction():
+    with warehouse.transaction(), scratch_scope():
         known, stored = warehouse.read(NODES), warehouse.read(MEASUREMENTS)
         chosen = F.lit(True) if archive_ids is None else F.col("archive_id").isin(list(archive_ids))
-        held_back = F.expr("mon_id IS NULL OR src_id IS NULL OR dst_id IS NULL")
+        held_back = "mon_id IS NULL OR src_id IS NULL OR dst_id IS NULL"
         waiting = nodes.with_node_ids(warehouse.read(STAGED_ROWS, NEW_ROWS), known)
-        waiting = materialize(waiting.withColumn("is_new", held_back | ~chosen))
-        lowest_id, n_held = waiting.agg(F.min("staging_id"), F.count_if(held_back)).first()
-        if n_held:
+        waiting, totals = stored_with(
+            waiting.withColumn("is_new", F.expr(held_back) | ~chosen),
+            lowest_id="min(staging_id)",
+            n_held=f"count_if({held_back})",
+            dates=archive.TEST_DATES,
+        )
+        if n_held := totals["n_held"]:
             log.warning("%d staging rows are held back for an empty or unknown address", n_held)
 
-        ready = waiting.where("NOT is_new")
+        ready, same_dates = waiting.where("NOT is_new"), archive.on_dates(stored, totals["dates"])
         if compare_addresses:
-            unseen = archive.unarchived_tests(ready, stored, known)
+            unseen = archive.unarchived_tests(ready, same_dates, known)
         else:
-            unseen = archive.unarchived_encoded_tests(ready, stored)
-        recent = stored.where(F.col("measurement_id") >= lowest_id)
-        added = warehouse.append(MEASUREMENTS, archive.as_measurements(unseen, recent))
+            unseen = archive.unarchived_encoded_tests(ready, same_dates)
+        recent = stored.where(F.col("measurement_id") >= totals["lowest_id"])
+        added = append_measurements(warehouse, archive.as_measurements(unseen, recent))
         warehouse.replace(STAGED_ROWS, waiting, NEW_ROWS)
     return added
 
 
 def archive_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Add the unseen tests of ``lines`` to the archive without staging them; return these."""
-    with warehouse.transaction():
-        tests = materialize(deliveries.first_deliveries(screen_lines(warehouse, lines)))
-        known, stored = warehouse.read(NODES), warehouse.read(MEASUREMENTS)
-        unseen = archive.unarchived_tests(tests, stored, known)
+    with warehouse.transaction(), scratch_scope():
+        parsed, _ = screen_lines(warehouse, lines)
+        tests, totals = stored_with(deliveries.first_deliveries(parsed), dates=archive.TEST_DATES)
+        same_dates = archive.on_dates(warehouse.read(MEASUREMENTS), totals["dates"])
+        unseen = archive.unarchived_tests(tests, same_dates, warehouse.read(NODES))
         unseen = with_new_ids(warehouse, unseen, "measurement_id", deliveries.ARRIVAL_ORDER)
         name_nodes(warehouse, _unknown_nodes(warehouse, unseen))
         encoded = nodes.with_node_ids(unseen, warehouse.read(NODES)).fillna(0.0, ["measure"])
-        return warehouse.append(MEASUREMENTS, encoded.withColumn("is_new", F.lit(True)))
+        return append_measurements(warehouse, encoded.withColumn("is_new", F.lit(True)))
+
+
+def _stage(
+    warehouse: Warehouse, lines: DataFrame, archive_id: int | None = None, **aggregates: str
+) -> tuple[DataFrame, dict, dict]:
+    """``stage_lines``, with the values of some SQL aggregates over the lines and the added rows."""
+    with warehouse.transaction(), scratch_scope():
+        parsed, of_lines = screen_lines(warehouse, lines, **aggregates)
+        staged = archive.on_dates(_clean_staging(warehouse, archive_id), of_lines["dates"])
+        unseen = deliveries.unseen_tests(deliveries.first_deliveries(parsed), staged)
+        rows, of_rows = number_rows_with(unseen, deliveries.ARRIVAL_ORDER, **aggregates)
+        last_id = reserve_ids(warehouse, "measurement_id", of_rows["count"])
+        rows = rows.selectExpr("*", f"row_no + {last_id} AS staging_id", "true AS is_new")
+        return warehouse.append(STAGED_ROWS, rows), of_lines, of_rows
+
+
+def _stage_files(
+    warehouse: Warehouse, drop: DropFolder, files: Sequence[File]
+) -> tuple[DataFrame, list[dict]]:
+    """Stage the lines of ``files``; return the rows added, and each delivery's files and counts."""
+    entries = defaultdict(lambda: {"n_lines": 0, "n_added": 0, "files": []})
+    for file in files:
+        entries[delivery_of(file)]["files"].append(file._asdict())
+    lines, sizes = drop.read(warehouse.spark, files), counts_per(_DELIVERY, len(entries))
+    staged, *totals = _stage(warehouse, lines, sizes=sizes)
+    for name, counted in zip(("n_lines", "n_added"), totals, strict=True):
+        for label, count in counted["sizes"]:
+            archive_id, dropped_at = label.split(maxsplit=1)
+            entries[int(archive_id), datetime.fromisoformat(dropped_at)][name] = count
+    return staged, [
+        {"archive_id": archive_id, "dropped_at": dropped_at, **entry}
+        for (archive_id, dropped_at), entry in entries.items()
+    ]
+
+
+def _retire(warehouse: Warehouse, drop_path: str, files: Sequence[File], home: str) -> None:
+    retire(warehouse.spark, drop_path, files, home)
+    warehouse.set_mark(_UNRETIRED, "")
 
 
 def _unknown_nodes(warehouse: Warehouse, tests: DataFrame) -> DataFrame:
@@ -215,8 +290,8 @@ def _clean_staging(warehouse: Warehouse, archive_id: int | None = None) -> DataF
         faulty = deliveries.has_empty_address()
         if archive_id is not None:
             faulty &= F.col("archive_id") == archive_id
-        affected = warehouse.read(STAGED_ROWS).where(faulty).agg(F.collect_set("is_new")).first()[0]
-        if affected:
+        found = warehouse.read(STAGED_ROWS).where(faulty).select("is_new")
+        if affected := totals_of(found, flags="collect_set(is_new)")["flags"]:
             # Note the highest id first, so that the id of a removed row is not given out again.
             reserve_ids(warehouse, "measurement_id", 0)
             sound = warehouse.read(STAGED_ROWS, affected).where(~faulty)

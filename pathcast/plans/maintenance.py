@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pathcast.operators import merging
 from pathcast.operators.audit import fold_links
 from pathcast.operators.expiry import expiry_outcomes
+from pathcast.plans import forecast_store, layouts
 from pathcast.plans.ids import note_ids, reserve_ids
-from pathcast.plans.series import refresh_index, set_series
+from pathcast.plans.series import set_series
 from pathcast.session import materialize
 from pathcast.sources.tables import (
+    FORECAST_DDL,
     FORECAST_MAP,
     FORECASTS,
     MEASUREMENTS,
@@ -36,17 +38,24 @@ FOLDED_FORECASTS = Table(
     " fcast double, measurement_id bigint, is_new boolean, origin_time bigint",
     partition_by=("set_id",),
 )
-DROPPED_FORECASTS = Table("dropped_forecasts", FORECASTS.ddl)
-UNUSED_LINKS = Table("unused_links", FORECAST_MAP.ddl)
+DROPPED_FORECASTS = Table("dropped_forecasts", FORECAST_DDL)
+UNUSED_LINKS = Table("unused_links", "map_id bigint, measurement_id bigint, forecast_id bigint")
 
 
 def compact(warehouse: Warehouse, table: Table) -> DataFrame:
     """Rewrite a table as one folder in its own layout, and return it.
 
-    This merges the small folders of many runs, and ends the table's reliance on a snapshot.
+    This merges the small folders of many runs, and ends the table's reliance on a snapshot. The
+    forecasts and their links are rewritten together, without the pending rows that were replaced.
     """
-    with warehouse.transaction():
-        return warehouse.replace(table, warehouse.read(table))
+    with layouts.same_measurements(warehouse):
+        if table in (FORECASTS, FORECAST_MAP):
+            live = forecast_store.live_forecasts(warehouse)
+            with layouts.LINKS_BY_MEASUREMENT.kept(warehouse):
+                forecast_store.rewrite(warehouse, live, forecast_store.links(warehouse))
+        else:
+            warehouse.replace(table, warehouse.read(table))
+    return warehouse.read(table)
 
 
 def prune_staging(warehouse: Warehouse, before: int) -> None:
@@ -86,9 +95,8 @@ def expire_forecasts(warehouse: Warehouse, cutoff: int, zone: str = "UTC") -> Da
             # Note the highest ids first, so that that of a removed row is not given out again.
             for kind in ("forecast_id", "map_id"):
                 reserve_ids(warehouse, kind, 0)
-            warehouse.replace(FORECASTS, outcomes.where("outcome <> 'expired'"))
-            warehouse.replace(FORECAST_MAP, data.forecast_map.join(expired, "forecast_id", "anti"))
-            refresh_index(warehouse)
+            links = data.forecast_map.join(expired, "forecast_id", "left_anti")
+            forecast_store.rewrite(warehouse, outcomes.where("outcome <> 'expired'"), links)
     return outcomes
 
 
@@ -102,6 +110,7 @@ def merge_duplicate_nodes(
     """
     with warehouse.transaction():
         rows = {table: warehouse.read(table) for table in ROW_IDS}
+        rows[FORECASTS] = forecast_store.live_forecasts(warehouse).withColumn("run", F.lit(0))
         for table, more in (strays or {}).items():
             unseen = more.join(rows[table], ROW_IDS[table], "left_anti")
             rows[table] = rows[table].unionByName(table.conform(unseen))
@@ -112,9 +121,10 @@ def merge_duplicate_nodes(
         measurements = merging.move_measurements(rows[MEASUREMENTS], nodes)
         forecasts = merging.move_forecasts(rows[FORECASTS], nodes)
         links = merging.move_links(rows[FORECAST_MAP], measurements)
-        for table, merged in zip(ROW_IDS, (nodes, measurements, forecasts, links), strict=True):
-            warehouse.replace(table, merged.where("merged_into IS NULL"))
-        refresh_index(warehouse)
+        survives = F.isnull("merged_into")
+        warehouse.replace(NODES, nodes.where(survives))
+        warehouse.replace(MEASUREMENTS, measurements.where(survives))
+        forecast_store.rewrite(warehouse, forecasts, links.where(survives))
 
     ends = {"src_id": "src_id", "dst_id": "dst_id"}
     listed = (

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from pathcast.operators import registry
 from pathcast.operators.groups import collect_registry
 from pathcast.operators.sets import ForecastSet, collect_sets
-from pathcast.plans.ids import with_new_ids
+from pathcast.plans import forecast_store, series_index
+from pathcast.plans.ids import reserve_ids, with_new_ids
 from pathcast.sources.tables import (
     ARCHIVES_REGISTRY,
-    FORECAST_MAP,
-    FORECASTS,
     GROUPS_REGISTRY,
     MODELS_REGISTRY,
     NODES,
@@ -99,7 +98,8 @@ def add_sets(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
 def check_sets(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Tell for each asked set whether it exists, whether it runs, and how much it has stored."""
-    return registry.answer_checks(requests, catalog(warehouse), warehouse.read(FORECASTS))
+    forecasts = forecast_store.live_forecasts(warehouse)
+    return registry.answer_checks(requests, catalog(warehouse), forecasts)
 
 
 def drop_sets(warehouse: Warehouse, requests: DataFrame) -> list[int]:
@@ -108,12 +108,12 @@ def drop_sets(warehouse: Warehouse, requests: DataFrame) -> list[int]:
         named = registry.sets_to_drop(requests, catalog(warehouse))
         set_ids = [row.set_id for row in collect_registry(named)]
         if set_ids:
-            goes, forecasts = F.col("set_id").isin(set_ids), warehouse.read(FORECASTS)
-            links = warehouse.read(FORECAST_MAP)
-            kept_links = links.join(forecasts.where(goes), "forecast_id", "left_anti")
-            warehouse.replace(FORECAST_MAP, kept_links)
-            warehouse.replace(FORECASTS, forecasts.where(~goes))
-            warehouse.replace(MODELS_REGISTRY, warehouse.read(MODELS_REGISTRY).where(~goes))
+            # Note the highest id first, so that that of a removed row is not given out again.
+            reserve_ids(warehouse, "forecast_id", 0)
+            with series_index.dropping_sets(warehouse, set_ids):
+                forecast_store.remove_sets(warehouse, set_ids)
+            staying = warehouse.read(MODELS_REGISTRY).where(~F.col("set_id").isin(set_ids))
+            warehouse.replace(MODELS_REGISTRY, staying)
     return set_ids
 
 

@@ -13,10 +13,13 @@ from pathcast.operators import report
 from pathcast.operators.archive import readings
 from pathcast.operators.backfill import STANDARD_GROUPS
 from pathcast.operators.groups import block_of
-from pathcast.operators.sets import ForecastSet, of_sets
+from pathcast.operators.matching import forecast_actuals
+from pathcast.operators.sets import ForecastSet
 from pathcast.plans import registry
+from pathcast.plans.forecast_store import live_forecasts
+from pathcast.plans.layouts import links_and_measurements
 from pathcast.session import in_utc, materialize, with_setting
-from pathcast.sources.tables import FORECAST_MAP, FORECASTS, MEASUREMENTS, NODES, Table
+from pathcast.sources.tables import MEASUREMENTS, NODES, Table
 from pathcast.sources.warehouse import Warehouse
 from pathcast.terms import BASE, CYCLES, SERIES
 
@@ -98,15 +101,18 @@ def report_from_measurements(
 
 def dated_forecasts(warehouse: Warehouse, forecasts: DataFrame, key: Sequence[str]) -> DataFrame:
     """The current one of ``forecasts`` per ``key``, dated through the stored links."""
-    links, measurements = warehouse.read(FORECAST_MAP), warehouse.read(MEASUREMENTS)
-    return report.dated_forecasts(forecasts, links, measurements, key)
+    return report.dated_forecasts(forecasts, *links_and_measurements(warehouse), key)
+
+
+def forecasts_with_actuals(warehouse: Warehouse) -> DataFrame:
+    """Every stored forecast beside each measurement that it was matched to."""
+    return forecast_actuals(live_forecasts(warehouse), *links_and_measurements(warehouse))
 
 
 def _lines(warehouse: Warehouse, now: int, only: ForecastSet | None, per_path: bool) -> DataFrame:
     """The numbered lines of one set, or of all sets with the stored block as ``grp``."""
-    forecasts, grp = warehouse.read(FORECASTS), F.col("block")
-    if only:
-        forecasts, grp = of_sets(forecasts, [only]), block_of(only.clause)
+    forecasts = live_forecasts(warehouse, only and [only.set_id])
+    grp = block_of(only.clause) if only else F.col("block")
     if per_path:
         forecasts = forecasts.withColumn("block", F.lit(None).cast("int"))
     dated = dated_forecasts(warehouse, forecasts, SERIES)

@@ -1,8 +1,4 @@
-"""The stored series of forecast sets, and the optional index of their frontiers.
-
-Without the index each run joins all links, forecasts and measurements ever stored. That suits a
-single run on a snapshot, but not a warehouse that lives for years. Results are the same.
-"""
+"""The stored series of forecast sets, as a job needs them."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -11,88 +7,70 @@ from pyspark.sql import DataFrame
 
 from pathcast.errors import EXPRESSION_ERRORS
 from pathcast.operators.groups import clause_trial
-from pathcast.operators.matching import frontier_moves, merge_frontiers
-from pathcast.operators.sets import ForecastSet, SetSeries, in_series, usable_sets
-from pathcast.plans.journal import Journal
+from pathcast.operators.sets import ForecastSet, SetSeries, usable_sets
+from pathcast.plans import forecast_store, layouts, series_index
 from pathcast.plans.registry import registered_sets
 from pathcast.session import in_zone, materialize
-from pathcast.sources.tables import FORECAST_MAP, FORECASTS, MEASUREMENTS, Table
+from pathcast.sources.tables import MEASUREMENTS
 from pathcast.sources.warehouse import Warehouse
-
-_SERIES = "set_id bigint, src_id bigint, dst_id bigint, block int"
-
-FRONTIERS = Table(
-    "frontiers", f"{_SERIES}, frontier_id bigint, frontier_time bigint, n_matched bigint"
-)
-# Series in which an older, faulty run linked a forecast but left it pending. A refit discards
-# such a forecast, and its link then no longer counts.
-LINKED_PENDING = Table("linked_pending", _SERIES)
-
-_INDEX = Journal(FRONTIERS, merge_frontiers)
-_INDEX_ZONE = "zone of the frontiers"
+from pathcast.terms import BASE
 
 
 def set_series(
     warehouse: Warehouse, sets: Sequence[ForecastSet] | None = None, zone: str = "UTC"
 ) -> SetSeries:
-    """The stored series of ``sets``, or of all sets, less those whose clause fails."""
+    """The stored series of ``sets``, or of all sets, less those whose clause fails.
+
+    Nothing is written. The series index is used if it is up to date; results are the same.
+    """
     data = _untried(warehouse, sets, zone)
-    return replace(data, sets=usable_sets(data.measurements, data.sets, zone))
+    usable = replace(data, sets=usable_sets(data.measurements, data.sets, zone))
+    return series_index.with_index(warehouse, usable)
 
 
 def counted_series(
     warehouse: Warehouse, sets: Sequence[ForecastSet] | None = None, zone: str = "UTC"
 ) -> SetSeries:
     """``set_series`` with its ``sizes`` computed. That scan doubles as the trial of the clauses."""
+
+    def counted(data: SetSeries) -> SetSeries:
+        if data.tallied is None:
+            return replace(data, counted=materialize(data.sizes()))
+        return replace(data, tallied=materialize(data.tallied))
+
     data = _untried(warehouse, sets, zone)
     try:
         clause_trial(data.measurements, (one.clause for one in data.sets), zone)
-        return replace(data, counted=materialize(data.sizes()))
+        return counted(series_index.with_index(warehouse, data))
     except EXPRESSION_ERRORS:
-        data = set_series(warehouse, data.sets, zone)
-        return replace(data, counted=materialize(data.sizes()))
+        return counted(set_series(warehouse, data.sets, zone))
 
 
-def index_frontiers(warehouse: Warehouse, zone: str = "UTC") -> DataFrame:
-    """Store and return every series' frontier. From then on, forecasting jobs keep it current."""
-    with warehouse.transaction():
-        data = replace(set_series(warehouse, zone=zone), frontier_index=None)
-        pending = data.forecasts.where("is_new")
-        warehouse.replace(LINKED_PENDING, pending.join(data.forecast_map, "forecast_id", "semi"))
-        warehouse.set_mark(_INDEX_ZONE, zone)
-        return warehouse.replace(FRONTIERS, data.frontiers())
-
-
-def refresh_index(warehouse: Warehouse) -> None:
-    """Rebuild the index, if there is one, after links have been changed by other than a step."""
-    if zone := _index_zone(warehouse):
-        index_frontiers(warehouse, zone)
-
-
-def advance_index(warehouse: Warehouse, refitted: DataFrame, made: DataFrame, zone: str) -> None:
-    """Bring the index, if there is one, up to date with a step that has just been stored."""
-    if not warehouse.exists(FRONTIERS):
-        return
-    lost_links = in_series(warehouse.read(LINKED_PENDING), refitted)
-    if zone == _index_zone(warehouse) and lost_links.isEmpty():
-        _INDEX.record(warehouse, frontier_moves(made))
-    else:
-        index_frontiers(warehouse, zone)
+def indexed_series(
+    warehouse: Warehouse,
+    sets: Sequence[ForecastSet] | None = None,
+    zone: str = "UTC",
+    base: int = BASE,
+) -> SetSeries:
+    """``set_series`` for a step: from the series index, which is first built where it is lacking."""
+    return series_index.indexed(warehouse, _untried(warehouse, sets, zone), base)
 
 
-def _index_zone(warehouse: Warehouse) -> str | None:
-    """The time zone of the index's blocks, or ``None`` without an index."""
-    return (warehouse.mark(_INDEX_ZONE) or "UTC") if warehouse.exists(FRONTIERS) else None
+def index_frontiers(warehouse: Warehouse, zone: str = "UTC") -> DataFrame:
+    """Build the series index ahead of the first step, and return every series' frontier."""
+    frontiers = indexed_series(warehouse, zone=zone).frontiers()
+    return frontiers.selectExpr("set_id", "* EXCEPT (set_id)")
 
 
 def _untried(warehouse: Warehouse, sets: Sequence[ForecastSet] | None, zone: str) -> SetSeries:
+    set_ids = None if sets is None else [one.set_id for one in sets]
     # Spark refuses an unknown zone here, before that could be blamed on a clause.
     with in_zone(warehouse.spark, zone):
         return SetSeries(
             warehouse.read(MEASUREMENTS),
-            warehouse.read(FORECASTS),
-            warehouse.read(FORECAST_MAP),
+            forecast_store.live_forecasts(warehouse, set_ids),
+            forecast_store.links(warehouse, set_ids),
             registered_sets(warehouse) if sets is None else sets,
-            _INDEX.read(warehouse) if zone == _index_zone(warehouse) else None,
-            zone,
+            zone=zone,
+            by_id=layouts.MEASUREMENTS_BY_ID.read(warehouse),
         )

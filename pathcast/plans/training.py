@@ -1,20 +1,25 @@
 """Jobs that fit models to the archive and store what they learned."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.functions.calendar import UTC_HOUR
 from pathcast.functions.text import as_rate
-from pathcast.models import autoregression, ets, node_factors
+from pathcast.models import autoregression, ets, horizons, node_factors
 from pathcast.models.named import Model
 from pathcast.operators import accuracy, backtests, frames
 from pathcast.operators.archive import readings
-from pathcast.operators.matching import forecast_actuals
-from pathcast.sources.tables import FORECAST_MAP, FORECASTS, MEASUREMENTS, Table
+from pathcast.operators.sets import ForecastSet, set_attribute
+from pathcast.plans.forecast_store import live_forecasts
+from pathcast.plans.reports import forecasts_with_actuals
+from pathcast.plans.series import set_series
+from pathcast.session import observed
+from pathcast.sources.tables import MEASUREMENTS, Table
 from pathcast.sources.warehouse import Warehouse
-from pathcast.terms import BASE, CYCLES, PATH
+from pathcast.terms import BASE, CYCLES, PATH, SERIES, SHARED_SERIES
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +30,12 @@ _PARAMETERS = (
 )
 
 ETS_MODELS = Table("ets_models", f"{_PATH}, {ets.FIT_DDL}, fcast double")
+SET_HORIZONS = Table(
+    "set_horizons",
+    "set_id bigint, src_id bigint, dst_id bigint, block int, seq int, model_name string,"
+    f" last_time bigint, {horizons.OUTLOOK_DDL}",
+    partition_by=("set_id",),
+)
 NODE_FACTORS = Table(
     "node_factors",
     "archive_id bigint, node_id bigint, n_out bigint, n_in bigint, send_factor double,"
@@ -124,12 +135,42 @@ def estimate_pairs(warehouse: Warehouse, pairs: DataFrame) -> DataFrame:
     return node_factors.estimate_rates(pairs, warehouse.read(NODE_FACTORS))
 
 
+def forecast_horizons(
+    warehouse: Warehouse,
+    sets: Sequence[ForecastSet] | None = None,
+    steps: int = horizons.HORIZONS,
+    base: int = BASE,
+    cycles: int = CYCLES,
+    zone: str = "UTC",
+) -> DataFrame:
+    """Store and return each set's own forecasts of several ``steps``, with their bounds.
+
+    They are made for every cycle from the newest history of each series that has ``base`` rows. A
+    model that fails is reported, as is a set whose clause does, and the others go on.
+    """
+    data = set_series(warehouse, sets, zone)
+    newest = data.for_each_set(frames.latest_frames(data.rows(), SHARED_SERIES, base))
+    windows = frames.cycle_windows(newest, base, cycles).select(
+        *SERIES,
+        "seq",
+        set_attribute(data.sets, "model_name").cast("string").alias("model_name"),
+        F.col("origin_time").alias("last_time"),
+        "window",
+    )
+    made = horizons.with_horizons(windows, {one.model_name for one in data.sets}, steps)
+    failing = "collect_set(IF(model_error IS NULL, NULL, model_name))"
+    made, faults = observed(made, models=failing, cause="min(model_error)")
+    written = warehouse.replace(SET_HORIZONS, made, data.set_ids)
+    if faults.get["models"]:
+        log.warning("the models %s give null horizons; one cause: %s", *faults.get.values())
+    return written
+
+
 def band_pending_forecasts(warehouse: Warehouse) -> DataFrame:
     """Store each set's error quantiles, and return the pending forecasts with their bounds."""
-    forecasts = warehouse.read(FORECASTS)
-    pairs = forecast_actuals(forecasts, warehouse.read(FORECAST_MAP), warehouse.read(MEASUREMENTS))
+    pairs = forecasts_with_actuals(warehouse)
     quantiles = warehouse.replace(RATIO_QUANTILES, accuracy.ratio_quantiles(pairs))
-    return accuracy.with_error_bands(forecasts.where("is_new"), quantiles)
+    return accuracy.with_error_bands(live_forecasts(warehouse).where("is_new"), quantiles)
 
 
 def _readings(warehouse: Warehouse) -> DataFrame:

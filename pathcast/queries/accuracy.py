@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pathcast.operators import accuracy, backtests
+from pathcast.plans.layouts import bucket_by_measurement
+from pathcast.plans.reports import forecasts_with_actuals
 from pathcast.plans.training import band_pending_forecasts
 from pathcast.queries.snapshot import open_snapshot, pick, snapshot_pairs, snapshot_readings
 from pathcast.sources.tables import MODELS_REGISTRY
 
 
 def forecast_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored forecast beside the measurement it was matched to."""
+    """Bucket links and measurements alike, and put each forecast beside the one it was matched to."""
+    warehouse = open_snapshot(spark, data_dir)
+    bucket_by_measurement(warehouse)
     return pick(
-        snapshot_pairs(spark, data_dir),
+        forecasts_with_actuals(warehouse),
         "forecast_id measurement_id set_id src_id dst_id block seq unix_time fcast actual miss",
     )
 

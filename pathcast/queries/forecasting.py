@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pathcast.operators.frames import cycle_windows, latest_frames
 from pathcast.operators.nodes import with_path_addresses
-from pathcast.plans import forecasting
+from pathcast.plans import forecasting, training
+from pathcast.plans.forecast_store import live_forecasts
+from pathcast.plans.maintenance import compact
 from pathcast.plans.registry import registered_sets
 from pathcast.plans.series import set_series
 from pathcast.queries.snapshot import RUN_ID, SITE_ZONE, open_snapshot, pick, waiting_files
-from pathcast.sources.tables import FORECASTS, NODES
+from pathcast.sources.tables import MEASUREMENTS, NODES
 from pathcast.terms import SHARED_SERIES, Mode
 
 _STEP_COLUMNS = "set_id src_id dst_id block seq origin_id fcast measurement_id is_new last_time"
@@ -35,7 +37,7 @@ def roll_catchup_only(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = open_snapshot(spark, data_dir)
     made = forecasting.roll(warehouse, RUN_ID, model="smooth", mode=Mode.CATCHUP_ONLY)
     matches = made.selectExpr("forecast_id", "measurement_id AS matched_id", "true AS added")
-    merged = warehouse.read(FORECASTS).join(matches, "forecast_id", "left")
+    merged = live_forecasts(warehouse).join(matches, "forecast_id", "left")
     return pick(
         merged.selectExpr("*", "IF(added, NULL, forecast_id) AS kept_id"),
         "kept_id set_id src_id dst_id block seq fcast last_time is_new matched_id",
@@ -49,6 +51,28 @@ def catchup_until_drained(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick(made, "set_id src_id dst_id block run_no seq origin_id fcast measurement_id")
 
 
+def skip_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart the series that six catch-up runs would not clear; return their new forecasts."""
+    made = forecasting.skip_backlog(open_snapshot(spark, data_dir), RUN_ID, model="smooth")
+    return pick(
+        made,
+        "set_id src_id dst_id block seq origin_id fcast measurement_id is_new n_skipped n_replaced",
+    )
+
+
+def consecutive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two catch-up steps of every set, with the flags cleared in between; return the second's.
+
+    The first step builds the series index. The second shows a step as a live warehouse takes it:
+    from that index and the few date partitions that hold its frames.
+    """
+    warehouse = open_snapshot(spark, data_dir)
+    compact(warehouse, MEASUREMENTS)
+    forecasting.roll(warehouse, "first", model="smooth", mode=Mode.CATCHUP)
+    forecasting.mark_processed(warehouse, {one.archive_id for one in registered_sets(warehouse)})
+    return pick(forecasting.roll(warehouse, "second", model="smooth", mode=Mode.CATCHUP), _STEP_COLUMNS)
+
+
 def generate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Step every enabled set with its own model, then mark the measurements as processed."""
     made = forecasting.generate(open_snapshot(spark, data_dir), RUN_ID)
@@ -91,3 +115,13 @@ def apply_named_models(spark: SparkSession, data_dir: str) -> DataFrame:
         forecasts.selectExpr("*", "origin_time AS last_time", "fcast IS NULL AS failed"),
         "set_id src_id dst_id block seq model_name last_time fcast failed",
     )
+
+
+def named_model_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``apply_named_models``, but ten steps ahead and with 80% and 95% bounds."""
+    warehouse = open_snapshot(spark, data_dir)
+    plugged_in = [one for one in registered_sets(warehouse) if one.model_name != "ets"]
+    return pick(
+        training.forecast_horizons(warehouse, plugged_in).selectExpr("*", "fcast IS NULL AS failed"),
+        "set_id src_id dst_id block seq h model_name last_time fcast lo80 hi80 lo95 hi95 failed",
+    )

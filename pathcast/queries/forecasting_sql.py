@@ -51,6 +51,27 @@ origins AS (SELECT {_SERIES}, later AS pos, (later - first) // 4 + 1 AS run_no F
 {_made_from("origins")}
 SELECT {_SERIES}, run_no, seq, origin_id, fcast, measurement_id FROM made"""
 
+RESTARTED_SERIES = f"""WITH {series_of()},
+replaced AS (SELECT {_SERIES}, count(*) AS n_pending FROM forecasts WHERE is_new GROUP BY ALL),
+overlong AS (
+    SELECT {_SERIES}, n_rows - 1 AS pos, n_rows - coalesce(frontier, 10) - 1 AS n_skipped,
+           coalesce(n_pending, 0) AS n_replaced
+    FROM states LEFT JOIN replaced USING ({_SERIES}) WHERE n_skipped >= 24),
+{_made_from("overlong")}
+SELECT {_SERIES}, seq, origin_id, fcast, measurement_id, is_new, n_skipped, n_replaced FROM made"""
+
+_LINKS_AFTER_CATCHUP_STEP = f"""WITH {series_of()}, {_made_from("due")}
+SELECT set_id, measurement_id
+FROM forecast_map JOIN forecasts USING (forecast_id) LEFT JOIN due USING ({_SERIES})
+WHERE NOT is_new OR phase IS NULL
+UNION ALL
+SELECT set_id, measurement_id FROM made WHERE NOT is_new"""
+
+SECOND_CATCHUP_STEP = f"""WITH later_links AS ({_LINKS_AFTER_CATCHUP_STEP}),
+processed AS (SELECT * REPLACE (false AS is_new) FROM measurements),
+{series_of("processed", "later_links")}, {_made_from("due")}
+SELECT {_SERIES}, seq, origin_id, fcast, measurement_id, is_new, last_time FROM made"""
+
 ENABLED_SET_FORECASTS = f"""WITH {series_of()}, {_made_from("due")}
 SELECT {_SERIES}, seq, model_name, origin_id, {_BY_MODEL} AS fcast, measurement_id
 FROM made JOIN sets USING (set_id) WHERE enabled"""
@@ -95,3 +116,24 @@ newest AS (SELECT {_SERIES}, n_rows AS pos FROM states WHERE n_rows >= 10), {_ma
 SELECT {_SERIES}, seq, model_name, origin_time AS last_time, {_BY_MODEL} AS fcast,
        model_name NOT IN ('smooth', 'mean', 'median', 'drift') AS failed
 FROM made JOIN sets USING (set_id) WHERE model_name <> 'ets'"""
+
+PLUG_IN_HORIZONS = f"""WITH {series_of()},
+newest AS (SELECT {_SERIES}, n_rows AS pos FROM states WHERE n_rows >= 10), {_made_from("newest")},
+steps AS (
+    SELECT {_SERIES}, seq, h::INTEGER AS h, model_name, origin_time AS last_time, w, len(w) AS n,
+           (w[-1] - w[1]) / (n - 1) AS slope,
+           CASE model_name WHEN 'mean' THEN list_avg(w) WHEN 'median' THEN list_median(w)
+                           WHEN 'smooth' THEN fcast WHEN 'drift' THEN w[-1] + h * slope END AS point
+    FROM made JOIN sets USING (set_id), range(1, 11) AS horizons(h) WHERE model_name <> 'ets'),
+spreads AS (
+    SELECT *, sqrt(CASE model_name
+        WHEN 'smooth' THEN list_sum([(w[i + 1] - {smoothed("w[:i]")}) ** 2 FOR i IN range(1, n)])
+                           / (n - 1) * (1 + (h - 1) / 4)
+        WHEN 'drift' THEN list_sum([(w[i + 1] - w[i] - slope) ** 2 FOR i IN range(1, n)])
+                          / (n - 2) * h * (1 + h / (n - 1))
+        ELSE list_sum([(x - point) ** 2 FOR x IN w]) / (n - 1) * (1 + 1 / n) END) AS sd
+    FROM steps)
+SELECT {_SERIES}, seq, h, model_name, last_time, point AS fcast, point - 1.281552 * sd AS lo80,
+       point + 1.281552 * sd AS hi80, point - 1.959964 * sd AS lo95, point + 1.959964 * sd AS hi95,
+       point IS NULL AS failed
+FROM spreads"""

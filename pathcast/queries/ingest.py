@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pathcast.functions.calendar import DAY
 from pathcast.operators import archive, deliveries
 from pathcast.operators.nodes import with_addresses
-from pathcast.plans import ingest
+from pathcast.plans import ingest, layouts
 from pathcast.plans.ids import reserve_ids
 from pathcast.plans.maintenance import compact
 from pathcast.plans.registry import archive_ids
@@ -22,6 +22,8 @@ from pathcast.session import scratch_folder
 from pathcast.sources.files import Folder
 from pathcast.sources.tables import ARCHIVES_REGISTRY, DROP_LINES, MEASUREMENTS, NODES, STAGED_ROWS
 
+WATCHED_HOSTS = ("198.51.100.78", "10.0.0.5", "2001:DB8:A00:7::C0")
+
 
 def load_staging_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the drop files into staging; return the first delivery of each test it lacked."""
@@ -90,10 +92,19 @@ def read_archive_since(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lookup_host_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the archive by both ends of a path, and fetch all tests of ``WATCHED_HOSTS``."""
+    found = layouts.host_measurements(open_snapshot(spark, data_dir), WATCHED_HOSTS, WATCHED_HOSTS)
+    return pick(
+        found,
+        "measurement_id host_role host_id host_ip peer_id peer_name archive_id unix_time measure",
+    )
+
+
 def quarantine_drop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the refused lines; return these and the lines whose measure gets replaced."""
     lines = waiting_files(spark, data_dir).read(spark)
-    parsed = ingest.screen_lines(open_snapshot(spark, data_dir), lines)
+    parsed, _ = ingest.screen_lines(open_snapshot(spark, data_dir), lines)
     return pick(parsed.where("reason IS NOT NULL"), "line_id archive_id reason refused line_text")
 
 

@@ -149,3 +149,12 @@ SELECT archive_name,
        unix_time, mon_ip, src_ip, dst_ip, mkey, measure, true, true
 FROM (FROM lines ANTI JOIN staged USING ({KEY})) JOIN archives_registry USING (archive_id)
 WHERE accepted AND delivery = 1"""
+
+TESTS_OF_WATCHED_HOSTS = """WITH ends AS (
+    SELECT *, 'source' AS host_role, src_id AS host_id, dst_id AS peer_id FROM measurements
+    UNION ALL
+    SELECT *, 'destination', dst_id, src_id FROM measurements)
+SELECT measurement_id, host_role, host_id, lower(trim(h.node_ip, ' ')) AS host_ip, peer_id,
+       p.node_name AS peer_name, ends.archive_id, unix_time, measure
+FROM ends JOIN nodes h ON h.node_id = host_id LEFT JOIN nodes p ON p.node_id = peer_id
+WHERE host_ip IN ('198.51.100.78', '10.0.0.5', '2001:db8:a00:7::c0')"""

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from pathcast.operators.registry import stored_per_set
 from pathcast.plans import registry
+from pathcast.plans.forecast_store import links, live_forecasts
 from pathcast.queries.snapshot import open_snapshot, pick
 from pathcast.sources.tables import (
     ARCHIVES_REGISTRY,
-    FORECAST_MAP,
-    FORECASTS,
     GROUPS_REGISTRY,
     MODELS_REGISTRY,
     REGISTRY_REQUESTS,
@@ -55,9 +54,9 @@ def drop_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the named sets; return for every set what the tables lost and what they still hold."""
     warehouse = open_snapshot(spark, data_dir)
     sets = warehouse.read(MODELS_REGISTRY)
-    before = stored_per_set(warehouse.read(FORECASTS), warehouse.read(FORECAST_MAP))
+    before = stored_per_set(live_forecasts(warehouse), links(warehouse))
     dropped = registry.drop_sets(warehouse, REGISTRY_REQUESTS.snapshot(spark, data_dir))
-    after = stored_per_set(warehouse.read(FORECASTS), warehouse.read(FORECAST_MAP))
+    after = stored_per_set(live_forecasts(warehouse), links(warehouse))
     return (
         sets.select("set_id", F.col("set_id").isin(dropped).alias("dropped"))
         .join(before, "set_id", "left")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathcast.operators import advice
+from pathcast.operators import advice, relays
 from pathcast.operators.report import JSON_ROW_SCHEMA
 from pathcast.operators.sets import of_sets
 from pathcast.plans import reports
+from pathcast.plans.forecast_store import live_forecasts
 from pathcast.plans.registry import registered_sets
 from pathcast.queries.snapshot import MAIN_ARCHIVE, NOW, chronological_set, open_snapshot, pick
-from pathcast.sources.tables import FORECASTS
+from pathcast.sources.tables import NODES
 from pathcast.terms import SET_PATH
 
 
@@ -55,7 +56,7 @@ def ranked_forecast_per_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """One forecast per path for the present, from the highest-ranking enabled set with one."""
     warehouse = open_snapshot(spark, data_dir)
     enabled = [one for one in registered_sets(warehouse) if one.enabled]
-    offers = advice.ranked_offers(warehouse.read(FORECASTS), enabled, NOW)
+    offers = advice.ranked_offers(live_forecasts(warehouse), enabled, NOW)
     return pick(offers, "archive_id src_id dst_id set_id forecast_id idx n_offers")
 
 
@@ -71,5 +72,15 @@ def best_hour_per_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours at which each path is forecast to be fastest and slowest."""
     warehouse = open_snapshot(spark, data_dir)
     hourly = [one for one in registered_sets(warehouse) if one.group_name == "byHour"]
-    hours = advice.best_hours(of_sets(warehouse.read(FORECASTS), hourly))
+    hours = advice.best_hours(of_sets(live_forecasts(warehouse), hourly))
     return pick(hours, "set_id src_id dst_id n_hours best_hour best_fcast worst_hour worst_fcast")
+
+
+def best_relay_per_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The host through which each path is forecast to run fastest, and if that beats going direct."""
+    warehouse = open_snapshot(spark, data_dir)
+    legs = relays.current_legs(live_forecasts(warehouse), warehouse.read(NODES))
+    return pick(
+        relays.best_relays(legs),
+        "set_id src_id dst_id block direct_fcast relay_id relay_fcast n_relays faster",
+    )

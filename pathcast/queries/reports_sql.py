@@ -90,3 +90,16 @@ SELECT {_PATH}, count(*) AS n_hours, first(block ORDER BY fcast DESC, block) AS
        min(fcast) AS worst_fcast
 FROM shown JOIN sets USING (set_id) WHERE group_name = 'byHour' AND fcast IS NOT NULL
 GROUP BY ALL HAVING n_hours >= 2"""
+
+BEST_RELAYS = f"""WITH {current_by(_SERIES)},
+legs AS (
+    SELECT {_SERIES}, fcast FROM shown
+    WHERE fcast IS NOT NULL AND src_id <> dst_id
+      AND src_id IN (SELECT node_id FROM nodes) AND dst_id IN (SELECT node_id FROM nodes))
+SELECT set_id, d.src_id, d.dst_id, block, d.fcast AS direct_fcast, a.dst_id AS relay_id,
+       least(a.fcast, b.fcast) AS relay_fcast, count(*) OVER leg AS n_relays,
+       relay_fcast > direct_fcast AS faster
+FROM legs d JOIN legs a USING (set_id, block) JOIN legs b USING (set_id, block)
+WHERE a.src_id = d.src_id AND b.src_id = a.dst_id AND b.dst_id = d.dst_id
+WINDOW leg AS (PARTITION BY set_id, d.src_id, d.dst_id, block)
+QUALIFY row_number() OVER (leg ORDER BY relay_fcast DESC, relay_id) = 1"""

@@ -1,13 +1,13 @@
 """What the queries share: a warehouse on top of the snapshot, and the snapshot's fixed points."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pathcast.operators.archive import readings
 from pathcast.operators.deliveries import with_normal_addresses
 from pathcast.operators.matching import forecast_actuals
 from pathcast.operators.nodes import with_addresses
 from pathcast.operators.sets import ForecastSet
+from pathcast.plans.forecast_store import live_forecasts
 from pathcast.plans.registry import find_set
 from pathcast.session import scratch_folder
 from pathcast.sources.drop_files import DropFolder
@@ -47,7 +47,7 @@ def snapshot_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def chronological_set(warehouse: Warehouse) -> tuple[ForecastSet | None, DataFrame]:
     """The main archive's chronological ``ets`` set, if registered, and its forecasts."""
     chosen = find_set(warehouse, "ets", MAIN_ARCHIVE, "byTime")
-    return chosen, warehouse.read(FORECASTS).where(F.col("set_id") == (chosen and chosen.set_id))
+    return chosen, live_forecasts(warehouse, [chosen.set_id] if chosen else [])
 
 
 def as_tests(warehouse: Warehouse, measurements: DataFrame) -> DataFrame:

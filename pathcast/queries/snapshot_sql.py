@@ -52,11 +52,12 @@ PAIRS = """pairs AS (
     JOIN measurements USING (measurement_id))"""
 
 
-def series_of(archive: str = "measurements") -> str:
+def series_of(
+    archive: str = "measurements", links: str = "forecast_map JOIN forecasts USING (forecast_id)"
+) -> str:
     """``series_rows``, their ``states`` and the ``due`` series of all sets over a relation."""
     return f"""{SETS},
-    links AS (SELECT DISTINCT set_id, measurement_id, true AS linked
-              FROM forecast_map JOIN forecasts USING (forecast_id)),
+    links AS (SELECT DISTINCT set_id, measurement_id, true AS linked FROM {links}),
     blocked AS (
         SELECT set_id, src_id, dst_id, {BLOCK} AS block, unix_time, measurement_id, is_new,
                coalesce(measure, 0) AS y, coalesce(linked, false) AS linked

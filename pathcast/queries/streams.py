@@ -14,7 +14,7 @@ from pathcast.plans.forecasting import RUN_FORECASTS
 from pathcast.plans.ids import reserve_ids
 from pathcast.queries.snapshot import as_tests, open_snapshot, pick
 from pathcast.sources.tables import DROP_LINES, FORECAST_MAP, MEASUREMENTS, NODES, STAGED_ROWS
-from pathcast.streaming import forecasts, intake
+from pathcast.streaming import forecasts, intake, overdue
 from pathcast.streaming.replay import replay_lines, replay_rows
 
 
@@ -72,6 +72,13 @@ def stream_roll(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(forecasts.ROLLED_FORECASTS)
 
 
+def stream_overdue_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for each forecast that no measurement of its path follows within two days."""
+    warehouse = open_snapshot(spark, data_dir)
+    replay_rows(warehouse.read(MEASUREMENTS), "unix_time", partial(overdue.overdue_job, warehouse))
+    return warehouse.read(overdue.OVERDUE_FORECASTS)
+
+
 def stream_current_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A serving table of the newest forecasts per path and hour of day."""
     warehouse = open_snapshot(spark, data_dir)

@@ -8,7 +8,15 @@ from pathcast.queries.ingest_sql import (
     LINES,
     STAGED,
 )
-from pathcast.queries.snapshot_sql import BLOCK, CYCLES, MOMENT, PAIRS, series_of, smoothed
+from pathcast.queries.snapshot_sql import (
+    BLOCK,
+    CYCLES,
+    MOMENT,
+    PAIRS,
+    PATH_ROWS,
+    series_of,
+    smoothed,
+)
 
 _PATH = "archive_id, src_id, dst_id"
 
@@ -67,3 +75,10 @@ DAILY_ERRORS = f"""WITH {PAIRS}
 SELECT set_id, CAST({MOMENT} AS DATE) AS test_date, count(*) AS n_pairs, avg(abs(miss)) AS mae,
        max(abs(miss)) AS max_abs_error, count(*) FILTER (miss > 0) AS n_over
 FROM pairs WHERE fcast IS NOT NULL GROUP BY ALL"""
+
+OVERDUE_FORECASTS = f"""WITH {PATH_ROWS}
+SELECT {_PATH}, measurement_id AS origin_id, unix_time AS last_time,
+       unix_time + 172800 AS due_time, {smoothed("last_ten")} AS fcast
+FROM path_rows WHERE pos >= 10
+QUALIFY due_time < coalesce(lead(unix_time) OVER (PARTITION BY {_PATH} ORDER BY pos),
+                            (SELECT max(unix_time) FROM measurements))"""

@@ -107,6 +107,21 @@ def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation
     return rows.observe(totals, *(F.expr(sql).alias(n) for n, sql in aggregates.items())), totals
 
 
+def counts_per(label: str, most: int) -> str:
+    """An SQL aggregate to observe: the ``(item, count)`` of each of at ``most`` so many labels.
+
+    It is a sketch of frequent items, which is exact as long as it has room for them all.
+    """
+    return f"approx_top_k({label}, {max(most, 8)}, {max(most, 8)})"
+
+
+def totals_of(rows: DataFrame, **aggregates: str) -> dict:
+    """Some SQL aggregates of bounded size over narrow ``rows``, from one job without a shuffle."""
+    rows, totals = observed(rows, **aggregates)
+    rows.write.format("noop").mode("append").save()
+    return totals.get
+
+
 def release(*tables: DataFrame) -> None:
     """Free ``stored`` tables that nothing will read again. Other DataFrames are left alone."""
     for rows in tables:
@@ -154,12 +169,15 @@ def parallelism(spark: SparkSession) -> int:
 @contextmanager
 def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one of Spark's settings for the length of a block."""
-    previous = spark.conf.get(name)
+    previous = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, previous)
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)
 
 
 def many_small_tasks(spark: SparkSession) -> AbstractContextManager[None]:

@@ -1,15 +1,26 @@
 """The folder in which collectors leave their CSV files."""
 
+import logging
 import re
+import uuid
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
+from datetime import UTC, datetime, timedelta
+from decimal import Decimal
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcast.session import in_utc
-from pathcast.sources.files import Folder
+from pathcast.sources.files import File, Folder
 
+log = logging.getLogger(__name__)
+
+_DROPPED_AT = re.compile(r"(?:^|/)dropped_at=(-?[0-9]{1,10}(?:\.[0-9]{1,6})?)(?:/|$)")
+_ARCHIVE_ID = re.compile(r"(?:^|/)archive_id=(-?[0-9]{1,19})/")
+_HIDDEN = re.compile(r"(?:^|/)[._]|\._COPYING_$")
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _NUMBERED_LINE = (
     "'' AS piece",
@@ -36,30 +47,68 @@ class DropFolder:
     in it. In a ``numbered`` folder each line starts with one more field, the sender's line id,
     which then orders all lines of one time. A file outside this layout is a stray: its
     ``archive_id`` or ``dropped_at`` is null.
+
+    Loaded files are moved to the ``retired`` folder, ``<path>-retired`` by default, which must be on
+    the same file system. So they add nothing to later listings, and none is ever deleted.
     """
 
     path: str
     numbered: bool = False
+    retired: str | None = None
 
-    def files(self, spark: SparkSession) -> DataFrame:
-        """``file_path``, ``archive_id`` and ``dropped_at`` of each non-empty file, none opened."""
-        Folder(spark, self.path).create()
-        return _placed(spark.read.load(self.path, "binaryFile", recursiveFileLookup=True))
+    def waiting(
+        self, spark: SparkSession, archive_ids: Collection[int] | None, at_once: int
+    ) -> Iterator[list[File]]:
+        """The complete files of these archives, or of all, oldest first and about ``at_once`` a time.
 
-    def read(self, spark: SparkSession, files: list[str] | None = None) -> DataFrame:
-        """The lines of all files that are there now, or of those with these ``file_path``s."""
+        The files of one time always come together. Strays are reported and left where they are.
+        """
+        root, files = Folder(spark, self.path), []
+        for name in sorted(root.names(), key=lambda name: _dropped_at(name) or datetime.min):
+            for file in root.files(name):
+                if _HIDDEN.search(file.path):
+                    continue
+                if (delivery := delivery_of(file)) is None:
+                    log.warning("%s/%s is in no folder of a time and an archive", root.path, file.path)
+                elif archive_ids is None or delivery[0] in archive_ids:
+                    files.append(file)
+            if len(files) >= at_once:
+                yield files
+                files = []
+        if files:
+            yield files
+
+    def new_retirement(self) -> str:
+        """An unused folder for the files of one load, so that equal names never meet."""
+        return f"{self._retired}/load-{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+    def retire_emptied_folders(self, spark: SparkSession) -> None:
+        """Take out the folders that a stream has left empty."""
+        root, streamed = Folder(spark, self.path), Folder(spark, f"{self._retired}/streamed")
+        home = Folder(spark, self.new_retirement())
+        for name in root.names():
+            if streamed.exists(f"{urlsplit(root.uri).path}/{name}"):
+                _retire_folder(root, name, set(), home)
+
+    def read(self, spark: SparkSession, files: Iterable[File] | None = None) -> DataFrame:
+        """The lines of all files that are there now, or of these."""
         Folder(spark, self.path).create()
-        paths = self.path if files is None else [_literal(unquote(uri)) for uri in files]
+        paths = self.path if files is None else [_literal(f"{self.path}/{f.path}") for f in files]
         return self.with_line_ids(self._lines(spark.read.text(paths, **_READ_OPTIONS)))
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
+    def read_stream(self, spark: SparkSession, retiring: bool = False) -> DataFrame:
         """The lines of arriving files. Pass each batch through ``with_line_ids`` for its order.
 
         A batch takes all files that have arrived. Spark would pick fewer by their modification
-        time, which could put a later delivery of a test before the first.
+        time, which could put a later delivery of a test before the first. A ``retiring`` stream must
+        be the folder's only reader: Spark moves a batch's files out when it starts the next one.
         """
         Folder(spark, self.path).create()
-        return self._lines(spark.readStream.text(self.path, **_READ_OPTIONS))
+        reader = spark.readStream
+        if retiring:
+            archive = Folder(spark, f"{self._retired}/streamed").uri
+            reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
+        return self._lines(reader.text(self.path, **_READ_OPTIONS))
 
     def with_line_ids(self, lines: DataFrame) -> DataFrame:
         """Give freshly scanned lines without a sender's id one that rises within their piece."""
@@ -87,10 +136,34 @@ class DropFolder:
         writer = ordered.drop("line_id").write.mode("append")
         writer.partitionBy("dropped_at", "archive_id").text(self.path)
 
+    @property
+    def _retired(self) -> str:
+        return self.retired or f"{self.path.rstrip('/')}-retired"
+
     def _lines(self, scanned: DataFrame) -> DataFrame:
         return _placed(scanned, *(_NUMBERED_LINE if self.numbered else _PLAIN_LINE))
 
 
+def delivery_of(file: File) -> tuple[int, datetime] | None:
+    """The archive and the time of arrival that a drop file's path names; ``None`` for a stray."""
+    archive, dropped_at = _ARCHIVE_ID.search(file.path), _dropped_at(file.path)
+    is_placed = archive and dropped_at and abs(int(archive[1])) < 2**63
+    return (int(archive[1]), dropped_at) if is_placed else None
+
+
+def retire(spark: SparkSession, drop_path: str, files: Iterable[File], home: str) -> None:
+    """Move loaded ``files`` from a drop folder to their new ``home``, or finish doing so.
+
+    A file that has arrived since stays, even under the name of a loaded one.
+    """
+    by_folder = defaultdict(set)
+    for file in files:
+        by_folder[file.path.partition("/")[0]].add(file)
+    root, target = Folder(spark, drop_path), Folder(spark, home)
+    for name, loaded in by_folder.items():
+        _retire_folder(root, name, loaded, target)
+
+
 def read_file(spark: SparkSession, path: str, archive_id: int) -> DataFrame:
     """The lines of one plain file, wherever it lies, as if just dropped for an archive."""
     lines = _placed(spark.read.text(_literal(path), **_READ_OPTIONS), *_PLAIN_LINE)
@@ -103,6 +176,27 @@ def read_file(spark: SparkSession, path: str, archive_id: int) -> DataFrame:
     )
 
 
+def _retire_folder(root: Folder, name: str, loaded: set[File], home: Folder) -> None:
+    """Move a time's folder as a whole if all of it is ``loaded``, and else its loaded files."""
+    present = set(root.files(name))
+    if present <= loaded and root.exists(name) and not home.exists(name):
+        root.move(name, home)
+    else:
+        for file in present & loaded:
+            if not home.exists(file.path):
+                root.move(file.path, home)
+    # A file may have arrived between the listing and the move of its folder.
+    loaded_paths = {file.path for file in loaded}
+    for file in list(home.files(name)):
+        if file.path not in loaded_paths:
+            home.move(file.path, root)
+
+
+def _dropped_at(path: str) -> datetime | None:
+    seconds = _DROPPED_AT.search(path)
+    return seconds and datetime(1970, 1, 1) + timedelta(microseconds=int(Decimal(seconds[1]) * 10**6))
+
+
 def _placed(scanned: DataFrame, *content: str) -> DataFrame:
     """The scanned file's path and the two values in it, followed by the SQL ``content``."""
     seconds = f"try_cast({_folder_value('dropped_at')} AS DECIMAL(18,6))"

@@ -1,10 +1,20 @@
 """Small-file access through Hadoop, so that any file system Spark can read will do."""
 
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A file's path within a folder, and what tells it from another one of that name."""
+
+    path: str
+    size: int
+    modified: int
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Methods take paths relative to it."""
 
@@ -29,6 +39,26 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._at(relative)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files(self, relative: str) -> Iterator[File]:
+        """The file at that place, or all files below it, hidden ones included."""
+
+        def below(path: str, status) -> Iterator[File]:
+            if status.isDirectory():
+                for entry in self._system.listStatus(status.getPath()):
+                    yield from below(f"{path}/{entry.getPath().getName()}", entry)
+            else:
+                yield File(path, status.getLen(), status.getModificationTime())
+
+        if self.exists(relative):
+            yield from below(relative, self._system.getFileStatus(self._at(relative)))
+
+    def move(self, relative: str, other: "Folder") -> None:
+        """Move a file or folder to the same place in another folder, where none may be yet."""
+        target = other._at(relative)
+        self._system.mkdirs(target.getParent())
+        if other.exists(relative) or not self._system.rename(self._at(relative), target):
+            raise OSError(f"cannot move {relative} from {self.path} to {other.path}")
+
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._at(relative))

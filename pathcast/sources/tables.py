@@ -58,7 +58,7 @@ DROP_LINES = Table(
     "drop_lines", "line_id bigint, archive_id bigint, dropped_at timestamp_ntz, line_text string"
 )
 
-# The three tables with an ``is_new`` flag are partitioned by it first. Their old rows are only
+# Staging and the archive are partitioned by their ``is_new`` flag first. Their old rows are only
 # ever added to, so clearing a flag rewrites the new rows and nothing else.
 NEW_ROWS, OLD_ROWS = (True,), (False,)
 # New staging rows are few and soon rewritten, so only the moved ones are laid out by date.
@@ -78,13 +78,25 @@ MEASUREMENTS = Table(
     derived={"test_date": UTC_DATE},
     rebalance=True,
 )
+# Forecasts and links are partitioned by their set; see ``plans.forecast_store``. Rows that come
+# from a snapshot have the run 0, and its links do not know their set.
+FORECAST_DDL = (
+    "forecast_id bigint, set_id bigint, fcast double, src_id bigint, dst_id bigint,"
+    " last_time bigint, block int, is_new boolean, base int, seq int"
+)
 FORECASTS = Table(
     "forecasts",
-    "forecast_id bigint, set_id bigint, fcast double, src_id bigint, dst_id bigint,"
-    " last_time bigint, block int, is_new boolean, base int, seq int",
-    partition_by=("is_new",),
+    f"{FORECAST_DDL}, run bigint",
+    partition_by=("set_id", "run", "is_new"),
+    derived={"run": "coalesce(run, 0)"},
+)
+UNKNOWN_SET = "unknown"
+FORECAST_MAP = Table(
+    "forecast_map",
+    "map_id bigint, measurement_id bigint, forecast_id bigint, of_set string",
+    partition_by=("of_set",),
+    derived={"of_set": f"coalesce(of_set, '{UNKNOWN_SET}')"},
 )
-FORECAST_MAP = Table("forecast_map", "map_id bigint, measurement_id bigint, forecast_id bigint")
 
 # Nodes that lack a real name are kept apart, so naming them leaves all others as they are.
 UNNAMED = (True,)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pathcast.session import scratch_scope
 from pathcast.sources.warehouse import Warehouse
 
 # PySpark sets up its batch callbacks on first use, which is not safe from several threads.
@@ -43,7 +44,7 @@ class StreamJob:
     def handle_once(self, batch: DataFrame, batch_id: int) -> None:
         """Handle a batch unless it has been committed before."""
         mark = f"last batch of {self.name}"
-        with self.warehouse.transaction():
+        with self.warehouse.transaction(), scratch_scope():
             last = self.warehouse.mark(mark)
             if last is not None and batch_id <= last:
                 # A stateful stream rebuilds its state only if the batch is consumed.

@@ -16,10 +16,11 @@ from pathcast.operators.groups import collect_registry
 from pathcast.operators.matching import forecast_actuals
 from pathcast.operators.sets import usable_sets
 from pathcast.operators.state import label_arrivals
+from pathcast.plans.forecast_store import live_forecasts
 from pathcast.plans.journal import Journal, newest_per
 from pathcast.plans.series import set_series
 from pathcast.session import materialize
-from pathcast.sources.tables import FORECASTS, MEASUREMENTS, NODES, Table
+from pathcast.sources.tables import MEASUREMENTS, NODES, Table
 from pathcast.sources.warehouse import Warehouse
 from pathcast.streaming.batches import StreamJob
 from pathcast.terms import BASE, CYCLES, PATH
@@ -145,12 +146,15 @@ def accuracy_job(warehouse: Warehouse, links: DataFrame) -> StreamJob:
     """Add each arriving link's error to ``DAILY_ERRORS``, however old its measurement is."""
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        ends = {FORECASTS: "forecast_id", MEASUREMENTS: "measurement_id"}
-        spans = batch.agg(*(F.struct(F.min(name), F.max(name)) for name in ends.values())).first()
+        ends = {
+            "forecast_id": live_forecasts(warehouse),
+            "measurement_id": warehouse.read(MEASUREMENTS),
+        }
+        spans = batch.agg(*(F.struct(F.min(name), F.max(name)) for name in ends)).first()
         # Ids rise with time, so a batch's range of ids lets the scans skip the older files.
         forecasts, measurements = (
-            warehouse.read(table).where(F.col(name).between(*span))
-            for (table, name), span in zip(ends.items(), spans, strict=True)
+            rows.where(F.col(name).between(*span))
+            for (name, rows), span in zip(ends.items(), spans, strict=True)
         )
         totals = accuracy.daily_error_totals(forecast_actuals(forecasts, batch, measurements))
         merged = accuracy.merge_error_totals(warehouse.read(DAILY_ERRORS).unionByName(totals))

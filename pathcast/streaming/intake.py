@@ -3,6 +3,9 @@
 A test may be delivered again after any time. Jobs that must recognise it however late look it up
 in a date-partitioned table, and so read only the dates of the batch, instead of holding every
 test ever seen in the stream's state.
+
+The two jobs that take files into the archive also take them out of the drop folder, so that its
+listing stays short however many have been loaded.
 """
 
 from pyspark.sql import DataFrame
@@ -53,8 +56,9 @@ def ingest_job(warehouse: Warehouse, drop: DropFolder) -> StreamJob:
 
     def handle(lines: DataFrame, _batch_id: int) -> None:
         ingest.archive_lines(warehouse, drop.with_line_ids(lines))
+        drop.retire_emptied_folders(warehouse.spark)
 
-    return StreamJob(warehouse, "ingest", drop.read_stream(warehouse.spark), handle)
+    return StreamJob(warehouse, "ingest", drop.read_stream(warehouse.spark, retiring=True), handle)
 
 
 def service_job(
@@ -70,8 +74,9 @@ def service_job(
         ingest.stage_lines(warehouse, drop.with_line_ids(lines))
         ingest.archive_staged_rows(warehouse)
         forecasting.generate(warehouse, f"batch-{batch_id}", base=base, cycles=cycles, zone=zone)
+        drop.retire_emptied_folders(warehouse.spark)
 
-    return StreamJob(warehouse, "service", drop.read_stream(warehouse.spark), handle)
+    return StreamJob(warehouse, "service", drop.read_stream(warehouse.spark, retiring=True), handle)
 
 
 def dedup_job(warehouse: Warehouse, drop: DropFolder) -> StreamJob:

@@ -8,9 +8,11 @@ import pytest
 
 from pathcast.operators.ordered import SLICE_ROWS_SETTING
 from pathcast.session import build_session
+from pathcast.sources import tables
+from pathcast.sources.drop_files import DropFolder
 from pathcast.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_snapshot
-from tests.support import setting
+from tests.support import setting, store
 
 # These treat a few dozen rows as huge: series get cut, keys salted, and no table is broadcast.
 HUGE_TABLE_SETTINGS = {SLICE_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -102,3 +104,20 @@ def tiny_slices(spark):
 def warehouse(spark, tmp_path):
     """An empty warehouse."""
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def service(warehouse):
+    """A warehouse with two named nodes and one enabled chronological ``smooth`` set."""
+    store(warehouse, tables.STATUSES, [(1, "Enabled"), (2, "Disabled")])
+    store(warehouse, tables.ARCHIVES_REGISTRY, [(1, "throughput", 1)])
+    store(warehouse, tables.GROUPS_REGISTRY, [(1, "byTime", "0", 0)])
+    store(warehouse, tables.MODELS_REGISTRY, [(1, "smooth", 1, 1, 1, 4)])
+    store(warehouse, tables.NODES, [(1, 1, "a", "a.example"), (2, 1, "b", "b.example")])
+    return warehouse
+
+
+@pytest.fixture
+def drop(tmp_path):
+    """An empty drop folder."""
+    return DropFolder(str(tmp_path / "drop"))

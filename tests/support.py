@@ -78,6 +78,13 @@ def store(warehouse, table, rows):
     warehouse.append(table, frame(warehouse.spark, table.ddl, rows))
 
 
+def leave(drop, text, archive_id=1, dropped_at=1_704_200_000, name="tests.csv"):
+    """Deliver a file to a drop folder."""
+    folder = Path(drop.path, f"dropped_at={dropped_at}", f"archive_id={archive_id}")
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_bytes(text.encode())
+
+
 def run_sql(data_dir, sql):
     """The result of a DuckDB statement over a snapshot's tables, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -159,7 +166,8 @@ def spark_work(spark):
     tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = tracker.getJobIdsForGroup(group)
     stage_ids = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    stages = [history.lastStageAttempt(stage) for stage in stage_ids]
+    # Spark forgets skipped stages first, and those have done no work.
+    stages = [history.lastStageAttempt(n) for n in stage_ids if tracker.getStageInfo(n)]
     work.jobs = len(jobs)
     work.rows_read = sum(stage.inputRecords() for stage in stages)
     work.rows_written = sum(stage.outputRecords() for stage in stages)

@@ -45,6 +45,12 @@ def test_from_nothing_to_a_report(spark, run, tmp_path):
     (document,) = Path(run("report json ets throughput byTime --per-path")).glob("part-*")
     assert json.loads(json.loads(document.read_text())["rows"][0])["idx"] == 911
     assert "ets_throughput_byTime" in run("check-set ETS throughput byTime")
+    run("lay-out --buckets 2")
+    run(f"look-up {tmp_path}/sent --sources 192.0.2.1 --since 7200")
+    assert spark.read.parquet(f"{tmp_path}/sent").count() == 11
+    assert spark.read.parquet(run("horizons ets throughput byTime --steps 2")).count() == 8
+    run(f"relays ets throughput byTime {tmp_path}/relays")
+    assert run("skip-backlog ets throughput byTime --run-id skip") == "series restarted: 0"
     assert run("settle") == "forecasts settled: 0"
     assert run("drop-set ets throughput byTime") == "dropped sets: [1]"
     assert "/forecasts/" in run("unused-folders")

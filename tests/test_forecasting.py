@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from pathcast.operators import state
 from pathcast.plans import backfill, forecasting, maintenance, reports
+from pathcast.plans.forecast_store import live_forecasts
 from pathcast.plans.registry import registered_sets
-from pathcast.plans.series import FRONTIERS, LINKED_PENDING, index_frontiers, set_series
+from pathcast.plans.series import index_frontiers, set_series
+from pathcast.plans.series_index import TALLIES
 from pathcast.queries import backfill as backfill_queries
 from pathcast.queries import forecasting as queries
 from pathcast.queries import forecasting_sql
 from pathcast.sources import tables
 from pathcast.sources.drop_files import DropFolder
-from pathcast.sources.tables import FORECAST_MAP, FORECASTS, MEASUREMENTS
+from pathcast.sources.tables import FORECAST_MAP, MEASUREMENTS
 from tests.support import (
     assert_same,
     checks,
@@ -46,17 +48,6 @@ WHOLE_HISTORY = [
 ]
 
 
-@pytest.fixture
-def service(warehouse):
-    """A warehouse with two named nodes and one enabled chronological ``smooth`` set."""
-    store(warehouse, tables.STATUSES, [(1, "Enabled"), (2, "Disabled")])
-    store(warehouse, tables.ARCHIVES_REGISTRY, [(1, "throughput", 1)])
-    store(warehouse, tables.GROUPS_REGISTRY, [(1, "byTime", "0", 0)])
-    store(warehouse, tables.MODELS_REGISTRY, [(1, "smooth", 1, 1, 1, 4)])
-    store(warehouse, tables.NODES, [(1, 1, "a", "a.example"), (2, 1, "b", "b.example")])
-    return warehouse
-
-
 def measure(warehouse, rows, archive_id=1):
     """Store the rows of ``MBPS`` with these numbers, an hour apart, as new measurements."""
     first_id = 100 * (archive_id - 1)
@@ -90,7 +81,7 @@ def test_rows_that_come_singly_each_become_an_origin(service):
     for row in (10, 11, 12):
         measure(service, [row])
         forecasting.roll(service, f"after {row}")
-    stored = service.read(FORECASTS).join(service.read(FORECAST_MAP), "forecast_id", "left")
+    stored = live_forecasts(service).join(service.read(FORECAST_MAP), "forecast_id", "left")
     eleventh = START + 10 * 3600
     in_order = values(stored, "forecast_id", F.col("fcast") / 1e6, "measurement_id", "last_time")
     assert [row[1:] for row in in_order] == [
@@ -121,7 +112,7 @@ def test_a_restarted_run_stores_nothing_twice(service):
     for _ in range(2):
         made = forecasting.generate(reopened(service), "2024-01-01T17:45")
         assert outcome(made) == WHOLE_HISTORY[:4]
-    assert values(service.read(FORECASTS), "forecast_id") == [(1,), (2,), (3,), (4,)]
+    assert values(live_forecasts(service), "forecast_id") == [(1,), (2,), (3,), (4,)]
     assert service.read(FORECAST_MAP).count() == 4
     assert service.read(MEASUREMENTS).where("is_new").isEmpty()
 
@@ -169,7 +160,7 @@ def test_rows_without_a_block_are_a_series_of_their_own(service, tiny_slices):
         measure(service, rows)
         made = forecasting.roll(service, run_id, partial)
     assert values(made.where("seq = 1"), "block", "origin_id", "measurement_id") == [(None, 12, 13)]
-    assert service.read(FORECASTS).where("is_new").count() == 3
+    assert live_forecasts(service).where("is_new").count() == 3
     states = state.series_states(set_series(service, partial))
     assert values(states, "block", "n_rows", "frontier_id") == [(None, 12, 13), (0, 1, None)]
 
@@ -192,7 +183,7 @@ def test_a_local_hour_is_one_series_across_a_daylight_saving_change(service):
     assert first_matches(forecasting.roll(service, "in UTC")) == []
     for _ in range(2):
         assert first_matches(forecasting.start_over(service, zone)) == [(9, 14, 15)]
-        assert (service.read(FORECASTS).count(), service.read(FORECAST_MAP).count()) == (8, 2)
+        assert (live_forecasts(service).count(), service.read(FORECAST_MAP).count()) == (8, 2)
     measure_at_nine([16])
     assert first_matches(forecasting.generate(service, "local", zone=zone)) == [(9, 15, 16)]
     with pytest.raises(Exception, match="Nowhere/Land"):
@@ -229,7 +220,7 @@ def test_the_frontier_index_stays_true_and_replaces_the_links(warehouse, awkward
         indexed = set_series(warehouse)
         from_links = replace(indexed, frontier_index=None)
         assert_same(indexed.frontiers(), records(from_links.frontiers()))
-    assert warehouse.version(FRONTIERS) > warehouse.version(LINKED_PENDING), "rebuilt every time"
+    assert len(warehouse.folders(TALLIES, [1])) == 3, "rebuilt every time"
     assert not any("/forecast" in file for file in state.series_phases(indexed).inputFiles())
 
 
@@ -237,7 +228,7 @@ def test_settling_adds_each_link_once(warehouse, given_snapshot):
     warehouse.adopt(given_snapshot)
     pair = ("forecast_id", "measurement_id")
     links_before = values(warehouse.read(FORECAST_MAP), *pair)
-    ids_before = values(warehouse.read(FORECASTS), "forecast_id")
+    ids_before = values(live_forecasts(warehouse), "forecast_id")
     with stopped_at(FORECAST_MAP):
         forecasting.settle_pending(warehouse)
     result = forecasting.settle_pending(warehouse)
@@ -246,9 +237,9 @@ def test_settling_adds_each_link_once(warehouse, given_snapshot):
     matches = values(result.where("NOT is_new"), *pair)
     assert values(links, *pair) == sorted({*links_before, *matches})
     assert links.select("map_id").distinct().count() == links.count()
-    forecasts = warehouse.read(FORECASTS)
+    forecasts = live_forecasts(warehouse)
     assert values(forecasts, "forecast_id") == ids_before
-    assert_same(forecasts.where("is_new"), FORECASTS.conform(result.where("is_new")))
+    assert_same(forecasts.where("is_new"), result.where("is_new").select(forecasts.columns))
 
 
 def test_a_merged_history_equals_a_fresh_one(spark, warehouse, awkward_snapshot):
@@ -269,7 +260,7 @@ def test_folding_the_store_loses_nothing(warehouse, awkward_snapshot):
     warehouse.adopt(awkward_snapshot)
     folded = maintenance.fold_forecast_store(warehouse)
     dropped = warehouse.read(maintenance.DROPPED_FORECASTS)
-    assert folded.count() + dropped.count() == warehouse.read(FORECASTS).count()
+    assert folded.count() + dropped.count() == live_forecasts(warehouse).count()
     used, unused = folded.where("NOT is_new"), warehouse.read(maintenance.UNUSED_LINKS)
     assert used.count() + unused.count() == warehouse.read(FORECAST_MAP).count()
 

@@ -18,7 +18,7 @@ from pathcast.sources.tables import (
     RESOLVER_ANSWERS,
     STAGED_ROWS,
 )
-from tests.support import assert_same, reopened, setting, stopped_at, store, values
+from tests.support import assert_same, leave, reopened, setting, stopped_at, store, values
 
 # Made up for the test, with its faults put in on purpose.
 DIRTY_FILE = '''\
@@ -45,17 +45,6 @@ ARCHIVED = [
 ]
 
 
-@pytest.fixture
-def drop(tmp_path):
-    return DropFolder(str(tmp_path / "drop"))
-
-
-def leave(drop, text, archive_id=1, dropped_at=1_704_200_000, name="tests.csv"):
-    folder = Path(drop.path, f"dropped_at={dropped_at}", f"archive_id={archive_id}")
-    folder.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_bytes(text.encode())
-
-
 def archived(warehouse):
     tests = as_tests(warehouse, warehouse.read(MEASUREMENTS))
     return values(tests, "measurement_id", "src_ip", "mkey", "measure")

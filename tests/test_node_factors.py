@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from pathcast.models.node_factors import fit_node_factors
 from pathcast.plans import training
 from pathcast.queries import models as queries
+from pathcast.sources.tables import MEASUREMENTS
 from tests.support import assert_same, checks, frame, ordered_series, store, values
 
 
@@ -39,6 +41,11 @@ def test_factors_equal_the_direct_solution(result, snapshot):
     assert_same(result, solved_directly(snapshot))
 
 
+def test_a_fit_that_has_not_converged_is_never_returned(spark, given_snapshot):
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_node_factors(MEASUREMENTS.snapshot(spark, given_snapshot), max_iterations=1)
+
+
 def test_an_empty_archive_has_no_factors(warehouse):
     assert training.train_node_factors(warehouse).isEmpty()
 

@@ -9,12 +9,17 @@ from pathcast.operators import archive, deliveries, frames, state
 from pathcast.operators.lookup import with_measurement
 from pathcast.operators.sets import ForecastSet, SetSeries
 from pathcast.plans.maintenance import compact
-from pathcast.plans.series import FRONTIERS, counted_series, index_frontiers, set_series
+from pathcast.plans.series import counted_series, index_frontiers, set_series
 from pathcast.queries.snapshot import open_snapshot, snapshot_readings
 from pathcast.sources.tables import DROP_LINES, MEASUREMENTS, STAGED_ROWS
 from pathcast.terms import PATH, Mode
 from tests.support import executed, frame, plan_of, setting, store
 
+FRONTIERS = (
+    "set_id bigint, src_id bigint, dst_id bigint, block int, frontier_id bigint,"
+    " frontier_time bigint, n_matched bigint"
+)
+
 
 @pytest.fixture
 def rows(spark, awkward_snapshot):
@@ -46,7 +51,7 @@ def stepped(spark, n_idle):
         "false AS is_new",
     )
     ends = [(0, 99), *((src_id, 20 * src_id + 19) for src_id in range(250, 250 + n_idle))]
-    index = frame(spark, FRONTIERS.ddl, [(1, src_id, 0, 0, end, end, 1) for src_id, end in ends])
+    index = frame(spark, FRONTIERS, [(1, src_id, 0, 0, end, end, 1) for src_id, end in ends])
     return SetSeries(measurements, None, None, [ForecastSet(1, "mean", 1, "0")], index)
 
 

@@ -34,6 +34,7 @@ STATEMENTS = {
     ingest.update_archive: ingest_sql.UPDATED_ARCHIVE,
     ingest.ingest_drop_files: ingest_sql.INGESTED_TESTS,
     ingest.read_archive_since: ingest_sql.LAST_WEEK_OF_MAIN_ARCHIVE,
+    ingest.lookup_host_measurements: ingest_sql.TESTS_OF_WATCHED_HOSTS,
     ingest.quarantine_drop_lines: ingest_sql.FAULTY_LINES,
     ingest.drop_file_load_log: ingest_sql.LOAD_LOG,
     ingest.conflicting_redeliveries: ingest_sql.CONFLICTING_DELIVERIES,
@@ -47,7 +48,10 @@ STATEMENTS = {
     forecasting.roll_catchup_only: forecasting_sql.FORECASTS_AFTER_IDLE_CATCHUP,
     forecasting.match_pending_forecasts: forecasting_sql.PENDING_MATCHES,
     forecasting.apply_named_models: forecasting_sql.PLUG_IN_FORECASTS,
+    forecasting.named_model_horizons: forecasting_sql.PLUG_IN_HORIZONS,
     forecasting.catchup_until_drained: forecasting_sql.DRAINED_BACKLOG,
+    forecasting.consecutive_runs: forecasting_sql.SECOND_CATCHUP_STEP,
+    forecasting.skip_backlog: forecasting_sql.RESTARTED_SERIES,
     forecasting.forecast_in_local_time: backfill_sql.LOCAL_TIME_BACKFILL,
     series.series_states: series_sql.SERIES_STATES,
     series.series_frontiers: series_sql.SERIES_FRONTIERS,
@@ -68,6 +72,7 @@ STATEMENTS = {
     reports.ranked_forecast_per_path: reports_sql.RANKED_OFFERS,
     reports.best_sources_per_destination: reports_sql.BEST_SOURCES,
     reports.best_hour_per_path: reports_sql.BEST_HOURS,
+    reports.best_relay_per_path: reports_sql.BEST_RELAYS,
     backfill.backfill_forecasts: backfill_sql.GROUP_BACKFILL,
     backfill.backfill_merge_new_rows: backfill_sql.BACKFILL_CHANGES,
     backfill.rebuild_at_hourly_cadence: backfill_sql.HOURLY_CADENCE,
@@ -92,6 +97,7 @@ STATEMENTS = {
     streams.stream_ingest: streams_sql.STREAMED_TESTS,
     streams.stream_dedup: streams_sql.FIRST_DELIVERIES,
     streams.stream_current_forecasts: streams_sql.NEWEST_HOURLY_FORECASTS,
+    streams.stream_overdue_forecasts: streams_sql.OVERDUE_FORECASTS,
     streams.stream_late_measurements: streams_sql.LABELLED_ARRIVALS,
     streams.stream_forecast_accuracy: streams_sql.DAILY_ERRORS,
 }

@@ -4,7 +4,7 @@ import pytest
 
 from pathcast.operators import groups
 from pathcast.operators.sets import ForecastSet, usable_sets
-from pathcast.plans import registry
+from pathcast.plans import forecast_store, registry
 from pathcast.sources import tables
 from tests.support import assert_same, frame, setting, stopped_at, store, values
 
@@ -40,14 +40,14 @@ def test_a_new_archive_does_not_inherit_orphaned_rows(spark, warehouse):
 def test_a_stopped_drop_is_finished_by_the_next(spark, warehouse, awkward_snapshot):
     warehouse.adopt(awkward_snapshot)
     requests = tables.REGISTRY_REQUESTS.snapshot(spark, awkward_snapshot)
-    forecasts, links = warehouse.read(tables.FORECASTS), warehouse.read(tables.FORECAST_MAP)
+    forecasts, links = warehouse.read(tables.FORECASTS), forecast_store.links(warehouse)
     with stopped_at(tables.FORECASTS):
         registry.drop_sets(warehouse, requests)
     assert registry.drop_sets(warehouse, requests) == [4, 9]
     assert registry.drop_sets(warehouse, requests) == []
     assert_same(warehouse.read(tables.FORECASTS), forecasts.where("set_id <> 4"))
     others = links.join(forecasts, "forecast_id", "left").where("set_id IS DISTINCT FROM 4")
-    assert_same(warehouse.read(tables.FORECAST_MAP), others.select(*links.columns))
+    assert_same(forecast_store.links(warehouse), others.select(*links.columns))
 
 
 def test_only_a_repeatable_function_of_the_time_is_a_clause(spark):

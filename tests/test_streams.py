@@ -135,15 +135,16 @@ def two_deliveries(spark, awkward_snapshot):
 
 def test_the_streamed_service_equals_hourly_runs(spark, awkward_snapshot, two_deliveries, tmp_path):
     streamed, scheduled = (open_snapshot(spark, awkward_snapshot) for _ in range(2))
-    drop = DropFolder(str(tmp_path))
+    drop, other_drop = (DropFolder(str(tmp_path / name)) for name in ("streamed", "scheduled"))
     for number, lines in enumerate(two_deliveries):
         drop.deliver(lines)
+        other_drop.deliver(lines)
         if number:
             with stopped_at(FORECAST_MAP):
                 intake.service_job(streamed, drop).drain()
             streamed = reopened(streamed)
         intake.service_job(streamed, drop).drain()
-        forecasting.hourly_run(scheduled, drop, f"batch-{number}")
+        forecasting.hourly_run(scheduled, other_drop, f"batch-{number}")
     for table in (STAGED_ROWS, NODES, MEASUREMENTS, FORECASTS, FORECAST_MAP):
         assert_same(streamed.read(table), scheduled.read(table))
 

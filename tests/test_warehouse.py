@@ -9,7 +9,7 @@ from pathcast.plans import journal
 from pathcast.plans.maintenance import compact
 from pathcast.session import in_utc, scratch_folder, shared_folder
 from pathcast.sources.files import Folder
-from pathcast.sources.tables import FORECASTS, Table
+from pathcast.sources.tables import FORECASTS, STAGED_ROWS, Table
 from pathcast.sources.warehouse import Warehouse
 from tests.support import Stopped, assert_same, frame, reopened, store, values
 
@@ -58,12 +58,12 @@ def test_replacing_partitions_leaves_the_others_alone(spark, warehouse):
 
 
 def test_a_snapshot_is_changed_only_in_the_warehouse(spark, warehouse, given_snapshot):
-    original = FORECASTS.snapshot(spark, given_snapshot)
+    original = STAGED_ROWS.snapshot(spark, given_snapshot)
     warehouse.adopt(given_snapshot)
-    warehouse.replace(FORECASTS, original.limit(0), partitions=[True])
-    assert_same(reopened(warehouse).read(FORECASTS), original.where("NOT is_new"))
-    assert_same(compact(warehouse, FORECASTS), original.where("NOT is_new"))
-    assert all(warehouse.root in file for file in warehouse.read(FORECASTS).inputFiles())
+    warehouse.replace(STAGED_ROWS, original.limit(0), partitions=[True])
+    assert_same(reopened(warehouse).read(STAGED_ROWS), original.where("NOT is_new"))
+    assert_same(compact(warehouse, STAGED_ROWS), original.where("NOT is_new"))
+    assert all(warehouse.root in file for file in warehouse.read(STAGED_ROWS).inputFiles())
     assert not original.where("is_new").isEmpty()
     with pytest.raises(ValueError, match="already holds"):
         warehouse.adopt(given_snapshot)
