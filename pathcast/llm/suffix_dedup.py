@@ -10,10 +10,12 @@ sorted, each with the bytes that lead up to it. Equal windows pick equal anchors
 3. Each bucket is sorted by multikey quicksort and compares its neighbours.
 4. The suffixes on both sides of each boundary are then compared in the same way. If a frequent
    passage leaves too many for one bucket, they are replaced by denser ones with longer heads.
+
+The same search finds shared runs of words, in texts whose words are replaced by codes of one width.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -24,12 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pathcast.llm.frames import document_key, join_evenly, with_findings
+from pathcast.llm.splitters import in_buckets
 from pathcast.llm.suffix_sort import find_repeats
-from pathcast.llm.texts import SCRAMBLE, merge_spans, per_document, utf8
-from pathcast.session import parallelism, stored
+from pathcast.llm.texts import SCRAMBLE, merge_spans, per_document, utf8, word_hashes
+from pathcast.session import parallelism, stored, stored_with, stores_result
 
 SPANS = "array<struct<start: int, end: int>>"
 WINDOWS_AT_ONCE = 1 << 18
+WORD_CODE = np.dtype("<u4")
 LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
@@ -41,34 +45,57 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_size: int = 25_
     fall inside a character. A task sorts about ``bucket_size`` suffixes, whatever the corpus holds.
 
     Null and short texts lose nothing, and null gives empty ``kept_bytes``. Repeated rows are copies
-    of each other. A null or reused ``doc_id`` makes no difference.
+    of each other. A null or reused ``doc_id`` makes no difference. A text may have up to 2 GB, and
+    needs about ten times its size in memory.
     """
-    if min_bytes < 1 or bucket_size < 16:
-        raise ValueError("min_bytes must be at least 1 and bucket_size at least 16")
-    head = math.ceil(min_bytes / 3)
-    texts = docs.select(document_key().alias("doc"), utf8().alias("data"))
-    find_anchors = per_document(
-        partial(_anchors, min_bytes, head),
-        f"anchors array<struct<start: int, anchor: int, end: int, head: long>>, spans {SPANS}",
-    )
-    anchored = stored(texts.select("doc", find_anchors("data").alias("own")).select("doc", "own.*"))
-    suffixes, count = _suffixes_with_shared_heads(texts, anchored)
-    spans = reduce(
-        DataFrame.union,
-        _repeated_spans(suffixes, count, min_bytes, head, bucket_size),
-        anchored.select("doc", F.inline("spans")),
-    )
     cut = per_document(_cut, f"removed_spans {SPANS}, kept_bytes binary")
 
     def outputs(found: Column) -> dict[str, Column]:
         result = cut(utf8(), found["start"], found["end"])
         return {name: result[name] for name in ("removed_spans", "kept_bytes")}
 
+    spans = _repeats(docs, bytes, min_bytes, bucket_size, within_texts=True)
     by_document = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")))
     return with_findings(docs, by_document, outputs)
 
 
-def _suffixes_with_shared_heads(texts: DataFrame, anchored: DataFrame) -> tuple[DataFrame, int]:
+def sharing_passages(docs: DataFrame, min_words: int = 51, bucket_size: int = 25_000) -> DataFrame:
+    """The distinct ``doc_id`` of the texts with a run of ``min_words`` words that another one has.
+
+    This finds passages of short words too, which ``remove_repeats`` leaves for their few bytes.
+    Words are split at ASCII white space and compared by 32-bit hashes. What a text only repeats of
+    itself does not count, and rows that agree in id and text are one document. Null has no words.
+    """
+    window = min_words * WORD_CODE.itemsize
+    spans = _repeats(docs, _word_codes, window, bucket_size, within_texts=False)
+    return spans.select("doc.doc_id").distinct()
+
+
+@stores_result
+def _repeats(
+    docs: DataFrame, coded: Callable[[bytes], bytes], window: int, bucket_size: int, within_texts: bool
+) -> DataFrame:
+    """``doc, start, end`` of the repeated strings of ``window`` bytes in the ``coded`` texts."""
+    if window < 1 or bucket_size < 16:
+        raise ValueError("a repeat needs a length of at least 1, and bucket_size must be at least 16")
+    head = math.ceil(window / 3)
+    texts = docs.select(document_key().alias("doc"), utf8().alias("data"))
+    find_anchors = per_document(
+        lambda data: _anchors(window, head, coded(data)),
+        f"anchors array<struct<start: int, anchor: int, end: int, head: long>>, spans {SPANS}",
+    )
+    anchored = stored(texts.select("doc", find_anchors("data").alias("own")).select("doc", "own.*"))
+    suffixes, count = _suffixes_with_shared_heads(texts, anchored, coded)
+    return reduce(
+        DataFrame.union,
+        _repeated_spans(suffixes, count, window, head, bucket_size, within_texts),
+        anchored.select("doc", F.inline("spans")).where(F.lit(within_texts)),
+    )
+
+
+def _suffixes_with_shared_heads(
+    texts: DataFrame, anchored: DataFrame, coded: Callable[[bytes], bytes]
+) -> tuple[DataFrame, int]:
     """``doc, anchor, lead, suffix`` wherever the head may occur twice, and their number."""
     anchors = anchored.select("doc", F.inline("anchors"))
     shared = stored(anchors.groupBy("head").count().where("count > 1"))
@@ -78,34 +105,35 @@ def _suffixes_with_shared_heads(texts: DataFrame, anchored: DataFrame) -> tuple[
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set(F.struct("start", "anchor", "end"))).alias("at"))
     )
-    cut_out = per_document(_cut_out, "array<struct<anchor: int, lead: binary, suffix: binary>>")
+    cut_out = per_document(
+        lambda data, *places: _cut_out(coded(data), *places),
+        "array<struct<anchor: int, lead: binary, suffix: binary>>",
+    )
     pieces = cut_out("data", "at.start", "at.anchor", "at.end")
     suffixes = texts.join(wanted, "doc").select("doc", pieces.alias("pieces"))
-    suffixes = stored(suffixes.select("doc", F.inline_outer("pieces")))
-    return suffixes, suffixes.count()
+    suffixes, totals = stored_with(suffixes.select("doc", F.inline_outer("pieces")), n="count(*)")
+    return suffixes, totals["n"]
 
 
 def _repeated_spans(
-    suffixes: DataFrame, count: int, window: int, head: int, bucket_size: int
+    suffixes: DataFrame, count: int, window: int, head: int, bucket_size: int, within_texts: bool
 ) -> Iterator[DataFrame]:
     """``doc, start, end`` of the repeats within buckets, then of those across their boundaries."""
     columns = suffixes.columns
     verdict = StructType.fromDDL("before long, after long, at_edge boolean")
     schema = StructType([*suffixes.schema, *verdict])
+    owner = F.monotonically_increasing_id() if within_texts else F.xxhash64("doc")
     buckets = max(math.ceil(count / bucket_size), parallelism(suffixes.sparkSession))
     while count:
-        if buckets > 1:
-            dealt = suffixes.repartitionByRange(buckets, "suffix", "doc", "anchor")
-        else:
-            dealt = suffixes.repartition(1)
-        compared = stored(dealt.mapInArrow(partial(_compare_bucket, window, head), schema))
+        dealt = in_buckets(suffixes, count, buckets, window).withColumn("owner", owner)
+        compared = dealt.mapInArrow(partial(_compare_bucket, window, head), schema)
+        compared, totals = stored_with(compared, n_at_edges="count_if(at_edge)")
         yield compared.where("after > 0").selectExpr(
             "doc", "int(anchor - before) AS start", "int(anchor + after) AS end"
         )
         if buckets == 1:
             return
-        suffixes = compared.where("at_edge").select(columns)
-        count = suffixes.count()
+        suffixes, count = compared.where("at_edge").select(columns), totals["n_at_edges"]
         if count > bucket_size and head < window:
             stride = math.ceil((window - head + 1) / 4)
             suffixes, head = _denser(suffixes, window, stride), window - stride + 1
@@ -136,7 +164,8 @@ def _compare_bucket(
     if not (batches := list(batches)):
         return
     bucket = pa.Table.from_batches(batches)
-    repeats = find_repeats(bucket["suffix"].to_pylist(), bucket["lead"].to_pylist(), window, head)
+    strings = bucket["suffix"].to_pylist(), bucket["lead"].to_pylist()
+    repeats = find_repeats(*strings, bucket["owner"].to_numpy(), window, head)
     edges = pa.array(np.arange(len(bucket)), mask=~repeats.at_edge)
     columns = {name: bucket[name] for name in ("doc", "anchor")}
     columns |= {name: bucket[name].take(edges) for name in ("lead", "suffix")}
@@ -144,6 +173,10 @@ def _compare_bucket(
     yield from compared.filter(repeats.at_edge | (repeats.after > 0)).to_batches()
 
 
+def _word_codes(data: bytes) -> bytes:
+    return word_hashes(data.split()).astype(WORD_CODE).tobytes()
+
+
 def _anchors(window: int, head: int, data: bytes) -> tuple[list, list]:
     """Each anchor with the extent of the windows that pick it, and the hash of its head.
 

@@ -10,8 +10,8 @@ TOKEN_BYTES = 8
 class Repeats(NamedTuple):
     """Per suffix, how far its repeated windows reach before and after its start.
 
-    ``after`` is 0 if none is repeated. ``at_edge`` marks one copy of every suffix that shares its
-    head with the bucket's first or last, and so may have partners in another bucket.
+    ``after`` is 0 if none is repeated. ``at_edge`` marks every suffix that shares its head with the
+    bucket's first or last, and so may have partners in another bucket; of copies, those of two owners.
     """
 
     before: np.ndarray
@@ -19,12 +19,15 @@ class Repeats(NamedTuple):
     at_edge: np.ndarray
 
 
-def find_repeats(suffixes: list[bytes], leads: list[bytes], window: int, head: int) -> Repeats:
+def find_repeats(
+    suffixes: list[bytes], leads: list[bytes], owners: np.ndarray, window: int, head: int
+) -> Repeats:
     """Compare all ``window``-byte strings of each ``lead + suffix`` at equal offsets.
 
     Every such string holds the suffix's first ``head`` bytes. Two strings that start ``offset``
     bytes before their suffixes are equal if the suffixes agree on ``window - offset`` bytes and
     the leads on their last ``offset``. Each of these is a stretch of neighbours in a sorted order.
+    A string is repeated if its occurrences have at least two different ``owners``.
     """
     lowest = window - np.array([len(suffix) for suffix in suffixes])
     highest = np.array([len(lead) for lead in leads])
@@ -39,20 +42,24 @@ def find_repeats(suffixes: list[bytes], leads: list[bytes], window: int, head: i
     shared_after = shared_with_previous(forward, distinct)
     lead_order = multikey_quicksort(backward)
     shared_before, lead_rank = shared_with_previous(backward, lead_order), np.argsort(lead_order)
-    has_copy = np.bincount(copy_of) > 1
+    by_owner = order[np.lexsort((owners[order], copy_of))]
+    outer_copies = by_owner[is_new], by_owner[np.append(is_new[1:], True)]
+    owner = owners[outer_copies[0]]
+    has_copy = owner != owners[outer_copies[1]]
     before, after = np.where(has_copy, highest, 0), np.where(has_copy, window - lowest, 0)
     for offset in range(lowest.min(), highest.max() + 1):
         active = np.flatnonzero((lowest <= offset) & (offset <= highest))
         ends = np.cumsum(shared_after < window - offset)[active]
         beginnings = np.cumsum(shared_before < offset)[lead_rank[active]]
-        _, string, count = np.unique(ends << 32 | beginnings, False, True, True)
-        repeated = active[count[string] > 1]
+        _, first, string = np.unique(ends << 32 | beginnings, True, True)
+        other_owner = has_copy[active] | (owner[active] != owner[active[first]][string])
+        repeated = active[np.bincount(string, other_owner)[string] > 0]
         before[repeated] = np.maximum(before[repeated], offset)
         after[repeated] = np.maximum(after[repeated], window - offset)
 
     heads = np.cumsum(shared_after < head)
     at_edge = np.zeros(len(order), bool)
-    at_edge[distinct] = (heads == heads[0]) | (heads == heads[-1])
+    at_edge[np.stack(outer_copies)] = (heads == heads[0]) | (heads == heads[-1])
     place = copy_of[np.argsort(order)]
     return Repeats(before[place], after[place], at_edge)
 

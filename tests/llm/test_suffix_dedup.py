@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pathcast.llm.suffix_dedup import remove_repeats
+from pathcast.llm import splitters
+from pathcast.llm.suffix_dedup import remove_repeats, sharing_passages
 from pathcast.llm.suffix_sort import multikey_quicksort
 from tests.llm.corpus import ODD_ROWS, documents, outputs, prose
 
@@ -61,5 +62,29 @@ def test_frequent_passages_and_copies_across_many_bucket_boundaries(spark, tiny_
     assert outputs(result, "removed_spans", "kept_bytes") == Counter(without_repeats(rows, width))
 
 
+def test_splitters_cut_ranges_again_and_even_through_copies(spark, monkeypatch):
+    monkeypatch.setattr(splitters, "FAN_OUT", 4)
+    suffix = "binary(IF(id % 3 = 0, 'copy', md5(string(id)))) AS suffix"
+    rows = spark.range(12_000).selectExpr("id AS doc", "0 AS anchor", suffix)
+    dealt = splitters.in_buckets(rows, 12_000, buckets=12, width=32)
+    buckets = dealt.selectExpr("suffix", "spark_partition_id() AS n").toPandas().groupby("n")["suffix"]
+    assert (len(buckets), buckets.size().sum()) == (12, 12_000) and buckets.size().max() < 1700
+    assert all(high <= low for high, low in zip(buckets.max(), buckets.min()[1:]))
+
+
+def test_shared_runs_of_words_equal_a_comparison_of_all_runs(spark):
+    chance, holders = random.Random(2), {}
+    rows = [(n, " ".join(chance.choices("abc", k=chance.randrange(30)))) for n in range(300)]
+    rows += [(400, f"{prose(0, 20)}\n" * 3), (401, prose(1, 10)), (402, f" {prose(1, 10)}\tmore")]
+    rows += [(403, f"{prose(2, 9)} x"), (404, f"{prose(2, 9)} y"), *ODD_ROWS]
+    for row in rows:
+        words = (row[1] or "").encode().split()
+        for start in range(len(words) - 9):
+            holders.setdefault(tuple(words[start : start + 10]), set()).add(row)
+    expected = {doc_id for shared in holders.values() if len(shared) > 1 for doc_id, _ in shared}
+    found = {row.doc_id for row in sharing_passages(documents(spark, rows), 10, 100).collect()}
+    assert found == expected > {401, 402} == found & {*range(400, 1000)}
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
