@@ -9,6 +9,7 @@ import numpy as np
 
 GRAPH_DEGREE = 24
 ROWS_AT_ONCE = 1024
+PAIRS_AT_ONCE = 1 << 16
 REFINEMENTS = 4
 
 
@@ -101,27 +102,46 @@ def assign(
     return np.nonzero(chosen)[0], lists[chosen]
 
 
+def boundary_ratio(sample: np.ndarray, cells: Cells, share: float) -> float:
+    """The ratio under which ``share`` of the vectors have a second centroid near enough for a copy."""
+    distance = cells.nearest(sample, 2)[1]
+    ratio = np.quantile(distance[:, -1] / distance[:, 0], share, method="lower")
+    return float(ratio) if np.isfinite(ratio) else 1.0
+
+
 def select_lists(
-    query: np.ndarray, centroids: np.ndarray, graph: np.ndarray, ratio: float, fewest: int
-) -> np.ndarray:
-    """Walk the graph for the ``fewest`` nearest centroids, and all within ``ratio`` of their last.
+    queries: np.ndarray, centroids: np.ndarray, graph: np.ndarray, ratio: float, fewest: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query's row and a list to read, nearest first, from a walk of the graph.
+
+    A query reads its ``fewest`` nearest centroids, and all within ``ratio`` of the last of these. The
+    very nearest would be a poor yardstick. A query may happen to lie almost on it, and a ratio wide
+    enough for that query would make all others read nearly every list.
 
-    The very nearest would be a poor yardstick. A query may happen to lie almost on it, and a ratio
-    wide enough for that query would make all others read nearly every list.
+    All queries walk together. A pair of a query and a centroid is one number, and only the pairs
+    that a walk reaches take any memory.
     """
-    distance = np.full(len(centroids), np.inf)
-    expanded = np.zeros(len(centroids), bool)
-    reached, beam = np.array([0]), np.array([], np.int64)
-    while reached.size:
-        distance[reached] = _distance(centroids[reached] @ query)
-        beam = np.concatenate([beam, reached])
-        beam = beam[np.argsort(distance[beam], kind="stable")]
-        wanted = np.count_nonzero(distance[beam] <= ratio * distance[beam[:fewest][-1]])
-        beam = beam[: wanted + GRAPH_DEGREE]
-        reached = np.unique(graph[beam[~expanded[beam]]])
-        reached = reached[np.isinf(distance[reached])]
-        expanded[beam] = True
-    return beam[:wanted]
+    count, rows = len(centroids), np.arange(len(queries))
+    seen = reached = rows * count
+    beam, distance = seen[:0], np.empty(0)
+    while True:
+        cosines = [
+            np.einsum("ij,ij->i", queries[pairs // count], centroids[pairs % count])
+            for pairs in np.split(reached, range(PAIRS_AT_ONCE, len(reached), PAIRS_AT_ONCE))
+        ]
+        n_expanded = len(beam)
+        beam, distance = np.append(beam, reached), np.append(distance, _distance(np.hstack(cosines)))
+        order = np.lexsort((distance, beam // count))
+        row = beam[order] // count
+        first, sizes = np.searchsorted(row, rows), np.bincount(row)
+        yardstick = distance[order[first + np.minimum(sizes, fewest) - 1]]
+        is_wanted = distance[order] <= ratio * yardstick[row]
+        stays = np.arange(len(row)) - first[row] < np.bincount(row, is_wanted)[row] + GRAPH_DEGREE
+        asking, centroid = np.divmod(beam[order[stays & (order >= n_expanded)]], count)
+        reached = np.setdiff1d(asking[:, None] * count + graph[centroid], seen)
+        if not reached.size:
+            return np.divmod(beam[order[is_wanted]], count)
+        beam, distance, seen = beam[order[stays]], distance[order[stays]], np.append(seen, reached)
 
 
 def _positions_by_value(values: np.ndarray) -> list[np.ndarray]:

@@ -6,15 +6,15 @@ of the nearest few's distance. The ratio is tuned against brute force. Long list
 are cut into tiles, so a task's memory is bounded even if most vectors are equal.
 
 Tables have ``vec_id`` and ``embedding``. Rows take no part if their id is null, or their vector is
-null, zero, holds a null or non-finite component, or lacks the index's number of components, which
-is the most common one. Rows that share an id count once, with the smallest of their vectors.
+null, zero or holds a null or non-finite component. Rows that share an id count once, with the
+smallest of their vectors. Only vectors of one length have a cosine, so each length has its own index.
 """
 
 import bisect
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,13 +23,22 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathcast.llm.centroids import Cells, assign, balanced_centroids, neighbour_graph, select_lists
+from pathcast.llm.centroids import (
+    Cells,
+    assign,
+    balanced_centroids,
+    boundary_ratio,
+    neighbour_graph,
+    select_lists,
+)
 from pathcast.llm.frames import bounded_sample
-from pathcast.session import stored
+from pathcast.session import stored, stored_with
 
 PAIRS = "query_id long, vec_id long, score double"
 TILE = ["list_id", "shard", "block"]
 SAMPLES_PER_LIST = 8
+QUERIES_AT_ONCE = 64
+MAX_LENGTHS = 100
 # The distance ratios among which tuning bisects. The last one reads every list.
 RATIOS = (*(1 + 0.002 * 1.03**step for step in range(255)), math.inf)
 
@@ -41,14 +50,23 @@ class Routing(NamedTuple):
     centroids: np.ndarray
     graph: np.ndarray
 
-    def lists_for(self, direction: np.ndarray, ratio: float, k: int) -> np.ndarray:
-        """Every list is the nearest of some row, so ``k + 1`` lists hold enough candidates."""
-        return self.list_ids[select_lists(direction, self.centroids, self.graph, ratio, k + 1)]
+    def lists_for(self, queries: pa.Table, ratio: float, k: int) -> Iterator[pa.Table]:
+        """Each query once for every ``list_id`` that it reads.
+
+        Every list is the nearest of some row, so ``k + 1`` lists hold enough candidates.
+        """
+        for first in range(0, len(queries), QUERIES_AT_ONCE):
+            some = queries.slice(first, QUERIES_AT_ONCE)
+            rows, lists = select_lists(_directions(some), self.centroids, self.graph, ratio, k + 1)
+            yield some.take(rows).append_column("list_id", pa.array(self.list_ids[lists]))
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """The indexed ``vectors``, their ``postings`` by ``list_id``, and the ``Routing`` to those."""
+    """The indexed ``vectors``, their ``postings`` by ``list_id``, and the ``Routing`` to those.
+
+    Broadcasts hold plain tuples, because a task cannot unpickle this package's classes from them.
+    """
 
     vectors: DataFrame
     postings: DataFrame
@@ -63,9 +81,7 @@ class NeighbourIndex:
         """
         if ratio < 1:
             raise ValueError("ratio must be at least 1")
-        queries = _usable(queries, self.dimension)
-        probe = partial(_probes, self.routing, ratio, k)
-        probes = stored(queries.mapInArrow(probe, f"{queries.schema.toDDL()}, list_id long"))
+        probes = stored(self._probes(queries, k, ratio))
         # Both counts have one row per centroid at most.
         shards, blocks = (
             rows.groupBy("list_id").agg(F.ceil(F.count("*") / tile_rows).alias(f"{part}s"))
@@ -101,69 +117,117 @@ class NeighbourIndex:
     def tune(
         self, queries: DataFrame, k: int, recall: float = 0.97, sample_size: int = 256
     ) -> tuple[float, float]:
-        """The smallest of ``RATIOS`` that reaches ``recall``, and the recall measured with it.
+        """The smallest of ``RATIOS`` that reaches ``recall``, and its recall on other queries.
 
-        Up to ``sample_size`` of the queries are answered by brute force over all rows for this.
+        Two samples of up to ``sample_size`` queries are answered by brute force over all rows. The
+        first, filled up with indexed rows, sets the ratio. The second only measures it.
         """
-        sample = bounded_sample(_usable(queries, self.dimension), sample_size, "vec_id").toArrow()
-        truth = (
-            self.postings.join(F.broadcast(self.exact_search(sample, k)), "vec_id")
-            .groupBy("query_id", "vec_id")
-            .agg(F.collect_list("list_id"))
-            .collect()
+        asked = bounded_sample(_usable(queries, self.dimension), 2 * sample_size, "vec_id").toArrow()
+        others = self.vectors.where(~F.col("vec_id").isin(asked["vec_id"].to_pylist()))
+        sample = pa.concat_tables(
+            [asked, bounded_sample(others, sample_size, "vec_id").toArrow()], promote_options="permissive"
         )
-        if not truth:
-            return RATIOS[0], 1.0
-        directions = dict(zip(sample["vec_id"].to_pylist(), _directions(sample)))
+        held_out = sample.slice(0, (len(asked) + 1) // 2)
+        tuning = sample.slice(len(held_out), sample_size)
+        exact = self.exact_search(pa.concat_tables([held_out, tuning]), k)
+        homes = self.postings.join(F.broadcast(exact), "vec_id").drop("embedding").toArrow()
+
+        def recall_of(some: pa.Table, ratio: float) -> float:
+            wanted = homes.join(some.select(["vec_id"]), "query_id", "vec_id", "left semi")
+            if not len(wanted):
+                return 1.0
+            read = pa.concat_tables(Routing(*self.routing.value).lists_for(some, ratio, k))
+            read = read.select(["vec_id", "list_id"])
+            found = wanted.join(read, ["query_id", "list_id"], read.column_names, "left semi")
+            return _count_pairs(found) / _count_pairs(wanted)
+
+        place = bisect.bisect_left(RATIOS, recall, hi=len(RATIOS) - 1, key=partial(recall_of, tuning))
+        return RATIOS[place], recall_of(held_out, RATIOS[place])
+
+    def cost(self, queries: DataFrame, k: int, ratio: float) -> float:
+        """The comparisons of a ``search`` as a share of brute force's, counting every centroid."""
+        lengths = self.postings.groupBy("list_id").count()
+        read = self._probes(queries, k, ratio).join(lengths, "list_id")
+        per_query = read.selectExpr("try_divide(sum(count), count(DISTINCT vec_id))").first()[0]
+        if per_query is None:
+            return 0.0
+        return (per_query + len(Routing(*self.routing.value).centroids)) / self.vectors.count()
+
+    def _probes(self, queries: DataFrame, k: int, ratio: float) -> DataFrame:
+        queries, routing = _usable(queries, self.dimension), self.routing
+
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for probes in Routing(*routing.value).lists_for(pa.table(batch), ratio, k):
+                    yield from probes.to_batches()
 
-        def recall_with(ratio: float) -> float:
-            read = {
-                query_id: set(self.routing.value.lists_for(direction, ratio, k).tolist())
-                for query_id, direction in directions.items()
-            }
-            return sum(not read[query].isdisjoint(lists) for query, _, lists in truth) / len(truth)
+        return queries.mapInArrow(probe, f"{queries.schema.toDDL()}, list_id long")
 
-        ratio = RATIOS[bisect.bisect_left(RATIOS, recall, hi=len(RATIOS) - 1, key=recall_with)]
-        return ratio, recall_with(ratio)
+
+def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Build, tune and ``search`` an index for every length that the vectors of ``queries`` have.
+
+    ``sample_recall`` is the recall of a row's index on queries that did not tune it. More than
+    ``MAX_LENGTHS`` different lengths are an error.
+    """
+    lengths = _usable_rows(queries).select(F.size("embedding")).distinct().take(MAX_LENGTHS + 1)
+    if len(lengths) > MAX_LENGTHS:
+        raise ValueError(f"the queries have vectors of more than {MAX_LENGTHS} lengths")
+
+    def of_length(length: int) -> DataFrame:
+        index = build_index(embeddings.where(F.size("embedding") == length))
+        ratio, recall = index.tune(queries, k)
+        return index.search(queries, k, ratio).withColumn("sample_recall", F.lit(recall))
+
+    return reduce(DataFrame.union, (of_length(length) for (length,) in lengths or [(0,)]))
 
 
 def build_index(
     embeddings: DataFrame,
-    list_size: int = 128,
+    list_size: int | None = None,
     replicas: int = 4,
-    boundary_ratio: float = 1.1,
+    boundary_share: float = 0.1,
     sample_size: int = 32_768,
     centroid_bytes: int = 64 << 20,
 ) -> NeighbourIndex:
     """Index every usable row, with centroids fitted on bounded samples of them.
 
-    There is a list for about every ``list_size`` rows, until the centroids fill ``centroid_bytes``;
-    beyond that the lists grow longer. Coarse cells are fitted on at most ``sample_size`` rows.
-    Tasks then split the cells that are too full, each on at most as many of the cell's own rows.
+    There is a list for about every ``list_size`` rows, by default half the square root of their
+    number, until the centroids fill ``centroid_bytes``; beyond that the lists grow longer. Coarse
+    cells are fitted on at most ``sample_size`` rows. Tasks then split the cells that are too full,
+    each on at most as many of the cell's own rows.
 
-    A vector is stored in up to ``replicas`` lists whose centroids are within ``boundary_ratio`` of
-    its nearest. An empty table gives an index in which nothing is found.
+    The ``boundary_share`` of the vectors that lie nearest to a boundary are stored in up to
+    ``replicas`` lists. Copies of more would cost a query more reads than they save it. An empty table
+    gives an index in which nothing is found, and vectors of different lengths are an error.
     """
     context = embeddings.sparkSession.sparkContext
-    sizes = _usable_rows(embeddings).select(F.mode(F.size("embedding"), deterministic=True))
-    dimension = sizes.first()[0] or 0
-    vectors = stored(_usable(embeddings, dimension))
-    sample = bounded_sample(vectors, sample_size, "vec_id").toArrow()
-    if not len(sample):
+    vectors, totals = stored_with(
+        _one_per_id(_usable_rows(embeddings)),
+        n_rows="count(*)",
+        shortest="nvl(min(size(embedding)), 0)",
+        longest="nvl(max(size(embedding)), 0)",
+    )
+    n_rows, dimension, longest = totals.values()
+    if dimension != longest:
+        raise ValueError(f"one index cannot hold vectors of {dimension} and of {longest} components")
+    if not n_rows:
         postings = vectors.selectExpr("*", "0L AS list_id")
         return NeighbourIndex(vectors, postings, context.broadcast(None), dimension)
 
-    n_rows = vectors.count()
+    sample = bounded_sample(vectors, sample_size, "vec_id").toArrow()
+    list_size = list_size or max(math.sqrt(n_rows) / 2, SAMPLES_PER_LIST)
     n_lists = min(n_rows / list_size, centroid_bytes / (8 * dimension))
     n_cells = math.ceil(min(n_lists, len(sample) / SAMPLES_PER_LIST))
     draw = F.pmod(F.xxhash64(F.lit("split"), "vec_id"), F.lit(n_rows))
     wider_sample = vectors.where(draw < n_lists * SAMPLES_PER_LIST)
     cells = _split(balanced_centroids(_directions(sample), n_cells), wider_sample, sample_size)
-    postings = stored(_posted(vectors, cells, replicas, boundary_ratio))
+    ratio = boundary_ratio(_directions(sample), cells, boundary_share)
+    postings = stored(_posted(vectors, cells, replicas, ratio))
     in_use = postings.where("is_nearest").select("list_id").distinct().toArrow()
     list_ids = np.sort(in_use["list_id"].to_numpy())
     cells = cells.only(list_ids)
-    routing = context.broadcast(Routing(list_ids, cells.centroids, neighbour_graph(cells)))
+    routing = context.broadcast((list_ids, cells.centroids, neighbour_graph(cells)))
     return NeighbourIndex(vectors, postings.drop("is_nearest"), routing, dimension)
 
 
@@ -190,7 +254,8 @@ def _split(centres: np.ndarray, sample: DataFrame, most_per_cell: int) -> Cells:
 
 def _posted(vectors: DataFrame, cells: Cells, replicas: int = 1, ratio: float = 1.0) -> DataFrame:
     """A copy of each row for every ``list_id`` that it goes to, the first marked ``is_nearest``."""
-    post = partial(_postings, vectors.sparkSession.sparkContext.broadcast(cells), replicas, ratio)
+    shared = vectors.sparkSession.sparkContext.broadcast(tuple(cells))
+    post = partial(_postings, shared, replicas, ratio)
     return vectors.mapInArrow(post, f"{vectors.schema.toDDL()}, list_id long, is_nearest boolean")
 
 
@@ -201,8 +266,15 @@ def _usable_rows(rows: DataFrame) -> DataFrame:
 
 
 def _usable(rows: DataFrame, dimension: int) -> DataFrame:
-    fitting = _usable_rows(rows).where(F.size("embedding") == dimension)
-    return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return _one_per_id(_usable_rows(rows).where(F.size("embedding") == dimension))
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
+def _count_pairs(pairs: pa.Table) -> int:
+    return len(pairs.group_by(["query_id", "vec_id"]).aggregate([]))
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
@@ -232,20 +304,11 @@ def _postings(
     cells: Broadcast, replicas: int, ratio: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, lists = assign(_directions(pa.table(batch)), cells.value, replicas, ratio)
+        rows, lists = assign(_directions(pa.table(batch)), Cells(*cells.value), replicas, ratio)
         posted = batch.take(rows).append_column("list_id", pa.array(lists))
         yield posted.append_column("is_nearest", pa.array(np.diff(rows, prepend=-1) > 0))
 
 
-def _probes(
-    routing: Broadcast, ratio: float, k: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, direction in enumerate(_directions(pa.table(batch))):
-            lists = routing.value.lists_for(direction, ratio, k)
-            yield batch.take(np.full(len(lists), row)).append_column("list_id", pa.array(lists))
-
-
 def _best_pairs(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
     """Each query's ``k`` best candidates, and any that rounding could place among them."""
     if not (len(queries) and len(candidates)):

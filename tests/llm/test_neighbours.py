@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from pathcast.llm import centroids
-from pathcast.llm.neighbours import build_index
+from pathcast.llm.neighbours import Routing, build_index, nearest_neighbours
 from tests.support import frame, values
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>, list_id string, score string"
@@ -37,10 +37,12 @@ def test_lists_are_balanced_and_the_graph_prunes_most_of_them():
     assert copies.min() == 1 < copies.max() <= 4
 
     graph = centroids.neighbour_graph(centroids.Cells.of(fitted))
-    selected = [centroids.select_lists(vector, fitted, graph, 1.3, 2) for vector in vectors[:200]]
-    assert np.mean([lists[0] for lists in selected] == own_list[:200]) > 0.98
-    assert np.mean([len(lists) for lists in selected]) < 20
-    assert len(centroids.select_lists(vectors[0], fitted, graph, math.inf, 2)) == len(fitted)
+    rows, lists = centroids.select_lists(vectors[:200], fitted, graph, 1.3, 2)
+    assert np.mean(lists[np.searchsorted(rows, range(200))] == own_list[:200]) > 0.98
+    assert len(lists) / 200 < 20
+    alone = centroids.select_lists(vectors[7:8], fitted, graph, 1.3, 2)[1]
+    assert alone.tolist() == lists[rows == 7].tolist()
+    assert len(centroids.select_lists(vectors[:1], fitted, graph, math.inf, 2)[1]) == len(fitted)
 
 
 def test_a_query_on_a_centroid_reads_as_widely_as_any_other():
@@ -49,7 +51,7 @@ def test_a_query_on_a_centroid_reads_as_widely_as_any_other():
     fitted = centroids.balanced_centroids(vectors, 200)
     graph = centroids.neighbour_graph(centroids.Cells.of(fitted))
     on_centroids, elsewhere = (
-        np.mean([len(centroids.select_lists(query, fitted, graph, 1.1, 6)) for query in queries])
+        len(centroids.select_lists(queries, fitted, graph, 1.1, 6)[1]) / len(queries)
         for queries in (fitted, vectors[:200])
     )
     assert 12 < on_centroids == pytest.approx(elsewhere, rel=0.5)
@@ -65,6 +67,25 @@ def test_recall_holds_for_queries_that_tuning_has_not_seen(spark, sample_size):
     found = values(index.search(unseen, 5, ratio), "query_id", "vec_id")
     exact = {(row[0], row[2]) for row in exact_neighbours(vectors, range(0, 3000, 50))}
     assert len(found) == len(exact) and len(exact & set(found)) >= 0.9 * len(exact)
+    assert index.cost(unseen, 5, ratio) < 0.2
+
+
+def test_even_uniform_vectors_take_fewer_comparisons_than_brute_force(spark, given_snapshot):
+    embeddings = spark.read.parquet(given_snapshot.replace("sf0.001", "sf0.1/embeddings.parquet"))
+    index, queries = build_index(embeddings), embeddings.where("vec_id % 50 = 0")
+    ratio, held_out_recall = index.tune(queries, k=5)
+    assert held_out_recall >= 0.9 and index.cost(queries, 5, ratio) < 0.85
+    assert 1 < index.postings.count() / index.vectors.count() < 1.25
+
+
+def test_vectors_of_each_length_are_searched_among_themselves(spark):
+    short = dict(enumerate(clustered(3)[:, :2].tolist()))
+    long = dict(enumerate(clustered(8)[:, :3].tolist(), 10))
+    embeddings = frame(spark, EMBEDDINGS, (short | long).items())
+    found = nearest_neighbours(embeddings, embeddings, 5).drop("sample_recall")
+    assert values(found, "*") == [*exact_neighbours(short, short), *exact_neighbours(long, long)]
+    with pytest.raises(ValueError, match="of 2 and of 3 components"):
+        build_index(embeddings)
 
 
 def test_lists_outnumber_what_one_sample_could_fit_until_memory_is_full(spark):
@@ -75,13 +96,13 @@ def test_lists_outnumber_what_one_sample_could_fit_until_memory_is_full(spark):
     assert len(lengths) > 350 and max(lengths) < 4 * 20
 
     bounded = build_index(embeddings, list_size=20, sample_size=256, centroid_bytes=12_000)
-    assert 6000 < bounded.routing.value.centroids.nbytes <= 12_000
+    assert 6000 < Routing(*bounded.routing.value).centroids.nbytes <= 12_000
 
 
 def test_ties_a_dominant_vector_and_unusable_rows(spark):
     vectors = dict(enumerate(clustered(60)[:, :3].tolist()))
     vectors |= {n: [1.0, 2.0, 3.0] for n in range(60, 120)} | {-1: [1e300, 0.0, 1e300]}
-    unusable = [None, [], [0.0] * 3, [1.0, None, 1.0], [math.nan] * 3, [1, -math.inf, 1], [1, 2]]
+    unusable = [None, [], [0.0] * 3, [1.0, None, 1.0], [math.nan] * 3, [1, -math.inf, 1]]
     rows = [*vectors.items(), *enumerate(unusable, 200), (None, vectors[0]), (5, vectors[5])]
     embeddings = frame(spark, EMBEDDINGS, rows)
     found = build_index(embeddings, list_size=16).search(embeddings, 5, math.inf, tile_rows=25)
