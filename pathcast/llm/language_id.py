@@ -21,9 +21,12 @@ from pathcast.llm.texts import ranges, shards
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
-# The parse starts anew after so many bytes, which lets all blocks of a batch advance together.
-BLOCK_BYTES = 256
+# Texts are cut into blocks that advance together; see ``Parser.count_phrases``.
+BLOCK_BYTES, GUESS_BYTES = 256, 40
 BLOCKS_AT_ONCE = 4096
+PARALLEL_PASSES = 4
+# A task keeps the tables of as many languages as fit in here, and rebuilds the others per batch.
+TABLE_BYTES = 256 << 20
 SHARD_BYTES = 4 << 20
 SPACE, PADDING = ord(" "), 0
 LETTERS = bytes(b if b > 127 or chr(b) in string.ascii_lowercase else SPACE for b in range(256))
@@ -36,21 +39,24 @@ class LanguageModel:
 
     automata: pa.Table
 
-    def predict(self, docs: DataFrame) -> DataFrame:
-        """Add ``lang_pred`` and its ``score`` from each whole ``text`` and nothing else.
+    def predict(self, docs: DataFrame, score: str = "score") -> DataFrame:
+        """Add ``lang_pred``, and its score under the name ``score``, from each whole ``text`` alone.
 
-        The score is the winner's share of the likelihood, ``2 ** -bits``, of all languages. Ties
-        go to the first name. A text that is null or has no letter gets ``und`` and 0, as does
-        every text if nothing was learned. Repeated rows get equal results.
+        The score is the winner's share of all languages' likelihood per byte, ``2 ** -(bits per
+        byte)``. Ties go to the first name. A text that is null or has no letter gets ``und`` and 0,
+        as does every text if nothing was learned. Repeated rows get equal results. A text needs
+        about eight times its size in memory.
         """
         automata = docs.sparkSession.sparkContext.broadcast(self.automata)
 
         @F.arrow_udf("lang_pred string, score double")
-        def identify(texts: pa.Array) -> pa.Array:
-            return _identify(automata.value, texts)
+        def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            parsers = {}
+            for texts in batches:
+                yield _identify(automata.value, parsers, texts)
 
         best = identify(F.when(_has_letter(), F.make_valid_utf8("text")).otherwise(""))
-        return docs.withColumns({"lang_pred": best["lang_pred"], "score": best["score"]})
+        return docs.withColumns({"lang_pred": best["lang_pred"], score: best["score"]})
 
 
 def fit_languages(
@@ -113,31 +119,66 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     return moves
 
 
-def count_phrases(automaton: dict, blocks: np.ndarray) -> np.ndarray:
-    """The number of greedy longest-match phrases in each row of padded ``blocks``."""
-    state, successor = (np.frombuffer(automaton[name], np.int32) for name in ("state", "successor"))
-    alphabet, symbol = np.unique(np.frombuffer(automaton["symbol"], np.uint8), return_inverse=True)
-    unknown, padding, width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
-    column = np.full(256, unknown, np.uint8)
-    column[alphabet], column[PADDING] = np.arange(len(alphabet)), padding
-
-    # An entry is twice the offset of the next state's row, plus 1 if the byte opens a new phrase.
-    # The last state, which follows an unknown byte, has no transition.
-    stuck = successor.max() + 1
-    restart = np.full(width, stuck, np.int32)
-    restart[symbol[state == 0]] = successor[state == 0]
-    table = np.tile(2 * width * restart + 1, (stuck + 1, 1))
-    table[state, symbol] = 2 * width * successor
-    table[:, padding] = 0
-
-    phrases = np.zeros(len(blocks), np.int32)
-    for first in range(0, len(blocks), BLOCKS_AT_ONCE):
-        counted = phrases[first : first + BLOCKS_AT_ONCE]
-        entry = np.full(len(counted), 2 * width * stuck, np.int32)
-        for symbols in np.ascontiguousarray(column[blocks[first : first + BLOCKS_AT_ONCE]].T):
-            entry = table.take((entry >> 1) + symbols)
-            counted += entry & 1
-    return phrases
+class Parser:
+    """One language's automaton as a dense table, which starts a new phrase wherever it is stuck."""
+
+    def __init__(self, automaton: dict):
+        state, successor = (np.frombuffer(automaton[n], np.int32) for n in ("state", "successor"))
+        alphabet, symbol = np.unique(np.frombuffer(automaton["symbol"], np.uint8), False, True)
+        unknown, padding, width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
+        self._column = np.full(256, unknown, np.uint8)
+        self._column[alphabet], self._column[PADDING] = np.arange(len(alphabet)), padding
+        self.phrase_bits = np.log2(automaton["n_bytes"]) + 8
+
+        # An entry is twice the offset of the next state's row, plus 1 if the byte opens a phrase.
+        # The last state, which starts a text and follows an unknown byte, has no transition.
+        stuck = successor.max() + 1
+        restart = np.full(width, stuck, np.int32)
+        restart[symbol[state == 0]] = successor[state == 0]
+        table = np.tile(2 * width * restart + 1, (stuck + 1, 1))
+        table[state, symbol] = 2 * width * successor
+        table[:, padding] = 0
+        self.table, self._start = table.ravel(), width * stuck
+
+    def count_phrases(self, blocks: np.ndarray, opens_text: np.ndarray) -> np.ndarray:
+        """How many phrases of its text's unbroken greedy parse begin in each of the ``blocks``.
+
+        A block must start in the state in which the one before it ends. Greedy parses from different
+        starts soon agree, so that state is first guessed from a few bytes, and all blocks are parsed
+        at once. Those whose guess proves wrong are parsed again, the last few one after the other.
+        """
+        phrases, starts = np.zeros(len(blocks), np.int32), np.full(len(blocks), -1, np.int32)
+        _, ends = self._advance(blocks[:, -GUESS_BYTES:], np.full_like(starts, self._start))
+        for done in range(PARALLEL_PASSES + 1):
+            true_starts = np.where(opens_text, self._start, np.roll(ends, 1))
+            wrong = np.flatnonzero(starts != true_starts)
+            if done < PARALLEL_PASSES:
+                starts[wrong] = true_starts[wrong]
+                phrases[wrong], ends[wrong] = self._advance(blocks[wrong], starts[wrong])
+        for block in wrong.tolist():
+            while block < len(blocks) and not opens_text[block] and starts[block] != ends[block - 1]:
+                starts[block] = ends[block - 1]
+                phrases[block], ends[block] = self._advance_one(blocks[block], int(starts[block]))
+                block += 1
+        return phrases
+
+    def _advance(self, blocks: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases, ends = np.zeros_like(starts), starts.copy()
+        for first in range(0, len(blocks), BLOCKS_AT_ONCE):
+            some = slice(first, first + BLOCKS_AT_ONCE)
+            counted, state = phrases[some], ends[some]
+            for symbols in np.ascontiguousarray(self._column[blocks[some]].T):
+                entry = self.table.take(state + symbols)
+                counted += entry & 1
+                np.right_shift(entry, 1, out=state)
+        return phrases, ends
+
+    def _advance_one(self, block: np.ndarray, state: int) -> tuple[int, int]:
+        table, phrases = memoryview(self.table), 0
+        for symbol in self._column[block].tolist():
+            state, opens = divmod(table[state + symbol], 2)
+            phrases += opens
+        return phrases, state
 
 
 def _has_letter() -> Column:
@@ -180,19 +221,26 @@ def _as_blocks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(blocks), np.concatenate(counts)
 
 
-def _identify(automata: pa.Table, texts: pa.Array) -> pa.StructArray:
+def _parser(automata: pa.Table, number: int, kept: dict[int, Parser]) -> Parser:
+    parser = kept.get(number) or Parser(*automata.slice(number, 1).to_pylist())
+    if sum(one.table.nbytes for one in (*kept.values(), parser)) <= TABLE_BYTES:
+        kept[number] = parser
+    return parser
+
+
+def _identify(automata: pa.Table, parsers: dict[int, Parser], texts: pa.Array) -> pa.StructArray:
     names = pa.array([*automata["lang"].to_pylist(), UNDETERMINED])
     best, score = np.full(len(texts), len(automata)), np.zeros(len(texts))
     if len(automata):
         blocks, counts = _as_blocks(texts)
         text_of, has_text = np.repeat(np.arange(len(texts)), counts), counts > 0
-        bits = np.array(
-            [
-                np.bincount(text_of, count_phrases(automaton, blocks), len(texts))[has_text]
-                * (np.log2(automaton["n_bytes"]) + 8)
-                for automaton in automata.to_pylist()
-            ]
-        )
-        best[has_text] = bits.argmin(axis=0)
-        score[has_text] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
+        opens_text = np.diff(text_of, prepend=-1) > 0
+
+        def per_text(per_block: np.ndarray) -> np.ndarray:
+            return np.bincount(text_of, per_block, len(texts))[has_text]
+
+        each = (_parser(automata, number, parsers) for number in range(len(automata)))
+        bits = np.array([per_text(p.count_phrases(blocks, opens_text)) * p.phrase_bits for p in each])
+        excess = (bits - bits.min(axis=0)) / per_text(np.count_nonzero(blocks, axis=1))
+        best[has_text], score[has_text] = bits.argmin(axis=0), 1 / np.exp2(-excess).sum(axis=0)
     return pa.record_batch({"lang_pred": names.take(best), "score": score}).to_struct_array()

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pathcast.llm.language_id import BLOCK_BYTES, fit_languages, suffix_automaton
+from pathcast.llm.language_id import fit_languages, suffix_automaton
 from tests.llm.corpus import ODD_ROWS, documents, outputs, prose
 
 
@@ -18,7 +18,7 @@ def normal(text):
 def bits(text, sample):
     phrases, start = 0, 0
     for end in range(len(text)):
-        if end % BLOCK_BYTES == 0 or text[start : end + 1] not in sample:
+        if end == 0 or text[start : end + 1] not in sample:
             phrases, start = phrases + 1, end
     return phrases * math.log2(256 * len(sample))
 
@@ -49,8 +49,22 @@ def test_predictions_equal_greedy_parsing_by_substring_search(spark):
         elif "İ" not in text:
             costs = {name: bits(normal(text), normal(sample)) for name, sample in samples.items()}
             assert lang == min(costs, key=costs.get)
-            assert 1 / score == pytest.approx(sum(2 ** (costs[lang] - c) for c in costs.values()))
-    assert (*tail, "bb", 1) in found
+            excess = ((cost - costs[lang]) / len(normal(text)) for cost in costs.values())
+            assert 1 / score == pytest.approx(sum(2**-bits_per_byte for bits_per_byte in excess))
+    assert (*tail, "bb") in {row[:3] for row in found}
+
+
+def test_a_match_runs_on_through_any_number_of_blocks(spark):
+    verbatim = prose("verbatim", 400)[:1024]
+    in_pieces = "x".join(verbatim[start : start + 256] for start in range(0, 1024, 256))
+    samples = {"aa": f"{prose(5, 300)} {verbatim} {'z' * 700}", "bb": in_pieces}
+    model = fit_languages(documents(spark, [(0, text, lang) for lang, text in samples.items()]))
+    docs = documents(spark, [(1, verbatim), (2, "z" * 9000)]).selectExpr("*", "'mine' AS score")
+    found = outputs(model.predict(docs, score="sure"), "text", "lang_pred", "sure", "score")
+    for _, text, lang, sure, score in found:
+        own, other = (bits(normal(text), normal(sample)) for sample in samples.values())
+        assert (lang, score) == ("aa", "mine")
+        assert 1 / sure - 1 == pytest.approx(2 ** ((own - other) / len(text)))
 
 
 def test_empty_tables(spark):
