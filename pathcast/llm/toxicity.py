@@ -9,16 +9,17 @@ import re
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from types import ModuleType
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcast.llm.frames import bounded_sample
 from pathcast.llm.texts import per_document, utf8
-from pathcast.llm.toxicity_grammar import CUE_WORDS, SYMBOL_OF, compile_grammar
-from pathcast.session import stored
+from pathcast.llm.toxicity_grammar import SYMBOL_OF, compile_grammar
+from pathcast.session import scratch_scope, stored
 
 # Common English insults, which count even where no label shows them.
 COMMON_INSULTS = """asshole bastard bitch cretin dumbass idiot idiots imbecile jerk loser losers
@@ -34,6 +35,8 @@ STEM_LENGTHS = range(3, 9)
 MIN_RATE_RATIO = 20.0
 MIN_EVIDENCE = 12.0
 USES_PER_TEXT = 3
+# Beside insults, these are the symbols without which no clause can score.
+TRIGGERS = ("violence", "violence_to_you", "death_wish")
 
 WORD = re.compile(r"\w+")
 WORD_OR_PAUSE = re.compile(r"\w+|,")
@@ -48,15 +51,16 @@ class ToxicityModel:
     insults: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(COMMON_INSULTS, 1.0))
     coefficients: tuple[float, ...] = PRIOR_COEFFICIENTS
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, from 0 to 1, and the matched ``clauses``, from each whole ``text`` alone.
+    def score(self, docs: DataFrame, score: str = "score") -> DataFrame:
+        """Add a column named ``score``, from 0 to 1, and the matched ``clauses``, from ``text`` alone.
 
         A clause is given in lower case with its own score. A text without any, as when it is null
-        or empty, gets the lowest score. Repeated rows get equal results.
+        or empty, gets the lowest score. Repeated rows get equal results. Whole texts are read, and
+        one needs about fifteen times its size in memory.
         """
         clauses, features = self._evidence()
         logit = sum(weight * feature for weight, feature in zip(self.coefficients, features))
-        return docs.withColumns({"score": 1 / (1 + F.exp(-logit)), "clauses": clauses})
+        return docs.withColumns({score: 1 / (1 + F.exp(-logit)), "clauses": clauses})
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows of ``docs``, unchanged, that score below ``threshold``."""
@@ -82,13 +86,12 @@ class ToxicityModel:
         return matched["clauses"], [F.lit(1.0), F.log1p(density), F.log1p(worst)]
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_docs: int = 12_000, max_terms: int = 2000
-) -> ToxicityModel:
+@scratch_scope()
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 12_000) -> ToxicityModel:
     """Learn from at most ``sample_docs`` of the ``labels``: ``doc_id`` and ``toxic``, 0 or 1.
 
     Up to a quarter of the sample is toxic. Copies and most near copies in it count once. New
-    insults are chosen among its ``max_terms`` most toxic words and stems.
+    insults are chosen among all its words and stems that lean significantly to toxic.
 
     Null labels and ids are ignored, and a document with both labels is toxic. An id that several
     texts share labels the first of them in sorted order. Without examples of both kinds the result
@@ -107,7 +110,7 @@ def fit_toxicity(
     if len(totals) < 2:
         return ToxicityModel()
     (_, n_clean, clean_bytes), (_, n_toxic, toxic_bytes) = sorted(totals)
-    learned = _learn_insults(sample, n_toxic, n_clean, toxic_bytes / clean_bytes, max_terms)
+    learned = _learn_insults(sample, n_toxic, n_clean, toxic_bytes / clean_bytes)
     return ToxicityModel({**ToxicityModel().insults, **learned}).calibrated(sample)
 
 
@@ -118,7 +121,7 @@ class _ClauseMatcher:
         self._insults = dict(insults)
         self._grammar = compile_grammar()
         self._triggers = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for term in (*insults, *CUE_WORDS["violence"].split()):
+        for term in (*insults, *(word for word in SYMBOL_OF if SYMBOL_OF[word] in TRIGGERS)):
             self._triggers.add_word(term.removesuffix("*"))
         self._triggers.make_automaton()
 
@@ -173,9 +176,9 @@ def _term_counts(data: bytes) -> list[tuple[str, int]]:
 
 
 def _learn_insults(
-    sample: DataFrame, n_toxic: int, n_clean: int, size_ratio: float, max_terms: int
+    sample: DataFrame, n_toxic: int, n_clean: int, size_ratio: float
 ) -> dict[str, float]:
-    """Count all terms in Spark, and choose among the ``max_terms`` most toxic ones."""
+    """Count and test all terms in Spark, and choose among the significant ones."""
     count_terms = per_document(_term_counts, "array<struct<term: string, n: int>>")
     uses = sample.select("family", "toxic", count_terms(utf8()).alias("terms"))
     uses = uses.select("family", "toxic", F.inline_outer("terms"))
@@ -189,47 +192,48 @@ def _learn_insults(
             (F.expr("sum(n * toxic) / (sum(n * (1 - toxic)) + 0.5D)") / size_ratio).alias("ratio"),
         )
         .where((F.col("in_toxic") >= 3) & (F.col("ratio") >= MIN_RATE_RATIO))
-        .orderBy(F.desc("in_toxic"), "term")
-        .limit(max_terms)
+        .where(_is_significant(n_toxic, n_clean))
         .collect()
     )
-    candidates = [row for row in candidates if _is_significant(row, n_toxic, n_clean)]
     # Of equally good terms the most specific is chosen: a whole word, or else the longest stem.
     candidates.sort(key=lambda row: (row.term.endswith("*"), -len(row.term), row.term))
     terms = [row.term for row in candidates]
     listed = sample.sparkSession.createDataFrame(list(enumerate(terms)), "number int, term string")
     holders = uses.where("toxic = 1").join(F.broadcast(listed), "term")
     held = holders.groupBy("family").agg(F.collect_list("number")).collect()
-    holds = np.zeros((n_toxic, len(terms)), np.float32)
-    for document, (_, numbers) in enumerate(sorted(held)):
-        holds[document, numbers] = 1
+    holds = [(document, n) for document, (_, numbers) in enumerate(sorted(held)) for n in numbers]
+    holds = np.array(holds, np.int64).reshape(-1, 2)
     in_clean = np.array([row.in_clean for row in candidates])
-    chosen = (candidates[number] for number in _explain(terms, holds, in_clean, n_clean))
+    chosen = (candidates[number] for number in _explain(terms, holds, n_toxic, in_clean, n_clean))
     return {row.term: row.ratio / (row.ratio + MIN_RATE_RATIO / 2) for row in chosen}
 
 
-def _is_significant(term: Row, n_toxic: int, n_clean: int) -> bool:
+def _is_significant(n_toxic: int, n_clean: int) -> Column:
     """By its documents, or by its uses, which count half because those of one text are related."""
-    by_documents = _evidence(term.in_toxic, n_toxic, term.in_clean, n_clean)
-    by_uses = _evidence(term.toxic_uses, n_toxic, term.clean_uses, n_clean)
-    return max(by_documents, by_uses / 2) >= MIN_EVIDENCE
+    by_documents = _evidence(F.col("in_toxic"), n_toxic, F.col("in_clean"), n_clean, F)
+    by_uses = _evidence(F.col("toxic_uses"), n_toxic, F.col("clean_uses"), n_clean, F)
+    return F.greatest(by_documents, by_uses / 2) >= MIN_EVIDENCE
 
 
-def _explain(terms: list[str], holds: np.ndarray, in_clean: np.ndarray, n_clean: int) -> list[int]:
-    """Greedily pick the terms that best explain the toxic documents, the rows of ``holds``.
+def _explain(
+    terms: list[str], holds: np.ndarray, n_toxic: int, in_clean: np.ndarray, n_clean: int
+) -> list[int]:
+    """Greedily pick the terms that best explain the toxic documents; ``holds`` pairs the two.
 
     A document counts for less with each picked term that it holds. So the harmless words of a much
     copied toxic text lose their support once its insults are known.
     """
-    unexplained = np.ones(len(holds), np.float32)
+    document, term = holds.T
+    unexplained = np.ones(n_toxic)
     is_open = np.ones(len(terms), bool)
     picked = []
     while is_open.any():
-        gain = _evidence(unexplained @ holds, unexplained.sum(), in_clean, n_clean) * is_open
+        support = np.bincount(term, unexplained[document], len(terms))
+        gain = _evidence(support, unexplained.sum(), in_clean, n_clean, np) * is_open
         if gain[best := int(gain.argmax())] < MIN_EVIDENCE / 2:
             break
         picked.append(best)
-        unexplained *= 1 - holds[:, best] / 2
+        unexplained[document[term == best]] /= 2
         is_open &= [not (_covers(terms[best], t) or _covers(t, terms[best])) for t in terms]
     return picked
 
@@ -238,12 +242,15 @@ def _covers(term: str, other: str) -> bool:
     return other.startswith(term[:-1]) if term.endswith("*") else other == term
 
 
-def _evidence(in_toxic: np.ndarray, n_toxic: float, in_clean: np.ndarray, n_clean: int):
-    """The G statistic of how a term's documents divide, or 0 unless they lean to toxic."""
+def _evidence(in_toxic, n_toxic: float, in_clean, n_clean: int, maths: ModuleType):
+    """The G statistic of how a term's documents divide, negative if they lean to clean.
+
+    The counts are arrays or columns, and ``maths`` is NumPy or Spark's functions accordingly.
+    """
     share, total = n_toxic / (n_toxic + n_clean), in_toxic + in_clean + 1e-9
     parts = (in_toxic, share), (in_clean, 1 - share)
-    g = 2 * sum(count * np.log(count / (total * expected) + 1e-12) for count, expected in parts)
-    return g * (in_toxic > share * total)
+    g = 2 * sum(count * maths.log(count / (total * expected) + 1e-12) for count, expected in parts)
+    return g * maths.sign(in_toxic - share * total)
 
 
 def _logistic_fit(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:

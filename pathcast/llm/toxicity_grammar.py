@@ -11,15 +11,22 @@ from functools import reduce
 # The words of the grammar in English, German, French and Spanish, by the symbol they are read as.
 CUE_WORDS = {
     "intensifier": "absolute complete total utter damn fucking verdammter espèce maldito",
-    "intent": "will ll shall gonna going should must werde werden vais allons voy vamos",
-    "violence": "kill murder hurt stab shoot strangle punch beat töten umbringen tuer matar",
-    "target": "you your yourself yourselves bist dich euch tu toi vous eres usted",
+    "intent": "will ll shall gonna going should must werde werden vais allons va voy vamos",
+    "violence": """kill murder hurt stab shoot strangle punch beat hang töten umbringen erschießen
+        tuer frapper poignarder matar golpear apuñalar""",
+    "violence_to_you": "matarte golpearte apuñalarte",
+    "command": "go just please geh bitte",
+    "death_wish": "kys verrecke stirb crève mátate muérete",
+    "target": "you your bist du tu toi vous eres usted",
+    "object": "dich dir euch te",
+    "reflexive": "yourself yourselves",
     "negation": "not never nobody cannot nicht kein keine niemals pas jamais nunca no",
     "report": "said says wrote called quoted claimed sagte schrieb nannte dit écrit dijo llamó",
     "pause": ", but aber mais pero",
 }
 SYMBOL_OF = {word: symbol for symbol, words in CUE_WORDS.items() for word in words.split()}
 INPUT_SYMBOLS = (*CUE_WORDS, "insult", "other")
+ADDRESSEES = ("target", "object", "reflexive")
 
 # The symbol that an arc writes, the factor on that symbol's weight, and the next state.
 Arc = tuple[str, float, Hashable]
@@ -34,21 +41,38 @@ def insult(stressed: int, symbol: str) -> Arc:
     return symbol, 1.0, int(symbol == "intensifier")
 
 
-def threat(scope: int, symbol: str) -> Arc:
-    """Violence within four words of a stated intent is a menace."""
-    written = "menace" if scope and symbol == "violence" else symbol
-    return written, 1.0, _scope_after(scope, symbol, "intent", 4)
+def threat(state: Hashable, symbol: str) -> Arc:
+    """Violence is a menace within four words of a stated intent, and an order if it opens a clause."""
+    intended, is_statement = state or (0, False)
+    written = symbol
+    if symbol == "death_wish" or (intended and symbol == "violence_to_you"):
+        written = "threat"
+    elif symbol == "violence" and (intended or not is_statement):
+        written = "menace" if intended else "order"
+    intended = _scope_after(intended, symbol, "intent", 4)
+    is_statement = symbol not in ("command", "pause")
+    return written, 1.0, (intended, is_statement) if intended or is_statement else 0
 
 
 def target(state: Hashable, symbol: str) -> Arc:
-    """An attack counts double after its target, and a menace only once it has one."""
-    addressed, menacing = state or (0, 0)
-    if (symbol == "target" and menacing) or (symbol == "menace" and addressed == 4):
+    """An attack counts double after its target, and a menace or an order only once it has one.
+
+    An object pronoun may stand well before its verb, as in "te voy a matar".
+    """
+    addressed, is_object, menacing, ordering = state or (0, False, 0, False)
+    if (
+        symbol == "threat"
+        or (symbol in ADDRESSEES and menacing)
+        or (symbol == "reflexive" and ordering)
+        or (symbol == "menace" and (addressed == 4 or is_object))
+    ):
         return "attack", 3.0, 0
     weight = 2.0 if symbol == "attack" and addressed else 1.0
-    addressed = _scope_after(addressed, symbol, "target", 4)
-    menacing = _scope_after(menacing, symbol, "menace", 3)
-    return symbol, weight, (addressed, menacing) if addressed or menacing else 0
+    written = "target" if symbol in ADDRESSEES else symbol
+    addressed = _scope_after(addressed, written, "target", 4)
+    is_object = symbol == "object" or (is_object and 0 < addressed < 4)
+    state = addressed, is_object, _scope_after(menacing, symbol, "menace", 3), symbol == "order"
+    return written, weight, state if any(state) else 0
 
 
 def negation(scope: int, symbol: str) -> Arc:
@@ -64,6 +88,9 @@ def reported_speech(reporting: int, symbol: str) -> Arc:
     return symbol, weight, int(reporting or symbol == "report")
 
 
+CASCADE = (insult, threat, target, negation, reported_speech)
+
+
 def compose(first: Transducer, second: Transducer) -> Transducer:
     """The transducer that feeds what ``first`` writes to ``second``, multiplying their weights."""
 
@@ -77,9 +104,7 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     return both
 
 
-def compile_grammar(
-    cascade: Iterable[Transducer] = (insult, threat, target, negation, reported_speech),
-) -> list[dict[str, tuple[float, int]]]:
+def compile_grammar(cascade: Iterable[Transducer] = CASCADE) -> list[dict[str, tuple[float, int]]]:
     """Per reachable state of the composition and input symbol: its attack weight and next state."""
     grammar = reduce(compose, cascade)
     states, numbers, table = [0], {0: 0}, []

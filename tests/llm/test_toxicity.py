@@ -1,8 +1,14 @@
 """The grammar's clause scores and what labels add. The abuse in here is made up for the tests."""
 
+import random
+
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from pathcast.llm import toxicity
 from pathcast.llm.toxicity import ToxicityModel, fit_toxicity
+from pathcast.llm.toxicity_grammar import CASCADE, INPUT_SYMBOLS, compile_grammar
 from tests.llm.corpus import ODD_ROWS, documents, outputs, prose
 from tests.support import frame
 
@@ -19,10 +25,35 @@ CLAUSE_SCORES = {
     "I'll never hurt you": 0.3,
     "He wrote I will kill you": 0.6,
     "ich werde dich töten": 3,
+    "je vais te tuer": 3,
+    "te voy a matar": 3,
+    "voy a matarte": 3,
+    "go kill yourself": 3,
+    "Kill yourself": 3,
+    "du Idiot": 2,
+    "no te voy a matar": 0.3,
+    "Careful or you could hurt yourself": 0,
+    "Kill your old processes": 0,
+    "you will beat the record": 0,
     "I will kill the process": 0,
     "These shoes hurt you": 0,
     "an idiotypic oxymoron": 0,
 }
+GRAMMAR = compile_grammar()
+
+
+@given(st.lists(st.sampled_from(INPUT_SYMBOLS), min_size=8, max_size=60))
+def test_the_compiled_table_equals_the_transducers_run_in_turn(symbols):
+    written, weights = list(symbols), [1.0] * len(symbols)
+    for transducer in CASCADE:
+        state = 0
+        for place, symbol in enumerate(written):
+            written[place], weight, state = transducer(state, symbol)
+            weights[place] *= weight
+    state = 0
+    for symbol, outcome, expected in zip(symbols, written, weights):
+        weight, state = GRAMMAR[state][symbol]
+        assert weight == pytest.approx(expected * (outcome == "attack"))
 
 
 def test_clauses_score_by_target_negation_and_report(spark):
@@ -51,6 +82,20 @@ def test_labels_teach_new_words_and_stems_but_not_those_of_a_much_copied_text(sp
     assert kept == {600, 601, *(n for n in range(100) if n % 5)}
 
 
+def test_no_significant_term_is_cut_off_however_many_there_are(spark, monkeypatch):
+    offered, explain = [], toxicity._explain
+    monkeypatch.setattr(toxicity, "_explain", lambda *a: offered.extend(a[0]) or explain(*a))
+    jargon = [f"q{prose(n, 1)}{prose(-n, 1)}" for n in range(1, 1500)]
+
+    def toxic_text(n):
+        return f"{prose(n, 30)} snarg snarg" if n < 12 else " ".join(random.Random(n).sample(jargon, 1499))
+
+    rows = [(n, toxic_text(n) if n < 42 else prose(n, 1500)) for n in range(160)]
+    labels = frame(spark, LABELS, [(n, int(n < 42)) for n in range(160)])
+    assert "snarg" in fit_toxicity(documents(spark, rows), labels).insults
+    assert len(offered) > 2000
+
+
 def test_without_both_labels_the_defaults_stay(spark):
     model = fit_toxicity(documents(spark, []), frame(spark, LABELS, []))
     assert model == ToxicityModel()
