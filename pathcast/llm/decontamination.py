@@ -1,16 +1,19 @@
 """Finding benchmark text in training documents with suffix arrays of the documents.
 
 Each task cuts its documents into shards, builds a suffix array over a shard's words, and
-binary-searches every suffix of every benchmark item in it. The benchmark is broadcast in blocks
-of bounded size, one pass over the corpus for each. With a single block nothing is shuffled or
-stored. Each further block stores only its hits, and these are joined to the documents once.
+binary-searches the benchmark's suffixes in it. A suffix whose first window has a hash that the shard
+lacks cannot occur there and is passed over, so a shard's cost hardly grows with the benchmark.
+
+A benchmark of up to ``BLOCK_BYTES`` is indexed once and broadcast; then nothing is shuffled or
+stored. A larger one takes a pass over the corpus for each further block, which stores only its hits
+and frees its broadcast before the next.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -22,11 +25,11 @@ from pyspark.sql import functions as F
 
 from pathcast.llm.frames import document_key, with_findings
 from pathcast.llm.suffix_search import SEPARATOR, SuffixArray
-from pathcast.llm.texts import ranges, shards, utf8
+from pathcast.llm.texts import chained, ranges, shards, utf8
 from pathcast.session import stored
 
 SHARD_BYTES = 2 << 20
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 48 << 20
 HIT_LISTS = ("hit_words", "item_ids")
 ASCII_WORD_BYTES = (string.ascii_letters + string.digits).encode()
 # Maps the bytes of words to their lower case, and all others to 0.
@@ -40,23 +43,27 @@ def mark_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. A word is hit if it lies in an occurrence of
     ``window`` consecutive words of an item, or of the whole of a shorter item. About
-    ``block_bytes`` of the benchmark are held at a time.
+    ``block_bytes`` of the benchmark are held at a time, in thrice as much memory per task.
 
     Null and empty texts have no words, in either table, so an empty benchmark hits nothing. An id
     that several items have is listed once; an item with a null id hits words but is not listed.
-    Repeated documents get equal results.
+    Repeated documents get equal results. A text needs about twenty times its size in memory.
     """
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     result_type = f"n_words long, hit_words array<long>, item_ids array<{id_type}>"
-    searches = (
-        F.arrow_udf(_hit_finder(block, window), result_type)(utf8())
-        for block in _blocks(benchmark, block_bytes)
-    )
-    first = next(searches)
+
+    def search(block: Broadcast) -> Column:
+        return F.arrow_udf(_hit_finder(block), result_type)(utf8())
+
+    def hits_of(block: Broadcast) -> DataFrame:
+        searched = docs.select(document_key().alias("doc"), search(block).alias("found"))
+        return searched.where("size(found.hit_words) > 0")
+
+    blocks = _blocks(benchmark, window, block_bytes)
+    first = search(next(blocks))
     lists = {name: F.sort_array(first[name]) for name in HIT_LISTS}
     marked = docs.withColumns({"n_words": first["n_words"], **lists})
-    passes = (docs.select(document_key().alias("doc"), found.alias("found")) for found in searches)
-    further = [stored(searched.where("size(found.hit_words) > 0")) for searched in passes]
+    further = list(_one_by_one(blocks, hits_of))
     if not further:
         return marked
 
@@ -90,10 +97,11 @@ def longest_matches(
     schema = f"item_id {item_type}, n_words long, item_word long, doc_id {doc_type}, doc_word long"
     texts = docs.select("doc_id", utf8().alias("data"))
     best = F.expr("min(struct(-n_words, item_word, doc_id, doc_word, n_words)) AS best")
-    per_block = (
-        stored(texts.mapInArrow(partial(_longest_in, block), schema).groupBy("item_id").agg(best))
-        for block in _blocks(benchmark, block_bytes)
-    )
+
+    def best_of(block: Broadcast) -> DataFrame:
+        return texts.mapInArrow(partial(_longest_in, block), schema).groupBy("item_id").agg(best)
+
+    per_block = _one_by_one(_blocks(benchmark, 1, block_bytes), best_of)
     matches = reduce(DataFrame.union, per_block).groupBy("item_id").agg(F.min("best").alias("m"))
     return matches.select("item_id", "m.n_words", "m.item_word", "m.doc_id", "m.doc_word")
 
@@ -125,48 +133,98 @@ class Words:
 
 
 class Items(Words):
-    """A block of the benchmark, with the ``start``, ``item`` and ``length`` of all its suffixes."""
+    """A block of the benchmark, with the sorted hashes and the starts of its ``windows`` by width."""
 
-    def __init__(self, block: pa.Table):
+    def __init__(self, block: pa.Table, window: int):
         texts = block["data"].to_pylist()
         offsets = np.cumsum([0, *map(len, texts)])
         super().__init__(np.frombuffer(b"".join(texts), np.uint8), offsets)
         self.ids = block["item_id"].combine_chunks()
-        self.start = np.flatnonzero(self.tokens != SEPARATOR)
-        self.item = self.text_at(self.start)
-        self.length = self.starts[self.item + 1] - 1 - self.start
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
+        self.windows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        widths = np.minimum(self.lengths, window)
+        for width, hashes in _window_hashes(self.tokens, set(widths.tolist())):
+            own = np.flatnonzero(widths == width)
+            starts = ranges(self.starts[own], self.lengths[own] - width + 1).astype(np.int32)
+            starts = starts[np.argsort(hashes[starts])]
+            self.windows[width] = hashes[starts], starts
+
+    @classmethod
+    def of(cls, block: Broadcast) -> "Items":
+        """The items whose attributes were broadcast. Tasks cannot unpickle this class from there."""
+        items = cls.__new__(cls)
+        vars(items).update(block.value)
+        return items
+
+    def possible_in(self, shard: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The start and width of each window whose hash the shard has too."""
+        starts, widths = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for width, hashes in _window_hashes(shard.tokens, self.windows.keys()):
+            own, own_starts = self.windows[width]
+            hashes = np.sort(hashes)
+            first = np.searchsorted(own, hashes)
+            first = np.unique(first[own.take(first, mode="clip") == hashes])
+            starts.append(own_starts[ranges(first, np.searchsorted(own, own[first], "right") - first)])
+            widths.append(np.full(len(starts[-1]), width))
+        return np.concatenate(starts), np.concatenate(widths)
+
+    def suffixes_at(self, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The item and the length of the suffixes that ``start`` there."""
+        item = self.text_at(start)
+        return item, self.starts[item + 1] - 1 - start
+
+
+def _window_hashes(tokens: np.ndarray, widths: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the ``widths``, the hash of that many tokens from every position on."""
+    hashes = codes = tokens.astype(np.uint64)
+    for width in range(1, max(widths, default=0) + 1):
+        if width in widths:
+            yield width, hashes
+        hashes = chained(hashes[:-1], codes[width:])
+
+
+def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Broadcast]:
     """The distinct items, dealt by hash into as many broadcasts as their size calls for."""
     items = benchmark.select("item_id", utf8().alias("data"))
     size = items.selectExpr("sum(length(data) + 16)").first()[0] or 1
     count = math.ceil(size / block_bytes)
     for number in range(count):
         block = items.where(F.pmod(F.xxhash64("item_id", "data"), F.lit(count)) == number)
-        yield benchmark.sparkSession.sparkContext.broadcast(block.distinct().toArrow())
+        indexed = Items(block.distinct().toArrow(), window)
+        yield benchmark.sparkSession.sparkContext.broadcast(vars(indexed))
+
+
+def _one_by_one(
+    blocks: Iterator[Broadcast], search: Callable[[Broadcast], DataFrame]
+) -> Iterator[DataFrame]:
+    """The stored results of a search for each block, which is freed as soon as it is done."""
+    for block in blocks:
+        found = stored(search(block))
+        block.destroy()
+        yield found
 
 
-def _hit_finder(block: Broadcast, window: int):
+def _hit_finder(block: Broadcast):
     def find_hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        items = Items(block.value)
+        items = Items.of(block)
         for texts in batches:
             parts = (Words(*shard, items.vocabulary) for shard in shards(texts, SHARD_BYTES))
-            yield pa.concat_arrays([_hits(shard, items, window) for shard in parts])
+            yield pa.concat_arrays([shard_hits(shard, items) for shard in parts])
 
     return find_hits
 
 
-def _hits(shard: Words, items: Items, window: int) -> pa.StructArray:
+def shard_hits(shard: Words, items: Items) -> pa.StructArray:
+    """The ``n_words``, ``hit_words`` and ``item_ids`` of each text of a shard."""
     index = SuffixArray(shard.tokens)
-    needed = np.minimum(items.lengths[items.item], window)
-    occurs = index.longest_match(items.tokens, items.start, items.length) >= needed
-    first, count = index.occurrences(items.tokens, items.start[occurs], needed[occurs])
+    start, needed = items.possible_in(shard)
+    item, length = items.suffixes_at(start)
+    occurs = index.longest_match(items.tokens, start, length) >= needed
+    first, count = index.occurrences(items.tokens, start[occurs], needed[occurs])
 
     # Equal windows have equal occurrences, which are visited once however many items share them.
     holders: dict[tuple[int, int, int], set] = {}
     windows = zip(first.tolist(), count.tolist(), needed[occurs].tolist())
-    for found, item_id in zip(windows, items.ids.take(items.item[occurs]).to_pylist()):
+    for found, item_id in zip(windows, items.ids.take(item[occurs]).to_pylist()):
         holders.setdefault(found, set()).add(item_id)
     depth_change = np.zeros(len(shard.tokens), np.int32)
     item_ids = [set() for _ in shard.lengths]
@@ -188,17 +246,19 @@ def _hits(shard: Words, items: Items, window: int) -> pa.StructArray:
 
 def _longest_in(block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each item's best match in each shard."""
-    items = Items(block.value)
+    items = Items.of(block)
     for batch in batches:
         id_ranks = pc.rank(batch["doc_id"], null_placement="at_start", tiebreaker="dense")
         id_ranks, first_doc = id_ranks.to_numpy().astype(np.int64), 0
         for data, offsets in shards(batch["data"], SHARD_BYTES):
             shard = Words(data, offsets, items.vocabulary)
             index = SuffixArray(shard.tokens)
-            longest = index.longest_match(items.tokens, items.start, items.length)
+            start = np.sort(items.possible_in(shard)[0])
+            item, length = items.suffixes_at(start)
+            longest = index.longest_match(items.tokens, start, length)
             by_length = np.argsort(-longest, kind="stable")[: np.count_nonzero(longest)]
-            item, place = np.unique(items.item[by_length], return_index=True)
-            start, n_words = items.start[by_length[place]], longest[by_length[place]]
+            item, place = np.unique(item[by_length], return_index=True)
+            start, n_words = start[by_length[place]], longest[by_length[place]]
 
             doc = first_doc + shard.text_at(index.order)
             word = ranges(np.zeros_like(shard.lengths), shard.lengths + 1)[index.order]

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -78,6 +79,15 @@ def test_further_blocks_store_their_hits_and_never_the_documents(spark):
     assert written.columns == ["doc", "hits"] and 0 < written.count() < 8
 
 
+def test_a_shard_searches_only_the_suffixes_whose_window_it_may_hold():
+    texts = [prose(f"item {n}", 40).encode() for n in range(3000)] + [b"short one"]
+    items = decontamination.Items(pa.table({"item_id": range(len(texts)), "data": texts}), 10)
+    data = b" ".join([prose("corpus", 20_000).encode(), *texts[7].split()[5:17], b"short one"])
+    shard = decontamination.Words(np.frombuffer(data, np.uint8), [0, len(data)], items.vocabulary)
+    assert sorted(items.possible_in(shard)[1]) == [2, 10, 10, 10]
+    assert sorted(decontamination.shard_hits(shard, items)[0]["item_ids"].as_py()) == [7, 3000]
+
+
 def test_matches_are_located_and_never_span_two_documents(spark):
     docs = documents(spark, [(3, "x a b c d"), (1, "e f. y A-B-C-D"), (2, "e f"), (4, None)])
     items = frame(spark, BENCHMARK, [(7, "z a b c d e f"), (8, "q"), (9, "e f")])
