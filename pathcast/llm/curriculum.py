@@ -38,7 +38,8 @@ def curriculum(
     Documents that are never drawn come last, once each, with a null epoch and position. Among them
     are those of size 0 or null, and those of a source without a schedule or with zero weights. A
     null source is a source like any other. Repeated rows are drawn separately, as are rows with a
-    null or reused id.
+    null or reused id. A caller's column that is named like an added one is replaced. A text is only
+    carried along, so its length is limited by nothing but Spark's 2 GB a row.
     """
     # The size is hashed too, so that the rows of one id, such as null, don't share a cell.
     draw = F.xxhash64("row.doc_id", "size", F.lit(seed))

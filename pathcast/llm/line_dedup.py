@@ -184,7 +184,8 @@ def drop_common_lines(
     batches, whose number does not change the result.
 
     A null or empty text is one empty line and stays as it is. Repeated rows count as separate
-    documents, and all rows with the keeping id keep the line. A null id is the smallest.
+    documents, and all rows with the keeping id keep the line. A null id is the smallest. A text
+    needs about five times its size in memory, and more if its lines are very short.
     """
     spark = docs.sparkSession
     batch = F.pmod(F.xxhash64("doc"), F.lit(batches))

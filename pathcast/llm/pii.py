@@ -71,7 +71,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     of different kinds do, the redaction puts one ``<kind>`` marker, the first's, for all of them.
 
     Null and empty texts have no spans and stay as they are. Repeated rows get equal results, and
-    no column but ``text`` is read.
+    no column but ``text`` is read. A text needs about ten times its size in memory.
     """
     parsers = _parsers()
     scan = per_document(

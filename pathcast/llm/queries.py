@@ -7,11 +7,19 @@ and SHA-256 digests, so that two runs can be compared cheaply.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pathcast.llm import decontamination, line_dedup, minhash, phrases, pii, simhash, suffix_dedup
+from pathcast.llm import (
+    decontamination,
+    line_dedup,
+    minhash,
+    neighbours,
+    phrases,
+    pii,
+    simhash,
+    suffix_dedup,
+)
 from pathcast.llm.clustering import cluster_vectors
 from pathcast.llm.curriculum import curriculum
 from pathcast.llm.language_id import fit_languages
-from pathcast.llm.neighbours import build_index
 from pathcast.llm.texts import utf8, word_count
 from pathcast.llm.toxicity import ToxicityModel, fit_toxicity
 from pathcast.llm.url_filter import Rule, fit_template_tree
@@ -25,8 +33,9 @@ URL_RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
-# What marks a fetched page as bad: the vocabulary of spam sites, or runs of filler symbols.
-BAD_PAGE = r"(?i)\b(?:adult|ads|bets|casino|pills|porn|spam|viagra)\b|[#$%*]{3} \S+[#$%&*]{3}"
+# The vocabulary of spam sites.
+SPAM_WORDS = ["adult", "ads", "bets", "casino", "pills", "porn", "spam", "viagra"]
+NOT_CONTENT = r"(?is)<(script|style|nav|head)\b.*?</\1>|<!--.*?-->|<[^<>]*+>|&#?\w++;"
 # Sources take these schedules in turn. They average 5, 2 and 1, and even out towards the end.
 SOURCE_SCHEDULES = ((6.0, 5.0, 4.0), (2.0, 2.0, 2.0), (0.5, 0.75, 2.0))
 
@@ -51,13 +60,34 @@ def source_schedules(docs: DataFrame) -> DataFrame:
     return numbered.select("source", F.get(schedules, turn).alias("weights"))
 
 
+def labelled_pages(pages: DataFrame) -> DataFrame:
+    """Each page's ``url``, and whether its visible content ``is_bad``; null without any html.
+
+    It is bad if it is thin, repeats a few words, is mostly not words, or has the vocabulary of spam.
+    """
+    visible = F.lower(F.regexp_replace("html", NOT_CONTENT, " "))
+    pages = pages.select("url", visible.alias("visible")).select(
+        "url",
+        F.regexp_extract_all("visible", F.lit(r"\p{L}++"), 0).alias("words"),
+        F.regexp_count("visible", F.lit(r"\S++")).alias("n_tokens"),
+    )
+    n_words = F.array_size("words")
+    is_bad = (
+        (n_words < 25)
+        | (F.array_size(F.array_distinct("words")) < 2 * F.sqrt(n_words))
+        | (n_words < 0.7 * F.col("n_tokens"))
+        | F.arrays_overlap("words", F.lit(SPAM_WORDS))
+    )
+    return pages.select("url", is_bad.alias("is_bad"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL: by ``URL_RULES``, or else by its path template.
 
-    The template tree is labelled by screening each page's own content for ``BAD_PAGE``.
+    The template tree is labelled by screening each page's own content; see ``labelled_pages``.
     """
     pages = read_table(spark, data_dir, "pages")
-    tree = fit_template_tree(pages, F.col("html").rlike(BAD_PAGE))
+    tree = fit_template_tree(labelled_pages(pages), F.col("is_bad"))
     return tree.judge(pages.select("page_id", "url"), URL_RULES).drop("url")
 
 
@@ -95,10 +125,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other rows of each embedding whose id is divisible by 50."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    queries = embeddings.where("vec_id % 50 = 0")
-    index = build_index(embeddings)
-    ratio, recall = index.tune(queries, k=5)
-    return index.search(queries, 5, ratio).withColumn("sample_recall", F.lit(recall))
+    return neighbours.nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,16 +136,21 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to strings of 400 bytes that occur more than once."""
-    cleaned = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    """What each document loses to strings of 400 bytes that occur more than once.
+
+    ``shares_passage`` tells if another document has over 50 of its words in a row, of any length.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    sharing = suffix_dedup.sharing_passages(docs).withColumn("shares_passage", F.lit(True))
     n_bytes = F.length(utf8()).cast("long")
-    return cleaned.select(
+    losses = suffix_dedup.remove_repeats(docs).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+    return losses.join(sharing, "doc_id", "left").fillna(False, ["shares_passage"])
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ def fingerprint(text: Column | str = "text", shingle_words: int = 3) -> Column:
 
     Words are split at ASCII white space, with A-Z in lower case. A bit is set if it is set in over
     half of the XXH64 hashes of the space-joined shingles, repeats included. Fewer words than
-    ``shingle_words`` are one shingle; a null text or one without words gives 0.
+    ``shingle_words`` are one shingle; a null text or one without words gives 0. A text needs about
+    ten times its size in memory.
     """
     return per_document(partial(_simhash, shingle_words), "long")(utf8(text))
 

@@ -5,6 +5,10 @@ placeholders, and a segment that few pages share becomes the wildcard ``*``. Sib
 merge into one node if their labels are alike: all that don't differ significantly from their host,
 and of the others those with about the same share of bad pages. A template is rejected if that
 share, smoothed, is high in its node. Everything is a DataFrame operation on aggregated counts.
+
+Paths are followed to any depth. A node stays whole down to its fork, the first level at which its
+branches do not all merge. So each round takes every node to its fork, and the number of rounds is that
+of the forks along a path, not of its segments.
 """
 
 import string
@@ -16,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.llm.frames import join_evenly, unpacked
-from pathcast.session import stored
+from pathcast.session import release, stored, stored_with
 
 OUTPUTS = ("host", "path", "rule", "verdict", "template", "purity")
-BRANCH = ["host", "node", "segment"]
+NODE = ["host", "node"]
+BRANCH = [*NODE, "level", "segment"]
 # Branches stand out from this many standard errors, and merge within bands of this width.
 MIN_Z_SCORE = 3.0
 BAND_WIDTH = 0.2
@@ -35,12 +40,11 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """Per level the ``band`` of each frequent branch, and the purity of end nodes and hosts."""
+    """Per round the frequent branches and the nodes' forks, and the purity of ends and hosts."""
 
-    levels: Sequence[DataFrame]
+    rounds: Sequence[tuple[DataFrame, DataFrame]]
     ends: DataFrame
     hosts: DataFrame
-    depth: int
 
     def judge(
         self, pages: DataFrame, rules: Sequence[Rule] = (), min_purity: float = 0.8
@@ -52,17 +56,18 @@ class TemplateTree:
         seen has its host's purity, and an unknown host has 0.
 
         A URL that is null or lacks ``://`` has an empty host and path, and is judged with all such
-        URLs. Repeated rows get equal results.
+        URLs. Repeated rows get equal results. A URL takes a row per segment, however many it has.
         """
-        # The whole row decides where a busy branch's page goes, as its URL may be common too.
+        paths = _distinct_paths(pages, F.lit(None).cast("boolean"))
+        for branches, forks in self.rounds:
+            paths = _descend(paths, branches, forks)
+        paths = join_evenly(paths, self.ends, NODE, "node_pages", ["path_id"])
+        paths = join_evenly(paths, self.hosts, ["host"], "host_pages", ["path_id"])
+        paths = stored(paths.select("path_id", "n", "template", "purity", "host_purity"))
+        # The whole row decides where a busy path's page goes, as its URL may be common too.
         ticket = F.xxhash64(F.struct("*").cast("string")).alias("ticket")
-        walk = pages.select(F.struct("*").alias("row"), ticket, *_start_of_walk(self.depth))
-        for level, branches in enumerate(self.levels):
-            walk = _descend(walk, level, branches, "ticket")
-        deeper = F.repeat(F.lit("/*"), F.size("segments") - len(self.levels))
-        walk = walk.withColumns({name: F.concat(name, deeper) for name in ("node", "template")})
-        walk = join_evenly(walk, self.ends, ["host", "node"], "n", ["ticket"])
-        walk = join_evenly(walk, self.hosts, ["host"], "host_pages", ["ticket"])
+        walk = pages.select(F.struct("*").alias("row"), ticket, *_parts_of_url())
+        walk = join_evenly(walk.withColumn("path_id", _path_id()), paths, ["path_id"], "n", ["ticket"])
 
         rule, purity = _fitting_rule(rules), F.coalesce("purity", "host_purity", F.lit(0.0))
         learned = F.when(purity >= min_purity, "block").otherwise("allow")
@@ -72,70 +77,98 @@ class TemplateTree:
 
 
 def fit_template_tree(
-    pages: DataFrame, is_bad: Column, depth: int = 6, min_support: int = 5, smoothing: float = 2.0
+    pages: DataFrame, is_bad: Column, min_support: int = 5, smoothing: float = 2.0
 ) -> TemplateTree:
-    """Learn the tree from the ``url`` of all ``pages``; ``is_bad`` is null where it is unknown.
+    """Learn the tree from the whole ``url`` of all ``pages``; ``is_bad`` is null where it is unknown.
 
-    Segments beyond ``depth`` are one more level, ``**``. A segment needs ``min_support`` pages to
-    be kept. A purity counts ``smoothing`` further pages at its host's share of bad pages, and
-    a host's share as many at that of all pages. Without labels, every purity is 0.
+    A segment needs ``min_support`` pages to be kept. A purity counts ``smoothing`` further pages at
+    its host's share of bad pages, and a host's share as many at that of all pages. Without labels,
+    every purity is 0.
     """
-    counts = F.sum("n").alias("n"), F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")
-    labels = {"n": F.lit(1), "labelled": is_bad.isNotNull(), "bad": is_bad.eqNullSafe(True)}
-    each = (value.cast("long").alias(name) for name, value in labels.items())
-    paths = pages.select(*_start_of_walk(depth), *each)
-    paths = stored(paths.groupBy("host", "node", "template", "segments").agg(*counts))
-    n_levels, overall = paths.selectExpr(
-        "max(size(segments))", "try_divide(sum(bad), sum(labelled))"
-    ).first()
+    paths = _distinct_paths(pages, is_bad)
+    overall = paths.selectExpr("try_divide(sum(bad), sum(labelled))").first()[0]
     host_purity = _smoothed(F.lit(overall or 0.0), smoothing).alias("host_purity")
-    hosts = paths.groupBy("host").agg(*counts)
+    hosts = paths.groupBy("host").agg(*_counts())
     hosts = stored(hosts.select("host", F.col("n").alias("host_pages"), host_purity))
-    paths = join_evenly(paths, hosts, ["host"], "host_pages", ["segments"])
+    paths = stored(join_evenly(paths, hosts, ["host"], "host_pages", ["path_id"]))
 
     purity, expected = _smoothed(F.col("host_purity"), smoothing), F.expr("labelled * host_purity")
     z_score = F.try_divide(F.col("bad") - expected, F.sqrt(expected * (1 - F.col("host_purity"))))
-    band = F.when(F.abs(z_score) >= MIN_Z_SCORE, F.floor(purity / BAND_WIDTH)).alias("band")
-    levels = []
-    for level in range(n_levels or 0):
-        branches = paths.withColumn("segment", F.get("segments", level)).dropna(subset="segment")
-        branches = branches.groupBy(*BRANCH, "host_purity").agg(*counts)
-        levels.append(stored(branches.where(F.col("n") >= min_support).select(*BRANCH, "n", band)))
-        paths = stored(_descend(paths, level, levels[-1], "segments"))
-    ends = paths.groupBy("host", "node", "host_purity").agg(*counts)
-    ends = stored(ends.select("host", "node", "n", purity.alias("purity")))
-    return TemplateTree(levels, ends, hosts, depth)
-
-
-def _start_of_walk(depth: int) -> list[Column]:
-    """The ``host``, ``path`` and generalised ``segments`` of ``url``, at the root of its tree."""
+    is_frequent = F.col("support") >= min_support
+    band = F.when(is_frequent & (F.abs(z_score) >= MIN_Z_SCORE), F.floor(purity / BAND_WIDTH))
+    rounds, has_forks = [], True
+    while has_forks:
+        branches = _steps(paths).groupBy(*BRANCH, "host_purity").agg(*_counts())
+        branches = branches.withColumnRenamed("n", "support")
+        branches = stored(branches.select(*BRANCH, "support", band.alias("band")))
+        forks, totals = stored_with(_forks(branches), n_forks="count(fork)")
+        rounds.append((branches.where(is_frequent), forks))
+        paths, has_forks = _descend(paths, branches, forks), totals["n_forks"] > 0
+    ends = paths.groupBy(*NODE, "host_purity").agg(*_counts())
+    ends = stored(ends.select(*NODE, F.col("n").alias("node_pages"), purity.alias("purity")))
+    return TemplateTree(rounds, ends, hosts)
+
+
+def _parts_of_url() -> list[Column]:
+    """The ``host``, ``path`` and generalised ``segments`` of ``url``."""
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     shape = F.regexp_replace(path, r"(?<![\w-])(?=[a-f-]*+[0-9])[0-9a-f-]{16,}+(?!\w)", "{id}")
     segments = F.array_remove(F.split(F.regexp_replace(shape, "[0-9]+", "{n}"), "/"), "")
-    folded = F.array_append(F.slice(segments, 1, depth), "**")
-    return [
-        F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"),
-        path.alias("path"),
-        F.when(F.size(segments) > depth, folded).otherwise(segments).alias("segments"),
-        F.lit("").alias("node"),
-        F.lit("").alias("template"),
-    ]
-
-
-def _descend(walk: DataFrame, level: int, branches: DataFrame, spread: str) -> DataFrame:
-    """Extend ``node`` and ``template`` by the segment at ``level``, where a path has one."""
-    # No segment holds a slash, so this stand-in fits no branch and keeps ended paths spread out.
-    stand_in = F.concat(F.lit("/"), F.xxhash64(spread).cast("string"))
-    at_branch = walk.withColumn("segment", F.coalesce(F.get("segments", level), stand_in))
-    branches = branches.withColumnRenamed("n", "support")
-    steps = {"node": "nvl(string(band), '*')", "template": "nvl2(support, segment, '*')"}
-    extended = {
-        name: F.expr(f"concat_ws('/', {name}, if(size(segments) > {level}, {step}, NULL))")
-        for name, step in steps.items()
-    }
-    found = join_evenly(at_branch, branches, BRANCH, "support", [spread])
-    return found.withColumns(extended).select(walk.columns)
+    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return [host.alias("host"), path.alias("path"), segments.alias("segments")]
+
+
+def _path_id() -> Column:
+    return F.unhex(F.md5(F.concat_ws("/", "host", "segments")))
+
+
+def _counts() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n", "labelled", "bad")]
+
+
+def _distinct_paths(pages: DataFrame, is_bad: Column) -> DataFrame:
+    """Each generalised path with the counts of its pages, at the root of its host's tree."""
+    each = pages.select(*_parts_of_url(), is_bad.alias("is_bad")).selectExpr(
+        "*", "1 AS n", "int(is_bad IS NOT NULL) AS labelled", "int(is_bad IS TRUE) AS bad"
+    )
+    at_root = {"path_id": _path_id(), "node": F.lit(""), "template": F.lit(""), "depth": F.lit(0)}
+    return stored(each.groupBy("host", "segments").agg(*_counts()).withColumns(at_root))
+
+
+def _steps(paths: DataFrame) -> DataFrame:
+    """A row for the ``segment`` at each ``level`` that a path has still to pass."""
+    steps = paths.selectExpr("* EXCEPT (segments)", "posexplode(segments) AS (level, segment)")
+    return steps.where("level >= depth")
+
+
+def _forks(branches: DataFrame) -> DataFrame:
+    """Each node's ``fork``, or null, and the ``n_steps`` that its pages have still to take."""
+    return (
+        branches.groupBy(*NODE, "level")
+        .agg(
+            F.expr("min(nvl(band, -1)) < max(nvl(band, -1)) AS splits"),
+            F.sum("support").alias("n_steps"),
+        )
+        .groupBy(NODE)
+        .agg(F.expr("min(IF(splits, level, NULL)) AS fork"), F.sum("n_steps").alias("n_steps"))
+    )
+
+
+def _descend(paths: DataFrame, branches: DataFrame, forks: DataFrame) -> DataFrame:
+    """In place of the stored ``paths``, each taken through its node's fork, or else to its end."""
+    steps = _steps(paths).select("path_id", *BRANCH)
+    steps = join_evenly(steps, forks, NODE, "n_steps", ["path_id"]).where("level <= nvl(fork, level)")
+    steps = join_evenly(steps, branches, BRANCH, "support", ["path_id"])
+    step = """struct(level, concat('/', nvl(string(band), '*')) AS node,
+                     concat('/', nvl2(support, segment, '*')) AS template)"""
+    taken = steps.groupBy("path_id").agg(F.expr(f"sort_array(collect_list({step})) AS taken"))
+    extended = {name: F.concat_ws("", name, f"taken.{name}") for name in ("node", "template")}
+    depth = F.expr("depth + nvl(array_size(taken), 0)")
+    moved = paths.join(taken, "path_id", "left").withColumns({**extended, "depth": depth})
+    moved = stored(moved.drop("taken"))
+    release(paths)
+    return moved
 
 
 def _smoothed(prior: Column, smoothing: float) -> Column:

@@ -42,6 +42,22 @@ def test_capped_targets_are_reshared_and_positions_follow_the_schedules(spark):
     assert all(abs(trained[source] - target) <= 1.5 for source, target in targets.items())
 
 
+def test_targets_equal_resharing_the_excess_until_none_is_left(spark):
+    chance = np.random.default_rng(8)
+    sizes, weights = chance.integers(1, 30, 25) ** 2, chance.integers(1, 9, 25).astype(float)
+    is_capped = np.zeros(25, bool)
+    for _ in sizes:
+        rest = (2 * sizes.sum() - 3 * sizes[is_capped].sum()) / weights[~is_capped].sum()
+        targets = np.where(is_capped, 3 * sizes, rest * weights)
+        is_capped |= targets > 3 * sizes
+    assert 5 < is_capped.sum() < 25
+
+    docs = documents(spark, [(n, "w " * size, None, str(n)) for n, size in enumerate(sizes)])
+    schedules = frame(spark, SCHEDULES, [(str(n), [w, w]) for n, w in enumerate(weights)])
+    mix = records(curriculum(docs, schedules, word_count(), budget_share=2.0))
+    assert {row["doc_id"]: row["target"] for row in mix} == pytest.approx(dict(enumerate(targets)))
+
+
 def test_odd_rows_under_a_budget_beyond_every_cap(spark):
     schedules = frame(spark, SCHEDULES, [(None, [0.0, 0.0, 1.0])])
     mix = curriculum(documents(spark, ODD_ROWS), schedules, word_count(), 9.0, max_epochs=2)

@@ -1,10 +1,15 @@
 """Every corpus query and the pipeline on a given snapshot, against SQL, brute force or labels."""
 
 import hashlib
+import os
+import subprocess
+import sys
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -15,7 +20,7 @@ from tests.llm.test_neighbours import exact_neighbours
 from tests.llm.test_pii import base_spans
 from tests.llm.test_simhash import labelled
 from tests.llm.test_suffix_dedup import without_repeats
-from tests.support import assert_same, frame, records, run_sql, values
+from tests.support import assert_same, frame, records, run_sql, small_session, values
 
 QUERIES = (
     corpus_pipeline.run,
@@ -42,15 +47,27 @@ def corpus(given_snapshot):
 
 
 @pytest.fixture(scope="module")
-def run(spark, corpus):
-    """A query's result. All run side by side, as they mostly wait for Spark's scheduler."""
+def run(corpus, tmp_path_factory):
+    """A query's result, from a fresh process whose executors cannot import this package."""
+    folder = tmp_path_factory.mktemp("results")
+    script = (
+        f"import sys; sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r});"
+        f"import {__name__} as tests; tests.write_results({corpus!r})"
+    )
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=folder, env=environment, check=True)
+    return lambda query: pq.read_table(folder / query.__name__)
 
-    def evaluate(query):
-        return query(spark.newSession(), corpus).toArrow()
+
+def write_results(corpus):
+    """Run all queries side by side, as they mostly wait for Spark's scheduler."""
+    spark = small_session(Path.cwd())
+
+    def write(query):
+        pq.write_table(query(spark.newSession(), corpus).toArrow(), query.__name__)
 
     with ThreadPoolExecutor(max_workers=6) as pool:
-        runs = {query: pool.submit(evaluate, query) for query in QUERIES}
-    return lambda query: runs[query].result()
+        list(pool.map(write, QUERIES))
 
 
 def table(corpus, name, *columns):
@@ -89,7 +106,12 @@ def test_substrings_equal_brute_force(run, corpus):
         for n, spans, kept in without_repeats(texts.items(), 400)
     ]
     found = run(queries.deduplicated_substrings)
-    assert values(found, *found.column_names) == expected
+    assert values(found, *found.column_names[:-1]) == expected
+
+    runs = {n: set(zip(*(text.encode().split()[at:] for at in range(51)))) for n, text in texts.items()}
+    holders = Counter(words for own in runs.values() for words in own)
+    sharing = [(n, any(holders[words] > 1 for words in own)) for n, own in runs.items()]
+    assert values(found, "doc_id", "shares_passage") == sharing
 
 
 def test_components_equal_brute_force(run, corpus):
@@ -131,6 +153,14 @@ def test_held_out_accuracy(run, corpus, query, prediction, truth, fold, folds):
     assert sum(right) >= 0.95 * len(right) > 0
 
 
+def test_held_out_toxic_documents_are_found_and_clean_ones_left_alone(run, corpus):
+    truth = dict(table(corpus, "labels", "doc_id", "toxic"))
+    found = values(run(queries.toxicity_scores), "doc_id", "held_out", "predicted")
+    cases = Counter((truth[n], predicted) for n, held, predicted in found if held and n in truth)
+    assert cases[1, 1] >= 0.8 * (cases[1, 1] + cases[1, 0]) > 0
+    assert cases[1, 1] >= 0.9 * (cases[1, 1] + cases[0, 1])
+
+
 def test_no_ordinary_host_is_blocked_where_no_rule_decides(run):
     learned = [row for row in records(run(queries.url_verdicts)) if row["rule"] is None]
     assert learned
@@ -172,7 +202,7 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
     rows = [(n, f"{prose(n, 60)}\n{footer}", "xx", "web", 1) for n in range(5)]
     # The insult is made up for the test.
     rows += [(5, "you stupid idiot"), (6, prose(1, 60).upper()), (7, f"so {prose('exam', 12)}")]
-    docs = documents(spark, rows + ODD_ROWS).selectExpr("*", "7 AS score", "8 AS n_words")
+    docs = documents(spark, rows + ODD_ROWS).selectExpr("*", "7 AS score", "8 AS n_words", "-1 AS position")
     *filtered, mix = through_the_stages(spark, docs, tmp_path)
 
     assert all(kept.dtypes == docs.dtypes for kept in filtered)
@@ -182,6 +212,7 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
     texts = outputs(filtered[-1], "text", "n_chars")
     assert texts[0, prose(0, 60), len(prose(0, 60))] == texts[4, rows[4][1], 1] == 1
     assert outputs(mix, "score", "n_words")[0, 7, 8] == 3
+    assert all(position > 0 for _, position in outputs(mix, "position"))
     assert set(outputs(mix)) < set(ids[-1])
 
 

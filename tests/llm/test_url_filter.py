@@ -1,12 +1,15 @@
 """Rules, URL parts and the template tree. The URLs are made up."""
 
-from collections import Counter
+import math
+import random
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from pathcast.llm.queries import URL_RULES
-from pathcast.llm.url_filter import fit_template_tree
+from pathcast.llm.queries import URL_RULES, labelled_pages
+from pathcast.llm.url_filter import Rule, fit_template_tree
+from tests.llm.corpus import prose
 from tests.support import frame, values
 
 PAGES = "page_id bigint, url string, bad boolean, node string, n int, host int"
@@ -43,7 +46,7 @@ def test_templates_generalise_merge_and_are_smoothed(spark, tiny_slices):
     seen += [(f"a.org/docs/{n}.html", False) for n in range(40)] + [("a.org/once", True)]
     seen += [(f"b.org/bets/{n}/more/{n}", False) for n in range(39)] + [("b.org", None)]
     pages = frame(spark, PAGES, [(n, f"http://{url}", bad) for n, (url, bad) in enumerate(seen)])
-    tree = fit_template_tree(pages, F.col("bad"), depth=2)
+    tree = fit_template_tree(pages, F.col("bad"))
 
     a_org, b_org = (81 + 2 * 81 / 200) / 163, 2 * 81 / 200 / 41
     expected = {
@@ -52,9 +55,82 @@ def test_templates_generalise_merge_and_are_smoothed(spark, tiny_slices):
         "a.org/docs/777.html": ("/docs/{n}.html", "allow", 2 * a_org / 42),
         "a.org/once": ("/*", "allow", (1 + 2 * a_org) / 3),
         "a.org/": ("", "allow", a_org),
-        "b.org/bets/5/6/7/8": ("/bets/{n}/**", "allow", 2 * b_org / 41),
+        "b.org/bets/5/less/7": ("/bets/{n}/*/{n}", "allow", 2 * b_org / 41),
+        "b.org/bets/5/more/7/8": ("/bets/{n}/more/{n}/*", "allow", b_org),
         "c.org/bets/x": ("/*/*", "allow", 0),
     }
     asked = frame(spark, PAGES, [(n, f"http://{url}") for n, url in enumerate(expected)])
     judged = values(tree.judge(asked), "page_id", "template", "verdict", "purity")
     assert [row[1:] for row in judged] == [pytest.approx(row) for row in expected.values()]
+
+
+def test_a_segment_at_any_depth_can_decide(spark):
+    deep, sections = "/a/b/c" * 100, {"news": False, "spam": True}
+    rows = [(0, f"http://a.org{deep}/{name}{deep}", bad) for name, bad in sections.items()] * 50
+    pages = frame(spark, PAGES, rows)
+    tree = fit_template_tree(pages, F.col("bad"))
+    assert set(values(tree.judge(pages), "bad", "verdict")) == {(False, "allow"), (True, "block")}
+    assert len(tree.rounds) == 2
+
+    as_long = [Rule("allow", "a.org", "/"), Rule("block", "org", "/a/")]
+    assert set(values(tree.judge(pages, as_long), "rule", "verdict")) == {("org/a/", "block")}
+
+
+def plain_tree(pages):
+    """Each ``(host, segments, bad)`` page's template and purity, by recursion over the levels."""
+    templates, purities = [""] * len(pages), {}
+
+    def labels(numbers):
+        return [pages[n][2] for n in numbers if pages[n][2] is not None]
+
+    def smoothed(numbers, prior):
+        return (sum(labels(numbers)) + 2 * prior) / (len(labels(numbers)) + 2)
+
+    def grow(node, level, prior):
+        ended = [n for n in node if len(pages[n][1]) == level]
+        purities.update(dict.fromkeys(ended, smoothed(ended, prior)))
+        branches, children = defaultdict(list), defaultdict(list)
+        for n in set(node) - set(ended):
+            branches[pages[n][1][level]].append(n)
+        for segment, branch in branches.items():
+            expected, is_kept = len(labels(branch)) * prior, len(branch) >= 5
+            surprise = abs(sum(labels(branch)) - expected) - 3 * math.sqrt(expected * (1 - prior))
+            stands_out = is_kept and expected and surprise >= 0
+            children[math.floor(smoothed(branch, prior) / 0.2) if stands_out else "*"] += branch
+            for n in branch:
+                templates[n] += f"/{segment if is_kept else '*'}"
+        for child in children.values():
+            grow(child, level + 1, prior)
+
+    everything = range(len(pages))
+    for host in {page[0] for page in pages}:
+        own = [n for n in everything if pages[n][0] == host]
+        grow(own, 0, smoothed(own, sum(labels(everything)) / len(labels(everything))))
+    return [(n, templates[n], pytest.approx(purities[n])) for n in everything]
+
+
+def test_the_tree_equals_one_grown_level_by_level(spark):
+    chance, pages = random.Random(11), []
+    for _ in range(1500):
+        segments = chance.choices("pqrstu", [9, 9, 9, 1, 0.3, 0.1], k=chance.randrange(9))
+        risk = 0.05 + 0.45 * (segments[1:2] == ["p"]) + 0.45 * (segments[4:5] == ["q"])
+        is_bad = None if chance.random() < 0.2 else chance.random() < risk
+        pages.append((chance.choice(["a.org", "a.org", "b.org"]), segments, is_bad))
+    rows = [(n, f"http://{host}/{'/'.join(path)}", bad) for n, (host, path, bad) in enumerate(pages)]
+    table = frame(spark, PAGES, rows)
+    tree = fit_template_tree(table, F.col("bad"))
+    assert values(tree.judge(table), "page_id", "template", "purity") == plain_tree(pages)
+    assert len(tree.rounds) > 2
+
+
+def test_pages_are_labelled_by_what_a_reader_sees(spark):
+    bodies = {
+        f"<script>casino()</script><nav>ads</nav><p>{prose(1, 80)}</p><!-- spam -->": False,
+        f"<p>{prose(1, 80)} Casino</p>": True,
+        f"<style>{prose(1, 80)}</style><p>next to nothing</p>": True,
+        "buy it now " * 50: True,
+        " | ".join(prose(1, 80).split()): True,
+        None: None,
+    }
+    pages = frame(spark, "url int, html string", enumerate(bodies))
+    assert values(labelled_pages(pages), "*") == list(enumerate(bodies.values()))
