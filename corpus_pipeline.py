@@ -2,6 +2,7 @@
 
 A stage takes ``(spark, docs, data_dir)`` and works on all that its predecessor kept. All but the
 last return the columns that they were given, extra ones included. An empty table stays empty.
+Texts are read whole: no stage needs more than about twenty times the longest one's size in memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,14 +42,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove every row that quotes a benchmark item. Null and empty texts stay."""
+    """Remove every row that quotes a benchmark item.
+
+    Null and empty texts stay, and repeated rows all stay or all go.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row per draw in training order, with the columns that ``curriculum`` adds.
 
-    Texts without words are never drawn, and a null source is the last source.
+    Texts without words are never drawn, and a null source is the last source. Repeated rows are drawn
+    as separate documents. The added columns replace any of the same name, such as ``position``.
     """
     return curriculum(docs, source_schedules(docs), word_count()).where("epoch IS NOT NULL")
 
