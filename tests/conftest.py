@@ -7,12 +7,11 @@ from contextlib import ExitStack
 import pytest
 
 from pathcast.operators.ordered import SLICE_ROWS_SETTING
-from pathcast.session import build_session
 from pathcast.sources import tables
 from pathcast.sources.drop_files import DropFolder
 from pathcast.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_snapshot
-from tests.support import setting, store
+from tests.support import setting, small_session, store
 
 # These treat a few dozen rows as huge: series get cut, keys salted, and no table is broadcast.
 HUGE_TABLE_SETTINGS = {SLICE_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -21,24 +20,8 @@ SETTINGS_BY_SNAPSHOT = {"given": {}, "awkward": HUGE_TABLE_SETTINGS}
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone far from UTC, on which no result may depend."""
-    scratch = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        {
-            "spark.master": "local[6]",
-            "spark.driver.memory": "6g",
-            # On tiny tables, optimising generated code takes longer than running it.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.checkpoint.dir": str(scratch / "checkpoints"),
-            "spark.sql.warehouse.dir": str(scratch / "catalog"),
-            "spark.default.parallelism": "4",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-        }
-    )
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    """The session that the tests share."""
+    return small_session(tmp_path_factory.mktemp("spark"))
 
 
 @pytest.fixture(scope="session")

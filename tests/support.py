@@ -18,9 +18,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pathcast.session import build_session
 from pathcast.sources.warehouse import Warehouse
 
 
+def small_session(scratch):
+    """A local session in a time zone far from UTC, on which no result may depend."""
+    session = build_session(
+        {
+            "spark.master": "local[6]",
+            "spark.driver.memory": "6g",
+            # On tiny tables, optimising generated code takes longer than running it.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -Xmn384m"
+            ),
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.checkpoint.dir": str(scratch / "checkpoints"),
+            "spark.sql.warehouse.dir": str(scratch / "catalog"),
+            "spark.default.parallelism": "4",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
+        }
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
 @contextmanager
 def setting(spark, name, value):
     """Change a session setting for the length of a block."""
