@@ -72,7 +72,8 @@ _REGISTRIES = {
 _NAMES = [None, "reache", "Ärzte.test", "a\\b.test", 'q"uote.test', "B.test", "b.test"]
 _NODE_IDS = [*range(1, 9), *range(11, 16)]
 _NODES = [
-    *((n, 1 + n // 10, f"2001:db8::a{n % 10}", _NAMES[n % 7]) for n in _NODE_IDS),
+    *((n, 1 + n // 10, f"2001:db8::a{n % 10}", _NAMES[n % 7]) for n in _NODE_IDS if n != 6),
+    (6, 1, "2001:DB8:A00:7::c0 ", "b.test"),
     (20, 1, "2001:DB8::A2", "2001:DB8::A2"),
     (21, 1, "", None),
 ]
