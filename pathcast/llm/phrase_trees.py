@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pathcast.llm.texts import chained, word_hashes
 
 END = 0
+CODEC = "zstd"
 PIECE_ENDS, WORD_ENDS = b".,;:!?\n\x0b\x0c\r", b" \t"
 # Lowers A-Z, and turns whatever ends a piece into a line feed and a word into a space.
 NORMAL_BYTES = bytes(
@@ -45,6 +46,7 @@ class Partitioning:
     def __init__(self, weights: np.ndarray, budget: int, depth: int):
         self.weights, self.budget, self.depth = weights, budget, depth
         self._starts = np.cumsum(weights).reshape(weights.shape) - weights
+        self.is_complete = len(weights) == depth or (len(weights) and weights[-1].max() <= budget)
 
     def suffixes(self, lang: str, text: bytes) -> tuple[pa.Array, np.ndarray, Routes]:
         """The vocabulary of ``text``, its suffixes without their rare ends, and their routes."""
@@ -53,7 +55,7 @@ class Partitioning:
         root, starts = word_hashes([lang.encode()]), np.flatnonzero(tokens)
         if len(self.weights):
             tokens *= (self.weights[0, self._slots(chained(root, hashes))] > 0)[tokens]
-        paths = paths_from(tokens, starts, self.depth if len(self.weights) else 1)
+        paths = paths_from(tokens, starts, self.depth if self.is_complete else len(self.weights) + 1)
 
         depth, position = np.ones(len(paths), np.int8), np.zeros(len(paths), np.int64)
         going = np.flatnonzero(paths[:, 0])
@@ -62,7 +64,7 @@ class Partitioning:
             slot = self._slots(prefix)
             weight = weights[slot]
             paths[going[weight == 0], level:] = END
-            within = (prefix >> 24).astype(np.int64) % np.maximum(weight, 1)
+            within = (prefix.astype(np.uint32) * 2.0**-32 * weight).astype(np.int64)
             position[going[weight > 0]] = (self._starts[level, slot] + within)[weight > 0]
             if level + 1 == self.depth:
                 return vocabulary, paths, Routes(depth, position, slot[:0])
@@ -73,7 +75,7 @@ class Partitioning:
         return vocabulary, paths, Routes(depth, position, self._slots(prefix))
 
     def _slots(self, prefixes: np.ndarray) -> np.ndarray:
-        return (prefixes % np.uint64(self.weights.shape[1])).astype(np.int64)
+        return ((prefixes >> 32) * np.uint64(self.weights.shape[1]) >> 32).view(np.int64)
 
 
 def tokenised(text: bytes) -> tuple[np.ndarray, pa.Array]:
@@ -104,7 +106,10 @@ def paths_from(tokens: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray
 def packed_leaves(
     vocabulary: pa.Array, paths: np.ndarray, routes: Routes, group_size: int
 ) -> dict[str, pa.Array]:
-    """Per ``group``: its distinct suffixes as lines of ``text``, their ``counts`` and ``depths``."""
+    """Per ``group``: its distinct suffixes, with their ``counts`` and ``depths``.
+
+    The suffixes are the lines of a compressed ``text`` of ``n_bytes``.
+    """
     hashes = np.zeros(len(paths), np.uint64)
     for words in paths.T:
         hashes = chained(hashes, words.astype(np.uint64))
@@ -121,9 +126,11 @@ def packed_leaves(
     group = routes.position[leaves] // group_size
     bounds = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(leaves))
     words_before = np.append(0, np.cumsum(is_written.sum(axis=1)))[bounds]
+    texts = _joined(words_before, written, b"").to_pylist()
     return {
-        "group": pa.array(group[bounds[:-1]]),
-        "text": _joined(words_before, written, b""),
+        "group": pa.array(group[bounds[:-1]], pa.int32()),
+        "text": pa.array([pa.compress(text, CODEC, asbytes=True) for text in texts]),
+        "n_bytes": pa.array(map(len, texts), pa.int64()),
         "counts": pa.ListArray.from_arrays(bounds, counts.astype(np.int32)),
         "depths": pa.ListArray.from_arrays(bounds, routes.depth[leaves]),
     }
@@ -136,7 +143,8 @@ def node_totals(leaves: pa.Table, depth: int, min_count: int) -> Iterator[pa.Rec
     leaves in other groups too, so their partial totals are always given.
     """
     counts, depths = (pc.list_flatten(leaves[name]).to_numpy() for name in ("counts", "depths"))
-    tokens, vocabulary = tokenised(b"".join(leaves["text"].to_pylist()))
+    packed = zip(leaves["text"].to_pylist(), leaves["n_bytes"].to_pylist())
+    tokens, vocabulary = tokenised(b"".join(pa.decompress(*part, CODEC) for part in packed))
     paths = paths_from(tokens, np.append(0, np.flatnonzero(tokens == END)[:-1] + 1), depth)
     yield pa.record_batch({"phrase": [b""], "count": [counts.sum(dtype=np.int64)]})
 

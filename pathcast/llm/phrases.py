@@ -29,7 +29,7 @@ from pathcast.session import parallelism, stored, stores_result
 UNDETERMINED = "und"
 SHARD_BYTES = 2 << 20
 MAX_DEPTH = 100
-LEAVES = "group long, text binary, counts array<int>, depths array<byte>, lang string"
+LEAVES = "group int, text binary, n_bytes long, counts array<int>, depths array<byte>, lang string"
 
 
 def phrase_counts(
@@ -78,7 +78,7 @@ def grouped_leaves(
     texts = docs.select(F.make_valid_utf8(lang).alias("lang"), utf8().alias("data"))
 
     weights = np.zeros((0, slots), np.int64)
-    while len(weights) < max_words and (not len(weights) or weights[-1].max() > budget):
+    while not Partitioning(weights, budget, max_words).is_complete:
         weigh = partial(_weigh, spark.sparkContext.broadcast((weights, budget, max_words)))
         found = (
             texts.mapInArrow(weigh, "slot long, weight long")
@@ -92,7 +92,9 @@ def grouped_leaves(
 
     plan = spark.sparkContext.broadcast((weights, budget, max_words))
     group_size = min(budget, int(weights.sum()) // (4 * parallelism(spark)) + 1)
-    return texts.mapInArrow(partial(_leaves, plan, group_size), LEAVES)
+    leaves = texts.mapInArrow(partial(_leaves, plan, group_size), LEAVES)
+    # Groups are equally full, so they are dealt out in turn; a hash would give some tasks several.
+    return leaves.repartitionById(parallelism(spark), "group")
 
 
 @stores_result

@@ -9,7 +9,7 @@ import pytest
 from pathcast.llm import phrases
 from pathcast.llm.phrases import collocations, phrase_counts, strongest
 from tests.llm.corpus import ODD_ROWS, documents
-from tests.support import frame, values
+from tests.support import frame, plan_of, values
 
 COUNTS = "lang string, phrase string, count long"
 
@@ -60,6 +60,7 @@ ROWS += [(doc_id, text, "en") for doc_id, text in ODD_ROWS] + [(1, "all alone",
 )
 def test_leaf_totals_equal_a_count_of_every_phrase(spark, min_count, max_words, budget, slots):
     counts = phrase_counts(documents(spark, ROWS), min_count, max_words, budget, slots)
+    assert plan_of(counts).count("Exchange") == 2
     expected = every_phrase(ROWS, min_count, max_words)
     assert values(counts.toArrow(), *counts.columns) == sorted((*k, n) for k, n in expected.items())
 
