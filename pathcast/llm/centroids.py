@@ -103,7 +103,7 @@ def assign(
 
 
 def boundary_ratio(sample: np.ndarray, cells: Cells, share: float) -> float:
-    """The ratio under which ``share`` of the vectors have a second centroid near enough for a copy."""
+    """The ratio under which ``share`` of the vectors are near a second centroid too."""
     distance = cells.nearest(sample, 2)[1]
     ratio = np.quantile(distance[:, -1] / distance[:, 0], share, method="lower")
     return float(ratio) if np.isfinite(ratio) else 1.0
@@ -114,9 +114,9 @@ def select_lists(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a query's row and a list to read, nearest first, from a walk of the graph.
 
-    A query reads its ``fewest`` nearest centroids, and all within ``ratio`` of the last of these. The
-    very nearest would be a poor yardstick. A query may happen to lie almost on it, and a ratio wide
-    enough for that query would make all others read nearly every list.
+    A query reads its ``fewest`` nearest centroids, and all within ``ratio`` of the last of these.
+    The very nearest would be a poor yardstick. A query may happen to lie almost on it, and a ratio
+    wide enough for that query would make all others read nearly every list.
 
     All queries walk together. A pair of a query and a centroid is one number, and only the pairs
     that a walk reaches take any memory.
@@ -130,7 +130,8 @@ def select_lists(
             for pairs in np.split(reached, range(PAIRS_AT_ONCE, len(reached), PAIRS_AT_ONCE))
         ]
         n_expanded = len(beam)
-        beam, distance = np.append(beam, reached), np.append(distance, _distance(np.hstack(cosines)))
+        beam = np.append(beam, reached)
+        distance = np.append(distance, _distance(np.hstack(cosines)))
         order = np.lexsort((distance, beam // count))
         row = beam[order] // count
         first, sizes = np.searchsorted(row, rows), np.bincount(row)

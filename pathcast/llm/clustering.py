@@ -75,7 +75,8 @@ def cluster_vectors(
     Vectors that are null, lack exactly ``dimension`` components or hold a null or non-finite one
     take no part. Fewer vectors than clusters give a cluster each, and none give none. Repeated rows
     are separate vectors. Among seeds, null ids come last and equal ids in the order of their
-    vectors. A scaled vector longer than ``MAX_LENGTH`` is an error, as its distances could overflow.
+    vectors. A scaled vector longer than ``MAX_LENGTH`` is an error, as its distances could
+    overflow.
     """
     if min(n_clusters, dimension) < 1 or n_clusters * dimension > MAX_CENTROID_COMPONENTS:
         raise ValueError(f"the centroids must have from 1 to {MAX_CENTROID_COMPONENTS} components")

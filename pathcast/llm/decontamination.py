@@ -1,8 +1,9 @@
 """Finding benchmark text in training documents with suffix arrays of the documents.
 
 Each task cuts its documents into shards, builds a suffix array over a shard's words, and
-binary-searches the benchmark's suffixes in it. A suffix whose first window has a hash that the shard
-lacks cannot occur there and is passed over, so a shard's cost hardly grows with the benchmark.
+binary-searches the benchmark's suffixes in it. A suffix whose first window has a hash that the
+shard lacks cannot occur there and is passed over, so a shard's cost hardly grows with the
+benchmark.
 
 A benchmark of up to ``BLOCK_BYTES`` is indexed once and broadcast; then nothing is shuffled or
 stored. A larger one takes a pass over the corpus for each further block, which stores only its hits
@@ -133,7 +134,7 @@ class Words:
 
 
 class Items(Words):
-    """A block of the benchmark, with the sorted hashes and the starts of its ``windows`` by width."""
+    """A block of the benchmark, with the sorted hashes and starts of its ``windows`` by width."""
 
     def __init__(self, block: pa.Table, window: int):
         texts = block["data"].to_pylist()
@@ -150,7 +151,7 @@ class Items(Words):
 
     @classmethod
     def of(cls, block: Broadcast) -> "Items":
-        """The items whose attributes were broadcast. Tasks cannot unpickle this class from there."""
+        """The items whose attributes were broadcast, as tasks could not unpickle the class."""
         items = cls.__new__(cls)
         vars(items).update(block.value)
         return items
@@ -163,7 +164,8 @@ class Items(Words):
             hashes = np.sort(hashes)
             first = np.searchsorted(own, hashes)
             first = np.unique(first[own.take(first, mode="clip") == hashes])
-            starts.append(own_starts[ranges(first, np.searchsorted(own, own[first], "right") - first)])
+            end = np.searchsorted(own, own[first], "right")
+            starts.append(own_starts[ranges(first, end - first)])
             widths.append(np.full(len(starts[-1]), width))
         return np.concatenate(starts), np.concatenate(widths)
 

@@ -42,7 +42,7 @@ def with_findings(
 
 
 def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, unchanged, for each ``document_key`` in the single column of ``keys``."""
+    """One row of ``docs``, unchanged, for each ``document_key`` in the one column of ``keys``."""
     key = unused_name()
     # With keys of exactly one type, the join and the removal of repeated rows share their shuffle.
     keyed = docs.withColumn(key, document_key().cast(keys.schema[0].dataType))

@@ -40,7 +40,7 @@ class LanguageModel:
     automata: pa.Table
 
     def predict(self, docs: DataFrame, score: str = "score") -> DataFrame:
-        """Add ``lang_pred``, and its score under the name ``score``, from each whole ``text`` alone.
+        """Add ``lang_pred`` and a column named ``score``, from each whole ``text`` alone.
 
         The score is the winner's share of all languages' likelihood per byte, ``2 ** -(bits per
         byte)``. Ties go to the first name. A text that is null or has no letter gets ``und`` and 0,
@@ -143,9 +143,10 @@ class Parser:
     def count_phrases(self, blocks: np.ndarray, opens_text: np.ndarray) -> np.ndarray:
         """How many phrases of its text's unbroken greedy parse begin in each of the ``blocks``.
 
-        A block must start in the state in which the one before it ends. Greedy parses from different
-        starts soon agree, so that state is first guessed from a few bytes, and all blocks are parsed
-        at once. Those whose guess proves wrong are parsed again, the last few one after the other.
+        A block must start in the state in which the one before it ends. Greedy parses from
+        different starts soon agree, so that state is first guessed from a few bytes, and all blocks
+        are parsed at once. Those whose guess proves wrong are parsed again, the last few one after
+        the other.
         """
         phrases, starts = np.zeros(len(blocks), np.int32), np.full(len(blocks), -1, np.int32)
         _, ends = self._advance(blocks[:, -GUESS_BYTES:], np.full_like(starts, self._start))
@@ -155,8 +156,9 @@ class Parser:
             if done < PARALLEL_PASSES:
                 starts[wrong] = true_starts[wrong]
                 phrases[wrong], ends[wrong] = self._advance(blocks[wrong], starts[wrong])
+        goes_on = np.append(~opens_text, False)
         for block in wrong.tolist():
-            while block < len(blocks) and not opens_text[block] and starts[block] != ends[block - 1]:
+            while goes_on[block] and starts[block] != ends[block - 1]:
                 starts[block] = ends[block - 1]
                 phrases[block], ends[block] = self._advance_one(blocks[block], int(starts[block]))
                 block += 1
@@ -240,7 +242,9 @@ def _identify(automata: pa.Table, parsers: dict[int, Parser], texts: pa.Array) -
             return np.bincount(text_of, per_block, len(texts))[has_text]
 
         each = (_parser(automata, number, parsers) for number in range(len(automata)))
-        bits = np.array([per_text(p.count_phrases(blocks, opens_text)) * p.phrase_bits for p in each])
+        bits = np.array(
+            [per_text(one.count_phrases(blocks, opens_text)) * one.phrase_bits for one in each]
+        )
         excess = (bits - bits.min(axis=0)) / per_text(np.count_nonzero(blocks, axis=1))
         best[has_text], score[has_text] = bits.argmin(axis=0), 1 / np.exp2(-excess).sum(axis=0)
     return pa.record_batch({"lang_pred": names.take(best), "score": score}).to_struct_array()

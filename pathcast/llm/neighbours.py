@@ -7,7 +7,8 @@ are cut into tiles, so a task's memory is bounded even if most vectors are equal
 
 Tables have ``vec_id`` and ``embedding``. Rows take no part if their id is null, or their vector is
 null, zero or holds a null or non-finite component. Rows that share an id count once, with the
-smallest of their vectors. Only vectors of one length have a cosine, so each length has its own index.
+smallest of their vectors. Only vectors of one length have a cosine, so each length has its own
+index.
 """
 
 import bisect
@@ -122,11 +123,11 @@ class NeighbourIndex:
         Two samples of up to ``sample_size`` queries are answered by brute force over all rows. The
         first, filled up with indexed rows, sets the ratio. The second only measures it.
         """
-        asked = bounded_sample(_usable(queries, self.dimension), 2 * sample_size, "vec_id").toArrow()
+        queries = _usable(queries, self.dimension)
+        asked = bounded_sample(queries, 2 * sample_size, "vec_id").toArrow()
         others = self.vectors.where(~F.col("vec_id").isin(asked["vec_id"].to_pylist()))
-        sample = pa.concat_tables(
-            [asked, bounded_sample(others, sample_size, "vec_id").toArrow()], promote_options="permissive"
-        )
+        filling = bounded_sample(others, sample_size, "vec_id").toArrow()
+        sample = pa.concat_tables([asked, filling], promote_options="permissive")
         held_out = sample.slice(0, (len(asked) + 1) // 2)
         tuning = sample.slice(len(held_out), sample_size)
         exact = self.exact_search(pa.concat_tables([held_out, tuning]), k)
@@ -141,7 +142,7 @@ class NeighbourIndex:
             found = wanted.join(read, ["query_id", "list_id"], read.column_names, "left semi")
             return _count_pairs(found) / _count_pairs(wanted)
 
-        place = bisect.bisect_left(RATIOS, recall, hi=len(RATIOS) - 1, key=partial(recall_of, tuning))
+        place = bisect.bisect_left(RATIOS[:-1], recall, key=partial(recall_of, tuning))
         return RATIOS[place], recall_of(held_out, RATIOS[place])
 
     def cost(self, queries: DataFrame, k: int, ratio: float) -> float:
@@ -198,8 +199,8 @@ def build_index(
     each on at most as many of the cell's own rows.
 
     The ``boundary_share`` of the vectors that lie nearest to a boundary are stored in up to
-    ``replicas`` lists. Copies of more would cost a query more reads than they save it. An empty table
-    gives an index in which nothing is found, and vectors of different lengths are an error.
+    ``replicas`` lists. Copies of more would cost a query more reads than they save it. An empty
+    table gives an index in which nothing is found, and vectors of different lengths are an error.
     """
     context = embeddings.sparkSession.sparkContext
     vectors, totals = stored_with(
@@ -210,7 +211,7 @@ def build_index(
     )
     n_rows, dimension, longest = totals.values()
     if dimension != longest:
-        raise ValueError(f"one index cannot hold vectors of {dimension} and of {longest} components")
+        raise ValueError(f"an index cannot mix vectors of {dimension} and of {longest} components")
     if not n_rows:
         postings = vectors.selectExpr("*", "0L AS list_id")
         return NeighbourIndex(vectors, postings, context.broadcast(None), dimension)

@@ -38,9 +38,10 @@ class Partitioning:
     """The prefixes at which the tree is cut into subtrees, and the order in which these are packed.
 
     A prefix of ``n`` words is hashed to a slot of row ``n - 1`` of ``weights``, which counts the
-    suffixes under all its prefixes. So the table has a fixed size, whatever the vocabulary. A weight
-    of 0 marks prefixes too rare to matter. Those of a slot above the ``budget`` are extended by
-    another word. Slots are laid end to end by their weights, and a group is a stretch of that line.
+    suffixes under all its prefixes. So the table has a fixed size, whatever the vocabulary. A
+    weight of 0 marks prefixes too rare to matter. Those of a slot above the ``budget`` are extended
+    by another word. Slots are laid end to end by their weights, and a group is a stretch of that
+    line.
     """
 
     def __init__(self, weights: np.ndarray, budget: int, depth: int):
@@ -55,7 +56,8 @@ class Partitioning:
         root, starts = word_hashes([lang.encode()]), np.flatnonzero(tokens)
         if len(self.weights):
             tokens *= (self.weights[0, self._slots(chained(root, hashes))] > 0)[tokens]
-        paths = paths_from(tokens, starts, self.depth if self.is_complete else len(self.weights) + 1)
+        reach = self.depth if self.is_complete else len(self.weights) + 1
+        paths = paths_from(tokens, starts, reach)
 
         depth, position = np.ones(len(paths), np.int8), np.zeros(len(paths), np.int64)
         going = np.flatnonzero(paths[:, 0])

@@ -42,8 +42,9 @@ def phrase_counts(
     """``lang, phrase, count`` of every phrase of up to ``max_words`` that has ``min_count`` uses.
 
     Each ``text`` is split into pieces at ``.,;:!?`` and line ends, and these into words at spaces
-    and tabs, with A-Z in lower case. A phrase is space-joined, and all its occurrences within pieces
-    count, overlapping ones too. The empty phrase, the tree's root, counts all words of a language.
+    and tabs, with A-Z in lower case. A phrase is space-joined, and all its occurrences within
+    pieces count, overlapping ones too. The empty phrase, the tree's root, counts all words of a
+    language.
 
     A task builds subtrees of about ``budget`` suffixes, at some 300 bytes each, and never of more
     than thrice that many distinct ones. The broadcast partitioning takes 8 bytes for each of the
@@ -138,7 +139,7 @@ def collocations(counts: DataFrame, nested_percent: int = 100) -> DataFrame:
         .groupBy("lang", "phrase")
         .agg(F.max("count").alias("longer_count"))
     )
-    stands_alone = F.isnull("longer_count") | F.expr(f"100 * longer_count < {nested_percent} * count")
+    stands_alone = f"longer_count IS NULL OR 100 * longer_count < {nested_percent} * count"
     judged = weakest.join(enclosing, ["lang", "phrase"], "left")
     return judged.where(stands_alone).drop("longer_count")
 

@@ -63,7 +63,8 @@ def source_schedules(docs: DataFrame) -> DataFrame:
 def labelled_pages(pages: DataFrame) -> DataFrame:
     """Each page's ``url``, and whether its visible content ``is_bad``; null without any html.
 
-    It is bad if it is thin, repeats a few words, is mostly not words, or has the vocabulary of spam.
+    It is bad if it is thin, repeats a few words, is mostly not words, or has the vocabulary of
+    spam.
     """
     visible = F.lower(F.regexp_replace("html", NOT_CONTENT, " "))
     pages = pages.select("url", visible.alias("visible")).select(

@@ -1,9 +1,9 @@
 """Range-partitioning suffixes by sampled splitters that never gather on one machine.
 
 Spark's own range partitioner collects its whole sample, which grows with the number of buckets.
-Here executors sort the sample and keep only the splitters. A range is cut at most ``FAN_OUT`` ways at
-a time, so the first splitters are few enough to broadcast. If more buckets are needed, each range
-is cut again by splitters of its own, which meet its rows in a shuffle.
+Here executors sort the sample and keep only the splitters. A range is cut at most ``FAN_OUT`` ways
+at a time, so the first splitters are few enough to broadcast. If more buckets are needed, each
+range is cut again by splitters of its own, which meet its rows in a shuffle.
 """
 
 import math
@@ -52,7 +52,7 @@ def _cut_all(rows: DataFrame, splitters: DataFrame, parts: int, width: int) -> D
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _placed(batch, shared.value, parts, width)
+            yield from _placed(pa.table(batch), shared.value, parts, width).to_batches()
 
     return rows.mapInArrow(cut, rows.schema.toNullable())
 
@@ -69,13 +69,13 @@ def _cut_each(rows: DataFrame, splitters: DataFrame, parts: int, width: int) ->
     return met.applyInArrow(cut, rows.schema)
 
 
-def _placed[T: (pa.Table, pa.RecordBatch)](rows: T, splitters: pa.Table, parts: int, width: int) -> T:
+def _placed(rows: pa.Table, splitters: pa.Table, parts: int, width: int) -> pa.Table:
     part = np.searchsorted(np.sort(_keys(splitters, width)), _keys(rows, width), "right")
     bucket = pa.array(rows["bucket"].to_numpy() * parts + part, pa.int32())
     return rows.set_column(rows.schema.get_field_index("bucket"), "bucket", bucket)
 
 
-def _keys(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
+def _keys(rows: pa.Table, width: int) -> np.ndarray:
     """Byte strings that sort by the padded suffix and then by the tie."""
     keys = np.empty(len(rows), [("suffix", f"S{width}"), ("tie", ">i8")])
     keys["suffix"] = rows["suffix"].to_pylist()

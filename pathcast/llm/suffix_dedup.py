@@ -36,6 +36,9 @@ WINDOWS_AT_ONCE = 1 << 18
 WORD_CODE = np.dtype("<u4")
 LOW_HALF = np.uint64(0xFFFFFFFF)
 
+# Turns a UTF-8 text into the bytes in which repeats are sought.
+Coding = Callable[[bytes], bytes]
+
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_size: int = 25_000) -> DataFrame:
     """Add ``removed_spans``, the maximal repeated byte ranges, and the other ``kept_bytes``.
@@ -73,11 +76,11 @@ def sharing_passages(docs: DataFrame, min_words: int = 51, bucket_size: int = 25
 
 @stores_result
 def _repeats(
-    docs: DataFrame, coded: Callable[[bytes], bytes], window: int, bucket_size: int, within_texts: bool
+    docs: DataFrame, coded: Coding, window: int, bucket_size: int, within_texts: bool
 ) -> DataFrame:
     """``doc, start, end`` of the repeated strings of ``window`` bytes in the ``coded`` texts."""
     if window < 1 or bucket_size < 16:
-        raise ValueError("a repeat needs a length of at least 1, and bucket_size must be at least 16")
+        raise ValueError("a repeat's length must be at least 1 and bucket_size at least 16")
     head = math.ceil(window / 3)
     texts = docs.select(document_key().alias("doc"), utf8().alias("data"))
     find_anchors = per_document(
@@ -94,7 +97,7 @@ def _repeats(
 
 
 def _suffixes_with_shared_heads(
-    texts: DataFrame, anchored: DataFrame, coded: Callable[[bytes], bytes]
+    texts: DataFrame, anchored: DataFrame, coded: Coding
 ) -> tuple[DataFrame, int]:
     """``doc, anchor, lead, suffix`` wherever the head may occur twice, and their number."""
     anchors = anchored.select("doc", F.inline("anchors"))

@@ -11,7 +11,8 @@ class Repeats(NamedTuple):
     """Per suffix, how far its repeated windows reach before and after its start.
 
     ``after`` is 0 if none is repeated. ``at_edge`` marks every suffix that shares its head with the
-    bucket's first or last, and so may have partners in another bucket; of copies, those of two owners.
+    bucket's first or last, and so may have partners in another bucket; of copies, those of two
+    owners.
     """
 
     before: np.ndarray

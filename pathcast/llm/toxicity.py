@@ -52,7 +52,7 @@ class ToxicityModel:
     coefficients: tuple[float, ...] = PRIOR_COEFFICIENTS
 
     def score(self, docs: DataFrame, score: str = "score") -> DataFrame:
-        """Add a column named ``score``, from 0 to 1, and the matched ``clauses``, from ``text`` alone.
+        """Add a column named ``score``, from 0 to 1, and the ``clauses`` matched in ``text``.
 
         A clause is given in lower case with its own score. A text without any, as when it is null
         or empty, gets the lowest score. Repeated rows get equal results. Whole texts are read, and

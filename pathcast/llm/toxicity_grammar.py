@@ -42,7 +42,7 @@ def insult(stressed: int, symbol: str) -> Arc:
 
 
 def threat(state: Hashable, symbol: str) -> Arc:
-    """Violence is a menace within four words of a stated intent, and an order if it opens a clause."""
+    """Violence is a menace within four words of an intent, and an order if it opens a clause."""
     intended, is_statement = state or (0, False)
     written = symbol
     if symbol == "death_wish" or (intended and symbol == "violence_to_you"):

@@ -7,8 +7,8 @@ and of the others those with about the same share of bad pages. A template is re
 share, smoothed, is high in its node. Everything is a DataFrame operation on aggregated counts.
 
 Paths are followed to any depth. A node stays whole down to its fork, the first level at which its
-branches do not all merge. So each round takes every node to its fork, and the number of rounds is that
-of the forks along a path, not of its segments.
+branches do not all merge. So each round takes every node to its fork, and the number of rounds is
+that of the forks along a path, not of its segments.
 """
 
 import string
@@ -67,7 +67,8 @@ class TemplateTree:
         # The whole row decides where a busy path's page goes, as its URL may be common too.
         ticket = F.xxhash64(F.struct("*").cast("string")).alias("ticket")
         walk = pages.select(F.struct("*").alias("row"), ticket, *_parts_of_url())
-        walk = join_evenly(walk.withColumn("path_id", _path_id()), paths, ["path_id"], "n", ["ticket"])
+        walk = walk.withColumn("path_id", _path_id())
+        walk = join_evenly(walk, paths, ["path_id"], "n", ["ticket"])
 
         rule, purity = _fitting_rule(rules), F.coalesce("purity", "host_purity", F.lit(0.0))
         learned = F.when(purity >= min_purity, "block").otherwise("allow")
@@ -79,7 +80,7 @@ class TemplateTree:
 def fit_template_tree(
     pages: DataFrame, is_bad: Column, min_support: int = 5, smoothing: float = 2.0
 ) -> TemplateTree:
-    """Learn the tree from the whole ``url`` of all ``pages``; ``is_bad`` is null where it is unknown.
+    """Learn the tree from the whole ``url`` of all ``pages``; ``is_bad`` is null where unknown.
 
     A segment needs ``min_support`` pages to be kept. A purity counts ``smoothing`` further pages at
     its host's share of bad pages, and a host's share as many at that of all pages. Without labels,
@@ -158,7 +159,8 @@ def _forks(branches: DataFrame) -> DataFrame:
 def _descend(paths: DataFrame, branches: DataFrame, forks: DataFrame) -> DataFrame:
     """In place of the stored ``paths``, each taken through its node's fork, or else to its end."""
     steps = _steps(paths).select("path_id", *BRANCH)
-    steps = join_evenly(steps, forks, NODE, "n_steps", ["path_id"]).where("level <= nvl(fork, level)")
+    steps = join_evenly(steps, forks, NODE, "n_steps", ["path_id"])
+    steps = steps.where("level <= nvl(fork, level)")
     steps = join_evenly(steps, branches, BRANCH, "support", ["path_id"])
     step = """struct(level, concat('/', nvl(string(band), '*')) AS node,
                      concat('/', nvl2(support, segment, '*')) AS template)"""

@@ -11,14 +11,15 @@ from pathcast.llm.clustering import cluster_vectors
 from tests.support import frame, values
 
 NAN, INFINITY = float("nan"), float("inf")
-UNUSABLE = [None, [], [1.0, 2.0], [1.0] * 4, [0.0, None, 0.0], [NAN, 0.0, 0.0], [0.0, 0.0, -INFINITY]]
+UNUSABLE = [None, [], [1.0, 2.0], [1.0] * 4, [0, None, 0], [NAN, 0, 0], [0, 0, -INFINITY]]
 
 
 def plain_kmeans(rows, n_clusters, rounds, seed=0):
     rows = [(vec_id, [math.floor(1024 * x) for x in vector]) for vec_id, vector in rows]
 
     def draw(row):
-        return "z" if row[0] is None else hashlib.sha256(b"%d:%d" % (seed, row[0])).hexdigest(), row[1]
+        vec_id, vector = row
+        return vec_id is None, hashlib.sha256(f"{seed}:{vec_id}".encode()).hexdigest(), vector
 
     def nearest(vector):
         apart = [sum((x - c) ** 2 for x, c in zip(vector, centroid)) for centroid in centroids]

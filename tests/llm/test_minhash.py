@@ -98,7 +98,8 @@ def test_keys_pair_every_shared_left_half_with_every_shared_right_one(spark):
 
 def test_sets_become_candidates_as_often_as_the_banding_says():
     default = Banding.finding(0.8)
-    assert default == Banding(28, 4) and default.chance(0.8) >= 1 - 1e-6 > 1e-4 > default.chance(0.1)
+    assert default == Banding(28, 4)
+    assert default.chance(0.8) >= 1 - 1e-6 > 1e-4 > default.chance(0.1)
     assert Banding.finding(1.0).halves == 1
 
     banding = Banding(halves=3, hashes=2)

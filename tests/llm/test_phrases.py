@@ -43,14 +43,16 @@ def plain_collocations(counts, nested_percent=100):
 
 def chatter(seed, n_words):
     chance = random.Random(seed)
-    words = ["the"] * 12 + ["New York", "new york city", "à", "À", "x\x00y", "of the", "a b c d e f g"]
+    words = ["the"] * 12 + ["New York", "new york city"]
+    words += ["à", "À", "x\x00y", "of the", "a b c d e f g"]
     gaps = [" "] * 12 + ["\t ", ". ", ",", "!?", "\r\n", " ; ", "\x0b"]
     picks = (chance.choice([*words, f"rare{chance.randrange(300)}"]) for _ in range(n_words))
     return "".join(word + chance.choice(gaps) for word in picks)
 
 
 ROWS = [(n, chatter(n % 40, 60), ["en", "de", None, "und"][n % 4]) for n in range(50)]
-ROWS += [(doc_id, text, "en") for doc_id, text in ODD_ROWS] + [(1, "all alone", "xx"), (2, "?", "yy")]
+ROWS += [(doc_id, text, "en") for doc_id, text in ODD_ROWS]
+ROWS += [(1, "all alone", "xx"), (2, "?", "yy")]
 
 
 @pytest.mark.parametrize(
@@ -75,7 +77,8 @@ def test_no_group_outgrows_the_budget_although_one_word_is_half_the_text(spark):
 @pytest.mark.parametrize("nested_percent", [100, 40])
 def test_collocations_equal_their_definition(spark, tiny_slices, nested_percent):
     counts = every_phrase(ROWS[:50], 5, 5)
-    scored = collocations(frame(spark, COUNTS, [(*k, n) for k, n in counts.items()]), nested_percent)
+    counted = frame(spark, COUNTS, [(*key, count) for key, count in counts.items()])
+    scored = collocations(counted, nested_percent)
     expected = sorted(plain_collocations(counts, nested_percent))
     assert values(scored, "*") == expected
     assert ("de", "b c") in counts and ("de", "b c") not in {row[:2] for row in expected}

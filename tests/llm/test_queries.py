@@ -108,7 +108,8 @@ def test_substrings_equal_brute_force(run, corpus):
     found = run(queries.deduplicated_substrings)
     assert values(found, *found.column_names[:-1]) == expected
 
-    runs = {n: set(zip(*(text.encode().split()[at:] for at in range(51)))) for n, text in texts.items()}
+    split = {n: text.encode().split() for n, text in texts.items()}
+    runs = {n: set(zip(*(words[at:] for at in range(51)))) for n, words in split.items()}
     holders = Counter(words for own in runs.values() for words in own)
     sharing = [(n, any(holders[words] > 1 for words in own)) for n, own in runs.items()]
     assert values(found, "doc_id", "shares_passage") == sharing
@@ -202,7 +203,8 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
     rows = [(n, f"{prose(n, 60)}\n{footer}", "xx", "web", 1) for n in range(5)]
     # The insult is made up for the test.
     rows += [(5, "you stupid idiot"), (6, prose(1, 60).upper()), (7, f"so {prose('exam', 12)}")]
-    docs = documents(spark, rows + ODD_ROWS).selectExpr("*", "7 AS score", "8 AS n_words", "-1 AS position")
+    like_outputs = "7 AS score", "8 AS n_words", "-1 AS position"
+    docs = documents(spark, rows + ODD_ROWS).selectExpr("*", *like_outputs)
     *filtered, mix = through_the_stages(spark, docs, tmp_path)
 
     assert all(kept.dtypes == docs.dtypes for kept in filtered)

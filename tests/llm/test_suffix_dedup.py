@@ -67,7 +67,8 @@ def test_splitters_cut_ranges_again_and_even_through_copies(spark, monkeypatch):
     suffix = "binary(IF(id % 3 = 0, 'copy', md5(string(id)))) AS suffix"
     rows = spark.range(12_000).selectExpr("id AS doc", "0 AS anchor", suffix)
     dealt = splitters.in_buckets(rows, 12_000, buckets=12, width=32)
-    buckets = dealt.selectExpr("suffix", "spark_partition_id() AS n").toPandas().groupby("n")["suffix"]
+    placed = dealt.selectExpr("suffix", "spark_partition_id() AS n").toPandas()
+    buckets = placed.groupby("n")["suffix"]
     assert (len(buckets), buckets.size().sum()) == (12, 12_000) and buckets.size().max() < 1700
     assert all(high <= low for high, low in zip(buckets.max(), buckets.min()[1:]))
 

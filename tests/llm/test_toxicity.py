@@ -88,7 +88,8 @@ def test_no_significant_term_is_cut_off_however_many_there_are(spark, monkeypatc
     jargon = [f"q{prose(n, 1)}{prose(-n, 1)}" for n in range(1, 1500)]
 
     def toxic_text(n):
-        return f"{prose(n, 30)} snarg snarg" if n < 12 else " ".join(random.Random(n).sample(jargon, 1499))
+        shuffled = random.Random(n).sample(jargon, len(jargon))
+        return f"{prose(n, 30)} snarg snarg" if n < 12 else " ".join(shuffled)
 
     rows = [(n, toxic_text(n) if n < 42 else prose(n, 1500)) for n in range(160)]
     labels = frame(spark, LABELS, [(n, int(n < 42)) for n in range(160)])

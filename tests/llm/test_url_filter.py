@@ -116,7 +116,7 @@ def test_the_tree_equals_one_grown_level_by_level(spark):
         risk = 0.05 + 0.45 * (segments[1:2] == ["p"]) + 0.45 * (segments[4:5] == ["q"])
         is_bad = None if chance.random() < 0.2 else chance.random() < risk
         pages.append((chance.choice(["a.org", "a.org", "b.org"]), segments, is_bad))
-    rows = [(n, f"http://{host}/{'/'.join(path)}", bad) for n, (host, path, bad) in enumerate(pages)]
+    rows = [(n, "/".join(["x:/", host, *path]), bad) for n, (host, path, bad) in enumerate(pages)]
     table = frame(spark, PAGES, rows)
     tree = fit_template_tree(table, F.col("bad"))
     assert values(tree.judge(table), "page_id", "template", "purity") == plain_tree(pages)
