@@ -52,8 +52,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row per draw in training order, with the columns that ``curriculum`` adds.
 
-    Texts without words are never drawn, and a null source is the last source. Repeated rows are drawn
-    as separate documents. The added columns replace any of the same name, such as ``position``.
+    Texts without words are never drawn, and a null source is the last source. Repeated rows are
+    drawn as separate documents. The added columns replace any of the same name, such as
+    ``position``.
     """
     return curriculum(docs, source_schedules(docs), word_count()).where("epoch IS NOT NULL")
 

@@ -265,7 +265,7 @@ def compact(warehouse: Warehouse, args: Namespace) -> None:
 
 @_command("--buckets")
 def lay_out(warehouse: Warehouse, args: Namespace) -> None:
-    """Build the copies that serve lookups by host and joins of links, or merge their small files."""
+    """Build the copies for lookups by host and joins of links, or merge their small files."""
     layouts.cluster_by_host(warehouse)
     layouts.bucket_by_measurement(warehouse, args.buckets)
 

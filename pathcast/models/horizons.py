@@ -66,11 +66,13 @@ def horizon_function(kept: StructType, horizons: int = HORIZONS) -> UserDefinedT
     return Horizons
 
 
-def with_horizons(windows: DataFrame, names: Collection[str], horizons: int = HORIZONS) -> DataFrame:
+def with_horizons(
+    windows: DataFrame, names: Collection[str], horizons: int = HORIZONS
+) -> DataFrame:
     """In place of its ``window``, give each row its steps ``h`` with ``fcast`` and four bounds.
 
-    The model is that of the row's ``model_name``, and ``names`` are the names that occur. Nothing is
-    floored. Where a model is unknown, raises or gives anything but finite numbers, the steps are
+    The model is that of the row's ``model_name``, and ``names`` are the names that occur. Nothing
+    is floored. Where a model is unknown, raises or gives anything but finite numbers, the steps are
     null and have the cause as their ``model_error``; all other windows go on.
     """
     if horizons < 1:

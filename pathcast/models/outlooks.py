@@ -14,7 +14,7 @@ from pathcast.terms import NORMAL_QUANTILES
 
 
 class Outlook(NamedTuple):
-    """Forecasts and their bounds, as arrays that broadcast to one row per window and column per step."""
+    """Forecasts and bounds, as arrays that broadcast to a row per window and a column per step."""
 
     fcast: np.ndarray
     lo80: np.ndarray
@@ -98,7 +98,8 @@ def forecast_batch(
     failed = np.not_equal(errors, None)[row_of_step]
     columns = {name: batch[name].take(row_of_step) for name in kept}
     columns["h"] = np.tile(h.astype(np.int32), len(batch))
-    columns |= {name: pa.array(part.ravel(), mask=failed) for name, part in zip(Outlook._fields, numbers)}
+    for name, part in zip(Outlook._fields, numbers, strict=True):
+        columns[name] = pa.array(part.ravel(), mask=failed)
     return pa.table({**columns, "model_error": pa.array(errors, pa.string()).take(row_of_step)})
 
 

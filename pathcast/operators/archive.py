@@ -66,6 +66,7 @@ def of_hosts(
     roles = F.array(*(F.struct(normal_form(F.lit(ip)), F.lit(role)) for ip, role in asked))
     roles = F.array_distinct(roles.cast("array<struct<host_ip: string, host_role: string>>"))
     own = F.filter(roles, lambda role: role["host_ip"] == normal_form("node_ip"))
+    # An address has one node per archive and spelling, so this is as small as the request.
     hosts = nodes.select(F.col("node_id").alias("host_id"), F.inline(own)).toArrow()
 
     def is_asked(end: str, role: str) -> Column:
@@ -75,7 +76,7 @@ def of_hosts(
     found = (
         measurements.where(is_asked("src_id", "source") | is_asked("dst_id", "destination"))
         .selectExpr("*", f"{ends} AS (host_role, host_id, peer_id)")
-        .join(nodes.sparkSession.createDataFrame(hosts), ["host_role", "host_id"])
+        .join(F.broadcast(nodes.sparkSession.createDataFrame(hosts)), ["host_role", "host_id"])
     )
     peers = nodes.selectExpr("node_id AS peer_id", "node_name AS peer_name")
     return look_up(found, (peers, ["peer_id"]), vary="measurement_id").drop("src_id", "dst_id")

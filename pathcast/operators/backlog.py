@@ -41,7 +41,8 @@ def overlong_backlogs(data: SetSeries, limit: int, base: int = BASE) -> tuple[Da
     behind = series_phases(data, base).where(f"n_unmatched > {limit} AND has_backlog IS NOT FALSE")
     behind, totals = stored_with(behind, n_counted="count_if(has_backlog)")
     counted = behind.where("has_backlog").withColumn("phase", F.lit("catchup"))
-    backlogs = count_backlogs(data.on_days(counted, frame_days(1, None)), counted, totals["n_counted"])
+    unfinished = data.on_days(counted, frame_days(base=1, cycles=None))
+    backlogs = count_backlogs(unfinished, counted, totals["n_counted"])
     pending = by_series_key(data.forecasts.where("is_new")).groupBy(*key).count()
     overlong = (
         behind.join(backlogs, key, "left")

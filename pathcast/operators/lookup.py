@@ -22,9 +22,9 @@ KEYS_PER_WORD, MAX_KEYS_PER_WORD = 2, 32
 def look_up(rows: DataFrame, *tables: tuple[DataFrame, Sequence[str]], vary: str) -> DataFrame:
     """Left-join each table, which must have one row per key, on its key columns.
 
-    Tables within Spark's broadcast limit are joined as they are. Beyond it, one sample of
-    ``rows`` finds the busy keys. Their rows are dealt out by a hash of the SQL expressions ``vary``,
-    which must differ within such a key, and only their table rows are copied.
+    Tables within Spark's broadcast limit are joined as they are. Beyond it, one sample of ``rows``
+    finds the busy keys. Their rows are dealt out by a hash of the SQL expressions ``vary``, which
+    must differ within such a key, and only their table rows are copied.
     """
     large = [key for table, key in tables if not fits_broadcast(table)]
     busy = _busy_keys(rows, large) if large else None
@@ -73,7 +73,7 @@ def with_measurement(
     names = [name for name in measurements.columns if name != "measurement_id"]
     packed = measurements.select("measurement_id", F.struct(*names).alias("_busy"))
     few = F.broadcast(packed.where(F.col("measurement_id").isin(busy_ids)))
-    found = F.when(F.col("slot") == F.col("measurement_id"), F.col("_own")).otherwise(F.col("_busy"))
+    found = F.expr("IF(slot = measurement_id, _own, _busy)")
     return (
         slotted.join(packed.toDF("slot", "_own"), "slot", "left")
         .join(few, "measurement_id", "left")
@@ -87,12 +87,13 @@ def busy_measurements(links: DataFrame) -> list[int]:
         busy = links.where("slot <> measurement_id").select("measurement_id").distinct()
     else:
         counts = _sampled(links).groupBy("measurement_id").count()
-        busy = counts.where(f"count > {SAMPLES_PER_SALT}").orderBy(F.desc("count")).limit(MAX_BUSY_IDS)
+        busy = counts.where(f"count > {SAMPLES_PER_SALT}")
+        busy = busy.orderBy(F.desc("count")).limit(MAX_BUSY_IDS)
     return sorted(row.measurement_id for row in busy.collect())
 
 
 def with_slots(links: DataFrame, busy_ids: Sequence[int]) -> DataFrame:
-    """Add the ``slot`` that partitions a link: its measurement's id, or a random one if that is busy."""
+    """Add the ``slot`` that partitions a link: its measurement's id, or a hash if that is busy."""
     is_busy = F.col("measurement_id").isin(list(busy_ids))
     spread = F.when(is_busy, F.xxhash64("forecast_id")).otherwise(F.col("measurement_id"))
     return links.withColumn("slot", spread)

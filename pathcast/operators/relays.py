@@ -3,7 +3,8 @@
 A leg, its way to a relay and the relay's way on form a triangle. Joining the legs into a host with
 the legs out of it would make the square of a hub's degree. So each leg instead tries the neighbours
 of whichever of its two ends has fewer, which bounds the work at ``legs ** 1.5`` in any network
-(Chiba and Nishizeki, 1985). A hub's neighbours are also dealt into slices, so that no task gets all.
+(Chiba and Nishizeki, 1985). A hub's neighbours are also dealt into slices, so that no task gets
+all.
 """
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ def current_legs(forecasts: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def best_relays(legs: DataFrame) -> DataFrame:
-    """Per leg with a relay in its set and block: the best one, ``n_relays``, and if it is ``faster``.
+    """Per leg with a relay in its set and block: the best one, ``n_relays`` and ``faster``.
 
     A relay's rate is the lower forecast of its two legs. Of equal rates the lowest node id wins.
     """

@@ -111,8 +111,9 @@ class SetSeries:
     existing grouping costs no further shuffle of the archive.
 
     An up-to-date ``frontier_index`` spares ``frontiers`` its join of all links ever made, and
-    ``counted`` spares ``sizes`` its scan; ``tallied`` spares ``standings`` both. ``by_id`` is a copy
-    of the measurements that suits a join on their id. Clauses are evaluated in the time ``zone``.
+    ``counted`` spares ``sizes`` its scan; ``tallied`` spares ``standings`` both. ``by_id`` is a
+    copy of the measurements that suits a join on their id. Clauses are evaluated in the time
+    ``zone``.
     """
 
     measurements: DataFrame
@@ -183,8 +184,8 @@ class SetSeries:
 
     def matched_rows(self) -> DataFrame:
         """The ``links`` into their set's own archive, with their measurement's series and time."""
-        placed = (self.measurements if self.by_id is None else self.by_id).select(*PATH, *TIME_ORDER)
-        linked = with_measurement(self.links(), placed, self.forecast_map)
+        rows = self.measurements if self.by_id is None else self.by_id
+        linked = with_measurement(self.links(), rows.select(*PATH, *TIME_ORDER), self.forecast_map)
         in_own_archive = F.col("archive_id") == set_attribute(self.sets, "archive_id")
         return _with_set_block(linked.where(in_own_archive), self.sets, self.zone)
 

@@ -5,8 +5,8 @@ all, in any order. So a run adds the tallies of its own rows and matches to the
 rows included, and never counts the archive again.
 
 Beside counts and the frontier, a tally has the ``days`` of the series' rows: each day once per row,
-up to ``depth`` times. From these, a step tells which date partitions hold a frame of up to ``depth``
-rows before it reads any. Days that lie further behind the frontier are dropped.
+up to ``depth`` times. From these, a step tells which date partitions hold a frame of up to
+``depth`` rows before it reads any. Days that lie further behind the frontier are dropped.
 
 Faulty runs have linked forecasts but left them pending. Such a link counts only until the series
 of its forecast, its ``holder``, is ``refitted``, so it is tallied apart.
@@ -84,7 +84,7 @@ def of_history(data: SetSeries, counted: SetSeries, depth: int) -> DataFrame:
 
 
 def standings(*tallies: DataFrame) -> DataFrame:
-    """Per series, the sum of the tallies that count, with its ``block``. The first has all links."""
+    """Per series, the sum of the tallies that count. Only the first table may tally links."""
     loose = _as_tallies(_loose(tallies[0]).drop("holder").distinct())
     counting = reduce(DataFrame.union, tallies).where("holder IS NULL").union(loose)
     return _merged(counting).selectExpr("*", BLOCK_OF_KEY)
@@ -133,7 +133,8 @@ def _merged(tallies: DataFrame) -> DataFrame:
 def _trimmed(merged: DataFrame, depth: int) -> DataFrame:
     open_days = f"slice(days, greatest({_DAYS_BEFORE_FRONTIER} - {depth}, 0) + 1, size(days))"
     thinned = f"filter(days, (day, place) -> NOT day <=> get(days, place - {depth}))"
-    return _as_tallies(merged.withColumn("days", F.expr(open_days)).withColumn("days", F.expr(thinned)))
+    recent = merged.withColumn("days", F.expr(open_days))
+    return _as_tallies(recent.withColumn("days", F.expr(thinned)))
 
 
 def _loose(tallies: DataFrame) -> DataFrame:

@@ -69,5 +69,6 @@ def remove_sets(warehouse: Warehouse, set_ids: Collection[int]) -> None:
 def _filed(rows: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Links with the partition of their forecast's set."""
     of_set = F.coalesce(F.col("set_id").cast("string"), F.lit(UNKNOWN_SET))
-    owned = rows.drop("set_id").join(forecasts.select("forecast_id", "set_id"), "forecast_id", "left")
+    owners = forecasts.select("forecast_id", "set_id")
+    owned = rows.drop("set_id").join(owners, "forecast_id", "left")
     return owned.withColumn("of_set", of_set).hint("rebalance", "of_set")

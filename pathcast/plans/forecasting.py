@@ -135,8 +135,8 @@ def skip_backlog(
 ) -> DataFrame:
     """Restart every series with more than ``limit`` rows to match at its newest measurements.
 
-    Such a series is refitted at its last row but one, and the first forecast is matched to the last,
-    from which later runs go on. Return the forecasts made under ``run_id``, each with the
+    Such a series is refitted at its last row but one, and the first forecast is matched to the
+    last, from which later runs go on. Return the forecasts made under ``run_id``, each with the
     ``n_skipped`` rows that its series leaves unmatched and the ``n_replaced`` pending forecasts.
     The other arguments are those of ``roll``.
     """

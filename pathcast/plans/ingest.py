@@ -86,11 +86,12 @@ def load_files(
     run_id: str | None = None,
     files_at_once: int = 10_000,
 ) -> DataFrame:
-    """Load the files that wait, take them out of the drop folder, and return the staging rows added.
+    """Stage the files that wait, take them out of the drop folder, and return the rows added.
 
     The files are committed, about ``files_at_once`` a time, together with their lines in
     ``DELIVERY_LOG`` under ``run_id``, and only then moved. If a run stops in between, the next one
-    finishes the move from that log before it looks for waiting files.
+    finishes the move from that log before it looks for waiting files. Never call this inside a
+    transaction, which would delay the commit but not the move.
     """
     if home := warehouse.mark(_UNRETIRED):
         logged = warehouse.read(DELIVERY_LOG).where(F.col("home") == home).collect()
@@ -137,7 +138,9 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame, archive_id: int | None =
     return _stage(warehouse, lines, archive_id)[0]
 
 
-def screen_lines(warehouse: Warehouse, lines: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+def screen_lines(
+    warehouse: Warehouse, lines: DataFrame, **aggregates: str
+) -> tuple[DataFrame, dict]:
     """Parse ``lines`` once and quarantine the refused ones. Only faulty lines keep their text.
 
     Return the parsed lines, and the ``dates`` of their tests beside any further SQL aggregates.
@@ -177,9 +180,8 @@ def name_nodes(warehouse: Warehouse, added: DataFrame | None = None) -> DataFram
     with warehouse.transaction():
         due = warehouse.read(NODES, UNNAMED)
         due = due if added is None else due.unionByName(added)
-        named, totals = stored_with(
-            nodes.resolve_names(due, warehouse.read(RESOLVER_ANSWERS)), n_renamed="count_if(renamed)"
-        )
+        named = nodes.resolve_names(due, warehouse.read(RESOLVER_ANSWERS))
+        named, totals = stored_with(named, n_renamed="count_if(renamed)")
         if totals["n_renamed"]:
             warehouse.replace(NODES, named, UNNAMED)
     return named

@@ -1,9 +1,9 @@
 """Optional copies of the archive and the links, laid out for questions that dates cannot answer.
 
 ``MEASUREMENTS_BY_HOST`` is clustered by both ends of a path. ``MEASUREMENTS_BY_ID`` and
-``LINKS_BY_MEASUREMENT`` are bucketed alike, so that joining them moves no row. Once a copy is built,
-loads and runs append to it in their own commits. After any other change to its source it is no
-longer used, until it is built again.
+``LINKS_BY_MEASUREMENT`` are bucketed alike, so that joining them moves no row. Once a copy is
+built, loads and runs append to it in their own commits. After any other change to its source it is
+no longer used, until it is built again.
 """
 
 import uuid
@@ -112,7 +112,9 @@ class _Bucketed(Copy):
 MEASUREMENTS_BY_HOST = _ClusteredByPath(
     "measurements_by_host", f"{_MEASUREMENT}, mon_id bigint, mkey string", MEASUREMENTS
 )
-MEASUREMENTS_BY_ID = _Bucketed("measurements_by_id", f"{_MEASUREMENT}, test_date date", MEASUREMENTS)
+MEASUREMENTS_BY_ID = _Bucketed(
+    "measurements_by_id", f"{_MEASUREMENT}, test_date date", MEASUREMENTS
+)
 LINKS_BY_MEASUREMENT = _Bucketed(
     "links_by_measurement",
     "slot bigint, map_id bigint, measurement_id bigint, forecast_id bigint",
@@ -122,7 +124,10 @@ LINKS_BY_MEASUREMENT = _Bucketed(
 
 def append_measurements(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Add ``rows`` to the archive and to its copies, and return them as they are stored."""
-    with MEASUREMENTS_BY_HOST.kept(warehouse) as by_host, MEASUREMENTS_BY_ID.kept(warehouse) as by_id:
+    with (
+        MEASUREMENTS_BY_HOST.kept(warehouse) as by_host,
+        MEASUREMENTS_BY_ID.kept(warehouse) as by_id,
+    ):
         added = warehouse.append(MEASUREMENTS, rows)
         by_host(added)
         by_id(added)

@@ -52,7 +52,7 @@ def indexed_series(
     zone: str = "UTC",
     base: int = BASE,
 ) -> SetSeries:
-    """``set_series`` for a step: from the series index, which is first built where it is lacking."""
+    """``set_series`` for a step: from the series index, which is built where it is lacking."""
     return series_index.indexed(warehouse, _untried(warehouse, sets, zone), base)
 
 

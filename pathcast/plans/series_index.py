@@ -1,9 +1,10 @@
 """The stored tallies of every set's series, from which a step continues.
 
 The index covers all links, and the measurements that are no longer new. A set's first step builds
-its part in one pass. After that, a step reads the tallies, the new measurements and the dates of its
-own frames, however much finished history lies before them, and appends the tallies of what it did.
-Any other change to the forecasts, links or old measurements makes the next step build it again.
+its part in one pass. After that, a step reads the tallies, the new measurements and the dates of
+its own frames, however much finished history lies before them, and appends the tallies of what it
+did. Any other change to the forecasts, links or old measurements makes the next step build it
+again.
 """
 
 import logging
@@ -36,11 +37,13 @@ def indexed(warehouse: Warehouse, data: SetSeries, base: int = BASE) -> SetSerie
         if facts is None or facts["zone"] != data.zone or facts["depth"] < base:
             facts = {"zone": data.zone, "depth": max(base, BASE), "sets": {}}
         known = _covered(facts, data.sets)
-        lacking = usable_sets(data.measurements, [s for s in data.sets if s not in known], data.zone)
+        unknown = [one for one in data.sets if one not in known]
+        lacking = usable_sets(data.measurements, unknown, data.zone)
         if lacking:
             whole = replace(data, sets=lacking)
             old = replace(whole, measurements=warehouse.read(MEASUREMENTS, OLD_ROWS))
-            warehouse.replace(TALLIES, tallies.of_history(whole, old, facts["depth"]), whole.set_ids)
+            history = tallies.of_history(whole, old, facts["depth"])
+            warehouse.replace(TALLIES, history, whole.set_ids)
             facts["sets"] |= {str(one.set_id): [one.archive_id, one.clause] for one in lacking}
             _STAMP.write(warehouse, facts)
         usable = {*lacking, *usable_sets(warehouse.read(MEASUREMENTS, NEW_ROWS), known, data.zone)}
@@ -106,4 +109,5 @@ def _add(warehouse: Warehouse, facts: dict, more: DataFrame) -> None:
     warehouse.append(TALLIES, more)
     set_ids = map(int, facts["sets"])
     if due := [n for n in set_ids if len(warehouse.folders(TALLIES, [n])) > WRITES_PER_FOLD]:
-        warehouse.replace(TALLIES, tallies.folded(warehouse.read(TALLIES, due), facts["depth"]), due)
+        sums = tallies.folded(warehouse.read(TALLIES, due), facts["depth"])
+        warehouse.replace(TALLIES, sums, due)

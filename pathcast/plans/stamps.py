@@ -15,7 +15,8 @@ class Stamp:
     """A few facts about a derived table, which lapse as soon as one of its ``sources`` changes.
 
     A source is a table with the partitions that matter, or ``None`` for all. A job that brings the
-    derived table along changes the sources inside ``kept``. Any other change merely costs a rebuild.
+    derived table along changes the sources inside ``kept``. Any other change merely costs a
+    rebuild.
     """
 
     name: str
@@ -32,7 +33,7 @@ class Stamp:
 
     @contextmanager
     def kept(self, warehouse: Warehouse) -> Iterator[dict | None]:
-        """Yield the facts, if they hold, and renew them with any edits after the block's changes."""
+        """Yield the facts, if they hold, and renew them with any edits after the block."""
         with warehouse.transaction():
             facts = self.read(warehouse)
             yield facts

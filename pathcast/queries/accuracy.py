@@ -11,7 +11,7 @@ from pathcast.sources.tables import MODELS_REGISTRY
 
 
 def forecast_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bucket links and measurements alike, and put each forecast beside the one it was matched to."""
+    """Bucket links and measurements alike, and put each forecast beside its measurement."""
     warehouse = open_snapshot(spark, data_dir)
     bucket_by_measurement(warehouse)
     return pick(

@@ -70,7 +70,8 @@ def consecutive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     compact(warehouse, MEASUREMENTS)
     forecasting.roll(warehouse, "first", model="smooth", mode=Mode.CATCHUP)
     forecasting.mark_processed(warehouse, {one.archive_id for one in registered_sets(warehouse)})
-    return pick(forecasting.roll(warehouse, "second", model="smooth", mode=Mode.CATCHUP), _STEP_COLUMNS)
+    made = forecasting.roll(warehouse, "second", model="smooth", mode=Mode.CATCHUP)
+    return pick(made, _STEP_COLUMNS)
 
 
 def generate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +122,8 @@ def named_model_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``apply_named_models``, but ten steps ahead and with 80% and 95% bounds."""
     warehouse = open_snapshot(spark, data_dir)
     plugged_in = [one for one in registered_sets(warehouse) if one.model_name != "ets"]
+    steps = training.forecast_horizons(warehouse, plugged_in)
     return pick(
-        training.forecast_horizons(warehouse, plugged_in).selectExpr("*", "fcast IS NULL AS failed"),
+        steps.selectExpr("*", "fcast IS NULL AS failed"),
         "set_id src_id dst_id block seq h model_name last_time fcast lo80 hi80 lo95 hi95 failed",
     )

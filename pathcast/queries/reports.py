@@ -77,7 +77,7 @@ def best_hour_per_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_relay_per_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The host through which each path is forecast to run fastest, and if that beats going direct."""
+    """The host through which each path is forecast to run fastest, and if it beats the path."""
     warehouse = open_snapshot(spark, data_dir)
     legs = relays.current_legs(live_forecasts(warehouse), warehouse.read(NODES))
     return pick(

@@ -48,8 +48,8 @@ class DropFolder:
     which then orders all lines of one time. A file outside this layout is a stray: its
     ``archive_id`` or ``dropped_at`` is null.
 
-    Loaded files are moved to the ``retired`` folder, ``<path>-retired`` by default, which must be on
-    the same file system. So they add nothing to later listings, and none is ever deleted.
+    Loaded files are moved to the ``retired`` folder, ``<path>-retired`` by default, which must be
+    on the same file system. So they add nothing to later listings, and none is ever deleted.
     """
 
     path: str
@@ -59,7 +59,7 @@ class DropFolder:
     def waiting(
         self, spark: SparkSession, archive_ids: Collection[int] | None, at_once: int
     ) -> Iterator[list[File]]:
-        """The complete files of these archives, or of all, oldest first and about ``at_once`` a time.
+        """The complete files of these archives, or all, oldest first, about ``at_once`` a time.
 
         The files of one time always come together. Strays are reported and left where they are.
         """
@@ -69,7 +69,7 @@ class DropFolder:
                 if _HIDDEN.search(file.path):
                     continue
                 if (delivery := delivery_of(file)) is None:
-                    log.warning("%s/%s is in no folder of a time and an archive", root.path, file.path)
+                    log.warning("drop file %s is in no folder of a time and an archive", file.path)
                 elif archive_ids is None or delivery[0] in archive_ids:
                     files.append(file)
             if len(files) >= at_once:
@@ -100,8 +100,9 @@ class DropFolder:
         """The lines of arriving files. Pass each batch through ``with_line_ids`` for its order.
 
         A batch takes all files that have arrived. Spark would pick fewer by their modification
-        time, which could put a later delivery of a test before the first. A ``retiring`` stream must
-        be the folder's only reader: Spark moves a batch's files out when it starts the next one.
+        time, which could put a later delivery of a test before the first. A ``retiring`` stream
+        must be the folder's only reader: Spark moves a batch's files out when it starts the next
+        one.
         """
         Folder(spark, self.path).create()
         reader = spark.readStream
@@ -194,7 +195,9 @@ def _retire_folder(root: Folder, name: str, loaded: set[File], home: Folder) ->
 
 def _dropped_at(path: str) -> datetime | None:
     seconds = _DROPPED_AT.search(path)
-    return seconds and datetime(1970, 1, 1) + timedelta(microseconds=int(Decimal(seconds[1]) * 10**6))
+    if seconds is None:
+        return None
+    return datetime(1970, 1, 1) + timedelta(microseconds=int(Decimal(seconds[1]) * 10**6))
 
 
 def _placed(scanned: DataFrame, *content: str) -> DataFrame:

@@ -5,8 +5,8 @@ Spark's keyed state, with an event-time timer at the moment when its forecast fa
 fires when the rows of any path carry the watermark past it.
 
 Keyed state hands all of a path's rows to one task, and one path may have a third of them. They are
-therefore thinned before the shuffle. No silence fits inside a period as long as the allowed silence,
-so of a path's rows in such a period only the first and the last history can matter.
+therefore thinned before the shuffle. No silence fits inside a period as long as the allowed
+silence, so of a path's rows in such a period only the first and the last history can matter.
 """
 
 import sys
@@ -48,10 +48,10 @@ def overdue_job(
     model: str = "smooth",
     base: int = BASE,
 ) -> StreamJob:
-    """Append a forecast to ``OVERDUE_FORECASTS`` once no row has followed it for ``silence`` seconds.
+    """Append a forecast to ``OVERDUE_FORECASTS`` after ``silence`` seconds without a next row.
 
-    Every row of a path from its ``base``-th on is the origin of a forecast. It is overdue as soon as
-    the stream holds any row later than its ``due_time`` and its own path had none by then. It is
+    Every row of a path from its ``base``-th on is the origin of a forecast. It is overdue as soon
+    as the stream holds any row later than its ``due_time`` and its own path had none by then. It is
     reported once, even if the path resumes. Batches must come in the order of time, and their sizes
     do not matter; Spark may drop a row that is older than an earlier batch.
     """
@@ -80,7 +80,7 @@ def overdue_job(
 
 
 def thinned(rows: DataFrame, silence: int, base: int = BASE) -> DataFrame:
-    """Per task, path and period of ``silence`` seconds, only the first row and the last ``base``."""
+    """Per task, path and period of ``silence`` seconds, the first row and the last ``base``."""
 
     def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = []

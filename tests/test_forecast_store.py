@@ -11,16 +11,21 @@ from tests.test_series_index import BY_TIME, TODAY, measure
 
 
 def files(warehouse):
-    return {file for table in (FORECASTS, FORECAST_MAP) for file in warehouse.read(table).inputFiles()}
+    return {*warehouse.read(FORECASTS).inputFiles(), *warehouse.read(FORECAST_MAP).inputFiles()}
+
+
+def measure_paths(warehouse, seconds):
+    """Store rows at some seconds of each source, whose hundreds they have in their ids."""
+    measure(warehouse, [(src, TODAY + n, 100 * src + n) for src in seconds for n in seconds[src]])
 
 
 def test_refitting_one_series_writes_only_its_rows(spark, warehouse):
-    measure(warehouse, [(src_id, TODAY + n, 100 * src_id + n) for src_id in range(50) for n in range(11)])
+    measure_paths(warehouse, dict.fromkeys(range(50), range(11)))
     forecasting.roll(warehouse, "all", [BY_TIME])
     forecasting.mark_processed(warehouse, [1])
     before, others = files(warehouse), live_forecasts(warehouse).where("src_id <> 7")
 
-    measure(warehouse, [(7, TODAY + n, 700 + n) for n in range(11, 15)])
+    measure_paths(warehouse, {7: range(11, 15)})
     with spark_work(spark) as work:
         forecasting.roll(warehouse, "one", [BY_TIME])
     assert before < files(warehouse)
@@ -41,8 +46,8 @@ def test_dropping_a_set_writes_no_file_of_another(spark, service):
     forecasting.generate(service, "run")
     before = files(service)
 
-    request = frame(spark, REGISTRY_REQUESTS.ddl, [(1, "drop_model", "mean", "throughput", "byTime")])
-    assert registry.drop_sets(service, request) == [2]
+    request = (1, "drop_model", "mean", "throughput", "byTime")
+    assert registry.drop_sets(service, frame(spark, REGISTRY_REQUESTS.ddl, [request])) == [2]
     assert files(service) == {file for file in before if "set_id=1/" in file or "of_set=1/" in file}
     assert (live_forecasts(service).count(), links(service).count()) == (4, 2)
 
@@ -59,20 +64,23 @@ def test_links_from_a_snapshot_are_filed_under_their_sets_only_once(warehouse, a
 
 
 def test_a_restarted_series_goes_on_from_its_newest_row(warehouse):
-    measure(warehouse, [(src_id, TODAY + n, 100 * src_id + n) for src_id in (1, 2) for n in range(11)])
+    measure_paths(warehouse, {1: range(11), 2: range(11)})
     forecasting.roll(warehouse, "start", [BY_TIME])
-    more = {1: range(11, 15), 2: range(11, 14), 3: range(14), 4: range(13)}
-    measure(warehouse, [(src_id, TODAY + n, 100 * src_id + n) for src_id in more for n in more[src_id]])
+    measure_paths(warehouse, {1: range(11, 15), 2: range(11, 14), 3: range(14), 4: range(13)})
     forecasting.mark_processed(warehouse, [1])
 
     with stopped_at(FORECAST_MAP):
         forecasting.skip_backlog(warehouse, "skip", [BY_TIME], limit=3)
     for _ in range(2):
-        made = forecasting.skip_backlog(reopened(warehouse), "skip", [BY_TIME], limit=3, model="mean")
+        warehouse = reopened(warehouse)
+        made = forecasting.skip_backlog(warehouse, "skip", [BY_TIME], limit=3, model="mean")
         columns = "origin_id", "fcast", "measurement_id", "n_skipped", "n_replaced"
-        assert values(made.where("seq = 1"), *columns) == [(113, 108.5, 114, 3, 3), (312, 307.5, 313, 3, 0)]
+        assert values(made.where("seq = 1"), *columns) == [
+            (113, 108.5, 114, 3, 3),
+            (312, 307.5, 313, 3, 0),
+        ]
     pending = live_forecasts(warehouse).where("is_new AND seq = 2")
-    assert values(pending, "src_id", "last_time") == [(1, TODAY + 13), (2, TODAY + 9), (3, TODAY + 12)]
+    assert values(pending, "src_id", pending.last_time - TODAY) == [(1, 13), (2, 9), (3, 12)]
     assert values(links(warehouse), "measurement_id") == [(110,), (114,), (210,), (313,)]
     assert forecasting.skip_backlog(warehouse, "again", [BY_TIME], limit=3).isEmpty()
 

@@ -72,11 +72,12 @@ def test_a_users_model_serves_the_job_and_ordinary_runs(warehouse, caplog):
     sets = [ForecastSet(1, "falling", 1, "0"), ForecastSet(2, "falling", 1, "HOUR(")]
     assert training.forecast_horizons(warehouse, sets).isEmpty()
     firsts = {1: 1, 2: 11, 3: 201}
-    measure(warehouse, [(src_id, TODAY + n, firsts[src_id] + n) for src_id in firsts for n in range(10)])
+    measure(warehouse, [(src, TODAY + n, firsts[src] + n) for src in firsts for n in range(10)])
 
     made = training.forecast_horizons(warehouse, sets, steps=3)
     assert made.count() == 3 * 4 * 3
-    assert values(made.where("seq = 1 AND h = 1"), "src_id", "fcast") == [(1, -90), (2, None), (3, 110)]
+    next_steps = made.where("seq = 1 AND h = 1")
+    assert values(next_steps, "src_id", "fcast") == [(1, -90), (2, None), (3, 110)]
     assert "an unlucky value" in caplog.text and "clause of set 2" in caplog.text
     stored = forecasting.roll(warehouse, "run", sets).where("seq = 1")
     assert values(stored, "src_id", "fcast") == [(1, 0), (2, None), (3, 110)]

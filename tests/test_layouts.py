@@ -52,10 +52,10 @@ def test_a_lookup_by_either_end_skips_most_row_groups(spark, warehouse):
     layouts.cluster_by_host(warehouse, group_rows=500)
     for end, role in (("src_id", "sources"), ("dst_id", "destinations")):
         found = layouts.host_measurements(warehouse, **{role: ["HOST.a", "host.a", "unknown"]})
-        (n_read,) = (m["numOutputRows"] for node, m in executed(found) if "Scan parquet [meas" in node)
+        (scan,) = (metrics for node, metrics in executed(found) if "Scan parquet [meas" in node)
         own = rows.where(F.col(end) == 300**6)
         assert values(found, "measurement_id") == values(own, "measurement_id")
-        assert own.count() < n_read < N_ROWS / 8
+        assert own.count() < scan["numOutputRows"] < N_ROWS / 8
 
 
 def test_the_busy_path_is_shared_among_the_tasks_that_cluster_it(spark):
@@ -106,11 +106,12 @@ def test_reports_and_frontiers_leave_bucketed_measurements_in_place(
     frontiers = set_series(warehouse).frontiers()
     dated = reports.dated_forecasts(warehouse, set_series(warehouse).forecasts, ["set_id"])
     for plan in map(plan_of, (frontiers, dated)):
-        last_steps = re.search(r"(?s).*(Sort \[slot.*?measurements_by_id[^\n]*Bucketed: true)", plan)
-        assert "Exchange" not in last_steps[1]
+        side = re.search(r"(?s).*(Sort \[slot.*?measurements_by_id[^\n]*Bucketed: true)", plan)
+        assert "Exchange" not in side[1]
     expected = run_sql(awkward_snapshot, series_sql.SERIES_FRONTIERS)
     assert_same(frontiers.select(expected.column_names), expected)
-    assert_same(reports.publish_csv(warehouse, NOW), run_sql(awkward_snapshot, reports_sql.CSV_LINES))
+    lines = run_sql(awkward_snapshot, reports_sql.CSV_LINES)
+    assert_same(reports.publish_csv(warehouse, NOW), lines)
 
 
 def test_runs_keep_the_buckets_current_and_a_stopped_one_leaves_no_trace(spark, service):

@@ -48,7 +48,7 @@ def test_ten_times_more_finished_history_adds_no_rows_read(spark, tmp_path):
     def work_of_a_step(n_days):
         warehouse = Warehouse(spark, str(tmp_path / f"{n_days} days"))
         times = range(TODAY - n_days * DAY, TODAY, 2 * HOUR)
-        measure(warehouse, [(src_id, time, time + src_id) for src_id in (1, 2, 3) for time in times])
+        measure(warehouse, [(src, time, time + src) for src in (1, 2, 3) for time in times])
         step(warehouse, "history", [BY_TIME], drain=True)
         measure(warehouse, [(1, TODAY, 1), (2, TODAY - 3 * HOUR, 2)])
         with spark_work(spark) as work:
@@ -60,7 +60,7 @@ def test_ten_times_more_finished_history_adds_no_rows_read(spark, tmp_path):
     assert long[2] <= 30 and len(long[3]) == 8
 
 
-def test_steps_with_late_rows_and_backlogs_equal_a_replay_of_all_rows(warehouse, builds, monkeypatch):
+def test_steps_with_late_rows_and_backlogs_equal_a_plain_replay(warehouse, builds, monkeypatch):
     monkeypatch.setattr(series_index, "WRITES_PER_FOLD", 3)
     chance, rows, frontiers, base, cycles = random.Random(5), [], {}, 4, 2
 
@@ -83,7 +83,9 @@ def test_steps_with_late_rows_and_backlogs_equal_a_replay_of_all_rows(warehouse,
         arrivals = [
             (
                 int(chance.expovariate(0.4)),
-                TODAY + (run * 4 - int(chance.expovariate(0.15))) * DAY + chance.randrange(4) * 21600,
+                TODAY
+                + (run * 4 - int(chance.expovariate(0.15))) * DAY
+                + chance.randrange(4) * 6 * HOUR,
                 len(rows) + n + 1,
             )
             for n in range(150 if run == 0 else 25)
@@ -101,17 +103,17 @@ def test_steps_with_late_rows_and_backlogs_equal_a_replay_of_all_rows(warehouse,
     assert len(warehouse.folders(series_index.TALLIES, [1])) <= 3
 
 
-def test_links_of_discarded_forecasts_cease_to_count(warehouse, awkward_snapshot, builds, monkeypatch):
+def test_links_of_discarded_forecasts_lapse(warehouse, awkward_snapshot, builds, monkeypatch):
     monkeypatch.setattr(series_index, "WRITES_PER_FOLD", 2)
     warehouse.adopt(awkward_snapshot)
     for mode in ("catchuponly", "default"):
         forecasting.roll(warehouse, mode, model="mean", mode=mode)
         indexed = set_series(warehouse)
         from_links = replace(indexed, frontier_index=None, tallied=None)
-        phases = [state.series_phases(data).drop("days", "lead_id") for data in (indexed, from_links)]
-        assert_same(phases[0], records(phases[1]))
+        phases = state.series_phases(indexed).drop("days")
+        assert_same(phases, records(state.series_phases(from_links).select(phases.columns)))
     assert len(builds) == 1
-    assert not any("/forecast" in file for file in phases[0].inputFiles())
+    assert not any("/forecast" in file for file in phases.inputFiles())
 
 
 def test_the_index_is_built_again_after_a_foreign_change_or_for_a_longer_history(warehouse, builds):

@@ -1,4 +1,4 @@
-"""What the recommended settings do to listings and letter case, and how long scratch tables last."""
+"""What the settings do to listings and letter case, and how long scratch tables last."""
 
 from pathlib import Path
 
