@@ -12,7 +12,7 @@ from pathcast.llm import decontamination, line_dedup, simhash
 from pathcast.llm.curriculum import curriculum
 from pathcast.llm.queries import read_table, source_schedules, toxicity_model
 from pathcast.llm.texts import word_count
-from pathcast.session import stored
+from pathcast.session import release, stores_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -69,8 +69,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result in the shared folder."""
+    """Apply the stages to the folder's ``documents``, storing each result in the shared folder.
+
+    A stage's scratch tables are freed when it ends, and its result when the next one has.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        spent, docs = docs, stores_result(stage)(spark, docs, sf_dir)
+        release(spent)
     return docs
