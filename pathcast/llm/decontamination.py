@@ -220,20 +220,21 @@ def shard_hits(shard: Words, items: Items) -> pa.StructArray:
     index = SuffixArray(shard.tokens)
     start, needed = items.possible_in(shard)
     item, length = items.suffixes_at(start)
-    occurs = index.longest_match(items.tokens, start, length) >= needed
-    first, count = index.occurrences(items.tokens, start[occurs], needed[occurs])
-
-    # Equal windows have equal occurrences, which are visited once however many items share them.
-    holders: dict[tuple[int, int, int], set] = {}
-    windows = zip(first.tolist(), count.tolist(), needed[occurs].tolist())
-    for found, item_id in zip(windows, items.ids.take(item[occurs]).to_pylist()):
-        holders.setdefault(found, set()).add(item_id)
+    # Equal windows lie side by side, and are searched once however many items share them.
+    steps = np.arange(needed.max(initial=1))
+    words = items.tokens.take(start[:, None] + steps, mode="clip") * (steps < needed[:, None])
+    bounds = np.append(np.flatnonzero(np.diff(words, axis=0, prepend=0).any(axis=1)), len(words))
+    start, needed, length = (values[bounds[:-1]] for values in (start, needed, length))
+    found = np.flatnonzero(index.longest_match(items.tokens, start, length) >= needed)
+    first, count = index.occurrences(items.tokens, start[found], needed[found])
+
     depth_change = np.zeros(len(shard.tokens), np.int32)
     item_ids = [set() for _ in shard.lengths]
-    for (slot, n_slots, length), ids in holders.items():
+    for window, slot, n_slots in zip(found, first, count):
+        ids = set(items.ids.take(item[bounds[window] : bounds[window + 1]]).unique().to_pylist())
         locations = index.order[slot : slot + n_slots]
         depth_change[locations] += 1
-        depth_change[locations + length] -= 1
+        depth_change[locations + needed[window]] -= 1
         for text in set(shard.text_at(locations).tolist()):
             item_ids[text] |= ids
 
