@@ -1,7 +1,7 @@
 """Reading parts of the archive, and deciding what may be added to it."""
 
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -82,28 +82,39 @@ def of_hosts(
     return look_up(found, (peers, ["peer_id"]), vary="measurement_id").drop("src_id", "dst_id")
 
 
-def unarchived_tests(tests: DataFrame, measurements: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The tests that ``measurements`` lack, even under a second node for one of their addresses."""
+def similar_tests(tests: DataFrame, measurements: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``measurements`` that may equal one of ``tests``, with their addresses in normal form."""
     # Only the few stored rows that agree with a test in everything else need their addresses.
     rest = tests.select("unix_time", "archive_id", "mkey")
     similar = having_key_in(measurements, rest, vary="measurement_id")
-    return unseen_tests(with_normal_addresses(tests), with_addresses(similar, nodes))
+    return with_normal_addresses(with_addresses(similar, nodes))
+
+
+def unarchived_tests(tests: DataFrame, measurements: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The tests that ``measurements`` lack, even under a second node for one of their addresses."""
+    return unseen_tests(with_normal_addresses(tests), similar_tests(tests, measurements, nodes))
 
 
-def unarchived_encoded_tests(tests: DataFrame, measurements: DataFrame) -> DataFrame:
-    """The tests that ``measurements`` lack under their own node ids."""
-    return tests.join(measurements, list(ENCODED_TEST_KEY), "left_anti")
+def with_free_ids(staged: DataFrame, measurements: DataFrame) -> DataFrame:
+    """The staging rows whose id ``measurements`` lack, with it as their ``measurement_id``."""
+    renamed = staged.withColumnRenamed("staging_id", "measurement_id")
+    return renamed.join(measurements, "measurement_id", "left_anti")
 
 
-def as_measurements(staged: DataFrame, measurements: DataFrame) -> DataFrame:
-    """Archive rows for encoded staging rows: the first of each test whose id is still free."""
+def as_measurements(tests: DataFrame, archived: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Archive rows for encoded ``tests``: the first of each ``key`` that ``archived`` lacks.
+
+    One aggregation finds both the repeated and the archived tests, so they are shuffled once.
+    """
+    ids = [name for name in (*ENCODED_TEST_KEY, "measurement_id") if name not in key]
     return (
-        staged.withColumnRenamed("staging_id", "measurement_id")
-        .join(measurements, "measurement_id", "left_anti")
-        .groupBy(*ENCODED_TEST_KEY)
+        tests.selectExpr(*key, *ids, "measure", "true AS is_new")
+        .unionByName(archived.selectExpr(*key, "false AS is_new"), allowMissingColumns=True)
+        .groupBy(*key)
         .agg(
-            F.min("measurement_id").alias("measurement_id"),
+            *(F.min(name).alias(name) for name in ids),
             F.expr("coalesce(min_by(measure, measurement_id), 0D) AS measure"),
+            F.bool_and("is_new").alias("is_new"),
         )
-        .withColumn("is_new", F.lit(True))
+        .where("is_new")
     )

@@ -51,9 +51,10 @@ def address_book(nodes: DataFrame) -> DataFrame:
 
 def unknown_addresses(tests: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs of archive and address in ``tests`` that have no node."""
-    seen = address_sightings(tests).select("archive_id", "node_ip").distinct()
-    known = nodes.withColumn("node_ip", normal_form("node_ip"))
-    return seen.join(known, ["archive_id", "node_ip"], "left_anti")
+    seen = address_sightings(tests).selectExpr("archive_id", "node_ip", "false AS known")
+    known = nodes.select("archive_id", normal_form("node_ip"), F.lit(True))
+    both = seen.union(known).groupBy("archive_id", "node_ip")
+    return both.agg(F.bool_or("known").alias("known")).where("NOT known").drop("known")
 
 
 def resolve_names(nodes: DataFrame, answers: DataFrame) -> DataFrame:
@@ -61,19 +62,18 @@ def resolve_names(nodes: DataFrame, answers: DataFrame) -> DataFrame:
 
     A node whose lookup failed is named after its address, and so is tried again next time.
     """
-    due = nodes.withColumn("address", normal_form("node_ip"))
-    latest = (
-        answers.withColumn("address", normal_form("node_ip"))
-        .join(due, "address", "left_semi")
-        .groupBy("address")
-        .agg(F.max(F.struct("asked_at", "answer")).alias("latest"))
-        .select("address", hostname_from_answer(F.col("latest.answer")).alias("hostname"))
-    )
+    address = normal_form("node_ip").alias("address")
+    due = nodes.select(address, F.struct("*").alias("node"))
+    logged = answers.select(address, F.struct("asked_at", "answer").alias("entry"))
     name = F.coalesce("hostname", "node_ip")
     return (
-        due.join(latest, "address", "left")
+        due.unionByName(logged.join(due, "address", "left_semi"), allowMissingColumns=True)
+        .groupBy("address")
+        # An address has one node per archive and spelling, however often it was looked up.
+        .agg(F.collect_list("node").alias("nodes"), F.max("entry").alias("latest"))
+        .select(F.inline("nodes"), hostname_from_answer(F.col("latest.answer")).alias("hostname"))
         .withColumns({"renamed": ~name.eqNullSafe(F.col("node_name")), "node_name": name})
-        .drop("address", "hostname")
+        .drop("hostname")
     )
 
 

@@ -31,6 +31,7 @@ from pathcast.sources.tables import (
     Table,
 )
 from pathcast.sources.warehouse import Warehouse
+from pathcast.terms import ENCODED_TEST_KEY, TEST_KEY
 
 log = logging.getLogger(__name__)
 
@@ -212,13 +213,13 @@ def update_archive(
         if n_held := totals["n_held"]:
             log.warning("%d staging rows are held back for an empty or unknown address", n_held)
 
-        ready, same_dates = waiting.where("NOT is_new"), archive.on_dates(stored, totals["dates"])
+        ready = deliveries.with_normal_addresses(waiting.where("NOT is_new"))
+        archived, key = archive.on_dates(stored, totals["dates"]), ENCODED_TEST_KEY
         if compare_addresses:
-            unseen = archive.unarchived_tests(ready, same_dates, known)
-        else:
-            unseen = archive.unarchived_encoded_tests(ready, same_dates)
+            archived, key = archive.similar_tests(ready, archived, known), TEST_KEY
         recent = stored.where(F.col("measurement_id") >= totals["lowest_id"])
-        added = append_measurements(warehouse, archive.as_measurements(unseen, recent))
+        unseen = archive.as_measurements(archive.with_free_ids(ready, recent), archived, key)
+        added = append_measurements(warehouse, unseen)
         warehouse.replace(STAGED_ROWS, waiting, NEW_ROWS)
     return added
 

@@ -112,5 +112,5 @@ def test_a_load_runs_no_job_just_to_count_and_frees_its_scratch_tables(spark, wa
     ):
         added = ingest.ingest(warehouse, drop)
     assert added.count() == 1
-    assert work.jobs <= 35
+    assert work.jobs <= 30
     assert set(scratch.glob("pathcast-*")) == before
