@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pathcast.functions.calendar import DAY
 from pathcast.operators.nodes import with_path_addresses
 from pathcast.plans.forecasting import RUN_FORECASTS
 from pathcast.plans.ids import reserve_ids
@@ -79,6 +80,14 @@ def stream_overdue_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(overdue.OVERDUE_FORECASTS)
 
 
+def stream_overdue_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same alerts from measurements in the order of storing, which may be three days late."""
+    warehouse = open_snapshot(spark, data_dir)
+    job = partial(overdue.overdue_job, warehouse, lateness=3 * DAY)
+    replay_rows(warehouse.read(MEASUREMENTS), "measurement_id", job)
+    return warehouse.read(overdue.OVERDUE_FORECASTS)
+
+
 def stream_current_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A serving table of the newest forecasts per path and hour of day."""
     warehouse = open_snapshot(spark, data_dir)

@@ -2,16 +2,20 @@
 
 A silent path sends nothing that could trigger its alert. So each path keeps its last few values in
 Spark's keyed state, with an event-time timer at the moment when its forecast falls due. The timer
-fires when the rows of any path carry the watermark past it.
+fires when the rows of any path carry the watermark past it. Until then the forecast stays open, so
+that a row which arrives out of order can still end the silence or enter the history.
 
 Keyed state hands all of a path's rows to one task, and one path may have a third of them. They are
 therefore thinned before the shuffle. No silence fits inside a period as long as the allowed
-silence, so of a path's rows in such a period only the first and the last history can matter.
+silence, so of a path's rows in such a period only the first and the last history can matter. The
+state is thinned in the same way.
 """
 
 import sys
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -36,7 +40,7 @@ _ALERT = (
     " due_time bigint"
 )
 OVERDUE_FORECASTS = Table("overdue_forecasts", f"{_ALERT}, fcast double")
-_MEMORY = "times array<bigint>, ids array<bigint>, history array<double>, is_alerted boolean"
+_MEMORY = "times array<bigint>, ids array<bigint>, history array<double>, n_decided int"
 # The last second that pandas can hold as a timestamp, in the year 2262.
 _END_OF_TIME = pd.Timestamp.max.value // 10**9 - DAY
 
@@ -47,25 +51,30 @@ def overdue_job(
     silence: int = 2 * DAY,
     model: str = "smooth",
     base: int = BASE,
+    lateness: int = 0,
 ) -> StreamJob:
     """Append a forecast to ``OVERDUE_FORECASTS`` after ``silence`` seconds without a next row.
 
     Every row of a path from its ``base``-th on is the origin of a forecast. It is overdue as soon
-    as the stream holds any row later than its ``due_time`` and its own path had none by then. It is
-    reported once, even if the path resumes. Batches must come in the order of time, and their sizes
-    do not matter; Spark may drop a row that is older than an earlier batch.
+    as the stream holds any row over ``lateness`` seconds after its ``due_time``, if its own path
+    had none by that time. It is reported once, even if the path resumes.
+
+    Rows may come in any order and in batches of any size, as long as none is more than ``lateness``
+    behind the newest of an earlier batch. One that is may be ignored, and never takes an alert
+    back. A path remembers about ``base * (3 + lateness / silence)`` rows at most.
     """
-    if silence < 1:
-        raise ValueError("the silence must be at least a second")
+    if silence < 1 or lateness < 0:
+        raise ValueError("the silence must be at least a second, and the lateness not negative")
     alerts = (
         thinned(readings(measurements), silence, base)
         # A row counts from the end of its second, and the watermark stays just inside the newest
-        # second. So neither time 0 nor more rows of that second are taken for late.
-        .withColumn("ended_at", F.expr(f"timestamp_seconds(least(unix_time + 1, {_END_OF_TIME}))"))
-        .withWatermark("ended_at", "1 millisecond")
+        # second. So neither time 0 nor more rows of that second are taken for late. Rows that were
+        # thinned together share their time, because dropping only the first would open a false gap.
+        .withColumn("ended_at", F.expr(f"timestamp_seconds(least(newest + 1, {_END_OF_TIME}))"))
+        .withWatermark("ended_at", f"{lateness} seconds 1 millisecond")
         .groupBy(*PATH)
         .applyInPandasWithState(
-            partial(_watch, silence, base),
+            partial(_watch, silence, lateness, base),
             f"{_ALERT}, window array<double>",
             _MEMORY,
             "append",
@@ -80,7 +89,10 @@ def overdue_job(
 
 
 def thinned(rows: DataFrame, silence: int, base: int = BASE) -> DataFrame:
-    """Per task, path and period of ``silence`` seconds, the first row and the last ``base``."""
+    """Per task, path and period of ``silence`` seconds, the first row and the last ``base``.
+
+    Each has the time of the last one as ``newest``.
+    """
 
     def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = []
@@ -91,35 +103,57 @@ def thinned(rows: DataFrame, silence: int, base: int = BASE) -> DataFrame:
         if held:
             yield _ends_of_periods(held, silence, base)
 
-    return rows.mapInPandas(thin, rows.schema)
+    return rows.mapInPandas(thin, f"{rows.schema.toDDL()}, newest bigint")
 
 
 def _ends_of_periods(batches: list[pd.DataFrame], silence: int, base: int) -> pd.DataFrame:
     rows = pd.concat(batches).sort_values(list(TIME_ORDER), ignore_index=True)
     periods = rows.groupby([*PATH, rows["unix_time"] // silence], sort=False)
-    return rows[(periods.cumcount() == 0) | (periods.cumcount(ascending=False) < base)]
+    at_an_end = (periods.cumcount() == 0) | (periods.cumcount(ascending=False) < base)
+    return rows.assign(newest=periods["unix_time"].transform("max"))[at_an_end]
+
+
+def _merged(
+    decided: list[tuple], others: Iterable[tuple], silence: int, base: int
+) -> Iterator[tuple]:
+    """A path's ``decided`` rows, then the ends of each period of the later ``others``, in order."""
+    yield from decided
+    later = sorted(row for row in others if not decided or row > decided[-1])
+    for _, (first, *rest) in groupby(later, lambda row: row[0] // silence):
+        yield from (first, *rest[-base:])
 
 
 def _watch(
-    silence: int, base: int, path: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    silence: int,
+    lateness: int,
+    base: int,
+    path: tuple,
+    batches: Iterator[pd.DataFrame],
+    state: GroupState,
 ) -> Iterator[pd.DataFrame]:
-    """Take a path's new rows, or its timer; yield its overdue origins, and set the timer anew."""
-    times, ids, values, is_alerted = state.get if state.exists else ([], [], [], False)
-    first_open = max(len(times) - 1 + is_alerted, base - 1)
+    """Take a path's new rows, or its timer; yield its overdue origins, and set the timer anew.
+
+    A row is decided once no row that is still allowed to come could fall within its silence.
+    """
+    times, ids, values, first_open = state.get if state.exists else ([], [], [], 0)
     if not state.hasTimedOut:
-        names = (*TIME_ORDER, "measure")
+        known, names = list(zip(times, ids, values)), (*TIME_ORDER, "measure")
         arrived = (row for rows in batches for row in zip(*(rows[n].tolist() for n in names)))
-        times, ids, values = zip(*[*zip(times, ids, values), *sorted(arrived)])
-
-    due_at = 1000 * (times[-1] + silence + 1)
-    is_overdue = [*(np.diff(times) > silence), due_at < state.getCurrentWatermarkMs()]
-    state.update((list(times[-base:]), list(ids[-base:]), list(values[-base:]), is_overdue[-1]))
-    if len(times) >= base and not is_overdue[-1]:
-        state.setTimeoutTimestamp(due_at)
+        undecided = (*known[first_open:], *arrived)
+        times, ids, values = zip(*_merged(known[:first_open], undecided, silence, base))
+
+    now = max(state.getCurrentWatermarkMs() // 1000, times[-1] - lateness)
+    n_decided = bisect_left(times, now - silence, first_open)
+    before_silence = [*(np.diff(times) > silence), True]
+    origins = [at for at in range(max(first_open, base - 1), len(times)) if before_silence[at]]
+    spent = max(n_decided - max(base - 1, 1), 0)
+    state.update((*(list(column[spent:]) for column in (times, ids, values)), n_decided - spent))
+    if waiting := [at for at in origins if at >= n_decided]:
+        state.setTimeoutTimestamp(1000 * (times[waiting[0]] + silence + 1))
     alerts = [
         (*path, ids[at], times[at], times[at] + silence, list(values[at + 1 - base : at + 1]))
-        for at in range(first_open, len(times))
-        if is_overdue[at]
+        for at in origins
+        if at < n_decided
     ]
     if alerts:
         yield pd.DataFrame(alerts, columns=[*PATH, "origin_id", "last_time", "due_time", "window"])

@@ -2,23 +2,46 @@
 
 from functools import partial
 
+import pytest
+
 from pathcast.operators.archive import readings
+from pathcast.queries import streams, streams_sql
 from pathcast.sources.tables import MEASUREMENTS
 from pathcast.streaming.overdue import OVERDUE_FORECASTS, overdue_job, thinned
 from pathcast.streaming.replay import replay_rows
-from tests.support import frame, ordered_series, reopened, smooth, stopped_at, values
+from tests.support import (
+    assert_same,
+    frame,
+    ordered_series,
+    reopened,
+    run_sql,
+    smooth,
+    stopped_at,
+    values,
+)
 
 
-def test_a_silent_path_is_reported_once_across_restarts(spark, warehouse, tmp_path):
-    inbox, ids = str(tmp_path / "inbox"), iter(range(1, 100))
+@pytest.fixture
+def after(spark, warehouse, tmp_path):
+    """Resume the job on more rows ``(src_id, time, value)``, and give all alerts so far."""
+    inbox, ids = str(tmp_path / "inbox"), iter(range(1, 1000))
 
-    def after(*rows):
+    def resume(*rows, lateness=0):
         tests = [(next(ids), 1, time, 0, src_id, 0, value) for src_id, time, value in rows]
         frame(spark, MEASUREMENTS.ddl, tests).write.mode("append").parquet(inbox)
         stream = spark.readStream.schema(MEASUREMENTS.ddl).parquet(inbox)
-        overdue_job(reopened(warehouse), stream, silence=100, base=2).drain()
+        overdue_job(reopened(warehouse), stream, silence=100, base=2, lateness=lateness).drain()
         return values(warehouse.read(OVERDUE_FORECASTS), "src_id", "origin_id", "due_time", "fcast")
 
+    return resume
+
+
+def longest_memory(warehouse):
+    state = warehouse.spark.read.format("statestore").load(f"{warehouse.root}/_streams/overdue")
+    return state.selectExpr("max(size(value.groupState.history))").first()[0]
+
+
+def test_a_silent_path_is_reported_once_across_restarts(warehouse, after):
     assert after((1, 0, 8.0), (1, 0, None), (2, 0, 2.0), (2, 0, 4.0), (3, 100, 1.0)) == []
     assert after((2, 100, 6.0)) == []
     with stopped_at(OVERDUE_FORECASTS):
@@ -26,25 +49,54 @@ def test_a_silent_path_is_reported_once_across_restarts(spark, warehouse, tmp_pa
     silent = (1, 2, 100, 4.0)
     assert after() == [silent]
     assert after((1, 150, 2.0), (1, 900, 2.0)) == [silent, (1, 8, 250, 1.0), (2, 6, 200, 5.0)]
+    assert longest_memory(warehouse) == 2
+
 
-    state = spark.read.format("statestore").load(f"{warehouse.root}/_streams/overdue")
-    assert state.selectExpr("max(size(value.groupState.history))").first()[0] == 2
+def test_a_late_row_ends_a_silence_or_enters_its_history(warehouse, after):
+    late = partial(after, lateness=250)
+    busy = [(3, time, 1.0) for time in range(1000, 1301)]
+    gaps = (1, 1000, 2.0), (1, 1010, 2.0), (1, 1200, 4.0), (2, 1000, 8.0), (2, 1090, 2.0)
+    assert late(*gaps, *busy) == []
+    assert longest_memory(warehouse) <= 4 * 3
+    alerts = late((1, 1100, 8.0), (2, 1050, 4.0), (3, 1551, 1.0))
+    assert [alert[2:] for alert in alerts] == [(1300, 6.0), (1190, 3.0)]
+    assert late((2, 1100, 9.0)) == alerts
 
 
-def test_alerts_equal_a_walk_along_every_path(spark, warehouse, awkward_snapshot):
+@pytest.mark.parametrize("lateness", [0, 20_000])
+def test_alerts_equal_a_walk_along_every_path(spark, warehouse, awkward_snapshot, lateness):
     series, silence = ordered_series(awkward_snapshot), 1000
     end = max(rows[-1][0] for rows in series.values())
     expected = [
         (rows[at][1], smooth([value for *_, value in rows[at - 9 : at + 1]]))
         for rows in series.values()
         for at in range(9, len(rows))
-        if [*rows, (end,)][at + 1][0] > rows[at][0] + silence
+        if min([*rows, (end,)][at + 1][0], end - lateness) > rows[at][0] + silence
     ]
-    job = partial(overdue_job, warehouse, silence=silence)
-    replay_rows(MEASUREMENTS.snapshot(spark, awkward_snapshot), "unix_time", job, waves=3)
+    job = partial(overdue_job, warehouse, silence=silence, lateness=lateness)
+    arrival = f"unix_time + pmod(xxhash64(measurement_id), {lateness + 1}) AS arrival"
+    delayed = MEASUREMENTS.snapshot(spark, awkward_snapshot).selectExpr("*", arrival)
+    replay_rows(delayed, "arrival", job, waves=3)
+    assert expected
     assert values(warehouse.read(OVERDUE_FORECASTS), "origin_id", "fcast") == sorted(expected)
 
 
+def test_paths_within_the_lateness_get_the_alerts_of_sorted_rows(spark, given_snapshot):
+    lateness, path = 3 * 86_400, ("archive_id", "src_id", "dst_id")
+    too_late = f"""FROM measurements
+                   QUALIFY unix_time + {lateness} < max(unix_time) OVER (ORDER BY measurement_id)"""
+    decided = f"""FROM ({streams_sql.OVERDUE_FORECASTS})
+                  WHERE due_time + {lateness} < (SELECT max(unix_time) FROM measurements)"""
+    uncertain = set(values(run_sql(given_snapshot, too_late), *path))
+    alerts = streams.stream_overdue_with_lateness(spark, given_snapshot).toArrow()
+    found, expected = (
+        [row for row in table.to_pylist() if tuple(row[name] for name in path) not in uncertain]
+        for table in (alerts, run_sql(given_snapshot, decided))
+    )
+    assert expected and len(alerts["origin_id"].unique()) == len(alerts)
+    assert_same(found, expected)
+
+
 def test_a_busy_path_is_thinned_before_the_shuffle(spark):
     path = (f"1L AS {name}" for name in ("src_id", "dst_id", "archive_id"))
     rows = spark.range(300_000, numPartitions=2)
