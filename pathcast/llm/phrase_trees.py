@@ -52,13 +52,19 @@ class Partitioning:
     def suffixes(self, lang: str, text: bytes) -> tuple[pa.Array, np.ndarray, Routes]:
         """The vocabulary of ``text``, its suffixes without their rare ends, and their routes."""
         tokens, vocabulary = tokenised(text)
-        hashes = word_hashes([b"", *vocabulary.to_pylist()])
-        root, starts = word_hashes([lang.encode()]), np.flatnonzero(tokens)
+        (root, hashes), starts = _hashes(lang, vocabulary), np.flatnonzero(tokens)
         if len(self.weights):
             tokens *= (self.weights[0, self._slots(chained(root, hashes))] > 0)[tokens]
         reach = self.depth if self.is_complete else len(self.weights) + 1
         paths = paths_from(tokens, starts, reach)
+        return vocabulary, paths, self._descend(root, hashes, paths)
 
+    def routes(self, lang: str, vocabulary: pa.Array, paths: np.ndarray) -> Routes:
+        """The routes that these ``suffixes`` had when they were first taken from their texts."""
+        return self._descend(*_hashes(lang, vocabulary), paths)
+
+    def _descend(self, root: np.ndarray, hashes: np.ndarray, paths: np.ndarray) -> Routes:
+        """Follow the ``paths`` to their subtrees, and cut them in place where a prefix is rare."""
         depth, position = np.ones(len(paths), np.int8), np.zeros(len(paths), np.int64)
         going = np.flatnonzero(paths[:, 0])
         prefix = chained(root, hashes[paths[going, 0]])
@@ -69,12 +75,12 @@ class Partitioning:
             within = (prefix.astype(np.uint32) * 2.0**-32 * weight).astype(np.int64)
             position[going[weight > 0]] = (self._starts[level, slot] + within)[weight > 0]
             if level + 1 == self.depth:
-                return vocabulary, paths, Routes(depth, position, slot[:0])
+                return Routes(depth, position, slot[:0])
             depth[going[weight > self.budget]] += 1
             extends = (weight > self.budget) & (paths[going, level + 1] != END)
             going = going[extends]
             prefix = chained(prefix[extends], hashes[paths[going, level + 1]])
-        return vocabulary, paths, Routes(depth, position, self._slots(prefix))
+        return Routes(depth, position, self._slots(prefix))
 
     def _slots(self, prefixes: np.ndarray) -> np.ndarray:
         return ((prefixes >> 32) * np.uint64(self.weights.shape[1]) >> 32).view(np.int64)
@@ -106,9 +112,9 @@ def paths_from(tokens: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray
 
 
 def packed_leaves(
-    vocabulary: pa.Array, paths: np.ndarray, routes: Routes, group_size: int
+    vocabulary: pa.Array, paths: np.ndarray, counts: np.ndarray, routes: Routes, group_size: int
 ) -> dict[str, pa.Array]:
-    """Per ``group``: its distinct suffixes, with their ``counts`` and ``depths``.
+    """Per ``group``: its distinct suffixes, with their summed ``counts`` and their ``depths``.
 
     The suffixes are the lines of a compressed ``text`` of ``n_bytes``.
     """
@@ -119,7 +125,7 @@ def packed_leaves(
     differs = np.any([np.diff(words[order], prepend=-1) != 0 for words in paths.T], axis=0)
     firsts = np.flatnonzero(differs)
     by_position = np.argsort(routes.position[order[firsts]])
-    leaves, counts = order[firsts[by_position]], np.diff(firsts, append=len(order))[by_position]
+    leaves, counts = order[firsts[by_position]], np.add.reduceat(counts[order], firsts)[by_position]
 
     lines = np.pad(paths[leaves], ((0, 0), (0, 1)))
     is_written = np.pad(lines[:, :-1] != END, ((0, 0), (1, 0)), constant_values=True)
@@ -133,22 +139,28 @@ def packed_leaves(
         "group": pa.array(group[bounds[:-1]], pa.int32()),
         "text": pa.array([pa.compress(text, CODEC, asbytes=True) for text in texts]),
         "n_bytes": pa.array(map(len, texts), pa.int64()),
-        "counts": pa.ListArray.from_arrays(bounds, counts.astype(np.int32)),
+        "counts": pa.ListArray.from_arrays(bounds, counts),
         "depths": pa.ListArray.from_arrays(bounds, routes.depth[leaves]),
     }
 
 
+def unpacked_leaves(leaves: pa.Table, depth: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The vocabulary, suffixes and counts of some rows of ``packed_leaves``."""
+    packed = zip(leaves["text"].to_pylist(), leaves["n_bytes"].to_pylist())
+    tokens, vocabulary = tokenised(b"".join(pa.decompress(*part, CODEC) for part in packed))
+    paths = paths_from(tokens, np.append(0, np.flatnonzero(tokens == END)[:-1] + 1), depth)
+    return vocabulary, paths, pc.list_flatten(leaves["counts"]).to_numpy()
+
+
 def node_totals(leaves: pa.Table, depth: int, min_count: int) -> Iterator[pa.RecordBatch]:
     """Grow a group's subtrees level by level, and give each node's ``phrase`` and leaf total.
 
     A node below ``min_count`` is pruned with all under it. The nodes above a subtree's root have
     leaves in other groups too, so their partial totals are always given.
     """
-    counts, depths = (pc.list_flatten(leaves[name]).to_numpy() for name in ("counts", "depths"))
-    packed = zip(leaves["text"].to_pylist(), leaves["n_bytes"].to_pylist())
-    tokens, vocabulary = tokenised(b"".join(pa.decompress(*part, CODEC) for part in packed))
-    paths = paths_from(tokens, np.append(0, np.flatnonzero(tokens == END)[:-1] + 1), depth)
-    yield pa.record_batch({"phrase": [b""], "count": [counts.sum(dtype=np.int64)]})
+    vocabulary, paths, counts = unpacked_leaves(leaves, depth)
+    depths = pc.list_flatten(leaves["depths"]).to_numpy()
+    yield pa.record_batch({"phrase": [b""], "count": [counts.sum()]})
 
     growing, parent = np.arange(len(paths)), np.zeros(len(paths), np.int64)
     for level in range(1, depth + 1):
@@ -156,7 +168,7 @@ def node_totals(leaves: pa.Table, depth: int, min_count: int) -> Iterator[pa.Rec
         growing = growing[goes_on]
         edges, node = np.unique(parent[goes_on] << 32 | paths[growing, level - 1], False, True)
         totals, a_leaf = np.zeros((2, len(edges)), np.int64)
-        np.add.at(totals, node, counts[growing].astype(np.int64))
+        np.add.at(totals, node, counts[growing])
         a_leaf[node] = growing
         stays = (totals >= min_count) | (depths[a_leaf] > level)
         words = vocabulary.take(paths[a_leaf[stays], :level].ravel() - 1)
@@ -165,6 +177,11 @@ def node_totals(leaves: pa.Table, depth: int, min_count: int) -> Iterator[pa.Rec
         growing, parent = growing[stays[node]], node[stays[node]]
 
 
+def _hashes(lang: str, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of a language's root, and that of each word number."""
+    return word_hashes([lang.encode()]), word_hashes([b"", *vocabulary.to_pylist()])
+
+
 def _joined(offsets: np.ndarray, words: pa.Array, separator: bytes) -> pa.Array:
     lists = pa.LargeListArray.from_arrays(offsets, words)
     return pc.binary_join(lists, pa.scalar(separator, words.type)).cast(pa.binary())

@@ -9,6 +9,10 @@ and Kalnis, 2011), it is cut into subtrees by prefixes of varying length:
    suffixes with their counts, so a frequent phrase is one leaf per shard, however often it occurs.
 3. Each group builds its depth-truncated subtrees alone. A phrase's count is its node's leaf total.
 
+Among millions of groups, a shard would send each a single leaf, which costs many times its words.
+So a shard addresses at most ``fanout`` ranges of groups, and relays, which see one range of many
+shards, merge their equal leaves and divide the range in turn.
+
 A suffix is cut before a word that is too rare to be part of any result; no count is affected.
 """
 
@@ -22,14 +26,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcast.llm.frames import join_evenly
-from pathcast.llm.phrase_trees import Partitioning, node_totals, packed_leaves
+from pathcast.llm.phrase_trees import Partitioning, node_totals, packed_leaves, unpacked_leaves
 from pathcast.llm.texts import shards, utf8
 from pathcast.session import parallelism, stored, stores_result
 
 UNDETERMINED = "und"
 SHARD_BYTES = 2 << 20
 MAX_DEPTH = 100
-LEAVES = "group int, text binary, n_bytes long, counts array<int>, depths array<byte>, lang string"
+FANOUT = 4096
+LEAVES = "group int, text binary, n_bytes long, counts array<long>, depths array<byte>, lang string"
 
 
 def phrase_counts(
@@ -38,6 +43,7 @@ def phrase_counts(
     max_words: int = 5,
     budget: int = 500_000,
     slots: int = 1 << 20,
+    fanout: int = FANOUT,
 ) -> DataFrame:
     """``lang, phrase, count`` of every phrase of up to ``max_words`` that has ``min_count`` uses.
 
@@ -48,7 +54,8 @@ def phrase_counts(
 
     A task builds subtrees of about ``budget`` suffixes, at some 300 bytes each, and never of more
     than thrice that many distinct ones. The broadcast partitioning takes 8 bytes for each of the
-    ``slots`` on at most ``max_words`` levels. Neither number changes the result.
+    ``slots`` on at most ``max_words`` levels. The leaves are shuffled once, and once more for each
+    power of ``fanout`` that the number of groups exceeds. None of the three changes the result.
 
     A null text is empty, a null ``lang`` is ``und``, and repeated rows all count. A single text
     needs about forty times its size in memory.
@@ -59,7 +66,7 @@ def phrase_counts(
         return nodes.append_column("lang", pa.repeat(leaves["lang"][0], len(nodes)))
 
     return (
-        grouped_leaves(docs, min_count, max_words, budget, slots)
+        grouped_leaves(docs, min_count, max_words, budget, slots, fanout)
         .groupBy("group", "lang")
         .applyInArrow(count_nodes, "phrase binary, count long, lang string")
         .groupBy("lang", F.col("phrase").cast("string").alias("phrase"))
@@ -69,11 +76,13 @@ def phrase_counts(
 
 
 def grouped_leaves(
-    docs: DataFrame, min_count: int, max_words: int, budget: int, slots: int
+    docs: DataFrame, min_count: int, max_words: int, budget: int, slots: int, fanout: int = FANOUT
 ) -> DataFrame:
-    """Partition the tree, and give the ``packed_leaves`` that each shard has for each group."""
+    """Partition the tree, and give the ``packed_leaves`` of each shard or relay for each group."""
     if min(min_count, budget, slots) < 1 or not 1 <= max_words <= MAX_DEPTH:
         raise ValueError(f"all sizes must be positive, and max_words at most {MAX_DEPTH}")
+    if fanout < 2:
+        raise ValueError("fanout must be at least 2")
     spark = docs.sparkSession
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED))
     texts = docs.select(F.make_valid_utf8(lang).alias("lang"), utf8().alias("data"))
@@ -92,10 +101,20 @@ def grouped_leaves(
         weights[-1, found["slot"].to_numpy()] = found["weight"].to_numpy()
 
     plan = spark.sparkContext.broadcast((weights, budget, max_words))
-    group_size = min(budget, int(weights.sum()) // (4 * parallelism(spark)) + 1)
-    leaves = texts.mapInArrow(partial(_leaves, plan, group_size), LEAVES)
+    total, tasks = int(weights.sum()), parallelism(spark)
+    span = group_size = min(budget, total // (4 * tasks) + 1)
+    # A corpus of a few shards leaves relays nothing to merge.
+    while total > max(span * fanout, SHARD_BYTES):
+        span *= fanout
+    leaves = texts.mapInArrow(partial(_leaves, plan, span), LEAVES)
+    while span > group_size:
+        # Where ranges are few, each has several relays.
+        relay = F.pmod(F.xxhash64("text"), F.lit(4 * tasks * span // total + 1))
+        gathered = leaves.repartition(tasks, "group", relay).sortWithinPartitions("group", "lang")
+        span //= fanout
+        leaves = gathered.mapInArrow(partial(_relayed, plan, span), LEAVES)
     # Groups are equally full, so they are dealt out in turn; a hash would give some tasks several.
-    return leaves.repartitionById(parallelism(spark), "group")
+    return leaves.repartitionById(tasks, "group")
 
 
 @stores_result
@@ -157,15 +176,20 @@ def strongest(scored: DataFrame, most: int) -> DataFrame:
     return scored
 
 
-def _suffixes(plan: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """The language and ``Partitioning.suffixes`` of each shard of texts in one language."""
-    partitioning = Partitioning(*plan.value)
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
     for batch in batches:
         numbered = pa.table({"lang": batch["lang"], "row": np.arange(len(batch))})
         for lang, rows in zip(*numbered.group_by("lang").aggregate([("row", "list")]).columns):
-            for data, offsets in shards(batch["data"].take(rows.values), SHARD_BYTES):
-                text = np.insert(data, offsets, ord("\n")).tobytes()
-                yield lang, *partitioning.suffixes(lang.as_py(), text)
+            yield lang, batch.take(rows.values)
+
+
+def _suffixes(plan: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The language and ``Partitioning.suffixes`` of each shard of texts in one language."""
+    partitioning = Partitioning(*plan.value)
+    for lang, texts in _by_language(batches):
+        for data, offsets in shards(texts["data"], SHARD_BYTES):
+            text = np.insert(data, offsets, ord("\n")).tobytes()
+            yield lang, *partitioning.suffixes(lang.as_py(), text)
 
 
 def _weigh(plan: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,5 +206,22 @@ def _leaves(
 ) -> Iterator[pa.RecordBatch]:
     for lang, vocabulary, paths, routes in _suffixes(plan, batches):
         if len(paths):
-            packed = pa.record_batch(packed_leaves(vocabulary, paths, routes, group_size))
-            yield packed.append_column("lang", pa.repeat(lang, len(packed)))
+            once = np.ones(len(paths), np.int64)
+            yield _in_language(lang, packed_leaves(vocabulary, paths, once, routes, group_size))
+
+
+def _relayed(
+    plan: Broadcast, group_size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pack leaves again for smaller groups, about as many at a time as a shard of text has."""
+    partitioning = Partitioning(*plan.value)
+    for lang, leaves in _by_language(batches):
+        shard = np.cumsum(leaves["n_bytes"].to_numpy()) // (partitioning.depth * SHARD_BYTES)
+        for rows in np.split(np.arange(len(leaves)), np.flatnonzero(np.diff(shard)) + 1):
+            vocabulary, paths, counts = unpacked_leaves(leaves.take(rows), partitioning.depth)
+            routes = partitioning.routes(lang.as_py(), vocabulary, paths)
+            yield _in_language(lang, packed_leaves(vocabulary, paths, counts, routes, group_size))
+
+
+def _in_language(lang: pa.Scalar, leaves: dict[str, pa.Array]) -> pa.RecordBatch:
+    return pa.record_batch(leaves | {"lang": pa.repeat(lang, len(leaves["group"]))})

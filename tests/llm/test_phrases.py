@@ -67,6 +67,27 @@ def test_leaf_totals_equal_a_count_of_every_phrase(spark, min_count, max_words,
     assert values(counts.toArrow(), *counts.columns) == sorted((*k, n) for k, n in expected.items())
 
 
+@pytest.mark.parametrize(("budget", "slots"), [(40, 1 << 16), (100, 7)])
+def test_relays_change_no_count(spark, monkeypatch, budget, slots):
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 2000)
+    counts = phrase_counts(documents(spark, ROWS), 5, 5, budget, slots, fanout=32)
+    assert plan_of(counts).count("Exchange") >= 4
+    expected = every_phrase(ROWS, 5, 5)
+    assert values(counts.toArrow(), *counts.columns) == sorted((*k, n) for k, n in expected.items())
+
+
+def test_relays_merge_what_many_shards_have_for_a_group(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 30_000)
+    docs = documents(spark, [(n, chatter(0, 2000), "en") for n in range(8)])
+    direct, relayed = (
+        phrases.grouped_leaves(docs.repartitionByRange(8, "doc_id"), 5, 2, 50, 1 << 12, fanout)
+        .selectExpr("count(*)", "sum(aggregate(counts, 0L, (total, n) -> total + n))")
+        .first()
+        for fanout in (4096, 64)
+    )
+    assert direct == (8 * relayed[0], relayed[1])
+
+
 def test_no_group_outgrows_the_budget_although_one_word_is_half_the_text(spark):
     text = " ".join(f"the {random.Random(n).randrange(400)}" for n in range(20_000))
     leaves = phrases.grouped_leaves(documents(spark, [(1, text, "en")]), 2, 5, 500, 1 << 16)
