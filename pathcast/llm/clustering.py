@@ -3,7 +3,8 @@
 The squared distance from a vector ``v`` to a centroid ``c`` is ``v.v - 2 v.c + c.c``. Each vector's
 row of dot products ``v.c`` is stored beside it. When centroids move, a product changes only by the
 components in which its centroid did, so these alone are multiplied, and the nearest centroid is
-read off the updated row. Likewise, only vectors that change cluster enter the clusters' sums.
+read off the updated row. Likewise, only vectors that change cluster enter the clusters' sums, and
+they are stored apart, so that the sums read no other.
 
 All numbers are integers, so the updates never drift and no result depends on the partitioning. The
 matrix is stored after every round, and so a lost executor costs a part of one round. The vectors
@@ -25,7 +26,7 @@ from pathcast.session import release, stored, stored_with
 MAX_LENGTH = 1.5e9
 MAX_CENTROID_COMPONENTS = 1 << 22
 NO_CLUSTER = -1
-_ROW = "norm long, dots array<long>, previous int, cluster int, distance long"
+_ROW = "norm long, dots array<long>, previous int, cluster int, distance long, moved boolean"
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,7 @@ def cluster_vectors(
     changes, n_changes = centroids, []
     for done in range(rounds + 1):
         outdated, update = matrix, partial(_updated, changes, (centroids * centroids).sum(axis=1))
-        matrix = stored(outdated.mapInArrow(update, schema))
+        matrix = stored(outdated.mapInArrow(update, schema), "moved")
         release(outdated)
         n_changes.append(np.count_nonzero(changes))
         if done == rounds:
@@ -130,7 +131,7 @@ def _updated(
         vectors = _as_matrix(batch["vector"])
         if "dots" in batch.schema.names:
             dots, norms = _as_matrix(batch["dots"]).copy(), batch["norm"].to_numpy()
-            previous = batch["cluster"]
+            previous = batch["cluster"].to_numpy()
         else:
             dots, norms = np.zeros((len(batch), len(changes)), np.int64), (vectors**2).sum(axis=1)
             previous = np.full(len(batch), NO_CLUSTER, np.int32)
@@ -138,6 +139,7 @@ def _updated(
             components = np.flatnonzero(changes[cluster])
             dots[:, cluster] += vectors[:, components] @ changes[cluster, components]
         distances = norms[:, None] - 2 * dots + centroid_norms
+        nearest = distances.argmin(axis=1).astype(np.int32)
         yield pa.record_batch(
             {
                 "vec_id": batch["vec_id"],
@@ -145,8 +147,9 @@ def _updated(
                 "norm": norms,
                 "dots": _as_lists(dots),
                 "previous": previous,
-                "cluster": distances.argmin(axis=1).astype(np.int32),
+                "cluster": nearest,
                 "distance": distances.min(axis=1),
+                "moved": nearest != previous,
             }
         )
 
@@ -166,7 +169,7 @@ def _sum_changes(matrix: DataFrame, n_clusters: int) -> DataFrame:
             yield pa.record_batch(columns)
 
     return (
-        matrix.where("cluster <> previous")
+        matrix.where("moved")
         .select("vector", "previous", "cluster")
         .mapInArrow(per_batch, "cluster long, component long, net long")
         .groupBy("cluster", "component")

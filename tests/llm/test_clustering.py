@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from pathcast.llm.clustering import cluster_vectors
-from tests.support import frame, values
+from tests.support import frame, spark_work, values
 
 NAN, INFINITY = float("nan"), float("inf")
 UNUSABLE = [None, [], [1.0, 2.0], [1.0] * 4, [0, None, 0], [NAN, 0, 0], [0, 0, -INFINITY]]
@@ -64,6 +64,14 @@ def test_only_changed_components_are_multiplied_and_a_fixed_point_ends_the_round
     assert len(found.n_changes) < 5
 
 
+def test_a_later_round_reads_the_matrix_little_more_than_once(spark):
+    rows = cloud(2000)
+    with spark_work(spark) as work:
+        found = clustered(spark, rows, 5, rounds=5)
+    # The seeds and the first sums read every row too.
+    assert len(found.n_changes) == 6 and 8 <= work.rows_read / len(rows) < 9
+
+
 def test_of_equal_centroids_the_first_takes_all_and_the_empty_one_stays(spark):
     found = clustered(spark, [(n, [-1.5, 0.0, 2.0]) for n in range(2)], 8)
     centroid = [-1536, 0, 2048]
