@@ -1,7 +1,7 @@
 """Reading parts of the archive, and deciding what may be added to it."""
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from pathcast.terms import ENCODED_TEST_KEY, PATH, TIME_ORDER
 
 # SQL for the dates of some tests: one entry per calendar day, whatever the traffic.
 TEST_DATES = f"collect_set({UTC_DATE})"
+LAST_DAY = (date.max - date(1970, 1, 1)).days
 
 
 def readings(measurements: DataFrame, *extra: str) -> DataFrame:
@@ -26,9 +27,13 @@ def readings(measurements: DataFrame, *extra: str) -> DataFrame:
 
 def since(measurements: DataFrame, archive_id: int | None, unix_time: int) -> DataFrame:
     """One archive's measurements from a time on; other archives and dates are not scanned."""
-    return measurements.where(F.col("archive_id") == archive_id).where(
-        f"test_date >= date_from_unix_date({unix_time // DAY}) AND unix_time >= {unix_time}"
-    )
+    return measurements.where(F.col("archive_id") == archive_id).where(_not_before(unix_time))
+
+
+def from_times(measurements: DataFrame, times: Mapping[int, int]) -> DataFrame:
+    """``since`` for several archives, each from its own time on."""
+    each = (f"archive_id = {n} AND {_not_before(unix_time)}" for n, unix_time in times.items())
+    return measurements.where(" OR ".join(each) or "false")
 
 
 def on_dates(stored: DataFrame, dates: Collection[date]) -> DataFrame:
@@ -118,3 +123,8 @@ def as_measurements(tests: DataFrame, archived: DataFrame, key: Sequence[str]) -
         )
         .where("is_new")
     )
+
+
+def _not_before(unix_time: int) -> str:
+    day = min(unix_time // DAY, LAST_DAY)
+    return f"test_date >= date_from_unix_date({day}) AND unix_time >= {unix_time}"

@@ -1,12 +1,15 @@
 """Pairing stored forecasts with the measurements that followed them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathcast.operators.lookup import with_measurement
+from pathcast.operators.archive import from_times
+from pathcast.operators.lookup import matched_with, with_measurement
 from pathcast.operators.ordered import OrderedSeries
-from pathcast.operators.sets import SetSeries, by_series_key
-from pathcast.session import materialize
+from pathcast.operators.sets import SetSeries, by_series_key, place_in_order, set_attribute
+from pathcast.session import materialize, scratch_scope, stored_with
 from pathcast.terms import BLOCK_KEY, SERIES_KEY, SHARED_SERIES
 
 
@@ -25,21 +28,23 @@ def forecast_actuals(
     )
 
 
+@scratch_scope()
 def match_pending(data: SetSeries) -> DataFrame:
     """Every pending forecast, settled if its ``seq``-th later measurement has come.
 
     This is an as-of join without a range condition. The forecasts are sorted in among their
     series' rows at their ``last_time``; counting the rows before each one gives the position it
-    waits for, and an equi-join fetches that position. ``origin_time`` keeps the ``last_time``.
+    waits for, and an equi-join fetches that position and its ``matched_time``. ``origin_time``
+    keeps the ``last_time``. Rows before a series' first origin are not sorted, and dates before an
+    archive's first origin are not read.
     """
     pending = data.forecasts.where("is_new")
     key = list(SHARED_SERIES)
-    rows = data.rows().selectExpr(
+    origins = data.with_lead(pending.where("last_time IS NOT NULL AND seq > 0"))
+    rows = _rows_after(data, origins).selectExpr(
         *key, "unix_time", "0 AS seq", "measurement_id AS id", "measure AS actual"
     )
-    origins = data.with_lead(pending.where("last_time IS NOT NULL AND seq > 0")).selectExpr(
-        *key, "last_time", "seq", "forecast_id", "NULL"
-    )
+    origins = origins.selectExpr(*key, "last_time", "seq", "forecast_id", "NULL")
     series = OrderedSeries(rows.union(origins), key, ("unix_time", "seq", "id"))
     so_far = series.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = materialize(
@@ -48,10 +53,10 @@ def match_pending(data: SetSeries) -> DataFrame:
         # In an uncut series, rows that no forecast waits for can be dropped on the spot.
         .withColumn("awaited", F.max(F.expr("IF(seq > 0, pos, NULL)")).over(so_far))
         .where("slice > 0 OR pos <= awaited")
-        .select(*key, "pos", "seq", "id", "actual")
+        .selectExpr(*key, "pos", "seq", "id", "actual", "unix_time AS matched_time")
     )
     waiting = placed.where("seq > 0").selectExpr(*key, "pos", "id AS forecast_id")
-    arrived = placed.where("seq = 0").selectExpr(*key, "pos", "id AS measurement_id", "actual")
+    arrived = placed.where("seq = 0").drop("seq").withColumnRenamed("id", "measurement_id")
     matches = waiting.join(arrived, [*key, "pos"]).drop(*key, "pos")
     return settle(
         pending.withColumnRenamed("last_time", "origin_time").join(matches, "forecast_id", "left")
@@ -78,3 +83,22 @@ def without_replaced(forecasts: DataFrame) -> DataFrame:
         .where("run >= coalesce(latest_run, 0)")
     )
     return forecasts.where("NOT is_new").union(live.select(forecasts.columns))
+
+
+def _rows_after(data: SetSeries, origins: DataFrame) -> DataFrame:
+    """The ``rows`` that follow the earliest of their shared series' ``origins``.
+
+    Tallies tell which series have fallen silent, so that their old origins keep no date open.
+    """
+    if data.tallied is not None:
+        origins = origins.join(data.tallied.select(*SERIES_KEY, "newest"), list(SERIES_KEY))
+        origins = origins.where(f"newest > {place_in_order('last_time', f'{2**63 - 1}L')}")
+    starts = origins.groupBy(*SHARED_SERIES).agg(F.min("last_time").alias("first_origin"))
+    starts, totals = stored_with(starts, count="count(*)")
+    archives = starts.withColumnRenamed("lead_id", "set_id").groupBy(
+        set_attribute(data.sets, "archive_id")
+    )
+    recent = from_times(data.measurements, dict(archives.min("first_origin").collect()))
+    rows = replace(data, measurements=recent).rows()
+    own = matched_with(rows, starts, totals["count"], SHARED_SERIES, vary="measurement_id")
+    return own.where("unix_time > first_origin")
