@@ -9,7 +9,8 @@ up to ``depth`` times. From these, a step tells which date partitions hold a fra
 ``depth`` rows before it reads any. Days that lie further behind the frontier are dropped.
 
 Faulty runs have linked forecasts but left them pending. Such a link counts only until the series
-of its forecast, its ``holder``, is ``refitted``, so it is tallied apart.
+of its forecast, its ``holder``, is ``refitted``, so it is tallied apart as loose. All other
+matches are firm.
 """
 
 from functools import reduce
@@ -18,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.functions.calendar import DAY
-from pathcast.operators.sets import SetSeries, by_series_key, place_in_order
-from pathcast.terms import BLOCK_OF_KEY, SERIES_KEY, SHARED_SERIES, TIME_ORDER
+from pathcast.operators.sets import SetSeries, by_series_key, place_in_order, set_attribute
+from pathcast.terms import BLOCK_OF_KEY, PATH, SERIES_KEY, SHARED_SERIES, TIME_ORDER
 
 _HOLDER = ("src_id", "dst_id", "block_key")
 _FRONTIER_DAY = f"frontier_time DIV {DAY}"
@@ -65,22 +66,36 @@ def of_matches(made: DataFrame) -> DataFrame:
 
 def of_history(data: SetSeries, counted: SetSeries, depth: int) -> DataFrame:
     """The tallies of the ``counted`` measurements, and of every link that ``data`` has."""
-    rows = (*SERIES_KEY, *TIME_ORDER)
-    matches = (
-        by_series_key(data.matched_rows())
-        .groupBy(*rows)
-        .agg(F.bool_and("is_new").alias("is_loose"))
-        .selectExpr("*", "unix_time AS frontier_time", "measurement_id AS frontier_id")
-        .withColumn("n_matched", F.lit(1))
-    )
-    holders = (
-        by_series_key(data.forecasts.where("is_new"))
-        .join(data.forecast_map, "forecast_id")
-        .select("set_id", "measurement_id", F.struct(*_HOLDER).alias("holder"))
+    firm, loose = _of_links(data)
+    return _trimmed(_merged(of_rows(counted, depth).union(firm)), depth).union(loose)
+
+
+def loosely_linked(tallies: DataFrame, data: SetSeries) -> DataFrame:
+    """The path, time and id of the measurements that ``tallies`` hold as loose."""
+    rows = tallies.where("holder IS NOT NULL").selectExpr(
+        "*", "frontier_time AS unix_time", "frontier_id AS measurement_id"
     )
-    loose = matches.where("is_loose").join(holders, ["set_id", "measurement_id"])
-    firm = of_rows(counted, depth).union(_as_tallies(matches.where("NOT is_loose")))
-    return _trimmed(_merged(firm), depth).union(_as_tallies(loose))
+    archived = rows.withColumn("archive_id", set_attribute(data.sets, "archive_id"))
+    return archived.select(*PATH, *TIME_ORDER)
+
+
+def relinked(
+    tallies: DataFrame, before: SetSeries, after: SetSeries, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``folded`` tallies after a change of links, and the paths for which they may be wrong.
+
+    ``before`` and ``after`` need only the measurements whose links changed, and the
+    ``loosely_linked`` ones. Counts can be taken back, but a maximum cannot: a path is listed if one
+    of its series has lost its last firm match.
+    """
+    (earlier, _), (firm, loose) = _of_links(before), _of_links(after)
+    kept = tallies.where("holder IS NULL")
+    taken_back = _as_tallies(earlier.selectExpr(*SERIES_KEY, "-1 AS n_matched"))
+    corrected = _trimmed(_merged(kept.union(taken_back).union(firm)), depth).union(loose)
+    match = ["set_id", "frontier_id"]
+    lost = earlier.join(firm, match, "left_anti")
+    ends = kept.groupBy(*SERIES_KEY).agg(*_match_totals())
+    return corrected, ends.join(lost, match, "semi").select("src_id", "dst_id").distinct()
 
 
 def standings(*tallies: DataFrame) -> DataFrame:
@@ -104,6 +119,24 @@ def frame_days(base: int, cycles: int | None) -> Column:
     return F.expr(f"array_distinct(slice(slice(days, 1, {end}), {first} + 1, size(days)))")
 
 
+def _of_links(data: SetSeries) -> tuple[DataFrame, DataFrame]:
+    """A tally for each firmly matched row, and one for each holder of a loosely matched one."""
+    matches = (
+        by_series_key(data.matched_rows())
+        .groupBy(*SERIES_KEY, *TIME_ORDER)
+        .agg(F.bool_and("is_new").alias("is_loose"))
+        .selectExpr("*", "unix_time AS frontier_time", "measurement_id AS frontier_id")
+        .withColumn("n_matched", F.lit(1))
+    )
+    holders = (
+        by_series_key(data.forecasts.where("is_new"))
+        .join(data.forecast_map, "forecast_id")
+        .select("set_id", "measurement_id", F.struct(*_HOLDER).alias("holder"))
+    )
+    loose = matches.where("is_loose").join(holders, ["set_id", "measurement_id"])
+    return _as_tallies(matches.where("NOT is_loose")), _as_tallies(loose)
+
+
 def _as_tallies(rows: DataFrame) -> DataFrame:
     present = {name: name if name in rows.columns else "NULL" for name in _TYPES}
     return rows.selectExpr(*(f"CAST({present[n]} AS {kind}) AS {n}" for n, kind in _TYPES.items()))

@@ -44,10 +44,25 @@ def add_run(warehouse: Warehouse, forecasts: DataFrame, new_links: DataFrame) ->
 def rewrite(warehouse: Warehouse, forecasts: DataFrame, all_links: DataFrame) -> None:
     """Replace every stored forecast and link."""
     with warehouse.transaction():
-        by_set = forecasts.withColumn("run", F.lit(0)).hint("rebalance", "set_id")
-        written = warehouse.replace(FORECASTS, by_set)
+        written = warehouse.replace(FORECASTS, _as_one_run(forecasts))
         warehouse.set_mark(_RUNS, 0)
-        warehouse.replace(FORECAST_MAP, _filed(all_links, written))
+        warehouse.replace(FORECAST_MAP, _filed(all_links, written).hint("rebalance", "of_set"))
+
+
+def remove_forecasts(warehouse: Warehouse, set_ids: Collection[int], going: DataFrame) -> None:
+    """Rewrite some sets without the forecasts that are ``going``, and without their links.
+
+    Other sets are left alone, but for the filing of links that ``remove_sets`` describes.
+    """
+    with LINKS_BY_MEASUREMENT.kept(warehouse):
+        partitions, going = [*map(str, set_ids)], going.select("forecast_id")
+        rows = warehouse.read(FORECAST_MAP, partitions)
+        if (filed := _newly_filed(warehouse, going)) is not None:
+            rows, partitions = rows.union(filed.select(rows.columns)), [UNKNOWN_SET, *partitions]
+        staying = rows.join(going, "forecast_id", "left_anti").hint("rebalance", "of_set")
+        warehouse.replace(FORECAST_MAP, staying, partitions)
+        staying = live_forecasts(warehouse, set_ids).join(going, "forecast_id", "left_anti")
+        warehouse.replace(FORECASTS, _as_one_run(staying), set_ids)
 
 
 def remove_sets(warehouse: Warehouse, set_ids: Collection[int]) -> None:
@@ -57,18 +72,31 @@ def remove_sets(warehouse: Warehouse, set_ids: Collection[int]) -> None:
     one, all are filed under their sets now, once and for all.
     """
     with LINKS_BY_MEASUREMENT.kept(warehouse):
-        going, unfiled = [*map(str, set_ids)], links(warehouse, set_ids=[])
-        if unfiled.join(warehouse.read(FORECASTS, set_ids), "forecast_id", "semi").isEmpty():
+        going = [*map(str, set_ids)]
+        if (filed := _newly_filed(warehouse, warehouse.read(FORECASTS, set_ids))) is None:
             warehouse.replace(FORECAST_MAP, warehouse.read(FORECAST_MAP, []), going)
         else:
-            staying = _filed(unfiled, warehouse.read(FORECASTS)).where(~F.col("of_set").isin(going))
+            staying = filed.where(~F.col("of_set").isin(going)).hint("rebalance", "of_set")
             warehouse.replace(FORECAST_MAP, staying, [UNKNOWN_SET, *going])
         warehouse.replace(FORECASTS, warehouse.read(FORECASTS, []), set_ids)
 
 
+def _as_one_run(forecasts: DataFrame) -> DataFrame:
+    return forecasts.withColumn("run", F.lit(0)).hint("rebalance", "set_id")
+
+
+def _newly_filed(warehouse: Warehouse, forecasts: DataFrame) -> DataFrame | None:
+    """All links that lack a set with their partition, if one of them belongs to ``forecasts``."""
+    unfiled = links(warehouse, set_ids=[])
+    if unfiled.join(forecasts, "forecast_id", "semi").isEmpty():
+        return None
+    return _filed(unfiled, warehouse.read(FORECASTS))
+
+
 def _filed(rows: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Links with the partition of their forecast's set."""
     of_set = F.coalesce(F.col("set_id").cast("string"), F.lit(UNKNOWN_SET))
-    owners = forecasts.select("forecast_id", "set_id")
+    # Settling stores a forecast again under a later run, so its id may occur more than once.
+    owners = forecasts.groupBy("forecast_id").agg(F.min("set_id").alias("set_id"))
     owned = rows.drop("set_id").join(owners, "forecast_id", "left")
-    return owned.withColumn("of_set", of_set).hint("rebalance", "of_set")
+    return owned.withColumn("of_set", of_set)

@@ -24,7 +24,7 @@ from pathcast.operators.tallies import frame_days
 from pathcast.plans import forecast_store, ingest, layouts, registry, series_index
 from pathcast.plans.ids import reserve_ids, with_new_ids
 from pathcast.plans.series import indexed_series, set_series
-from pathcast.session import materialize, observed, scratch_scope
+from pathcast.session import materialize, observed, scratch_scope, stored_with
 from pathcast.sources.drop_files import DropFolder
 from pathcast.sources.tables import FORECAST_DDL, MEASUREMENTS, NEW_ROWS, Table
 from pathcast.sources.warehouse import Warehouse
@@ -252,11 +252,19 @@ def settle_pending(warehouse: Warehouse, zone: str = "UTC") -> DataFrame:
     """Match the pending forecasts without refitting; return each with its outcome."""
     with warehouse.transaction():
         data = set_series(warehouse, zone=zone)
-        outcome = materialize(matching.match_pending(data))
+        outcome, totals = stored_with(
+            matching.match_pending(data), set_ids="collect_set(IF(is_new, NULL, set_id))"
+        )
+        if not totals["set_ids"]:
+            return outcome
         settled, pair = outcome.where("NOT is_new"), ["forecast_id", "measurement_id"]
         links = settled.select("set_id", *pair).join(data.forecast_map, pair, "left_anti")
-        changed = in_series(outcome, settled.select(*SERIES))
-        forecast_store.add_run(warehouse, changed, with_new_ids(warehouse, links, "map_id", pair))
+        links = with_new_ids(warehouse, links, "map_id", pair)
+        rows = settled.withColumns(
+            {"archive_id": set_attribute(data.sets, "archive_id"), "unix_time": "matched_time"}
+        )
+        with series_index.changing_links(warehouse, data, totals["set_ids"], rows):
+            forecast_store.add_run(warehouse, in_series(outcome, settled.select(*SERIES)), links)
     return outcome
 
 

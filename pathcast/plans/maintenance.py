@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pathcast.operators import merging
 from pathcast.operators.audit import fold_links
 from pathcast.operators.expiry import expiry_outcomes
-from pathcast.plans import forecast_store, layouts
+from pathcast.plans import forecast_store, layouts, series_index
 from pathcast.plans.ids import note_ids, reserve_ids
 from pathcast.plans.series import set_series
-from pathcast.session import materialize
+from pathcast.session import stored_with
 from pathcast.sources.tables import (
     FORECAST_DDL,
     FORECAST_MAP,
@@ -47,8 +47,9 @@ def compact(warehouse: Warehouse, table: Table) -> DataFrame:
 
     This merges the small folders of many runs, and ends the table's reliance on a snapshot. The
     forecasts and their links are rewritten together, without the pending rows that were replaced.
+    The series index and the copies in other layouts stay valid.
     """
-    with layouts.same_measurements(warehouse):
+    with layouts.same_measurements(warehouse), series_index.same_series(warehouse):
         if table in (FORECASTS, FORECAST_MAP):
             live = forecast_store.live_forecasts(warehouse)
             with layouts.LINKS_BY_MEASUREMENT.kept(warehouse):
@@ -85,18 +86,24 @@ def fold_forecast_store(warehouse: Warehouse) -> DataFrame:
 def expire_forecasts(warehouse: Warehouse, cutoff: int, zone: str = "UTC") -> DataFrame:
     """Remove settled forecasts matched before ``cutoff``, and their links, unless still needed.
 
-    Return every forecast that was stored with its outcome; see ``expiry_outcomes``.
+    Return every forecast that was stored with its outcome; see ``expiry_outcomes``. Only the sets
+    that lose a forecast are written again, and the next step still goes on from the series index.
     """
     with warehouse.transaction():
         data = set_series(warehouse, zone=zone)
-        outcomes = materialize(expiry_outcomes(data, cutoff))
-        expired = outcomes.where("outcome = 'expired'")
-        if not expired.isEmpty():
+        outcomes, totals = stored_with(
+            expiry_outcomes(data, cutoff),
+            set_ids="collect_set(IF(outcome = 'expired', set_id, NULL))",
+        )
+        if set_ids := totals["set_ids"]:
             # Note the highest ids first, so that that of a removed row is not given out again.
             for kind in ("forecast_id", "map_id"):
                 reserve_ids(warehouse, kind, 0)
-            links = data.forecast_map.join(expired, "forecast_id", "left_anti")
-            forecast_store.rewrite(warehouse, outcomes.where("outcome <> 'expired'"), links)
+            expired = outcomes.where("outcome = 'expired'")
+            links = data.forecast_map.join(expired, "forecast_id", "semi").select("measurement_id")
+            rows = data.measurements.join(links.distinct(), "measurement_id", "semi")
+            with series_index.changing_links(warehouse, data, set_ids, rows):
+                forecast_store.remove_forecasts(warehouse, set_ids, expired)
     return outcomes
 
 

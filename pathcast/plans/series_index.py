@@ -3,8 +3,9 @@
 The index covers all links, and the measurements that are no longer new. A set's first step builds
 its part in one pass. After that, a step reads the tallies, the new measurements and the dates of
 its own frames, however much finished history lies before them, and appends the tallies of what it
-did. Any other change to the forecasts, links or old measurements makes the next step build it
-again.
+did. Settling and expiry correct the tallies by the links that they change, and compaction keeps
+them. Any other change to the forecasts, links or old measurements makes the next step build the
+index again.
 """
 
 import logging
@@ -16,11 +17,14 @@ from pyspark.sql import DataFrame
 
 from pathcast.errors import EXPRESSION_ERRORS, first_line
 from pathcast.operators import tallies
+from pathcast.operators.lookup import matched_with
 from pathcast.operators.sets import ForecastSet, SetSeries, usable_sets
+from pathcast.plans import forecast_store
 from pathcast.plans.stamps import Stamp
+from pathcast.session import scratch_scope, stored, stored_with
 from pathcast.sources.tables import FORECAST_MAP, FORECASTS, MEASUREMENTS, NEW_ROWS, OLD_ROWS, Table
 from pathcast.sources.warehouse import Warehouse
-from pathcast.terms import BASE, SERIES
+from pathcast.terms import BASE, PATH, SERIES, TIME_ORDER
 
 log = logging.getLogger(__name__)
 
@@ -55,13 +59,13 @@ def with_index(warehouse: Warehouse, data: SetSeries) -> SetSeries:
     facts = _STAMP.read(warehouse)
     if facts is None or facts["zone"] != data.zone or _covered(facts, data.sets) != list(data.sets):
         return data
-    stored = warehouse.read(TALLIES, data.set_ids)
+    kept = warehouse.read(TALLIES, data.set_ids)
     flagged = replace(data, measurements=warehouse.read(MEASUREMENTS, NEW_ROWS))
-    frontiers = tallies.standings(stored).where("frontier_id IS NOT NULL")
+    frontiers = tallies.standings(kept).where("frontier_id IS NOT NULL")
     return replace(
         data,
         frontier_index=frontiers.select(*SERIES, "frontier_id", "frontier_time", "n_matched"),
-        tallied=tallies.standings(stored, tallies.of_rows(flagged, facts["depth"])),
+        tallied=tallies.standings(kept, tallies.of_rows(flagged, facts["depth"])),
     )
 
 
@@ -89,6 +93,32 @@ def clearing_flags(warehouse: Warehouse, cleared: DataFrame) -> Iterator[None]:
                 facts["sets"].clear()
 
 
+@contextmanager
+def changing_links(
+    warehouse: Warehouse, data: SetSeries, set_ids: Collection[int], rows: DataFrame
+) -> Iterator[None]:
+    """Keep the index true while the block settles or removes some forecasts of these sets.
+
+    ``data`` is what was stored before, and ``rows`` are the measurements that gain or lose a link.
+    """
+    with _STAMP.kept(warehouse) as facts:
+        yield
+        if facts:
+            known = _covered(facts, data.sets) if facts["zone"] == data.zone else []
+            before = replace(data, sets=[one for one in known if one.set_id in set_ids], by_id=None)
+            for set_id in {*set_ids} - {*before.set_ids}:
+                facts["sets"].pop(str(set_id), None)
+            if before.sets:
+                _correct(warehouse, before, rows, facts["depth"])
+
+
+@contextmanager
+def same_series(warehouse: Warehouse) -> Iterator[None]:
+    """Keep the index through a block that only moves rows to other files."""
+    with _STAMP.kept(warehouse):
+        yield
+
+
 @contextmanager
 def dropping_sets(warehouse: Warehouse, set_ids: Collection[int]) -> Iterator[None]:
     """Keep the index true while the block removes the forecasts and links of some sets."""
@@ -104,6 +134,39 @@ def _covered(facts: dict, sets: Sequence[ForecastSet]) -> list[ForecastSet]:
     return [s for s in sets if facts["sets"].get(str(s.set_id)) == [s.archive_id, s.clause]]
 
 
+@scratch_scope()
+def _correct(warehouse: Warehouse, before: SetSeries, rows: DataFrame, depth: int) -> None:
+    """Tally the links of ``rows`` again, and the whole of any path for which that is not enough."""
+    outdated = warehouse.read(TALLIES, before.set_ids)
+    after = replace(
+        before,
+        forecasts=forecast_store.live_forecasts(warehouse, before.set_ids),
+        forecast_map=forecast_store.links(warehouse, before.set_ids),
+    )
+    rows = rows.select(*PATH, *TIME_ORDER).union(tallies.loosely_linked(outdated, before))
+    rows, of_rows = stored_with(rows.distinct(), count="count(*)")
+
+    def narrowed(data: SetSeries) -> SetSeries:
+        ids = rows.select("measurement_id")
+        links = matched_with(data.forecast_map, ids, of_rows["count"], ids.columns, "forecast_id")
+        links = stored(links)
+        forecasts = stored(data.forecasts.join(links, "forecast_id", "semi"))
+        return replace(data, measurements=rows, forecasts=forecasts, forecast_map=links)
+
+    corrected, paths = tallies.relinked(outdated, narrowed(before), narrowed(after), depth)
+    paths, of_paths = stored_with(paths, count="count(*)")
+
+    def on_paths(flags: Collection[bool] | None) -> SetSeries:
+        measured = warehouse.read(MEASUREMENTS, flags)
+        own = matched_with(measured, paths, of_paths["count"], paths.columns, "measurement_id")
+        return replace(after, measurements=own)
+
+    if of_paths["count"]:
+        anew = tallies.of_history(on_paths(None), on_paths(OLD_ROWS), depth)
+        corrected = corrected.join(paths, paths.columns, "left_anti").unionByName(anew)
+    warehouse.replace(TALLIES, corrected, before.set_ids)
+
+
 def _add(warehouse: Warehouse, facts: dict, more: DataFrame) -> None:
     """Append tallies, and sum up those of the sets that have gathered many."""
     warehouse.append(TALLIES, more)

@@ -129,6 +129,9 @@ def test_runs_keep_the_buckets_current_and_a_stopped_one_leaves_no_trace(spark,
     assert "links_by_measurement" in plan_of(pairs) and "measurements_by_id" in plan_of(pairs)
     assert values(pairs, "seq", "measurement_id") == [(1, 11), (2, 12)]
     expire_forecasts(service, TODAY + 100)
+    pairs = reports.forecasts_with_actuals(service)
+    assert "links_by_measurement" in plan_of(pairs) and values(pairs, "seq") == [(2,)]
+    store(service, FORECAST_MAP, [(99, 0, 0)])
     assert layouts.LINKS_BY_MEASUREMENT.read(service) is None
     assert values(reports.forecasts_with_actuals(service), "seq") == [(2,)]
 
