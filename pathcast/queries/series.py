@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathcast.functions.calendar import CalendarField, calendar_fields
+from pathcast.functions.calendar import DAY, CalendarField, calendar_fields
 from pathcast.operators import backlog, groups, state
 from pathcast.operators.frames import due_frames, due_series
 from pathcast.operators.sets import of_sets
+from pathcast.plans.forecasting import settle_pending
+from pathcast.plans.maintenance import expire_forecasts
 from pathcast.plans.series import counted_series, index_frontiers, set_series
-from pathcast.queries.snapshot import SITE_ZONE, open_snapshot, pick
+from pathcast.queries.snapshot import NOW, SITE_ZONE, open_snapshot, pick
 from pathcast.sources.tables import GROUPS_REGISTRY, MEASUREMENTS, MODELS_REGISTRY
 from pathcast.terms import CYCLES, Mode
 
@@ -27,6 +29,22 @@ def series_frontiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_frontiers(open_snapshot(spark, data_dir))
 
 
+def frontiers_after_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``series_frontiers`` once the pending forecasts are settled, from the corrected index."""
+    warehouse = open_snapshot(spark, data_dir)
+    index_frontiers(warehouse)
+    settle_pending(warehouse)
+    return index_frontiers(warehouse)
+
+
+def frontiers_after_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``series_frontiers`` once matches over a week old have expired, from the corrected index."""
+    warehouse = open_snapshot(spark, data_dir)
+    index_frontiers(warehouse)
+    expire_forecasts(warehouse, NOW - 7 * DAY)
+    return index_frontiers(warehouse)
+
+
 def roll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a run: the series that each phase would handle, per set and mode."""
     warehouse = open_snapshot(spark, data_dir)

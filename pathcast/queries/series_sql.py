@@ -1,6 +1,7 @@
 """Plain DuckDB statements of what the series queries return."""
 
-from pathcast.queries.forecasting_sql import DRAINED_BACKLOG
+from pathcast.queries.audit_sql import EXPIRY_OUTCOMES
+from pathcast.queries.forecasting_sql import DRAINED_BACKLOG, PENDING_MATCHES
 from pathcast.queries.snapshot_sql import BLOCK, MOMENT, series_of
 
 _SERIES = "set_id, src_id, dst_id, block"
@@ -14,10 +15,21 @@ SELECT {_SERIES}, n_rows, n_new, n_unmatched, frontier_id, frontier_time,
             ELSE 'current' END AS series_state
 FROM states"""
 
-SERIES_FRONTIERS = f"""WITH {series_of()}
+_FRONTIERS = f"""
 SELECT {_SERIES}, frontier_id, frontier_time, n_rows - n_unmatched AS n_matched
 FROM states WHERE frontier IS NOT NULL"""
 
+SERIES_FRONTIERS = f"WITH {series_of()} {_FRONTIERS}"
+
+FRONTIERS_AFTER_SETTLING = f"""WITH later_links AS (
+    SELECT set_id, measurement_id FROM forecast_map JOIN forecasts USING (forecast_id)
+    UNION ALL SELECT set_id, measurement_id FROM ({PENDING_MATCHES}) WHERE NOT is_new),
+{series_of(links="later_links")} {_FRONTIERS}"""
+
+FRONTIERS_AFTER_EXPIRY = f"""WITH later_links AS (
+    FROM forecast_map JOIN ({EXPIRY_OUTCOMES}) USING (forecast_id) WHERE outcome <> 'expired'),
+{series_of(links="later_links")} {_FRONTIERS}"""
+
 RUN_PREVIEW = f"""WITH {series_of()},
 modes(run_mode, fresh, idle) AS (
     VALUES ('default', true, false), ('catchup', true, true), ('catchuponly', false, true)),

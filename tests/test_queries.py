@@ -55,6 +55,8 @@ STATEMENTS = {
     forecasting.forecast_in_local_time: backfill_sql.LOCAL_TIME_BACKFILL,
     series.series_states: series_sql.SERIES_STATES,
     series.series_frontiers: series_sql.SERIES_FRONTIERS,
+    series.frontiers_after_settling: series_sql.FRONTIERS_AFTER_SETTLING,
+    series.frontiers_after_expiry: series_sql.FRONTIERS_AFTER_EXPIRY,
     series.roll_summary: series_sql.RUN_PREVIEW,
     series.backlog_outlook: series_sql.BACKLOG_OUTLOOK,
     series.due_histories: series_sql.DUE_HISTORIES,
