@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcast.llm.frames import unpacked
-from pathcast.session import parallelism, stored
+from pathcast.operators.ordered import number_rows
+from pathcast.session import parallelism, release, stored
 
 OUTPUTS = ("source_size", "target", "taken", "epoch", "position")
 
@@ -38,23 +39,24 @@ def curriculum(
     Documents that are never drawn come last, once each, with a null epoch and position. Among them
     are those of size 0 or null, and those of a source without a schedule or with zero weights. A
     null source is a source like any other. Repeated rows are drawn separately, as are rows with a
-    null or reused id. A caller's column that is named like an added one is replaced. A text is only
-    carried along, so its length is limited by nothing but Spark's 2 GB a row.
+    null or reused id, and they are spread over training like any others; such a table is sorted
+    once more. A caller's column that is named like an added one is replaced. A text is only carried
+    along, so its length is limited by nothing but Spark's 2 GB a row.
     """
-    # The size is hashed too, so that the rows of one id, such as null, don't share a cell.
-    draw = F.xxhash64("row.doc_id", "size", F.lit(seed))
+    draw = F.xxhash64("ticket", "size", F.lit(seed))
     cell_bits = (4 * parallelism(docs.sparkSession)).bit_length()
     rows = docs.select(
         F.struct("*").alias("row"),
         F.struct("source").alias("origin"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-    ).withColumns({"draw": draw, "cell": F.shiftright(draw, 64 - cell_bits)})
+    )
+    rows = _ticketed(rows).withColumns({"draw": draw, "cell": F.shiftright(draw, 64 - cell_bits)})
     # A running sum over a whole source would be one task's work, so it is taken in two levels.
     cells = stored(rows.groupBy("origin", "cell").agg(F.sum("size").alias("cell_size")))
     demands = _demands(cells, schedules, budget_share, max_epochs)
     cell_end = F.sum("cell_size").over(Window.partitionBy("origin").orderBy("cell"))
     starts = cells.withColumn("cell_start", cell_end - F.col("cell_size")).join(demands, "origin")
-    in_cell = Window.partitionBy("origin", "cell").orderBy("draw", "row.doc_id", "size")
+    in_cell = Window.partitionBy("origin", "cell").orderBy("draw", "ticket", "size")
     end = F.sum("size").over(in_cell.rowsBetween(Window.unboundedPreceding, 0))
     epochs = "if(size > 0, greatest(ceil((target - middle) / source_size), 0), 0)"
     draws = (
@@ -65,8 +67,19 @@ def curriculum(
         .withColumn("epoch", F.explode_outer(F.expr("slice(sequence(0, n_epochs), 1, n_epochs)")))
         .withColumn("offset", F.expr("epoch * source_size + middle"))
     )
-    placed = unpacked(_with_positions(draws, _total_rates(demands)), OUTPUTS)
-    return placed.orderBy(F.col("position").asc_nulls_last(), "source", "doc_id")
+    placed = _with_positions(draws, _total_rates(demands)).select("row", "ticket", *OUTPUTS)
+    return unpacked(placed.orderBy(F.asc_nulls_last("position"), "row.source", "ticket"), OUTPUTS)
+
+
+def _ticketed(rows: DataFrame) -> DataFrame:
+    """Add a ``ticket`` that no other row has: the id, or the row's rank if any id is used twice."""
+    if rows.groupBy("row.doc_id").count().where("count > 1").isEmpty():
+        return rows.withColumn("ticket", F.col("row.doc_id"))
+    # With a number of their own, equal rows can be divided among the tasks of a range sort.
+    apart = stored(rows.withColumn("copy", F.monotonically_increasing_id()))
+    ranked, _ = number_rows(apart, ["row.doc_id", "origin", "size", "copy"])
+    release(apart)
+    return ranked.withColumnRenamed("row_no", "ticket")
 
 
 def _demands(

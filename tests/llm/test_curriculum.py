@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pathcast.llm.curriculum import curriculum
 from pathcast.llm.texts import word_count
@@ -66,6 +67,18 @@ def test_odd_rows_under_a_budget_beyond_every_cap(spark):
     assert outputs(mix, "taken", "epoch") == Counter(expected)
 
 
+def test_equal_rows_are_spread_over_training_and_over_tasks(spark):
+    rows = [(n, "w w") for n in range(1, 1001)] + [(0, "w w")] * 1000 + [(None, "")] * 2000
+    docs, schedules = documents(spark, rows), frame(spark, SCHEDULES, [(None, [1.0, 1.0])])
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        mix = curriculum(docs, schedules, word_count())
+        mix = records(mix.withColumn("task", F.spark_partition_id()))
+    assert max(Counter(row.pop("task") for row in mix).values()) < 1500
+    copies = Counter(place // 500 for place, row in enumerate(mix) if row["doc_id"] == 0)
+    assert copies.total() == 1000 and all(200 < copies[quarter] < 300 for quarter in range(4))
+    assert records(curriculum(docs.repartition(3), schedules, word_count())) == mix
+
+
 def test_an_empty_table_and_unequal_schedules(spark):
     docs = documents(spark, [])
     assert curriculum(docs, frame(spark, SCHEDULES, []), word_count()).collect() == []
