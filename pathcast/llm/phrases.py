@@ -16,6 +16,7 @@ shards, merge their equal leaves and divide the range in turn.
 A suffix is cut before a word that is too rare to be part of any result; no count is affected.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -163,14 +164,20 @@ def collocations(counts: DataFrame, nested_percent: int = 100) -> DataFrame:
     return judged.where(stands_alone).drop("longer_count")
 
 
-def strongest(scored: DataFrame, most: int) -> DataFrame:
+def strongest(scored: DataFrame, most: int, fan_in: int = 256) -> DataFrame:
     """Each language's first ``most`` ``collocations`` by score, count and phrase, with ``rank``.
 
-    A language is ranked in slices first, so that one task sees only the leaders of each.
+    A language is ranked in ever fewer slices, so that a task sees only the leaders of about
+    ``fan_in`` earlier ones, however wide the cluster is. That number does not change the result.
     """
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2")
     order = F.desc("score"), F.desc("count"), "phrase"
-    part = F.pmod(F.xxhash64("phrase"), F.lit(parallelism(scored.sparkSession)))
-    for window in (Window.partitionBy("lang", part), Window.partitionBy("lang")):
+    heats, slices = [], parallelism(scored.sparkSession)
+    while slices > 1:
+        heats.append(Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(slices))))
+        slices = math.ceil(slices / fan_in)
+    for window in (*heats, Window.partitionBy("lang")):
         ranked = scored.withColumn("rank", F.row_number().over(window.orderBy(*order)))
         scored = ranked.where(F.col("rank") <= most)
     return scored

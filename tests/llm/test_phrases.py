@@ -9,7 +9,7 @@ import pytest
 from pathcast.llm import phrases
 from pathcast.llm.phrases import collocations, phrase_counts, strongest
 from tests.llm.corpus import ODD_ROWS, documents
-from tests.support import frame, plan_of, values
+from tests.support import executed, frame, plan_of, setting, values
 
 COUNTS = "lang string, phrase string, count long"
 
@@ -109,6 +109,20 @@ def test_collocations_equal_their_definition(spark, tiny_slices, nested_percent)
     assert ranked == list(enumerate([row[1] for row in best if row[0] == "und"][:7], 1))
 
 
+def test_the_last_ranking_sees_few_leaders_however_many_slices_there_are(spark):
+    rows = [("en", str(n), n % 7, n % 50) for n in range(3000)]
+    scored = frame(spark, f"{COUNTS}, score long", rows)
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", "64"),
+        setting(spark, "spark.sql.optimizer.windowGroupLimitThreshold", "-1"),
+    ):
+        ranked = strongest(scored, 5, fan_in=4)
+        shuffles = [metrics for node, metrics in executed(ranked) if node.startswith("Exchange")]
+    assert len(shuffles) == 4 and shuffles[0]["shuffleRecordsWritten"] <= 4 * 5
+    best = sorted(range(3000), key=lambda n: (-(n % 50), -(n % 7), str(n)))[:5]
+    assert values(ranked, "rank", "phrase") == list(enumerate(map(str, best), 1))
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     sizes = {"": 9 * 10**16 + 1, "a": 3 * 10**15 + 7, "b": 10**15 + 1, "a b": 10**15}
     counts = {("en", phrase): count for phrase, count in sizes.items()}
