@@ -65,6 +65,7 @@ def cluster_vectors(
     rounds: int = 10,
     scale: int = 1024,
     seed: int = 0,
+    start: np.ndarray | None = None,
 ) -> Clustering:
     """Cluster every ``embedding``, with each component ``x`` taken as ``floor(scale * x)``.
 
@@ -73,6 +74,10 @@ def cluster_vectors(
     and moves each centroid to the floor of its vectors' mean; one without vectors stays. After the
     last round the vectors are assigned once more.
 
+    Give the ``centroids`` of an earlier clustering at the same scale as ``start`` to go on from
+    them instead. Clusters then keep their numbers, and with no ``rounds`` the vectors are only
+    assigned to them.
+
     Vectors that are null, lack exactly ``dimension`` components or hold a null or non-finite one
     take no part. Fewer vectors than clusters give a cluster each, and none give none. Repeated rows
     are separate vectors. Among seeds, null ids come last and equal ids in the order of their
@@ -81,6 +86,12 @@ def cluster_vectors(
     """
     if min(n_clusters, dimension) < 1 or n_clusters * dimension > MAX_CENTROID_COMPONENTS:
         raise ValueError(f"the centroids must have from 1 to {MAX_CENTROID_COMPONENTS} components")
+    if start is not None:
+        start = np.asarray(start).astype(np.int64, casting="safe")
+        if start.shape != (n_clusters, dimension):
+            raise ValueError(f"start must hold {n_clusters} centroids of {dimension} components")
+        if np.linalg.norm(start, axis=1).max() > MAX_LENGTH:
+            raise ValueError("a centroid of start is so long that its distances could overflow")
     matrix, totals = stored_with(
         _integer_vectors(embeddings, dimension, scale),
         longest="sqrt(max(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)))",
@@ -88,7 +99,7 @@ def cluster_vectors(
     if (totals["longest"] or 0) > MAX_LENGTH:
         raise ValueError(f"a scaled vector has the length {totals['longest']:.3g}; lower the scale")
 
-    centroids = _seeds(matrix, n_clusters, seed).reshape(-1, dimension)
+    centroids = _seeds(matrix, n_clusters, seed).reshape(-1, dimension) if start is None else start
     schema = f"{matrix.schema.toDDL()}, {_ROW}"
     # Each cluster's sum of every component and, last, its count, as unbounded integers.
     sums = np.zeros((len(centroids), dimension + 1), object)

@@ -72,6 +72,19 @@ def test_a_later_round_reads_the_matrix_little_more_than_once(spark):
     assert len(found.n_changes) == 6 and 8 <= work.rows_read / len(rows) < 9
 
 
+def test_a_clustering_goes_on_from_earlier_centroids_or_only_assigns_to_them(spark):
+    rows = cloud(200)
+    early = clustered(spark, rows, 4, rounds=1)
+    resumed = clustered(spark, rows, 4, rounds=2, start=early.centroids)
+    assert outcome(resumed) == plain_kmeans(rows, 4, 3) != outcome(early)
+
+    assigned = clustered(spark, rows[:2], 4, rounds=0, start=early.centroids)
+    assert values(assigned.assignments, "*") == values(early.assignments, "*")[:2]
+    for start, fault in (([[0, 0]], "3 components"), ([[2**40, 0, 0]], "overflow")):
+        with pytest.raises(ValueError, match=fault):
+            clustered(spark, rows, 1, start=start)
+
+
 def test_of_equal_centroids_the_first_takes_all_and_the_empty_one_stays(spark):
     found = clustered(spark, [(n, [-1.5, 0.0, 2.0]) for n in range(2)], 8)
     centroid = [-1536, 0, 2048]
