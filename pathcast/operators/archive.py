@@ -12,8 +12,8 @@ from pathcast.functions.text import normal_form
 from pathcast.operators.deliveries import unseen_tests, with_normal_addresses
 from pathcast.operators.lookup import having_key_in, look_up
 from pathcast.operators.nodes import with_addresses
-from pathcast.session import totals_of
-from pathcast.terms import ENCODED_TEST_KEY, PATH, TIME_ORDER
+from pathcast.session import parallelism, totals_of
+from pathcast.terms import ENCODED_TEST_KEY, PATH, PATH_ENDS, TIME_ORDER
 
 # SQL for the dates of some tests: one entry per calendar day, whatever the traffic.
 TEST_DATES = f"collect_set({UTC_DATE})"
@@ -25,6 +25,14 @@ def readings(measurements: DataFrame, *extra: str) -> DataFrame:
     return measurements.selectExpr(*PATH, *TIME_ORDER, "coalesce(measure, 0D) AS measure", *extra)
 
 
+def by_path(rows: DataFrame) -> DataFrame:
+    """``rows`` with each path in one task, where all its series can be grouped without a shuffle.
+
+    The rows multiply afterwards, once per set, so Spark must not merge tasks by their size now.
+    """
+    return rows.repartition(parallelism(rows.sparkSession), *PATH_ENDS)
+
+
 def since(measurements: DataFrame, archive_id: int | None, unix_time: int) -> DataFrame:
     """One archive's measurements from a time on; other archives and dates are not scanned."""
     return measurements.where(F.col("archive_id") == archive_id).where(_not_before(unix_time))

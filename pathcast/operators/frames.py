@@ -11,6 +11,7 @@ hourly service would need thousands of runs for is framed in one pass.
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from pathcast.functions.calendar import HOUR
 from pathcast.operators.ordered import OrderedSeries, number_rows_with
 from pathcast.operators.sets import SetSeries
-from pathcast.operators.state import AFTER_FRONTIER, rows_of, series_phases
+from pathcast.operators.state import AFTER_FRONTIER, rows_in_parts, rows_of, series_phases
 from pathcast.session import counts_per, materialize
-from pathcast.terms import BASE, BLOCK_OF_KEY, CYCLES, PATH, SERIES_KEY, TIME_ORDER, Mode
+from pathcast.terms import BASE, BLOCK_OF_KEY, CYCLES, PATH, PATH_ENDS, SERIES_KEY, TIME_ORDER, Mode
 
 # The arrays of a frame, and the column that each collects. Being separate columns, those that a
 # job doesn't use are never computed.
@@ -129,16 +130,16 @@ def due_frames(
 
     A series starts at row ``base`` and later continues from its frontier: rows beyond that are
     targets, never inputs. Of each input partition, Spark shuffles only the few rows on either side
-    of a due series' frontier, however long the series is.
+    of a due series' frontier, however long the series is. Beyond the broadcast limit, quiet paths
+    are shuffled whole, but just once for all their sets.
     """
     near = ("row_no", *SERIES_KEY, "archive_id", "phase")
     # The complement reverses the order of integers and, unlike negation, cannot overflow.
     outwards = (F.expr(f"IF(covered, ~{name}, {name})") for name in TIME_ORDER)
-    side = Window.partitionBy(F.expr("IF(covered, -row_no, row_no)"))
+    side = Window.partitionBy(F.expr("IF(covered, -row_no, row_no)"), *PATH_ENDS)
     distance = F.row_number().over(side.orderBy(*outwards))
-    series = (
-        rows_of(data, due.drop("days"), count)
-        .selectExpr("*", f"phase IN ('latest', 'catchup') AND NOT ({AFTER_FRONTIER}) AS covered")
+    parts = (
+        rows.selectExpr("*", f"phase IN ('latest', 'catchup') AND NOT ({AFTER_FRONTIER}) covered")
         .withColumn("distance", distance)
         .where(f"distance <= {base + cycles}")
         .groupBy(*near)
@@ -146,7 +147,9 @@ def due_frames(
             F.sort_array(F.collect_list(F.struct(*TIME_ORDER, "measure"))).alias("points"),
             F.expr(f"int(coalesce(nullif(count_if(covered), 0), {base})) AS origin"),
         )
+        for rows in rows_in_parts(data, due.drop("days"), count)
     )
+    series = reduce(DataFrame.union, parts)
     history = f"greatest(origin - {base}, 0) + 1, least(origin, {base})"
     return series.selectExpr(
         *near,

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from pathcast.operators.ordered import MAX_SLICES, MIN_SLICE_ROWS, SLICE_ROWS_SETTING
 from pathcast.session import parallelism
@@ -17,6 +18,43 @@ MAX_BUSY_IDS = 4096
 # A sieve is broadcast as two longs a word, 32 MB at most. Each key sets three bits of one word.
 MAX_SIEVE_WORDS = 1 << 21
 KEYS_PER_WORD, MAX_KEYS_PER_WORD = 2, 32
+# A quarter of the size, for sieves that may let one stranger in 25 through.
+COARSE_KEYS_PER_WORD = 8
+
+
+class Sieve:
+    """A blocked Bloom filter of the ``key`` of a table's ``count`` rows, of bounded size.
+
+    It divides other rows where they lie, without a shuffle.
+    """
+
+    def __init__(
+        self,
+        table: DataFrame,
+        count: int,
+        key: Sequence[str],
+        keys_per_word: int = COARSE_KEYS_PER_WORD,
+    ):
+        self._key, self._size = key, min(count // keys_per_word + 1, MAX_SIEVE_WORDS)
+        word, bits = self._place(table)
+        self._words = F.broadcast(table.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits")))
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """All ``rows`` whose key is in the table, and a few others."""
+        word, bits = self._place(rows)
+        located = rows.select("*", word).join(self._words, "_word")
+        return located.where(f"(({bits}) & ~_bits) = 0").select(rows.columns)
+
+    def stopped(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that are not ``passed``. None of their keys is in the table."""
+        word, bits = self._place(rows)
+        located = rows.select("*", word).join(self._words, "_word", "left")
+        return located.where(f"(({bits}) & ~coalesce(_bits, 0)) <> 0").select(rows.columns)
+
+    def _place(self, rows: DataFrame) -> tuple[Column, str]:
+        hashed = _hash_of(rows, self._key)
+        bits = (f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12))
+        return F.expr(f"pmod(shiftright({hashed}, 18), {self._size}) AS _word"), " | ".join(bits)
 
 
 def look_up(rows: DataFrame, *tables: tuple[DataFrame, Sequence[str]], vary: str) -> DataFrame:
@@ -48,14 +86,39 @@ def matched_with(
     If that many fit Spark's broadcast limit, ``rows`` are not shuffled at all. Beyond it, and up to
     67 million keys, a sieve keeps most rows without a partner out of the shuffle.
     """
-    if 8 * len(table.columns) * count <= _broadcast_limit(table):
+    if numbers_fit_broadcast(table, count):
         return rows.join(F.broadcast(table), list(key))
     if count <= MAX_SIEVE_WORDS * MAX_KEYS_PER_WORD:
-        rows = _sifted(rows, table, key, min(count // KEYS_PER_WORD + 1, MAX_SIEVE_WORDS))
+        rows = Sieve(table, count, key, KEYS_PER_WORD).passed(rows)
     marked = table.withColumn("_found", F.lit(True))
     return look_up(rows, (marked, key), vary=vary).where("_found").drop("_found")
 
 
+def sifted(rows: DataFrame, table: DataFrame, count: int, key: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key is among the ``count`` of ``table``; if they are many, few others."""
+    if count > MAX_SIEVE_WORDS * MAX_KEYS_PER_WORD or fits_broadcast(rows):
+        return rows
+    return Sieve(table, count, key).passed(rows)
+
+
+def by_traffic(
+    key: Sequence[str], rows: DataFrame, *others: DataFrame
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Each table's part with the keys that are quiet in ``rows``, and that with the busy ones.
+
+    One task can take all rows of a quiet key. The second list is empty if no key is busy.
+    """
+    tables, busy = [rows, *others], _busy_keys(rows, [key])
+    if busy is None:
+        return tables, []
+    hashed = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
+
+    def parts(how: str) -> list[DataFrame]:
+        return [table.join(F.broadcast(busy), hashed == F.col("_hash"), how) for table in tables]
+
+    return parts("left_anti"), parts("left_semi")
+
+
 def with_measurement(
     links: DataFrame, measurements: DataFrame, forecast_map: DataFrame | None = None
 ) -> DataFrame:
@@ -119,18 +182,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(estimate) <= _broadcast_limit(table)
 
 
+def numbers_fit_broadcast(table: DataFrame, count: int) -> bool:
+    """``fits_broadcast`` for a table of numbers that is known to have ``count`` rows."""
+    return 8 * len(table.columns) * count <= _broadcast_limit(table)
+
+
 def _broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _sifted(rows: DataFrame, table: DataFrame, key: Sequence[str], words: int) -> DataFrame:
-    """All ``rows`` whose key is in ``table`` and a few others, by a blocked Bloom filter."""
-    hashed = f"xxhash64({', '.join(f'bigint({name})' for name in key)})"
-    word = F.expr(f"pmod(shiftright({hashed}, 18), {words}) AS _word")
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12))
-    sieve = table.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    located = rows.select("*", word).join(F.broadcast(sieve), "_word")
-    return located.where(f"(({bits}) & ~_bits) = 0").select(rows.columns)
+def _hash_of(rows: DataFrame, key: Sequence[str]) -> str:
+    """SQL for a hash of ``key`` that is the same for equal integers of any width."""
+    whole = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+    return f"xxhash64({', '.join(f'bigint({name})' if name in whole else name for name in key)})"
 
 
 def _busy_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame | None:

@@ -96,9 +96,14 @@ def set_attribute(sets: Sequence[ForecastSet], name: str) -> Column:
     return F.create_map(*entries)[F.col("set_id")] if sets else F.lit(None)
 
 
-def per_set(rows: DataFrame, sets: Sequence[ForecastSet], zone: str = "UTC") -> DataFrame:
-    """Each row once per set of its archive, with ``set_id`` and ``block``."""
-    set_id = _each("archive_id", ((one.archive_id, one.set_id) for one in sets))
+def per_set(
+    rows: DataFrame, sets: Sequence[ForecastSet], zone: str = "UTC", outer: bool = False
+) -> DataFrame:
+    """Each row once per set of its archive, with ``set_id`` and ``block``.
+
+    With ``outer``, a row that is in no set stays, and both are null.
+    """
+    set_id = _each("archive_id", ((one.archive_id, one.set_id) for one in sets), outer)
     return _with_set_block(rows.withColumn("set_id", set_id), sets, zone)
 
 
@@ -231,10 +236,11 @@ def _with_set_block(rows: DataFrame, sets: Sequence[ForecastSet], zone: str) ->
         return rows.withColumn("block", block)
 
 
-def _each(column: str, pairs: Iterable[tuple[int, int]]) -> Column:
+def _each(column: str, pairs: Iterable[tuple[int, int]], outer: bool = False) -> Column:
     """Generate a row for each id that ``pairs`` lists for the row's value in ``column``."""
     ids = defaultdict(list)
     for value, paired_id in pairs:
         ids[value].append(f"{paired_id}L")
     entries = ", ".join(f"{value}L, array({', '.join(found)})" for value, found in ids.items())
-    return F.expr(f"explode(CAST(map({entries}) AS MAP<BIGINT, ARRAY<BIGINT>>)[{column}])")
+    listed = F.expr(f"CAST(map({entries}) AS MAP<BIGINT, ARRAY<BIGINT>>)[{column}]")
+    return F.explode_outer(listed) if outer else F.explode(listed)

@@ -1,16 +1,23 @@
 """Where series and their rows stand against the frontier, the last row with a forecast."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathcast.operators.archive import readings
-from pathcast.operators.lookup import look_up, matched_with
+from pathcast.operators.archive import by_path, readings
+from pathcast.operators.lookup import (
+    by_traffic,
+    look_up,
+    matched_with,
+    numbers_fit_broadcast,
+    sifted,
+)
 from pathcast.operators.nodes import ENDS, with_node_ids
 from pathcast.operators.sets import ForecastSet, SetSeries, by_series_key, per_set, place_in_order
 from pathcast.session import materialize
-from pathcast.terms import BASE, BLOCK_KEY, SERIES_KEY, Mode
+from pathcast.terms import BASE, BLOCK_KEY, PATH_ENDS, SERIES_KEY, Mode
 
 # The states in which a series is due a forecast, and the phase of a run that handles each.
 PHASE = """CASE series_state WHEN 'ready' THEN 'first' WHEN 'missed' THEN 'missed'
@@ -71,8 +78,24 @@ def count_backlogs(data: SetSeries, series: DataFrame, count: int) -> DataFrame:
 
 def rows_of(data: SetSeries, series: DataFrame, count: int) -> DataFrame:
     """The measurements of ``count`` ``series``, each with the columns of its series."""
-    rows = by_series_key(per_set(readings(data.measurements), data.sets, data.zone))
-    return matched_with(rows, series, count, SERIES_KEY, vary="measurement_id")
+    return reduce(DataFrame.unionByName, rows_in_parts(data, series, count))
+
+
+def rows_in_parts(data: SetSeries, series: DataFrame, count: int) -> list[DataFrame]:
+    """``rows_of`` in parts that share no series.
+
+    If the series are too many to broadcast, the rows of quiet paths are shuffled ``by_path``: once,
+    however many sets they are in. Those of busy paths stay spread over the tasks.
+    """
+    rows = readings(data.measurements)
+    if numbers_fit_broadcast(series, count):
+        return [_joined(data, rows, series, count)]
+    (rows, series), busy = by_traffic(PATH_ENDS, rows, series)
+    parts = [_gathered(data, sifted(rows, series, count, PATH_ENDS), series)]
+    if busy:
+        rows, series = busy
+        parts.append(_joined(data, rows, series, series.count()))
+    return parts
 
 
 def phase_counts(series: DataFrame) -> DataFrame:
@@ -144,3 +167,26 @@ def label_arrivals(
     arrivals = arrivals.selectExpr("*", BLOCK_KEY)
     located = look_up(arrivals, (by_series_key(frontiers), SERIES_KEY), vary="staging_id")
     return located.withColumn("is_late", F.expr("coalesce(unix_time < frontier_time, false)"))
+
+
+def _joined(data: SetSeries, rows: DataFrame, series: DataFrame, count: int) -> DataFrame:
+    keyed = by_series_key(per_set(rows, data.sets, data.zone))
+    return matched_with(keyed, series, count, SERIES_KEY, vary="measurement_id")
+
+
+def _gathered(data: SetSeries, rows: DataFrame, series: DataFrame) -> DataFrame:
+    """``_joined`` by a window, because a join would shuffle again by the whole of its key."""
+    within_path = [name for name in SERIES_KEY if name not in PATH_ENDS]
+    details = [name for name in series.columns if name not in SERIES_KEY]
+    heads = series.dropna(subset=SERIES_KEY).select(
+        *PATH_ENDS, F.struct(*within_path, *details).alias("_head")
+    )
+    both = by_path(rows.unionByName(heads, allowMissingColumns=True))
+    head = F.first("_head", ignorenulls=True).over(Window.partitionBy(*SERIES_KEY))
+    return (
+        by_series_key(per_set(both, data.sets, data.zone, outer=True))
+        .withColumns({name: F.coalesce(f"_head.{name}", name) for name in within_path})
+        .withColumn("_series", head)
+        .where("_head IS NULL AND _series IS NOT NULL")
+        .select(*rows.columns, *within_path, *(f"_series.{name}" for name in details))
+    )

@@ -13,14 +13,17 @@ of its forecast, its ``holder``, is ``refitted``, so it is tallied apart as loos
 matches are firm.
 """
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.functions.calendar import DAY
+from pathcast.operators.archive import by_path
+from pathcast.operators.lookup import by_traffic, fits_broadcast
 from pathcast.operators.sets import SetSeries, by_series_key, place_in_order, set_attribute
-from pathcast.terms import BLOCK_OF_KEY, PATH, SERIES_KEY, SHARED_SERIES, TIME_ORDER
+from pathcast.terms import BLOCK_OF_KEY, PATH, PATH_ENDS, SERIES_KEY, SHARED_SERIES, TIME_ORDER
 
 _HOLDER = ("src_id", "dst_id", "block_key")
 _FRONTIER_DAY = f"frontier_time DIV {DAY}"
@@ -37,19 +40,16 @@ TALLY_DDL = ", ".join(f"{name} {kind}" for name, kind in _TYPES.items())
 
 
 def of_rows(data: SetSeries, depth: int) -> DataFrame:
-    """The tallies of all measurements of ``data``. They are counted before any shuffle."""
-    per_day = data.rows().groupBy(*SHARED_SERIES, F.expr(f"int(unix_time DIV {DAY}) AS day"))
-    sizes = (
-        per_day.agg(
-            F.count("*").alias("n_rows"),
-            F.count_if("is_new").alias("n_new"),
-            F.expr(f"max({place_in_order(*TIME_ORDER)}) AS newest"),
-        )
-        .selectExpr("*", f"array_repeat(day, int(least(n_rows, {depth}))) AS days")
-        .groupBy(*SHARED_SERIES)
-        .agg(*_row_totals())
-    )
-    return _as_tallies(data.for_each_set(sizes))
+    """The tallies of all measurements of ``data``.
+
+    Busy paths are counted before any shuffle. A quiet one has about as many counts per grouping as
+    it has rows, so in a large table its rows are shuffled instead, once for all groupings.
+    """
+    if fits_broadcast(data.measurements):
+        return _counted(data, depth)
+    (quiet,), busy = by_traffic(PATH_ENDS, data.measurements)
+    parts = (replace(data, measurements=rows) for rows in (by_path(quiet), *busy))
+    return reduce(DataFrame.union, (_counted(part, depth) for part in parts))
 
 
 def of_matches(made: DataFrame) -> DataFrame:
@@ -119,6 +119,21 @@ def frame_days(base: int, cycles: int | None) -> Column:
     return F.expr(f"array_distinct(slice(slice(days, 1, {end}), {first} + 1, size(days)))")
 
 
+def _counted(data: SetSeries, depth: int) -> DataFrame:
+    per_day = data.rows().groupBy(*SHARED_SERIES, F.expr(f"int(unix_time DIV {DAY}) AS day"))
+    sizes = (
+        per_day.agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("is_new").alias("n_new"),
+            F.expr(f"max({place_in_order(*TIME_ORDER)}) AS newest"),
+        )
+        .selectExpr("*", f"array_repeat(day, int(least(n_rows, {depth}))) AS days")
+        .groupBy(*SHARED_SERIES)
+        .agg(*_row_totals())
+    )
+    return _as_tallies(data.for_each_set(sizes))
+
+
 def _of_links(data: SetSeries) -> tuple[DataFrame, DataFrame]:
     """A tally for each firmly matched row, and one for each holder of a loosely matched one."""
     matches = (

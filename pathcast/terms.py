@@ -4,6 +4,7 @@ from enum import StrEnum
 
 # Keys lead with their most varied column, because Spark sorts fastest on the first one.
 PATH = ("src_id", "dst_id", "archive_id")
+PATH_ENDS = ("src_id", "dst_id")
 SET_PATH = ("src_id", "dst_id", "set_id")
 SERIES = (*SET_PATH, "block")
 # Sets that differ only in their model have the same series. The first of them is their lead.

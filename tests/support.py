@@ -178,7 +178,7 @@ def executed(rows):
 
 @contextmanager
 def spark_work(spark):
-    """After the block: its number of ``jobs``, and the ``rows_read`` and ``rows_written``."""
+    """After the block: its number of ``jobs``, and how much they read, wrote and shuffled."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setJobGroup(group, "measured")
     try:
@@ -194,6 +194,8 @@ def spark_work(spark):
     work.jobs = len(jobs)
     work.rows_read = sum(stage.inputRecords() for stage in stages)
     work.rows_written = sum(stage.outputRecords() for stage in stages)
+    work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    work.bytes_shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
 
 
 def ordered_series(data_dir, key="archive_id, src_id, dst_id"):
