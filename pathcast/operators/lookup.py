@@ -4,14 +4,14 @@ Spark splits oversized join partitions by itself, but not when a side is already
 an aggregation, as lookup tables usually are. So these joins salt their busy keys.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from pathcast.operators.ordered import MAX_SLICES, MIN_SLICE_ROWS, SLICE_ROWS_SETTING
-from pathcast.session import parallelism
+from pathcast.session import materialize, parallelism
 
 SAMPLES_PER_SALT = 16
 MAX_BUSY_IDS = 4096
@@ -70,14 +70,28 @@ def look_up(rows: DataFrame, *tables: tuple[DataFrame, Sequence[str]], vary: str
         if busy is None or key not in large:
             rows = rows.join(table, list(key), "left")
         else:
-            # Equal values hash alike only if they are of one type.
-            alike = [F.col(name).try_cast(rows.schema[name].dataType) for name in key]
-            dealt = _salted(rows, key, busy, f"pmod(xxhash64({vary}), coalesce(_salts, 1))")
-            copies = _salted(table, alike, busy, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+            dealt, copies = _dealt_out(rows, table, key, busy, vary)
             rows = dealt.join(copies, [*key, "_salt"], "left").drop("_salt")
     return rows
 
 
+def per_distinct(
+    rows: DataFrame, key: Sequence[str], extend: Callable[[DataFrame], DataFrame], vary: str
+) -> DataFrame:
+    """Add the columns that ``extend`` adds to the distinct values of ``key``, nulls included.
+
+    However many joins that takes, ``rows`` are shuffled once. ``vary`` is as for ``look_up``.
+    """
+    dealt, table, on = rows, extend(materialize(rows.select(*key).distinct())), list(key)
+    added = [name for name in table.columns if name not in key]
+    if (busy := _busy_keys(rows, [key])) is not None:
+        dealt, table = _dealt_out(rows, table, key, busy, vary)
+        on.append("_salt")
+    table = table.withColumnsRenamed({name: f"_its_{name}" for name in on})
+    same = [F.col(name).eqNullSafe(F.col(f"_its_{name}")) for name in on]
+    return dealt.join(table.hint("merge"), same, "left").select(*rows.columns, *added)
+
+
 def matched_with(
     rows: DataFrame, table: DataFrame, count: int, key: Sequence[str], vary: str
 ) -> DataFrame:
@@ -223,6 +237,16 @@ def _sampled(rows: DataFrame) -> DataFrame:
     return rows.sample(min(SAMPLES_PER_SALT / rows_per_salt, 1.0), seed=0)
 
 
+def _dealt_out(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], busy: DataFrame, vary: str
+) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with one ``_salt`` each, and the rows of ``table`` with every salt of their key."""
+    # Equal values hash alike only if they are of one type.
+    alike = [F.col(name).try_cast(rows.schema[name].dataType) for name in key]
+    dealt = _salted(rows, key, busy, f"pmod(xxhash64({vary}), coalesce(_salts, 1))")
+    return dealt, _salted(table, alike, busy, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+
+
 def _salted(rows: DataFrame, key: Sequence[Column | str], busy: DataFrame, salt: str) -> DataFrame:
     return (
         rows.withColumn("_hash", F.xxhash64(*key))

@@ -2,15 +2,16 @@
 
 The node table grows with the network and one node can take part in most tests, so translation
 goes through ``look_up``: a broadcast while the table is small, and a salted join beyond that.
+Many tests share their nodes, so a large table is joined with each combination of them just once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.functions.text import hostname_from_answer, normal_form
-from pathcast.operators.lookup import look_up
+from pathcast.operators.lookup import fits_broadcast, look_up, per_distinct
 from pathcast.terms import TEST_KEY
 
 ENDS = ("src", "dst")
@@ -81,21 +82,26 @@ def with_node_ids(tests: DataFrame, nodes: DataFrame, roles: Sequence[str] = ROL
     """Add ``<role>_id`` for each ``<role>_ip``; null where the address is empty or unknown."""
     book = address_book(nodes).where("node_ip <> ''")
     normal = {f"{role}_address": normal_form(f"{role}_ip") for role in roles}
-    books = (
+    books = [
         (book.toDF("archive_id", address, f"{role}_id"), [address, "archive_id"])
         for role, address in zip(roles, normal, strict=True)
-    )
-    return look_up(tests.withColumns(normal), *books, vary=", ".join(TEST_KEY)).drop(*normal)
+    ]
+
+    def translate(rows: DataFrame, vary: str) -> DataFrame:
+        return look_up(rows.withColumns(normal), *books, vary=vary).drop(*normal)
+
+    key = [*(f"{role}_ip" for role in reversed(roles)), "archive_id"]
+    return _translated(tests, key, book, translate, vary=", ".join(TEST_KEY))
 
 
 def with_addresses(measurements: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add the stored ``<role>_ip`` and ``<role>_name`` for each id; null where it has no node."""
-    return _with_nodes(measurements, nodes, ROLES, vary="measurement_id")
+    return _with_shared_nodes(measurements, nodes, ROLES, vary="measurement_id")
 
 
 def with_path_addresses(forecasts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add ``src_ip`` and ``dst_ip``, keeping the forecasts with both ends in their own archive."""
-    ends = _with_nodes(forecasts, nodes, ENDS, vary="forecast_id")
+    ends = _with_shared_nodes(forecasts, nodes, ENDS, vary="forecast_id")
     return ends.where("src_archive_id = archive_id AND dst_archive_id = archive_id")
 
 
@@ -109,6 +115,30 @@ def with_end_names(rows: DataFrame, nodes: DataFrame, vary: str = "src_id, dst_i
     )
 
 
+def _translated(
+    rows: DataFrame,
+    key: Sequence[str],
+    nodes: DataFrame,
+    translate: Callable[[DataFrame, str], DataFrame],
+    vary: str,
+) -> DataFrame:
+    """Apply ``translate``, which looks up the columns ``key`` in ``nodes``, by the cheaper way."""
+    if fits_broadcast(nodes) or fits_broadcast(rows):
+        return translate(rows, vary)
+    return per_distinct(rows, key, lambda keys: translate(keys, ", ".join(key)), vary)
+
+
+def _with_shared_nodes(
+    rows: DataFrame, nodes: DataFrame, roles: Sequence[str], vary: str
+) -> DataFrame:
+    """``_with_nodes`` for rows of which many have the same nodes."""
+
+    def translate(some: DataFrame, varying: str) -> DataFrame:
+        return _with_nodes(some, nodes, roles, varying)
+
+    return _translated(rows, [f"{role}_id" for role in reversed(roles)], nodes, translate, vary)
+
+
 def _with_nodes(rows: DataFrame, nodes: DataFrame, roles: Sequence[str], vary: str) -> DataFrame:
     """Add the columns of each role's node, with the role in their names."""
     suffixes = {"node_id": "id", "archive_id": "archive_id", "node_ip": "ip", "node_name": "name"}

@@ -24,7 +24,7 @@ from pathcast.operators.tallies import frame_days
 from pathcast.plans import forecast_store, ingest, layouts, registry, series_index
 from pathcast.plans.ids import reserve_ids, with_new_ids
 from pathcast.plans.series import indexed_series, set_series
-from pathcast.session import materialize, observed, scratch_scope, stored_with
+from pathcast.session import many_small_tasks, materialize, observed, scratch_scope, stored_with
 from pathcast.sources.drop_files import DropFolder
 from pathcast.sources.tables import FORECAST_DDL, MEASUREMENTS, NEW_ROWS, Table
 from pathcast.sources.warehouse import Warehouse
@@ -45,7 +45,6 @@ RUN_FORECASTS = Table(
     " origin_time bigint, measurement_id bigint, matched_time bigint, actual double,"
     " map_id bigint, model_error string, run_id string",
     partition_by=("run_id", "set_id"),
-    rebalance=True,
 )
 RESTARTS = Table(
     "restarts",
@@ -244,7 +243,8 @@ def mark_processed(warehouse: Warehouse, archive_ids: Collection[int]) -> None:
         still_new = ~F.col("archive_id").isin(list(archive_ids))
         rows = warehouse.read(MEASUREMENTS, NEW_ROWS).withColumn("is_new", still_new)
         counting = series_index.clearing_flags(warehouse, rows.where("NOT is_new"))
-        with counting, layouts.same_measurements(warehouse):
+        # The rows keep their archive and date, by which they are stored already.
+        with counting, layouts.same_measurements(warehouse), warehouse.in_place(MEASUREMENTS):
             warehouse.replace(MEASUREMENTS, rows, NEW_ROWS)
 
 
@@ -286,7 +286,8 @@ def _store(warehouse: Warehouse, run: _Run, data: SetSeries, framed: DataFrame,
     made = _forecasts(warehouse, data, framed, count, run.model, run.base, run.cycles)
     if not count:
         return
-    made = warehouse.append(RUN_FORECASTS, made.withColumn("run_id", F.lit(run.id)))
+    with many_small_tasks(warehouse.spark):
+        made = warehouse.append(RUN_FORECASTS, made.withColumn("run_id", F.lit(run.id)))
     watched, faults = observed(made, n_null="count_if(fcast IS NULL)", cause="min(model_error)")
     with series_index.storing_matches(warehouse, made):
         forecast_store.add_run(warehouse, watched, made.where("NOT is_new"))

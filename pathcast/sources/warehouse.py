@@ -14,7 +14,7 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcast.session import many_small_tasks
@@ -52,6 +52,7 @@ class Warehouse:
         self._marks: dict[str, int | str] = {}
         self._commit = 0
         self._in_transaction = False
+        self._in_place: dict[Table, Column] = {}
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -72,6 +73,19 @@ class Warehouse:
         finally:
             self._in_transaction = False
 
+    @contextmanager
+    def in_place(self, table: Table, condition: Column | bool = True) -> Iterator[None]:
+        """In the block, have the task that holds a row write it, if it meets ``condition``.
+
+        This spares the table's ``rebalance`` to rows that are grouped by partition already, or that
+        fall into so few partitions that every task may open a file in each.
+        """
+        outer, self._in_place = self._in_place, {**self._in_place, table: F.lit(condition)}
+        try:
+            yield
+        finally:
+            self._in_place = outer
+
     def adopt(self, data_dir: str) -> None:
         """Start from a snapshot folder for good, so that later sessions need not name it."""
         tables = self._tables_of(data_dir)
@@ -174,11 +188,17 @@ class Warehouse:
         write = f"write={self._commit + 1:08d}-{uuid.uuid4().hex[:12]}"
         rows = table.conform(rows)
         with many_small_tasks(self.spark) if table.rebalance else nullcontext():
-            rows = rows.hint("rebalance", *table.partition_by) if table.rebalance else rows
+            rows = self._rebalanced(table, rows) if table.rebalance else rows
             writer = rows.write.format(table.format).partitionBy(*table.partition_by)
             writer.save(f"{self.root}/{table.name}/{write}")
         return self._partitions(table.name, write) if table.partition_by else [write]
 
+    def _rebalanced(self, table: Table, rows: DataFrame) -> DataFrame:
+        if table not in self._in_place:
+            return rows.hint("rebalance", *table.partition_by)
+        stays = self._in_place[table].eqNullSafe(True)
+        return rows.where(~stays).hint("rebalance", *table.partition_by).union(rows.where(stays))
+
     def _partitions(self, name: str, write: str) -> list[str]:
         return [f"{write}/{partition}" for partition in self._files.names(f"{name}/{write}")]
 

@@ -2,9 +2,10 @@
 
 import pytest
 
-from pathcast.operators import frames, tallies
+from pathcast.operators import frames, nodes, tallies
 from pathcast.operators.ordered import SLICE_ROWS_SETTING
 from pathcast.operators.sets import ForecastSet, SetSeries
+from pathcast.plans import forecasting
 from pathcast.sources import tables
 from pathcast.terms import Mode
 from tests.support import frame, setting, spark_work, values
@@ -63,3 +64,24 @@ def test_busy_and_incomplete_paths_get_the_same_frames_and_tallies(spark, measur
         with broadcasting(spark, -1), setting(spark, SLICE_ROWS_SETTING, "500"):
             found = whole(job())
         assert found and found == whole(job())
+
+
+def test_tests_are_shuffled_once_for_all_three_nodes(spark, measurements):
+    known = frame(spark, tables.NODES.ddl, [(n, 1, f"Host{n}") for n in range(90)])
+    rows = measurements.selectExpr("* EXCEPT (mon_id)", "nullif(mon_id, 3) AS mon_id")
+    addresses = (f"' HOST' || {role}_id AS {role}_ip" for role in nodes.ROLES)
+    tests = rows.selectExpr("archive_id", "unix_time", "mkey", *addresses)
+    for translate, given in ((nodes.with_addresses, rows), (nodes.with_node_ids, tests)):
+        with broadcasting(spark, -1), spark_work(spark) as work:
+            found = whole(translate(given, known))
+        assert len(found) == N_ROWS and found == whole(translate(given, known))
+        assert work.rows_shuffled < 1.5 * N_ROWS
+
+
+def test_clearing_flags_shuffles_no_measurement(spark, warehouse, measurements):
+    flagged = measurements.selectExpr("* EXCEPT (is_new)", "true AS is_new")
+    warehouse.append(tables.MEASUREMENTS, flagged.where("measurement_id <= 300"))
+    with spark_work(spark) as work:
+        forecasting.mark_processed(warehouse, [1])
+    cleared = warehouse.read(tables.MEASUREMENTS, tables.OLD_ROWS)
+    assert (work.rows_shuffled, cleared.count(), len(cleared.inputFiles())) == (0, 300, 3)
