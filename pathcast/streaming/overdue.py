@@ -43,6 +43,7 @@ OVERDUE_FORECASTS = Table("overdue_forecasts", f"{_ALERT}, fcast double")
 _MEMORY = "times array<bigint>, ids array<bigint>, history array<double>, n_decided int"
 # The last second that pandas can hold as a timestamp, in the year 2262.
 _END_OF_TIME = pd.Timestamp.max.value // 10**9 - DAY
+MAX_HELD_ROWS = 50_000
 
 
 def overdue_job(
@@ -91,7 +92,8 @@ def overdue_job(
 def thinned(rows: DataFrame, silence: int, base: int = BASE) -> DataFrame:
     """Per task, path and period of ``silence`` seconds, the first row and the last ``base``.
 
-    Each has the time of the last one as ``newest``.
+    Each has the time of the last one as ``newest``. Quiet paths hardly shrink, so a task passes its
+    rows on and starts afresh whenever more than ``MAX_HELD_ROWS`` are left.
     """
 
     def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,6 +102,8 @@ def thinned(rows: DataFrame, silence: int, base: int = BASE) -> DataFrame:
             held.append(batch)
             if sum(map(len, held)) > 2 * len(held[0]):
                 held = [_ends_of_periods(held, silence, base)]
+                if len(held[0]) > MAX_HELD_ROWS:
+                    yield held.pop()
         if held:
             yield _ends_of_periods(held, silence, base)
 
@@ -138,9 +142,10 @@ def _watch(
     times, ids, values, first_open = state.get if state.exists else ([], [], [], 0)
     if not state.hasTimedOut:
         known, names = list(zip(times, ids, values)), (*TIME_ORDER, "measure")
-        arrived = (row for rows in batches for row in zip(*(rows[n].tolist() for n in names)))
-        undecided = (*known[first_open:], *arrived)
-        times, ids, values = zip(*_merged(known[:first_open], undecided, silence, base))
+        for rows in batches:
+            undecided = (*known[first_open:], *zip(*(rows[name].tolist() for name in names)))
+            known = list(_merged(known[:first_open], undecided, silence, base))
+        times, ids, values = zip(*known)
 
     now = max(state.getCurrentWatermarkMs() // 1000, times[-1] - lateness)
     n_decided = bisect_left(times, now - silence, first_open)

@@ -102,3 +102,21 @@ def test_a_busy_path_is_thinned_before_the_shuffle(spark):
     rows = spark.range(300_000, numPartitions=2)
     rows = rows.selectExpr(*path, "id AS measurement_id", "id % 3000 AS unix_time", "1D AS measure")
     assert thinned(readings(rows), silence=1000).count() == 2 * 3 * 11
+
+
+def test_quiet_paths_are_passed_on_before_a_task_has_read_them_all(spark, monkeypatch):
+    ends = ("id AS src_id", "1L AS dst_id", "1L AS archive_id")
+    rows = spark.range(10_000).selectExpr(*ends, "id measurement_id", "0L unix_time", "1D measure")
+    batch, n_read, n_passed = rows.toPandas(), 0, 0
+
+    def batches():
+        nonlocal n_read
+        while n_read < 500_000:
+            n_read += len(batch)
+            yield batch.assign(src_id=batch.src_id + n_read)
+
+    monkeypatch.setattr(type(rows), "mapInPandas", lambda _rows, thin, _schema: thin(batches()))
+    for passed in thinned(rows, silence=1000):
+        assert n_read - n_passed <= 110_000
+        n_passed += len(passed)
+    assert n_passed == 500_000
