@@ -20,7 +20,7 @@ from pathcast.functions.calendar import HOUR
 from pathcast.operators.ordered import OrderedSeries, number_rows_with
 from pathcast.operators.sets import SetSeries
 from pathcast.operators.state import AFTER_FRONTIER, rows_in_parts, rows_of, series_phases
-from pathcast.session import counts_per, materialize
+from pathcast.session import counts_per, stored
 from pathcast.terms import BASE, BLOCK_OF_KEY, CYCLES, PATH, PATH_ENDS, SERIES_KEY, TIME_ORDER, Mode
 
 # The arrays of a frame, and the column that each collects. Being separate columns, those that a
@@ -176,9 +176,9 @@ def drained_frames(
         "history_ids[0] AS from_id",
         "size(history) AS start",
     )
-    rows = rows_of(data, materialize(starts), count)
+    rows = rows_of(data, stored(starts), count)
     rows = rows.where("(unix_time, measurement_id) >= (from_time, from_id)")
-    rows = materialize(rows.drop("from_time", "from_id"))
+    rows = stored(rows.drop("from_time", "from_id"))
     series = OrderedSeries(rows, SERIES_KEY, TIME_ORDER, before=base - 1, after=cycles)
     framed = _with_frames(series.numbered(series.rows), series.window, base, cycles)
     run_no = f"(origin_pos - start) DIV {cycles} + 1 AS run_no"

@@ -24,7 +24,14 @@ from pathcast.operators.tallies import frame_days
 from pathcast.plans import forecast_store, ingest, layouts, registry, series_index
 from pathcast.plans.ids import reserve_ids, with_new_ids
 from pathcast.plans.series import indexed_series, set_series
-from pathcast.session import many_small_tasks, materialize, observed, scratch_scope, stored_with
+from pathcast.session import (
+    many_small_tasks,
+    materialize,
+    observed,
+    scratch_scope,
+    stored,
+    stored_with,
+)
 from pathcast.sources.drop_files import DropFolder
 from pathcast.sources.tables import FORECAST_DDL, MEASUREMENTS, NEW_ROWS, Table
 from pathcast.sources.warehouse import Warehouse
@@ -226,7 +233,7 @@ def start_over(
 
     This moves a warehouse to another time ``zone``. Flags are neither read nor changed.
     """
-    with warehouse.transaction():
+    with warehouse.transaction(), scratch_scope():
         data = set_series(warehouse, zone=zone)
         history = frames.backfill_frames(data.rows(), SHARED_SERIES, base, cycles)
         history = data.for_each_set(history).withColumnRenamed("origin_pos", "run_no")
@@ -296,7 +303,7 @@ def _store(warehouse: Warehouse, run: _Run, data: SetSeries, framed: DataFrame,
 
 
 def _numbered(framed: DataFrame) -> tuple[DataFrame, int]:
-    return number_rows(materialize(framed.select(*_FRAME_COLUMNS)), _FRAME_ORDER)
+    return number_rows(stored(framed.select(*_FRAME_COLUMNS)), _FRAME_ORDER)
 
 
 def _forecasts(

@@ -1,5 +1,7 @@
 """Jobs on tables beyond the broadcast limit move their rows seldom, and give the same results."""
 
+from pathlib import Path
+
 import pytest
 
 from pathcast.operators import frames, nodes, tallies
@@ -85,3 +87,14 @@ def test_clearing_flags_shuffles_no_measurement(spark, warehouse, measurements):
         forecasting.mark_processed(warehouse, [1])
     cleared = warehouse.read(tables.MEASUREMENTS, tables.OLD_ROWS)
     assert (work.rows_shuffled, cleared.count(), len(cleared.inputFiles())) == (0, 300, 3)
+
+
+def test_draining_shuffles_little_and_leaves_no_copy_of_the_backlog(spark, warehouse, measurements):
+    warehouse.append(tables.MEASUREMENTS, measurements)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.rglob("part-*"))
+    with broadcasting(spark, -1), spark_work(spark) as work:
+        made = forecasting.roll(warehouse, "all", SETS, mode=Mode.CATCHUP, drain=True)
+    assert made.where("NOT is_new").count() == 100 * (50 + 50 + 2 * 20)
+    assert set(scratch.rglob("part-*")) <= before
+    assert work.rows_shuffled < 8 * N_ROWS
