@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from pathcast.functions.calendar import DAY, UTC_DATE
 from pathcast.functions.text import normal_form
 from pathcast.operators.deliveries import unseen_tests, with_normal_addresses
-from pathcast.operators.lookup import having_key_in, look_up
+from pathcast.operators.lookup import having_key_in, look_up, set_apart, without_keys
 from pathcast.operators.nodes import with_addresses
 from pathcast.session import parallelism, totals_of
-from pathcast.terms import ENCODED_TEST_KEY, PATH, PATH_ENDS, TIME_ORDER
+from pathcast.terms import ENCODED_TEST_KEY, PATH, PATH_ENDS, TEST_KEY, TIME_ORDER
 
 # SQL for the dates of some tests: one entry per calendar day, whatever the traffic.
 TEST_DATES = f"collect_set({UTC_DATE})"
 LAST_DAY = (date.max - date(1970, 1, 1)).days
+# What two copies of a test share, however their nodes are spelled or numbered.
+_BESIDE_NODES = ("unix_time", "archive_id", "mkey")
 
 
 def readings(measurements: DataFrame, *extra: str) -> DataFrame:
@@ -98,7 +100,7 @@ def of_hosts(
 def similar_tests(tests: DataFrame, measurements: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``measurements`` that may equal one of ``tests``, with their addresses in normal form."""
     # Only the few stored rows that agree with a test in everything else need their addresses.
-    rest = tests.select("unix_time", "archive_id", "mkey")
+    rest = tests.select(*_BESIDE_NODES)
     similar = having_key_in(measurements, rest, vary="measurement_id")
     return with_normal_addresses(with_addresses(similar, nodes))
 
@@ -111,7 +113,23 @@ def unarchived_tests(tests: DataFrame, measurements: DataFrame, nodes: DataFrame
 def with_free_ids(staged: DataFrame, measurements: DataFrame) -> DataFrame:
     """The staging rows whose id ``measurements`` lack, with it as their ``measurement_id``."""
     renamed = staged.withColumnRenamed("staging_id", "measurement_id")
-    return renamed.join(measurements, "measurement_id", "left_anti")
+    return without_keys(renamed, measurements, ["measurement_id"])
+
+
+def new_measurements(
+    tests: DataFrame, count: int, archived: DataFrame, nodes: DataFrame | None = None
+) -> DataFrame:
+    """``as_measurements`` for up to ``count`` tests, by node ids or, given ``nodes``, addresses.
+
+    Only tests that may have a copy, among them or in the archive, are shuffled to be compared.
+    """
+    archived, key = archived.select(*ENCODED_TEST_KEY, "measurement_id"), ENCODED_TEST_KEY
+    unique, rest, archived = set_apart(tests, count, archived, _BESIDE_NODES)
+    if nodes is not None:
+        archived, key = similar_tests(rest, archived, nodes), TEST_KEY
+    compared = as_measurements(rest, archived, key)
+    unique = unique.withColumns({"measure": F.expr("coalesce(measure, 0D)"), "is_new": F.lit(True)})
+    return compared.union(unique.select(compared.columns))
 
 
 def as_measurements(tests: DataFrame, archived: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcast.functions.text import as_rate, normal_form, parse_measure, parse_time
+from pathcast.operators.lookup import set_apart
 from pathcast.terms import ADDRESSES, TEST_KEY
 
 RECORD_SCHEMA = (
@@ -83,6 +84,18 @@ def unseen_tests(tests: DataFrame, stored: DataFrame) -> DataFrame:
     return tests.join(with_normal_addresses(stored), list(TEST_KEY), "left_anti")
 
 
+def unseen_deliveries(parsed: DataFrame, count: int, stored: DataFrame) -> DataFrame:
+    """The ``first_deliveries`` among ``count`` parsed lines of the tests that ``stored`` lacks.
+
+    Only tests that may have come more than once are shuffled to be compared.
+    """
+    accepted = parsed.where("NOT refused").select(*TEST_KEY, *ARRIVAL_ORDER, "measure", "refused")
+    known = with_normal_addresses(stored).select(*TEST_KEY)
+    unique, rest, known = set_apart(accepted, count, known, TEST_KEY)
+    compared = first_deliveries(rest).join(known, list(TEST_KEY), "left_anti")
+    return compared.unionByName(unique.selectExpr("* EXCEPT (refused)", "1L AS n_deliveries"))
+
+
 def load_log(parsed: DataFrame, staged: DataFrame) -> DataFrame:
     """Per file, how many lines are refused, known to staging, repeated or loaded.
 

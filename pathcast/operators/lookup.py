@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from pathcast.operators.ordered import MAX_SLICES, MIN_SLICE_ROWS, SLICE_ROWS_SETTING
-from pathcast.session import materialize, parallelism
+from pathcast.session import materialize, parallelism, stored, stored_with
 
 SAMPLES_PER_SALT = 16
 MAX_BUSY_IDS = 4096
@@ -20,6 +20,8 @@ MAX_SIEVE_WORDS = 1 << 21
 KEYS_PER_WORD, MAX_KEYS_PER_WORD = 2, 32
 # A quarter of the size, for sieves that may let one stranger in 25 through.
 COARSE_KEYS_PER_WORD = 8
+# Keys that share a digest only cost an exact comparison, so it need not be long.
+DIGEST_BITS = 40
 
 
 class Sieve:
@@ -115,6 +117,41 @@ def sifted(rows: DataFrame, table: DataFrame, count: int, key: Sequence[str]) ->
     return Sieve(table, count, key).passed(rows)
 
 
+def without_keys(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An anti-join that shuffles few of the ``rows`` that stay."""
+    if fits_broadcast(rows):
+        return rows.join(table, list(key), "left_anti")
+    keys, totals = stored_with(table.select(*key), count="count(*)")
+    sieve = Sieve(keys, totals["count"], key)
+    # Spark would move a true anti-join in front of the sieve.
+    tried = sieve.passed(rows).join(keys.withColumn("_found", F.lit(True)), list(key), "left")
+    return sieve.stopped(rows).union(tried.where("_found IS NULL").select(rows.columns))
+
+
+def set_apart(
+    rows: DataFrame, count: int, others: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Divide up to ``count`` ``rows`` into those whose ``key`` is surely unique, and the rest.
+
+    A unique key is in no second row, nor in ``others``. The third table has all of ``others`` that
+    share a key with the rest. Only digests of the keys are shuffled. A small table is all rest.
+    """
+    if fits_broadcast(rows):
+        return rows.limit(0), rows, others
+    digest = ["_digest"]
+    rows, others = (
+        table.selectExpr("*", f"{_hash_of(table, key)} & {2**DIGEST_BITS - 1} AS _digest")
+        for table in (rows, others)
+    )
+    digests = rows.select(digest).union(sifted(others, rows, count, digest).select(digest))
+    repeated = digests.groupBy(digest).count().where("count > 1").select(digest)
+    repeated, totals = stored_with(repeated, count="count(*)")
+    sieve = Sieve(repeated, totals["count"], digest)
+    parts = (sieve.stopped(rows), sieve.passed(rows), sieve.passed(others))
+    unique, rest, alike = (part.drop(*digest) for part in parts)
+    return unique, stored(rest), stored(alike)
+
+
 def by_traffic(
     key: Sequence[str], rows: DataFrame, *others: DataFrame
 ) -> tuple[list[DataFrame], list[DataFrame]]:

@@ -10,11 +10,12 @@ from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pathcast.functions.calendar import DAY
 from pathcast.operators import archive, deliveries, nodes
-from pathcast.operators.ordered import number_rows_with
+from pathcast.operators.ordered import MIN_SLICE_ROWS, SLICE_ROWS_SETTING, number_rows_with
 from pathcast.plans import registry
 from pathcast.plans.ids import reserve_ids, with_new_ids
 from pathcast.plans.layouts import append_measurements
@@ -31,7 +32,6 @@ from pathcast.sources.tables import (
     Table,
 )
 from pathcast.sources.warehouse import Warehouse
-from pathcast.terms import ENCODED_TEST_KEY, TEST_KEY
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +55,8 @@ LOAD_LOG = Table(
 
 _UNRETIRED = "home of the loaded files that may still wait"
 _DELIVERY = "concat(archive_id, ' ', dropped_at)"
+_TEST_DAY = f"unix_time DIV {DAY}"
+_MAX_CROWDED_DAYS = 16
 
 
 def ingest(
@@ -209,18 +211,24 @@ def update_archive(
             lowest_id="min(staging_id)",
             n_held=f"count_if({held_back})",
             dates=archive.TEST_DATES,
+            count="count(*)",
+            days=counts_per(_TEST_DAY, 4 * _MAX_CROWDED_DAYS),
         )
         if n_held := totals["n_held"]:
             log.warning("%d staging rows are held back for an empty or unknown address", n_held)
 
         ready = deliveries.with_normal_addresses(waiting.where("NOT is_new"))
-        archived, key = archive.on_dates(stored, totals["dates"]), ENCODED_TEST_KEY
-        if compare_addresses:
-            archived, key = archive.similar_tests(ready, archived, known), TEST_KEY
         recent = stored.where(F.col("measurement_id") >= totals["lowest_id"])
-        unseen = archive.as_measurements(archive.with_free_ids(ready, recent), archived, key)
-        added = append_measurements(warehouse, unseen)
-        warehouse.replace(STAGED_ROWS, waiting, NEW_ROWS)
+        unseen = archive.new_measurements(
+            archive.with_free_ids(ready, recent),
+            totals["count"],
+            archive.on_dates(stored, totals["dates"]),
+            known if compare_addresses else None,
+        )
+        crowded = _on_crowded_day(warehouse, totals["days"], totals["count"])
+        with warehouse.in_place(MEASUREMENTS, crowded), warehouse.in_place(STAGED_ROWS, crowded):
+            added = append_measurements(warehouse, unseen)
+            warehouse.replace(STAGED_ROWS, waiting, NEW_ROWS)
     return added
 
 
@@ -242,13 +250,15 @@ def _stage(
 ) -> tuple[DataFrame, dict, dict]:
     """``stage_lines``, with the values of some SQL aggregates over the lines and the added rows."""
     with warehouse.transaction(), scratch_scope():
-        parsed, of_lines = screen_lines(warehouse, lines, **aggregates)
+        parsed, of_lines = screen_lines(warehouse, lines, count="count(*)", **aggregates)
         staged = archive.on_dates(_clean_staging(warehouse, archive_id), of_lines["dates"])
-        unseen = deliveries.unseen_tests(deliveries.first_deliveries(parsed), staged)
+        unseen = deliveries.unseen_deliveries(parsed, of_lines["count"], staged)
         rows, of_rows = number_rows_with(unseen, deliveries.ARRIVAL_ORDER, **aggregates)
         last_id = reserve_ids(warehouse, "measurement_id", of_rows["count"])
         rows = rows.selectExpr("*", f"row_no + {last_id} AS staging_id", "true AS is_new")
-        return warehouse.append(STAGED_ROWS, rows), of_lines, of_rows
+        # New staging rows are all of one partition.
+        with warehouse.in_place(STAGED_ROWS):
+            return warehouse.append(STAGED_ROWS, rows), of_lines, of_rows
 
 
 def _stage_files(
@@ -270,6 +280,14 @@ def _stage_files(
     ]
 
 
+def _on_crowded_day(warehouse: Warehouse, days: Sequence[tuple], count: int) -> Column:
+    """Whether a test's day has so many of all ``count`` that each task may write a file for it."""
+    task_rows = int(warehouse.spark.conf.get(SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    least = max(task_rows, count // _MAX_CROWDED_DAYS)
+    crowded = [day for day, size in days if day is not None and size > least]
+    return F.expr(_TEST_DAY).isin(crowded) if crowded else F.lit(False)
+
+
 def _retire(warehouse: Warehouse, drop_path: str, files: Sequence[File], home: str) -> None:
     retire(warehouse.spark, drop_path, files, home)
     warehouse.set_mark(_UNRETIRED, "")
@@ -298,6 +316,7 @@ def _clean_staging(warehouse: Warehouse, archive_id: int | None = None) -> DataF
             # Note the highest id first, so that the id of a removed row is not given out again.
             reserve_ids(warehouse, "measurement_id", 0)
             sound = warehouse.read(STAGED_ROWS, affected).where(~faulty)
-            warehouse.replace(STAGED_ROWS, sound, affected)
+            with warehouse.in_place(STAGED_ROWS, F.col("is_new")):
+                warehouse.replace(STAGED_ROWS, sound, affected)
         warehouse.set_mark(mark, 1)
     return warehouse.read(STAGED_ROWS)

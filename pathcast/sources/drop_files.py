@@ -22,6 +22,8 @@ _DROPPED_AT = re.compile(r"(?:^|/)dropped_at=(-?[0-9]{1,10}(?:\.[0-9]{1,6})?)(?:
 _ARCHIVE_ID = re.compile(r"(?:^|/)archive_id=(-?[0-9]{1,19})/")
 _HIDDEN = re.compile(r"(?:^|/)[._]|\._COPYING_$")
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+# One task must read a gzipped file whole, so none may be long.
+_GZIPPED = {"compression": "gzip", "maxRecordsPerFile": 1_000_000}
 _NUMBERED_LINE = (
     "'' AS piece",
     "try_cast(substring_index(value, ',', 1) AS BIGINT) AS line_id",
@@ -121,6 +123,7 @@ class DropFolder:
         """Write captured lines, shaped like the ``drop_lines`` table, into the folder.
 
         A large delivery is written by several tasks, as files whose names sort in line order.
+        Numbered lines carry their order with them, so each task writes those it holds, gzipped.
         """
         spark = lines.sparkSession
         with in_utc(spark):
@@ -132,9 +135,11 @@ class DropFolder:
                 "concat(line_id, ',', line_text) AS value" if self.numbered else "line_text",
             )
         order = ("dropped_at", "archive_id", "line_id")
-        tasks = max(len(lines.inputFiles()), spark.sparkContext.defaultParallelism)
-        ordered = records.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        writer = ordered.drop("line_id").write.mode("append")
+        if not self.numbered:
+            tasks = max(len(lines.inputFiles()), spark.sparkContext.defaultParallelism)
+            records = records.repartitionByRange(tasks, *order)
+        writer = records.sortWithinPartitions(*order).drop("line_id").write.mode("append")
+        writer = writer.options(**_GZIPPED) if self.numbered else writer
         writer.partitionBy("dropped_at", "archive_id").text(self.path)
 
     @property

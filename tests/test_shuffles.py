@@ -7,7 +7,7 @@ import pytest
 from pathcast.operators import frames, nodes, tallies
 from pathcast.operators.ordered import SLICE_ROWS_SETTING
 from pathcast.operators.sets import ForecastSet, SetSeries
-from pathcast.plans import forecasting
+from pathcast.plans import forecasting, ingest
 from pathcast.sources import tables
 from pathcast.terms import Mode
 from tests.support import frame, setting, spark_work, values
@@ -98,3 +98,27 @@ def test_draining_shuffles_little_and_leaves_no_copy_of_the_backlog(spark, wareh
     assert made.where("NOT is_new").count() == 100 * (50 + 50 + 2 * 20)
     assert set(scratch.rglob("part-*")) <= before
     assert work.rows_shuffled < 8 * N_ROWS
+
+
+def test_a_load_shuffles_its_tests_only_to_number_and_encode_them(spark, warehouse):
+    def lines(first, last):
+        # Made up for the test: long keys that don't compress, and every 50th test delivered twice.
+        test = "id - IF(id % 50 = 1, 1, 0)"
+        mkey = " || ".join(f"sha2(string({test}) || '/{n}', 512)" for n in range(8))
+        return spark.range(first, last).selectExpr(
+            "id AS line_id",
+            "1L AS archive_id",
+            "TIMESTAMP_NTZ '2024-01-01' AS dropped_at",
+            f"concat({test}, ',a,b,c,', id, ',', {mkey}) AS line_text",
+        )
+
+    ingest.stage_lines(warehouse, lines(0, 100))
+    ingest.archive_staged_rows(warehouse)
+    with broadcasting(spark, -1), setting(spark, SLICE_ROWS_SETTING, "500"):
+        with spark_work(spark) as work:
+            ingest.stage_lines(warehouse, lines(50, 3000))
+            added = ingest.archive_staged_rows(warehouse)
+    times = [n for n in range(100, 3000) if n % 50 != 1]
+    expected = [(number, time, float(time)) for number, time in enumerate(times, 99)]
+    assert values(added, "measurement_id", "unix_time", "measure") == expected
+    assert work.bytes_shuffled < 3 * 1024 * len(times)
