@@ -19,7 +19,7 @@ from pathcast.queries.snapshot import (
     waiting_files,
 )
 from pathcast.session import scratch_folder
-from pathcast.sources.files import Folder
+from pathcast.sources.drop_files import write_archive_files
 from pathcast.sources.tables import ARCHIVES_REGISTRY, DROP_LINES, MEASUREMENTS, NODES, STAGED_ROWS
 
 WATCHED_HOSTS = ("198.51.100.78", "10.0.0.5", "2001:DB8:A00:7::C0")
@@ -35,14 +35,10 @@ def load_archive_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each archive's lines from one plain file, by its name; return staging afterwards."""
     warehouse = open_snapshot(spark, data_dir)
     last_stored = reserve_ids(warehouse, "measurement_id", 0)
-    files = Folder(spark, scratch_folder(spark))
-    lines = DROP_LINES.snapshot(spark, data_dir).repartition("archive_id")
-    lines = lines.sortWithinPartitions("archive_id", "dropped_at", "line_id")
-    writer = lines.select("archive_id", "line_text").write.option("maxRecordsPerFile", 0)
-    writer.partitionBy("archive_id").text(files.path)
+    files = write_archive_files(DROP_LINES.snapshot(spark, data_dir), scratch_folder(spark))
     for name, archive_id in archive_ids(warehouse).items():
-        for file in files.names(f"archive_id={archive_id}"):
-            ingest.load_file(warehouse, f"{files.path}/archive_id={archive_id}/{file}", name)
+        if archive_id in files:
+            ingest.load_file(warehouse, files[archive_id], name)
     staged = warehouse.read(STAGED_ROWS).join(warehouse.read(ARCHIVES_REGISTRY), "archive_id")
     return pick(
         staged.withColumn("added", F.col("staging_id") > last_stored),

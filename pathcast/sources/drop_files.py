@@ -13,7 +13,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathcast.session import in_utc
+from pathcast.session import in_utc, parallelism
 from pathcast.sources.files import File, Folder
 
 log = logging.getLogger(__name__)
@@ -182,6 +182,29 @@ def read_file(spark: SparkSession, path: str, archive_id: int) -> DataFrame:
     )
 
 
+def write_archive_files(lines: DataFrame, path: str) -> dict[int, str]:
+    """Write captured lines to a new folder, as one plain file per archive; return their paths.
+
+    Many tasks sort and write each file, unless the file system allows it only a single writer.
+    """
+    folder, order = Folder(lines.sparkSession, path), ("archive_id", "dropped_at", "line_id")
+    lines = lines.where("archive_id IS NOT NULL")
+    if folder.is_mounted:
+        lines = lines.repartitionByRange(parallelism(lines.sparkSession), *order)
+    else:
+        lines = lines.repartition("archive_id")
+    writer = lines.sortWithinPartitions(*order).select("archive_id", "line_text").write
+    writer.option("maxRecordsPerFile", 0).partitionBy("archive_id").text(folder.path)
+    files = {}
+    for name in folder.names():
+        first, *others = folder.names(name)
+        file = f"{name}.csv" if others else f"{name}/{first}"
+        if others:
+            folder.join(name, file)
+        files[int(name.partition("=")[2])] = f"{folder.path}/{file}"
+    return files
+
+
 def _retire_folder(root: Folder, name: str, loaded: set[File], home: Folder) -> None:
     """Move a time's folder as a whole if all of it is ``loaded``, and else its loaded files."""
     present = set(root.files(name))

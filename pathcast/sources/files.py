@@ -1,7 +1,10 @@
 """Small-file access through Hadoop, so that any file system Spark can read will do."""
 
+import shutil
 import uuid
 from collections.abc import Iterator
+from itertools import accumulate
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -22,8 +25,14 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
         self.uri = self._system.makeQualified(self._at("")).toString()
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether this is an ordinary folder, in whose files many tasks can write at once."""
+        return self.uri.startswith("file:")
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         self._system.mkdirs(self._at(""))
@@ -59,6 +68,26 @@ class Folder:
         if other.exists(relative) or not self._system.rename(self._at(relative), target):
             raise OSError(f"cannot move {relative} from {self.path} to {other.path}")
 
+    def join(self, relative: str, target: str) -> None:
+        """Make a new file of all those in a folder, by name. The folder must be ``is_mounted``.
+
+        Each is copied to its place by a task of its own.
+        """
+        if not self.is_mounted:
+            raise OSError(f"tasks cannot write to one file in {self.path}")
+        root = Path(self._system.makeQualified(self._at("")).toUri().getPath())
+        parts, joined = [root / relative / name for name in self.names(relative)], root / target
+        starts = accumulate((part.stat().st_size for part in parts), initial=0)
+        joined.touch(exist_ok=False)
+
+        def copy(placed: tuple[Path, int]) -> None:
+            part, start = placed
+            with part.open("rb") as source, joined.open("r+b") as whole:
+                whole.seek(start)
+                shutil.copyfileobj(source, whole)
+
+        self._spark.sparkContext.parallelize(zip(parts, starts), len(parts) or 1).foreach(copy)
+
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._at(relative))

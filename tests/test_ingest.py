@@ -9,7 +9,7 @@ from pathcast.operators.deliveries import has_empty_address
 from pathcast.plans import ingest
 from pathcast.plans.maintenance import prune_staging
 from pathcast.queries.snapshot import as_tests
-from pathcast.sources.drop_files import DropFolder
+from pathcast.sources.drop_files import DropFolder, write_archive_files
 from pathcast.sources.tables import (
     ARCHIVES_REGISTRY,
     DROP_LINES,
@@ -171,3 +171,19 @@ def test_a_plain_file_is_loaded_by_its_archives_name(warehouse, tmp_path):
     assert values(added, "staging_id", "src_ip", "mkey") == [row[:3] for row in ARCHIVED]
     assert ingest.load_file(warehouse, str(file), "throughput").isEmpty()
     assert values(warehouse.read(STAGED_ROWS), "archive_id") == [(7,)] * 6 + [(8,)]
+
+
+def test_many_tasks_write_the_one_file_of_an_archive(spark, tmp_path):
+    lines = spark.range(4001).selectExpr(
+        "-id AS line_id",
+        "IF(id < 4000, 1L, 2L) AS archive_id",
+        "make_timestamp_ntz(2024, 1, 1, int(id % 2), 0, 0) AS dropped_at",
+        "'é,' || id AS line_text",
+    )
+    folder = tmp_path / "plain files"
+    files = write_archive_files(lines, str(folder))
+    in_order = (*range(3998, -1, -2), *range(3999, 0, -2))
+    texts = {archive_id: Path(file).read_text("utf-8") for archive_id, file in files.items()}
+    assert texts == {1: "".join(f"é,{n}\n" for n in in_order), 2: "é,4000\n"}
+    largest = max(part.stat().st_size for part in folder.glob("*/part-*"))
+    assert largest < Path(files[1]).stat().st_size / 2
