@@ -23,6 +23,7 @@ from pathcast.functions.calendar import DAY
 from pathcast.operators.archive import by_path
 from pathcast.operators.lookup import by_traffic, fits_broadcast
 from pathcast.operators.sets import SetSeries, by_series_key, place_in_order, set_attribute
+from pathcast.session import stored
 from pathcast.terms import BLOCK_OF_KEY, PATH, PATH_ENDS, SERIES_KEY, SHARED_SERIES, TIME_ORDER
 
 _HOLDER = ("src_id", "dst_id", "block_key")
@@ -136,13 +137,11 @@ def _counted(data: SetSeries, depth: int) -> DataFrame:
 
 def _of_links(data: SetSeries) -> tuple[DataFrame, DataFrame]:
     """A tally for each firmly matched row, and one for each holder of a loosely matched one."""
-    matches = (
+    matches = stored(
         by_series_key(data.matched_rows())
         .groupBy(*SERIES_KEY, *TIME_ORDER)
         .agg(F.bool_and("is_new").alias("is_loose"))
-        .selectExpr("*", "unix_time AS frontier_time", "measurement_id AS frontier_id")
-        .withColumn("n_matched", F.lit(1))
-    )
+    ).selectExpr("*", "unix_time frontier_time", "measurement_id frontier_id", "1 n_matched")
     holders = (
         by_series_key(data.forecasts.where("is_new"))
         .join(data.forecast_map, "forecast_id")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from pathcast.errors import EXPRESSION_ERRORS, first_line
 from pathcast.operators import tallies
-from pathcast.operators.lookup import matched_with
+from pathcast.operators.lookup import fits_broadcast, matched_with, sifted
 from pathcast.operators.sets import ForecastSet, SetSeries, usable_sets
 from pathcast.plans import forecast_store
 from pathcast.plans.stamps import Stamp
@@ -28,7 +28,7 @@ from pathcast.terms import BASE, PATH, SERIES, TIME_ORDER
 
 log = logging.getLogger(__name__)
 
-TALLIES = Table("series_tallies", tallies.TALLY_DDL, partition_by=("set_id",), rebalance=True)
+TALLIES = Table("series_tallies", tallies.TALLY_DDL, partition_by=("set_id",))
 WRITES_PER_FOLD = 24
 
 _STAMP = Stamp("series index", {MEASUREMENTS: OLD_ROWS, FORECASTS: None, FORECAST_MAP: None})
@@ -36,7 +36,7 @@ _STAMP = Stamp("series index", {MEASUREMENTS: OLD_ROWS, FORECASTS: None, FORECAS
 
 def indexed(warehouse: Warehouse, data: SetSeries, base: int = BASE) -> SetSeries:
     """``with_index`` for the usable ones of the sets, after adding those that the index lacks."""
-    with warehouse.transaction():
+    with warehouse.transaction(), scratch_scope():
         facts = _STAMP.read(warehouse)
         if facts is None or facts["zone"] != data.zone or facts["depth"] < base:
             facts = {"zone": data.zone, "depth": max(base, BASE), "sets": {}}
@@ -46,7 +46,7 @@ def indexed(warehouse: Warehouse, data: SetSeries, base: int = BASE) -> SetSerie
         if lacking:
             whole = replace(data, sets=lacking)
             old = replace(whole, measurements=warehouse.read(MEASUREMENTS, OLD_ROWS))
-            history = tallies.of_history(whole, old, facts["depth"])
+            history = tallies.of_history(_linked(whole), old, facts["depth"])
             warehouse.replace(TALLIES, history, whole.set_ids)
             facts["sets"] |= {str(one.set_id): [one.archive_id, one.clause] for one in lacking}
             _STAMP.write(warehouse, facts)
@@ -134,6 +134,15 @@ def _covered(facts: dict, sets: Sequence[ForecastSet]) -> list[ForecastSet]:
     return [s for s in sets if facts["sets"].get(str(s.set_id)) == [s.archive_id, s.clause]]
 
 
+def _linked(data: SetSeries) -> SetSeries:
+    """``data`` without most measurements that lack a link, if the join would shuffle them."""
+    if data.by_id is not None or fits_broadcast(data.measurements):
+        return data
+    links = data.forecast_map
+    rows = sifted(data.measurements, links, links.count(), ["measurement_id"])
+    return replace(data, measurements=rows)
+
+
 @scratch_scope()
 def _correct(warehouse: Warehouse, before: SetSeries, rows: DataFrame, depth: int) -> None:
     """Tally the links of ``rows`` again, and the whole of any path for which that is not enough."""

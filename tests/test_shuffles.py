@@ -8,9 +8,10 @@ from pathcast.operators import frames, nodes, tallies
 from pathcast.operators.ordered import SLICE_ROWS_SETTING
 from pathcast.operators.sets import ForecastSet, SetSeries
 from pathcast.plans import forecasting, ingest
+from pathcast.plans.series import index_frontiers
 from pathcast.sources import tables
 from pathcast.terms import Mode
-from tests.support import frame, setting, spark_work, values
+from tests.support import frame, setting, spark_work, store, values
 
 N_ROWS = 6000
 SETS = [
@@ -122,3 +123,20 @@ def test_a_load_shuffles_its_tests_only_to_number_and_encode_them(spark, warehou
     expected = [(number, time, float(time)) for number, time in enumerate(times, 99)]
     assert values(added, "measurement_id", "unix_time", "measure") == expected
     assert work.bytes_shuffled < 3 * 1024 * len(times)
+
+
+@pytest.fixture
+def linked(service, measurements):
+    """A service in which one path has settled forecasts for its 11th to 14th tests."""
+    service.append(tables.MEASUREMENTS, measurements)
+    seqs = range(1, 5)
+    store(service, tables.FORECASTS, [(n, 1, 1.0, 0, 0, None, 0, False, 10, n) for n in seqs])
+    store(service, tables.FORECAST_MAP, [(n, 901 + 100 * n, n) for n in seqs])
+    return service
+
+
+def test_building_the_index_keeps_unlinked_rows_out_of_the_join(spark, linked):
+    with broadcasting(spark, -1), spark_work(spark) as work:
+        frontiers = index_frontiers(linked)
+    assert values(frontiers, "frontier_id", "n_matched") == [(1301, 4)]
+    assert work.rows_shuffled < 1.2 * N_ROWS
