@@ -126,13 +126,16 @@ def _partitioned(rows: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _with_product(state: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add the preconditioned residual, ``guess``, and its ``product`` with the matrix."""
+    """Add the preconditioned residual, ``guess``, and its ``product`` with the matrix.
+
+    Neither join may be a broadcast, which would send a vector through the driver every iteration.
+    """
     state = state.withColumn("guess", F.expr("residual / (n_paths + 1)"))
     from_peers = (
         state.selectExpr(*_END, "guess", "explode(sequence(0, salts - 1)) AS salt")
-        .join(edges, [*_END, "salt"])
+        .join(edges.hint("merge"), [*_END, "salt"])
         .groupBy(F.col("peer_id").alias("node_id"), "archive_id", (~F.col("sends")).alias("sends"))
         .agg(F.sum("guess").alias("product"))
     )
-    joined = state.drop("product").join(from_peers, _END)
+    joined = state.drop("product").join(from_peers.hint("merge"), _END)
     return joined.withColumn("product", F.expr("product + residual"))

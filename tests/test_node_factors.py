@@ -6,11 +6,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from pathcast.models import node_factors
 from pathcast.models.node_factors import fit_node_factors
 from pathcast.plans import training
 from pathcast.queries import models as queries
+from pathcast.session import stored_with
 from pathcast.sources.tables import MEASUREMENTS
-from tests.support import assert_same, checks, frame, ordered_series, store, values
+from tests.support import assert_same, checks, frame, ordered_series, plan_of, store, values
 
 
 def solved_directly(data_dir):
@@ -57,3 +59,17 @@ def test_any_pair_of_nodes_gets_an_estimate(spark, warehouse):
     pairs = frame(spark, "archive_id bigint, src_id bigint, dst_id bigint", asked)
     estimates = values(training.estimate_pairs(warehouse, pairs), *pairs.columns, "estimate")
     assert [row[-1] for row in estimates] == pytest.approx([600, 5, 100, 300, None])
+
+
+def test_no_iteration_sends_a_table_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def recording(rows, **sums):
+        plans.append(plan_of(rows))
+        return stored_with(rows, **sums)
+
+    monkeypatch.setattr(node_factors, "stored_with", recording)
+    rows = [(n, 1, n, 0, n % 2, n % 3, n + 1.0) for n in range(5)]
+    assert fit_node_factors(frame(spark, MEASUREMENTS.ddl, rows)).count() == 3
+    assert len(plans) > 1
+    assert all(plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan for plan in plans)
