@@ -10,8 +10,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pathcast.operators.lookup import without_keys
 from pathcast.operators.matching import without_replaced
 from pathcast.plans.layouts import LINKS_BY_MEASUREMENT
+from pathcast.session import scratch_scope
 from pathcast.sources.tables import FORECAST_MAP, FORECASTS, UNKNOWN_SET
 from pathcast.sources.warehouse import Warehouse
 
@@ -54,14 +56,14 @@ def remove_forecasts(warehouse: Warehouse, set_ids: Collection[int], going: Data
 
     Other sets are left alone, but for the filing of links that ``remove_sets`` describes.
     """
-    with LINKS_BY_MEASUREMENT.kept(warehouse):
+    with LINKS_BY_MEASUREMENT.kept(warehouse), scratch_scope():
         partitions, going = [*map(str, set_ids)], going.select("forecast_id")
         rows = warehouse.read(FORECAST_MAP, partitions)
         if (filed := _newly_filed(warehouse, going)) is not None:
             rows, partitions = rows.union(filed.select(rows.columns)), [UNKNOWN_SET, *partitions]
         staying = rows.join(going, "forecast_id", "left_anti").hint("rebalance", "of_set")
         warehouse.replace(FORECAST_MAP, staying, partitions)
-        staying = live_forecasts(warehouse, set_ids).join(going, "forecast_id", "left_anti")
+        staying = without_keys(live_forecasts(warehouse, set_ids), going, going.columns)
         warehouse.replace(FORECASTS, _as_one_run(staying), set_ids)
 
 

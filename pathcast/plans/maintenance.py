@@ -1,6 +1,6 @@
 """Jobs that reorganise stored tables without making forecasts."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pathcast.operators import merging
 from pathcast.operators.audit import fold_links
 from pathcast.operators.expiry import expiry_outcomes
+from pathcast.operators.lookup import sifted
+from pathcast.operators.sets import SetSeries
 from pathcast.plans import forecast_store, layouts, series_index
 from pathcast.plans.ids import note_ids, reserve_ids
 from pathcast.plans.series import set_series
-from pathcast.session import stored_with
+from pathcast.session import scratch_scope, stored_with
 from pathcast.sources.tables import (
     FORECAST_DDL,
     FORECAST_MAP,
@@ -99,11 +101,7 @@ def expire_forecasts(warehouse: Warehouse, cutoff: int, zone: str = "UTC") -> Da
             # Note the highest ids first, so that that of a removed row is not given out again.
             for kind in ("forecast_id", "map_id"):
                 reserve_ids(warehouse, kind, 0)
-            expired = outcomes.where("outcome = 'expired'")
-            links = data.forecast_map.join(expired, "forecast_id", "semi").select("measurement_id")
-            rows = data.measurements.join(links.distinct(), "measurement_id", "semi")
-            with series_index.changing_links(warehouse, data, set_ids, rows):
-                forecast_store.remove_forecasts(warehouse, set_ids, expired)
+            _remove_expired(warehouse, data, set_ids, outcomes.where("outcome = 'expired'"))
     return outcomes
 
 
@@ -141,3 +139,14 @@ def merge_duplicate_nodes(
         merging.changes(links, "link", "map_id", linked_id="measurement_id"),
     )
     return reduce(DataFrame.union, listed)
+
+
+@scratch_scope()
+def _remove_expired(
+    warehouse: Warehouse, data: SetSeries, set_ids: Collection[int], expired: DataFrame
+) -> None:
+    links = data.forecast_map.join(expired, "forecast_id", "semi").select("measurement_id")
+    ids, totals = stored_with(links.distinct(), count="count(*)")
+    near = sifted(data.measurements, ids, totals["count"], ids.columns)
+    with series_index.changing_links(warehouse, data, set_ids, near.join(ids, ids.columns)):
+        forecast_store.remove_forecasts(warehouse, set_ids, expired)

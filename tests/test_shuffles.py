@@ -8,6 +8,7 @@ from pathcast.operators import frames, nodes, tallies
 from pathcast.operators.ordered import SLICE_ROWS_SETTING
 from pathcast.operators.sets import ForecastSet, SetSeries
 from pathcast.plans import forecasting, ingest
+from pathcast.plans.maintenance import expire_forecasts
 from pathcast.plans.series import index_frontiers
 from pathcast.sources import tables
 from pathcast.terms import Mode
@@ -140,3 +141,11 @@ def test_building_the_index_keeps_unlinked_rows_out_of_the_join(spark, linked):
         frontiers = index_frontiers(linked)
     assert values(frontiers, "frontier_id", "n_matched") == [(1301, 4)]
     assert work.rows_shuffled < 1.2 * N_ROWS
+
+
+def test_expiry_corrects_the_index_without_shuffling_the_archive_again(spark, linked):
+    index_frontiers(linked)
+    with broadcasting(spark, -1), spark_work(spark) as work:
+        expire_forecasts(linked, cutoff=12 * 86_400)
+    assert values(index_frontiers(linked), "frontier_id", "n_matched") == [(1301, 2)]
+    assert work.rows_shuffled < 1.2 * N_ROWS
